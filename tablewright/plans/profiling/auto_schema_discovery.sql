@@ -6,10 +6,10 @@ WITH measured AS (
                 ELSE 'unknown' END AS semantic_type,
            count(*) - count(cell) AS null_count,
            min(amount) AS min_value, max(amount) AS max_value,
-           ' ranging from ' || arg_min(cell, amount) || ' to ' || arg_max(cell, amount) AS extent,
+           ' ranging from ' || arg_min(cell, exact) || ' to ' || arg_max(cell, exact) AS extent,
            coalesce(list_sort(list(DISTINCT cell) FILTER (cell IS NOT NULL)), []) AS labels,
            coalesce(list(cell ORDER BY row_key) FILTER (cell IS NOT NULL), [])[:3] AS first_cells
-    FROM {{stored_cells}}
+    FROM (SELECT *, if(is_number, try_cast(cell AS DECIMAL(38, 8)), NULL) AS exact FROM {{stored_cells}})
     GROUP BY table_name, column_name, stored_type, is_number
 )
 SELECT table_name, column_name, semantic_type,

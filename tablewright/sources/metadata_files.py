@@ -53,12 +53,13 @@ def _load_yaml(body: str) -> Any:
         raise ImportError("Reading YAML schema files needs PyYAML")
 
     class TextKeyLoader(getattr(yaml, "CSafeLoader", yaml.SafeLoader)):
-        """Keeps column names such as ``no`` and ``010`` as they are written."""
+        """Keeps dates, and column names such as ``no`` and ``010``, as they are written."""
 
         def construct_mapping(self, node, deep=False):
             self.flatten_mapping(node)
             return {self.construct_scalar(key): self.construct_object(value, deep) for key, value in node.value}
 
+    TextKeyLoader.add_constructor("tag:yaml.org,2002:timestamp", TextKeyLoader.construct_scalar)
     try:
         return yaml.load(body, TextKeyLoader)
     except (yaml.YAMLError, LookupError, TypeError, AttributeError) as error:

@@ -1,12 +1,12 @@
 """Reading a table as a stream, and running a stream until it has caught up."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tablewright.session import session_settings
 from tablewright.sources.outputs import OutputFolder, escape_glob
 from tablewright.sources.tables import SCHEMAS, table_path
 from tablewright.streaming.sinks import UpsertTable
@@ -31,21 +31,10 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(pattern)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def catch_up(writer: DataStreamWriter, folder: OutputFolder) -> None:
     """Process all that has arrived, then stop. The next run on the same folder goes on from there."""
-    with _defaults(folder.spark, _STATE_SETTINGS):
+    settings = {key: folder.spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+    with session_settings(folder.spark, settings):
         query = writer.option("checkpointLocation", f"{folder.root}/checkpoint").trigger(availableNow=True).start()
     try:
         query.awaitTermination()

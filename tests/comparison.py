@@ -1,10 +1,12 @@
 """Comparing results row by row, with a tolerance for floating-point numbers."""
 
+import json
 import math
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -57,3 +59,13 @@ def assert_same_rows(actual: DataFrame | pa.Table | list[dict], expected: pa.Tab
     ]
     for found, wanted in zip(*ordered):
         assert _agree(found, wanted, tolerance), f"in {names}:\n{found}\nexpected\n{wanted}"
+
+
+def json_lines(output: Path) -> list[dict]:
+    """The documents of a JSON output that has a single version."""
+    return [json.loads(line) for path in output.glob("*/part-*") for line in path.read_bytes().splitlines()]
+
+
+def auc(labels: pd.Series, scores: pd.Series) -> float:
+    positives = labels.sum()
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / (len(labels) - positives)
