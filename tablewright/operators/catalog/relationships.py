@@ -10,7 +10,7 @@ from tablewright.operators.relational.joins import as_lookup, partners_by_key
 from tablewright.operators.relational.ordering import with_position
 from tablewright.operators.relational.reachability import shortest_paths
 from tablewright.operators.relational.substrings import needle_index, substring_join
-from tablewright.session import cluster_width, materialize
+from tablewright.session import clustered, materialize
 
 MIN_MEANINGFUL_WORD = 5
 
@@ -37,7 +37,7 @@ def related_by_meaning(catalog: DataFrame) -> DataFrame:
     """Each entry with the others of its dataset whose meaning contains a longer word of its own."""
     holders = as_lookup(meanings_by_word(catalog).withColumnRenamed("column_name", "related_column"))
     return (
-        _entry_words(catalog.repartition(cluster_width(catalog.sparkSession), *ENTRY_KEY))
+        _entry_words(clustered(catalog, *ENTRY_KEY))
         .join(holders, ["dataset_name", "word"])
         .where(F.col("column_name") != F.col("related_column"))
         .groupBy(*ENTRY_KEY, "related_column")

@@ -169,19 +169,18 @@ class FeatureSpace:
 
         A category's weight is looked up by its place, so no indicator is ever built.
         """
-        spans, packed = self.spans, F.col("_packed")
-        tables = [
-            [*[[0.0, *own[span]] for span in spans.values()], [intercept]]
-            for own, intercept in zip(weights, intercepts, strict=True)
-        ]
 
-        def score(table: Column) -> Column:
-            numbers = [table[at][1] * packed[at] for at in range(len(self.numeric))]
-            categories = [table[at][packed[at].cast("int")] for at in range(len(self.numeric), len(spans))]
-            return sum(numbers + categories, table[len(spans)][0])
+        def term(at: int, own: Sequence[float]) -> str:
+            if at < len(self.numeric):
+                return f"{own[0]!r}D * _packed[{at}]"
+            return f"array({', '.join(f'{weight!r}D' for weight in (0.0, *own))})[int(_packed[{at}])]"
 
-        scores = F.transform(literal(tables, "array<array<array<double>>>"), score)
-        return df.withColumn("_packed", once(self.packed())).withColumn(name, once(scores)).drop("_packed")
+        spans = list(self.spans.values())
+        scores = [
+            F.expr(" + ".join([f"{intercept!r}D", *[term(at, own[span]) for at, span in enumerate(spans)]]))
+            for own, intercept in zip(weights, intercepts, strict=True)
+        ]
+        return df.withColumn("_packed", once(self.packed())).withColumn(name, once(F.array(*scores))).drop("_packed")
 
     def _places(self, packed: np.ndarray):
         spans = self.spans

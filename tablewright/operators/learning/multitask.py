@@ -18,7 +18,7 @@ from tablewright.functions.core import literal
 from tablewright.operators.learning.features import FeatureSpace
 from tablewright.operators.learning.kernels import map_rows, sum_over_rows
 from tablewright.operators.learning.targets import UNSEEN_CLASS_SCORE, Target
-from tablewright.session import local_frame, materialize
+from tablewright.session import local_frame, materialize, spread
 
 logger = logging.getLogger(__name__)
 
@@ -140,7 +140,7 @@ class MultiTaskModel:
         A null label takes a row out of that task only. A step that overshoots is halved in the next epoch.
         """
         labels = F.array(*[target.encoded() for target in targets], (F.col("subset") == "train").cast("double"))
-        used = df.where(F.col("subset").isin("train", "val"))
+        used = spread(df.where(F.col("subset").isin("train", "val")))
         examples = materialize(used.select(space.packed().alias("packed"), labels.alias("labels")))
         heads = [Head.untrained(target, space.width) for target in targets]
         sums = _scan(examples, space, heads, learn=True)

@@ -26,7 +26,7 @@ CELLS = 64
 
 # Tables up to this size get a cell for each distinct point, which makes the result exact.
 _LANDMARK_ROWS = 512
-_SCORING_BLOCK_ROWS = 128
+_SCORING_BLOCK_ROWS = 48
 _TINY = 1e-12
 
 
@@ -58,9 +58,14 @@ class _Cells:
 
 @dataclass(frozen=True)
 class _ClassCells:
-    """The non-empty cells of all classes of all targets, with the mean products of their lifted points."""
+    """The non-empty cells of all classes of all targets, class by class.
 
-    members: np.ndarray
+    ``class_starts`` has each class's first cell, ``sizes`` each cell's rows, and ``products`` the mean
+    outer product of each cell's lifted points.
+    """
+
+    class_starts: np.ndarray
+    sizes: np.ndarray
     products: np.ndarray
 
     @staticmethod
@@ -75,7 +80,7 @@ class _ClassCells:
 
         def moments(points: np.ndarray, classes: np.ndarray) -> np.ndarray:
             lifted, cell, sums = cls.lift(points), cells.of(points), np.zeros(shape)
-            products = lifted[:, left] * lifted[:, right]
+            products = np.ascontiguousarray(lifted[:, left] * lifted[:, right])
             for labels in classes.T:
                 slots = labels * cells.count + cell
                 order = np.argsort(slots)[: np.count_nonzero(~np.isnan(slots))]
@@ -85,10 +90,13 @@ class _ClassCells:
 
         sums = sum_over_rows(rows, moments, shape)
         filled = np.flatnonzero(sums[:, 0])
-        members = np.eye(class_count)[filled // cells.count] * sums[filled, :1]
         products = np.zeros((len(filled), 1 + 2 * dimensions, 1 + 2 * dimensions))
         products[:, left, right] = products[:, right, left] = sums[filled] / sums[filled, :1]
-        return cls(members, products)
+        return cls(np.searchsorted(filled // cells.count, range(class_count)), sums[filled, 0], products)
+
+    @property
+    def class_sizes(self) -> np.ndarray:
+        return np.add.reduceat(self.sizes, self.class_starts)
 
     def total_distances(self, points: np.ndarray, squared: bool) -> np.ndarray:
         """Each point's summed distance to the members of each class, over the coordinates that it has."""
@@ -98,16 +106,21 @@ class _ClassCells:
         probes = np.column_stack([np.square(points).sum(axis=1), -2 * points, np.ones(len(points))])
         means = np.ascontiguousarray(products[:, 0].T)
         if squared:
-            return np.maximum(probes @ means, 0) @ self.members
+            return np.add.reduceat(np.abs(probes @ means) * self.sizes, self.class_starts, axis=1)
 
         left, right = np.triu_indices(len(used))
+        pair_probes = np.ascontiguousarray(probes[:, left] * probes[:, right])
         pair_means = np.ascontiguousarray((products[:, left, right] * np.where(left == right, 1, 2)).T)
-        members, totals = self.members.astype(np.float32), []
-        for block in np.split(probes, range(_SCORING_BLOCK_ROWS, len(probes), _SCORING_BLOCK_ROWS)):
-            second = np.maximum((block @ means).astype(np.float32), _TINY**1.5)
-            fourth = np.maximum(((block[:, left] * block[:, right]) @ pair_means).astype(np.float32), second * second)
-            totals.append((second * np.sqrt(second / (0.75 * second * second + 0.25 * fourth))) @ members)
-        return np.vstack(totals)
+        sizes, totals = self.sizes.astype(np.float32), np.empty((len(points), len(self.class_starts)))
+        # Blocks this small stay in the processor's cache.
+        for start in range(0, len(points), _SCORING_BLOCK_ROWS):
+            block = slice(start, start + _SCORING_BLOCK_ROWS)
+            second = np.abs((probes[block] @ means).astype(np.float32)) + _TINY**1.5
+            square = second * second
+            fourth = np.maximum((pair_probes[block] @ pair_means).astype(np.float32), square)
+            distances = second * np.sqrt(second / (0.75 * square + 0.25 * fourth))
+            totals[block] = np.add.reduceat(distances * sizes, self.class_starts, axis=1)
+        return totals
 
 
 def _silhouette_sum(totals: np.ndarray, sizes: np.ndarray, own: np.ndarray, floor: float) -> float:
@@ -141,7 +154,7 @@ def silhouettes(
         rows = points.select(coordinates, numbered.alias("classes"))
         cells = _Cells(np.zeros((1, dimensions))) if squared else _Cells.around_landmarks(points, key, coordinates, CELLS)
         summary = _ClassCells.measure(rows, cells, starts[-1], dimensions)
-        sizes, floor = summary.members.sum(axis=0), _TINY if squared else _TINY**0.5
+        sizes, floor = summary.class_sizes, _TINY if squared else _TINY**0.5
 
         def score(block: np.ndarray, classes: np.ndarray) -> np.ndarray:
             found = np.zeros((classes.shape[1], len(counts)))

@@ -45,12 +45,13 @@ def subset_at(position: Column, row_count: int, shares: Sequence[float]) -> Colu
 
 
 def with_ordered_subset(df: DataFrame, key: str, shares: Sequence[float]) -> DataFrame:
-    """Add ``subset``, cut to exact sizes along a unique number key, as ``subset_at`` would.
+    """Add ``subset``, cut to exact sizes along a unique integer key, as ``subset_at`` would.
 
     Only the keys at the cuts are looked up, so the rows are neither numbered nor shuffled.
     """
     row_count, keys = order_statistics(df, [key], lambda count: _subset_ends(count, shares))[key]
-    return df.withColumn("subset", _subset_below(column(key), [keys.get(end) for end in _subset_ends(row_count, shares)]))
+    cuts = [int(keys[end]) if end in keys else None for end in _subset_ends(row_count, shares)]
+    return df.withColumn("subset", _subset_below(column(key), cuts))
 
 
 def keyed_subset(key: Column | str, shares: Sequence[float] = (0.8,), seed: int = DEFAULT_SEED) -> Column:

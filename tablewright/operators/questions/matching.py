@@ -17,11 +17,13 @@ from tablewright.operators.catalog.relationships import meaning_words, meanings_
 from tablewright.operators.questions import phrases, terms
 from tablewright.operators.relational.joins import as_lookup, join_per_key
 from tablewright.operators.relational.substrings import needle_index, substring_join
-from tablewright.session import cluster_width, concurrently, materialize
+from tablewright.session import clustered, concurrently, materialize, union_all
 
 MIN_SIMILARITY = 0.1
 RELATED_SCORE = 0.5
 
+WORDING_KEY = ["dataset_name", "wording_id"]
+
 # What every index tells about a column.
 _ENTRY = ["column_name", "ordinal", "stype"]
 _MENTION_FLAGS = ["is_entity", "is_metric", "is_dimension"]
@@ -63,20 +65,17 @@ class Wordings:
 
     @classmethod
     def of(cls, questions: DataFrame, keywords: Mapping[str, Sequence[str]] = phrases.INTENT_KEYWORDS) -> "Wordings":
-        distinct = (
-            questions.groupBy("dataset_name", lowered("question_text").alias("text"))
-            .agg(F.min("question_id").alias("wording_id"))
-            .repartition(cluster_width(questions.sparkSession), "wording_id")
-            .withColumn("intent", phrases.classify_intent(F.col("text"), keywords)["intent"])
-        )
-        return cls(questions, materialize(distinct))
+        texts = questions.groupBy("dataset_name", lowered("question_text").alias("text"))
+        distinct = clustered(texts.agg(F.min("question_id").alias("wording_id")), *WORDING_KEY)
+        intent = phrases.classify_intent(F.col("text"), keywords)["intent"]
+        return cls(questions, materialize(distinct.withColumn("intent", intent)))
 
     def for_each_question(self, by_wording: DataFrame) -> DataFrame:
         """Hand each wording's rows to all questions that use it, copies of a question counting once."""
         asked = self.questions.distinct().withColumn("text", lowered("question_text"))
         ids = self.distinct.select("dataset_name", "text", "wording_id")
         identified = join_per_key(asked, ids, ["dataset_name", "text"], "inner").drop("text")
-        return join_per_key(identified, by_wording, ["wording_id"], "inner").drop("wording_id")
+        return join_per_key(identified, by_wording, WORDING_KEY, "inner").drop("wording_id")
 
 
 def mention_index(catalog: DataFrame, metric_keywords: Sequence[str] = phrases.METRIC_KEYWORDS) -> DataFrame:
@@ -149,24 +148,22 @@ def explicit_columns(wordings: Wordings, mentions: DataFrame) -> DataFrame:
     """Each wording with the entries that it mentions, and how."""
     return (
         substring_join(wordings.distinct, mentions, "dataset_name", "wording_id")
-        .groupBy("dataset_name", "wording_id", *_ENTRY, "meaning_words")
+        .groupBy(*WORDING_KEY, *_ENTRY, "meaning_words")
         .agg(*[F.bool_or(kind).alias(kind) for kind in _MENTION_FLAGS])
     )
 
 
 def similar_columns(wordings: Wordings, index: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Each wording with the entries whose TF-IDF cosine ``similarity`` to it is above ``MIN_SIMILARITY``."""
-    asked = terms.term_counts(wordings.distinct, ["wording_id", "dataset_name"], F.col("text"), stop_words)
+    asked = terms.term_counts(clustered(wordings.distinct, *WORDING_KEY), WORDING_KEY, F.col("text"), stop_words)
     own = F.col("term_count") * F.col("idf")
     # A term meets each of its holders once, so its share of the question's length is spread over them.
-    length = F.sqrt(F.sum("length_share").over(Window.partitionBy("wording_id")))
+    length = F.sqrt(F.sum(own * own / F.col("holders")).over(Window.partitionBy(*WORDING_KEY)))
     return (
         asked.join(index, ["dataset_name", "term"])
-        .select("wording_id", *_ENTRY, (own * F.col("weight")).alias("dot"), (own * own / F.col("holders")).alias("share"))
-        .repartition("wording_id")
-        .groupBy("wording_id", *_ENTRY)
-        .agg(F.sum("dot").alias("dot"), F.sum("share").alias("length_share"))
-        .select("wording_id", *_ENTRY, F.least(F.col("dot") / length, F.lit(1.0)).alias("similarity"))
+        .withColumn("product", own / length * F.col("weight"))
+        .groupBy(*WORDING_KEY, *_ENTRY)
+        .agg(F.least(F.sum("product"), F.lit(1.0)).alias("similarity"))
         .where(F.col("similarity") > MIN_SIMILARITY)
     )
 
@@ -178,16 +175,17 @@ def relevant_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     a business meaning shared with a mentioned column. A wording has at most one row for each column of
     its table.
     """
-    explicit = materialize(explicit_columns(wordings, index.mentions))
-    shared_words = explicit.select("dataset_name", "wording_id", F.explode("meaning_words").alias("word")).distinct()
-    evidence = explicit.select("wording_id", *_ENTRY, *_MENTION_FLAGS)
-    for more in (
-        similar_columns(wordings, index.terms, index.stop_words),
-        wordings.distinct.join(index.rules, ["dataset_name", "intent"]).select("wording_id", *_ENTRY, "rule_score"),
-        shared_words.join(index.meanings, ["dataset_name", "word"]).select("wording_id", *_ENTRY),
-    ):
-        evidence = evidence.unionByName(more, allowMissingColumns=True)
-
+    explicit = clustered(materialize(explicit_columns(wordings, index.mentions)), *WORDING_KEY)
+    shared_words = explicit.select(*WORDING_KEY, F.explode("meaning_words").alias("word")).distinct()
+    intents = clustered(wordings.distinct.select(*WORDING_KEY, "intent"), *WORDING_KEY)
+    evidence = union_all(
+        [
+            explicit.drop("meaning_words"),
+            similar_columns(wordings, index.terms, index.stop_words),
+            intents.join(index.rules, ["dataset_name", "intent"]).drop("intent"),
+            shared_words.join(index.meanings, ["dataset_name", "word"]).drop("word"),
+        ]
+    )
     scores = {
         "explicit": F.when(F.col("is_entity").isNotNull(), 1.0),
         "semantic_similarity": F.col("similarity"),
@@ -195,11 +193,11 @@ def relevant_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
         "metadata_relationships": F.lit(RELATED_SCORE),
     }
     source = F.coalesce(*[F.when(score.isNotNull(), name) for name, score in scores.items()])
-    ranking = Window.partitionBy("wording_id").orderBy(
+    ranking = Window.partitionBy(*WORDING_KEY).orderBy(
         F.col("source") != "explicit", F.round("score", 9).desc(), "ordinal", "column_name"
     )
     return (
-        evidence.groupBy("wording_id", *_ENTRY)
+        evidence.groupBy(*WORDING_KEY, *_ENTRY)
         .agg(*[F.max(name).alias(name) for name in (*_MENTION_FLAGS, "similarity", "rule_score")])
         .withColumns({"source": source, "score": F.coalesce(*scores.values())})
         .withColumn("relevance_rank", F.row_number().over(ranking))

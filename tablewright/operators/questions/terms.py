@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import WORD_CHARACTER, matches_of
 from tablewright.operators.catalog.entries import ENTRY_KEY
 from tablewright.operators.relational.joins import as_lookup, join_per_key
-from tablewright.session import cluster_width, collect_at_most, materialize
+from tablewright.session import clustered, collect_at_most
 
 MAX_STOP_WORDS = 100_000
 
@@ -37,12 +37,14 @@ def term_counts(df: DataFrame, keep: Sequence[str], text: Column, stop_words: Se
 def term_weights(catalog: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Each entry's terms with the number of ``holders`` in its dataset, smoothed ``idf`` and unit-length ``weight``."""
     text = F.lower(F.concat_ws(" ", "column_name", "description", "business_meaning", "stype", "categories"))
-    entries = catalog.repartition(cluster_width(catalog.sparkSession), *ENTRY_KEY)
-    counts = materialize(term_counts(entries, [*ENTRY_KEY, "ordinal", "stype"], text, stop_words))
     sizes = catalog.groupBy("dataset_name").agg(F.count("*").alias("entries"))
-    holders = counts.groupBy("dataset_name", "term").agg(F.count("*").alias("holders"))
-    idf = F.log((1 + F.col("entries")) / (1 + F.col("holders"))) + 1
-    rarity = as_lookup(join_per_key(holders, sizes, ["dataset_name"]).select(*holders.columns, idf.alias("idf")))
+    entries = clustered(join_per_key(catalog, sizes, ["dataset_name"]), *ENTRY_KEY)
+    counts = term_counts(entries, [*ENTRY_KEY, "ordinal", "stype", "entries"], text, stop_words)
+    holders = as_lookup(counts.groupBy("dataset_name", "term").agg(F.count("*").alias("holders")))
     raw = F.col("term_count") * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*ENTRY_KEY)))
-    return counts.join(rarity, ["dataset_name", "term"]).withColumn("weight", raw / length)
+    return (
+        counts.join(holders, ["dataset_name", "term"])
+        .withColumn("idf", F.log((1 + F.col("entries")) / (1 + F.col("holders"))) + 1)
+        .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*ENTRY_KEY))))
+        .drop("entries")
+    )

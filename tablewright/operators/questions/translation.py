@@ -8,7 +8,7 @@ from tablewright.functions.core import ratio, strings
 from tablewright.functions.scoring import array_total
 from tablewright.functions.text import labelled, non_empty, sql_identifier
 from tablewright.operators.questions import phrases
-from tablewright.operators.questions.matching import CatalogIndex, Wordings, relevant_columns
+from tablewright.operators.questions.matching import WORDING_KEY, CatalogIndex, Wordings, relevant_columns
 from tablewright.operators.relational.ordering import top_per_group
 from tablewright.session import collect_at_most
 
@@ -105,12 +105,12 @@ def translate(
     Empty ``select_columns`` and ``measure_columns`` together stand for ``*``.
     """
     entry = F.struct("relevance_rank", "column_name", "stype", "source", "score", "is_metric", "is_dimension")
-    lists = relevant_columns(wordings, index).groupBy("wording_id").agg(F.sort_array(F.collect_list(entry)).alias("relevant"))
+    lists = relevant_columns(wordings, index).groupBy(*WORDING_KEY).agg(F.sort_array(F.collect_list(entry)).alias("relevant"))
     relevant = F.coalesce("relevant", F.array())
     others = F.filter(relevant, lambda each: ~_is_explicit(each) & (each["score"] >= (min_score or 0.0)))
     chosen = (
         wordings.distinct.join(time_columns(catalog), "dataset_name", "left")
-        .join(lists, "wording_id", "left")
+        .join(lists, WORDING_KEY, "left")
         .withColumns(
             {
                 "chosen": F.concat(F.filter(relevant, _is_explicit), F.slice(others, 1, max_predicted)),
@@ -120,7 +120,7 @@ def translate(
     )
     return wordings.for_each_question(
         _with_clauses(chosen).select(
-            "wording_id",
+            *WORDING_KEY,
             "intent",
             _names(_is_explicit).alias("explicit_columns"),
             _names(lambda each: ~_is_explicit(each)).alias("predicted_columns"),

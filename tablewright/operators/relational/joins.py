@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from tablewright.functions.core import column, columns_of_type
-from tablewright.session import cluster_width, materialize
+from tablewright.session import clustered, materialize
 
 BROADCAST_BYTES = 32 << 20
 PAIR_TILE_ROWS = 512
@@ -59,10 +59,10 @@ def partners_by_key(members: DataFrame, key: str, member: str, partner: str) ->
     every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
     left = tiled.select(key, member, own_tile.alias("_row"), every_tile.alias("_column"))
     right = tiled.select(key, F.col(member).alias(partner), every_tile.alias("_row"), own_tile.alias("_column"))
-    tile, width = [key, "_row", "_column"], cluster_width(members.sparkSession)
+    tile = [key, "_row", "_column"]
     return (
-        left.repartition(width, *tile)
-        .join(right.repartition(width, *tile).hint("merge"), tile)
+        clustered(left, *tile)
+        .join(clustered(right, *tile).hint("merge"), tile)
         .where(F.col(member) != F.col(partner))
         .select(key, member, partner)
     )

@@ -7,11 +7,15 @@ are exact wherever the cuts fall.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tablewright.functions.core import once
 from tablewright.operators.relational.joins import join_per_key
 from tablewright.session import cluster_width, materialize
 
@@ -21,40 +25,53 @@ _SAMPLES_PER_SLICE = 16
 _SLICE = "_slice"
 
 
-def _cut_points(df: DataFrame, key: Column) -> tuple[Column, int] | None:
-    """A sorted constant list of keys that cuts ``df`` into even slices, and its length."""
-    keys = df.select(key.alias("key"))
-    row_count = keys.count()
-    slices = min(row_count // MIN_SLICE_ROWS, 4 * cluster_width(df.sparkSession), MAX_SLICES)
-    if slices < 2:
-        return None
-    sample = keys.sample(min(1.0, slices * _SAMPLES_PER_SLICE / row_count), seed=0)
-    cuts = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-    text, length = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))), length
-
-
-def _slice_number(key: Column, cuts: Column, length: int) -> Column:
-    """How many cuts lie below the key, by binary search."""
-    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(max(length, 1).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda below, stride: F.when(F.get(cuts, below + stride - 1) < key, below + stride).otherwise(below),
-    )
-
-
-def _carried_totals(sliced: DataFrame, group: Sequence[str], cuts: Column, totals: Mapping[str, Column]) -> DataFrame:
+@dataclass(frozen=True)
+class _Cuts:
+    """A sorted constant list of keys. A row's slice is the number of cuts below its key."""
+
+    key: Column
+    points: Column
+    count: int
+
+    @classmethod
+    def sampled(cls, df: DataFrame, columns: Sequence[str]) -> "_Cuts | None":
+        """None for a table so small that it is a single slice."""
+        row_count = df.count()
+        slices = min(row_count // MIN_SLICE_ROWS, 4 * cluster_width(df.sparkSession), MAX_SLICES)
+        if slices < 2:
+            return None
+        sample = df.select(F.struct(*columns).alias("key")).sample(slices * _SAMPLES_PER_SLICE / row_count, seed=0)
+        spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+        text, count = sample.agg(F.to_json(spaced), F.size(spaced)).first()
+        key_type = sample.schema["key"].dataType.toNullable()
+        return cls(F.struct(*columns).cast(key_type), F.sort_array(F.from_json(F.lit(text), ArrayType(key_type))), count)
+
+    def with_slice(self, df: DataFrame) -> DataFrame:
+        """A binary search, unrolled into one projection for each step so that it is compiled."""
+        below = F.col(_SLICE)
+        searched = df.withColumns({"_sort_key": self.key, _SLICE: F.lit(0)})
+        for bit in reversed(range(self.count.bit_length())):
+            is_beyond = F.get(self.points, below + ((1 << bit) - 1)) < F.col("_sort_key")
+            searched = searched.withColumn(_SLICE, below + F.when(is_beyond, 1 << bit).otherwise(0))
+        return searched.withColumn(_SLICE, once(below)).drop("_sort_key")
+
+    def borders(self, group: Sequence[str]) -> Column:
+        """Whether a row's group is that of a cut at either end of its slice. No other group can cross one."""
+        ends = [F.get(self.points, F.col(_SLICE) - 1), F.get(self.points, F.col(_SLICE))]
+        lower, upper = [reduce(and_, [end[name].eqNullSafe(F.col(name)) for name in group], F.lit(True)) for end in ends]
+        return lower | upper
+
+
+def _carried_totals(df: DataFrame, group: Sequence[str], cuts: _Cuts, totals: Mapping[str, Column]) -> DataFrame:
     """What each group brings into a slice from earlier ones: at most two rows for each slice."""
-    if group:
-        edges = [F.get(cuts, F.col(_SLICE) - 1), F.get(cuts, F.col(_SLICE))]
-        lower, upper = [F.struct(*[edge[name].alias(name) for name in group]) for edge in edges]
-        sliced = sliced.where((F.struct(*group) == lower) | (F.struct(*group) == upper))
     earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*[F.sum(name).over(earlier).alias(name) for name in totals])
     return (
-        sliced.groupBy(*group, _SLICE)
+        cuts.with_slice(df)
+        .where(cuts.borders(group))
+        .groupBy(*group, _SLICE)
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-        .select(*group, _SLICE, F.struct(*[F.sum(name).over(earlier).alias(name) for name in totals]).alias("_carried"))
+        .select(*group, _SLICE, carried.alias("_carried"))
     )
 
 
@@ -72,19 +89,15 @@ def with_running_totals(
     the same rows.
     """
     basis = df if basis is None else basis
-    key = F.struct(*group, *order)
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    found = _cut_points(basis, key)
-    if found is None:
-        return df.withColumns({name: F.sum(value).over(so_far.partitionBy(*group)) for name, value in totals.items()})
-
-    cuts, length = found
-    slice_number = _slice_number(key, cuts, length)
-    carried = _carried_totals(basis.withColumn(_SLICE, slice_number), group, cuts, totals)
-    in_slice = so_far.partitionBy(*group, _SLICE)
-    local = df.withColumn(_SLICE, slice_number).withColumns(
-        {name: F.sum(value).over(in_slice) for name, value in totals.items()}
-    )
+    cuts = _Cuts.sampled(basis, [*group, *order])
+
+    def totalled(rows: DataFrame, *parts: str) -> DataFrame:
+        so_far = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+
+    if cuts is None:
+        return totalled(df, *group)
+    local, carried = totalled(cuts.with_slice(df), *group, _SLICE), _carried_totals(basis, group, cuts, totals)
     return (
         join_per_key(local, F.broadcast(carried), [*group, _SLICE])
         .withColumns({name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in totals})

@@ -6,15 +6,17 @@ in it can be counted exactly: two scans for ten million rows, four for a trillio
 """
 
 import math
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
-from typing import Any
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.core import INFINITY, column, finite_or_null, literal
+from tablewright.functions.core import INFINITY, column, finite_or_null, is_finite, literal, stacked
 from tablewright.session import gather
 
 MAX_BRACKET_ROWS = 50_000
@@ -59,34 +61,31 @@ def _sketch(df: DataFrame, spans: Sequence[tuple[str, float, float]]) -> dict[tu
     return dict(zip(spans, gather(df).agg(*figures).first(), strict=True))
 
 
-def _count_off(df: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, Any]:
-    """Tally the exact values in each bracket, with all smaller ones under null, and walk up to the rank."""
-    spans = list(dict.fromkeys(bracket.span for bracket in brackets))
-    names = list(dict.fromkeys(bracket.name for bracket in brackets))
-    cells = []
-    for index, (name, low, high) in enumerate(spans):
-        value = finite_or_null(column(name).cast("double"))
-        slots = [F.when((value >= low) & F.lit(other == name), column(other)) for other in names]
-        cells.append(F.when(value <= high, F.struct(F.lit(index), *slots)))
-    cell = df.select(F.explode(F.array(*cells)).alias("cell")).where(F.col("cell").isNotNull()).select("cell.*")
-    tallies = {span: [] for span in spans}
-    for index, *slots, count in cell.groupBy(*cell.columns).count().collect():
-        tallies[spans[index]].append((slots[names.index(spans[index][0])], count))
-
-    found = {}
-    for bracket in brackets:
-        passed = 0
-        for value, count in sorted(tallies[bracket.span], key=lambda tally: (tally[0] is not None, tally[0])):
-            passed += count
-            if passed > bracket.rank:
-                found[bracket] = value
-                break
-    return found
+def _count_off(df: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, Fraction]:
+    """Tally the values in each bracket, with all smaller ones under null, and count up to the rank.
+
+    Values travel as text, which keeps all digits of long integers and decimals.
+    """
+    spans = {str(index): span for index, span in enumerate({bracket.span for bracket in brackets})}
+    cells = {}
+    for index, (name, low, high) in spans.items():
+        value = column(name).cast("double")
+        cells[index] = F.when(is_finite(value) & (value <= high), F.array(F.when(value >= low, column(name))))
+    reached = df.select(stacked(cells, "span", "cell", "array<string>")).where(F.isnotnull("cell"))
+    tallies = {span: Counter() for span in spans.values()}
+    for index, text, count in reached.groupBy("span", F.col("cell")[0]).count().collect():
+        tallies[spans[index]][-INFINITY if text is None else Fraction(text)] += count
+
+    def value_at(bracket: _Bracket) -> Fraction:
+        values, counts = zip(*sorted(tallies[bracket.span].items()), strict=True)
+        return values[bisect_right(list(accumulate(counts)), bracket.rank)]
+
+    return {bracket: value_at(bracket) for bracket in brackets}
 
 
 def order_statistics(
     df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Sequence[int]]
-) -> dict[str, tuple[int, dict[int, Any]]]:
+) -> dict[str, tuple[int, dict[int, Fraction]]]:
     """For each number column: its count n of finite values, and those at ``ranks(n)``, counted from 0.
 
     Ranks outside 0..n-1 are left out. ``df`` must give the same rows on every scan.
@@ -117,8 +116,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[floa
     def neighbours(count: int) -> list[int]:
         return [nearest(position) for position in positions(count) for nearest in (math.floor, math.ceil)]
 
-    def interpolate(values: dict[int, Any], position: Fraction) -> Fraction:
-        low, high = Fraction(values[math.floor(position)]), Fraction(values[math.ceil(position)])
+    def interpolate(values: dict[int, Fraction], position: Fraction) -> Fraction:
+        low, high = values[math.floor(position)], values[math.ceil(position)]
         return low + (high - low) * (position % 1)
 
     return {

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import matches_of, words
 from tablewright.operators.relational.joins import as_lookup
+from tablewright.session import clustered
 
 _ANCHOR_LENGTHS = (32, 16, 8, 4, 3, 2, 1)
 
@@ -40,24 +41,23 @@ def substring_join(texts: DataFrame, index: DataFrame, group: str, text_id: str)
 
     ``texts`` has a column ``text`` and one row for each ``group`` and ``text_id``.
     """
-    texts = texts.select(group, text_id, "text")
-    text_words = texts.select(
-        group, text_id, F.explode(F.array_union(words("text"), F.array(F.lit("")))).alias("_word")
-    )
+    each_word = F.explode(F.array_union(words("text"), F.array(F.lit("")))).alias("_word")
+    by_text = clustered(texts.select(group, text_id, "text"), group, text_id)
     anchors_in_word = as_lookup(
-        text_words.select("_word")
+        texts.select(each_word)
         .distinct()
         .select(F.xxhash64("_word").alias("_word"), _possible_anchors(F.col("_word")).alias("_pieces"))
         .select("_word", F.explode(F.transform("_pieces", lambda piece: F.xxhash64(piece))).alias("_anchor"))
         .join(index.select("_anchor").distinct(), "_anchor", "left_semi")
     )
     return (
-        text_words.withColumn("_word", F.xxhash64("_word"))
+        by_text.select(group, text_id, each_word)
+        .withColumn("_word", F.xxhash64("_word"))
         .join(anchors_in_word, "_word")
         .select(group, text_id, "_anchor")
         .distinct()
         .join(index, [group, "_anchor"])
-        .join(texts, [group, text_id])
+        .join(by_text, [group, text_id])
         .where(F.col("text").contains(F.col("needle")))
         .drop("_anchor", "text")
     )

@@ -42,7 +42,7 @@ def _separability(people: DataFrame, components: PrincipalComponents, squared: b
 
 
 def _distances(people: DataFrame, components: PrincipalComponents) -> DataFrame:
-    return materialize(components.with_distances(spread(people)).select(census.KEY, "distance", "reconstruction_error"))
+    return materialize(components.with_distances(people).select(census.KEY, "distance", "reconstruction_error"))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def pca_features_per_target(
 ) -> DataFrame:
     """Each person's scores on as many leading components as each target asks for, from a single fit."""
     people = census.read_people(spark, data_dir)
-    scored = spread(people).withColumn("all_scores", _fit(people, max(components.values())).scores())
+    scored = people.withColumn("all_scores", _fit(people, max(components.values())).scores())
     leading = {name: F.slice("all_scores", 1, count) for name, count in components.items()}
     return scored.select(census.KEY, stacked(leading, "target_name", "scores", "array<double>"))
 
@@ -79,7 +79,7 @@ def pca_feature_clusters(spark: SparkSession, data_dir: str, clusters: int = 5)
 def pca_row_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
     """Segment all people by k-means in the space of the first ten components."""
     people = census.read_people(spark, data_dir)
-    points = materialize(spread(people).select(census.KEY, _fit(people, LEADING).scores().alias("scores")))
+    points = materialize(people.select(census.KEY, _fit(people, LEADING).scores().alias("scores")))
     return with_clusters(points, "scores", clusters, tolerance=0.01).drop("scores")
 
 

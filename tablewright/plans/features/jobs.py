@@ -10,7 +10,7 @@ from tablewright.operators.learning import dictionaries, splits
 from tablewright.operators.learning.targets import Task, fit_targets
 from tablewright.operators.relational.ordering import with_position
 from tablewright.plans import census
-from tablewright.session import concurrently, spread
+from tablewright.session import concurrently
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import CENSUS_CATEGORICAL, CENSUS_TARGET, read_as_stored, read_table, read_transactions
 
@@ -102,7 +102,7 @@ def onehot_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str |
     widths = {feature.name: len(feature.values) for feature in space.categorical}
     outputs.report("widths", {"categories": widths, "one_hot": sum(widths.values()), "combined": space.width})
     active = sum(flag(F.isnotnull(name)) for name in CENSUS_CATEGORICAL)
-    return spread(people).select(census.KEY, space.one_hot().alias("features"), active.alias("active_count"))
+    return people.select(census.KEY, space.one_hot().alias("features"), active.alias("active_count"))
 
 
 def onehot_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,4 +117,4 @@ def standardized_features(spark: SparkSession, data_dir: str, output_dir: str |
     space = census.fit_space(people)
     outputs = OutputFolder.for_job(spark, "standardized_features", output_dir)
     outputs.write_record("feature_space", space.to_record())
-    return spread(people).select(census.KEY, space.standardized().alias("features"))
+    return people.select(census.KEY, space.standardized().alias("features"))

@@ -66,7 +66,7 @@ def question_explicit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     wordings, mentions = concurrently(
         spark, lambda: Wordings.of(_questions(spark, data_dir)), lambda: matching.mention_index(_catalog(spark, data_dir))
     )
-    found = matching.explicit_columns(wordings, mentions).drop("dataset_name")
+    found = matching.explicit_columns(wordings, mentions)
     return wordings.for_each_question(found).select("question_id", "column_name", "is_entity", "is_metric", "is_dimension")
 
 

@@ -24,7 +24,7 @@ from tablewright.plans import census
 from tablewright.plans.components.jobs import pca_analysis_report
 from tablewright.plans.training import stages
 from tablewright.plans.training.steps import figures_by, fit_income_model, split_and_fit, subset
-from tablewright.session import concurrently, local_frame, materialize, spread, union_all
+from tablewright.session import concurrently, local_frame, materialize, union_all
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import CENSUS_CATEGORICAL, CENSUS_SENSITIVE, CENSUS_TARGET, read_as_stored, read_table
 
@@ -158,7 +158,7 @@ def annotated_model_run(spark: SparkSession, data_dir: str, output_dir: str | No
     )
     if not target.rows("train"):
         return no_rows
-    model = fit_model(spread(subset(rows, "train")), space, target, family)
+    model = fit_model(subset(rows, "train"), space, target, family)
     scored = model.with_truth(model.predict(subset(rows, "test")))
     kept = [census.KEY, target.task.label().alias("label"), "predicted", "task_type", "y_true", "outputs"]
     stored = outputs.write_table("predictions", scored.select(*kept, "subset"))
@@ -244,17 +244,16 @@ def fairness_constrained_training(
     """
     people = census.read_people(spark, data_dir).where(census.has_income_label())
     train = people.where(F.col("split_name") == "train")
-    space, (target,), examples = concurrently(
+    space, (target,) = concurrently(
         spark,
         lambda: census.fit_space(train, pool_rare=True),
         lambda: fit_targets(train, [census.INCOME_TASK]),
-        lambda: materialize(spread(train)),
     )
-    fair = fit_with_parity(examples, space, target, CENSUS_SENSITIVE, tolerance)
+    fair = fit_with_parity(train, space, target, CENSUS_SENSITIVE, tolerance)
     outputs = OutputFolder.for_job(spark, "fairness_constrained_training", output_dir)
     fair.model.save(spark, outputs.new_version("model"), multipliers=fair.multipliers, excess=fair.excess)
     reports = [
-        parity_report(model, spread(people), CENSUS_SENSITIVE, tolerance, ["split_name"]).select(F.lit(name).alias("model_name"), "*")
+        parity_report(model, people, CENSUS_SENSITIVE, tolerance, ["split_name"]).select(F.lit(name).alias("model_name"), "*")
         for name, model in (("unconstrained", fair.baseline), ("constrained", fair.model))
     ]
     return union_all(reports).withColumn("within_allowance", F.abs("rate_gap") <= F.col("allowed_gap"))

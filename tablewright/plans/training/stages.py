@@ -18,7 +18,7 @@ from tablewright.operators.learning.splits import with_ordered_subset
 from tablewright.operators.learning.targets import fit_targets
 from tablewright.plans import census
 from tablewright.plans.training.steps import figures_by, subset
-from tablewright.session import concurrently, spread
+from tablewright.session import concurrently
 from tablewright.sources.census_lines import FIELDS, valid_rows
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import CENSUS_CATEGORICAL, CENSUS_TARGET, fingerprint, read_table
@@ -94,7 +94,7 @@ def train(outputs: OutputFolder, family: str = "linear", train_share: float = 0.
         space = FeatureSpace.from_record(outputs.read_record("column_transformations"))
         lines = with_ordered_subset(outputs.read_table("processed_data"), "line_id", [train_share])
         (target,) = fit_targets(lines, [census.INCOME_TASK])
-        model = fit_model(subset(spread(lines), "train"), space, target, family)
+        model = fit_model(subset(lines, "train"), space, target, family)
         outputs.write_record("feature_importances", model.column_importances())
 
         def score() -> None:

@@ -11,7 +11,7 @@ from tablewright.operators.learning.models import TaskModel, fit_model
 from tablewright.operators.learning.splits import with_ordered_subset
 from tablewright.operators.learning.targets import Target, Task, fit_targets
 from tablewright.plans import census
-from tablewright.session import concurrently, spread
+from tablewright.session import concurrently
 
 
 def split_and_fit(
@@ -24,7 +24,7 @@ def split_and_fit(
         return rows, fit_targets(rows, tasks)
 
     (rows, targets), space = concurrently(people.sparkSession, split, lambda: census.fit_space(people, pool_rare=True))
-    return spread(rows), space, targets
+    return rows, space, targets
 
 
 def subset(rows: DataFrame, name: str) -> DataFrame:
@@ -43,4 +43,4 @@ def fit_income_model(people: DataFrame, family: str = "linear") -> TaskModel:
     space, (target,) = concurrently(
         people.sparkSession, lambda: census.fit_space(train, pool_rare=True), lambda: fit_targets(train, [census.INCOME_TASK])
     )
-    return fit_model(spread(train), space, target, family)
+    return fit_model(train, space, target, family)

@@ -10,6 +10,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,7 +74,12 @@ def cluster_width(spark: SparkSession) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits. Large inputs pass through unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if 2 * scan.select(F.lit(0)).rdd.getNumPartitions() <= cores else scan
+
+
+def clustered(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by key before they are exploded, so that regrouping the many parts takes no shuffle."""
+    return df.repartition(cluster_width(df.sparkSession), *keys)
 
 
 def gather(df: DataFrame) -> DataFrame:
