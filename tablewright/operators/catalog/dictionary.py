@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.core import finite_or_null, names_where, strings
-from tablewright.functions.text import escape_html, filled, labelled, non_empty, or_empty, quoted_list
+from tablewright.functions.core import finite_or_null, stacked, strings
+from tablewright.functions.text import escape_html, filled, labelled, non_empty, non_null_elements, or_empty, quoted_list
 from tablewright.operators.catalog.entries import CATALOG_ORDER, ENTRY_KEY, in_order, is_required, or_default
 from tablewright.operators.quality.rules import implied_rules
 from tablewright.operators.relational.joins import join_per_key
@@ -130,19 +130,24 @@ def team_documentation(catalog: DataFrame, datasets: DataFrame) -> DataFrame:
     )
 
 
-def documentation_gaps() -> Column:
-    """The aids to finding and reusing a column that its entry lacks."""
-    no_range = F.coalesce(finite_or_null(F.col("valid_min")), finite_or_null(F.col("valid_max"))).isNull()
+def documentation_coverage(catalog: DataFrame) -> DataFrame:
+    """For each dataset and aid to finding and reusing a column: how many entries need it, and how many have it."""
+
+    def has_text(field: str) -> Column:
+        return or_empty(field) != ""
+
     is_numerical, is_categorical = F.col("data_type") == "numerical", F.col("data_type") == "categorical"
-    return names_where(
-        {
-            "description": or_empty("description") == "",
-            "business_meaning": or_empty("business_meaning") == "",
-            "owner": or_empty("business_owner") == "",
-            "privacy_level": or_empty("privacy_level") == "",
-            "unit": is_numerical & (or_empty("unit") == ""),
-            "valid_range": is_numerical & no_range,
-            "categories": is_categorical & quoted_list("categories").isNull(),
-            "examples": quoted_list("examples").isNull(),
-        }
+    provided = {field: has_text(field) for field in ("description", "business_meaning", "business_owner", "privacy_level")}
+    provided |= {
+        "unit": F.when(is_numerical, has_text("unit")),
+        "valid_range": F.when(is_numerical, F.coalesce("valid_min", "valid_max").isNotNull()),
+        "categories": F.when(is_categorical, non_null_elements("categories").isNotNull()),
+        "examples": non_null_elements("examples").isNotNull(),
+    }
+    return (
+        catalog.select("dataset_name", stacked(provided, "field_name", "is_provided", "boolean"))
+        .where(F.isnotnull("is_provided"))
+        .groupBy("dataset_name", "field_name")
+        .agg(F.count("*").alias("needed"), F.count_if("is_provided").alias("provided"))
+        .withColumn("coverage", F.col("provided") / F.col("needed"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.core import column, ratio, total_or_zero
 from tablewright.functions.text import lowered, words
 from tablewright.operators.catalog.entries import ENTRY_KEY
-from tablewright.operators.relational.joins import as_lookup, partners_by_key
+from tablewright.operators.relational.joins import as_lookup, join_per_key, partners_by_key
 from tablewright.operators.relational.ordering import with_position
 from tablewright.operators.relational.reachability import shortest_paths
 from tablewright.operators.relational.substrings import needle_index, substring_join
@@ -61,6 +61,13 @@ def dataset_keys(catalog: DataFrame) -> DataFrame:
     return identifiers.select("dataset_name", F.lower("column_name").alias("join_key")).distinct()
 
 
+def shared_keys(catalog: DataFrame) -> DataFrame:
+    """Each dataset's identifiers with how many other datasets hold them. Unlike the pairs, this stays linear."""
+    keys = dataset_keys(catalog)
+    partners = keys.groupBy("join_key").agg((F.count("*") - 1).alias("partner_count"))
+    return join_per_key(keys, partners, ["join_key"])
+
+
 def join_partners(catalog: DataFrame) -> DataFrame:
     """Each dataset with those that share an identifier with it, ranked by how many they share."""
     partners = materialize(

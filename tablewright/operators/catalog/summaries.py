@@ -39,6 +39,24 @@ def schema_summaries(catalog: DataFrame, datasets: DataFrame) -> DataFrame:
     )
 
 
+def with_table_facts(summaries: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Close each profiled dataset's ``summary`` with its table's shape and missing values."""
+    missing = F.when(F.col("null_count") > 0, F.format_string("%s: %d", "column_name", "null_count"))
+    facts = profiles.groupBy("dataset_name").agg(
+        F.max("row_count").alias("row_count"),
+        F.count("*").alias("stored_columns"),
+        F.array_join(in_order(missing, ["column_name"]), ", ").alias("missing"),
+    )
+    text = F.concat_ws(
+        "\n",
+        "summary",
+        F.format_string("Shape: %d rows, %d columns", "row_count", "stored_columns"),
+        labelled("Missing values: ", F.coalesce(non_empty("missing"), F.lit("none"))),
+    )
+    described = facts.join(summaries, "dataset_name", "left")
+    return described.select("dataset_name", "row_count", "stored_columns", text.alias("summary"))
+
+
 def lookup_lines(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """A one-line description, or a not-found message, for each distinct requested column."""
     known = catalog.select(

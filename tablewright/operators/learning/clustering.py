@@ -1,45 +1,56 @@
 """K-means over a column of number lists."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.core import literal
 from tablewright.functions.draws import DEFAULT_SEED
-from tablewright.functions.scoring import array_total, squared_distance
+from tablewright.operators.learning.kernels import map_rows, sum_over_rows
 
 # Seeding samples its candidates, and where few points are distinct a short seeding can miss some.
 _SEEDING_STEPS = (2, 25)
 
 
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.square(points - centre).sum(axis=1) for centre in centres]).argmin(axis=1)
+
+
+def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centres that are nearest to some point, and the exact mean of each one's points."""
+
+    def totals(block: np.ndarray) -> np.ndarray:
+        return np.eye(len(centres))[_nearest(block, centres)].T @ np.column_stack([np.ones(len(block)), block])
+
+    sums = sum_over_rows(points, totals, (len(centres), 1 + centres.shape[1]))
+    used = sums[:, 0] > 0
+    return centres[used], sums[used, 1:] / sums[used, :1]
+
+
+def _fit(points: DataFrame, clusters: int, tolerance: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    vectors = points.select(array_to_vector(points[0]).alias("features"))
+    for steps in _SEEDING_STEPS:
+        model = KMeans(k=clusters, initSteps=steps, tol=tolerance, maxIter=300, seed=seed).fit(vectors)
+        centres, means = _settle(points, np.array(model.clusterCenters()))
+        if len(centres) == clusters:
+            break
+    return centres, means
+
+
 def with_clusters(
-    points: DataFrame, coordinates: str, clusters: int = 5, tolerance: float = 0.0, seed: int = DEFAULT_SEED
+    df: DataFrame, coordinates: str, clusters: int = 5, tolerance: float = 0.0, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add each point's ``squared_length``, ``cluster_no`` from 1, and ``squared_distance`` to its cluster's mean.
 
-    Fitting stops once no centre moves farther than ``tolerance``. ``points`` is scanned several times.
+    Fitting stops once no centre moves farther than ``tolerance``. ``df`` is scanned several times.
     """
-    point = F.col(coordinates)
-    vectors = points.withColumn("_vector", array_to_vector(point))
-    assigned = vectors.withColumn("_cluster", F.lit(0))
-    if not points.isEmpty():
-        kmeans = KMeans(featuresCol="_vector", predictionCol="_cluster", k=clusters, tol=tolerance, maxIter=300, seed=seed)
-        for steps in _SEEDING_STEPS:
-            model = kmeans.setInitSteps(steps).fit(vectors)
-            assigned = model.transform(vectors)
-            means = dict(assigned.groupBy("_cluster").agg(Summarizer.mean(F.col("_vector"))).collect())
-            if len(means) == clusters:
-                break
-    else:
-        means = {}
-    found = sorted(means)
-    number = F.array_position(literal(found, "array<int>"), F.col("_cluster")).cast("int")
-    centres = literal([means[cluster].toArray().tolist() for cluster in found], "array<array<double>>")
-    return assigned.select(
-        *points.columns,
-        array_total(F.transform(point, lambda value: value * value)).alias("squared_length"),
-        number.alias("cluster_no"),
-        squared_distance(point, F.get(centres, number - 1)).alias("squared_distance"),
-    )
+    centres, means = (None, None) if df.isEmpty() else _fit(df.select(coordinates), clusters, tolerance, seed)
+
+    def place(points: np.ndarray) -> np.ndarray:
+        own = _nearest(points, centres)
+        return np.column_stack([np.square(points).sum(axis=1), own + 1, np.square(points - means[own]).sum(axis=1)])
+
+    placed = F.col("_placed")
+    figures = {"squared_length": placed[0], "cluster_no": placed[1].cast("int"), "squared_distance": placed[2]}
+    return df.withColumn("_placed", map_rows(place, F.col(coordinates))).withColumns(figures).drop("_placed")

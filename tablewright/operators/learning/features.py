@@ -1,20 +1,24 @@
 """The numeric and one-hot feature space of a table: fitted once, then applied to any rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 
 import numpy as np
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.core import column, finite_or_null, literal, once, stacked, strings
+from tablewright.functions.core import column, finite_or_null, is_finite, literal, stacked, strings
+from tablewright.functions.text import labelled
+from tablewright.operators.learning.kernels import map_rows
 from tablewright.operators.relational.ordering import top_per_group
 from tablewright.session import collect_at_most, concurrently
 
 # Dense vectors and covariance matrices stop being practical beyond this. Wider data takes the long form.
 MAX_INDICATORS = 4096
+_INDICATORS_PER_TABLE = 64
 
 
 @dataclass(frozen=True)
@@ -28,7 +32,8 @@ class NumericFeature:
     def standardized(self) -> Column:
         if not self.deviation:
             return F.lit(0.0)
-        return F.coalesce(finite_or_null((column(self.name) - self.mean) / self.deviation), F.lit(0.0))
+        value = column(self.name).cast("double")
+        return F.when(is_finite(value), (value - self.mean) * (1 / self.deviation)).otherwise(0.0)
 
 
 @dataclass(frozen=True)
@@ -37,13 +42,22 @@ class CategoricalFeature:
     values: list[str]
     counts: list[int]
 
-    def place(self) -> Column:
-        """The value's place among ``values``, from 1; 0 for null and for values unseen when fitting."""
-        return F.coalesce(F.array_position(strings(self.values), column(self.name).cast("string")), F.lit(0)).cast("int")
+    def place(self, part: slice = slice(None)) -> Column:
+        """The value's place among ``values[part]``, from 1; 0 for null and for any other value."""
+        found = F.array_position(strings(self.values[part]), column(self.name).cast("string"))
+        return F.coalesce(found, F.lit(0))
 
-    def indicators(self) -> list[Column]:
-        text = column(self.name).cast("string")
-        return [text.eqNullSafe(value).cast("double") for value in self.values]
+    def indicators(self, off: np.ndarray, on: np.ndarray) -> Iterator[Column]:
+        """Consecutive runs of the list ``off``, with the element of ``on`` at the value's place.
+
+        Each run is looked up in a constant table. An expression for each indicator would generate a
+        method too long for the JVM to compile.
+        """
+        for start in range(0, len(self.values), _INDICATORS_PER_TABLE):
+            part = slice(start, start + _INDICATORS_PER_TABLE)
+            size = len(off[part])
+            table = np.where(np.eye(size + 1, size, k=-1), on[part], off[part])
+            yield F.get(literal(table.tolist(), "array<array<double>>"), self.place(part).cast("int"))
 
 
 def _fit_numeric(df: DataFrame, names: Sequence[str]) -> tuple[int, list[NumericFeature]]:
@@ -101,6 +115,10 @@ class FeatureSpace:
         scaling = zip(self.names, self.means.tolist(), self.deviations.tolist(), strict=True)
         return asdict(self) | {"features": [asdict(NumericFeature(*feature)) for feature in scaling]}
 
+    def without(self, columns: Sequence[str]) -> "FeatureSpace":
+        kept = [[each for each in kind if each.name not in columns] for kind in (self.numeric, self.categorical)]
+        return FeatureSpace(self.row_count, *kept)
+
     @property
     def columns(self) -> list[str]:
         return [feature.name for feature in (*self.numeric, *self.categorical)]
@@ -140,47 +158,52 @@ class FeatureSpace:
         centre[: len(self.numeric)], factor[: len(self.numeric)] = 0, 1
         return centre, factor
 
-    def _indicators(self) -> list[Column]:
-        return [indicator for feature in self.categorical for indicator in feature.indicators()]
+    def _vector(self, numbers: list[Column], off: np.ndarray, on: np.ndarray) -> Column:
+        spans = self.spans
+        runs = [run for each in self.categorical for run in each.indicators(off[spans[each.name]], on[spans[each.name]])]
+        return F.concat(F.array(*numbers).cast("array<double>"), *runs)
 
     def one_hot(self) -> Column:
         """The numbers as they are, nulls included, then 0/1 indicators."""
-        return F.array(*[column(feature.name).cast("double") for feature in self.numeric], *self._indicators())
+        numbers = [column(each.name).cast("double") for each in self.numeric]
+        return self._vector(numbers, np.zeros(self.width), np.ones(self.width))
 
     def model_input(self) -> Column:
-        """Standardised numbers, then 0/1 indicators, which MLlib stores sparsely."""
-        return F.array(*[feature.standardized() for feature in self.numeric], *self._indicators())
+        """Standardised numbers, then 0/1 indicators."""
+        return self._vector([each.standardized() for each in self.numeric], np.zeros(self.width), np.ones(self.width))
 
     def standardized(self) -> Column:
         """Every feature at mean 0 and population deviation 1; constant ones at 0."""
-        centres, factors = [values[len(self.numeric) :].tolist() for values in self.standardizer()]
-        scaled = [(each - centre) * factor for each, centre, factor in zip(self._indicators(), centres, factors)]
-        return F.array(*[feature.standardized() for feature in self.numeric], *scaled)
+        centre, factor = self.standardizer()
+        return self._vector([each.standardized() for each in self.numeric], 0 - centre * factor, (1 - centre) * factor)
 
     def packed(self) -> Column:
         """A short form for NumPy kernels: standardised numbers, then each categorical value's place."""
         values = [each.standardized() for each in self.numeric] + [each.place() for each in self.categorical]
         return F.array(*values).cast("array<double>")
 
-    def with_linear_scores(
-        self, df: DataFrame, name: str, weights: Sequence[list[float]], intercepts: Sequence[float]
-    ) -> DataFrame:
-        """Add the list of ``model_input`` times each weight vector, plus its intercept.
-
-        A category's weight is looked up by its place, so no indicator is ever built.
+    def with_sparse_input(self, df: DataFrame, name: str) -> DataFrame:
+        """Add ``model_input`` as a sparse MLlib vector."""
+        parts = {f"_number_{at}": each.standardized() for at, each in enumerate(self.numeric)}
+        staged, inputs = df.withColumns(parts), list(parts)
+        if vocabulary := [f"{at}:{value}" for at, each in enumerate(self.categorical) for value in each.values]:
+            tokens = [labelled(f"{at}:", column(each.name).cast("string")) for at, each in enumerate(self.categorical)]
+            indicators = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_indicators")
+            staged = indicators.transform(staged.withColumn("_tokens", F.array(*tokens))).drop("_tokens")
+            inputs.append("_indicators")
+        return VectorAssembler(inputCols=inputs, outputCol=name).transform(staged).drop(*inputs)
+
+    def linear_scores(self, weights: np.ndarray, intercepts: np.ndarray) -> Column:
+        """The list ``model_input @ weights + intercepts``. A category's weight is looked up by its place.
+
+        A single score is a plain expression. Several would generate too much code, so NumPy takes them.
         """
-
-        def term(at: int, own: Sequence[float]) -> str:
-            if at < len(self.numeric):
-                return f"{own[0]!r}D * _packed[{at}]"
-            return f"array({', '.join(f'{weight!r}D' for weight in (0.0, *own))})[int(_packed[{at}])]"
-
-        spans = list(self.spans.values())
-        scores = [
-            F.expr(" + ".join([f"{intercept!r}D", *[term(at, own[span]) for at, span in enumerate(spans)]]))
-            for own, intercept in zip(weights, intercepts, strict=True)
-        ]
-        return df.withColumn("_packed", once(self.packed())).withColumn(name, once(F.array(*scores))).drop("_packed")
+        if len(intercepts) > 1:
+            return map_rows(lambda packed: self.multiply(packed, weights) + intercepts, self.packed())
+        own = {name: weights[span, 0].tolist() for name, span in self.spans.items()}
+        terms = [each.standardized() * own[each.name][0] for each in self.numeric]
+        terms += [literal([0.0, *own[each.name]], "array<double>")[each.place()] for each in self.categorical]
+        return F.array(sum(terms, F.lit(float(intercepts[0]))))
 
     def _places(self, packed: np.ndarray):
         spans = self.spans

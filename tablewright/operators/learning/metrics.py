@@ -14,7 +14,7 @@ from tablewright.functions.core import all_finite, is_finite, literal, ratio, to
 from tablewright.functions.derive import flag
 from tablewright.operators.learning.targets import TASK_TYPES
 from tablewright.operators.relational.ordering import with_running_totals
-from tablewright.session import materialize
+from tablewright.session import materialize, union_all
 
 _SMALLEST_PROBABILITY = 1e-300
 
@@ -195,20 +195,19 @@ def multiclass_metrics(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def metrics_by_task(scored: DataFrame) -> DataFrame:
-    """One row for each ``task_name``, with the metrics that suit its type and null for the others."""
+def metrics_by_type(scored: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row for each group and task type, with the metrics that suit the type and null for the others."""
 
     def of_type(task_type: str) -> DataFrame:
         return scored.where(F.col("task_type") == task_type)
 
-    group = ["task_name"]
-    categorical = multiclass_metrics(of_type("categorical"), group).withColumnRenamed("f1_macro", "f1")
-    return (
-        binary_metrics(of_type("binary"), group)
-        .unionByName(categorical, allowMissingColumns=True)
-        .unionByName(regression_metrics(of_type("regression"), group), allowMissingColumns=True)
-        .select("task_name", "accuracy", "auc", "f1", "mse", "mae", "rmse")
-    )
+    typed = [*group, "task_type"]
+    parts = [
+        binary_metrics(of_type("binary"), typed),
+        multiclass_metrics(of_type("categorical"), typed).withColumnRenamed("f1_macro", "f1"),
+        regression_metrics(of_type("regression"), typed).withColumn("loss", F.col("mse")),
+    ]
+    return union_all(parts).select(*typed, "row_count", "loss", "accuracy", "auc", "f1", "mse", "mae", "rmse")
 
 
 def batch_mean_losses(scored: DataFrame, group: Sequence[str], batch: str = "batch_no") -> DataFrame:

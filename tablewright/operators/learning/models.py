@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +69,7 @@ class TaskModel(ABC):
 
 @dataclass(frozen=True)
 class LinearModel(TaskModel):
-    """Scores as a plain column expression. ``weights`` and ``intercepts`` have an entry for each score."""
+    """Needs no MLlib to score. ``weights`` and ``intercepts`` have an entry for each score."""
 
     weights: list[list[float]]
     intercepts: list[float]
@@ -83,7 +83,7 @@ class LinearModel(TaskModel):
         return cls(space, target, fitted.coefficientMatrix.toArray().tolist(), intercepts.tolist())
 
     def _with_outputs(self, df: DataFrame) -> DataFrame:
-        scored = self.space.with_linear_scores(df, "outputs", self.weights, self.intercepts)
+        scored = df.withColumn("outputs", self.space.linear_scores(np.transpose(self.weights), np.array(self.intercepts)))
         unseen = len(self.target.classes) - len(self.weights) if self.target.task_type == "categorical" else 0
         if unseen <= 0:
             return scored
@@ -111,13 +111,13 @@ class NonlinearModel(TaskModel):
 
     @classmethod
     def of(cls, space: FeatureSpace, target: Target, fitted: Model) -> "NonlinearModel":
-        fitted.setFeaturesCol("_features").setPredictionCol("_prediction")
+        fitted.setPredictionCol("_prediction")
         if target.task_type != "regression":
             fitted.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_prediction")
         return cls(space, target, fitted)
 
     def _with_outputs(self, df: DataFrame) -> DataFrame:
-        predicted = self.fitted.transform(df.withColumn("_features", array_to_vector(self.space.model_input())))
+        predicted = self.fitted.transform(self.space.with_sparse_input(df, "_features"))
         scores = [F.col("_prediction")]
         if self.target.task_type != "regression":
             predicted = predicted.withColumn("_prediction", vector_to_array("_prediction"))
@@ -164,16 +164,16 @@ def fit_model(
     train: DataFrame, space: FeatureSpace, target: Target, family: str = "linear", weight: str | None = None
 ) -> TaskModel:
     """Learn from every labelled row of ``train``. Null features and unseen categories drop no row."""
+    space = space.without(target.task.hidden)
     estimator = choose_estimator(family, space, target)
     target.warn_of_class_problems()
     if not target.rows("train"):
         logger.warning("%s has no labelled training rows, so all its outputs are 0", target.name)
         return LinearModel(space, target, [[0.0] * space.width], [0.0])
-    examples = [array_to_vector(space.model_input()).alias("features"), target.encoded().alias("label")]
     if weight:
-        examples.append(F.col(weight).alias("weight"))
-        estimator.setWeightCol("weight")
-    fitted = estimator.fit(train.where(target.task.label().isNotNull()).select(*examples))
+        estimator.setWeightCol(weight)
+    examples = train.where(target.task.label().isNotNull()).withColumn("_label", target.encoded())
+    fitted = estimator.setFeaturesCol("_features").setLabelCol("_label").fit(space.with_sparse_input(examples, "_features"))
     return (LinearModel if family == "linear" else NonlinearModel).of(space, target, fitted)
 
 

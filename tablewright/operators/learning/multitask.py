@@ -35,15 +35,22 @@ def _log_softmax(scores: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Head:
-    """One task's linear model. ``weights`` has a row for each feature, then the intercept, and a column for each score."""
+    """One task's linear model.
+
+    ``weights`` has a column for each score, and a row for each feature and then the intercept. Only the
+    rows listed in ``visible`` are learned.
+    """
 
     target: Target
     weights: np.ndarray
+    visible: list[int]
 
     @classmethod
-    def untrained(cls, target: Target, width: int) -> "Head":
+    def untrained(cls, target: Target, space: FeatureSpace) -> "Head":
         scores = max(len(target.train_classes), 1) if target.task_type == "categorical" else 1
-        return cls(target, np.zeros((width + 1, scores)))
+        spans = [span for name, span in space.spans.items() if name not in target.task.hidden]
+        visible = [row for span in spans for row in range(span.start, span.stop)] + [space.width]
+        return cls(target, np.zeros((space.width + 1, scores)), visible)
 
     @property
     def sums_size(self) -> int:
@@ -102,7 +109,8 @@ class Head:
         size, scores = self.weights.shape
         gradient = sums[2 : 2 + size * scores].reshape(size, scores) + self._ridge[:, None] * self.weights
         hessians = sums[2 + size * scores :].reshape(scores, size, size) + np.diag(self._ridge)
-        step = np.linalg.solve(hessians, gradient.T[:, :, None])[:, :, 0].T
+        step, free = np.zeros_like(self.weights), self.visible
+        step[free] = np.linalg.solve(hessians[:, free][:, :, free], gradient[free].T[:, :, None])[:, :, 0].T
         if self.target.task_type == "categorical":
             # Classes step separately, so their steps are centred and damped as in LogitBoost.
             step = min(1 - 1 / scores, 0.7) * (step - step.mean(axis=1, keepdims=True))
@@ -140,9 +148,9 @@ class MultiTaskModel:
         A null label takes a row out of that task only. A step that overshoots is halved in the next epoch.
         """
         labels = F.array(*[target.encoded() for target in targets], (F.col("subset") == "train").cast("double"))
-        used = spread(df.where(F.col("subset").isin("train", "val")))
-        examples = materialize(used.select(space.packed().alias("packed"), labels.alias("labels")))
-        heads = [Head.untrained(target, space.width) for target in targets]
+        used = df.where(F.col("subset").isin("train", "val"))
+        examples = materialize(spread(used.select(space.packed().alias("packed"), labels.alias("labels"))))
+        heads = [Head.untrained(target, space) for target in targets]
         sums = _scan(examples, space, heads, learn=True)
         best = [(np.inf, head) for head in heads]
         losses = []

@@ -21,24 +21,27 @@ UNSEEN_CLASS_SCORE = -35.0
 
 @dataclass(frozen=True)
 class Task:
-    """A column to predict, by default the one named like the task. Binary columns hold 0 and 1."""
+    """A column to predict, by default the one named like the task. Binary columns hold 0 and 1.
+
+    ``hidden`` names feature columns that the task may not learn from, such as those its label is computed from.
+    """
 
     name: str
     task_type: str
     column: str | None = None
+    hidden: Sequence[str] = ()
 
     def __post_init__(self):
         if self.task_type not in TASK_TYPES:
             raise ValueError(f"Task {self.name!r} has type {self.task_type!r}, not one of {TASK_TYPES}")
 
     def label(self) -> Column:
-        """Text for class tasks, a number for regression; null where the row has no usable label."""
+        """Text for a categorical task, else a number; null where the row has no usable label."""
         value = column(self.column or self.name)
-        if self.task_type == "regression":
-            return finite_or_null(value.cast("double"))
-        if self.task_type == "binary":
-            value = F.when(value.cast("double").isin(0, 1), value.cast("int"))
-        return value.cast("string")
+        if self.task_type == "categorical":
+            return value.cast("string")
+        number = value.cast("double")
+        return F.when(number.isin(0, 1), number).cast("int") if self.task_type == "binary" else finite_or_null(number)
 
 
 @dataclass(frozen=True)
@@ -80,8 +83,8 @@ class Target:
 
     def encoded(self) -> Column:
         """The label as models take it: the class code or the value itself."""
-        if self.task_type == "regression":
-            return self.task.label()
+        if self.task_type != "categorical":
+            return self.task.label().cast("double")
         return (F.nullif(F.array_position(strings(self.classes), self.task.label()), F.lit(0)) - 1).cast("double")
 
     def decoded(self, code: Column) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.core import strings
-from tablewright.functions.text import contains_any, lowered, words
+from tablewright.functions.text import WORD_CHARACTER, contains_any, lowered, words
+from tablewright.operators.catalog.entries import ENTRY_KEY, in_order
 from tablewright.operators.catalog.relationships import meaning_words, meanings_by_word
 from tablewright.operators.questions import phrases, terms
 from tablewright.operators.relational.joins import as_lookup, join_per_key
@@ -22,7 +23,7 @@ from tablewright.session import clustered, concurrently, materialize, union_all
 MIN_SIMILARITY = 0.1
 RELATED_SCORE = 0.5
 
-WORDING_KEY = ["dataset_name", "wording_id"]
+WORDING_KEY = ["wording_id", "dataset_name"]
 
 # What every index tells about a column.
 _ENTRY = ["column_name", "ordinal", "stype"]
@@ -90,7 +91,8 @@ def mention_index(catalog: DataFrame, metric_keywords: Sequence[str] = phrases.M
         "is_dimension": F.when(F.col("stype") == "categorical", F.concat(name, categories)).otherwise(strings()),
     }
     return needle_index(
-        catalog.withColumns(needles | {"meaning_words": meaning_words()})
+        clustered(catalog, *ENTRY_KEY)
+        .withColumns(needles | {"meaning_words": meaning_words()})
         .withColumn("needle", F.explode(F.array_distinct(F.concat(*needles))))
         .withColumns({kind: F.array_contains(kind, F.col("needle")).eqNullSafe(True) for kind in needles})
         .select("dataset_name", "needle", *_ENTRY, *needles, "meaning_words")
@@ -153,6 +155,37 @@ def explicit_columns(wordings: Wordings, mentions: DataFrame) -> DataFrame:
     )
 
 
+def question_contexts(wordings: Wordings, mentions: DataFrame) -> DataFrame:
+    """Each wording with its intent, the columns it mentions in each way, its time phrases and compared groups."""
+    kinds = dict(zip(("entities", "metrics", "dimensions"), _MENTION_FLAGS, strict=True))
+    lists = [in_order(F.when(F.col(flag), F.col("column_name"))).alias(name) for name, flag in kinds.items()]
+    mentioned = explicit_columns(wordings, mentions).groupBy(*WORDING_KEY).agg(*lists)
+    return wordings.distinct.join(mentioned, WORDING_KEY, "left").select(
+        *WORDING_KEY,
+        "intent",
+        *[F.coalesce(name, strings()).alias(name) for name in kinds],
+        phrases.phrases_in(F.col("text"), phrases.TIME_PHRASES).alias("time_phrases"),
+        phrases.compared_groups(F.col("text")).alias("compared_groups"),
+    )
+
+
+def named_categories(wordings: Wordings, catalog: DataFrame) -> DataFrame:
+    """Each wording with the listed categories that it names as whole words: the values of an ``IN`` filter."""
+
+    def fenced(text: Column) -> Column:
+        """The text's words, each with a space on both sides, so that a substring match is a word match."""
+        return F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), f"[^{WORD_CHARACTER}]+", " ")
+
+    listed = catalog.where(F.col("stype") == "categorical")
+    needles = (
+        listed.select(*ENTRY_KEY, F.explode(F.array_distinct("categories")).alias("category"))
+        .withColumn("needle", fenced(F.col("category")))
+        .where(F.col("needle") != " ")
+    )
+    texts = wordings.distinct.withColumn("text", fenced(F.col("text")))
+    return substring_join(texts, needle_index(needles), "dataset_name", "wording_id").drop("needle")
+
+
 def similar_columns(wordings: Wordings, index: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Each wording with the entries whose TF-IDF cosine ``similarity`` to it is above ``MIN_SIMILARITY``."""
     asked = terms.term_counts(clustered(wordings.distinct, *WORDING_KEY), WORDING_KEY, F.col("text"), stop_words)
@@ -160,7 +193,7 @@ def similar_columns(wordings: Wordings, index: DataFrame, stop_words: Sequence[s
     # A term meets each of its holders once, so its share of the question's length is spread over them.
     length = F.sqrt(F.sum(own * own / F.col("holders")).over(Window.partitionBy(*WORDING_KEY)))
     return (
-        asked.join(index, ["dataset_name", "term"])
+        asked.join(index, ["term", "dataset_name"])
         .withColumn("product", own / length * F.col("weight"))
         .groupBy(*WORDING_KEY, *_ENTRY)
         .agg(F.least(F.sum("product"), F.lit(1.0)).alias("similarity"))
@@ -183,7 +216,7 @@ def relevant_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
             explicit.drop("meaning_words"),
             similar_columns(wordings, index.terms, index.stop_words),
             intents.join(index.rules, ["dataset_name", "intent"]).drop("intent"),
-            shared_words.join(index.meanings, ["dataset_name", "word"]).drop("word"),
+            shared_words.join(index.meanings, ["word", "dataset_name"]).drop("word"),
         ]
     )
     scores = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import WORD_CHARACTER, matches_of
 from tablewright.operators.catalog.entries import ENTRY_KEY
 from tablewright.operators.relational.joins import as_lookup, join_per_key
-from tablewright.session import clustered, collect_at_most
+from tablewright.session import clustered, collect_at_most, materialize
 
 MAX_STOP_WORDS = 100_000
 
@@ -20,17 +20,21 @@ def load_stop_words(stop_words: DataFrame) -> list[str]:
 def term_counts(df: DataFrame, keep: Sequence[str], text: Column, stop_words: Sequence[str]) -> DataFrame:
     """Each row's terms with their counts: its tokens, and each two that are adjacent once stop words are gone.
 
-    ``keep`` must tell the rows apart, and ``text`` must be lower-cased.
+    ``text`` must be lower-cased. Terms are counted within the row, as runs of its sorted list.
     """
-    tokens = F.col("_tokens")
-    pairs = F.zip_with(tokens, F.slice(tokens, 2, F.size(tokens)), lambda left, right: F.concat(left, F.lit(" "), right))
+    tokens, terms, ends = F.col("_tokens"), F.col("_terms"), F.col("_run_ends")
     kept = F.filter(matches_of(text, WORD_CHARACTER + "{2,}"), lambda token: ~token.isin(list(stop_words)))
+    pairs = F.transform(F.slice(tokens, 2, F.size(tokens)), lambda token, at: F.concat_ws(" ", tokens[at], token))
+    run_ends = F.transform(terms, lambda term, at: F.when(term == F.get(terms, at + 1), -1).otherwise(at))
+
+    def run(end: Column, at: Column) -> Column:
+        return F.struct(terms[end].alias("term"), (end - F.coalesce(F.get(ends, at - 1), F.lit(-1))).alias("term_count"))
+
     return (
         df.select(*keep, kept.alias("_tokens"))
-        .select(*keep, F.explode(F.concat(tokens, pairs)).alias("term"))
-        .where(F.col("term").isNotNull())
-        .groupBy(*keep, "term")
-        .agg(F.count("*").cast("int").alias("term_count"))
+        .select(*keep, F.sort_array(F.concat(tokens, pairs)).alias("_terms"))
+        .withColumn("_run_ends", F.array_remove(run_ends, -1))
+        .select(*keep, F.inline(F.transform(ends, run)))
     )
 
 
@@ -39,12 +43,14 @@ def term_weights(catalog: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     text = F.lower(F.concat_ws(" ", "column_name", "description", "business_meaning", "stype", "categories"))
     sizes = catalog.groupBy("dataset_name").agg(F.count("*").alias("entries"))
     entries = clustered(join_per_key(catalog, sizes, ["dataset_name"]), *ENTRY_KEY)
-    counts = term_counts(entries, [*ENTRY_KEY, "ordinal", "stype", "entries"], text, stop_words)
-    holders = as_lookup(counts.groupBy("dataset_name", "term").agg(F.count("*").alias("holders")))
+    counts = materialize(term_counts(entries, [*ENTRY_KEY, "ordinal", "stype", "entries"], text, stop_words))
+    # Most terms are in a single entry. Leaving those out keeps this side small.
+    shared = as_lookup(counts.groupBy("dataset_name", "term").agg(F.count("*").alias("holders")).where("holders > 1"))
     raw = F.col("term_count") * F.col("idf")
     return (
-        counts.join(holders, ["dataset_name", "term"])
+        counts.join(shared, ["term", "dataset_name"], "left")
+        .fillna({"holders": 1})
         .withColumn("idf", F.log((1 + F.col("entries")) / (1 + F.col("holders"))) + 1)
-        .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*ENTRY_KEY))))
+        .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy("column_name", "dataset_name"))))
         .drop("entries")
     )

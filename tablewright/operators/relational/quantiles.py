@@ -13,10 +13,10 @@ from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.core import INFINITY, column, finite_or_null, is_finite, literal, stacked
+from tablewright.functions.core import INFINITY, column, finite_or_null, literal, stacked
 from tablewright.session import gather
 
 MAX_BRACKET_ROWS = 50_000
@@ -61,26 +61,30 @@ def _sketch(df: DataFrame, spans: Sequence[tuple[str, float, float]]) -> dict[tu
     return dict(zip(spans, gather(df).agg(*figures).first(), strict=True))
 
 
+def _zone(name: str, brackets: Sequence[_Bracket]) -> Column:
+    """Zones rise with the value. Odd ones are the column's brackets, and even ones the gaps around them."""
+    value, zone = finite_or_null(column(name).cast("double")), F.when(F.lit(False), 0)
+    spans = sorted({(each.low, each.high) for each in brackets if each.name == name})
+    for index, (low, high) in enumerate(spans):
+        zone = zone.when(value < low, 2 * index).when(value <= high, 2 * index + 1)
+    return zone
+
+
 def _count_off(df: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, Fraction]:
-    """Tally the values in each bracket, with all smaller ones under null, and count up to the rank.
+    """Count the rows of each gap and of each value within a bracket, and walk up to the wanted ranks.
 
     Values travel as text, which keeps all digits of long integers and decimals.
     """
-    spans = {str(index): span for index, span in enumerate({bracket.span for bracket in brackets})}
-    cells = {}
-    for index, (name, low, high) in spans.items():
-        value = column(name).cast("double")
-        cells[index] = F.when(is_finite(value) & (value <= high), F.array(F.when(value >= low, column(name))))
-    reached = df.select(stacked(cells, "span", "cell", "array<string>")).where(F.isnotnull("cell"))
-    tallies = {span: Counter() for span in spans.values()}
-    for index, text, count in reached.groupBy("span", F.col("cell")[0]).count().collect():
-        tallies[spans[index]][-INFINITY if text is None else Fraction(text)] += count
-
-    def value_at(bracket: _Bracket) -> Fraction:
-        values, counts = zip(*sorted(tallies[bracket.span].items()), strict=True)
-        return values[bisect_right(list(accumulate(counts)), bracket.rank)]
-
-    return {bracket: value_at(bracket) for bracket in brackets}
+    zones = {name: _zone(name, brackets) for name in {bracket.name for bracket in brackets}}
+    cells = {name: F.struct(zone, F.when(zone % 2 == 1, column(name))) for name, zone in zones.items()}
+    zoned = df.select(stacked(cells, "name", "cell", "struct<zone:int,text:string>")).select("name", "cell.*")
+    tallies = {name: Counter() for name in zones}
+    for name, zone, text, count in zoned.where(F.isnotnull("zone")).groupBy(*zoned.columns).count().collect():
+        tallies[name][zone, Fraction(text or 0)] += count
+
+    walks = {name: sorted(tally) for name, tally in tallies.items()}
+    passed = {name: list(accumulate(tallies[name][step] for step in walk)) for name, walk in walks.items()}
+    return {each: walks[each.name][bisect_right(passed[each.name], each.rank)][1] for each in brackets}
 
 
 def order_statistics(

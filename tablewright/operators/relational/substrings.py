@@ -42,7 +42,7 @@ def substring_join(texts: DataFrame, index: DataFrame, group: str, text_id: str)
     ``texts`` has a column ``text`` and one row for each ``group`` and ``text_id``.
     """
     each_word = F.explode(F.array_union(words("text"), F.array(F.lit("")))).alias("_word")
-    by_text = clustered(texts.select(group, text_id, "text"), group, text_id)
+    by_text = clustered(texts.select(group, text_id, "text"), text_id, group)
     anchors_in_word = as_lookup(
         texts.select(each_word)
         .distinct()
@@ -56,8 +56,8 @@ def substring_join(texts: DataFrame, index: DataFrame, group: str, text_id: str)
         .join(anchors_in_word, "_word")
         .select(group, text_id, "_anchor")
         .distinct()
-        .join(index, [group, "_anchor"])
-        .join(by_text, [group, text_id])
+        .join(index, ["_anchor", group])
+        .join(by_text, [text_id, group])
         .where(F.col("text").contains(F.col("needle")))
         .drop("_anchor", "text")
     )

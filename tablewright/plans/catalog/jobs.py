@@ -140,6 +140,16 @@ def team_documentation(spark: SparkSession, data_dir: str, output_dir: str | Non
     return documented.drop("rule_details")
 
 
+def catalog_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every range, category and not-null rule that the catalog implies, with its bounds or allowed values."""
+    return rule_table(_entries(spark, data_dir))
+
+
+def documentation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How completely each dataset gives the descriptions, owners, units, ranges and examples of its columns."""
+    return dictionary.documentation_coverage(_entries(spark, data_dir))
+
+
 def metadata_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review every entry for its naming, completeness and data type."""
     return governance.review_entries(_entries(spark, data_dir))
@@ -167,6 +177,11 @@ def joinable_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return relationships.join_partners(_entries(spark, data_dir))
 
 
+def dataset_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dataset's identifiers and how many others share them, for catalogs with too many pairs to list."""
+    return relationships.shared_keys(_entries(spark, data_dir))
+
+
 def related_column_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column that each column's declared relationships lead to, directly or through others."""
     return relationships.reachable_columns(_entries(spark, data_dir))

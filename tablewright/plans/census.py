@@ -59,7 +59,6 @@ CLASS_TASKS = [task for task in TASKS.values() if task.task_type != "regression"
 # The feature columns that give each target away, because it is computed from them or they restate it.
 TARGET_SOURCES = {
     "is_senior": (AGE,),
-    "high_earner": (),
     "highly_educated": (EDUCATION, EDUCATION_NUMBER),
     "education_years": (EDUCATION, EDUCATION_NUMBER),
     "predicted_age": (AGE,),

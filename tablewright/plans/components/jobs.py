@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.core import ratio, stacked
@@ -12,11 +12,12 @@ from tablewright.operators.learning.pca import MAX_COMPONENTS, PrincipalComponen
 from tablewright.operators.learning.separability import silhouettes
 from tablewright.operators.learning.targets import fit_targets
 from tablewright.plans import census
-from tablewright.session import concurrently, materialize, spread
+from tablewright.session import concurrently, local_frame, materialize, spread
 from tablewright.sources.outputs import OutputFolder
 
 LEADING = 10
 VARIANCE_PERCENTAGES = (80, 90, 95, 99)
+PLOTTED_TARGETS = [task.name for task in census.TASKS.values() if task.task_type != "categorical"]
 COMPONENTS_PER_TARGET = MappingProxyType({"is_senior": 2, "high_earner": 10, "work_sector": 5})
 
 
@@ -24,6 +25,10 @@ def _fit(people: DataFrame, count: int = MAX_COMPONENTS) -> PrincipalComponents:
     return PrincipalComponents.fit(people, census.fit_space(people), count)
 
 
+def _axes() -> dict[str, Column]:
+    return {f"component_{axis + 1}": F.get("scores", axis) for axis in range(2)}
+
+
 def _feature_clusters(spark: SparkSession, components: PrincipalComponents, clusters: int) -> DataFrame:
     return with_clusters(components.leading(LEADING).feature_points(spark), "loadings", clusters).drop("loadings")
 
@@ -56,6 +61,26 @@ def pca_explained_variance(spark: SparkSession, data_dir: str, components: int =
     return _fit(census.read_people(spark, data_dir), components).explained_variance(spark)
 
 
+def pca_components_needed(
+    spark: SparkSession, data_dir: str, percentages: tuple[int, ...] = VARIANCE_PERCENTAGES
+) -> DataFrame:
+    """The fewest leading components, out of all there are, that explain each percentage of the variance."""
+    people = census.read_people(spark, data_dir)
+    space = census.fit_space(people)
+    components = PrincipalComponents.fit(people, space, space.width)
+    needed = [(percent, components.components_needed(percent / 100), space.width) for percent in percentages]
+    return local_frame(spark, needed, "variance_percent int, component_count int, feature_count int")
+
+
+def pca_scatter_density(spark: SparkSession, data_dir: str, cell_size: float = 0.25) -> DataFrame:
+    """Everyone's place on the first two components as a grid to plot, with each cell's mean of six targets."""
+    people = census.read_people(spark, data_dir)
+    scored = census.with_targets(people).withColumn("scores", _fit(people, 2).scores())
+    corners = [(F.floor(score / cell_size) * cell_size).alias(name) for name, score in _axes().items()]
+    means = [F.avg(name).alias(f"mean_{name}") for name in PLOTTED_TARGETS]
+    return scored.groupBy(*corners).agg(F.count("*").alias("people"), *means)
+
+
 def pca_top_loadings(spark: SparkSession, data_dir: str, components: int = LEADING, features: int = 10) -> DataFrame:
     """The features that contribute most to each of the leading components."""
     return _fit(census.read_people(spark, data_dir), components).top_loadings(spark, features)
@@ -125,10 +150,8 @@ def pca_analysis_report(
     outputs.write_record("components", components.to_record())
 
     def write_scores_and_scatter() -> None:
-        plotted = [task.name for task in census.TASKS.values() if task.task_type != "categorical"]
-        scored = census.with_targets(spread(people)).select(census.KEY, components.scores().alias("scores"), *plotted)
-        axes = [F.get("scores", axis).alias(f"component_{axis + 1}") for axis in range(2)]
-        outputs.write_table("scatter", outputs.write_table("scores", scored).select(census.KEY, *axes, *plotted))
+        scored = census.with_targets(people).select(census.KEY, components.scores().alias("scores"), *PLOTTED_TARGETS)
+        outputs.write_table("scatter", outputs.write_table("scores", scored).withColumns(_axes()).drop("scores"))
 
     def write_anomalies() -> DataFrame:
         measured = _distances(people, components)

@@ -49,6 +49,18 @@ def multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.multiclass_metrics(_scored(spark, data_dir, ("categorical",), "y_true", "predicted", "loss"), EPOCH_TASK)
 
 
+def task_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All tasks of a multi-task run in one table, each with its loss and the metrics of its type."""
+    scored = _scored(spark, data_dir, TASK_TYPES, "task_type", "y_true", "output", "predicted", "loss")
+    return metrics.metrics_by_type(scored, EPOCH_TASK)
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each class was predicted for each true class, in the binary and multi-class tasks."""
+    scored = _scored(spark, data_dir, ("binary", "categorical"), "y_true", "predicted", "loss")
+    return metrics.confusion_counts(scored, EPOCH_TASK)
+
+
 def epoch_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss histories as a training loop reports them: each task's mean of batch losses, and the tasks' total."""
     return metrics.batch_mean_losses(_scored(spark, data_dir, TASK_TYPES, "batch_no", "loss"), EPOCH)

@@ -84,6 +84,17 @@ def encode_with_train_mapping(spark: SparkSession, data_dir: str, output_dir: st
     return dictionaries.with_codes(people, CENSUS_CATEGORICAL, codes).select(census.KEY, "split_name", "codes", "unseen_count")
 
 
+def annotated_split(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
+    """One stored census split, cut to its annotated identifiers, features and targets, with their metadata.
+
+    Null categorical features become ``Unknown``. Annotated columns that the table lacks are skipped.
+    """
+    people = read_as_stored(spark, data_dir, "census_people")
+    annotations = TableAnnotations.load(read_table(spark, data_dir, "column_catalog"), "census_people", people.columns)
+    selected = annotations.select(people.where(F.col("split_name") == split), ("identifier", "feature", "target"))
+    return dictionaries.fill_unknown(selected, annotations.columns(purpose="feature", stype="categorical"))
+
+
 def annotated_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the transactions as model-ready lists of whichever features and targets the catalog annotates."""
     transactions = read_as_stored(spark, data_dir, "customer_transactions")

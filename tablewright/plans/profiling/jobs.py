@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import matches_of
+from tablewright.operators.catalog import summaries
 from tablewright.operators.catalog.entries import TableAnnotations
 from tablewright.operators.catalog.relationships import key_containment
-from tablewright.operators.catalog.summaries import describe_entries, description_sections
 from tablewright.operators.quality import profiles
 from tablewright.operators.quality.discovery import infer_schema, with_inferred_metadata
 from tablewright.session import concurrently, materialize, union_all
@@ -73,12 +73,27 @@ def annotated_table_description(
         return profiles.exact_profile(table, categorical).withColumn("dataset_name", F.lit(name))
 
     measured = union_all(concurrently(spark, *[partial(statistics, name) for name in tables]))
-    described = describe_entries(catalog, measured)
+    described = summaries.describe_entries(catalog, measured)
     outputs = OutputFolder.for_job(spark, "annotated_table_description", output_dir)
-    outputs.write_documents("descriptions", description_sections(described), "dataset_name")
+    outputs.write_documents("descriptions", summaries.description_sections(described), "dataset_name")
     return described
 
 
+def stored_table_summary(
+    spark: SparkSession, data_dir: str, tables: tuple[str, ...] = tuple(STORED_DATASETS)
+) -> DataFrame:
+    """One text for each stored table: its documented schema, then its measured shape and missing values."""
+    catalog, datasets = [
+        read_table(spark, data_dir, name).where(F.col("dataset_name").isin(*tables))
+        for name in ("column_catalog", "dataset_catalog")
+    ]
+    measured = union_all(
+        profiles.basic_profile(read_as_stored(spark, data_dir, name)).withColumn("dataset_name", F.lit(name))
+        for name in tables
+    )
+    return summaries.with_table_facts(summaries.schema_summaries(catalog, datasets), measured)
+
+
 def approximate_column_profile(spark: SparkSession, data_dir: str, table: str = "customer_transactions") -> DataFrame:
     """Profile every column of a large table in one scan, with sketched distinct counts and quartiles."""
     return profiles.approximate_profile(read_as_stored(spark, data_dir, table))

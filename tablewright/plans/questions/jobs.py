@@ -31,6 +31,11 @@ def _stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     return terms.load_stop_words(read_table(spark, data_dir, "stop_words"))
 
 
+def _prepare_mentions(spark: SparkSession, data_dir: str) -> tuple[Wordings, DataFrame]:
+    questions, catalog = _questions(spark, data_dir), _catalog(spark, data_dir)
+    return concurrently(spark, lambda: Wordings.of(questions), lambda: matching.mention_index(catalog))
+
+
 def _prepare(questions: DataFrame, catalog: DataFrame, data_dir: str) -> tuple[Wordings, CatalogIndex]:
     spark = questions.sparkSession
     return concurrently(
@@ -63,11 +68,22 @@ def question_time_and_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_explicit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each question mentions, as an entity, a metric or a dimension."""
-    wordings, mentions = concurrently(
-        spark, lambda: Wordings.of(_questions(spark, data_dir)), lambda: matching.mention_index(_catalog(spark, data_dir))
-    )
-    found = matching.explicit_columns(wordings, mentions)
-    return wordings.for_each_question(found).select("question_id", "column_name", "is_entity", "is_metric", "is_dimension")
+    wordings, mentions = _prepare_mentions(spark, data_dir)
+    found = wordings.for_each_question(matching.explicit_columns(wordings, mentions))
+    return found.select("question_id", "column_name", "is_entity", "is_metric", "is_dimension")
+
+
+def question_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole reading of each question in one row: intent, entities, metrics, dimensions, times and groups."""
+    wordings, mentions = _prepare_mentions(spark, data_dir)
+    return wordings.for_each_question(matching.question_contexts(wordings, mentions)).drop("question_text")
+
+
+def question_named_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category values that each question names, such as the two segments that it compares."""
+    wordings = Wordings.of(_questions(spark, data_dir))
+    found = wordings.for_each_question(matching.named_categories(wordings, _catalog(spark, data_dir)))
+    return found.select("question_id", "column_name", "category")
 
 
 def column_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:

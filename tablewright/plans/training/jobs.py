@@ -4,6 +4,7 @@
 """
 
 import time
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,17 +106,25 @@ def multitask_loss_history(spark: SparkSession, data_dir: str, tasks: tuple[Task
 
 
 def nine_target_experiment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 6, analyse_components: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    epochs: int = 6,
+    analyse_components: bool = False,
+    hide_sources: bool = False,
 ) -> DataFrame:
     """Learn all nine census targets together on a 70/15/15 split, and evaluate each on the validation people.
 
     Losses are logged after every epoch and stored. ``analyse_components`` first runs ``pca_analysis_report``.
+    Most targets are computed from a feature, and ``hide_sources`` keeps each from seeing that one.
     """
     outputs = OutputFolder.for_job(spark, "nine_target_experiment", output_dir)
     if analyse_components:
         outputs.write_table("component_report", pca_analysis_report(spark, data_dir, outputs.root))
     people = census.with_targets(census.read_people(spark, data_dir))
-    rows, space, targets = split_and_fit(people, list(census.TASKS.values()), [0.7, 0.15])
+    hidden = census.TARGET_SOURCES if hide_sources else {}
+    tasks = [replace(task, hidden=hidden.get(name, ())) for name, task in census.TASKS.items()]
+    rows, space, targets = split_and_fit(people, tasks, [0.7, 0.15])
     model = MultiTaskModel.fit(rows, space, targets, epochs)
     scored, _ = concurrently(
         spark,
@@ -127,7 +136,8 @@ def nine_target_experiment(
         [(each.name, each.task_type, *map(each.rows, ("train", "val", "test")), each.class_count) for each in targets],
         "task_name string, task_type string, train_rows bigint, val_rows bigint, test_rows bigint, class_count int",
     )
-    return sizes.join(metrics.metrics_by_task(scored), "task_name", "left")
+    figures = metrics.metrics_by_type(scored, ["task_name"]).drop("task_type", "row_count", "loss")
+    return sizes.join(figures, "task_name", "left")
 
 
 def annotated_model_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "linear") -> DataFrame:

@@ -18,9 +18,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Spark's CSV reader would pad short lines and cannot say why it rejects one, so the line is split here.
     """
+    pieces = F.split("line_text", ",", len(FIELDS) + 1)
+    stripped = F.transform(pieces, lambda piece: F.btrim(piece, F.lit(" \t\r")))
+    fields = F.transform(stripped, lambda text: F.when(~text.isin("", "?"), text))
     parts = F.col("_parts")
-    stripped = [F.btrim(F.get(parts, index), F.lit(" \t\r")) for index in range(len(FIELDS))]
-    texts = {name: F.when(~text.isin("", "?"), text) for name, text in zip(FIELDS, stripped, strict=True)}
     all_numbers = F.concat_ws(",", *NUMBER_FIELDS, F.lit("")).rlike(r"\A(-?[0-9]{1,9},)*\z")
     status = (
         F.when(F.col(FIELDS[0]) == FIELDS[0], "header")
@@ -34,9 +35,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     is_ok = F.col("status") == "ok"
     typed = {name: F.when(is_ok, F.col(name)).try_cast("int" if name in NUMBER_FIELDS else "string") for name in FIELDS}
     return (
-        lines.withColumn("_parts", once(F.split("line_text", ",", len(FIELDS) + 1)))
-        .withColumns(texts)
-        .withColumn("status", status)
+        lines.withColumn("_parts", once(fields))
+        .withColumns({name: F.get(parts, index) for index, name in enumerate(FIELDS)})
+        .withColumn("status", once(status))
         .withColumns(typed)
         .drop("_parts")
     )

@@ -8,7 +8,7 @@ import json
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -130,6 +130,17 @@ def _parsed(kind: str, body: str) -> Column:
     return parse_metadata_file(kind, body)
 
 
+def read_files(spark: SparkSession, pattern: str, kind: str) -> DataFrame:
+    """Loose files of one kind, each as the only saved version of its path, ready for ``parse_files``."""
+    return spark.read.text(pattern, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_modification_time").alias("saved_at"),
+        "_metadata.file_path",
+        F.lit(kind).alias("file_kind"),
+        F.col("value").alias("body"),
+    )
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """Each saved version with its content, or with the ``problem`` that makes it unreadable."""
     versions = files.select("file_id", "saved_at", "file_path", "file_kind", _parsed("file_kind", "body").alias("parsed"))
