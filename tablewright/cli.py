@@ -22,7 +22,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if name in ("spark", "data_dir", "output_dir"):
             continue
-        kinds = [kind for kind in get_args(parameter.annotation) if kind not in (NoneType, ...)] or [parameter.annotation]
+        kinds = [kind for kind in get_args(parameter.annotation) if kind not in (NoneType, ...)]
+        kinds = kinds or [parameter.annotation]
         option, common = "--" + name.replace("_", "-"), {"default": parameter.default, "help": "default: %(default)s"}
         if kinds == [bool]:
             command.add_argument(option, action=argparse.BooleanOptionalAction, **common)

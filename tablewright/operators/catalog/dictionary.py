@@ -7,7 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.core import finite_or_null, stacked, strings
-from tablewright.functions.text import escape_html, filled, labelled, non_empty, non_null_elements, or_empty, quoted_list
+from tablewright.functions.text import (
+    escape_html,
+    filled,
+    labelled,
+    non_empty,
+    non_null_elements,
+    or_empty,
+    quoted_list,
+)
 from tablewright.operators.catalog.entries import CATALOG_ORDER, ENTRY_KEY, in_order, is_required, or_default
 from tablewright.operators.quality.rules import implied_rules
 from tablewright.operators.relational.joins import join_per_key
@@ -46,7 +54,9 @@ def markdown_section(level: int, title: Column, facts: dict[str, Column]) -> Col
 
 
 def html_section(level: int, title: Column, facts: dict[str, Column]) -> Column:
-    items = [F.concat(F.lit(f"<dt>{label}</dt><dd>"), escape_html(value), F.lit("</dd>")) for label, value in facts.items()]
+    items = [
+        F.concat(F.lit(f"<dt>{label}</dt><dd>"), escape_html(value), F.lit("</dd>")) for label, value in facts.items()
+    ]
     preamble = '<!DOCTYPE html>\n<meta charset="utf-8">\n' if level == 1 else ""
     heading = filled(f"{preamble}<h{level}>%s</h{level}>\n<dl>", escape_html(title))
     return F.concat_ws("\n", heading, *items, F.lit("</dl>"))
@@ -55,7 +65,7 @@ def html_section(level: int, title: Column, facts: dict[str, Column]) -> Column:
 def data_dictionary(catalog: DataFrame, datasets: DataFrame) -> DataFrame:
     """The entries of listed datasets with their constraints, quality and governance fields."""
     sizes = catalog.groupBy("dataset_name").agg(F.count("*").alias("total_columns"))
-    listed = datasets.select("dataset_name", F.col("description").alias("dataset_description")).join(sizes, "dataset_name")
+    listed = datasets.withColumnRenamed("description", "dataset_description").join(sizes, "dataset_name")
     numbered = with_position(catalog, ["dataset_name"], CATALOG_ORDER, start=1)
     entries = join_per_key(numbered, listed, ["dataset_name"], "inner").select(
         *ENTRY_KEY,
@@ -84,7 +94,8 @@ def dictionary_sections(
 ) -> DataFrame:
     """Each dataset's dictionary as document sections: a heading, then one section for each column."""
     heading = render(1, labelled("Data dictionary: ", "dataset_name"), _dataset_facts(exported_at))
-    sections = dictionary.select("dataset_name", "position", render(3, F.col("column_name"), _column_facts()).alias("text"))
+    section = render(3, F.col("column_name"), _column_facts())
+    sections = dictionary.select("dataset_name", "position", section.alias("text"))
     return sections.union(dictionary.where(F.col("position") == 1).select("dataset_name", F.lit(0), heading))
 
 
@@ -137,7 +148,8 @@ def documentation_coverage(catalog: DataFrame) -> DataFrame:
         return or_empty(field) != ""
 
     is_numerical, is_categorical = F.col("data_type") == "numerical", F.col("data_type") == "categorical"
-    provided = {field: has_text(field) for field in ("description", "business_meaning", "business_owner", "privacy_level")}
+    always_needed = ("description", "business_meaning", "business_owner", "privacy_level")
+    provided = {field: has_text(field) for field in always_needed}
     provided |= {
         "unit": F.when(is_numerical, has_text("unit")),
         "valid_range": F.when(is_numerical, F.coalesce("valid_min", "valid_max").isNotNull()),

@@ -41,7 +41,8 @@ def with_codes(df: DataFrame, columns: Sequence[str], codes: DataFrame) -> DataF
     found = [f"_code_{index}" for index in range(len(columns))]
     joined = df
     for name, code in zip(columns, found, strict=True):
-        mapping = codes.where(F.col("column_name") == name).select(F.col("category").alias("_value"), F.col("code").alias(code))
+        own = codes.where(F.col("column_name") == name)
+        mapping = own.select(F.col("category").alias("_value"), F.col("code").alias(code))
         matches = column(name).cast("string") == F.col("_value")
         joined = joined.join(sized_for_join(mapping, sizes[name][1]), matches, "left").drop("_value")
     filled = [F.coalesce(code, F.lit(sizes[name][0])) for name, code in zip(columns, found, strict=True)]
@@ -108,7 +109,8 @@ def feature_table(df: DataFrame, key: str, annotations: TableAnnotations) -> Dat
 
     def packed(group: str):
         names = groups[group]
-        values = F.col("codes") if group == "categorical" else F.array(*[column(name).cast("double") for name in names]).cast("array<double>")
-        return values.alias(group, metadata={"columns": names, "entries": [annotations.metadata(name) for name in names]})
+        metadata = {"columns": names, "entries": [annotations.metadata(name) for name in names]}
+        values = F.array(*[column(name).cast("double") for name in names]).cast("array<double>")
+        return (F.col("codes") if group == "categorical" else values).alias(group, metadata=metadata)
 
     return coded.select(column(key), *map(packed, groups))

@@ -34,19 +34,25 @@ class FairFit:
     excess: float
 
 
-def parity_report(model: TaskModel, df: DataFrame, attributes: Sequence[str], tolerance: float, within: Sequence[str] = ()) -> DataFrame:
+def parity_report(
+    model: TaskModel, df: DataFrame, attributes: Sequence[str], tolerance: float, within: Sequence[str] = ()
+) -> DataFrame:
     """Each group's rate of positive predictions, accuracy, and the gap that it is allowed.
 
     The allowance is the tolerance plus one standard error, so that small groups aren't fitted to noise.
     """
     is_right = (F.col("predicted") == model.target.encoded()).cast("int")
-    rates = rates_by_group(model.predict(df), attributes, F.col("predicted") == 1, within, {"accuracy": 100 * F.avg(is_right)})
+    extras = {"accuracy": 100 * F.avg(is_right)}
+    rates = rates_by_group(model.predict(df), attributes, F.col("predicted") == 1, within, extras)
     overall = F.col("overall_rate")
     return rates.withColumn("allowed_gap", tolerance + F.sqrt(overall * (1 - overall) / F.col("row_count")))
 
 
 def _example_weight(target: Target, multipliers: dict[str, dict[str, float]]) -> Column:
-    own = [F.coalesce(literal(groups, "map<string,double>")[or_unknown(name)], F.lit(0.0)) for name, groups in multipliers.items()]
+    own = [
+        F.coalesce(literal(groups, "map<string,double>")[or_unknown(name)], F.lit(0.0))
+        for name, groups in multipliers.items()
+    ]
     return 2 * sigmoid((2 * target.encoded() - 1) * sum(own, F.lit(0.0)))
 
 

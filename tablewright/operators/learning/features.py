@@ -149,7 +149,8 @@ class FeatureSpace:
 
     @property
     def deviations(self) -> np.ndarray:
-        return np.concatenate([[feature.deviation for feature in self.numeric], np.sqrt(self._shares * (1 - self._shares))])
+        shares = self._shares
+        return np.concatenate([[feature.deviation for feature in self.numeric], np.sqrt(shares * (1 - shares))])
 
     def standardizer(self) -> tuple[np.ndarray, np.ndarray]:
         """What to subtract from ``model_input``, and then multiply it by, to get ``standardized``."""
@@ -159,8 +160,9 @@ class FeatureSpace:
         return centre, factor
 
     def _vector(self, numbers: list[Column], off: np.ndarray, on: np.ndarray) -> Column:
-        spans = self.spans
-        runs = [run for each in self.categorical for run in each.indicators(off[spans[each.name]], on[spans[each.name]])]
+        spans, runs = self.spans, []
+        for each in self.categorical:
+            runs += each.indicators(off[spans[each.name]], on[spans[each.name]])
         return F.concat(F.array(*numbers).cast("array<double>"), *runs)
 
     def one_hot(self) -> Column:

@@ -161,9 +161,8 @@ def regression_metrics(scored: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def confusion_counts(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """Rows and their summed loss for each true and predicted class that occur together."""
-    return scored.groupBy(*group, F.col("y_true").cast("int").alias("true_class"), F.col("predicted").alias("predicted_class")).agg(
-        F.count("*").alias("row_count"), F.sum("loss").alias("total_loss")
-    )
+    classes = [F.col("y_true").cast("int").alias("true_class"), F.col("predicted").alias("predicted_class")]
+    return scored.groupBy(*group, *classes).agg(F.count("*").alias("row_count"), F.sum("loss").alias("total_loss"))
 
 
 def multiclass_metrics(scored: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -190,7 +189,7 @@ def multiclass_metrics(scored: DataFrame, group: Sequence[str]) -> DataFrame:
         rows.alias("row_count"),
         (100 * F.sum(hits) / rows).alias("accuracy"),
         F.avg(scoring.f1_score(hits, F.col("mistakes"))).alias("f1_macro"),
-        F.max(F.when(about == 1, scoring.f1_score(hits, F.col("swaps_with_zero"))).otherwise(0.0)).alias("f1_one_vs_zero"),
+        F.max(flag(about == 1) * scoring.f1_score(hits, F.col("swaps_with_zero"))).alias("f1_one_vs_zero"),
         (F.sum("total_loss") / rows).alias("loss"),
     )
 

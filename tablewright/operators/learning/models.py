@@ -23,6 +23,8 @@ from tablewright.sources.outputs import read_record, write_record
 
 logger = logging.getLogger(__name__)
 
+MODEL_INPUT = "model_input"
+
 
 @dataclass(frozen=True)
 class TaskModel(ABC):
@@ -79,11 +81,13 @@ class LinearModel(TaskModel):
         if target.task_type == "regression":
             return cls(space, target, [fitted.coefficients.toArray().tolist()], [fitted.intercept])
         # With only one class to learn, MLlib makes the intercept infinite.
-        intercepts = np.nan_to_num(fitted.interceptVector.toArray(), posinf=-UNSEEN_CLASS_SCORE, neginf=UNSEEN_CLASS_SCORE)
+        limits = {"posinf": -UNSEEN_CLASS_SCORE, "neginf": UNSEEN_CLASS_SCORE}
+        intercepts = np.nan_to_num(fitted.interceptVector.toArray(), **limits)
         return cls(space, target, fitted.coefficientMatrix.toArray().tolist(), intercepts.tolist())
 
     def _with_outputs(self, df: DataFrame) -> DataFrame:
-        scored = df.withColumn("outputs", self.space.linear_scores(np.transpose(self.weights), np.array(self.intercepts)))
+        scores = self.space.linear_scores(np.transpose(self.weights), np.array(self.intercepts))
+        scored = df.withColumn("outputs", scores)
         unseen = len(self.target.classes) - len(self.weights) if self.target.task_type == "categorical" else 0
         if unseen <= 0:
             return scored
@@ -117,7 +121,7 @@ class NonlinearModel(TaskModel):
         return cls(space, target, fitted)
 
     def _with_outputs(self, df: DataFrame) -> DataFrame:
-        predicted = self.fitted.transform(self.space.with_sparse_input(df, "_features"))
+        predicted = self.fitted.transform(self.space.with_sparse_input(df.drop(MODEL_INPUT), MODEL_INPUT))
         scores = [F.col("_prediction")]
         if self.target.task_type != "regression":
             predicted = predicted.withColumn("_prediction", vector_to_array("_prediction"))
@@ -125,7 +129,7 @@ class NonlinearModel(TaskModel):
             scores = [F.greatest(log, F.lit(UNSEEN_CLASS_SCORE)) for log in logs]
         if self.target.task_type == "binary":
             scores = [scores[1] - scores[0]]
-        return predicted.withColumn("outputs", F.array(*scores)).drop("_features", "_prediction")
+        return predicted.withColumn("outputs", F.array(*scores)).drop(MODEL_INPUT, "_prediction")
 
     def _strengths(self) -> dict[str, float]:
         """The impurity that a forest's splits on the column remove, or the size of a network's weights on it."""
@@ -163,7 +167,10 @@ def choose_estimator(family: str, space: FeatureSpace, target: Target) -> Estima
 def fit_model(
     train: DataFrame, space: FeatureSpace, target: Target, family: str = "linear", weight: str | None = None
 ) -> TaskModel:
-    """Learn from every labelled row of ``train``. Null features and unseen categories drop no row."""
+    """Learn from every labelled row of ``train``. Null features and unseen categories drop no row.
+
+    Rows that already have their vector in a column ``MODEL_INPUT`` are not encoded again.
+    """
     space = space.without(target.task.hidden)
     estimator = choose_estimator(family, space, target)
     target.warn_of_class_problems()
@@ -173,7 +180,9 @@ def fit_model(
     if weight:
         estimator.setWeightCol(weight)
     examples = train.where(target.task.label().isNotNull()).withColumn("_label", target.encoded())
-    fitted = estimator.setFeaturesCol("_features").setLabelCol("_label").fit(space.with_sparse_input(examples, "_features"))
+    if MODEL_INPUT not in train.columns or target.task.hidden:
+        examples = space.with_sparse_input(examples.drop(MODEL_INPUT), MODEL_INPUT)
+    fitted = estimator.setFeaturesCol(MODEL_INPUT).setLabelCol("_label").fit(examples)
     return (LinearModel if family == "linear" else NonlinearModel).of(space, target, fitted)
 
 

@@ -7,16 +7,17 @@ and the result does not depend on how the rows are partitioned.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.core import literal
+from tablewright.functions.core import column, literal, once
 from tablewright.operators.learning.features import FeatureSpace
 from tablewright.operators.learning.kernels import map_rows, sum_over_rows
+from tablewright.operators.learning.models import LinearModel
 from tablewright.operators.learning.targets import UNSEEN_CLASS_SCORE, Target
 from tablewright.session import local_frame, materialize, spread
 
@@ -82,7 +83,7 @@ class Head:
         return losses, chances - truth, chances * (1 - chances)
 
     def sums(self, features: np.ndarray, labels: np.ndarray, is_train: np.ndarray, learn: bool) -> np.ndarray:
-        """Train and validation loss, then the gradient and one Hessian for each score, summed over rows."""
+        """One block of rows as a flat ``_Sums``. Without ``learn`` only the losses are filled."""
         known = ~np.isnan(labels)
         losses, slopes, curvatures = self._loss_terms(features @ self.weights, np.nan_to_num(labels))
         train = known & is_train
@@ -96,43 +97,70 @@ class Head:
             parts.append((weighted.T @ weighted).ravel())
         return np.concatenate(parts)
 
+
+@dataclass(frozen=True)
+class _Sums:
+    """What one scan tells about a head: its summed losses, its gradient, and a Hessian for each score."""
+
+    head: Head
+    train_loss: float
+    val_loss: float
+    gradient: np.ndarray
+    hessians: np.ndarray
+
+    @classmethod
+    def from_flat(cls, head: Head, flat: np.ndarray) -> "_Sums":
+        size, scores = head.weights.shape
+        losses, gradient, hessians = np.split(flat, [2, 2 + size * scores])
+        return cls(head, *losses.tolist(), gradient.reshape(size, scores), hessians.reshape(scores, size, size))
+
     @property
-    def _ridge(self) -> np.ndarray:
+    def ridge(self) -> np.ndarray:
         """A light penalty on the summed loss, for collinear indicators and separable classes."""
-        strength = 0.1 + 1e-5 * self.target.rows("train")
-        return np.append(np.full(len(self.weights) - 1, strength), 1e-6 * strength)
+        strength = 0.1 + 1e-5 * self.head.target.rows("train")
+        return np.append(np.full(len(self.gradient) - 1, strength), 1e-6 * strength)
 
-    def objective(self, sums: np.ndarray) -> float:
-        return sums[0] + 0.5 * (self._ridge @ np.square(self.weights)).sum()
+    @property
+    def objective(self) -> float:
+        return self.train_loss + 0.5 * (self.ridge @ np.square(self.head.weights)).sum()
 
-    def stepped(self, sums: np.ndarray) -> "Head":
-        size, scores = self.weights.shape
-        gradient = sums[2 : 2 + size * scores].reshape(size, scores) + self._ridge[:, None] * self.weights
-        hessians = sums[2 + size * scores :].reshape(scores, size, size) + np.diag(self._ridge)
-        step, free = np.zeros_like(self.weights), self.visible
+    def newton_step(self) -> Head:
+        weights, free = self.head.weights, self.head.visible
+        gradient, hessians = self.gradient + self.ridge[:, None] * weights, self.hessians + np.diag(self.ridge)
+        step = np.zeros_like(weights)
         step[free] = np.linalg.solve(hessians[:, free][:, :, free], gradient[free].T[:, :, None])[:, :, 0].T
-        if self.target.task_type == "categorical":
+        if self.head.target.task_type == "categorical":
             # Classes step separately, so their steps are centred and damped as in LogitBoost.
-            step = min(1 - 1 / scores, 0.7) * (step - step.mean(axis=1, keepdims=True))
-        return replace(self, weights=self.weights - step)
+            step = min(1 - 1 / step.shape[1], 0.7) * (step - step.mean(axis=1, keepdims=True))
+        return replace(self.head, weights=weights - step)
+
+    def next_head(self, best: "_Sums") -> Head:
+        """Step on from the best weights so far, or go halfway back to them after overshooting."""
+        if self is best:
+            return self.newton_step()
+        return replace(self.head, weights=(self.head.weights + best.head.weights) / 2)
 
+    def mean_losses(self) -> list[float | None]:
+        totals = {"train": self.train_loss, "val": self.val_loss}
+        return [total / rows if (rows := self.head.target.rows(name)) else None for name, total in totals.items()]
 
-def _scan(examples: DataFrame, space: FeatureSpace, heads: Sequence[Head], learn: bool) -> list[np.ndarray]:
+
+def _scan(examples: DataFrame, space: FeatureSpace, heads: Sequence[Head], learn: bool) -> list[_Sums]:
     def all_sums(packed: np.ndarray, labels: np.ndarray) -> np.ndarray:
         features, is_train = np.column_stack([space.unpack(packed), np.ones(len(packed))]), labels[:, -1] == 1
         return np.concatenate([head.sums(features, labels[:, at], is_train, learn) for at, head in enumerate(heads)])
 
     ends = np.cumsum([head.sums_size for head in heads])
-    return np.split(sum_over_rows(examples, all_sums, (ends[-1],)), ends[:-1])
+    return list(map(_Sums.from_flat, heads, np.split(sum_over_rows(examples, all_sums, (ends[-1],)), ends[:-1])))
 
 
-def _epoch_record(epoch: int, heads: Sequence[Head], sums: Sequence[np.ndarray]) -> list[tuple]:
-    counts = [(head.target.rows("train"), head.target.rows("val")) for head in heads]
-    losses = [[total / rows if rows else None for total, rows in zip(own[:2].tolist(), pair)] for own, pair in zip(sums, counts)]
-    totals = [sum(loss or 0.0 for loss in subset) for subset in zip(*losses)]
-    for head, (train, val) in zip(heads, losses):
-        logger.info("epoch %d, %s: train loss %s, validation loss %s", epoch, head.target.name, train, val)
-    return [(epoch, head.target.name, *pair, *own, *totals) for head, pair, own in zip(heads, counts, losses)]
+def _epoch_rows(epoch: int, scanned: Sequence[_Sums]) -> Iterator[tuple]:
+    losses = [sums.mean_losses() for sums in scanned]
+    totals = [sum(loss or 0.0 for loss in subset) for subset in zip(*losses, strict=True)]
+    for sums, own in zip(scanned, losses, strict=True):
+        target = sums.head.target
+        logger.info("epoch %d, %s: train loss %s, validation loss %s", epoch, target.name, *own)
+        yield epoch, target.name, target.rows("train"), target.rows("val"), *own, *totals
 
 
 @dataclass(frozen=True)
@@ -145,42 +173,41 @@ class MultiTaskModel:
     def fit(cls, df: DataFrame, space: FeatureSpace, targets: Sequence[Target], epochs: int) -> "MultiTaskModel":
         """Train on the rows with ``subset`` train, and track the loss of those with val.
 
-        A null label takes a row out of that task only. A step that overshoots is halved in the next epoch.
+        A null label takes a row out of that task only.
         """
         labels = F.array(*[target.encoded() for target in targets], (F.col("subset") == "train").cast("double"))
         used = df.where(F.col("subset").isin("train", "val"))
-        examples = materialize(spread(used.select(space.packed().alias("packed"), labels.alias("labels"))))
-        heads = [Head.untrained(target, space) for target in targets]
-        sums = _scan(examples, space, heads, learn=True)
-        best = [(np.inf, head) for head in heads]
+        packed = used.select(*map(column, space.columns), once(labels).alias("_labels"))
+        examples = materialize(spread(packed.select(space.packed().alias("packed"), "_labels")))
+        latest = best = _scan(examples, space, [Head.untrained(target, space) for target in targets], learn=True)
         losses = []
         for epoch in range(1, epochs + 1):
-            for at, head in enumerate(heads):
-                lowest, settled = best[at]
-                if head.objective(sums[at]) <= lowest:
-                    best[at], heads[at] = (head.objective(sums[at]), head), head.stepped(sums[at])
-                else:
-                    heads[at] = replace(head, weights=(head.weights + settled.weights) / 2)
-            sums = _scan(examples, space, heads, learn=epoch < epochs)
-            losses += _epoch_record(epoch, heads, sums)
-        kept = [head if head.objective(own) <= lowest else settled for head, own, (lowest, settled) in zip(heads, sums, best)]
-        return cls(space, kept, losses)
+            latest = _scan(examples, space, list(map(_Sums.next_head, latest, best)), learn=epoch < epochs)
+            best = [new if new.objective <= old.objective else old for new, old in zip(latest, best, strict=True)]
+            losses += _epoch_rows(epoch, latest)
+        return cls(space, [sums.head for sums in best], losses)
 
     def history(self, spark: SparkSession) -> DataFrame:
         """Each task's mean train and validation loss after each epoch, and their sums over the tasks."""
         return local_frame(spark, self.losses, _HISTORY)
 
+    def task_model(self, name: str) -> LinearModel:
+        """One task's head as a model of its own, which can be saved and can score streams."""
+        (head,) = [head for head in self.heads if head.target.name == name]
+        return LinearModel(self.space, head.target, head.weights[:-1].T.tolist(), head.weights[-1].tolist())
+
     def _outputs(self, packed: np.ndarray) -> np.ndarray:
-        scores = [self.space.multiply(packed, head.weights[:-1]) + head.weights[-1] for head in self.heads]
-        return np.hstack([head.outputs(own) for head, own in zip(self.heads, scores)])
+        return np.hstack(
+            [head.outputs(self.space.multiply(packed, head.weights[:-1]) + head.weights[-1]) for head in self.heads]
+        )
 
     def predict(self, df: DataFrame, key: str) -> DataFrame:
         """One row for each key and task: ``task_name``, ``task_type``, ``outputs`` and, if labelled, ``y_true``."""
         cells, start = [], 1
         for head in self.heads:
-            task = head.target.task
+            task, outputs = head.target.task, F.slice("_outputs", start, head.output_size)
             truth = head.target.encoded() if (task.column or task.name) in df.columns else F.lit(None).cast("double")
-            cells.append(F.struct(F.lit(task.name), F.lit(task.task_type), F.slice("_outputs", start, head.output_size), truth))
+            cells.append(F.struct(F.lit(task.name), F.lit(task.task_type), outputs, truth))
             start += head.output_size
         shape = "array<struct<task_name:string,task_type:string,outputs:array<double>,y_true:double>>"
         scored = df.withColumn("_outputs", map_rows(self._outputs, self.space.packed()))
@@ -188,5 +215,6 @@ class MultiTaskModel:
 
     def class_name(self, code: Column) -> Column:
         """On the rows of ``predict``: the class that a code stands for in the row's task; null for regression."""
-        classes = {head.target.name: head.target.classes for head in self.heads if head.target.task_type != "regression"}
-        return F.get(literal(classes, "map<string,array<string>>")[F.col("task_name")], code.try_cast("int"))
+        targets = [head.target for head in self.heads if head.target.task_type != "regression"]
+        classes = literal({target.name: target.classes for target in targets}, "map<string,array<string>>")
+        return F.get(classes[F.col("task_name")], code.try_cast("int"))

@@ -46,7 +46,8 @@ def feature_pairs(df: DataFrame, space: FeatureSpace) -> DataFrame:
         (*sorted((names[a], names[b])), correlations[a, b] * scales[a, b], correlations[a, b] if scales[a, b] else None)
         for a, b in zip(*np.triu_indices(space.width), strict=True)
     ]
-    return local_frame(df.sparkSession, rows, "feature_a string, feature_b string, covariance double, correlation double")
+    ddl = "feature_a string, feature_b string, covariance double, correlation double"
+    return local_frame(df.sparkSession, rows, ddl)
 
 
 def _strongest_first(loadings: np.ndarray, names: Sequence[str]) -> list[int]:
@@ -71,7 +72,8 @@ class PrincipalComponents:
 
     @classmethod
     def from_record(cls, record: dict) -> "PrincipalComponents":
-        return cls(FeatureSpace.from_record(record["space"]), np.array(record["variances"]), np.array(record["loadings"]))
+        space = FeatureSpace.from_record(record["space"])
+        return cls(space, np.array(record["variances"]), np.array(record["loadings"]))
 
     def to_record(self) -> dict:
         return {

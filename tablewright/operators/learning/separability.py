@@ -11,7 +11,8 @@ keeps the silhouette within a few thousandths of the true value.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -38,12 +39,12 @@ class _Cells:
     repeated: int = 0
 
     @classmethod
-    def around_landmarks(cls, points: DataFrame, key: str, coordinates: str, count: int) -> "_Cells":
+    def around_landmarks(cls, points: DataFrame, key: str, coordinates: str) -> "_Cells":
         landmarks = [row[0] for row in sample_rows(points, key, _LANDMARK_ROWS + 1).select(coordinates).collect()]
         centres, first_seen, copies = np.unique(landmarks, axis=0, return_index=True, return_counts=True)
         if len(landmarks) <= _LANDMARK_ROWS:
             return cls(centres)
-        chosen = np.lexsort((first_seen, -copies))[: count + np.count_nonzero(copies > 1)]
+        chosen = np.lexsort((first_seen, -copies))[: CELLS + np.count_nonzero(copies > 1)]
         return cls(centres[chosen], np.count_nonzero(copies > 1))
 
     @property
@@ -137,6 +138,26 @@ def _silhouette_sum(totals: np.ndarray, sizes: np.ndarray, own: np.ndarray, floo
     return float(((outside - inside)[counted] / larger[counted]).sum())
 
 
+def _silhouette_sums(
+    rows: DataFrame, summary: _ClassCells, spans: Sequence[slice], counts: range, squared: bool
+) -> np.ndarray:
+    """The summed silhouettes of all rows, for each target and count of coordinates."""
+    sizes, floor = summary.class_sizes, _TINY if squared else _TINY**0.5
+    shape = (len(spans), len(counts))
+
+    def score(points: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        sums = np.zeros(shape)
+        for step, count in enumerate(counts):
+            totals = summary.total_distances(points[:, :count], squared)
+            for at, (labels, span) in enumerate(zip(classes.T, spans, strict=True)):
+                known = ~np.isnan(labels)
+                own = labels[known].astype(np.intp) - span.start
+                sums[at, step] = _silhouette_sum(totals[known, span], sizes[span], own, floor)
+        return sums
+
+    return sum_over_rows(rows, score, shape)
+
+
 def silhouettes(
     points: DataFrame, key: str, coordinates: str, dimensions: int, targets: Sequence[Target], squared: bool = False
 ) -> DataFrame:
@@ -146,33 +167,23 @@ def silhouettes(
     out of that target only.
     """
     counts = range(2, dimensions + 1)
-    starts = np.cumsum([0, *[len(target.classes) for target in targets]]).tolist()
+    # As categorical targets, their classes are just those that occur. All are numbered on one scale.
+    targets = [replace(target, task=replace(target.task, task_type="categorical")) for target in targets]
+    spans = [slice(*ends) for ends in pairwise(accumulate([len(target.classes) for target in targets], initial=0))]
     sums = np.zeros((len(targets), len(counts)))
-    if starts[-1] and counts:
+    if counts and spans[-1].stop:
         points = points.withColumn(coordinates, F.slice(coordinates, 1, dimensions))
-        numbered = F.array(*[target.encoded() + start for target, start in zip(targets, starts)])
-        rows = points.select(coordinates, numbered.alias("classes"))
-        cells = _Cells(np.zeros((1, dimensions))) if squared else _Cells.around_landmarks(points, key, coordinates, CELLS)
-        summary = _ClassCells.measure(rows, cells, starts[-1], dimensions)
-        sizes, floor = summary.class_sizes, _TINY if squared else _TINY**0.5
-
-        def score(block: np.ndarray, classes: np.ndarray) -> np.ndarray:
-            found = np.zeros((classes.shape[1], len(counts)))
-            for step, count in enumerate(counts):
-                totals = summary.total_distances(block[:, :count], squared)
-                for at, labels in enumerate(classes.T):
-                    known, span = ~np.isnan(labels), slice(starts[at], starts[at + 1])
-                    own = labels[known].astype(np.intp) - span.start
-                    found[at, step] = _silhouette_sum(totals[known, span], sizes[span], own, floor)
-            return found
-
-        sums = sum_over_rows(rows, score, sums.shape)
+        classes = F.array(*[target.encoded() + span.start for target, span in zip(targets, spans, strict=True)])
+        rows = points.select(coordinates, classes.alias("classes"))
+        cells = _Cells(np.zeros((1, dimensions))) if squared else _Cells.around_landmarks(points, key, coordinates)
+        summary = _ClassCells.measure(rows, cells, spans[-1].stop, dimensions)
+        sums = _silhouette_sums(rows, summary, spans, counts, squared)
 
     results = []
     for target, totals in zip(targets, sums, strict=True):
-        values = totals / max(target.rows(), 1)
-        values = values if squared else values.round(9)
-        best = values.round(9).argmax() if counts else None
-        results += [(target.name, count, target.rows(), values[at], bool(at == best)) for at, count in enumerate(counts)]
+        means = totals / max(target.rows(), 1)
+        rounded = means.round(9)
+        for at, value in enumerate(means if squared else rounded):
+            results.append((target.name, counts[at], target.rows(), value, bool(at == rounded.argmax())))
     ddl = "target_name string, component_count int, row_count bigint, silhouette double, is_best boolean"
     return local_frame(points.sparkSession, results, ddl)

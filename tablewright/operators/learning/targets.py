@@ -95,7 +95,7 @@ class Target:
         if expected and len(self.train_classes) != expected:
             logger.warning("%s should have %d classes in training, but has %s", self.name, expected, self.train_classes)
         if self.task_type != "regression" and self.unseen_classes:
-            logger.warning("%s has classes unseen in training, with these row counts: %s", self.name, self.unseen_classes)
+            logger.warning("%s has classes unseen in training (class: rows): %s", self.name, self.unseen_classes)
 
 
 def fit_targets(df: DataFrame, tasks: Sequence[Task]) -> list[Target]:

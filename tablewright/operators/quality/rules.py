@@ -101,7 +101,9 @@ def _unlisted_values(df: DataFrame, rules: list[Rule]) -> DataFrame:
     )
 
 
-def check_table(df: DataFrame, annotations: TableAnnotations, max_missing_share: float = MAX_MISSING_SHARE) -> DataFrame:
+def check_table(
+    df: DataFrame, annotations: TableAnnotations, max_missing_share: float = MAX_MISSING_SHARE
+) -> DataFrame:
     """One row for each annotated column with the outcome of all its checks; null where a check doesn't apply."""
     rules = compile_rules(df, annotations)
     numbers = number_columns(df)

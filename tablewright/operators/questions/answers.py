@@ -69,7 +69,8 @@ def _grouped_sets(rows: DataFrame, groupings: dict[tuple[str, ...], str], measur
     partials += [F.count(column(name)).alias(f"count_{name}") for name in measures]
     finest = rows.groupBy(*map(column, grain)).agg(F.count("*"), *partials)
     omitted = {"".join("01"[name not in grouping] for name in grain): label for grouping, label in groupings.items()}
-    label = literal(omitted, "map<string,string>")[F.concat_ws("", *[F.grouping(column(name)).cast("string") for name in grain])]
+    pattern = F.concat_ws("", *[F.grouping(column(name)).cast("string") for name in grain])
+    label = literal(omitted, "map<string,string>")[pattern]
     totals = _totals(measures, lambda name: F.sum(column(f"total_{name}")), lambda name: F.sum(column(f"count_{name}")))
     return (
         finest.groupingSets([list(map(column, grouping)) for grouping in groupings], *map(column, grain))

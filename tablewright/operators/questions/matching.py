@@ -5,6 +5,7 @@ indexes, and each kind of evidence is an equi-join with one of them, so the work
 matches. Questions with the same wording are matched once.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -59,7 +60,7 @@ INTENT_RULES = (
 
 @dataclass(frozen=True)
 class Wordings:
-    """The distinct wordings of some questions: ``wording_id``, ``dataset_name``, lower-cased ``text`` and ``intent``."""
+    """Questions, and their ``distinct`` wordings: ``WORDING_KEY``, lower-cased ``text`` and ``intent``."""
 
     questions: DataFrame
     distinct: DataFrame
@@ -105,17 +106,16 @@ def term_index(catalog: DataFrame, stop_words: Sequence[str]) -> DataFrame:
 
 def rule_index(catalog: DataFrame, rules: Sequence[IntentRule] = INTENT_RULES) -> DataFrame:
     """The entries that each intent wants, with their ``rule_score``."""
-    intents = dict.fromkeys(rule.intent for rule in rules)
-    scores = [
-        F.struct(F.lit(intent), F.coalesce(*[F.when(rule.applies(), rule.score) for rule in rules if rule.intent == intent]))
-        for intent in intents
-    ]
+    by_intent = defaultdict(list)
+    for rule in rules:
+        by_intent[rule.intent].append(F.when(rule.applies(), rule.score))
+    scores = [F.struct(F.lit(intent), F.coalesce(*own)) for intent, own in by_intent.items()]
     wanted = F.inline(F.array(*scores).cast("array<struct<intent:string,rule_score:double>>"))
     return as_lookup(catalog.select("dataset_name", *_ENTRY, wanted).where(F.col("rule_score").isNotNull()))
 
 
 def meaning_index(catalog: DataFrame) -> DataFrame:
-    return as_lookup(meanings_by_word(catalog).join(catalog.select("dataset_name", *_ENTRY), ["dataset_name", "column_name"]))
+    return as_lookup(meanings_by_word(catalog).join(catalog.select("dataset_name", *_ENTRY), ENTRY_KEY))
 
 
 @dataclass(frozen=True)

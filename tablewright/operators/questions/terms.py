@@ -28,7 +28,8 @@ def term_counts(df: DataFrame, keep: Sequence[str], text: Column, stop_words: Se
     run_ends = F.transform(terms, lambda term, at: F.when(term == F.get(terms, at + 1), -1).otherwise(at))
 
     def run(end: Column, at: Column) -> Column:
-        return F.struct(terms[end].alias("term"), (end - F.coalesce(F.get(ends, at - 1), F.lit(-1))).alias("term_count"))
+        previous_end = F.coalesce(F.get(ends, at - 1), F.lit(-1))
+        return F.struct(terms[end].alias("term"), (end - previous_end).alias("term_count"))
 
     return (
         df.select(*keep, kept.alias("_tokens"))

@@ -15,7 +15,15 @@ from tablewright.session import collect_at_most
 EXPLICIT_WEIGHT = 0.8
 PREDICTED_WEIGHT = 0.2
 
-CLAUSES = ["select_columns", "measure_columns", "group_by", "year_column", "year_offset", "order_column", "order_direction"]
+CLAUSES = [
+    "select_columns",
+    "measure_columns",
+    "group_by",
+    "year_column",
+    "year_offset",
+    "order_column",
+    "order_direction",
+]
 
 _MAX_STATEMENT_SHAPES = 1000
 
@@ -41,7 +49,7 @@ def _explanation(entry: Column) -> Column:
     source = entry["source"]
     return (
         F.when(source == "explicit", "The question mentions it")
-        .when(source == "semantic_similarity", labelled("Its metadata resembles the question: ", F.round(entry["score"], 3).cast("string")))
+        .when(source == "semantic_similarity", F.format_string("Its metadata is similar (%.3f)", entry["score"]))
         .when(source == "business_rules", F.concat(F.lit("Usually needed for "), "intent", F.lit(" questions")))
         .otherwise("Its business meaning is close to that of a mentioned column")
     )
@@ -57,7 +65,8 @@ def _with_clauses(df: DataFrame) -> DataFrame:
     first_metric = F.when(intent == "ranking", F.get(_names(lambda entry: entry["is_metric"]), 0))
     aggregates = (intent == "aggregation") | (F.size("group_by") > 0)
     offset, direction = phrases.year_offset(text), phrases.order_direction(text)
-    return df.withColumns({"group_by": group_by, "order_column": F.when(direction.isNotNull(), first_metric)}).withColumns(
+    grouped = df.withColumns({"group_by": group_by, "order_column": F.when(direction.isNotNull(), first_metric)})
+    return grouped.withColumns(
         {
             "select_columns": F.when(aggregates, F.col("group_by")).otherwise(F.col("chosen.column_name")),
             "measure_columns": _names(lambda entry: aggregates & (entry["stype"] == "numerical")),
@@ -105,7 +114,8 @@ def translate(
     Empty ``select_columns`` and ``measure_columns`` together stand for ``*``.
     """
     entry = F.struct("relevance_rank", "column_name", "stype", "source", "score", "is_metric", "is_dimension")
-    lists = relevant_columns(wordings, index).groupBy(*WORDING_KEY).agg(F.sort_array(F.collect_list(entry)).alias("relevant"))
+    ranked = F.sort_array(F.collect_list(entry)).alias("relevant")
+    lists = relevant_columns(wordings, index).groupBy(*WORDING_KEY).agg(ranked)
     relevant = F.coalesce("relevant", F.array())
     others = F.filter(relevant, lambda each: ~_is_explicit(each) & (each["score"] >= (min_score or 0.0)))
     chosen = (

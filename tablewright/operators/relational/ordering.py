@@ -44,7 +44,8 @@ class _Cuts:
         spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
         text, count = sample.agg(F.to_json(spaced), F.size(spaced)).first()
         key_type = sample.schema["key"].dataType.toNullable()
-        return cls(F.struct(*columns).cast(key_type), F.sort_array(F.from_json(F.lit(text), ArrayType(key_type))), count)
+        points = F.sort_array(F.from_json(F.lit(text), ArrayType(key_type)))
+        return cls(F.struct(*columns).cast(key_type), points, count)
 
     def with_slice(self, df: DataFrame) -> DataFrame:
         """A binary search, unrolled into one projection for each step so that it is compiled."""
@@ -57,8 +58,10 @@ class _Cuts:
 
     def borders(self, group: Sequence[str]) -> Column:
         """Whether a row's group is that of a cut at either end of its slice. No other group can cross one."""
-        ends = [F.get(self.points, F.col(_SLICE) - 1), F.get(self.points, F.col(_SLICE))]
-        lower, upper = [reduce(and_, [end[name].eqNullSafe(F.col(name)) for name in group], F.lit(True)) for end in ends]
+        lower, upper = [
+            reduce(and_, [cut[name].eqNullSafe(F.col(name)) for name in group], F.lit(True))
+            for cut in (F.get(self.points, F.col(_SLICE) - 1), F.get(self.points, F.col(_SLICE)))
+        ]
         return lower | upper
 
 

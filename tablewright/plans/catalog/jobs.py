@@ -123,7 +123,8 @@ def data_dictionary_export(
         if kind == "json":
             outputs.write_json(kind, dictionary.nested_dictionaries(entries, exported_at))
         else:
-            outputs.write_documents(kind, dictionary.dictionary_sections(entries, exported_at, layouts[kind]), "dataset_name")
+            sections = dictionary.dictionary_sections(entries, exported_at, layouts[kind])
+            outputs.write_documents(kind, sections, "dataset_name")
 
     concurrently(spark, *[partial(export, kind) for kind in formats])
     return entries

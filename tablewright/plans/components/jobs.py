@@ -168,7 +168,11 @@ def pca_analysis_report(
         lambda: outputs.write_table("feature_clusters", _feature_clusters(spark, components, clusters)),
     )
     space = components.space
-    counts = {"feature_count": space.width, "indicator_count": space.width - len(space.numeric), "component_count": components.count}
+    counts = {
+        "feature_count": space.width,
+        "indicator_count": space.width - len(space.numeric),
+        "component_count": components.count,
+    }
     counts |= {f"components_{percent}": components.components_needed(percent / 100) for percent in VARIANCE_PERCENTAGES}
     return anomaly_figures.select(
         F.lit(space.row_count).cast("bigint").alias("row_count"),

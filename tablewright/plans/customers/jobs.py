@@ -97,7 +97,8 @@ def add_validated_column(spark: SparkSession, data_dir: str, output_dir: str | N
     outputs.write_table("customers", extended)
     stored = outputs.read_table("customers")
     found = stored.schema[name].metadata
-    return stored.select("cust_id", name, *[F.lit(found[field]).alias(f"stored_{field}") for field in ("description", "data_type")])
+    shown = [F.lit(found[field]).alias(f"stored_{field}") for field in ("description", "data_type")]
+    return stored.select("cust_id", name, *shown)
 
 
 def legacy_schema_migration(

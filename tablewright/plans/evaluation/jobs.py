@@ -46,7 +46,8 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, F1 and cross-entropy of each multi-class task."""
-    return metrics.multiclass_metrics(_scored(spark, data_dir, ("categorical",), "y_true", "predicted", "loss"), EPOCH_TASK)
+    scored = _scored(spark, data_dir, ("categorical",), "y_true", "predicted", "loss")
+    return metrics.multiclass_metrics(scored, EPOCH_TASK)
 
 
 def task_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +69,11 @@ def epoch_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_bias_by_group(spark: SparkSession, data_dir: str, phase: str = "val") -> DataFrame:
     """The rate of positive predictions and the accuracy of each binary task, for each ancestry and sex."""
-    predictions = _scored(spark, data_dir, ("binary",), "person_id", "y_true", "predicted").where(F.col("phase") == phase)
+    scored = _scored(spark, data_dir, ("binary",), "person_id", "y_true", "predicted")
     people = read_table(spark, data_dir, "census_people").select("person_id", *CENSUS_SENSITIVE)
-    within = ["run_id", "epoch_no", "task_name"]
-    rates = rates_by_group(
-        predictions.join(people, "person_id"), CENSUS_SENSITIVE, F.col("predicted") == 1, within, {"accuracy": metrics.accuracy()}
+    predictions = scored.where(F.col("phase") == phase).join(people, "person_id")
+    within, extras = ["run_id", "epoch_no", "task_name"], {"accuracy": metrics.accuracy()}
+    rates = rates_by_group(predictions, CENSUS_SENSITIVE, F.col("predicted") == 1, within, extras)
+    return rates.select(
+        *within, "attribute_name", "group_value", "row_count", "positive_rate", "overall_rate", "rate_gap", "accuracy"
     )
-    return rates.select(*within, "attribute_name", "group_value", "row_count", "positive_rate", "overall_rate", "rate_gap", "accuracy")

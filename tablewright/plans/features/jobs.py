@@ -57,7 +57,9 @@ def keyed_split(spark: SparkSession, data_dir: str, train_share: float = 0.8, se
     return read_transactions(spark, data_dir).withColumn("subset", subset)
 
 
-def minibatch_assignment(spark: SparkSession, data_dir: str, batch_size: int = 256, seed: int = DEFAULT_SEED) -> DataFrame:
+def minibatch_assignment(
+    spark: SparkSession, data_dir: str, batch_size: int = 256, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Assign the people of each stored split to mini-batches, in id order and in a repeatable shuffled order."""
     people = census.read_people(spark, data_dir).select(census.KEY, "split_name")
     batched = splits.with_minibatches(people, ["split_name"], census.KEY, batch_size, seed)
@@ -81,7 +83,8 @@ def encode_with_train_mapping(spark: SparkSession, data_dir: str, output_dir: st
     people = dictionaries.fill_unknown(census.read_people(spark, data_dir), CENSUS_CATEGORICAL)
     learned = dictionaries.fit_codes(people.where(F.col("split_name") == "train"), CENSUS_CATEGORICAL)
     codes = OutputFolder.for_job(spark, "encode_with_train_mapping", output_dir).write_table("category_codes", learned)
-    return dictionaries.with_codes(people, CENSUS_CATEGORICAL, codes).select(census.KEY, "split_name", "codes", "unseen_count")
+    encoded = dictionaries.with_codes(people, CENSUS_CATEGORICAL, codes)
+    return encoded.select(census.KEY, "split_name", "codes", "unseen_count")
 
 
 def annotated_split(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:

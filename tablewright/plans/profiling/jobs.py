@@ -22,7 +22,9 @@ CANDIDATE_JOINS = (
 )
 
 
-def dataset_inspection(spark: SparkSession, data_dir: str, output_dir: str | None = None, split: str = "train") -> DataFrame:
+def dataset_inspection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: str = "train"
+) -> DataFrame:
     """Types, counts and sample values of one stored census split. Shape and first rows are saved as JSON."""
     people = read_as_stored(spark, data_dir, "census_people").where(F.col("split_name") == split)
     inspection, row_count, head = concurrently(

@@ -74,9 +74,10 @@ def numeric_outliers(spark: SparkSession, data_dir: str, output_dir: str | None
     transactions = read_table(spark, data_dir, "customer_transactions").distinct()
     capped = transactions.withColumn("income_annual_usd", cap(F.col("income_annual_usd"), INCOME_CAP_USD))
     outputs = OutputFolder.for_job(spark, "numeric_outliers", output_dir)
+    values = read_transactions(spark, data_dir, *measures)
     found, _ = concurrently(
         spark,
-        lambda: outliers.outside_fences(materialize(read_transactions(spark, data_dir, *measures)), "transaction_id", measures),
+        lambda: outliers.outside_fences(materialize(values), "transaction_id", measures),
         lambda: outputs.write_table("capped_transactions", capped),
     )
     return found
@@ -88,6 +89,8 @@ def outcome_bias_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates_by_group(people, CENSUS_SENSITIVE, F.col(CENSUS_TARGET) == 1).withColumnRenamed("row_count", "people")
 
 
-def embedding_anomalies_approx(spark: SparkSession, data_dir: str, dimensions: int = 64, share: float = 0.95) -> DataFrame:
+def embedding_anomalies_approx(
+    spark: SparkSession, data_dir: str, dimensions: int = 64, share: float = 0.95
+) -> DataFrame:
     """Flag the embedded texts farthest from the mean vector, above an approximate percentile."""
     return outliers.far_from_mean(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", dimensions, share)

@@ -1,7 +1,8 @@
 WITH texts AS (
     SELECT dataset_name, column_name,
            regexp_extract_all(
-               lower(concat_ws(' ', column_name, description, business_meaning, stype, array_to_string(categories, ' '))),
+               lower(concat_ws(' ', column_name, description, business_meaning, stype,
+                               array_to_string(categories, ' '))),
                '[\pL\pN_]{2,}'
            ) AS tokens
     FROM column_catalog

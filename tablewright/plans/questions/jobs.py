@@ -112,7 +112,11 @@ def question_column_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_to_sql(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_predicted: int = 5, min_score: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_predicted: int = 5,
+    min_score: float | None = None,
 ) -> DataFrame:
     """Translate each question into SQL with explanations and a confidence, store that, and check the statements."""
     translations = _translations(spark, data_dir, max_predicted=max_predicted, min_score=min_score)
@@ -126,7 +130,8 @@ def question_sql_clauses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The select list, grouping, year filter and ordering of each question's SQL."""
     selects_nothing = F.size("select_columns") + F.size("measure_columns") == 0
     clauses = _translations(spark, data_dir).select("question_id", *translation.CLAUSES)
-    return clauses.withColumn("select_columns", F.when(selects_nothing, strings(["*"])).otherwise(F.col("select_columns")))
+    select_list = F.when(selects_nothing, strings(["*"])).otherwise(F.col("select_columns"))
+    return clauses.withColumn("select_columns", select_list)
 
 
 def question_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:

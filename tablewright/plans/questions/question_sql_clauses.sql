@@ -32,6 +32,7 @@ WITH translated AS (
     LEFT JOIN dated USING (dataset_name)
 )
 SELECT question_id, if(len(plain) + len(measure_columns) = 0, ['*'], plain) AS select_columns, measure_columns,
-       group_by, if(shift IS NULL, NULL, time_column) AS year_column, if(time_column IS NULL, NULL, shift) AS year_offset,
+       group_by, if(shift IS NULL, NULL, time_column) AS year_column,
+       if(time_column IS NULL, NULL, shift) AS year_offset,
        if(order_direction IS NULL, NULL, metric) AS order_column, order_direction
 FROM decided

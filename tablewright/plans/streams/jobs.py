@@ -35,7 +35,8 @@ def stream_quality_monitor(
     catalog = read_table(spark, data_dir, "column_catalog")
     rules = compile_rules(transactions, TableAnnotations.load(catalog, "customer_transactions", transactions.columns))
     checked = dict.fromkeys(["transaction_id", *[rule.column_name for rule in rules]])
-    arrivals = transactions.select(*checked, utc_date("received_at").alias("load_day")).dropDuplicates(["transaction_id"])
+    load_day = utc_date("received_at").alias("load_day")
+    arrivals = transactions.select(*checked, load_day).dropDuplicates(["transaction_id"])
     outputs = OutputFolder.for_job(spark, "stream_quality_monitor", output_dir)
     counts = violation_counts(arrivals, rules, "load_day")
     return keep_current(counts, ["load_day", "column_name", "rule_name"], outputs, "violations")

@@ -17,7 +17,7 @@ from tablewright.operators.learning import metrics
 from tablewright.operators.learning.dictionaries import fill_unknown
 from tablewright.operators.learning.fairness import fit_with_parity, parity_report
 from tablewright.operators.learning.features import FeatureSpace
-from tablewright.operators.learning.models import fit_model
+from tablewright.operators.learning.models import TaskModel, fit_model
 from tablewright.operators.learning.multitask import MultiTaskModel
 from tablewright.operators.learning.pca import PrincipalComponents
 from tablewright.operators.learning.targets import Target, Task, fit_targets
@@ -25,7 +25,7 @@ from tablewright.plans import census
 from tablewright.plans.components.jobs import pca_analysis_report
 from tablewright.plans.training import stages
 from tablewright.plans.training.steps import figures_by, fit_income_model, split_and_fit, subset
-from tablewright.session import concurrently, local_frame, materialize, union_all
+from tablewright.session import concurrently, local_frame, materialize
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import CENSUS_CATEGORICAL, CENSUS_SENSITIVE, CENSUS_TARGET, read_as_stored, read_table
 
@@ -50,7 +50,9 @@ def _single_task_run(labelled: DataFrame, task: Task, family: str, outputs: Outp
     return stored, target
 
 
-def senior_classifier_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "linear") -> DataFrame:
+def senior_classifier_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "linear"
+) -> DataFrame:
     """Learn whether a person is 50 or older, and score everyone of known age."""
     is_senior = (F.col(census.AGE) >= census.SENIOR_AGE).cast("int")
     labelled = census.read_people(spark, data_dir).withColumn("label", is_senior)
@@ -59,7 +61,9 @@ def senior_classifier_run(spark: SparkSession, data_dir: str, output_dir: str |
     return scored.select(census.KEY, "subset", "label", "probability", "predicted")
 
 
-def noisy_age_regression_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "linear") -> DataFrame:
+def noisy_age_regression_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "linear"
+) -> DataFrame:
     """Learn age blurred by noise of deviation 2, and score everyone of known age."""
     people = census.with_targets(census.read_people(spark, data_dir), age_noise=2.0)
     labelled = people.withColumnRenamed("predicted_age", "label")
@@ -68,7 +72,9 @@ def noisy_age_regression_run(spark: SparkSession, data_dir: str, output_dir: str
     return scored.select(census.KEY, "subset", F.col(census.AGE).alias("age"), "label", "predicted")
 
 
-def age_group_classifier_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "linear") -> DataFrame:
+def age_group_classifier_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "linear"
+) -> DataFrame:
     """Learn which of four age groups a person is in, and score everyone whose age falls in one."""
     age_group = bin_right_closed(F.col(census.AGE), *census.FOUR_AGE_GROUPS)
     labelled = census.read_people(spark, data_dir).withColumn("label", age_group)
@@ -79,7 +85,11 @@ def age_group_classifier_run(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def multitask_four_target_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tasks: tuple[Task, ...] = FOUR_TASKS, epochs: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tasks: tuple[Task, ...] = FOUR_TASKS,
+    epochs: int = 3,
 ) -> DataFrame:
     """Learn tasks of mixed type together, and predict them for the validation people of an 80/10/10 split."""
     people = census.with_targets(census.read_people(spark, data_dir), education_noise=1.0)
@@ -99,7 +109,9 @@ def multitask_four_target_run(
     )
 
 
-def multitask_loss_history(spark: SparkSession, data_dir: str, tasks: tuple[Task, ...] = FOUR_TASKS, epochs: int = 3) -> DataFrame:
+def multitask_loss_history(
+    spark: SparkSession, data_dir: str, tasks: tuple[Task, ...] = FOUR_TASKS, epochs: int = 3
+) -> DataFrame:
     """Train four tasks together, and track each one's training and validation loss, epoch by epoch."""
     people = census.with_targets(census.read_people(spark, data_dir), education_noise=0.5)
     return MultiTaskModel.fit(*split_and_fit(people, tasks, [0.8]), epochs).history(spark)
@@ -140,7 +152,9 @@ def nine_target_experiment(
     return sizes.join(figures, "task_name", "left")
 
 
-def annotated_model_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "linear") -> DataFrame:
+def annotated_model_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "linear"
+) -> DataFrame:
     """Let the catalog choose features and target, train on the stored train split, and predict the test split.
 
     Stores the annotated columns that the table lacks, the test accuracy and an explanation of the model.
@@ -188,7 +202,9 @@ def validate_prepare_train(
     return predictions.select("line_id", "subset", "label", "probability", "predicted")
 
 
-def pca_versus_original_models(spark: SparkSession, data_dir: str, components: int = 10, family: str = "linear") -> DataFrame:
+def pca_versus_original_models(
+    spark: SparkSession, data_dir: str, components: int = 10, family: str = "linear"
+) -> DataFrame:
     """Train a task of each type on the original columns and on principal components alone, and compare them.
 
     The three models of a feature set are trained side by side, so ``training_seconds`` is wall time on a
@@ -222,14 +238,19 @@ def pca_versus_original_models(spark: SparkSession, data_dir: str, components: i
 
 
 def feature_importance_with_context(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "linear", schema_version: str = "1.0"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    family: str = "linear",
+    schema_version: str = "1.0",
 ) -> DataFrame:
     """Train an income model, and rank the original columns by importance beside their business meaning.
 
     Saves the model with the column metadata and schema version, and the importances as JSON.
     """
     model = fit_income_model(census.read_people(spark, data_dir), family)
-    annotations = TableAnnotations.load(read_table(spark, data_dir, "column_catalog"), "census_people", model.space.columns)
+    catalog = read_table(spark, data_dir, "column_catalog")
+    annotations = TableAnnotations.load(catalog, "census_people", model.space.columns)
     ranked = sorted(model.column_importances().items(), key=lambda pair: (-pair[1], pair[0]))
     outputs = OutputFolder.for_job(spark, "feature_importance_with_context", output_dir)
     outputs.write_record("feature_importances", dict(ranked))
@@ -239,9 +260,8 @@ def feature_importance_with_context(
         (name, importance, rank, *map(metadata.get(name, {}).get, ("description", "business_meaning")))
         for rank, (name, importance) in enumerate(ranked, 1)
     ]
-    return local_frame(
-        spark, rows, "column_name string, importance double, importance_rank int, description string, business_meaning string"
-    )
+    ddl = "column_name string, importance double, importance_rank int, description string, business_meaning string"
+    return local_frame(spark, rows, ddl)
 
 
 def fairness_constrained_training(
@@ -262,8 +282,10 @@ def fairness_constrained_training(
     fair = fit_with_parity(train, space, target, CENSUS_SENSITIVE, tolerance)
     outputs = OutputFolder.for_job(spark, "fairness_constrained_training", output_dir)
     fair.model.save(spark, outputs.new_version("model"), multipliers=fair.multipliers, excess=fair.excess)
-    reports = [
-        parity_report(model, people, CENSUS_SENSITIVE, tolerance, ["split_name"]).select(F.lit(name).alias("model_name"), "*")
-        for name, model in (("unconstrained", fair.baseline), ("constrained", fair.model))
-    ]
-    return union_all(reports).withColumn("within_allowance", F.abs("rate_gap") <= F.col("allowed_gap"))
+
+    def report(name: str, model: TaskModel) -> DataFrame:
+        groups = parity_report(model, people, CENSUS_SENSITIVE, tolerance, ["split_name"])
+        return groups.select(F.lit(name).alias("model_name"), "*")
+
+    both = report("unconstrained", fair.baseline).unionByName(report("constrained", fair.model))
+    return both.withColumn("within_allowance", F.abs("rate_gap") <= F.col("allowed_gap"))

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from tablewright.operators.catalog.entries import TableAnnotations, entries_of
 from tablewright.operators.learning.dictionaries import fill_unknown
 from tablewright.operators.learning.features import FeatureSpace
-from tablewright.operators.learning.models import fit_model
+from tablewright.operators.learning.models import MODEL_INPUT, fit_model
 from tablewright.operators.learning.splits import with_ordered_subset
 from tablewright.operators.learning.targets import fit_targets
 from tablewright.plans import census
 from tablewright.plans.training.steps import figures_by, subset
-from tablewright.session import concurrently
 from tablewright.sources.census_lines import FIELDS, valid_rows
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import CENSUS_CATEGORICAL, CENSUS_TARGET, fingerprint, read_table
@@ -69,7 +68,8 @@ def validate(outputs: OutputFolder, data_dir: str) -> bool:
     def work() -> None:
         entries = entries_of(read_table(spark, data_dir, "column_catalog"), "census_people")
         lines = read_table(spark, data_dir, "census_lines").select("line_id", "line_text").distinct()
-        outputs.write_tables(validated_metadata=entries.where(F.col("column_name").isin(*FIELDS)), valid_lines=valid_rows(lines))
+        described = entries.where(F.col("column_name").isin(*FIELDS))
+        outputs.write_tables(validated_metadata=described, valid_lines=valid_rows(lines))
 
     return _run(outputs, "validate", {"files": fingerprint(spark, data_dir, "census_lines", "column_catalog")}, work)
 
@@ -82,7 +82,7 @@ def prepare(outputs: OutputFolder) -> bool:
         lines = fill_unknown(annotations.attach(outputs.read_table("valid_lines")), CENSUS_CATEGORICAL)
         space = census.fit_space(lines, pool_rare=True)
         outputs.write_record("column_transformations", space.to_record())
-        outputs.write_table("processed_data", lines.withColumn("features", space.model_input()))
+        outputs.write_table("processed_data", space.with_sparse_input(lines, MODEL_INPUT))
 
     return _run(outputs, "prepare", _outputs_of(outputs, "validate"), work)
 
@@ -96,12 +96,11 @@ def train(outputs: OutputFolder, family: str = "linear", train_share: float = 0.
         (target,) = fit_targets(lines, [census.INCOME_TASK])
         model = fit_model(subset(lines, "train"), space, target, family)
         outputs.write_record("feature_importances", model.column_importances())
-
-        def score() -> None:
-            scored = model.predict(lines).select("line_id", "subset", CENSUS_TARGET, "probability", "predicted", "outputs")
-            outputs.report("metrics", figures_by(model.with_truth(outputs.write_table("predictions", scored)), "subset"))
-
-        metadata = TableAnnotations.attached_to(lines).entries
-        concurrently(outputs.spark, score, lambda: model.save(outputs.spark, outputs.new_version("model"), columns=metadata))
-
-    return _run(outputs, "train", _outputs_of(outputs, "prepare") | {"family": family, "train_share": train_share}, work)
+        fields = lines.drop(MODEL_INPUT)
+        model.save(outputs.spark, outputs.new_version("model"), columns=TableAnnotations.attached_to(fields).entries)
+        scored = model.predict(fields).select("line_id", "subset", CENSUS_TARGET, "probability", "predicted", "outputs")
+        stored = outputs.write_table("predictions", scored)
+        outputs.report("metrics", figures_by(model.with_truth(stored), "subset"))
+
+    settings = {"family": family, "train_share": train_share}
+    return _run(outputs, "train", _outputs_of(outputs, "prepare") | settings, work)

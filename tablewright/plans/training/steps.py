@@ -33,14 +33,16 @@ def subset(rows: DataFrame, name: str) -> DataFrame:
 
 def figures_by(scored: DataFrame, group: str) -> dict[str, dict]:
     """Loss with accuracy or root mean squared error, for each subset or task."""
-    rows = metrics.loss_and_accuracy(metrics.score_rows(scored), [group]).collect()
-    return {row[group]: {name: value for name, value in row.asDict().items() if name != group and value is not None} for row in rows}
+    rows = [row.asDict() for row in metrics.loss_and_accuracy(metrics.score_rows(scored), [group]).collect()]
+    return {row.pop(group): {name: value for name, value in row.items() if value is not None} for row in rows}
 
 
 def fit_income_model(people: DataFrame, family: str = "linear") -> TaskModel:
     """Learn the income label from the stored train split."""
     train = people.where((F.col("split_name") == "train") & census.has_income_label())
     space, (target,) = concurrently(
-        people.sparkSession, lambda: census.fit_space(train, pool_rare=True), lambda: fit_targets(train, [census.INCOME_TASK])
+        people.sparkSession,
+        lambda: census.fit_space(train, pool_rare=True),
+        lambda: fit_targets(train, [census.INCOME_TASK]),
     )
     return fit_model(train, space, target, family)

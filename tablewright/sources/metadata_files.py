@@ -143,7 +143,7 @@ def read_files(spark: SparkSession, pattern: str, kind: str) -> DataFrame:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Each saved version with its content, or with the ``problem`` that makes it unreadable."""
-    versions = files.select("file_id", "saved_at", "file_path", "file_kind", _parsed("file_kind", "body").alias("parsed"))
+    versions = files.withColumn("parsed", _parsed("file_kind", "body")).drop("body")
     return versions.select("*", "parsed.*").drop("parsed")
 
 

@@ -37,7 +37,7 @@ class AppendTable:
     def read_partitions(self, values: Sequence[str]) -> DataFrame:
         """Only the folders of these partition values are listed and read."""
         wanted = f"{self.partition}={{{','.join(values)}}}"
-        return self._read([path for version in self.versions().values() for path in self.batches.inside(version, wanted)])
+        return self._read([path for batch in self.versions().values() for path in self.batches.inside(batch, wanted)])
 
 
 class UpsertTable(AppendTable):

@@ -53,10 +53,8 @@ def assert_same_rows(actual: DataFrame | pa.Table | list[dict], expected: pa.Tab
     actual, expected = [side if isinstance(side, list) else records(side) for side in (actual, expected)]
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     names = list(expected[0]) if expected else []
-    ordered = [
-        sorted(([_plain(row[name]) for name in names] for row in side), key=lambda row: repr((_without_floats(row), row)))
-        for side in (actual, expected)
-    ]
+    rows = [[[_plain(row[name]) for name in names] for row in side] for side in (actual, expected)]
+    ordered = [sorted(side, key=lambda row: repr((_without_floats(row), row))) for side in rows]
     for found, wanted in zip(*ordered):
         assert _agree(found, wanted, tolerance), f"in {names}:\n{found}\nexpected\n{wanted}"
 

@@ -126,7 +126,9 @@ def parse(spark, kind, *versions):
 def test_the_newest_readable_annotation_file_wins(spark):
     # The broken bodies are made up for the test.
     broken = ['{"a": {}} extra', '{"a": {}', '{"a": null}', "{'a': {}}", '{"a": {"x": NaN}}', "[]", "", None]
-    current = '{"a.b": {"stype": "old"}, "a.b": {"stype": "nope", "categories": ["\\u00e9", null, "\\u00e9"]}, "A.b": {}}'
+    current = """{
+        "a.b": {"stype": "old"}, "a.b": {"stype": "nope", "categories": ["\\u00e9", null, "\\u00e9"]}, "A.b": {}
+    }"""
     parsed = parse(
         spark,
         "annotations_json",
@@ -167,6 +169,12 @@ def test_yaml_schemas_keep_their_keys_as_written(spark):
     assert entries["010"]["missing_allowed"] and entries["010"]["dataset_name"] == "plots"
 
 
+def test_loose_files_can_be_imported(spark, tmp_path):
+    (tmp_path / "plots.json").write_text('{\n "name": "plots",\n "columns": {"area": {"valid_range": [0, 9]}}\n}')
+    parsed = metadata_files.parse_files(metadata_files.read_files(spark, f"{tmp_path}/*.json", "schema_json"))
+    assert_same_rows(metadata_files.schema_entries(parsed), [{"column_name": "area", "valid_max": 9.0}])
+
+
 def newest_documents(data_dir, kinds, columns_of):
     """Each path's newest version that the standard parsers accept, one file at a time."""
     yaml = pytest.importorskip("yaml")
@@ -184,13 +192,14 @@ def newest_documents(data_dir, kinds, columns_of):
 @pytest.mark.parametrize(
     ("job", "kinds", "columns_of", "fields"),
     [
-        (jobs.saved_annotations_load, metadata_files.ANNOTATION_KINDS, lambda body: body, ["stype", "business_meaning"]),
-        (jobs.schema_file_import, metadata_files.SCHEMA_KINDS, lambda body: body["columns"], ["unit", "examples"]),
+        (jobs.saved_annotations_load, ["annotations_json"], lambda body: body, ["stype", "business_meaning"]),
+        (jobs.schema_file_import, ["schema_json", "schema_yaml"], lambda body: body["columns"], ["unit", "examples"]),
     ],
 )
 def test_file_imports_equal_reading_one_file_at_a_time(spark, medium_dir, job, kinds, columns_of, fields):
     expected = [
-        {"file_id": file_id, "column_name": name} | {field: own.get(field) for field in ["description", "categories", *fields]}
+        {"file_id": file_id, "column_name": name}
+        | {field: own.get(field) for field in ["description", "categories", *fields]}
         for file_id, columns in newest_documents(medium_dir, kinds, columns_of)
         for name, own in columns.items()
     ]

@@ -1,5 +1,6 @@
 """Principal components, clusters, silhouettes and anomalies, against NumPy on the whole table."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
@@ -20,7 +21,8 @@ from tests.tables import add_file, read_rows
 def brute_force_pca(data_dir):
     people = read_rows(data_dir, "census_people").to_pandas().sort_values("person_id")
     numbers = people[list(CENSUS_NUMERIC)].astype(float)
-    features = pd.concat([numbers.fillna(numbers.mean()), pd.get_dummies(people[list(CENSUS_CATEGORICAL)], dtype=float)], axis=1)
+    indicators = pd.get_dummies(people[list(CENSUS_CATEGORICAL)], dtype=float)
+    features = pd.concat([numbers.fillna(numbers.mean()), indicators], axis=1)
     standardized = ((features - features.mean()) / features.std(ddof=0)).fillna(0).to_numpy()
     _, singular, vectors = np.linalg.svd(standardized, full_matrices=False)
     vectors *= np.sign(vectors[np.arange(len(vectors)), np.abs(vectors).argmax(axis=1)])[:, None]
@@ -61,7 +63,16 @@ def by_person(result):
 def test_explained_variance(spark, awkward_dir, expected):
     found = jobs.pca_explained_variance(spark, awkward_dir).toPandas()
     assert found.variance.to_numpy() == pytest.approx(expected.variances[:50])
-    assert found.cumulative_ratio.to_numpy() == pytest.approx(expected.variances.cumsum()[:50] / expected.variances.sum())
+    shares = expected.variances.cumsum() / expected.variances.sum()
+    assert found.cumulative_ratio.to_numpy() == pytest.approx(shares[:50])
+    needed = jobs.pca_components_needed(spark, awkward_dir).toPandas()
+    assert list(needed.component_count) == list(np.searchsorted(shares, needed.variance_percent / 100) + 1)
+
+
+def test_the_scatter_grid_counts_everyone(spark, awkward_dir, expected):
+    found = jobs.pca_scatter_density(spark, awkward_dir, cell_size=1.0).collect()
+    cells = Counter(map(tuple, np.floor(expected.scores[:, :2])))
+    assert {(row.component_1, row.component_2): row.people for row in found} == cells
 
 
 def test_top_loadings(spark, awkward_dir, expected):
@@ -115,12 +126,14 @@ def test_few_distinct_points_each_get_a_cluster(spark, distinct):
 
 def assert_silhouettes(result, wanted, error):
     found = result.toPandas()
-    assert dict(zip(zip(found.target_name, found.component_count), found.silhouette)) == pytest.approx(wanted, abs=error)
+    values = found.set_index(["target_name", "component_count"]).silhouette.to_dict()
+    assert values == pytest.approx(wanted, abs=error)
     assert list(found.index[found.is_best]) == sorted(found.groupby("target_name").silhouette.idxmax())
 
 
 def test_squared_silhouettes_are_exact(spark, awkward_dir):
-    assert_silhouettes(jobs.target_separability_squared(spark, awkward_dir), brute_force_silhouettes(awkward_dir, 2), 1e-9)
+    exact = brute_force_silhouettes(awkward_dir, 2)
+    assert_silhouettes(jobs.target_separability_squared(spark, awkward_dir), exact, 1e-9)
 
 
 @pytest.mark.parametrize(("rows", "copy_every", "error"), [(40, None, 1e-4), (2500, None, 0.005), (2500, 3, 0.005)])

@@ -50,9 +50,11 @@ def test_the_keyed_split_depends_on_the_key_alone(spark, medium_dir):
 
 
 def test_minibatches_cover_each_split_in_both_orders(spark, medium_dir):
-    for _, own in jobs.minibatch_assignment(spark, medium_dir).toPandas().sort_values("person_id").groupby("split_name"):
+    batches = jobs.minibatch_assignment(spark, medium_dir).toPandas().sort_values("person_id")
+    for _, own in batches.groupby("split_name"):
         assert list(own.ordered_position) == sorted(own.shuffled_position) == list(range(len(own)))
-        assert own.ordered_batch.equals(own.ordered_position // 256) and own.shuffled_batch.equals(own.shuffled_position // 256)
+        assert own.ordered_batch.equals(own.ordered_position // 256)
+        assert own.shuffled_batch.equals(own.shuffled_position // 256)
         assert abs(own.ordered_position.corr(own.shuffled_position)) < 0.1
 
 
@@ -83,7 +85,15 @@ def test_stored_codes_encode_later_rows(spark, tmp_path, monkeypatch, broadcast_
 def test_the_feature_table_names_its_columns(spark, small_dir, tmp_path):
     jobs.annotated_feature_table(spark, small_dir, tmp_path)
     metadata = OutputFolder(spark, tmp_path).read_table("features").schema["numerical"].metadata
-    assert metadata["columns"] == [entry["column_name"] for entry in metadata["entries"]] == ["customer_age_years", "income_annual_usd"]
+    assert metadata["columns"] == ["customer_age_years", "income_annual_usd"]
+    assert [entry["column_name"] for entry in metadata["entries"]] == metadata["columns"]
+
+
+def test_an_annotated_split_has_no_null_categories(spark, small_dir):
+    split = jobs.annotated_split(spark, small_dir, "test")
+    people = census.read_people(spark, small_dir).where("split_name = 'test'").drop("split_name")
+    assert_same_rows(split, records(people.fillna("Unknown")))
+    assert split.columns == people.columns and all(field.metadata["description"] for field in split.schema)
 
 
 def test_a_stored_feature_space_handles_constant_null_and_unseen_values(spark):
@@ -92,7 +102,10 @@ def test_a_stored_feature_space_handles_constant_null_and_unseen_values(spark):
     space = FeatureSpace.from_record(FeatureSpace.fit(table, table.columns[:3], table.columns[3:]).to_record())
     later = local_frame(spark, [(3, 9, 9, "b", "k"), (None, None, None, "new", None)], ddl)
     assert space.names == ["v", "same", "nil", "kind_a", "kind_b", "only_k"]
-    assert [row[0] for row in later.select(space.standardized()).collect()] == [[1, 0, 0, -1, 1, 0], [0, 0, 0, -1, -1, 0]]
+    vectors = [row[0] for row in later.select(space.standardized()).collect()]
+    assert vectors == [[1, 0, 0, -1, 1, 0], [0, 0, 0, -1, -1, 0]]
+    both = space.with_sparse_input(later, "sparse").select("sparse", space.model_input()).collect()
+    assert all(list(sparse.toArray()) == dense for sparse, dense in both)
 
 
 def test_too_many_categories_are_refused_or_pooled(spark, monkeypatch):

@@ -30,7 +30,8 @@ def test_bins_include_their_upper_edge_only(evaluate):
 
 def test_null_is_unflagged_unmapped_and_uncapped(evaluate):
     assert evaluate(derive.flag(F.col(X) >= 5), "int", 5, 4, None) == [1, 0, 0]
-    assert evaluate(derive.map_values(F.col(X), {"A": ["a"]}, "rest"), "string", "a", "A", None) == ["A", "rest", "rest"]
+    mapped = derive.map_values(F.col(X), {"A": ["a"]}, "rest")
+    assert evaluate(mapped, "string", "a", "A", None) == ["A", "rest", "rest"]
     assert evaluate(derive.cap(F.col(X), 5), "int", 9, 5, None) == [5, 5, None]
 
 
@@ -59,7 +60,7 @@ def test_huge_logits_do_not_overflow(evaluate):
 
 def test_names_follow_the_convention(evaluate):
     name = naming.conventional_name(F.lit("Order"), F.lit("weight"), F.col(X), F.lit("KG"))
-    assert evaluate(name, "string", "daily", "", None) == ["order_weight_daily_kg", "order_weight_kg", "order_weight_kg"]
+    assert evaluate(name, "string", "daily", "", None) == ["order_weight_daily_kg"] + ["order_weight_kg"] * 2
     names = "order_id", "a", "orderId", "order_", "1st", "order_id\n"
     assert evaluate(naming.is_snake_case(F.col(X)), "string", *names) == [True] + [False] * 5
     assert evaluate(naming.display_name(F.col(X)), "string", "netAmount_usd", "_") == ["Net Amount Usd", "_"]
@@ -79,7 +80,7 @@ def test_numbers_are_written_in_plain_digits(evaluate):
 def test_draws_are_normal_independent_and_free_of_partitioning(spark):
     def drawn(partitions):
         rows = spark.range(20_000).repartition(partitions)
-        return rows.select("id", draws.normal("id", "a").alias("a"), draws.normal("id", "b").alias("b")).sort("id").toPandas()
+        return rows.withColumns({name: draws.normal("id", name) for name in "ab"}).sort("id").toPandas()
 
     values = drawn(1)
     assert values.equals(drawn(7))

@@ -27,7 +27,8 @@ def test_ingesting_twice_stores_each_line_once(spark, awkward_dir, tmp_path):
 
 def test_each_transaction_is_either_clean_or_quarantined(spark, awkward_dir, tmp_path):
     jobs.quality_row_quarantine(spark, awkward_dir, tmp_path)
-    stored, source = OutputFolder(spark, tmp_path).latest("transactions"), read_rows(awkward_dir, "customer_transactions")
+    stored = OutputFolder(spark, tmp_path).latest("transactions")
+    source = read_rows(awkward_dir, "customer_transactions")
     clean, held = [records(spark.read.parquet(f"{stored}/destination={name}")) for name in ("clean", "quarantine")]
     assert sorted(row["transaction_id"] for row in clean + held) == sorted(set(source["transaction_id"].to_pylist()))
     assert all(row["broken_rules"] for row in held) and not any(row["broken_rules"] for row in clean)
@@ -37,7 +38,8 @@ def test_each_transaction_is_either_clean_or_quarantined(spark, awkward_dir, tmp
 def test_incomes_are_capped_and_nulls_kept(spark, small_dir, tmp_path):
     jobs.numeric_outliers(spark, small_dir, tmp_path)
     capped = records(OutputFolder(spark, tmp_path).read_table("capped_transactions"))
-    incomes = {row["transaction_id"]: row["income_annual_usd"] for row in records(read_rows(small_dir, "customer_transactions"))}
+    source = records(read_rows(small_dir, "customer_transactions"))
+    incomes = {row["transaction_id"]: row["income_annual_usd"] for row in source}
     expected = {key: income and min(income, 500_000) for key, income in incomes.items()}
     assert {row["transaction_id"]: row["income_annual_usd"] for row in capped} == expected
 
@@ -54,13 +56,15 @@ def test_rules_on_odd_names_bounds_and_lists(spark):
     expected = [["a.b:range", "it`s:category"], ["it`s:category", "it`s:not_null"], ["it`s:category"]]
     assert [row["broken_rules"] for row in records(checked)] == expected
     empty = {row["column_name"]: row for row in records(rules.check_table(table.limit(0), annotations))}
-    assert (empty["it`s"]["invalid_values"], empty["a.b"]["range_violations"], empty["a.b"]["missing_share"]) == ([], 0, 0)
+    assert empty["it`s"]["invalid_values"] == []
+    assert empty["a.b"]["range_violations"] == empty["a.b"]["missing_share"] == 0
 
 
 def test_without_rules_everything_passes(spark):
     table = spark.range(2)
     assert all(row["is_clean"] for row in records(rules.with_broken_rules(table, [])))
-    assert rules.check_table(table, TableAnnotations({})).count() == rules.violation_counts(table, [], "id").count() == 0
+    assert rules.check_table(table, TableAnnotations({})).count() == 0
+    assert rules.violation_counts(table, [], "id").count() == 0
 
 
 def test_the_approximate_profile_keeps_its_error_bounds(spark, medium_dir):
@@ -84,14 +88,16 @@ def test_embedding_distances_equal_numpy(spark, awkward_dir):
     vectors = {key: vector for key, vector in vectors.items() if len(vector) == 64 and np.isfinite(vector).all()}
     centre = np.mean(list(vectors.values()), axis=0)
     found = jobs.embedding_anomalies_approx(spark, awkward_dir).toPandas()
-    assert dict(zip(found.vec_id, found.distance)) == pytest.approx({k: ((v - centre) ** 2).sum() for k, v in vectors.items()})
+    distances = {key: np.square(vector - centre).sum() for key, vector in vectors.items()}
+    assert dict(zip(found.vec_id, found.distance)) == pytest.approx(distances)
     assert found.is_anomaly.equals(found.distance > found.threshold)
     assert found.is_anomaly.sum() == pytest.approx(0.05 * len(found), abs=1)
 
 
 def test_inspection_is_saved_and_survives_an_absent_split(spark, small_dir, tmp_path):
     profiling.dataset_inspection(spark, small_dir, tmp_path)
-    train = sorted((row for row in records(read_rows(small_dir, "census_people")) if row["split_name"] == "train"), key=lambda row: row["person_id"])
+    people = read_rows(small_dir, "census_people").sort_by("person_id")
+    train = [row for row in records(people) if row["split_name"] == "train"]
     findings = OutputFolder(spark, tmp_path).read_record("inspection")
     assert (findings["shape"], findings["first_rows"]) == ([len(train), 17], train[:5])
     nothing = records(profiling.dataset_inspection(spark, small_dir, split="absent"))
@@ -122,5 +128,6 @@ def test_table_descriptions_are_written_by_purpose(spark, small_dir, tmp_path):
     (text,) = [path.read_text() for path in tmp_path.glob("descriptions/*/document=census_people/part-*")]
     places = [text.index(row["text_block"]) for row in sorted(blocks, key=lambda row: row["position"])]
     assert places == sorted(places)
-    assert text.index("=== IDENTIFIER") < text.index("=== FEATURE") < text.index("- c_feature_0:") < text.index("=== TARGET")
+    landmarks = [text.index(piece) for piece in ("=== IDENTIFIER", "=== FEATURE", "- c_feature_0:", "=== TARGET")]
+    assert landmarks == sorted(landmarks)
     assert "1000 rows" in text

@@ -48,7 +48,8 @@ def translator(spark):
         "business_meaning string, categories array<string>",
     )
     questions = [(number, "shops", text) for number, text in enumerate(QUESTIONS)]
-    wordings = Wordings.of(local_frame(spark, questions, "question_id bigint, dataset_name string, question_text string"))
+    ddl = "question_id bigint, dataset_name string, question_text string"
+    wordings = Wordings.of(local_frame(spark, questions, ddl))
     index = CatalogIndex.build(catalog, ["the", "and"])
     return lambda **limits: materialize(translate(wordings, catalog, index, **limits))
 
@@ -87,13 +88,14 @@ def test_malformed_statements_are_caught(translations):
 
 def test_extended_keywords_tell_anomalies_from_trends(spark):
     text = F.lit("find customers with unusual income patterns")
-    intents = [phrases.classify_intent(text, own)["intent"] for own in (phrases.INTENT_KEYWORDS, phrases.EXTENDED_INTENT_KEYWORDS)]
+    keywords = phrases.INTENT_KEYWORDS, phrases.EXTENDED_INTENT_KEYWORDS
+    intents = [phrases.classify_intent(text, own)["intent"] for own in keywords]
     assert tuple(spark.range(1).select(*intents).first()) == ("trend", "anomaly")
 
 
 def test_shared_answer_sets_equal_running_each_statement(spark, translations):
     now, long_ago = [datetime(datetime.now(UTC).year - back, 6, 1, tzinfo=UTC) for back in (0, 5)]
-    rows = [(1, "Mall", 5, now, "a"), (1, "Mall", 5, now, "a"), (2, None, None, now, "b"), (3, "Mall", 2, long_ago, None)]
+    rows = [(1, "Mall", 5, now, "a")] * 2 + [(2, None, None, now, "b"), (3, "Mall", 2, long_ago, None)]
     table = local_frame(spark, rows, "serial int, `shop.kind` string, `net``; --` int, booked timestamp, clerk string")
     table.createOrReplaceTempView("shops")
     planned = answers.plan_answers(translations, table, "serial")

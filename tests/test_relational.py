@@ -54,7 +54,9 @@ def test_positions_of_no_rows(skewed):
 @pytest.mark.parametrize("bracket_rows", [50_000, 3])
 def test_quantiles_are_exact(skewed, monkeypatch, bracket_rows):
     monkeypatch.setattr(quantiles, "MAX_BRACKET_ROWS", bracket_rows)
-    table = skewed.selectExpr("value", "exp(hash(id) / 1e8) AS wide", "if(id % 20 = 0, id, 0) AS spike", "1 + NULL AS nil")
+    table = skewed.selectExpr(
+        "value", "exp(hash(id) / 1e8) AS wide", "if(id % 20 = 0, id, 0) AS spike", "1 + NULL AS nil"
+    )
     shares = [0, 0.001, 0.25, 0.5, 0.95, 1]
     found = quantiles.exact_quantiles(table, table.columns, shares)
     frame = table.toPandas()
@@ -104,7 +106,12 @@ def test_substring_join_equals_trying_every_pair(spark):
     needles = sorted({*cuts, (0, "d" * 40), (1, " "), (0, "\n "), (0, "")})
     index = needle_index(local_frame(spark, [*needles, (0, None)], "shelf int, needle string"))
     found = substring_join(local_frame(spark, texts, "shelf int, id int, text string"), index, "shelf", "id")
-    expected = [(n, needle) for own, n, text in texts for group, needle in needles if group == own and needle and needle in text]
+    expected = [
+        (number, needle)
+        for own, number, text in texts
+        for group, needle in needles
+        if group == own and needle and needle in text
+    ]
     assert sorted(map(tuple, found.select("id", "needle").collect())) == sorted(expected)
 
 

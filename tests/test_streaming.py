@@ -44,7 +44,8 @@ def test_a_resumed_stream_matches_its_sql(spark, awkward_dir, tmp_path, job, str
 
 def test_the_prediction_log_resumes_and_reads_by_date(spark, awkward_dir, tmp_path):
     expected = records(run_sql(equivalent_sql("stream_prediction_log"), awkward_dir))
-    assert_same_rows(run_with_a_crash(spark, jobs.stream_prediction_log, awkward_dir, "question_log", tmp_path), expected)
+    result = run_with_a_crash(spark, jobs.stream_prediction_log, awkward_dir, "question_log", tmp_path)
+    assert_same_rows(result, expected)
     log = PredictionLog(OutputFolder(spark, tmp_path / "out"))
     first, last = date(2023, 12, 10), date(2024, 2, 20)
     assert_same_rows(log.read_days(first, last), [row for row in expected if first <= row["log_date"] <= last])

@@ -63,7 +63,8 @@ def test_age_group_classifier(spark, medium_dir):
 
 def test_one_class_stops_the_multiclass_run_and_warns_in_the_binary(spark, small_dir, tmp_path, caplog):
     people = read_rows(small_dir, "census_people")
-    add_file(tmp_path, "census_people", people.filter([age in range(18, 26) for age in people["n_feature_0"].to_pylist()]))
+    young = people.filter([age in range(18, 26) for age in people["n_feature_0"].to_pylist()])
+    add_file(tmp_path, "census_people", young)
     with pytest.raises(ValueError, match="two classes"):
         jobs.age_group_classifier_run(spark, str(tmp_path))
     with caplog.at_level(logging.WARNING):
@@ -101,7 +102,8 @@ def test_nine_targets(spark, medium_dir, tmp_path):
 def test_the_history_tells_the_true_losses_whatever_the_partitioning(spark, toy):
     rows, space, targets = toy
     model = MultiTaskModel.fit(rows, space, targets, epochs=4)
-    assert_same_rows(MultiTaskModel.fit(rows.repartition(5), space, targets, 4).history(spark), records(model.history(spark)), 1e-6)
+    reshuffled = MultiTaskModel.fit(rows.repartition(5), space, targets, epochs=4)
+    assert_same_rows(reshuffled.history(spark), records(model.history(spark)), 1e-6)
     measured = figures_by(model.predict(subset(rows, "val"), "id"), "task_name")
     reported = {row.task_name: row.val_loss for row in model.history(spark).where("epoch_no = 4").collect()}
     assert reported == pytest.approx({name: figures["loss"] for name, figures in measured.items()})
@@ -109,6 +111,20 @@ def test_the_history_tells_the_true_losses_whatever_the_partitioning(spark, toy)
     assert model.predict(rows.select("id", "x", "kind"), "id").count() == 3 * 1200
 
 
+def test_a_head_scores_alone_as_it_does_among_the_others(toy):
+    rows, space, targets = toy
+    model = MultiTaskModel.fit(rows, space, targets, epochs=2)
+    together = model.predict(rows, "id").where("task_name = 'sign'").select("id", "outputs")
+    assert_same_rows(model.task_model("sign").predict(rows), records(together))
+
+
+def test_hidden_columns_play_no_part(toy):
+    rows, space, _ = toy
+    (blind,) = fit_targets(rows, [Task("sign", "binary", hidden=["x"])])
+    assert MultiTaskModel.fit(rows, space, [blind], epochs=1).task_model("sign").column_importances()["x"] == 0
+    assert list(fit_model(subset(rows, "train"), space, blind).column_importances()) == ["kind"]
+
+
 @pytest.mark.parametrize(("family", "task"), [("linear", 1), ("forest", 0), ("forest", 2), ("neural", 1)])
 def test_each_family_learns_and_reloads(spark, toy, tmp_path, family, task):
     rows, space, targets = toy
@@ -149,13 +165,16 @@ def test_components_alone_beat_the_baselines(spark, medium_dir):
 def test_importances_single_out_education(spark, medium_dir, tmp_path):
     found = jobs.feature_importance_with_context(spark, medium_dir, tmp_path).toPandas().sort_values("importance_rank")
     assert len(found) == 14 and found.importance.sum() == pytest.approx(1) and found.importance.is_monotonic_decreasing
-    assert {"c_feature_1", "n_feature_2"} & set(found.column_name[:5]) and "n_feature_4" not in set(found.column_name[:3])
+    assert {"c_feature_1", "n_feature_2"} & set(found.column_name[:5])
+    assert "n_feature_4" not in set(found.column_name[:3])
     saved = OutputFolder(spark, tmp_path).read_record("model")
     assert saved["schema_version"] and set(saved["columns"]) == set(found.column_name)
 
 
 def test_reweighting_closes_a_large_gap(spark):
-    rows = spark.range(6000, numPartitions=2).selectExpr("id", "if(id % 3 = 0, 'a', NULL) AS side", "hash(id) / 1e9 AS x")
+    rows = spark.range(6000, numPartitions=2).selectExpr(
+        "id", "if(id % 3 = 0, 'a', NULL) AS side", "hash(id) / 1e9 AS x"
+    )
     rows = rows.withColumn("y", F.expr("int(x + hash(id, 1) / 1.5e9 + if(side = 'a', 1, -0.5) > 0)"))
     train, test = rows.where("id < 4000"), rows.where("id >= 4000")
     (target,) = fit_targets(train, [Task("y", "binary")])
@@ -174,7 +193,8 @@ def test_the_fair_income_model_keeps_its_constraints(spark, medium_dir):
 
 
 def test_stages_resume_and_follow_their_inputs(spark, medium_dir, tmp_path, monkeypatch):
-    data_dir, outputs, lines = str(tmp_path / "in"), OutputFolder(spark, tmp_path / "out"), read_rows(medium_dir, "census_lines")
+    data_dir, outputs = str(tmp_path / "in"), OutputFolder(spark, tmp_path / "out")
+    lines = read_rows(medium_dir, "census_lines")
     add_file(data_dir, "column_catalog", read_rows(medium_dir, "column_catalog"))
     add_file(data_dir, "census_lines", lines[:500])
 
