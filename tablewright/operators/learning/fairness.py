@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.core import literal, or_unknown
 from tablewright.functions.scoring import sigmoid
 from tablewright.operators.learning.features import MAX_INDICATORS, FeatureSpace
-from tablewright.operators.learning.models import TaskModel, fit_model
+from tablewright.operators.learning.models import TaskModel, encode_examples, fit_model
 from tablewright.operators.learning.targets import Target
 from tablewright.operators.quality.bias import rates_by_group
 from tablewright.session import collect_at_most
@@ -69,10 +69,11 @@ def fit_with_parity(
     max_fits: int = 10,
 ) -> FairFit:
     """The first fit whose groups all keep their allowance, or else the closest of ``max_fits``."""
+    examples = encode_examples(train, space, [*attributes, target.task.source])
     multipliers = {name: {} for name in attributes}
     baseline, best = None, None
     for _ in range(max_fits):
-        weighted = train.withColumn("_weight", _example_weight(target, multipliers))
+        weighted = examples.withColumn("_weight", _example_weight(target, multipliers))
         model = fit_model(weighted, space, target, weight="_weight")
         baseline = baseline or model
         groups = collect_at_most(parity_report(model, train, attributes, tolerance), MAX_INDICATORS, "sensitive groups")

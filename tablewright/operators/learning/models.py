@@ -3,6 +3,7 @@
 import logging
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -15,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import scoring
+from tablewright.functions.core import column
 from tablewright.functions.derive import flag
 from tablewright.functions.draws import DEFAULT_SEED
 from tablewright.operators.learning.features import FeatureSpace
 from tablewright.operators.learning.targets import UNSEEN_CLASS_SCORE, Target, Task
+from tablewright.session import materialize, spread
 from tablewright.sources.outputs import read_record, write_record
 
 logger = logging.getLogger(__name__)
@@ -164,6 +167,13 @@ def choose_estimator(family: str, space: FeatureSpace, target: Target) -> Estima
     raise ValueError(f"No {family!r} model for a {target.task_type} task")
 
 
+def encode_examples(rows: DataFrame, space: FeatureSpace, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and each row's ``MODEL_INPUT``, stored once for the several scans of any fit."""
+    needed = rows.select(*map(column, dict.fromkeys([*keep, *space.columns])))
+    encoded = space.with_sparse_input(spread(needed, space.row_count), MODEL_INPUT)
+    return materialize(encoded.select(*map(column, keep), MODEL_INPUT))
+
+
 def fit_model(
     train: DataFrame, space: FeatureSpace, target: Target, family: str = "linear", weight: str | None = None
 ) -> TaskModel:
@@ -181,7 +191,7 @@ def fit_model(
         estimator.setWeightCol(weight)
     examples = train.where(target.task.label().isNotNull()).withColumn("_label", target.encoded())
     if MODEL_INPUT not in train.columns or target.task.hidden:
-        examples = space.with_sparse_input(examples.drop(MODEL_INPUT), MODEL_INPUT)
+        examples = encode_examples(examples, space, ["_label", weight] if weight else ["_label"])
     fitted = estimator.setFeaturesCol(MODEL_INPUT).setLabelCol("_label").fit(examples)
     return (LinearModel if family == "linear" else NonlinearModel).of(space, target, fitted)
 

@@ -178,7 +178,7 @@ class MultiTaskModel:
         labels = F.array(*[target.encoded() for target in targets], (F.col("subset") == "train").cast("double"))
         used = df.where(F.col("subset").isin("train", "val"))
         packed = used.select(*map(column, space.columns), once(labels).alias("_labels"))
-        examples = materialize(spread(packed.select(space.packed().alias("packed"), "_labels")))
+        examples = materialize(spread(packed.select(space.packed().alias("packed"), "_labels"), space.row_count))
         latest = best = _scan(examples, space, [Head.untrained(target, space) for target in targets], learn=True)
         losses = []
         for epoch in range(1, epochs + 1):
@@ -206,7 +206,7 @@ class MultiTaskModel:
         cells, start = [], 1
         for head in self.heads:
             task, outputs = head.target.task, F.slice("_outputs", start, head.output_size)
-            truth = head.target.encoded() if (task.column or task.name) in df.columns else F.lit(None).cast("double")
+            truth = head.target.encoded() if task.source in df.columns else F.lit(None).cast("double")
             cells.append(F.struct(F.lit(task.name), F.lit(task.task_type), outputs, truth))
             start += head.output_size
         shape = "array<struct<task_name:string,task_type:string,outputs:array<double>,y_true:double>>"

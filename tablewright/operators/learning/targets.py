@@ -35,9 +35,13 @@ class Task:
         if self.task_type not in TASK_TYPES:
             raise ValueError(f"Task {self.name!r} has type {self.task_type!r}, not one of {TASK_TYPES}")
 
+    @property
+    def source(self) -> str:
+        return self.column or self.name
+
     def label(self) -> Column:
         """Text for a categorical task, else a number; null where the row has no usable label."""
-        value = column(self.column or self.name)
+        value = column(self.source)
         if self.task_type == "categorical":
             return value.cast("string")
         number = value.cast("double")

@@ -8,15 +8,17 @@ matches. Questions with the same wording are matched once.
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.core import strings
+from tablewright.functions.core import once, strings
 from tablewright.functions.text import WORD_CHARACTER, contains_any, lowered, words
 from tablewright.operators.catalog.entries import ENTRY_KEY, in_order
 from tablewright.operators.catalog.relationships import meaning_words, meanings_by_word
-from tablewright.operators.questions import phrases, terms
+from tablewright.operators.questions import phrases
+from tablewright.operators.questions.terms import term_counts, term_weights
 from tablewright.operators.relational.joins import as_lookup, join_per_key
 from tablewright.operators.relational.substrings import needle_index, substring_join
 from tablewright.session import clustered, concurrently, materialize, union_all
@@ -80,86 +82,71 @@ class Wordings:
         return join_per_key(identified, by_wording, WORDING_KEY, "inner").drop("wording_id")
 
 
-def mention_index(catalog: DataFrame, metric_keywords: Sequence[str] = phrases.METRIC_KEYWORDS) -> DataFrame:
-    """The texts by which a question can mention each entry, as an entity, a metric or a dimension."""
-    name = F.array(F.lower("column_name"))
-    categories = F.transform(F.coalesce("categories", strings()), lambda value: F.lower(value))
-    # No keyword holds a line break, so none can match across the two fields.
-    prose = F.lower(F.concat_ws("\n", "description", "business_meaning"))
-    needles = {
-        "is_entity": F.concat(name, words(lowered("description"))),
-        "is_metric": phrases.phrases_in(prose, metric_keywords),
-        "is_dimension": F.when(F.col("stype") == "categorical", F.concat(name, categories)).otherwise(strings()),
-    }
-    return needle_index(
-        clustered(catalog, *ENTRY_KEY)
-        .withColumns(needles | {"meaning_words": meaning_words()})
-        .withColumn("needle", F.explode(F.array_distinct(F.concat(*needles))))
-        .withColumns({kind: F.array_contains(kind, F.col("needle")).eqNullSafe(True) for kind in needles})
-        .select("dataset_name", "needle", *_ENTRY, *needles, "meaning_words")
-    )
-
-
-def term_index(catalog: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    return as_lookup(terms.term_weights(catalog, stop_words).drop("term_count"))
-
-
-def rule_index(catalog: DataFrame, rules: Sequence[IntentRule] = INTENT_RULES) -> DataFrame:
-    """The entries that each intent wants, with their ``rule_score``."""
-    by_intent = defaultdict(list)
-    for rule in rules:
-        by_intent[rule.intent].append(F.when(rule.applies(), rule.score))
-    scores = [F.struct(F.lit(intent), F.coalesce(*own)) for intent, own in by_intent.items()]
-    wanted = F.inline(F.array(*scores).cast("array<struct<intent:string,rule_score:double>>"))
-    return as_lookup(catalog.select("dataset_name", *_ENTRY, wanted).where(F.col("rule_score").isNotNull()))
-
-
-def meaning_index(catalog: DataFrame) -> DataFrame:
-    return as_lookup(meanings_by_word(catalog).join(catalog.select("dataset_name", *_ENTRY), ENTRY_KEY))
-
-
 @dataclass(frozen=True)
 class CatalogIndex:
-    """All that matching needs of the catalog. Build it once and use it for any number of question batches."""
+    """The catalog's inverted indexes. Each is built when first needed, and then serves any number of batches."""
+
+    catalog: DataFrame
+    stop_words: Sequence[str] = ()
+    intent_rules: Sequence[IntentRule] = INTENT_RULES
+    metric_keywords: Sequence[str] = phrases.METRIC_KEYWORDS
+
+    @cached_property
+    def mentions(self) -> DataFrame:
+        """The texts by which a question can mention each entry, as an entity, a metric or a dimension."""
+        name = F.array(F.lower("column_name"))
+        categories = F.transform(F.coalesce("categories", strings()), lambda value: F.lower(value))
+        # No keyword holds a line break, so none can match across the two fields.
+        prose = F.lower(F.concat_ws("\n", "description", "business_meaning"))
+        needles = {
+            "is_entity": F.concat(name, words(lowered("description"))),
+            "is_metric": phrases.phrases_in(F.col("prose"), self.metric_keywords),
+            "is_dimension": F.when(F.col("stype") == "categorical", F.concat(name, categories)).otherwise(strings()),
+        }
+        return needle_index(
+            clustered(self.catalog, *ENTRY_KEY)
+            .withColumn("prose", once(prose))
+            .withColumns(needles | {"meaning_words": meaning_words()})
+            .withColumn("needle", F.explode(F.array_distinct(F.concat(*needles))))
+            .withColumns({kind: F.array_contains(kind, F.col("needle")).eqNullSafe(True) for kind in needles})
+            .select("dataset_name", "needle", *_ENTRY, *needles, "meaning_words")
+        )
 
-    stop_words: Sequence[str]
-    mentions: DataFrame
-    terms: DataFrame
-    rules: DataFrame
-    meanings: DataFrame
+    @cached_property
+    def terms(self) -> DataFrame:
+        """Each entry's TF-IDF weights."""
+        return as_lookup(term_weights(self.catalog, self.stop_words).drop("term_count"))
 
-    @classmethod
-    def build(
-        cls,
-        catalog: DataFrame,
-        stop_words: Sequence[str],
-        rules: Sequence[IntentRule] = INTENT_RULES,
-        metric_keywords: Sequence[str] = phrases.METRIC_KEYWORDS,
-    ) -> "CatalogIndex":
-        indexes = concurrently(
-            catalog.sparkSession,
-            lambda: mention_index(catalog, metric_keywords),
-            lambda: term_index(catalog, stop_words),
-            lambda: rule_index(catalog, rules),
-            lambda: meaning_index(catalog),
-        )
-        return cls(stop_words, *indexes)
+    @cached_property
+    def rules(self) -> DataFrame:
+        """The entries that each intent wants, with their ``rule_score``."""
+        by_intent = defaultdict(list)
+        for rule in self.intent_rules:
+            by_intent[rule.intent].append(F.when(rule.applies(), rule.score))
+        scores = [F.struct(F.lit(intent), F.coalesce(*own)) for intent, own in by_intent.items()]
+        wanted = F.inline(F.array(*scores).cast("array<struct<intent:string,rule_score:double>>"))
+        return as_lookup(self.catalog.select("dataset_name", *_ENTRY, wanted).where(F.isnotnull("rule_score")))
+
+    @cached_property
+    def meanings(self) -> DataFrame:
+        """The entries whose business meaning contains each longer word of their dataset's meanings."""
+        return as_lookup(meanings_by_word(self.catalog).join(self.catalog.select("dataset_name", *_ENTRY), ENTRY_KEY))
 
 
-def explicit_columns(wordings: Wordings, mentions: DataFrame) -> DataFrame:
+def explicit_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     """Each wording with the entries that it mentions, and how."""
     return (
-        substring_join(wordings.distinct, mentions, "dataset_name", "wording_id")
+        substring_join(wordings.distinct, index.mentions, "dataset_name", "wording_id")
         .groupBy(*WORDING_KEY, *_ENTRY, "meaning_words")
         .agg(*[F.bool_or(kind).alias(kind) for kind in _MENTION_FLAGS])
     )
 
 
-def question_contexts(wordings: Wordings, mentions: DataFrame) -> DataFrame:
+def question_contexts(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     """Each wording with its intent, the columns it mentions in each way, its time phrases and compared groups."""
     kinds = dict(zip(("entities", "metrics", "dimensions"), _MENTION_FLAGS, strict=True))
     lists = [in_order(F.when(F.col(flag), F.col("column_name"))).alias(name) for name, flag in kinds.items()]
-    mentioned = explicit_columns(wordings, mentions).groupBy(*WORDING_KEY).agg(*lists)
+    mentioned = explicit_columns(wordings, index).groupBy(*WORDING_KEY).agg(*lists)
     return wordings.distinct.join(mentioned, WORDING_KEY, "left").select(
         *WORDING_KEY,
         "intent",
@@ -186,14 +173,14 @@ def named_categories(wordings: Wordings, catalog: DataFrame) -> DataFrame:
     return substring_join(texts, needle_index(needles), "dataset_name", "wording_id").drop("needle")
 
 
-def similar_columns(wordings: Wordings, index: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def similar_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     """Each wording with the entries whose TF-IDF cosine ``similarity`` to it is above ``MIN_SIMILARITY``."""
-    asked = terms.term_counts(clustered(wordings.distinct, *WORDING_KEY), WORDING_KEY, F.col("text"), stop_words)
+    asked = term_counts(clustered(wordings.distinct, *WORDING_KEY), WORDING_KEY, F.col("text"), index.stop_words)
     own = F.col("term_count") * F.col("idf")
     # A term meets each of its holders once, so its share of the question's length is spread over them.
     length = F.sqrt(F.sum(own * own / F.col("holders")).over(Window.partitionBy(*WORDING_KEY)))
     return (
-        asked.join(index, ["term", "dataset_name"])
+        asked.join(index.terms, ["term", "dataset_name"])
         .withColumn("product", own / length * F.col("weight"))
         .groupBy(*WORDING_KEY, *_ENTRY)
         .agg(F.least(F.sum("product"), F.lit(1.0)).alias("similarity"))
@@ -208,17 +195,17 @@ def relevant_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     a business meaning shared with a mentioned column. A wording has at most one row for each column of
     its table.
     """
-    explicit = clustered(materialize(explicit_columns(wordings, index.mentions)), *WORDING_KEY)
-    shared_words = explicit.select(*WORDING_KEY, F.explode("meaning_words").alias("word")).distinct()
     intents = clustered(wordings.distinct.select(*WORDING_KEY, "intent"), *WORDING_KEY)
-    evidence = union_all(
-        [
-            explicit.drop("meaning_words"),
-            similar_columns(wordings, index.terms, index.stop_words),
-            intents.join(index.rules, ["dataset_name", "intent"]).drop("intent"),
-            shared_words.join(index.meanings, ["word", "dataset_name"]).drop("word"),
-        ]
+    explicit, similar, ruled, meanings = concurrently(
+        intents.sparkSession,
+        lambda: clustered(materialize(explicit_columns(wordings, index)), *WORDING_KEY),
+        lambda: similar_columns(wordings, index),
+        lambda: intents.join(index.rules, ["dataset_name", "intent"]).drop("intent"),
+        lambda: index.meanings,
     )
+    shared_words = explicit.select(*WORDING_KEY, F.explode("meaning_words").alias("word")).distinct()
+    related = shared_words.join(meanings, ["word", "dataset_name"]).drop("word")
+    evidence = union_all([explicit.drop("meaning_words"), similar, ruled, related])
     scores = {
         "explicit": F.when(F.col("is_entity").isNotNull(), 1.0),
         "semantic_similarity": F.col("similarity"),

@@ -106,7 +106,7 @@ def time_columns(catalog: DataFrame) -> DataFrame:
 
 
 def translate(
-    wordings: Wordings, catalog: DataFrame, index: CatalogIndex, max_predicted: int = 5, min_score: float | None = None
+    wordings: Wordings, index: CatalogIndex, max_predicted: int = 5, min_score: float | None = None
 ) -> DataFrame:
     """Each question once, with its intent, columns, confidence, explanations, ``CLAUSES`` and ``sql_text``.
 
@@ -119,7 +119,7 @@ def translate(
     relevant = F.coalesce("relevant", F.array())
     others = F.filter(relevant, lambda each: ~_is_explicit(each) & (each["score"] >= (min_score or 0.0)))
     chosen = (
-        wordings.distinct.join(time_columns(catalog), "dataset_name", "left")
+        wordings.distinct.join(time_columns(index.catalog), "dataset_name", "left")
         .join(lists, WORDING_KEY, "left")
         .withColumns(
             {

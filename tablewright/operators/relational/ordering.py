@@ -8,8 +8,6 @@ are exact wherever the cuts fall.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,25 +25,32 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class _Cuts:
-    """A sorted constant list of keys. A row's slice is the number of cuts below its key."""
+    """``points`` is a sorted constant list of ``count`` keys. A row's slice is the number of them below its key.
+
+    ``in_cut_group`` tells the rows whose group is that of some point. No other group can cross a cut.
+    """
 
     key: Column
     points: Column
     count: int
+    in_cut_group: Column
 
     @classmethod
-    def sampled(cls, df: DataFrame, columns: Sequence[str]) -> "_Cuts | None":
+    def sampled(cls, df: DataFrame, group: Sequence[str], order: Sequence[str]) -> "_Cuts | None":
         """None for a table so small that it is a single slice."""
         row_count = df.count()
         slices = min(row_count // MIN_SLICE_ROWS, 4 * cluster_width(df.sparkSession), MAX_SLICES)
         if slices < 2:
             return None
-        sample = df.select(F.struct(*columns).alias("key")).sample(slices * _SAMPLES_PER_SLICE / row_count, seed=0)
+        # Leading with the group's hash keeps its rows together, and settles most comparisons at once.
+        group_hash = F.xxhash64(F.lit(0), *group)
+        key = F.struct(group_hash.alias("_group"), *group, *order)
+        sample = df.select(key.alias("key")).sample(slices * _SAMPLES_PER_SLICE / row_count, seed=0)
         spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-        text, count = sample.agg(F.to_json(spaced), F.size(spaced)).first()
+        text, hashes = sample.agg(F.to_json(spaced), spaced["_group"]).first()
         key_type = sample.schema["key"].dataType.toNullable()
         points = F.sort_array(F.from_json(F.lit(text), ArrayType(key_type)))
-        return cls(F.struct(*columns).cast(key_type), points, count)
+        return cls(key.cast(key_type), points, len(hashes), group_hash.isin(list(set(hashes))))
 
     def with_slice(self, df: DataFrame) -> DataFrame:
         """A binary search, unrolled into one projection for each step so that it is compiled."""
@@ -56,22 +61,13 @@ class _Cuts:
             searched = searched.withColumn(_SLICE, below + F.when(is_beyond, 1 << bit).otherwise(0))
         return searched.withColumn(_SLICE, once(below)).drop("_sort_key")
 
-    def borders(self, group: Sequence[str]) -> Column:
-        """Whether a row's group is that of a cut at either end of its slice. No other group can cross one."""
-        lower, upper = [
-            reduce(and_, [cut[name].eqNullSafe(F.col(name)) for name in group], F.lit(True))
-            for cut in (F.get(self.points, F.col(_SLICE) - 1), F.get(self.points, F.col(_SLICE)))
-        ]
-        return lower | upper
-
 
 def _carried_totals(df: DataFrame, group: Sequence[str], cuts: _Cuts, totals: Mapping[str, Column]) -> DataFrame:
     """What each group brings into a slice from earlier ones: at most two rows for each slice."""
     earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*[F.sum(name).over(earlier).alias(name) for name in totals])
     return (
-        cuts.with_slice(df)
-        .where(cuts.borders(group))
+        cuts.with_slice(df.where(cuts.in_cut_group))
         .groupBy(*group, _SLICE)
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
         .select(*group, _SLICE, carried.alias("_carried"))
@@ -92,7 +88,7 @@ def with_running_totals(
     the same rows.
     """
     basis = df if basis is None else basis
-    cuts = _Cuts.sampled(basis, [*group, *order])
+    cuts = _Cuts.sampled(basis, group, order)
 
     def totalled(rows: DataFrame, *parts: str) -> DataFrame:
         so_far = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -104,7 +104,9 @@ def pca_feature_clusters(spark: SparkSession, data_dir: str, clusters: int = 5)
 def pca_row_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
     """Segment all people by k-means in the space of the first ten components."""
     people = census.read_people(spark, data_dir)
-    points = materialize(people.select(census.KEY, _fit(people, LEADING).scores().alias("scores")))
+    components = _fit(people, LEADING)
+    scores = components.scores().alias("scores")
+    points = materialize(spread(people, components.space.row_count).select(census.KEY, scores))
     return with_clusters(points, "scores", clusters, tolerance=0.01).drop("scores")
 
 

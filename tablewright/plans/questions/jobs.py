@@ -31,23 +31,16 @@ def _stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     return terms.load_stop_words(read_table(spark, data_dir, "stop_words"))
 
 
-def _prepare_mentions(spark: SparkSession, data_dir: str) -> tuple[Wordings, DataFrame]:
-    questions, catalog = _questions(spark, data_dir), _catalog(spark, data_dir)
-    return concurrently(spark, lambda: Wordings.of(questions), lambda: matching.mention_index(catalog))
+def _wordings(spark: SparkSession, data_dir: str) -> Wordings:
+    return Wordings.of(_questions(spark, data_dir))
 
 
-def _prepare(questions: DataFrame, catalog: DataFrame, data_dir: str) -> tuple[Wordings, CatalogIndex]:
-    spark = questions.sparkSession
-    return concurrently(
-        spark, lambda: Wordings.of(questions), lambda: CatalogIndex.build(catalog, _stop_words(spark, data_dir))
-    )
+def _index(spark: SparkSession, data_dir: str) -> CatalogIndex:
+    return CatalogIndex(_catalog(spark, data_dir), _stop_words(spark, data_dir))
 
 
-def _translations(spark: SparkSession, data_dir: str, datasets: tuple[str, ...] | None = None, **limits) -> DataFrame:
-    wanted = F.lit(True) if datasets is None else F.col("dataset_name").isin(*datasets)
-    catalog = _catalog(spark, data_dir).where(wanted)
-    wordings, index = _prepare(_questions(spark, data_dir).where(wanted), catalog, data_dir)
-    return translation.translate(wordings, catalog, index, **limits)
+def _translations(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
+    return translation.translate(_wordings(spark, data_dir), _index(spark, data_dir), **limits)
 
 
 def question_intent(spark: SparkSession, data_dir: str, extended: bool = False) -> DataFrame:
@@ -68,20 +61,20 @@ def question_time_and_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_explicit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each question mentions, as an entity, a metric or a dimension."""
-    wordings, mentions = _prepare_mentions(spark, data_dir)
-    found = wordings.for_each_question(matching.explicit_columns(wordings, mentions))
+    wordings, index = _wordings(spark, data_dir), CatalogIndex(_catalog(spark, data_dir))
+    found = wordings.for_each_question(matching.explicit_columns(wordings, index))
     return found.select("question_id", "column_name", "is_entity", "is_metric", "is_dimension")
 
 
 def question_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole reading of each question in one row: intent, entities, metrics, dimensions, times and groups."""
-    wordings, mentions = _prepare_mentions(spark, data_dir)
-    return wordings.for_each_question(matching.question_contexts(wordings, mentions)).drop("question_text")
+    wordings, index = _wordings(spark, data_dir), CatalogIndex(_catalog(spark, data_dir))
+    return wordings.for_each_question(matching.question_contexts(wordings, index)).drop("question_text")
 
 
 def question_named_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category values that each question names, such as the two segments that it compares."""
-    wordings = Wordings.of(_questions(spark, data_dir))
+    wordings = _wordings(spark, data_dir)
     found = wordings.for_each_question(matching.named_categories(wordings, _catalog(spark, data_dir)))
     return found.select("question_id", "column_name", "category")
 
@@ -94,19 +87,14 @@ def column_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_semantic_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns whose metadata is similar to each question, by TF-IDF cosine."""
-    stop_words = _stop_words(spark, data_dir)
-    wordings, index = concurrently(
-        spark,
-        lambda: Wordings.of(_questions(spark, data_dir)),
-        lambda: matching.term_index(_catalog(spark, data_dir), stop_words),
-    )
-    found = matching.similar_columns(wordings, index, stop_words)
+    wordings = _wordings(spark, data_dir)
+    found = matching.similar_columns(wordings, _index(spark, data_dir))
     return wordings.for_each_question(found).select("question_id", "column_name", "similarity")
 
 
 def question_column_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and rank the columns useful to each question, from mentions, similarity, rules and relations."""
-    wordings, index = _prepare(_questions(spark, data_dir), _catalog(spark, data_dir), data_dir)
+    wordings, index = _wordings(spark, data_dir), _index(spark, data_dir)
     ranked = wordings.for_each_question(matching.relevant_columns(wordings, index))
     return ranked.select("question_id", "column_name", "source", "score", "relevance_rank")
 
@@ -146,7 +134,9 @@ def answer_logged_questions(spark: SparkSession, data_dir: str, output_dir: str
     The result tells each question's statement, whether the table could answer it, and how many rows the
     answer has. ``answers.read_answer`` gives these rows.
     """
-    translations = materialize(_translations(spark, data_dir, tuple(STORED_DATASETS)))
+    is_stored = F.col("dataset_name").isin(*STORED_DATASETS)
+    index = CatalogIndex(_catalog(spark, data_dir).where(is_stored), _stop_words(spark, data_dir))
+    translations = materialize(translation.translate(Wordings.of(_questions(spark, data_dir).where(is_stored)), index))
     outputs = OutputFolder.for_job(spark, "answer_logged_questions", output_dir)
 
     def answer(name: str, key: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tablewright.operators.questions.terms import load_stop_words
 from tablewright.operators.questions.translation import translate
 from tablewright.operators.relational.ordering import latest_per_key
 from tablewright.plans.training.steps import fit_income_model
-from tablewright.session import concurrently, materialize
+from tablewright.session import concurrently
 from tablewright.sources.census_lines import valid_rows
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import CENSUS_TARGET, read_table
@@ -83,12 +83,14 @@ def stream_prediction_log(
 ) -> DataFrame:
     """Translate questions as they arrive, and append one record for each to the prediction log."""
     catalog = read_table(spark, data_dir, "column_catalog")
-    index = CatalogIndex.build(catalog, load_stop_words(read_table(spark, data_dir, "stop_words")))
+    index = CatalogIndex(catalog, load_stop_words(read_table(spark, data_dir, "stop_words")))
     outputs = OutputFolder.for_job(spark, "stream_prediction_log", output_dir)
     log = PredictionLog(outputs)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        log.append(translate(Wordings.of(materialize(batch)), catalog, index), batch_id)
+        # A stateful stream's session has adaptive execution off. The stored rows are read by the caller's.
+        arrived = OutputFolder.for_job(spark, "question_batch").write_table("questions", batch)
+        log.append(translate(Wordings.of(arrived), index), batch_id)
 
     questions = read_stream(spark, data_dir, "question_log", files_per_batch).dropDuplicates(["question_id"])
     catch_up(questions.writeStream.foreachBatch(append), outputs)

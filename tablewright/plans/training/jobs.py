@@ -17,7 +17,7 @@ from tablewright.operators.learning import metrics
 from tablewright.operators.learning.dictionaries import fill_unknown
 from tablewright.operators.learning.fairness import fit_with_parity, parity_report
 from tablewright.operators.learning.features import FeatureSpace
-from tablewright.operators.learning.models import TaskModel, fit_model
+from tablewright.operators.learning.models import TaskModel, encode_examples, fit_model
 from tablewright.operators.learning.multitask import MultiTaskModel
 from tablewright.operators.learning.pca import PrincipalComponents
 from tablewright.operators.learning.targets import Target, Task, fit_targets
@@ -25,7 +25,7 @@ from tablewright.plans import census
 from tablewright.plans.components.jobs import pca_analysis_report
 from tablewright.plans.training import stages
 from tablewright.plans.training.steps import figures_by, fit_income_model, split_and_fit, subset
-from tablewright.session import concurrently, local_frame, materialize
+from tablewright.session import concurrently, local_frame, materialize, spread
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import CENSUS_CATEGORICAL, CENSUS_SENSITIVE, CENSUS_TARGET, read_as_stored, read_table
 
@@ -215,21 +215,24 @@ def pca_versus_original_models(
     rows, space, targets = split_and_fit(people, tasks, [0.7, 0.15])
     fitted = PrincipalComponents.fit(people, space, components)
     names = [f"component_{number + 1}" for number in range(fitted.count)]
-    used = rows.where(F.col("subset") != "test").withColumn("scores", fitted.scores())
-    scores = [F.col("scores")[at].alias(name) for at, name in enumerate(names)]
-    examples = materialize(used.select("subset", *[task.name for task in tasks], *space.columns, *scores))
+    labels = [task.name for task in tasks]
+    used = rows.where(F.col("subset") != "test").select("subset", *labels, *space.columns)
+    scored = spread(used, space.row_count).withColumn("scores", fitted.scores())
+    examples = materialize(scored.select(*used.columns, *[F.col("scores")[at].alias(n) for at, n in enumerate(names)]))
 
-    def trial(feature_set: str, features: FeatureSpace, target: Target) -> tuple:
+    def trial(train: DataFrame, features: FeatureSpace, target: Target) -> tuple:
         started = time.perf_counter()
-        model = fit_model(subset(examples, "train"), features, target, family)
+        model = fit_model(train, features, target, family)
         seconds = time.perf_counter() - started
         found = figures_by(model.with_truth(model.predict(subset(examples, "val"))), "subset").get("val", {})
         sizes = len(features.columns), target.rows("train"), target.rows("val")
-        return target.name, feature_set, *sizes, *map(found.get, ("accuracy", "mse", "mae")), seconds
+        return *sizes, *map(found.get, ("accuracy", "mse", "mae")), seconds
 
     results = []
     for feature_set, features in (("original", space), ("pca", FeatureSpace.fit(examples, names, []))):
-        results += concurrently(spark, *[partial(trial, feature_set, features, target) for target in targets])
+        train = encode_examples(subset(examples, "train"), features, labels)
+        trials = concurrently(spark, *[partial(trial, train, features, target) for target in targets])
+        results += [(name, feature_set, *figures) for name, figures in zip(labels, trials, strict=True)]
     ddl = (
         "task_name string, feature_set string, feature_count int, train_rows bigint, val_rows bigint, "
         "accuracy double, mse double, mae double, training_seconds double"

@@ -1,5 +1,6 @@
 """Session defaults and the small execution helpers that every job shares."""
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ROWS_WORTH_A_TASK = 20_000
+
 
 def build_session(master: str | None = None, settings: dict[str, Any] | None = None) -> SparkSession:
     """A session with the library's defaults. Jobs also run on any session the caller already has."""
@@ -73,10 +76,15 @@ def cluster_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few splits. Large inputs pass through unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.select(F.lit(0)).rdd.getNumPartitions() <= cores else scan
+def spread(scan: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Share a scan that has few splits among the cores, as far as its rows, if known, are worth it.
+
+    Large inputs pass through unshuffled.
+    """
+    tasks = scan.sparkSession.sparkContext.defaultParallelism
+    if row_count is not None:
+        tasks = min(tasks, math.ceil(row_count / _ROWS_WORTH_A_TASK))
+    return scan.repartition(tasks) if tasks > 1 and 2 * scan.select(F.lit(0)).rdd.getNumPartitions() <= tasks else scan
 
 
 def clustered(df: DataFrame, *keys: str) -> DataFrame:

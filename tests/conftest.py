@@ -13,6 +13,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": 8,
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # Tiny tables spend their time on compiling code, not on running it.

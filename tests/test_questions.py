@@ -50,8 +50,8 @@ def translator(spark):
     questions = [(number, "shops", text) for number, text in enumerate(QUESTIONS)]
     ddl = "question_id bigint, dataset_name string, question_text string"
     wordings = Wordings.of(local_frame(spark, questions, ddl))
-    index = CatalogIndex.build(catalog, ["the", "and"])
-    return lambda **limits: materialize(translate(wordings, catalog, index, **limits))
+    index = CatalogIndex(catalog, ["the", "and"])
+    return lambda **limits: materialize(translate(wordings, index, **limits))
 
 
 @pytest.fixture(scope="module")
