@@ -36,6 +36,11 @@ def words(text: Column | str) -> Column:
     return matches_of(text, NON_SPACE + "+")
 
 
+def fenced(text: Column) -> Column:
+    """The text's runs of word characters, each between spaces, so that a substring match is a match of whole words."""
+    return F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), f"[^{WORD_CHARACTER}]+", " ")
+
+
 def contains_any(text: Column, pieces: Iterable[str]) -> Column:
     return reduce(or_, [text.contains(piece) for piece in pieces], F.lit(False))
 
@@ -77,8 +82,3 @@ def escape_html(text: Column | str) -> Column:
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text
-
-
-def sql_identifier(name: Column | str) -> Column:
-    """The name quoted for Spark SQL, so that no character in it can end the identifier."""
-    return F.concat(F.lit("`"), F.replace(name, F.lit("`"), F.lit("``")), F.lit("`"))

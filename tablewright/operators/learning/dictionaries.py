@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -19,7 +19,7 @@ def fill_unknown(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return carry_metadata(df, df.withColumns({name: or_unknown(name) for name in columns}))
 
 
-def _categories(columns: Sequence[str]):
+def _categories(columns: Sequence[str]) -> Column:
     return stacked({name: column(name) for name in columns}, "column_name", "category")
 
 
@@ -92,10 +92,11 @@ def one_hot_long(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     return numbered.select(key, "source_column", "feature_name", "feature_index", F.lit(1).alias("indicator"))
 
 
-def feature_table(df: DataFrame, key: str, annotations: TableAnnotations) -> DataFrame:
+def feature_table(df: DataFrame, key: str, annotations: TableAnnotations, keep_stypes: Sequence[str] = ()) -> DataFrame:
     """Lists of numerical features, category codes and targets, as the annotations assign the columns.
 
     Copies of a row count once. Each list's metadata holds the names and entries of its columns.
+    Features of the ``keep_stypes``, such as timestamps, label sets and embeddings, follow as they are.
     """
     numbers, texts = number_columns(df), columns_of_type(df, StringType)
     groups = {
@@ -103,14 +104,15 @@ def feature_table(df: DataFrame, key: str, annotations: TableAnnotations) -> Dat
         "categorical": annotations.columns(texts, purpose="feature", stype="categorical"),
         "targets": annotations.columns(numbers, purpose="target"),
     }
-    used = dict.fromkeys([key, *[name for names in groups.values() for name in names]])
+    kept = [name for name, stype in annotations.feature_stypes().items() if stype in keep_stypes]
+    used = dict.fromkeys([key, *kept, *[name for names in groups.values() for name in names]])
     rows = fill_unknown(df.select(*map(column, used)), groups["categorical"])
     coded = with_codes(rows.distinct(), groups["categorical"], materialize(fit_codes(rows, groups["categorical"])))
 
-    def packed(group: str):
+    def packed(group: str) -> Column:
         names = groups[group]
         metadata = {"columns": names, "entries": [annotations.metadata(name) for name in names]}
         values = F.array(*[column(name).cast("double") for name in names]).cast("array<double>")
         return (F.col("codes") if group == "categorical" else values).alias(group, metadata=metadata)
 
-    return coded.select(column(key), *map(packed, groups))
+    return annotations.attach(coded).select(column(key), *map(packed, groups), *map(column, kept))

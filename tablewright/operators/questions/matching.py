@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.core import once, strings
-from tablewright.functions.text import WORD_CHARACTER, contains_any, lowered, words
+from tablewright.functions.text import contains_any, fenced, lowered, words
 from tablewright.operators.catalog.entries import ENTRY_KEY, in_order
 from tablewright.operators.catalog.relationships import meaning_words, meanings_by_word
 from tablewright.operators.questions import phrases
@@ -74,6 +74,10 @@ class Wordings:
         intent = phrases.classify_intent(F.col("text"), keywords)["intent"]
         return cls(questions, materialize(distinct.withColumn("intent", intent)))
 
+    def fenced(self) -> DataFrame:
+        """The distinct wordings, ready to be matched by whole words."""
+        return self.distinct.withColumn("text", fenced(F.col("text")))
+
     def for_each_question(self, by_wording: DataFrame) -> DataFrame:
         """Hand each wording's rows to all questions that use it, copies of a question counting once."""
         asked = self.questions.distinct().withColumn("text", lowered("question_text"))
@@ -84,24 +88,36 @@ class Wordings:
 
 @dataclass(frozen=True)
 class CatalogIndex:
-    """The catalog's inverted indexes. Each is built when first needed, and then serves any number of batches."""
+    """The catalog's inverted indexes. Each is built when first needed, and then serves any number of batches.
+
+    By default a question mentions a column if it contains any word of its description, even "in" within
+    "income". With ``whole_words``, only whole words count, and stop words don't.
+    """
 
     catalog: DataFrame
     stop_words: Sequence[str] = ()
     intent_rules: Sequence[IntentRule] = INTENT_RULES
     metric_keywords: Sequence[str] = phrases.METRIC_KEYWORDS
+    whole_words: bool = False
+
+    def _needles(self, texts: Column) -> Column:
+        if not self.whole_words:
+            return texts
+        return F.array_except(F.transform(texts, fenced), strings([" ", *[f" {word} " for word in self.stop_words]]))
 
     @cached_property
     def mentions(self) -> DataFrame:
         """The texts by which a question can mention each entry, as an entity, a metric or a dimension."""
-        name = F.array(F.lower("column_name"))
+        name = F.lower("column_name")
+        names = F.array(name, F.translate(name, "_", " ")) if self.whole_words else F.array(name)
         categories = F.transform(F.coalesce("categories", strings()), lambda value: F.lower(value))
+        is_categorical = F.col("stype") == "categorical"
         # No keyword holds a line break, so none can match across the two fields.
         prose = F.lower(F.concat_ws("\n", "description", "business_meaning"))
         needles = {
-            "is_entity": F.concat(name, words(lowered("description"))),
-            "is_metric": phrases.phrases_in(F.col("prose"), self.metric_keywords),
-            "is_dimension": F.when(F.col("stype") == "categorical", F.concat(name, categories)).otherwise(strings()),
+            "is_entity": self._needles(F.concat(names, words(lowered("description")))),
+            "is_metric": self._needles(phrases.phrases_in(F.col("prose"), self.metric_keywords)),
+            "is_dimension": F.when(is_categorical, self._needles(F.concat(names, categories))).otherwise(strings()),
         }
         return needle_index(
             clustered(self.catalog, *ENTRY_KEY)
@@ -135,8 +151,9 @@ class CatalogIndex:
 
 def explicit_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     """Each wording with the entries that it mentions, and how."""
+    texts = wordings.fenced() if index.whole_words else wordings.distinct
     return (
-        substring_join(wordings.distinct, index.mentions, "dataset_name", "wording_id")
+        substring_join(texts, index.mentions, "dataset_name", "wording_id")
         .groupBy(*WORDING_KEY, *_ENTRY, "meaning_words")
         .agg(*[F.bool_or(kind).alias(kind) for kind in _MENTION_FLAGS])
     )
@@ -158,19 +175,13 @@ def question_contexts(wordings: Wordings, index: CatalogIndex) -> DataFrame:
 
 def named_categories(wordings: Wordings, catalog: DataFrame) -> DataFrame:
     """Each wording with the listed categories that it names as whole words: the values of an ``IN`` filter."""
-
-    def fenced(text: Column) -> Column:
-        """The text's words, each with a space on both sides, so that a substring match is a word match."""
-        return F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), f"[^{WORD_CHARACTER}]+", " ")
-
     listed = catalog.where(F.col("stype") == "categorical")
     needles = (
-        listed.select(*ENTRY_KEY, F.explode(F.array_distinct("categories")).alias("category"))
-        .withColumn("needle", fenced(F.col("category")))
+        listed.select(*ENTRY_KEY, "ordinal", F.explode(F.array_distinct("categories")).alias("category"))
+        .withColumn("needle", fenced(F.lower("category")))
         .where(F.col("needle") != " ")
     )
-    texts = wordings.distinct.withColumn("text", fenced(F.col("text")))
-    return substring_join(texts, needle_index(needles), "dataset_name", "wording_id").drop("needle")
+    return substring_join(wordings.fenced(), needle_index(needles), "dataset_name", "wording_id").drop("needle")
 
 
 def similar_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
@@ -193,7 +204,7 @@ def relevant_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
 
     The first evidence that applies decides: a mention, then similarity, then a rule of the intent, then
     a business meaning shared with a mentioned column. A wording has at most one row for each column of
-    its table.
+    its table. ``predicted_rank`` counts only the entries that aren't mentioned, and is 0 for the others.
     """
     intents = clustered(wordings.distinct.select(*WORDING_KEY, "intent"), *WORDING_KEY)
     explicit, similar, ruled, meanings = concurrently(
@@ -213,12 +224,15 @@ def relevant_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
         "metadata_relationships": F.lit(RELATED_SCORE),
     }
     source = F.coalesce(*[F.when(score.isNotNull(), name) for name, score in scores.items()])
-    ranking = Window.partitionBy(*WORDING_KEY).orderBy(
-        F.col("source") != "explicit", F.round("score", 9).desc(), "ordinal", "column_name"
-    )
+    # Similarities that differ only by rounding noise tie, and go by catalog order.
+    strength = F.when(F.isnull("is_entity"), F.coalesce(F.round("similarity", 9), "score"))
+    ranking = Window.partitionBy(*WORDING_KEY).orderBy(F.desc_nulls_first("strength"), "ordinal", "column_name")
+    predicted_so_far = F.count("strength").over(ranking.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         evidence.groupBy(*WORDING_KEY, *_ENTRY)
         .agg(*[F.max(name).alias(name) for name in (*_MENTION_FLAGS, "similarity", "rule_score")])
-        .withColumns({"source": source, "score": F.coalesce(*scores.values())})
-        .withColumn("relevance_rank", F.row_number().over(ranking))
+        .withColumn("score", F.coalesce(*scores.values()))
+        .withColumn("strength", strength)
+        .withColumns({"relevance_rank": F.row_number().over(ranking), "predicted_rank": predicted_so_far})
+        .withColumn("source", source)
     )

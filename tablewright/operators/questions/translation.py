@@ -1,16 +1,23 @@
 """From each question's relevant columns to SQL clauses, a statement and a confidence."""
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.core import ratio, strings
-from tablewright.functions.scoring import array_total
-from tablewright.functions.text import labelled, non_empty, sql_identifier
+from tablewright.functions.core import strings
+from tablewright.operators.catalog.entries import CATALOG_ORDER, in_order
 from tablewright.operators.questions import phrases
-from tablewright.operators.questions.matching import WORDING_KEY, CatalogIndex, Wordings, relevant_columns
+from tablewright.operators.questions.matching import (
+    WORDING_KEY,
+    CatalogIndex,
+    Wordings,
+    named_categories,
+    relevant_columns,
+)
+from tablewright.operators.questions.statements import is_among, statement
+from tablewright.operators.relational.joins import join_per_key
 from tablewright.operators.relational.ordering import top_per_group
-from tablewright.session import collect_at_most
 
 EXPLICIT_WEIGHT = 0.8
 PREDICTED_WEIGHT = 0.2
@@ -25,26 +32,16 @@ CLAUSES = [
     "order_direction",
 ]
 
-_MAX_STATEMENT_SHAPES = 1000
-
 
 def _is_explicit(entry: Column) -> Column:
     return entry["source"] == "explicit"
 
 
-def _names(condition) -> Column:
+def _names(condition: Callable[[Column], Column]) -> Column:
     """The names of the question's chosen columns that meet the condition."""
     return F.filter("chosen", condition)["column_name"]
 
 
-def _confidence(relevant: Column) -> Column:
-    def weight(entry: Column) -> Column:
-        return F.when(_is_explicit(entry), EXPLICIT_WEIGHT).otherwise(PREDICTED_WEIGHT)
-
-    scores = array_total(F.transform(relevant, lambda entry: weight(entry) * entry["score"]))
-    return F.coalesce(ratio(scores, array_total(F.transform(relevant, weight))), F.lit(0.0))
-
-
 def _explanation(entry: Column) -> Column:
     source = entry["source"]
     return (
@@ -77,59 +74,72 @@ def _with_clauses(df: DataFrame) -> DataFrame:
     )
 
 
-def _statement() -> Column:
-    """Only quoted catalog names and fixed words enter the statement, never the question's text."""
+def _with_fallback_order(plans: DataFrame) -> DataFrame:
+    """Order trends by time, and rankings that name no metric by their first numerical column."""
+    is_trend, direction = F.col("intent") == "trend", phrases.order_direction(F.col("text"))
+    first_number = F.get(_names(lambda entry: entry["stype"] == "numerical"), 0)
+    by_rank = F.when((F.col("intent") == "ranking") & direction.isNotNull(), F.coalesce("order_column", first_number))
+    ordered = plans.withColumn("order_column", F.when(is_trend, F.col("time_column")).otherwise(by_rank))
+    direction = F.when(F.isnull("order_column"), None).when(is_trend, "ASC").otherwise(direction)
+    return ordered.withColumn("order_direction", direction)
 
-    def measure(name: Column) -> Column:
-        own, mean, total = [sql_identifier(labelled(prefix, name)) for prefix in ("", "avg_", "total_")]
-        return F.concat(F.lit("AVG("), own, F.lit(") AS "), mean, F.lit(", SUM("), own, F.lit(") AS "), total)
 
-    selected = F.concat_ws(", ", F.transform("select_columns", sql_identifier), F.transform("measure_columns", measure))
-    year = F.concat(
-        labelled("YEAR(", sql_identifier("year_column")),
-        F.when(F.col("year_offset") == 0, ") = YEAR(CURRENT_DATE)").otherwise(") = YEAR(CURRENT_DATE) - 1"),
-    )
-    return F.concat_ws(
-        "\n",
-        labelled("SELECT ", F.coalesce(non_empty(selected), F.lit("*"))),
-        labelled("FROM ", sql_identifier("dataset_name")),
-        labelled("WHERE ", year),
-        labelled("GROUP BY ", non_empty(F.concat_ws(", ", F.transform("group_by", sql_identifier)))),
-        F.concat(labelled("ORDER BY ", sql_identifier("order_column")), F.lit(" "), "order_direction"),
+def _category_conditions(wordings: Wordings, catalog: DataFrame) -> DataFrame:
+    """Each wording's ``conditions`` on the categories it names. A value that several columns list goes to the first."""
+    named = top_per_group(named_categories(wordings, catalog), [*WORDING_KEY, "category"], CATALOG_ORDER, 1)
+    return (
+        named.groupBy(*WORDING_KEY, *CATALOG_ORDER)
+        .agg(is_among("column_name", F.sort_array(F.collect_list("category"))).alias("condition"))
+        .groupBy(*WORDING_KEY)
+        .agg(in_order("condition").alias("conditions"))
     )
 
 
-def time_columns(catalog: DataFrame) -> DataFrame:
+def _time_columns(catalog: DataFrame) -> DataFrame:
     """Each dataset's first timestamp entry, on which year filters go."""
     first = F.min(F.struct("ordinal", "column_name"))["column_name"]
     return catalog.where(F.col("stype") == "timestamp").groupBy("dataset_name").agg(first.alias("time_column"))
 
 
+def _chosen_columns(wordings: Wordings, index: CatalogIndex, max_predicted: int, min_score: float) -> DataFrame:
+    entry = F.struct("relevance_rank", "column_name", "stype", "source", "score", "is_metric", "is_dimension")
+    is_explicit, score = F.col("source") == "explicit", F.col("score")
+    is_chosen = is_explicit | ((F.col("predicted_rank") <= max_predicted) & (score >= min_score))
+    weight = F.when(is_explicit, EXPLICIT_WEIGHT).otherwise(PREDICTED_WEIGHT)
+    choices = (
+        relevant_columns(wordings, index)
+        .groupBy(*WORDING_KEY)
+        .agg(
+            F.sort_array(F.collect_list(F.when(is_chosen, entry))).alias("chosen"),
+            (F.sum(weight * score) / F.sum(weight)).alias("confidence"),
+        )
+    )
+    return (
+        join_per_key(wordings.distinct, _time_columns(index.catalog), ["dataset_name"])
+        .join(choices, WORDING_KEY, "left")
+        .withColumns({"chosen": F.coalesce("chosen", F.array()), "confidence": F.coalesce("confidence", F.lit(0.0))})
+    )
+
+
 def translate(
-    wordings: Wordings, index: CatalogIndex, max_predicted: int = 5, min_score: float | None = None
+    wordings: Wordings,
+    index: CatalogIndex,
+    max_predicted: int = 5,
+    min_score: float | None = None,
+    refine: bool = False,
 ) -> DataFrame:
     """Each question once, with its intent, columns, confidence, explanations, ``CLAUSES`` and ``sql_text``.
 
     All mentioned columns are used, and the best ``max_predicted`` others that score at least ``min_score``.
-    Empty ``select_columns`` and ``measure_columns`` together stand for ``*``.
+    Empty ``select_columns`` and ``measure_columns`` together stand for ``*``. With ``refine``, a statement
+    also keeps only the categories that the question names, and every trend and ranking is ordered.
     """
-    entry = F.struct("relevance_rank", "column_name", "stype", "source", "score", "is_metric", "is_dimension")
-    ranked = F.sort_array(F.collect_list(entry)).alias("relevant")
-    lists = relevant_columns(wordings, index).groupBy(*WORDING_KEY).agg(ranked)
-    relevant = F.coalesce("relevant", F.array())
-    others = F.filter(relevant, lambda each: ~_is_explicit(each) & (each["score"] >= (min_score or 0.0)))
-    chosen = (
-        wordings.distinct.join(time_columns(index.catalog), "dataset_name", "left")
-        .join(lists, WORDING_KEY, "left")
-        .withColumns(
-            {
-                "chosen": F.concat(F.filter(relevant, _is_explicit), F.slice(others, 1, max_predicted)),
-                "confidence": _confidence(relevant),
-            }
-        )
-    )
+    plans, conditions = _with_clauses(_chosen_columns(wordings, index, max_predicted, min_score or 0.0)), []
+    if refine:
+        plans = _with_fallback_order(plans).join(_category_conditions(wordings, index.catalog), WORDING_KEY, "left")
+        conditions.append(F.col("conditions"))
     return wordings.for_each_question(
-        _with_clauses(chosen).select(
+        plans.select(
             *WORDING_KEY,
             "intent",
             _names(_is_explicit).alias("explicit_columns"),
@@ -137,29 +147,11 @@ def translate(
             "confidence",
             F.transform("chosen", _explanation).alias("explanations"),
             *CLAUSES,
-            _statement().alias("sql_text"),
+            statement(*conditions).alias("sql_text"),
         )
     )
 
 
-def check_statements(translations: DataFrame) -> int:
-    """Raise unless Spark accepts every ``sql_text``; return how many distinct shapes there were.
-
-    Each statement is reduced to its shape, with one stand-in for all quoted names and with lists cut
-    short. Any log has only a few dozen shapes, and Spark analyses each against a stub table.
-    """
-    shape = F.regexp_replace("sql_text", "(?:`[^`]*+`)++", "c")
-    shape = F.regexp_replace(shape, r"(, AVG\(c\) AS c, SUM\(c\) AS c)++", "$1")
-    shape = F.regexp_replace(shape, "(, c)++", "$1")
-    shapes = collect_at_most(translations.select(shape).distinct(), _MAX_STATEMENT_SHAPES, "statement shapes")
-    for (text,) in shapes:
-        try:
-            translations.sparkSession.sql(f"WITH c AS (SELECT NULL AS c) SELECT 1 FROM ({text})")
-        except AnalysisException as error:
-            raise ValueError(f"Malformed statement of the shape {text!r}") from error
-    return len(shapes)
-
-
 def summarize_log(translations: DataFrame, top: int = 5) -> DataFrame:
     """For each dataset and intent: its share of the questions, mean confidence and most predicted columns."""
     group = ["dataset_name", "intent"]

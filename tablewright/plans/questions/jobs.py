@@ -10,6 +10,7 @@ from tablewright.functions.text import lowered
 from tablewright.operators.catalog.entries import ENTRY_KEY
 from tablewright.operators.questions import answers, matching, phrases, terms, translation
 from tablewright.operators.questions.matching import CatalogIndex, Wordings
+from tablewright.operators.questions.statements import check_statements
 from tablewright.session import concurrently, materialize, union_all
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import STORED_DATASETS, read_as_stored, read_table
@@ -43,6 +44,12 @@ def _translations(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
     return translation.translate(_wordings(spark, data_dir), _index(spark, data_dir), **limits)
 
 
+def _store_checked(translations: DataFrame, outputs: OutputFolder) -> DataFrame:
+    stored = outputs.write_table("translations", translations.drop("question_text", *translation.CLAUSES))
+    check_statements(stored)
+    return stored
+
+
 def question_intent(spark: SparkSession, data_dir: str, extended: bool = False) -> DataFrame:
     """Classify each question by counting keywords. ``extended`` adds the intents anomaly and correlation."""
     keywords = phrases.EXTENDED_INTENT_KEYWORDS if extended else phrases.INTENT_KEYWORDS
@@ -108,10 +115,18 @@ def question_to_sql(
 ) -> DataFrame:
     """Translate each question into SQL with explanations and a confidence, store that, and check the statements."""
     translations = _translations(spark, data_dir, max_predicted=max_predicted, min_score=min_score)
-    outputs = OutputFolder.for_job(spark, "question_to_sql", output_dir)
-    stored = outputs.write_table("translations", translations.drop("question_text", *translation.CLAUSES))
-    translation.check_statements(stored)
-    return stored
+    return _store_checked(translations, OutputFolder.for_job(spark, "question_to_sql", output_dir))
+
+
+def question_to_refined_sql(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Translate each question into stricter SQL, store that, and check the statements.
+
+    Only whole words mention a column, named categories become ``IN`` filters, trends are ordered by time,
+    and a ranking without a metric word is ordered by its first numerical column.
+    """
+    index = CatalogIndex(_catalog(spark, data_dir), _stop_words(spark, data_dir), whole_words=True)
+    translations = translation.translate(_wordings(spark, data_dir), index, refine=True)
+    return _store_checked(translations, OutputFolder.for_job(spark, "question_to_refined_sql", output_dir))
 
 
 def question_sql_clauses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,12 +52,16 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tablewright-")
     if not context.getCheckpointDir():
@@ -72,8 +76,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def cluster_width(spark: SparkSession) -> int:
-    """How many tasks the session is set up to run for one stage."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks the session is set up to run for one stage. Spark's default of 200 suits no single machine."""
+    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    if _is_local(spark) and spark.conf.get(setting, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(setting)))
 
 
 def spread(scan: DataFrame, row_count: int | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators.catalog.entries import TableAnnotations
 from tablewright.operators.learning import dictionaries, features, metrics, splits
 from tablewright.operators.learning.features import FeatureSpace
 from tablewright.operators.learning.kernels import sum_over_rows
@@ -12,6 +13,7 @@ from tablewright.plans import census
 from tablewright.plans.features import jobs
 from tablewright.session import local_frame, session_settings
 from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.tables import read_table
 from tests.comparison import assert_same_rows, records
 
 
@@ -89,6 +91,15 @@ def test_the_feature_table_names_its_columns(spark, small_dir, tmp_path):
     assert [entry["column_name"] for entry in metadata["entries"]] == metadata["columns"]
 
 
+def test_list_features_can_follow_the_packed_ones(spark, small_dir):
+    customers, catalog = [read_table(spark, small_dir, name) for name in ("legacy_customers", "column_catalog")]
+    annotations = TableAnnotations.load(catalog, "legacy_customers", customers.columns)
+    table = dictionaries.feature_table(customers, "cust_id", annotations, ["multicategorical", "sequence_numerical"])
+    assert table.columns == ["cust_id", "numerical", "categorical", "targets", "tags", "bal_hist"]
+    expected = customers.selectExpr("cust_id", "tags", "array(double(var_2), double(debt)) AS numerical")
+    assert_same_rows(table, [row | {"categorical": [], "targets": []} for row in records(expected)])
+
+
 def test_an_annotated_split_has_no_null_categories(spark, small_dir):
     split = jobs.annotated_split(spark, small_dir, "test")
     people = census.read_people(spark, small_dir).where("split_name = 'test'").drop("split_name")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.questions import answers, phrases
 from tablewright.operators.questions.matching import CatalogIndex, Wordings
-from tablewright.operators.questions.translation import check_statements, translate
+from tablewright.operators.questions.statements import check_statements
+from tablewright.operators.questions.translation import translate
 from tablewright.operators.relational import joins
 from tablewright.plans import equivalent_sql
 from tablewright.plans.questions import jobs
@@ -19,7 +20,7 @@ from tests.comparison import assert_same_rows, records, run_sql
 # Name, semantic type, description, business meaning and categories of a made-up table's columns.
 ENTRIES = [
     ("serial", "categorical", "Receipt", None, None),
-    ("shop.kind", "categorical", "Outlet", "Demographic reach", ["Mall", "Corner shop"]),
+    ("shop.kind", "categorical", "Outlet", "Demographic reach", ["Mall", "Corner shop", "Jo's \\"]),
     ("net`; --", "numerical", "Revenue", "Drives bonus plans", None),
     ("booked", "timestamp", "Instant", None, None),
     ("clerk", "text_tokenized", "Seller", "Earns the bonus", None),
@@ -40,17 +41,23 @@ QUESTIONS = [
 
 
 @pytest.fixture(scope="module")
-def translator(spark):
-    catalog = local_frame(
+def catalog(spark):
+    return local_frame(
         spark,
         [("shops", ordinal, *entry) for ordinal, entry in enumerate(ENTRIES)],
         "dataset_name string, ordinal int, column_name string, stype string, description string, "
         "business_meaning string, categories array<string>",
     )
-    questions = [(number, "shops", text) for number, text in enumerate(QUESTIONS)]
-    ddl = "question_id bigint, dataset_name string, question_text string"
-    wordings = Wordings.of(local_frame(spark, questions, ddl))
-    index = CatalogIndex(catalog, ["the", "and"])
+
+
+def wordings_of(spark, texts):
+    questions = [(number, "shops", text) for number, text in enumerate(texts)]
+    return Wordings.of(local_frame(spark, questions, "question_id bigint, dataset_name string, question_text string"))
+
+
+@pytest.fixture(scope="module")
+def translator(spark, catalog):
+    wordings, index = wordings_of(spark, QUESTIONS), CatalogIndex(catalog, ["the", "and"])
     return lambda **limits: materialize(translate(wordings, index, **limits))
 
 
@@ -80,6 +87,20 @@ def test_predictions_can_be_limited(translator, limits, kept):
     assert {name for row in translator(**limits).collect() for name in row.predicted_columns} == kept
 
 
+def test_refined_statements_filter_on_named_categories_and_order(spark, catalog):
+    texts = ["Lowest takings of a small seller by shop kind", "Revenues trend", "Seller in mall or jo's", "Top net"]
+    index = CatalogIndex(catalog, ["of", "a"], whole_words=True)
+    refined = materialize(translate(wordings_of(spark, texts), index, refine=True))
+    ranking, trend, filtered, by_number = refined.sort("question_id").collect()
+    assert check_statements(refined)
+    assert ranking.explicit_columns == ["shop.kind", "clerk"] and "WHERE" not in ranking.sql_text
+    assert (trend.explicit_columns, trend.sql_text) == ([], "SELECT `booked`\nFROM `shops`\nORDER BY `booked` ASC")
+    assert by_number.sql_text.endswith("ORDER BY `net``; --` DESC")
+    rows = [(kind, 1, "x") for kind in ENTRIES[1][-1]]
+    local_frame(spark, rows, "`shop.kind` string, `net``; --` int, clerk string").createOrReplaceTempView("shops")
+    assert {row["shop.kind"] for row in spark.sql(filtered.sql_text).collect()} == {"Mall", "Jo's \\"}
+
+
 def test_malformed_statements_are_caught(translations):
     assert check_statements(translations) > 5
     with pytest.raises(ValueError, match="Malformed"):
