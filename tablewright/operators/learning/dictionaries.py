@@ -1,5 +1,6 @@
 """Category codes kept as tables, so that a column may have any number of distinct values."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from tablewright.operators.relational.joins import as_lookup, join_per_key, row_
 from tablewright.operators.relational.ordering import with_position, with_running_totals
 from tablewright.session import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def fill_unknown(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make null a category of its own in these columns, keeping their metadata."""
@@ -79,6 +82,15 @@ def category_counts(df: DataFrame, columns: Sequence[str], split: str) -> DataFr
     )
 
 
+def warn_unless_binary(counts: DataFrame, target: str) -> None:
+    """From ``category_counts``: warn unless training has two classes of the target, and of each class that it lacks."""
+    classes = counts.where(F.col("column_name") == target)
+    if (trained := classes.where(F.col("train_rows") > 0).count()) != 2:
+        logger.warning("%s should have 2 classes in training, but has %d", target, trained)
+    for name, rows in classes.where(F.col("train_rows") == 0).select("category", "row_count").toLocalIterator():
+        logger.warning("Class %r of %s has %d rows, but none in training", name, target, rows)
+
+
 def one_hot_long(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The non-zero cells of the one-hot matrix, copies of a row once. Features are numbered by ascending name."""
     features = {name: F.concat(F.lit(f"{name}_"), column(name).cast("string")) for name in columns}

@@ -118,6 +118,9 @@ class NonlinearModel(TaskModel):
 
     @classmethod
     def of(cls, space: FeatureSpace, target: Target, fitted: Model) -> "NonlinearModel":
+        if getattr(fitted, "hasSummary", False):
+            # The training summary holds the session, which can't always be sent to executors with the model.
+            fitted._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
         fitted.setPredictionCol("_prediction")
         if target.task_type != "regression":
             fitted.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_prediction")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.core import column, finite_or_null, stacked, strings
+from tablewright.operators.learning.splits import SUBSETS
 from tablewright.session import collect_at_most
 
 logger = logging.getLogger(__name__)
@@ -94,10 +95,9 @@ class Target:
     def decoded(self, code: Column) -> Column:
         return F.get(strings(self.classes), code.cast("int"))
 
-    def warn_of_class_problems(self, expected_classes: int | None = None) -> None:
-        expected = 2 if self.task_type == "binary" else expected_classes
-        if expected and len(self.train_classes) != expected:
-            logger.warning("%s should have %d classes in training, but has %s", self.name, expected, self.train_classes)
+    def warn_of_class_problems(self) -> None:
+        if self.task_type == "binary" and len(self.train_classes) != 2:
+            logger.warning("%s should have 2 classes in training, but has %s", self.name, self.train_classes)
         if self.task_type != "regression" and self.unseen_classes:
             logger.warning("%s has classes unseen in training (class: rows): %s", self.name, self.unseen_classes)
 
@@ -108,7 +108,8 @@ def fit_targets(df: DataFrame, tasks: Sequence[Task]) -> list[Target]:
         task.name: F.when(task.label().isNotNull(), "value") if task.task_type == "regression" else task.label()
         for task in tasks
     }
-    subset = F.col("subset") if "subset" in df.columns else F.lit("train").alias("subset")
+    named = F.col("subset") if "subset" in df.columns else F.lit("train")
+    subset = F.when(named.isin(*SUBSETS), named).otherwise("other").alias("subset")
     tally = df.select(stacked(labels, "task", "label"), subset).dropna().groupBy("task", "label", "subset").count()
     counts = {task.name: {} for task in tasks}
     for name, label, part, rows in collect_at_most(tally, MAX_LABEL_COUNTS, "classes to learn"):

@@ -64,12 +64,12 @@ def infer_schema(df: DataFrame, detect_datetimes: bool = False, whole_words: boo
         lambda: materialize(as_text_values(df, columns_of_type(df, T.StringType)).dropna().distinct()),
         lambda: first_values(df, [name for name, kind in kinds.items() if kind != "unknown"], df.columns[0]),
     )
-    stored = local_frame(
-        df.sparkSession,
-        [(field.name, at, field.dataType.simpleString(), kinds[field.name], examples.get(field.name))
-         for at, field in enumerate(df.schema, 1)],
-        "column_name string, ordinal int, data_type string, kind string, examples array<string>",
-    )
+    fields = [
+        (field.name, ordinal, field.dataType.simpleString(), kinds[field.name], examples.get(field.name))
+        for ordinal, field in enumerate(df.schema, 1)
+    ]
+    ddl = "column_name string, ordinal int, data_type string, kind string, examples array<string>"
+    stored = local_frame(df.sparkSession, fields, ddl)
     distinct = F.coalesce("count", F.lit(0))
     is_categorical = (F.col("kind") == "text") & (ratio(distinct, F.col("row_count")) < MAX_CATEGORICAL_SHARE)
     typed = materialize(
@@ -77,6 +77,7 @@ def infer_schema(df: DataFrame, detect_datetimes: bool = False, whole_words: boo
         .join(texts.groupBy("column_name").count(), "column_name", "left")
         .withColumn("semantic_type", F.when(is_categorical, "categorical").otherwise(F.col("kind")))
     )
+    # The broadcast side has at most one row for each column.
     categories = (
         texts.join(F.broadcast(typed.where(is_categorical).select("column_name")), "column_name")
         .groupBy("column_name")

@@ -120,6 +120,7 @@ def with_answer_sizes(planned: DataFrame, sets: DataFrame) -> DataFrame:
     is_single = (F.size("group_by") == 0) & (F.size("measure_columns") > 0)
     size = F.when(is_single, 1).otherwise(F.coalesce("_rows", F.lit(0)))
     matches = (F.col(_SET) == F.col("_set")) & F.col("year_offset").eqNullSafe(F.col("_year"))
+    # At most three rows for each answer set, of which there are no more than _MAX_ANSWER_SETS.
     sized = planned.join(F.broadcast(sizes), matches, "left")
     return sized.select(*planned.columns, F.when(F.col(_SET).isNotNull(), size).alias("answer_rows"))
 

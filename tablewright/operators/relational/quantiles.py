@@ -84,7 +84,10 @@ def _count_off(df: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, Fr
 
     walks = {name: sorted(tally) for name, tally in tallies.items()}
     passed = {name: list(accumulate(tallies[name][step] for step in walk)) for name, walk in walks.items()}
-    return {each: walks[each.name][bisect_right(passed[each.name], each.rank)][1] for each in brackets}
+    found = {each: walks[each.name][bisect_right(passed[each.name], each.rank)] for each in brackets}
+    if any(zone % 2 == 0 for zone, _ in found.values()):
+        raise RuntimeError("A rank fell outside its bracket: the rows changed between two scans")
+    return {bracket: value for bracket, (_, value) in found.items()}
 
 
 def order_statistics(

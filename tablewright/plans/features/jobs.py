@@ -7,10 +7,8 @@ from tablewright.functions.derive import flag
 from tablewright.functions.draws import DEFAULT_SEED
 from tablewright.operators.catalog.entries import TableAnnotations
 from tablewright.operators.learning import dictionaries, splits
-from tablewright.operators.learning.targets import Task, fit_targets
 from tablewright.operators.relational.ordering import with_position
 from tablewright.plans import census
-from tablewright.session import concurrently
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import CENSUS_CATEGORICAL, CENSUS_TARGET, read_as_stored, read_table, read_transactions
 
@@ -69,12 +67,8 @@ def minibatch_assignment(
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and codes of every category and class. Warns of target classes that training can't learn."""
     people = census.read_people(spark, data_dir)
-    index, (target,) = concurrently(
-        spark,
-        lambda: dictionaries.category_counts(people, [*CENSUS_CATEGORICAL, CENSUS_TARGET], "split_name"),
-        lambda: fit_targets(people.withColumnRenamed("split_name", "subset"), [Task(CENSUS_TARGET, "categorical")]),
-    )
-    target.warn_of_class_problems(expected_classes=2)
+    index = dictionaries.category_counts(people, [*CENSUS_CATEGORICAL, CENSUS_TARGET], "split_name")
+    dictionaries.warn_unless_binary(index, CENSUS_TARGET)
     return index
 
 

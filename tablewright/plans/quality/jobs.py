@@ -69,18 +69,16 @@ def quality_row_quarantine(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def numeric_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The ages, incomes and amounts beyond their quartile fences. Also stores the transactions with income capped."""
-    measures = ["customer_age_years", "income_annual_usd", "transaction_amount_usd"]
+    """The ages, incomes and amounts beyond their quartile fences.
+
+    Also stores the transactions with income capped, and with the income as declared in a column of its own.
+    """
+    income, declared = "income_annual_usd", "income_declared_usd"
     transactions = read_table(spark, data_dir, "customer_transactions").distinct()
-    capped = transactions.withColumn("income_annual_usd", cap(F.col("income_annual_usd"), INCOME_CAP_USD))
-    outputs = OutputFolder.for_job(spark, "numeric_outliers", output_dir)
-    values = read_transactions(spark, data_dir, *measures)
-    found, _ = concurrently(
-        spark,
-        lambda: outliers.outside_fences(materialize(values), "transaction_id", measures),
-        lambda: outputs.write_table("capped_transactions", capped),
-    )
-    return found
+    capped = transactions.withColumns({declared: F.col(income), income: cap(F.col(income), INCOME_CAP_USD)})
+    stored = OutputFolder.for_job(spark, "numeric_outliers", output_dir).write_table("capped_transactions", capped)
+    measures = ["customer_age_years", income, "transaction_amount_usd"]
+    return outliers.outside_fences(stored.withColumn(income, F.col(declared)), "transaction_id", measures)
 
 
 def outcome_bias_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,9 @@ _ROWS_WORTH_A_TASK = 20_000
 def build_session(master: str | None = None, settings: dict[str, Any] | None = None) -> SparkSession:
     """A session with the library's defaults. Jobs also run on any session the caller already has."""
     builder = SparkSession.builder.appName("tablewright").config(map=SESSION_DEFAULTS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark.conf.set("spark.sql.shuffle.partitions", cluster_width(spark))
+    return spark
 
 
 @contextmanager

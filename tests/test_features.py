@@ -84,6 +84,12 @@ def test_stored_codes_encode_later_rows(spark, tmp_path, monkeypatch, broadcast_
     assert_same_rows(dictionaries.with_codes(later, ["x", "y"], codes), expected)
 
 
+def test_classes_that_training_cannot_learn_are_warned_of(spark, caplog):
+    table = local_frame(spark, [("train", 0), ("test", 7), ("val", 7)], "split string, y int")
+    dictionaries.warn_unless_binary(dictionaries.category_counts(table, ["y"], "split"), "y")
+    assert "but has 1" in caplog.text and "Class '7' of y has 2 rows" in caplog.text
+
+
 def test_the_feature_table_names_its_columns(spark, small_dir, tmp_path):
     jobs.annotated_feature_table(spark, small_dir, tmp_path)
     metadata = OutputFolder(spark, tmp_path).read_table("features").schema["numerical"].metadata

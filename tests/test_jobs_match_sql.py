@@ -1,4 +1,6 @@
-"""Every job that SQL can state returns what that SQL does, by a plan that can scale."""
+"""Every batch job that SQL can state returns what that SQL does, by a plan that can scale."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,9 +10,22 @@ from tests.comparison import assert_same_rows, run_sql
 STATED_JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(name) and not name.startswith("stream_")}
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, awkward_dir):
+    """The selected jobs' rows and plans. On tables this small a job keeps one core busy, so several run at once."""
+
+    def run(name):
+        result = STATED_JOBS[name](spark, awkward_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql(spark, awkward_dir, name):
-    result = STATED_JOBS[name](spark, awkward_dir)
-    assert_same_rows(result, run_sql(equivalent_sql(name), awkward_dir))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def test_job_matches_its_sql(runs, awkward_dir, name):
+    rows, plan = runs[name].result()
+    assert_same_rows(rows, run_sql(equivalent_sql(name), awkward_dir))
     assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]

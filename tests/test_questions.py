@@ -107,6 +107,19 @@ def test_malformed_statements_are_caught(translations):
         check_statements(translations.withColumn("sql_text", F.regexp_replace("sql_text", "``", "`")))
 
 
+def test_everyday_questions_get_their_intents(spark):
+    expected = {
+        "Show me the average income by customer segment": "aggregation",
+        "Which customers had the highest income last year?": "ranking",
+        "Compare Q1 vs Q2 performance metrics": "comparison",
+        "What's the trend in income over time?": "trend",
+        "Revenue analysis by product category": "segmentation",
+        "Customer analysis by region": "filtering",
+    }
+    found = {row.text: row.intent for row in wordings_of(spark, expected).distinct.collect()}
+    assert found == {text.lower(): intent for text, intent in expected.items()}
+
+
 def test_extended_keywords_tell_anomalies_from_trends(spark):
     text = F.lit("find customers with unusual income patterns")
     keywords = phrases.INTENT_KEYWORDS, phrases.EXTENDED_INTENT_KEYWORDS

@@ -4,6 +4,7 @@ import logging
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tablewright.operators.learning.fairness import fit_with_parity, parity_report
@@ -137,6 +138,12 @@ def test_each_family_learns_and_reloads(spark, toy, tmp_path, family, task):
     assert_same_rows(load_model(spark, str(tmp_path / "model")).predict(rows), records(model.predict(rows)))
 
 
+def test_a_forest_scores_in_a_session_that_has_made_observations(toy):
+    rows, space, targets = toy
+    rows.observe(Observation(), F.count("*")).count()
+    assert len(fit_model(rows, space, targets[0], "forest").predict(rows).collect()) == 1200
+
+
 def test_annotated_model(spark, medium_dir, tmp_path):
     test = jobs.annotated_model_run(spark, medium_dir, tmp_path).toPandas()
     labelled = test.dropna(subset="label")
