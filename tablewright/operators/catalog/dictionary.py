@@ -99,6 +99,11 @@ def dictionary_sections(
     return sections.union(dictionary.where(F.col("position") == 1).select("dataset_name", F.lit(0), heading))
 
 
+def whole_documents(sections: DataFrame) -> DataFrame:
+    """Each dataset's sections as one ``document``."""
+    return sections.groupBy("dataset_name").agg(F.array_join(in_order("text", ["position"]), "\n").alias("document"))
+
+
 def nested_dictionaries(dictionary: DataFrame, exported_at: datetime) -> DataFrame:
     """Each dataset's dictionary as one nested record."""
     valid_range = F.array(finite_or_null(F.col("valid_min")), finite_or_null(F.col("valid_max")))

@@ -70,11 +70,11 @@ def _fit_numeric(df: DataFrame, names: Sequence[str]) -> tuple[int, list[Numeric
     ]
 
 
-def _fit_categorical(df: DataFrame, names: Sequence[str], pool_rare: bool) -> list[CategoricalFeature]:
+def _fit_categorical(df: DataFrame, names: Sequence[str], most_common: int | None) -> list[CategoricalFeature]:
     cells = df.select(stacked({name: column(name) for name in names}, "name", "value")).dropna()
     counts = cells.groupBy("name", "value").count()
-    if pool_rare and names:
-        counts = top_per_group(counts, ["name"], [F.desc("count"), "value"], min(MAX_INDICATORS // len(names), 999))
+    if most_common is not None:
+        counts = top_per_group(counts, ["name"], [F.desc("count"), "value"], most_common)
     found = sorted(collect_at_most(counts, MAX_INDICATORS, "categories for a dense encoding"))
     own_rows = {name: [row for row in found if row["name"] == name] for name in names}
     return [
@@ -93,15 +93,15 @@ class FeatureSpace:
 
     @classmethod
     def fit(
-        cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], pool_rare: bool = False
+        cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], most_common: int | None = None
     ) -> "FeatureSpace":
         """Take the statistics of all rows.
 
-        More than ``MAX_INDICATORS`` categories are an error, unless ``pool_rare`` lets the rarest
-        values of a very wide column share the encoding of an unseen value, which suits models.
+        More than ``MAX_INDICATORS`` categories are an error. For a model, ``most_common`` gives only that
+        many values of each column an indicator, and rows with a rarer one are encoded as if it were unseen.
         """
         (row_count, numbers), categories = concurrently(
-            df.sparkSession, lambda: _fit_numeric(df, numeric), lambda: _fit_categorical(df, categorical, pool_rare)
+            df.sparkSession, lambda: _fit_numeric(df, numeric), lambda: _fit_categorical(df, categorical, most_common)
         )
         return cls(row_count, numbers, categories)
 

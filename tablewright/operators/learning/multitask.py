@@ -23,6 +23,9 @@ from tablewright.session import local_frame, materialize, spread
 
 logger = logging.getLogger(__name__)
 
+# A Hessian grows with the square of the width. Wider spaces are for the single-task models.
+MAX_WIDTH = 1024
+
 _HISTORY = (
     "epoch_no int, task_name string, train_rows bigint, val_rows bigint, train_loss double, val_loss double, "
     "total_train_loss double, total_val_loss double"
@@ -175,6 +178,8 @@ class MultiTaskModel:
 
         A null label takes a row out of that task only.
         """
+        if space.width > MAX_WIDTH:
+            raise ValueError(f"A multi-task model takes at most {MAX_WIDTH} features, not {space.width}")
         labels = F.array(*[target.encoded() for target in targets], (F.col("subset") == "train").cast("double"))
         used = df.where(F.col("subset").isin("train", "val"))
         packed = used.select(*map(column, space.columns), once(labels).alias("_labels"))

@@ -109,24 +109,40 @@ def dataset_from_requirements(
 
 
 def data_dictionary_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, formats: tuple[str, ...] = ("json", "markdown")
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    formats: tuple[str, ...] = ("json", "markdown"),
+    separate_files: bool = False,
 ) -> DataFrame:
-    """Build every dataset's data dictionary, and export it in any of the formats json, markdown and html."""
-    outputs = OutputFolder.for_job(spark, "data_dictionary_export", output_dir)
-    exported_at = datetime.now(UTC)
+    """Build every dataset's data dictionary, and export it in any of the formats json, markdown and html.
+
+    Each format has one document for each dataset: a line of JSON, or a table row with the text. With
+    ``separate_files`` each document is a file of its own, which suits a catalog of modest size.
+    """
     layouts = {"markdown": dictionary.markdown_section, "html": dictionary.html_section}
     if unknown := set(formats) - {"json", *layouts}:
         raise ValueError(f"Unknown formats: {sorted(unknown)}")
+    outputs, exported_at = OutputFolder.for_job(spark, "data_dictionary_export", output_dir), datetime.now(UTC)
     entries = materialize(dictionary.data_dictionary(_entries(spark, data_dir), _datasets(spark, data_dir)))
 
-    def export(kind: str) -> None:
-        if kind == "json":
-            outputs.write_json(kind, dictionary.nested_dictionaries(entries, exported_at))
+    def export_json() -> None:
+        nested = dictionary.nested_dictionaries(entries, exported_at)
+        if separate_files:
+            text = F.to_json(F.struct(*nested.columns), {"ignoreNullFields": "false", "pretty": "true"})
+            whole = nested.select("dataset_info.name", F.lit(0).alias("position"), text.alias("text"))
+            outputs.write_documents("json", whole, "name")
         else:
-            sections = dictionary.dictionary_sections(entries, exported_at, layouts[kind])
+            outputs.write_json("json", nested)
+
+    def export_text(kind: str) -> None:
+        sections = dictionary.dictionary_sections(entries, exported_at, layouts[kind])
+        if separate_files:
             outputs.write_documents(kind, sections, "dataset_name")
+        else:
+            outputs.write_table(kind, dictionary.whole_documents(sections))
 
-    concurrently(spark, *[partial(export, kind) for kind in formats])
+    concurrently(spark, *[export_json if kind == "json" else partial(export_text, kind) for kind in set(formats)])
     return entries
 
 

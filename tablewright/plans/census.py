@@ -16,6 +16,7 @@ EDUCATION_NUMBER = "n_feature_2"
 CAPITAL_GAIN = "n_feature_3"
 CAPITAL_LOSS = "n_feature_4"
 
+MODEL_CATEGORIES = 100
 SENIOR_AGE = 50
 DEGREE_EDUCATION_NUMBER = 13
 
@@ -73,8 +74,14 @@ def read_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "census_people")
 
 
-def fit_space(people: DataFrame, pool_rare: bool = False) -> FeatureSpace:
-    return FeatureSpace.fit(people, CENSUS_NUMERIC, CENSUS_CATEGORICAL, pool_rare)
+def fit_space(people: DataFrame) -> FeatureSpace:
+    """With an indicator for every category."""
+    return FeatureSpace.fit(people, CENSUS_NUMERIC, CENSUS_CATEGORICAL)
+
+
+def fit_model_space(people: DataFrame) -> FeatureSpace:
+    """Of bounded width, however many misspelt categories there are."""
+    return FeatureSpace.fit(people, CENSUS_NUMERIC, CENSUS_CATEGORICAL, MODEL_CATEGORIES)
 
 
 def has_income_label() -> Column:

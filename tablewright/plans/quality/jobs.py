@@ -13,14 +13,7 @@ from tablewright.plans.census import has_income_label
 from tablewright.session import concurrently, materialize, union_all
 from tablewright.sources.census_lines import FIELDS, parse_lines
 from tablewright.sources.outputs import OutputFolder
-from tablewright.sources.tables import (
-    CENSUS_SENSITIVE,
-    CENSUS_TARGET,
-    STORED_DATASETS,
-    read_as_stored,
-    read_table,
-    read_transactions,
-)
+from tablewright.sources.tables import CENSUS_SENSITIVE, CENSUS_TARGET, STORED_DATASETS, read_as_stored, read_table
 
 INCOME_CAP_USD = 500_000
 

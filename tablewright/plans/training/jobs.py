@@ -177,7 +177,7 @@ def annotated_model_run(
     rows = annotations.attach(people).withColumn("subset", F.col("split_name"))
     space, (target,) = concurrently(
         spark,
-        lambda: FeatureSpace.fit(subset(rows, "train"), numeric, categorical, pool_rare=True),
+        lambda: FeatureSpace.fit(subset(rows, "train"), numeric, categorical, census.MODEL_CATEGORIES),
         lambda: fit_targets(rows, [Task(target_columns[0], "categorical")]),
     )
     if not target.rows("train"):
@@ -279,7 +279,7 @@ def fairness_constrained_training(
     train = people.where(F.col("split_name") == "train")
     space, (target,) = concurrently(
         spark,
-        lambda: census.fit_space(train, pool_rare=True),
+        lambda: census.fit_model_space(train),
         lambda: fit_targets(train, [census.INCOME_TASK]),
     )
     fair = fit_with_parity(train, space, target, CENSUS_SENSITIVE, tolerance)

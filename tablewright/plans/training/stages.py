@@ -80,7 +80,7 @@ def prepare(outputs: OutputFolder) -> bool:
     def work() -> None:
         annotations = TableAnnotations.load(outputs.read_table("validated_metadata"), "census_people", FIELDS)
         lines = fill_unknown(annotations.attach(outputs.read_table("valid_lines")), CENSUS_CATEGORICAL)
-        space = census.fit_space(lines, pool_rare=True)
+        space = census.fit_model_space(lines)
         outputs.write_record("column_transformations", space.to_record())
         outputs.write_table("processed_data", space.with_sparse_input(lines, MODEL_INPUT))
 

@@ -23,7 +23,7 @@ def split_and_fit(
         rows = with_ordered_subset(people, key, shares)
         return rows, fit_targets(rows, tasks)
 
-    (rows, targets), space = concurrently(people.sparkSession, split, lambda: census.fit_space(people, pool_rare=True))
+    (rows, targets), space = concurrently(people.sparkSession, split, lambda: census.fit_model_space(people))
     return rows, space, targets
 
 
@@ -42,7 +42,7 @@ def fit_income_model(people: DataFrame, family: str = "linear") -> TaskModel:
     train = people.where((F.col("split_name") == "train") & census.has_income_label())
     space, (target,) = concurrently(
         people.sparkSession,
-        lambda: census.fit_space(train, pool_rare=True),
+        lambda: census.fit_model_space(train),
         lambda: fit_targets(train, [census.INCOME_TASK]),
     )
     return fit_model(train, space, target, family)

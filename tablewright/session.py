@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -27,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _ROWS_WORTH_A_TASK = 20_000
 
 
@@ -34,7 +37,8 @@ def build_session(master: str | None = None, settings: dict[str, Any] | None = N
     """A session with the library's defaults. Jobs also run on any session the caller already has."""
     builder = SparkSession.builder.appName("tablewright").config(map=SESSION_DEFAULTS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    spark.conf.set("spark.sql.shuffle.partitions", cluster_width(spark))
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, cluster_width(spark))
     return spark
 
 
@@ -66,7 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tablewright-")
-    if not context.getCheckpointDir():
+    if urlparse(folder).path.rstrip("/") + "/" not in f"{context.getCheckpointDir()}/":
         context.setCheckpointDir(folder)
     return folder
 
@@ -79,10 +83,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def cluster_width(spark: SparkSession) -> int:
     """How many tasks the session is set up to run for one stage. Spark's default of 200 suits no single machine."""
-    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
-    if _is_local(spark) and spark.conf.get(setting, None) is None:
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         return cores
-    return max(cores, int(spark.conf.get(setting)))
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def spread(scan: DataFrame, row_count: int | None = None) -> DataFrame:

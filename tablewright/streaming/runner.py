@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.session import cluster_width, session_settings
+from tablewright.session import SHUFFLE_PARTITIONS, cluster_width, session_settings
 from tablewright.sources.outputs import OutputFolder, escape_glob
 from tablewright.sources.tables import SCHEMAS, table_path
 from tablewright.streaming.sinks import UpsertTable
@@ -34,7 +34,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def catch_up(writer: DataStreamWriter, folder: OutputFolder) -> None:
     """Process all that has arrived, then stop. The next run on the same folder goes on from there."""
     settings = {key: folder.spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
-    settings["spark.sql.shuffle.partitions"] = str(cluster_width(folder.spark))
+    settings[SHUFFLE_PARTITIONS] = str(cluster_width(folder.spark))
     with session_settings(folder.spark, settings):
         query = writer.option("checkpointLocation", f"{folder.root}/checkpoint").trigger(availableNow=True).start()
     try:

@@ -84,18 +84,24 @@ def test_migration_rules_apply_in_order_and_skip_absent_columns(spark):
 
 
 def test_dictionaries_are_exported_in_column_order(spark, awkward_dir, tmp_path):
-    entries = records(jobs.data_dictionary_export(spark, awkward_dir, tmp_path, ("json", "markdown", "html")))
+    entries = records(jobs.data_dictionary_export(spark, awkward_dir, tmp_path))
     census = sorted((row for row in entries if row["dataset_name"] == "census_people"), key=lambda row: row["position"])
     documents = {document["dataset_info"]["name"]: document for document in json_lines(tmp_path / "json")}
     assert set(documents) == {row["dataset_name"] for row in entries}
     columns = documents["census_people"]["columns"]
     assert [column["name"] for column in columns] == [row["column_name"] for row in census]
     assert {"constraints", "quality", "governance"} < set(columns[0])
-    (markdown,) = [path.read_text() for path in tmp_path.glob("markdown/*/document=census_people/part-*")]
+    markdown = dict(OutputFolder(spark, tmp_path).read_table("markdown").collect())["census_people"]
     assert markdown.startswith("# Data dictionary: census_people") and "**Exported**" in markdown
-    assert markdown.endswith("\n".join(row["markdown"] for row in census) + "\n")
-    pages = [path.read_text() for path in tmp_path.glob("html/*/document=*/part-*")]
-    assert len(pages) == len(documents) and any("100% &lt;odd&gt;" in page for page in pages)
+    assert markdown.endswith("\n".join(row["markdown"] for row in census))
+
+
+def test_dictionaries_can_be_files_of_their_own(spark, awkward_dir, tmp_path):
+    entries = jobs.data_dictionary_export(spark, awkward_dir, tmp_path, ("json", "html"), separate_files=True)
+    documents, pages = [[path.read_text() for path in tmp_path.glob(f"{kind}/*/*/part-*")] for kind in ("json", "html")]
+    names = {row["dataset_name"] for row in records(entries)}
+    assert sorted(json.loads(text)["dataset_info"]["name"] for text in documents) == sorted(names)
+    assert len(pages) == len(names) and any("100% &lt;odd&gt;" in page for page in pages)
 
 
 def test_requirements_become_a_checked_dataset(spark, small_dir, tmp_path):

@@ -130,7 +130,7 @@ def test_too_many_categories_are_refused_or_pooled(spark, monkeypatch):
     table = spark.range(20).selectExpr("string(least(id, 9)) AS kind")
     with pytest.raises(ValueError, match="categories"):
         FeatureSpace.fit(table, [], ["kind"])
-    assert FeatureSpace.fit(table, [], ["kind"], pool_rare=True).names == ["kind_0", "kind_1", "kind_9"]
+    assert FeatureSpace.fit(table, [], ["kind"], most_common=3).names == ["kind_0", "kind_1", "kind_9"]
 
 
 def test_partial_sums_of_many_tasks_are_merged_in_a_tree(spark):
