@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tablewright.functions.core import column, finite_or_null, number_columns, stacked, strings, total_or_zero
+from tablewright.functions.core import column, finite_or_null, number_columns, stacked, strings
 from tablewright.operators.relational.ordering import top_per_group
 from tablewright.operators.relational.quantiles import exact_quantiles
 from tablewright.session import gather, local_frame, materialize
@@ -88,26 +88,25 @@ def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def list_profile(df: DataFrame, name: str, stype: str) -> DataFrame:
-    """One row for a list column: its lengths, and the moments of its numbers or the count of its labels."""
-    values = column(name)
-    elements = df.select(F.array_size(values).alias("length"), F.posexplode_outer(values).alias("index", "element"))
-    length, absent = F.col("length"), F.lit(None)
+    """One row for a list column: its lengths, and the moments of its numbers or the count of its labels.
+
+    A null or empty list explodes to exactly one row, so one scan counts both the lists and their elements.
+    """
+    values, length, element = column(name), F.col("length"), F.col("element")
+    elements = df.select(F.array_size(values).alias("length"), F.explode_outer(values).alias("element"))
+    distinct = mean = deviation = F.lit(None)
     if isinstance(elements.schema["element"].dataType, NumericType):
-        usable = finite_or_null(F.col("element").cast("double"))
-        groups, count = elements.withColumn("rows", F.lit(1)), F.count(usable)
-        distinct, mean, deviation = absent, F.avg(usable), F.stddev_pop(usable)
+        element = finite_or_null(element.cast("double"))
+        mean, deviation = F.avg(element), F.stddev_pop(element)
     else:
-        lone_length = F.when(F.col("index").isNull(), length).otherwise(-1).alias("kind")
-        groups = elements.groupBy("element", lone_length).agg(F.count("*").alias("rows"), F.max(length).alias("length"))
-        count = total_or_zero(F.when(F.col("element").isNotNull(), F.col("rows")))
-        distinct, mean, deviation = F.count("element"), absent, absent
-    return groups.agg(
+        distinct = F.count_distinct(element)
+    return elements.agg(
         F.lit(name).alias("column_name"),
         F.lit(stype).alias("stype"),
-        total_or_zero(F.when(length.isNull(), F.col("rows"))).alias("null_rows"),
-        total_or_zero(F.when(length == 0, F.col("rows"))).alias("empty_rows"),
+        F.count_if(length.isNull()).alias("null_rows"),
+        F.count_if(length == 0).alias("empty_rows"),
         F.max(length).alias("max_length"),
-        count.alias("element_count"),
+        F.count(element).alias("element_count"),
         distinct.cast("bigint").alias("distinct_count"),
         mean.cast("double").alias("mean_value"),
         deviation.cast("double").alias("std_value"),

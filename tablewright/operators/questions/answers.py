@@ -6,28 +6,32 @@ group by the same columns differ only in the measures, year and order they pick,
 of its stored set. The number of sets depends on the table's columns, not on the length of the log.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from tablewright.functions.core import column, columns_of_type, literal, number_columns, ratio, strings
+from tablewright.functions.core import column, columns_of_type, names_where, number_columns, ratio, strings
 from tablewright.functions.text import labelled
 from tablewright.session import collect_at_most, union_all
 from tablewright.sources.outputs import OutputFolder
 
 QUESTIONS_NAME = "answered_questions"
-ROWS_SET = "rows"
 
+_SET, _YEAR = "answer_set", "answer_year"
+_UNGROUPED, _BY_KEY, _ANY_YEAR = "rows", "by key", "any"
 _MAX_ANSWER_SETS = 100_000
 _SETS_PER_SCAN = 32
-_SET, _YEAR = "answer_set", "answer_year_offset"
+
+
+def _grouping_name(columns: Column) -> Column:
+    return labelled("by ", F.to_json(F.sort_array(columns)))
 
 
 def plan_answers(translations: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Add each statement's ``status`` and, if the table can answer it, its ``answer_set``.
+    """Add each statement's ``status`` and, if the table can answer it, where in the answer sets that answer lies.
 
     Rows that share ``key`` are copies, so every grouping that includes the key has the same groups.
     """
@@ -44,108 +48,99 @@ def plan_answers(translations: DataFrame, table: DataFrame, key: str) -> DataFra
         .otherwise("answered")
     )
     answer_set = (
-        F.when(F.size("group_by") + F.size("measure_columns") == 0, ROWS_SET)
-        .when(F.array_contains("group_by", key), "by_key")
-        .otherwise(F.concat(F.lit("by_"), F.md5(F.to_json(F.sort_array("group_by")))))
+        F.when(F.size("group_by") + F.size("measure_columns") == 0, _UNGROUPED)
+        .when(F.array_contains("group_by", key), _BY_KEY)
+        .otherwise(_grouping_name(F.col("group_by")))
     )
     totals = F.transform("measure_columns", lambda name: F.array(labelled("avg_", name), labelled("total_", name)))
     selected = F.concat("select_columns", F.flatten(totals))
-    answer_columns = F.when(F.size(selected) > 0, selected).otherwise(strings(table.columns))
-    planned = translations.withColumns({"status": status, "answer_columns": answer_columns})
-    return planned.withColumn(_SET, F.when(F.col("status") == "answered", answer_set))
-
-
-def _totals(measures: Sequence[str], total, count) -> list[Column]:
-    figures = []
-    for name in measures:
-        figures += [ratio(total(name), count(name)).alias(f"avg_{name}"), total(name).alias(f"total_{name}")]
-    return figures
-
-
-def _grouped_sets(rows: DataFrame, groupings: dict[tuple[str, ...], str], measures: Sequence[str]) -> DataFrame:
-    """Several groupings from one scan. Rows are first rolled up to the finest grain that any of them needs."""
-    grain = sorted({name for grouping in groupings for name in grouping} | {_YEAR})
-    partials = [F.sum(column(name)).alias(f"total_{name}") for name in measures]
-    partials += [F.count(column(name)).alias(f"count_{name}") for name in measures]
-    finest = rows.groupBy(*map(column, grain)).agg(F.count("*"), *partials)
-    omitted = {"".join("01"[name not in grouping] for name in grain): label for grouping, label in groupings.items()}
-    pattern = F.concat_ws("", *[F.grouping(column(name)).cast("string") for name in grain])
-    label = literal(omitted, "map<string,string>")[pattern]
-    totals = _totals(measures, lambda name: F.sum(column(f"total_{name}")), lambda name: F.sum(column(f"count_{name}")))
-    return (
-        finest.groupingSets([list(map(column, grouping)) for grouping in groupings], *map(column, grain))
-        .agg(label.alias(_SET), F.grouping(_YEAR).alias("_all_years"), *totals)
-        .where((F.col("_all_years") == 1) | F.col(_YEAR).isNotNull())
-        .drop("_all_years")
+    return translations.withColumn("status", status).withColumns(
+        {
+            _SET: F.when(F.col("status") == "answered", answer_set),
+            _YEAR: F.coalesce(F.col("year_offset").cast("string"), F.lit(_ANY_YEAR)),
+            "answer_columns": F.when(F.size(selected) > 0, selected).otherwise(strings(table.columns)),
+        }
     )
 
 
-def answer_sets(planned: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows of every answer set that the planned statements about one table need."""
-    wanted = planned.where(F.col(_SET).isNotNull()).select(_SET, F.sort_array("group_by"), "year_column").distinct()
-    shapes = collect_at_most(wanted, _MAX_ANSWER_SETS, "ways to group one table")
-    asked = planned.where(F.col(_SET).isNotNull()).select(F.explode("measure_columns")).distinct()
-    measures = sorted(name for (name,) in asked.collect())
-    year_column = next((name for *_, name in shapes if name is not None), None)
+def _by_year(table: DataFrame, year_column: str | None, asked_years: set[str]) -> DataFrame:
+    """Each row once for each of the asked year filters that it passes, having no filter being one of them."""
     offset = F.lit(None) if year_column is None else F.year(column(year_column)) - F.year(F.current_date())
-    rows = table.withColumn(_YEAR, F.when(offset.isin(0, -1), offset).cast("int"))
+    passed = F.explode(F.array(F.lit(_ANY_YEAR), offset.cast("string")))
+    return table.withColumn(_YEAR, passed).where(F.col(_YEAR).isin(asked_years))
 
-    parts = [rows.where(F.lit(any(label == ROWS_SET for label, *_ in shapes))).withColumn(_SET, F.lit(ROWS_SET))]
-    if with_key := sorted({name for _, grouping, _ in shapes if key in grouping for name in grouping}):
-        totals = _totals(measures, lambda name: F.sum(column(name)), lambda name: F.count(column(name)))
-        parts.append(rows.groupBy(_YEAR, *map(column, with_key)).agg(F.lit("by_key").alias(_SET), *totals))
-    groupings = {
-        (*grouping, *([_YEAR] if year is not None else [])): label
-        for label, grouping, year in shapes
-        if label != ROWS_SET and key not in grouping
-    }
-    parts += [_grouped_sets(rows, dict(some), measures) for some in batched(sorted(groupings.items()), _SETS_PER_SCAN)]
-    return union_all(parts)
 
+def _rolled_up(rows: DataFrame, grain: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The sums and counts from which any coarser grouping's totals and means follow."""
+    sums = [F.sum(column(name)).alias(f"total_{name}") for name in measures]
+    counts = [F.count(column(name)).alias(f"count_{name}") for name in measures]
+    return rows.groupBy(_YEAR, *map(column, grain)).agg(F.count("*").alias("_rows"), *sums, *counts).drop("_rows")
 
-def _is_per_row(label: Column) -> Column:
-    """Such sets hold each row once, tagged with its year. The others hold each year's groups apart."""
-    return label.isin(ROWS_SET, "by_key")
 
-
-def with_answer_sizes(planned: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``answer_rows``, the number of rows that each answered statement returns."""
-    counts = sets.groupBy(_SET, F.col(_YEAR).alias("year_offset")).count()
-    serves = F.when(_is_per_row(F.col(_SET)), F.array("year_offset", F.lit(None))).otherwise(F.array("year_offset"))
-    sizes = (
-        counts.select(F.col(_SET).alias("_set"), F.explode(F.array_distinct(serves)).alias("_year"), "count")
-        .groupBy("_set", "_year")
-        .agg(F.sum("count").alias("_rows"))
+def _grouped(rows: DataFrame, groupings: Sequence[Sequence[str]], measures: Sequence[str]) -> DataFrame:
+    """Several groupings from one scan, by way of the finest grain that any of them needs."""
+    grain = sorted(set().union(*groupings))
+    name = _grouping_name(names_where({name: F.grouping(column(name)) == 0 for name in grain}))
+    partials = [f"{kind}_{measure}" for kind in ("total", "count") for measure in measures]
+    return (
+        _rolled_up(rows, grain, measures)
+        .groupingSets([[_YEAR, *map(column, grouping)] for grouping in groupings], _YEAR, *map(column, grain))
+        .agg(name.alias(_SET), *[F.sum(column(partial)).alias(partial) for partial in partials])
     )
-    is_single = (F.size("group_by") == 0) & (F.size("measure_columns") > 0)
-    size = F.when(is_single, 1).otherwise(F.coalesce("_rows", F.lit(0)))
-    matches = (F.col(_SET) == F.col("_set")) & F.col("year_offset").eqNullSafe(F.col("_year"))
-    # At most three rows for each answer set, of which there are no more than _MAX_ANSWER_SETS.
-    sized = planned.join(F.broadcast(sizes), matches, "left")
-    return sized.select(*planned.columns, F.when(F.col(_SET).isNotNull(), size).alias("answer_rows"))
 
 
-def sets_name(dataset_name: str) -> str:
-    return f"answers_{dataset_name}"
+def _means(measures: Sequence[str]) -> Mapping[str, Column]:
+    return {f"avg_{name}": ratio(column(f"total_{name}"), column(f"count_{name}")) for name in measures}
 
 
-def read_answer(outputs: OutputFolder, question_id: int) -> DataFrame:
-    """What one question's statement returns, read from the stored answer sets."""
-    question = outputs.read_table(QUESTIONS_NAME).where(F.col("question_id") == question_id).first()
-    if question is None:
-        raise KeyError(f"Question {question_id} is not about a stored table")
-    return answer_of(question, outputs.read_table(sets_name(question["dataset_name"])))
+def answer_sets(planned: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows of every answer set that the planned statements about one table need."""
+    answerable = planned.where(F.isnotnull(_SET))
+    distinct_needs = answerable.select(_SET, _YEAR, "year_column", F.sort_array("group_by").alias("by")).distinct()
+    needs = collect_at_most(distinct_needs, _MAX_ANSWER_SETS, "ways to group one table")
+    distinct_measures = answerable.select(F.explode("measure_columns")).distinct()
+    measures = sorted(row[0] for row in collect_at_most(distinct_measures, len(table.columns), "measures"))
+    year_column = next((need.year_column for need in needs if need.year_column is not None), None)
+    rows = _by_year(table, year_column, {need[_YEAR] for need in needs})
+
+    groupings = sorted({tuple(need.by) for need in needs if need[_SET] not in (_UNGROUPED, _BY_KEY)})
+    grouped = [_grouped(rows, some, measures) for some in batched(groupings, _SETS_PER_SCAN)]
+    if beside_key := sorted({name for need in needs if need[_SET] == _BY_KEY for name in need.by}):
+        grouped.append(_rolled_up(rows, beside_key, measures).withColumn(_SET, F.lit(_BY_KEY)))
+    ungrouped = rows.where(F.lit(any(need[_SET] == _UNGROUPED for need in needs))).withColumn(_SET, F.lit(_UNGROUPED))
+    return union_all([ungrouped, *[part.withColumns(_means(measures)) for part in grouped]])
+
+
+def with_answer_sizes(planned: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``answer_rows``, the number of rows that each answered statement returns."""
+    # At most three rows for each answer set, of which there are no more than _MAX_ANSWER_SETS.
+    sizes = F.broadcast(sets.groupBy(_SET, _YEAR).count())
+    is_grand_total = (F.size("group_by") == 0) & (F.size("measure_columns") > 0)
+    size = F.when(is_grand_total, 1).otherwise(F.coalesce("count", F.lit(0)))
+    sized = planned.join(sizes, [_SET, _YEAR], "left")
+    return sized.select(*planned.columns, F.when(F.isnotnull(_SET), size).alias("answer_rows"))
 
 
 def answer_of(question: Row, sets: DataFrame) -> DataFrame:
     """The answer to one row of ``plan_answers``, picked from its table's ``answer_sets``."""
     if question["status"] != "answered":
         raise ValueError(f"Question {question['question_id']} has no answer: {question['status']}")
-    year = question["year_offset"]
-    in_year = F.col(_YEAR) == year if year is not None else _is_per_row(F.col(_SET)) | F.col(_YEAR).isNull()
-    rows = sets.where((F.col(_SET) == question[_SET]) & in_year)
+    rows = sets.where((F.col(_SET) == question[_SET]) & (F.col(_YEAR) == question[_YEAR]))
     if question["measure_columns"] and not question["group_by"]:
+        # A grand total is one row even if no row of the table passes its filter.
         return rows.agg(*[F.first(column(name)).alias(name) for name in question["answer_columns"]])
     if question["order_column"] is not None:
         rows = rows.orderBy(column(question["order_column"]), ascending=question["order_direction"] == "ASC")
     return rows.select(*map(column, question["answer_columns"]))
+
+
+def sets_name(dataset_name: str) -> str:
+    return f"answers_{dataset_name}"
+
+
+def read_answer(outputs: OutputFolder, question_id: int) -> DataFrame:
+    """What one question's statement returns, read from the stored answer sets."""
+    question = outputs.read_table(QUESTIONS_NAME).where(F.col("question_id") == question_id).first()
+    if question is None:
+        raise KeyError(f"Question {question_id} is not about a stored table")
+    return answer_of(question, outputs.read_table(sets_name(question["dataset_name"])))

@@ -24,7 +24,7 @@ from tablewright.operators.learning.targets import Target, Task, fit_targets
 from tablewright.plans import census
 from tablewright.plans.components.jobs import pca_analysis_report
 from tablewright.plans.training import stages
-from tablewright.plans.training.steps import figures_by, fit_income_model, split_and_fit, subset
+from tablewright.plans.training.steps import figures_by, fit_income_model, income_examples, split_and_fit, subset
 from tablewright.session import concurrently, local_frame, materialize, spread
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import CENSUS_CATEGORICAL, CENSUS_SENSITIVE, CENSUS_TARGET, read_as_stored, read_table
@@ -276,13 +276,7 @@ def fairness_constrained_training(
     and saves the constrained one.
     """
     people = census.read_people(spark, data_dir).where(census.has_income_label())
-    train = people.where(F.col("split_name") == "train")
-    space, (target,) = concurrently(
-        spark,
-        lambda: census.fit_model_space(train),
-        lambda: fit_targets(train, [census.INCOME_TASK]),
-    )
-    fair = fit_with_parity(train, space, target, CENSUS_SENSITIVE, tolerance)
+    fair = fit_with_parity(*income_examples(people), CENSUS_SENSITIVE, tolerance)
     outputs = OutputFolder.for_job(spark, "fairness_constrained_training", output_dir)
     fair.model.save(spark, outputs.new_version("model"), multipliers=fair.multipliers, excess=fair.excess)
 

@@ -37,12 +37,14 @@ def figures_by(scored: DataFrame, group: str) -> dict[str, dict]:
     return {row.pop(group): {name: value for name, value in row.items() if value is not None} for row in rows}
 
 
-def fit_income_model(people: DataFrame, family: str = "linear") -> TaskModel:
-    """Learn the income label from the stored train split."""
+def income_examples(people: DataFrame) -> tuple[DataFrame, FeatureSpace, Target]:
+    """The stored train split's people who have an income label, with their feature statistics and classes."""
     train = people.where((F.col("split_name") == "train") & census.has_income_label())
     space, (target,) = concurrently(
-        people.sparkSession,
-        lambda: census.fit_model_space(train),
-        lambda: fit_targets(train, [census.INCOME_TASK]),
+        people.sparkSession, lambda: census.fit_model_space(train), lambda: fit_targets(train, [census.INCOME_TASK])
     )
-    return fit_model(train, space, target, family)
+    return train, space, target
+
+
+def fit_income_model(people: DataFrame, family: str = "linear") -> TaskModel:
+    return fit_model(*income_examples(people), family)
