@@ -23,7 +23,7 @@ from tablewright.operators.learning.splits import sample_rows
 from tablewright.operators.learning.targets import Target
 from tablewright.session import local_frame
 
-CELLS = 64
+CELLS = 40
 
 # Tables up to this size get a cell for each distinct point, which makes the result exact.
 _LANDMARK_ROWS = 512
@@ -31,6 +31,11 @@ _SCORING_BLOCK_ROWS = 48
 _TINY = 1e-12
 
 
+def _weighted(points: np.ndarray) -> np.ndarray:
+    """Leading coordinates enter more of the silhouettes, so cells are made narrower along them."""
+    return points / np.maximum(np.arange(1, points.shape[1] + 1), 2)
+
+
 @dataclass(frozen=True)
 class _Cells:
     """A point's cell is its nearest centre. Copies of the first ``repeated`` centres get cells of their own."""
@@ -39,19 +44,30 @@ class _Cells:
     repeated: int = 0
 
     @classmethod
-    def around_landmarks(cls, points: DataFrame, key: str, coordinates: str) -> "_Cells":
-        landmarks = [row[0] for row in sample_rows(points, key, _LANDMARK_ROWS + 1).select(coordinates).collect()]
-        centres, first_seen, copies = np.unique(landmarks, axis=0, return_index=True, return_counts=True)
+    def around(cls, landmarks: np.ndarray) -> "_Cells":
+        """Centre on the landmarks that repeat, then again and again on the one farthest from all centres."""
+        candidates, copies = np.unique(_weighted(landmarks), axis=0, return_counts=True)
         if len(landmarks) <= _LANDMARK_ROWS:
-            return cls(centres)
-        chosen = np.lexsort((first_seen, -copies))[: CELLS + np.count_nonzero(copies > 1)]
-        return cls(centres[chosen], np.count_nonzero(copies > 1))
+            return cls(candidates)
+        repeated = np.flatnonzero(copies > 1).tolist()
+        gaps = np.square(candidates[:, None] - candidates).sum(axis=2)
+        chosen = repeated.copy() or [0]
+        while len(chosen) < min(len(repeated) + CELLS, len(candidates)):
+            chosen.append(gaps[chosen].min(axis=0).argmax())
+        return cls(candidates[chosen], len(repeated))
+
+    @classmethod
+    def sampled(cls, points: DataFrame, key: str, coordinates: str) -> "_Cells":
+        """The sample only places the cells. Every row is then counted in one."""
+        landmarks = sample_rows(points, key, _LANDMARK_ROWS + 1).select(coordinates).collect()
+        return cls.around(np.array([row[0] for row in landmarks]))
 
     @property
     def count(self) -> int:
         return len(self.centres) + self.repeated
 
     def of(self, points: np.ndarray) -> np.ndarray:
+        points = _weighted(points)
         nearest = (np.square(self.centres).sum(axis=1) - 2 * points @ self.centres.T).argmin(axis=1)
         is_copy = (nearest < self.repeated) & (points == self.centres[nearest]).all(axis=1)
         return nearest + is_copy * len(self.centres)
@@ -175,7 +191,7 @@ def silhouettes(
         points = points.withColumn(coordinates, F.slice(coordinates, 1, dimensions))
         classes = F.array(*[target.encoded() + span.start for target, span in zip(targets, spans, strict=True)])
         rows = points.select(coordinates, classes.alias("classes"))
-        cells = _Cells(np.zeros((1, dimensions))) if squared else _Cells.around_landmarks(points, key, coordinates)
+        cells = _Cells(np.zeros((1, dimensions))) if squared else _Cells.sampled(points, key, coordinates)
         summary = _ClassCells.measure(rows, cells, spans[-1].stop, dimensions)
         sums = _silhouette_sums(rows, summary, spans, counts, squared)
 

@@ -23,7 +23,7 @@ from tablewright.sources.census_lines import valid_rows
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import CENSUS_TARGET, read_table
 from tablewright.streaming.prediction_log import PredictionLog
-from tablewright.streaming.runner import catch_up, keep_current, read_stream
+from tablewright.streaming.runner import catch_up, keep_current, read_stream, without_repeats
 from tablewright.streaming.sinks import AppendTable, UpsertTable
 
 
@@ -36,7 +36,7 @@ def stream_quality_monitor(
     rules = compile_rules(transactions, TableAnnotations.load(catalog, "customer_transactions", transactions.columns))
     checked = dict.fromkeys(["transaction_id", *[rule.column_name for rule in rules]])
     load_day = utc_date("received_at").alias("load_day")
-    arrivals = transactions.select(*checked, load_day).dropDuplicates(["transaction_id"])
+    arrivals = without_repeats(transactions.select(*checked, load_day), "transaction_id")
     outputs = OutputFolder.for_job(spark, "stream_quality_monitor", output_dir)
     counts = violation_counts(arrivals, rules, "load_day")
     return keep_current(counts, ["load_day", "column_name", "rule_name"], outputs, "violations")
@@ -46,11 +46,9 @@ def stream_customer_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each customer's count, mean amount, lifetime value and latest segment current as transactions arrive."""
-    transactions = (
-        read_stream(spark, data_dir, "customer_transactions", files_per_batch)
-        .select("transaction_id", "customer_id", "transaction_date", "customer_segment", customers.AMOUNT)
-        .dropDuplicates(["transaction_id"])
-    )
+    arrivals = read_stream(spark, data_dir, "customer_transactions", files_per_batch)
+    needed = ["transaction_id", "customer_id", "transaction_date", "customer_segment", customers.AMOUNT]
+    transactions = without_repeats(arrivals.select(*needed), "transaction_id")
     outputs = OutputFolder.for_job(spark, "stream_customer_features", output_dir)
     return keep_current(customers.running_features(transactions), ["customer_id"], outputs, "customer_features")
 
@@ -92,7 +90,7 @@ def stream_prediction_log(
         arrived = OutputFolder.for_job(spark, "question_batch").write_table("questions", batch)
         log.append(translate(Wordings.of(arrived), index), batch_id)
 
-    questions = read_stream(spark, data_dir, "question_log", files_per_batch).dropDuplicates(["question_id"])
+    questions = without_repeats(read_stream(spark, data_dir, "question_log", files_per_batch), "question_id")
     catch_up(questions.writeStream.foreachBatch(append), outputs)
     return log.read()
 
@@ -106,7 +104,7 @@ def stream_census_scoring(
         fit_income_model(read_table(spark, data_dir, "census_people")).save(spark, outputs.new_version("model"))
     model = load_model(spark, outputs.latest("model"))
     lines = read_stream(spark, data_dir, "census_lines", files_per_batch).select("line_id", "line_text")
-    scored = model.predict(valid_rows(lines.dropDuplicates(["line_id"])))
+    scored = model.predict(valid_rows(without_repeats(lines, "line_id")))
     scores = scored.select("line_id", F.col(CENSUS_TARGET).alias("label"), "probability", "predicted")
     table = AppendTable(outputs, "scores", scores.schema)
     catch_up(scores.writeStream.foreachBatch(table.append), outputs)

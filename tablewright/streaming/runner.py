@@ -1,7 +1,9 @@
 """Reading a table as a stream, and running a stream until it has caught up."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,6 +33,21 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(pattern)
 
 
+def without_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """Each row once, where rows that share ``key`` are copies.
+
+    A stream's ``dropDuplicates`` shuffles every copy of a key to one task, so copies are first thinned out
+    where they are read.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def catch_up(writer: DataStreamWriter, folder: OutputFolder) -> None:
     """Process all that has arrived, then stop. The next run on the same folder goes on from there."""
     settings = {key: folder.spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}

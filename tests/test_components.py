@@ -136,11 +136,20 @@ def test_squared_silhouettes_are_exact(spark, awkward_dir):
     assert_silhouettes(jobs.target_separability_squared(spark, awkward_dir), exact, 1e-9)
 
 
-@pytest.mark.parametrize(("rows", "copy_every", "error"), [(40, None, 1e-4), (2500, None, 0.005), (2500, 3, 0.005)])
-def test_euclidean_silhouettes_are_close(spark, medium_dir, tmp_path, rows, copy_every, error):
+@pytest.mark.parametrize(
+    ("rows", "shared_by_a_third", "error"),
+    [
+        (40, (), 1e-4),
+        (2500, (), 0.005),
+        (2500, CENSUS_CATEGORICAL, 0.005),
+        (2500, (*CENSUS_CATEGORICAL, *CENSUS_NUMERIC, "target_col"), 0.005),
+    ],
+)
+def test_euclidean_silhouettes_are_close(spark, medium_dir, tmp_path, rows, shared_by_a_third, error):
     people = read_rows(medium_dir, "census_people")[:rows]
-    picks = [5 if copy_every and row % copy_every == 0 else row for row in range(rows)]
-    add_file(tmp_path, "census_people", people.take(picks).set_column(0, "person_id", pa.array(range(rows))))
+    crowd = people.take([5 if row % 3 == 0 else row for row in range(rows)])
+    columns = {name: (crowd if name in shared_by_a_third else people)[name] for name in people.column_names}
+    add_file(tmp_path, "census_people", pa.table(columns))
     assert_silhouettes(jobs.target_separability(spark, str(tmp_path)), brute_force_silhouettes(tmp_path, 1), error)
 
 
