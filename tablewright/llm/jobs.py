@@ -4,10 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.decontamination import with_overlaps
+from tablewright.llm.language import LanguageIdentifier, with_language
+from tablewright.llm.pii.detection import fit_default_model, with_personal_data
+from tablewright.llm.pii.rules import RULE_KINDS
+from tablewright.llm.scoring.context_mixing import ContextMixer, with_mixing_scores
+from tablewright.llm.scoring.unigrams import UnigramModel
 from tablewright.llm.sharding import assign_shards, shard_of, with_slots
+from tablewright.llm.similarity.embeddings import BinaryCodes, with_vector_components
+from tablewright.llm.similarity.jaccard import ShingleSimilarity, with_similarity_classes
 from tablewright.llm.tokens.counting import count_tokens
 from tablewright.llm.tokens.encoding import decode_ids, encode_texts
 from tablewright.llm.tokens.vocabulary import Vocabulary, tokenizer_file
+from tablewright.llm.toxicity.model import ToxicityModel, with_toxicity
+from tablewright.operators.relational.joins import as_lookup
 from tablewright.session import spread
 from tablewright.sources.tables import read_as_stored
 
@@ -19,6 +28,11 @@ def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return spread(read_as_stored(spark, data_dir, "documents").select("doc_id", "text", *columns))
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of the id's digits leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def _spelt_out(structs: Column | str, *fields: str) -> Column:
     """A list of structs as text: colons between the fields and commas between the elements."""
     return F.array_join(F.transform(structs, lambda each: F.concat_ws(":", *[each[name] for name in fields])), ",")
@@ -54,6 +68,38 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str, words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Each document's class of near duplicates by word shingles, and the number of documents it is linked with."""
+    linked = with_similarity_classes(_documents(spark, data_dir), ShingleSimilarity(words, threshold))
+    return linked.select("doc_id", "class_id", "n_links")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Each vector's links by cosine and its component, of which the vector with the smallest id is kept."""
+    vectors = read_as_stored(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    linked = with_vector_components(vectors, BinaryCodes.fit(vectors, threshold=threshold))
+    kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
+    return linked.select("vec_id", "n_links", "component_id", kept.alias("kept"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of the documents is held out of training."""
+    docs = _documents(spark, data_dir, "lang").withColumn("held_out", _in_fold(3, 1))
+    model = LanguageIdentifier.fit(docs.where(~F.col("held_out")))
+    return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by context mixing and by a unigram baseline. A tenth is held out."""
+    docs = _documents(spark, data_dir).withColumn("held_out", _in_fold(10, 0))
+    training = docs.where(~F.col("held_out"))
+    baseline, mixed = UnigramModel.fit(training), with_mixing_scores(docs, ContextMixer.fit(training))
+    train_tokens = F.lit(baseline.total).cast("long").alias("train_tokens")
+    return baseline.score(mixed, keep=["doc_id", "held_out", "score", "bits_per_byte"]).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte"
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document and decode it again, with digests of its ids and of the decoded bytes."""
     vocabulary = Vocabulary.from_ranks(tokenizer_file(RANKS_FILE, tokenizer_dir))
@@ -63,3 +109,26 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels table. A fifth of the documents is held out of training."""
+    docs = _documents(spark, data_dir).withColumn("held_out", _in_fold(5, 0))
+    labels = read_as_stored(spark, data_dir, "labels").where(~_in_fold(5, 0)).select("doc_id", "toxic").distinct()
+    scored = with_toxicity(docs, ToxicityModel.fit(docs.join(as_lookup(labels), "doc_id")))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as kind:start:end, with counts and a digest of those that rules found."""
+    ruled = F.filter("spans", lambda span: span["by_rule"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(ruled, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return with_personal_data(_documents(spark, data_dir), fit_default_model()).select(
+        "doc_id",
+        *map(count, RULE_KINDS),
+        F.sha2(_spelt_out(ruled, "kind", "start", "end"), 256).alias("base_sha256"),
+        _spelt_out("spans", "kind", "start", "end").alias("spans"),
+    )

@@ -1 +1 @@
-"""What the corpus operators share: array kernels, text batches, training samples and graph steps."""
+"""What the corpus operators share: array kernels, text blocks, column helpers and training samples."""
