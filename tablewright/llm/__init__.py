@@ -8,3 +8,10 @@ They share these rules, and each docstring adds its own:
 - An empty table gives an empty result with the usual columns.
 - Results do not depend on partitioning, so a task that is run again gives the same rows.
 """
+
+from pathlib import Path
+
+
+def equivalent_sql(name: str) -> str:
+    """The DuckDB query of this name, which states a job's result by brute force."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")

@@ -13,9 +13,11 @@ from tablewright.llm.pii.rules import Span, digits_of, luhn_remainder
 
 # The formats of each kind of entity.
 _FORMATS = {
-    "email": (
-        "~@~.~", "~.~@~.~", "~.##@~#.~.~", "~_~##@~-~.~", "~@~.~.~",
-        "~ [at] ~ [dot] ~", "~.~ (at) ~ (dot) ~", "~[at]~.~", "~.~(at)~.~",
+    "email": tuple(
+        mailbox + at + dot.join(domain)
+        for mailbox in ("~", "~.~", "~.##", "~_~##")
+        for at, dot in (("@", "."), (" [at] ", " [dot] "), (" (at) ", " (dot) "), ("[at]", "."))
+        for domain in (("~", "~"), ("~-~", "~"), ("~#", "~", "~"))
     ),
     "ip": (
         "1##.##.1##.##", "##.1##.#.1##", "1##.1##.##.#", "##.##.1##.1##", "1##.1##.1##.1##",
