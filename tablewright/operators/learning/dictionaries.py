@@ -2,17 +2,18 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from tablewright.functions.core import column, columns_of_type, number_columns, or_unknown, stacked
 from tablewright.functions.derive import flag
 from tablewright.operators.catalog.entries import TableAnnotations, carry_metadata
 from tablewright.operators.relational.joins import as_lookup, join_per_key, row_bytes, sized_for_join
 from tablewright.operators.relational.ordering import with_position, with_running_totals
-from tablewright.session import materialize
+from tablewright.session import materialize, union_all
 
 logger = logging.getLogger(__name__)
 
@@ -26,29 +27,63 @@ def _categories(columns: Sequence[str]) -> Column:
     return stacked({name: column(name) for name in columns}, "column_name", "category")
 
 
+def _elements(name: str) -> Column:
+    return F.array_distinct(column(name).cast("array<string>"))
+
+
 def fit_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's distinct non-null values, as ``category``, with a ``code`` from 0 in ascending order."""
-    distinct = materialize(df.select(_categories(columns)).dropna().distinct())
-    numbered = with_position(distinct, ["column_name"], ["category"], "code")
+    """Each column's distinct non-null values, or list elements, with their ``row_count`` and an ascending ``code``."""
+    lists = [name for name in columns_of_type(df, ArrayType) if name in columns]
+    cells = [df.select(_categories([name for name in columns if name not in lists]))]
+    cells += [df.select(F.lit(name), F.explode(_elements(name))).toDF("column_name", "category") for name in lists]
+    counts = union_all(cells).dropna().groupBy("column_name", "category").agg(F.count("*").alias("row_count"))
+    numbered = with_position(materialize(counts), ["column_name"], ["category"], "code")
     return numbered.withColumn("code", F.col("code").cast("int"))
 
 
+@dataclass(frozen=True)
+class CodedColumn:
+    """A column with ``width`` categories, whose rows of the code table take ``mapping_bytes``."""
+
+    name: str
+    is_list: bool
+    width: int = 0
+    mapping_bytes: int = 0
+
+
+def coded_columns(df: DataFrame, columns: Sequence[str], codes: DataFrame) -> list[CodedColumn]:
+    """Measure a stored result of ``fit_codes``."""
+    figures = codes.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(codes))).collect()
+    sizes, lists = {name: size for name, *size in figures}, columns_of_type(df, ArrayType)
+    return [CodedColumn(name, name in lists, *sizes.get(name, ())) for name in columns]
+
+
+def join_codes(df: DataFrame, columns: Sequence[CodedColumn], codes: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add each column's code, or a list's ascending codes; null if there is none. Returns the new names too.
+
+    A column's mapping is broadcast if it is measured to be small.
+    """
+    joined, found = df, [f"_code_{index}" for index in range(len(columns))]
+    for each, code in zip(columns, found, strict=True):
+        own = codes.where(F.col("column_name") == each.name).select("category", "code").toDF("_value", code)
+        value, mapping = column(each.name).cast("string"), sized_for_join(own, each.mapping_bytes)
+        if each.is_list:
+            value = _elements(each.name)
+            elements = df.select(value.alias("_list")).distinct().withColumn("_value", F.explode("_list"))
+            by_list = elements.join(mapping, "_value").groupBy("_list").agg(F.sort_array(F.collect_list(code)))
+            mapping = as_lookup(by_list.toDF("_value", code))
+        joined = joined.join(mapping, value == F.col("_value"), "left").drop("_value")
+    return joined, found
+
+
 def with_codes(df: DataFrame, columns: Sequence[str], codes: DataFrame) -> DataFrame:
     """Add ``codes`` in column order and ``unseen_count``, from a stored result of ``fit_codes``.
 
-    A value that the mapping lacks gets the first free code. Each column's mapping is broadcast if it
-    is measured to be small.
+    A value that the mapping lacks gets the first free code.
     """
-    figures = codes.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(codes))).collect()
-    sizes = {name: (0, 0) for name in columns} | {name: (count, size) for name, count, size in figures}
-    found = [f"_code_{index}" for index in range(len(columns))]
-    joined = df
-    for name, code in zip(columns, found, strict=True):
-        own = codes.where(F.col("column_name") == name)
-        mapping = own.select(F.col("category").alias("_value"), F.col("code").alias(code))
-        matches = column(name).cast("string") == F.col("_value")
-        joined = joined.join(sized_for_join(mapping, sizes[name][1]), matches, "left").drop("_value")
-    filled = [F.coalesce(code, F.lit(sizes[name][0])) for name, code in zip(columns, found, strict=True)]
+    measured = coded_columns(df, columns, codes)
+    joined, found = join_codes(df, measured, codes)
+    filled = [F.coalesce(code, F.lit(each.width)) for each, code in zip(measured, found, strict=True)]
     unseen = sum([flag(F.isnull(code)) for code in found], F.lit(0))
     return joined.withColumns({"codes": F.array(*filled).cast("array<int>"), "unseen_count": unseen}).drop(*found)
 

@@ -5,7 +5,6 @@ multiplier that shifts weight between its positive and negative examples. The mo
 the multipliers are moved against each group's remaining gap, until all gaps are within the tolerance.
 """
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,25 +12,34 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.core import literal, or_unknown
+from tablewright.functions.core import or_unknown
 from tablewright.functions.scoring import sigmoid
-from tablewright.operators.learning.features import MAX_INDICATORS, FeatureSpace
-from tablewright.operators.learning.models import TaskModel, encode_examples, fit_model
+from tablewright.operators.learning.features import FeatureSpace
+from tablewright.operators.learning.models import TaskModel, Trainer, encode_examples, fit_model
 from tablewright.operators.learning.targets import Target
 from tablewright.operators.quality.bias import rates_by_group
-from tablewright.session import collect_at_most
+from tablewright.operators.relational.joins import row_bytes, sized_for_join
+from tablewright.session import local_frame, materialize
 
-logger = logging.getLogger(__name__)
+MAX_FITS = 30
+
+# After this many fits the steps shrink, so that small groups stop swinging around their rate.
+_FULL_STEPS = 5
+_GROUP = ["attribute_name", "group_value"]
+
+
+class ParityNotMet(RuntimeError):
+    """No fit kept every group within its allowance."""
 
 
 @dataclass(frozen=True)
 class FairFit:
-    """``baseline`` is the unconstrained model. ``excess`` is how far the worst group is beyond its allowance."""
+    """``baseline`` is the unconstrained model. ``multipliers`` has a row for each group, unless one fit was enough."""
 
     model: TaskModel
     baseline: TaskModel
-    multipliers: dict[str, dict[str, float]]
-    excess: float
+    multipliers: DataFrame
+    fits: int
 
 
 def parity_report(
@@ -48,16 +56,19 @@ def parity_report(
     return rates.withColumn("allowed_gap", tolerance + F.sqrt(overall * (1 - overall) / F.col("row_count")))
 
 
-def _example_weight(target: Target, multipliers: dict[str, dict[str, float]]) -> Column:
-    own = [
-        F.coalesce(literal(groups, "map<string,double>")[or_unknown(name)], F.lit(0.0))
-        for name, groups in multipliers.items()
-    ]
-    return 2 * sigmoid((2 * target.encoded() - 1) * sum(own, F.lit(0.0)))
+def _with_weights(examples: DataFrame, target: Target, attributes: Sequence[str], multipliers: DataFrame) -> DataFrame:
+    size = multipliers.agg(F.sum(row_bytes(multipliers))).first()[0] or 0
+    weighted = examples.withColumn("_shift", F.lit(0.0))
+    for name in attributes:
+        own = multipliers.where(F.col("attribute_name") == name).drop("attribute_name").toDF("_group", "_own")
+        weighted = weighted.join(sized_for_join(own, size), or_unknown(name) == F.col("_group"), "left")
+        weighted = weighted.withColumn("_shift", F.col("_shift") + F.zeroifnull("_own")).drop("_group", "_own")
+    return weighted.withColumn("_weight", 2 * sigmoid((2 * target.encoded() - 1) * F.col("_shift")))
 
 
-def _log_odds(rate: float, rows: int) -> float:
-    return math.log((rate * rows + 1) / ((1 - rate) * rows + 1))
+def _log_odds(rate: str) -> Column:
+    rows = F.col("row_count")
+    return F.log((F.col(rate) * rows + 1) / ((1 - F.col(rate)) * rows + 1))
 
 
 def fit_with_parity(
@@ -66,25 +77,21 @@ def fit_with_parity(
     target: Target,
     attributes: Sequence[str],
     tolerance: float = 0.02,
-    max_fits: int = 10,
+    max_fits: int = MAX_FITS,
+    trainer: Trainer = Trainer(),
 ) -> FairFit:
-    """The first fit whose groups all keep their allowance, or else the closest of ``max_fits``."""
+    """The first fit whose groups all keep their allowance. Raises ``ParityNotMet`` if ``max_fits`` bring none."""
     examples = encode_examples(train, space, [*attributes, target.task.source])
-    multipliers = {name: {} for name in attributes}
-    baseline, best = None, None
-    for _ in range(max_fits):
-        weighted = examples.withColumn("_weight", _example_weight(target, multipliers))
-        model = fit_model(weighted, space, target, weight="_weight")
+    multipliers = local_frame(train.sparkSession, [], "attribute_name string, group_value string, multiplier double")
+    baseline, excess = None, math.inf
+    for fits in range(1, max_fits + 1):
+        model = fit_model(_with_weights(examples, target, attributes, multipliers), space, target, trainer, "_weight")
         baseline = baseline or model
-        groups = collect_at_most(parity_report(model, train, attributes, tolerance), MAX_INDICATORS, "sensitive groups")
-        excess = max([abs(group.rate_gap) - group.allowed_gap for group in groups] + [0.0])
-        if best is None or excess < best.excess:
-            best = FairFit(model, baseline, {name: dict(own) for name, own in multipliers.items()}, excess)
-        if not excess:
-            return best
-        for group in groups:
-            lead = _log_odds(group.positive_rate, group.row_count) - _log_odds(group.overall_rate, group.row_count)
-            own = multipliers[group.attribute_name]
-            own[group.group_value] = own.get(group.group_value, 0.0) - max(-2.0, min(2.0, lead))
-    logger.warning("Parity is not met after %d fits: one group is %.4f beyond its allowance", max_fits, best.excess)
-    return best
+        groups = materialize(parity_report(model, train, attributes, tolerance))
+        (excess,) = groups.agg(F.zeroifnull(F.max(F.abs("rate_gap") - F.col("allowed_gap")))).first()
+        if excess <= 0:
+            return FairFit(model, baseline, multipliers, fits)
+        lead = F.greatest(F.least(_log_odds("positive_rate") - _log_odds("overall_rate"), F.lit(2.0)), F.lit(-2.0))
+        moved = F.zeroifnull("multiplier") - min(1, _FULL_STEPS / fits) * lead
+        multipliers = materialize(groups.join(multipliers, _GROUP, "left").select(*_GROUP, moved.alias("multiplier")))
+    raise ParityNotMet(f"After {max_fits} fits, one group is still {excess:.4f} beyond its allowance")

@@ -1,24 +1,29 @@
-"""The numeric and one-hot feature space of a table: fitted once, then applied to any rows."""
+"""The numeric and one-hot feature space of a table: fitted once, then applied to any rows.
+
+Every value of a categorical column has an indicator, however many there are. The values stay in a code table that
+is joined to the rows, and rows travel in a sparse form, so the work for a row does not depend on the width.
+"""
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablewright.functions.core import column, finite_or_null, is_finite, literal, stacked, strings
-from tablewright.functions.text import labelled
+from tablewright.functions.core import column, finite_or_null, is_finite, literal
+from tablewright.operators.learning.dictionaries import CodedColumn, coded_columns, fit_codes, join_codes
 from tablewright.operators.learning.kernels import map_rows
-from tablewright.operators.relational.ordering import top_per_group
-from tablewright.session import collect_at_most, concurrently
+from tablewright.session import concurrently, local_frame, materialize, union_all
+from tablewright.sources.outputs import escape_glob, read_record, write_record
 
-# Dense vectors and covariance matrices stop being practical beyond this. Wider data takes the long form.
-MAX_INDICATORS = 4096
-_INDICATORS_PER_TABLE = 64
+PACKED = "_packed"
 
 
 @dataclass(frozen=True)
@@ -36,30 +41,6 @@ class NumericFeature:
         return F.when(is_finite(value), (value - self.mean) * (1 / self.deviation)).otherwise(0.0)
 
 
-@dataclass(frozen=True)
-class CategoricalFeature:
-    name: str
-    values: list[str]
-    counts: list[int]
-
-    def place(self, part: slice = slice(None)) -> Column:
-        """The value's place among ``values[part]``, from 1; 0 for null and for any other value."""
-        found = F.array_position(strings(self.values[part]), column(self.name).cast("string"))
-        return F.coalesce(found, F.lit(0))
-
-    def indicators(self, off: np.ndarray, on: np.ndarray) -> Iterator[Column]:
-        """Consecutive runs of the list ``off``, with the element of ``on`` at the value's place.
-
-        Each run is looked up in a constant table. An expression for each indicator would generate a
-        method too long for the JVM to compile.
-        """
-        for start in range(0, len(self.values), _INDICATORS_PER_TABLE):
-            part = slice(start, start + _INDICATORS_PER_TABLE)
-            size = len(off[part])
-            table = np.where(np.eye(size + 1, size, k=-1), on[part], off[part])
-            yield F.get(literal(table.tolist(), "array<array<double>>"), self.place(part).cast("int"))
-
-
 def _fit_numeric(df: DataFrame, names: Sequence[str]) -> tuple[int, list[NumericFeature]]:
     values = [finite_or_null(column(name).cast("double")) for name in names]
     moments = [F.array(F.avg(v), F.when(F.min(v) < F.max(v), F.var_pop(v) * F.count(v))) for v in values]
@@ -70,162 +51,190 @@ def _fit_numeric(df: DataFrame, names: Sequence[str]) -> tuple[int, list[Numeric
     ]
 
 
-def _fit_categorical(df: DataFrame, names: Sequence[str], most_common: int | None) -> list[CategoricalFeature]:
-    cells = df.select(stacked({name: column(name) for name in names}, "name", "value")).dropna()
-    counts = cells.groupBy("name", "value").count()
-    if most_common is not None:
-        counts = top_per_group(counts, ["name"], [F.desc("count"), "value"], most_common)
-    found = sorted(collect_at_most(counts, MAX_INDICATORS, "categories for a dense encoding"))
-    own_rows = {name: [row for row in found if row["name"] == name] for name in names}
-    return [
-        CategoricalFeature(name, [row["value"] for row in rows], [row["count"] for row in rows])
-        for name, rows in own_rows.items()
-    ]
+def split_packed(packed: np.ndarray, number_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """From rows of ``PACKED``: their numbers, and the positions of their indicators, filled up with -1."""
+    return packed[:, :number_count], np.nan_to_num(packed[:, number_count:], nan=-1).astype(np.intp)
+
+
+def sparse_product(packed: np.ndarray, number_count: int, weights: np.ndarray) -> np.ndarray:
+    """The rows' vectors times ``weights``, added up in a fixed order so that equal rows give equal bits."""
+    numbers, positions = split_packed(packed, number_count)
+    product = np.zeros((len(packed), weights.shape[1]))
+    for at, values in enumerate(numbers.T):
+        product += values[:, None] * weights[at]
+    for held in positions.T:
+        np.add(product, weights[held], out=product, where=held[:, None] >= 0)
+    return product
 
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """Numeric features first, then one indicator for each value of each categorical column, ascending."""
+    """Numeric features first, then one indicator for each value of each categorical column, ascending.
+
+    A categorical column may hold lists, and then has an indicator for each element. A model's input is the
+    standardised numbers and the 0/1 indicators. Null and unseen values set no indicator.
+    """
 
     row_count: int
     numeric: list[NumericFeature]
-    categorical: list[CategoricalFeature]
+    categorical: list[CodedColumn]
+    codes: DataFrame
 
     @classmethod
-    def fit(
-        cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], most_common: int | None = None
-    ) -> "FeatureSpace":
-        """Take the statistics of all rows.
+    def fit(cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> "FeatureSpace":
+        """Take the statistics and the categories of all rows."""
 
-        More than ``MAX_INDICATORS`` categories are an error. For a model, ``most_common`` gives only that
-        many values of each column an indicator, and rows with a rarer one are encoded as if it were unseen.
-        """
-        (row_count, numbers), categories = concurrently(
-            df.sparkSession, lambda: _fit_numeric(df, numeric), lambda: _fit_categorical(df, categorical, most_common)
-        )
-        return cls(row_count, numbers, categories)
+        def fit_categorical() -> tuple[list[CodedColumn], DataFrame]:
+            codes = materialize(fit_codes(df, categorical))
+            return coded_columns(df, categorical, codes), codes
+
+        numbers, categories = concurrently(df.sparkSession, lambda: _fit_numeric(df, numeric), fit_categorical)
+        return cls(*numbers, *categories)
 
     @classmethod
-    def from_record(cls, record: dict) -> "FeatureSpace":
+    def load(cls, spark: SparkSession, folder: str) -> "FeatureSpace":
+        record, features = read_record(spark, folder), spark.read.parquet(escape_glob(f"{folder}/features"))
+        codes = features.where(F.isnotnull("code")).drop("position", "feature_name", "mean", "deviation")
         numeric = [NumericFeature(**feature) for feature in record["numeric"]]
-        return cls(record["row_count"], numeric, [CategoricalFeature(**feature) for feature in record["categorical"]])
+        return cls(record["row_count"], numeric, [CodedColumn(**feature) for feature in record["categorical"]], codes)
 
-    def to_record(self) -> dict:
-        """What ``from_record`` needs, and for other readers each feature's name, mean and deviation."""
-        scaling = zip(self.names, self.means.tolist(), self.deviations.tolist(), strict=True)
-        return asdict(self) | {"features": [asdict(NumericFeature(*feature)) for feature in scaling]}
+    def save(self, folder: str) -> None:
+        """Write ``features`` and what else ``load`` needs to a new folder."""
+        self.features().write.parquet(f"{folder}/features")
+        columns = {"numeric": list(map(asdict, self.numeric)), "categorical": list(map(asdict, self.categorical))}
+        write_record(self.codes.sparkSession, folder, {"row_count": self.row_count} | columns)
 
     def without(self, columns: Sequence[str]) -> "FeatureSpace":
-        kept = [[each for each in kind if each.name not in columns] for kind in (self.numeric, self.categorical)]
-        return FeatureSpace(self.row_count, *kept)
+        numeric, categorical = [[each for each in kind if each.name not in columns] for kind in self._kinds]
+        return replace(self, numeric=numeric, categorical=categorical) if columns else self
 
     @property
-    def columns(self) -> list[str]:
-        return [feature.name for feature in (*self.numeric, *self.categorical)]
+    def _kinds(self) -> tuple[list[NumericFeature], list[CodedColumn]]:
+        return self.numeric, self.categorical
 
     @property
-    def names(self) -> list[str]:
-        indicators = [f"{feature.name}_{value}" for feature in self.categorical for value in feature.values]
-        return [feature.name for feature in self.numeric] + indicators
+    def columns(self) -> list[str]:
+        return [feature.name for kind in self._kinds for feature in kind]
 
     @property
     def spans(self) -> dict[str, slice]:
         """The positions that each original column takes in a vector."""
-        widths = [1] * len(self.numeric) + [len(feature.values) for feature in self.categorical]
+        widths = [1] * len(self.numeric) + [feature.width for feature in self.categorical]
         ends = accumulate(widths)
         return {name: slice(end - width, end) for name, width, end in zip(self.columns, widths, ends, strict=True)}
 
     @property
     def width(self) -> int:
-        return len(self.numeric) + sum(len(feature.values) for feature in self.categorical)
+        return len(self.numeric) + sum(feature.width for feature in self.categorical)
+
+    def features(self) -> DataFrame:
+        """Each feature's ``position``, ``feature_name``, ``mean`` and ``deviation``; an indicator's code row too."""
+        numbers = [(at, each.name, each.mean, each.deviation) for at, each in enumerate(self.numeric)]
+        ddl = "position int, feature_name string, mean double, deviation double"
+        starts = literal({name: span.start for name, span in self.spans.items()}, "map<string,int>")
+        share = F.col("row_count") / max(self.row_count, 1)
+        indicators = self.codes.withColumns(
+            {
+                "position": starts[F.col("column_name")] + F.col("code"),
+                "feature_name": F.concat_ws("_", "column_name", "category"),
+                "mean": share,
+                "deviation": F.sqrt(share * (1 - share)),
+            }
+        )
+        spark = self.codes.sparkSession
+        return union_all([local_frame(spark, numbers, ddl).coalesce(1), indicators.where(F.isnotnull("position"))])
+
+    @cached_property
+    def _scaling(self) -> pa.Table:
+        """One row for each feature, fetched only for results that have an entry for each feature anyway."""
+        return self.features().select("position", "feature_name", "mean", "deviation").toArrow().sort_by("position")
 
     @property
-    def _shares(self) -> np.ndarray:
-        return np.array([count / self.row_count for feature in self.categorical for count in feature.counts])
+    def names(self) -> list[str]:
+        return self._scaling["feature_name"].to_pylist()
 
     @property
     def means(self) -> np.ndarray:
-        return np.concatenate([[feature.mean for feature in self.numeric], self._shares])
+        return np.array(self._scaling["mean"])
 
     @property
     def deviations(self) -> np.ndarray:
-        shares = self._shares
-        return np.concatenate([[feature.deviation for feature in self.numeric], np.sqrt(shares * (1 - shares))])
+        return np.array(self._scaling["deviation"])
 
     def standardizer(self) -> tuple[np.ndarray, np.ndarray]:
-        """What to subtract from ``model_input``, and then multiply it by, to get ``standardized``."""
-        centre, deviations = self.means, self.deviations
+        """What to subtract from a model's input, and then multiply it by, to standardise the indicators too."""
+        is_number, deviations = np.arange(self.width) < len(self.numeric), self.deviations
         factor = np.divide(1, deviations, out=np.zeros(self.width), where=deviations > 0)
-        centre[: len(self.numeric)], factor[: len(self.numeric)] = 0, 1
-        return centre, factor
-
-    def _vector(self, numbers: list[Column], off: np.ndarray, on: np.ndarray) -> Column:
-        spans, runs = self.spans, []
-        for each in self.categorical:
-            runs += each.indicators(off[spans[each.name]], on[spans[each.name]])
-        return F.concat(F.array(*numbers).cast("array<double>"), *runs)
-
-    def one_hot(self) -> Column:
-        """The numbers as they are, nulls included, then 0/1 indicators."""
+        return np.where(is_number, 0, self.means), np.where(is_number, 1, factor)
+
+    def _with_dense(
+        self, df: DataFrame, name: str, numbers: list[Column], off: np.ndarray, on: np.ndarray
+    ) -> DataFrame:
+        def run(feature: CodedColumn, code: Column) -> Column:
+            low, high = [literal(values[self.spans[feature.name]].tolist(), "array<double>") for values in (off, on)]
+            if feature.is_list:
+                return F.transform(low, lambda value, at: F.when(F.array_contains(code, at), high[at]).otherwise(value))
+            at = F.coalesce(code, F.lit(feature.width))
+            return F.concat(F.slice(low, 1, at), F.slice(high, at + 1, 1), F.slice(low, at + 2, feature.width))
+
+        coded, codes = join_codes(df, self.categorical, self.codes)
+        runs = map(run, self.categorical, map(F.col, codes))
+        return coded.withColumn(name, F.concat(F.array(*numbers).cast("array<double>"), *runs)).drop(*codes)
+
+    def with_one_hot(self, df: DataFrame, name: str) -> DataFrame:
+        """Add a dense list: the numbers as they are, nulls included, then 0/1 indicators."""
         numbers = [column(each.name).cast("double") for each in self.numeric]
-        return self._vector(numbers, np.zeros(self.width), np.ones(self.width))
+        return self._with_dense(df, name, numbers, np.zeros(self.width), np.ones(self.width))
 
-    def model_input(self) -> Column:
-        """Standardised numbers, then 0/1 indicators."""
-        return self._vector([each.standardized() for each in self.numeric], np.zeros(self.width), np.ones(self.width))
+    def with_standardized(self, df: DataFrame, name: str) -> DataFrame:
+        """Add a dense list with every feature at mean 0 and population deviation 1; constant ones at 0."""
+        (centre, factor), numbers = self.standardizer(), [each.standardized() for each in self.numeric]
+        return self._with_dense(df, name, numbers, 0 - centre * factor, (1 - centre) * factor)
 
-    def standardized(self) -> Column:
-        """Every feature at mean 0 and population deviation 1; constant ones at 0."""
-        centre, factor = self.standardizer()
-        return self._vector([each.standardized() for each in self.numeric], 0 - centre * factor, (1 - centre) * factor)
+    def with_packed(self, df: DataFrame) -> DataFrame:
+        """Add ``PACKED``, a model's input in short: the standardised numbers, then the set indicators' positions."""
+
+        def positions(feature: CodedColumn, code: Column) -> Column:
+            start = self.spans[feature.name].start
+            held = F.transform(code, lambda each: each + start) if feature.is_list else F.array(code + start)
+            return F.when(code.isNotNull(), held).otherwise(F.array())
 
-    def packed(self) -> Column:
-        """A short form for NumPy kernels: standardised numbers, then each categorical value's place."""
-        values = [each.standardized() for each in self.numeric] + [each.place() for each in self.categorical]
-        return F.array(*values).cast("array<double>")
+        coded, codes = join_codes(df, self.categorical, self.codes)
+        numbers = F.array(*[each.standardized() for each in self.numeric]).cast("array<double>")
+        packed = F.concat(numbers, *map(positions, self.categorical, map(F.col, codes)))
+        return coded.withColumn(PACKED, packed).drop(*codes)
 
     def with_sparse_input(self, df: DataFrame, name: str) -> DataFrame:
-        """Add ``model_input`` as a sparse MLlib vector."""
-        parts = {f"_number_{at}": each.standardized() for at, each in enumerate(self.numeric)}
-        staged, inputs = df.withColumns(parts), list(parts)
-        if vocabulary := [f"{at}:{value}" for at, each in enumerate(self.categorical) for value in each.values]:
-            tokens = [labelled(f"{at}:", column(each.name).cast("string")) for at, each in enumerate(self.categorical)]
-            indicators = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_indicators")
-            staged = indicators.transform(staged.withColumn("_tokens", F.array(*tokens))).drop("_tokens")
-            inputs.append("_indicators")
-        return VectorAssembler(inputCols=inputs, outputCol=name).transform(staged).drop(*inputs)
-
-    def linear_scores(self, weights: np.ndarray, intercepts: np.ndarray) -> Column:
-        """The list ``model_input @ weights + intercepts``. A category's weight is looked up by its place.
+        """Add a model's input as a sparse MLlib vector. Only Spark's readers build one from plain columns."""
+        count = len(self.numeric)
+        held = F.slice(PACKED, count + 1, F.size(PACKED)).cast("array<int>")
+        fields = {
+            "type": F.lit(0),
+            "size": F.lit(self.width),
+            "indices": F.concat(literal(list(range(count)), "array<int>"), held),
+            "values": F.concat(F.slice(PACKED, 1, count), F.array_repeat(F.lit(1.0), F.size(PACKED) - count)),
+        }
+        text = F.to_json(F.struct(F.struct(*[value.alias(key) for key, value in fields.items()]).alias("vector")))
+        vector = F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+        return self.with_packed(df).withColumn(name, vector).drop(PACKED)
+
+    def with_linear_scores(self, df: DataFrame, name: str, weights: np.ndarray, intercepts: np.ndarray) -> DataFrame:
+        """Add the list ``input @ weights + intercepts``.
 
         A single score is a plain expression. Several would generate too much code, so NumPy takes them.
         """
-        if len(intercepts) > 1:
-            return map_rows(lambda packed: self.multiply(packed, weights) + intercepts, self.packed())
-        own = {name: weights[span, 0].tolist() for name, span in self.spans.items()}
-        terms = [each.standardized() * own[each.name][0] for each in self.numeric]
-        terms += [literal([0.0, *own[each.name]], "array<double>")[each.place()] for each in self.categorical]
-        return F.array(sum(terms, F.lit(float(intercepts[0]))))
-
-    def _places(self, packed: np.ndarray):
-        spans = self.spans
-        for at, feature in enumerate(self.categorical, len(self.numeric)):
-            yield spans[feature.name], packed[:, at].astype(np.intp)
-
-    def unpack(self, packed: np.ndarray) -> np.ndarray:
-        """From rows of ``packed`` to rows of ``model_input``."""
-        dense = np.zeros((len(packed), self.width))
-        dense[:, : len(self.numeric)] = packed[:, : len(self.numeric)]
-        for span, places in self._places(packed):
-            rows = np.flatnonzero(places)
-            dense[rows, span.start + places[rows] - 1] = 1
-        return dense
-
-    def multiply(self, packed: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """``unpack(packed) @ weights``, added up in a fixed order so that equal rows give equal bits."""
-        product = np.zeros((len(packed), weights.shape[1]))
-        for at in range(len(self.numeric)):
-            product += packed[:, at, None] * weights[at]
-        for span, places in self._places(packed):
-            product += np.vstack([np.zeros(weights.shape[1]), weights[span]])[places]
-        return product
+        count = len(self.numeric)
+        if len(intercepts) != 1:
+            scores = map_rows(lambda packed: sparse_product(packed, count, weights) + intercepts, F.col(PACKED))
+            return self.with_packed(df).withColumn(name, scores).drop(PACKED)
+
+        def term(feature: CodedColumn, code: Column) -> Column:
+            own = literal(weights[self.spans[feature.name], 0].tolist(), "array<double>")
+            if feature.is_list:
+                return F.zeroifnull(F.aggregate(code, F.lit(0.0), lambda total, each: total + own[each]))
+            return F.zeroifnull(own[code])
+
+        coded, codes = join_codes(df, self.categorical, self.codes)
+        terms = [each.standardized() * float(weights[at, 0]) for at, each in enumerate(self.numeric)]
+        terms += map(term, self.categorical, map(F.col, codes))
+        return coded.withColumn(name, F.array(sum(terms, F.lit(float(intercepts[0]))))).drop(*codes)

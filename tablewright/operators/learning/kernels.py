@@ -1,4 +1,4 @@
-"""Running NumPy kernels over columns of equal-length number lists, one Arrow batch at a time."""
+"""Running NumPy kernels over columns of number lists, one Arrow batch at a time."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator
@@ -11,12 +11,27 @@ from pyspark.sql import functions as F
 from tablewright.session import cluster_width, gather
 
 _BLOCK_ROWS = 2048
+_BLOCK_CELLS = 1 << 18
 _MERGE_FAN_IN = 64
+_COLLECTED_BYTES = 16 << 20
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
-    """One row for each list. Null elements become NaN."""
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+    """One row for each list. Null elements, and those that a shorter list lacks, become NaN."""
+    values, lengths = lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy()
+    if lengths.min() == lengths.max():
+        return values.reshape(len(lists), -1)
+    matrix = np.full((len(lists), lengths.max()), np.nan)
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = values
+    return matrix
+
+
+def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Blocks of rows small enough for the processor's cache, as one matrix for each column."""
+    for batch in batches:
+        longest = max(lists.value_lengths().to_numpy().max(initial=1) for lists in batch.columns)
+        rows = min(_BLOCK_ROWS, math.ceil(_BLOCK_CELLS / longest))
+        yield from (list(map(_matrix, batch.slice(at, rows).columns)) for at in range(0, len(batch), rows))
 
 
 def map_rows(kernel: Callable[[np.ndarray], np.ndarray], lists: Column) -> Column:
@@ -24,7 +39,7 @@ def map_rows(kernel: Callable[[np.ndarray], np.ndarray], lists: Column) -> Colum
 
     @F.arrow_udf("array<double>")
     def apply_kernel(batch: pa.Array) -> pa.Array:
-        result = kernel(_matrix(batch))
+        result = np.vstack([kernel(*block) for block in matrices([pa.record_batch({"lists": batch})])])
         return pa.ListArray.from_arrays(np.arange(len(result) + 1, dtype=np.int32) * result.shape[1], result.ravel())
 
     return apply_kernel(lists)
@@ -41,19 +56,18 @@ def _emit_sum(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
 def sum_over_rows(df: DataFrame, kernel: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of ``kernel`` over all blocks of rows. It takes one matrix for each column of ``df``.
 
-    Each task sends on a single partial sum, and many of those are merged in a tree.
+    Each task sends on a single partial sum, and many or large ones are merged in a tree before any is collected.
     """
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch.slice(at, _BLOCK_ROWS) for batch in batches for at in range(0, len(batch), _BLOCK_ROWS))
-        return _emit_sum(kernel(*map(_matrix, block.columns)) for block in blocks)
+        return _emit_sum(kernel(*block) for block in matrices(batches))
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _emit_sum(np.frombuffer(part.as_py()) for batch in batches for part in batch["total"])
 
     tasks = min(df.rdd.getNumPartitions(), 4 * cluster_width(df.sparkSession))
     partials = gather(df).mapInArrow(fold, "total binary")
-    while tasks > _MERGE_FAN_IN:
+    while tasks > _MERGE_FAN_IN or tasks > 1 and 8 * math.prod(shape) * tasks > _COLLECTED_BYTES:
         tasks = math.ceil(tasks / _MERGE_FAN_IN)
         partials = partials.repartition(tasks).mapInArrow(merge, "total binary")
     return sum((np.frombuffer(row.total).reshape(shape) for row in partials.collect()), np.zeros(shape))

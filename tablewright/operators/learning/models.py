@@ -4,7 +4,7 @@ import logging
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 import numpy as np
@@ -27,12 +27,20 @@ from tablewright.sources.outputs import read_record, write_record
 logger = logging.getLogger(__name__)
 
 MODEL_INPUT = "model_input"
+MAX_ITERATIONS = 100
+LOSS_TOLERANCE = 1e-3
+
+# Up to this width the normal equations are the cheaper way to the same least-squares fit.
+_DIRECT_WIDTH = 512
 
 
 @dataclass(frozen=True)
 class TaskModel(ABC):
+    """``convergence`` tells the ``iterations`` that the fit took, and whether it ``converged`` in them."""
+
     space: FeatureSpace
     target: Target
+    convergence: dict[str, int | bool] = field(default_factory=dict, kw_only=True)
 
     @abstractmethod
     def _with_outputs(self, df: DataFrame) -> DataFrame:
@@ -68,7 +76,8 @@ class TaskModel(ABC):
 
     def save(self, spark: SparkSession, folder: str, **context: Any) -> None:
         """Save model and encoding to a new folder, along with any ``context``, such as column metadata."""
-        record = {"space": self.space.to_record(), "target": asdict(self.target)}
+        self.space.save(f"{folder}/space")
+        record = {"target": asdict(self.target), "convergence": self.convergence}
         write_record(spark, folder, context | record | self._save_parameters(folder))
 
 
@@ -89,8 +98,7 @@ class LinearModel(TaskModel):
         return cls(space, target, fitted.coefficientMatrix.toArray().tolist(), intercepts.tolist())
 
     def _with_outputs(self, df: DataFrame) -> DataFrame:
-        scores = self.space.linear_scores(np.transpose(self.weights), np.array(self.intercepts))
-        scored = df.withColumn("outputs", scores)
+        scored = self.space.with_linear_scores(df, "outputs", np.transpose(self.weights), np.array(self.intercepts))
         unseen = len(self.target.classes) - len(self.weights) if self.target.task_type == "categorical" else 0
         if unseen <= 0:
             return scored
@@ -153,21 +161,37 @@ class NonlinearModel(TaskModel):
         return {}
 
 
-def choose_estimator(family: str, space: FeatureSpace, target: Target) -> Estimator:
-    """The estimator of a family (``linear``, ``forest`` or, for class tasks, ``neural``) that suits the task type."""
-    is_regression = target.task_type == "regression"
-    if family == "linear" and is_regression:
-        return LinearRegression(regParam=1e-6)
-    if family == "linear":
-        kind = "binomial" if target.task_type == "binary" else "multinomial"
-        return LogisticRegression(family=kind, regParam=1e-3, maxIter=25, tol=1e-3)
-    if family == "forest":
-        forest = RandomForestRegressor if is_regression else RandomForestClassifier
-        return forest(maxDepth=8, featureSubsetStrategy="0.5", seed=DEFAULT_SEED)
-    if family == "neural" and not is_regression:
-        layers = [space.width, 64, max(len(target.train_classes), 2)]
-        return MultilayerPerceptronClassifier(layers=layers, maxIter=50, seed=DEFAULT_SEED)
-    raise ValueError(f"No {family!r} model for a {target.task_type} task")
+@dataclass(frozen=True)
+class Trainer:
+    """A ``family`` of models: ``linear``, ``forest`` or, for class tasks, ``neural``.
+
+    An iterative fit stops once the loss changes by less than ``loss_tolerance``, or else after ``max_iterations``.
+    """
+
+    family: str = "linear"
+    max_iterations: int = MAX_ITERATIONS
+    loss_tolerance: float = LOSS_TOLERANCE
+
+    def estimator(self, space: FeatureSpace, target: Target) -> Estimator:
+        is_regression = target.task_type == "regression"
+        stopping = {"maxIter": self.max_iterations, "tol": self.loss_tolerance}
+        if self.family == "linear" and is_regression:
+            solver = "normal" if space.width <= _DIRECT_WIDTH else "l-bfgs"
+            return LinearRegression(regParam=1e-6, solver=solver, **stopping)
+        if self.family == "linear":
+            kind = "binomial" if target.task_type == "binary" else "multinomial"
+            return LogisticRegression(family=kind, regParam=1e-3, **stopping)
+        if self.family == "forest":
+            forest = RandomForestRegressor if is_regression else RandomForestClassifier
+            return forest(maxDepth=8, featureSubsetStrategy="0.5", seed=DEFAULT_SEED)
+        if self.family == "neural" and not is_regression:
+            layers = [space.width, 64, max(len(target.train_classes), 2)]
+            return MultilayerPerceptronClassifier(layers=layers, seed=DEFAULT_SEED, **stopping)
+        raise ValueError(f"No {self.family!r} model for a {target.task_type} task")
+
+    def convergence(self, fitted: Model) -> dict[str, int | bool]:
+        iterations = 0 if self.family == "forest" else fitted._java_obj.summary().totalIterations()
+        return {"iterations": iterations, "converged": iterations < self.max_iterations}
 
 
 def encode_examples(rows: DataFrame, space: FeatureSpace, keep: Sequence[str]) -> DataFrame:
@@ -178,17 +202,17 @@ def encode_examples(rows: DataFrame, space: FeatureSpace, keep: Sequence[str]) -
 
 
 def fit_model(
-    train: DataFrame, space: FeatureSpace, target: Target, family: str = "linear", weight: str | None = None
+    train: DataFrame, space: FeatureSpace, target: Target, trainer: Trainer = Trainer(), weight: str | None = None
 ) -> TaskModel:
     """Learn from every labelled row of ``train``. Null features and unseen categories drop no row.
 
     Rows that already have their vector in a column ``MODEL_INPUT`` are not encoded again.
     """
     space = space.without(target.task.hidden)
-    estimator = choose_estimator(family, space, target)
+    estimator = trainer.estimator(space, target)
     target.warn_of_class_problems()
-    if not target.rows("train"):
-        logger.warning("%s has no labelled training rows, so all its outputs are 0", target.name)
+    if not target.rows("train") or not space.width:
+        logger.warning("%s has no features or no labelled training rows, so all its outputs are 0", target.name)
         return LinearModel(space, target, [[0.0] * space.width], [0.0])
     if weight:
         estimator.setWeightCol(weight)
@@ -196,13 +220,18 @@ def fit_model(
     if MODEL_INPUT not in train.columns or target.task.hidden:
         examples = encode_examples(examples, space, ["_label", weight] if weight else ["_label"])
     fitted = estimator.setFeaturesCol(MODEL_INPUT).setLabelCol("_label").fit(examples)
-    return (LinearModel if family == "linear" else NonlinearModel).of(space, target, fitted)
+    convergence = trainer.convergence(fitted)
+    if not convergence["converged"]:
+        logger.warning("%s has not converged after %d iterations", target.name, trainer.max_iterations)
+    model = (LinearModel if trainer.family == "linear" else NonlinearModel).of(space, target, fitted)
+    return replace(model, convergence=convergence)
 
 
 def load_model(spark: SparkSession, folder: str) -> TaskModel:
     record = read_record(spark, folder)
-    space = FeatureSpace.from_record(record["space"])
+    space = FeatureSpace.load(spark, f"{folder}/space")
     target = Target(Task(**record["target"]["task"]), record["target"]["counts"])
     if "weights" in record:
-        return LinearModel(space, target, record["weights"], record["intercepts"])
-    return NonlinearModel(space, target, PipelineModel.load(f"{folder}/estimator").stages[0])
+        return LinearModel(space, target, record["weights"], record["intercepts"], convergence=record["convergence"])
+    (fitted,) = PipelineModel.load(f"{folder}/estimator").stages
+    return NonlinearModel(space, target, fitted, convergence=record["convergence"])

@@ -1,30 +1,36 @@
 """Many tasks of mixed type, trained together on one feature encoding.
 
 MLlib fits one label at a time, scans the data dozens of times for each, and can neither resume nor
-watch a validation set. Here an epoch is a single scan that serves every task: it sums each linear head's
-losses, gradient and curvature, and each head then takes one Newton step. A handful of epochs is enough,
-and the result does not depend on how the rows are partitioned.
+watch a validation set. Here one scan serves every task: it sums each linear head's losses, gradient and
+curvature, and each head then takes a Newton step. A handful of epochs is enough, and the result does not
+depend on how the rows are partitioned.
+
+The numbers and the commonest indicators step together. Any further indicators step in a second scan of the
+epoch, each by its own curvature. So the work for a row is bounded, and a scan's result is linear in the width.
 """
 
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.core import column, literal, once
-from tablewright.operators.learning.features import FeatureSpace
+from tablewright.operators.learning.features import PACKED, FeatureSpace, sparse_product, split_packed
 from tablewright.operators.learning.kernels import map_rows, sum_over_rows
 from tablewright.operators.learning.models import LinearModel
 from tablewright.operators.learning.targets import UNSEEN_CLASS_SCORE, Target
-from tablewright.session import local_frame, materialize, spread
+from tablewright.session import concurrently, local_frame, materialize, spread
 
 logger = logging.getLogger(__name__)
 
-# A Hessian grows with the square of the width. Wider spaces are for the single-task models.
-MAX_WIDTH = 1024
+_JOINT_FEATURES = 128
+
+# A rare indicator has few rows to go by, so its weight gets a standard normal prior.
+_RARE_RIDGE = 1.0
 
 _HISTORY = (
     "epoch_no int, task_name string, train_rows bigint, val_rows bigint, train_loss double, val_loss double, "
@@ -42,24 +48,21 @@ class Head:
     """One task's linear model.
 
     ``weights`` has a column for each score, and a row for each feature and then the intercept. Only the
-    rows listed in ``visible`` are learned.
+    ``visible`` rows are learned.
     """
 
     target: Target
     weights: np.ndarray
-    visible: list[int]
+    visible: np.ndarray
 
     @classmethod
     def untrained(cls, target: Target, space: FeatureSpace) -> "Head":
         scores = max(len(target.train_classes), 1) if target.task_type == "categorical" else 1
-        spans = [span for name, span in space.spans.items() if name not in target.task.hidden]
-        visible = [row for span in spans for row in range(span.start, span.stop)] + [space.width]
+        visible = np.ones(space.width + 1, bool)
+        for name, span in space.spans.items():
+            visible[span] = name not in target.task.hidden
         return cls(target, np.zeros((space.width + 1, scores)), visible)
 
-    @property
-    def sums_size(self) -> int:
-        return 2 + self.weights.size * (1 + len(self.weights))
-
     @property
     def output_size(self) -> int:
         return max(len(self.target.classes), 1) if self.target.task_type == "categorical" else 1
@@ -71,7 +74,7 @@ class Head:
         unseen = np.full((len(scores), self.output_size - scores.shape[1]), UNSEEN_CLASS_SCORE)
         return np.hstack([_log_softmax(scores), unseen])
 
-    def _loss_terms(self, scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def loss_terms(self, scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each row's loss, and its first and second derivative by each score."""
         if self.target.task_type == "regression":
             errors = scores - labels[:, None]
@@ -85,53 +88,91 @@ class Head:
             chances, truth = np.exp(outputs[:, trained]), labels[:, None] == trained
         return losses, chances - truth, chances * (1 - chances)
 
-    def sums(self, features: np.ndarray, labels: np.ndarray, is_train: np.ndarray, learn: bool) -> np.ndarray:
-        """One block of rows as a flat ``_Sums``. Without ``learn`` only the losses are filled."""
-        known = ~np.isnan(labels)
-        losses, slopes, curvatures = self._loss_terms(features @ self.weights, np.nan_to_num(labels))
-        train = known & is_train
-        parts = [[losses[train].sum(), losses[known & ~is_train].sum()]]
-        if not learn:
-            return np.concatenate([*parts, np.zeros(self.sums_size - 2)])
-        rows = features[train]
-        parts.append((rows.T @ slopes[train]).ravel())
-        for curvature in np.sqrt(curvatures[train]).T:
-            weighted = rows * curvature[:, None]
-            parts.append((weighted.T @ weighted).ravel())
-        return np.concatenate(parts)
+
+@dataclass(frozen=True)
+class _JointBlock:
+    """The weight ``rows`` that step together, by their whole Hessian. The last is the intercept's."""
+
+    rows: np.ndarray
+
+    def size(self, head: Head) -> int:
+        return head.weights.shape[1] * len(self.rows) * (1 + len(self.rows))
+
+    def design(self, numbers: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        dense, own = np.zeros((len(numbers), len(self.rows))), self.rows < numbers.shape[1]
+        dense[:, own], dense[:, -1] = numbers[:, self.rows[own]], 1
+        dense[_held(self.rows, positions)] = 1
+        return dense
+
+    def sums(self, design: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray) -> list[np.ndarray]:
+        weighted = (design * root[:, None] for root in np.sqrt(curvatures).T)
+        return [design.T @ slopes, *[each.T @ each for each in weighted]]
+
+    def step(self, gradient: np.ndarray, curvature: np.ndarray, ridge: np.ndarray, free: np.ndarray) -> np.ndarray:
+        hessians = curvature.reshape(-1, len(self.rows), len(self.rows)) + np.diag(ridge)
+        return np.linalg.solve(hessians[:, free][:, :, free], gradient[free].T[:, :, None])[:, :, 0].T
+
+
+@dataclass(frozen=True)
+class _RareBlock:
+    """The weight ``rows`` that step one by one. A row's curvature counts once for each of them, so none overshoots."""
+
+    rows: np.ndarray
+
+    def size(self, head: Head) -> int:
+        return 2 * head.weights.shape[1] * len(self.rows)
+
+    def design(self, numbers: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _held(self.rows, positions)
+
+    def sums(self, design: tuple, slopes: np.ndarray, curvatures: np.ndarray) -> list[np.ndarray]:
+        (examples, places), totals = design, np.zeros((2, len(self.rows), slopes.shape[1]))
+        np.add.at(totals[0], places, slopes[examples])
+        np.add.at(totals[1], places, curvatures[examples] * np.bincount(examples)[examples, None])
+        return [totals]
+
+    def step(self, gradient: np.ndarray, curvature: np.ndarray, ridge: np.ndarray, free: np.ndarray) -> np.ndarray:
+        return (gradient / (curvature.reshape(gradient.shape) + ridge[:, None]))[free]
+
+
+_Block = _JointBlock | _RareBlock
+
+
+def _held(rows: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set indicator that is among the ascending ``rows``: its example, and its place there."""
+    places = np.minimum(np.searchsorted(rows, positions), len(rows) - 1)
+    found = rows[places] == positions
+    return np.nonzero(found)[0], places[found]
+
+
+def _blocks(space: FeatureSpace) -> list[_Block]:
+    numbers = len(space.numeric)
+    common, rare = np.split(numbers + np.argsort(-space.means[numbers:], kind="stable"), [_JOINT_FEATURES])
+    joint = _JointBlock(np.concatenate([np.arange(numbers), np.sort(common), [space.width]]))
+    return [joint, _RareBlock(np.sort(rare))] if len(rare) else [joint]
 
 
 @dataclass(frozen=True)
 class _Sums:
-    """What one scan tells about a head: its summed losses, its gradient, and a Hessian for each score."""
+    """What one scan tells about a head: its summed losses, and the gradient and curvature of one block."""
 
     head: Head
+    ridge: np.ndarray
+    block: _Block | None
     train_loss: float
     val_loss: float
-    gradient: np.ndarray
-    hessians: np.ndarray
-
-    @classmethod
-    def from_flat(cls, head: Head, flat: np.ndarray) -> "_Sums":
-        size, scores = head.weights.shape
-        losses, gradient, hessians = np.split(flat, [2, 2 + size * scores])
-        return cls(head, *losses.tolist(), gradient.reshape(size, scores), hessians.reshape(scores, size, size))
-
-    @property
-    def ridge(self) -> np.ndarray:
-        """A light penalty on the summed loss, for collinear indicators and separable classes."""
-        strength = 0.1 + 1e-5 * self.head.target.rows("train")
-        return np.append(np.full(len(self.gradient) - 1, strength), 1e-6 * strength)
+    derivatives: np.ndarray
 
     @property
     def objective(self) -> float:
         return self.train_loss + 0.5 * (self.ridge @ np.square(self.head.weights)).sum()
 
     def newton_step(self) -> Head:
-        weights, free = self.head.weights, self.head.visible
-        gradient, hessians = self.gradient + self.ridge[:, None] * weights, self.hessians + np.diag(self.ridge)
-        step = np.zeros_like(weights)
-        step[free] = np.linalg.solve(hessians[:, free][:, :, free], gradient[free].T[:, :, None])[:, :, 0].T
+        weights, rows = self.head.weights, self.block.rows
+        gradient, curvature = np.split(self.derivatives, [len(rows) * weights.shape[1]])
+        gradient = gradient.reshape(len(rows), -1) + self.ridge[rows, None] * weights[rows]
+        step, free = np.zeros_like(weights), self.head.visible[rows]
+        step[rows[free]] = self.block.step(gradient, curvature, self.ridge[rows], free)
         if self.head.target.task_type == "categorical":
             # Classes step separately, so their steps are centred and damped as in LogitBoost.
             step = min(1 - 1 / step.shape[1], 0.7) * (step - step.mean(axis=1, keepdims=True))
@@ -148,13 +189,38 @@ class _Sums:
         return [total / rows if (rows := self.head.target.rows(name)) else None for name, total in totals.items()]
 
 
-def _scan(examples: DataFrame, space: FeatureSpace, heads: Sequence[Head], learn: bool) -> list[_Sums]:
-    def all_sums(packed: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        features, is_train = np.column_stack([space.unpack(packed), np.ones(len(packed))]), labels[:, -1] == 1
-        return np.concatenate([head.sums(features, labels[:, at], is_train, learn) for at, head in enumerate(heads)])
+def _ridge(head: Head, joint: _JointBlock) -> np.ndarray:
+    """A light penalty on the summed loss for each weight row, for collinear indicators and separable classes."""
+    strength = 0.1 + 1e-5 * head.target.rows("train")
+    ridge = np.full(len(head.weights), _RARE_RIDGE)
+    ridge[joint.rows], ridge[-1] = strength, 1e-6 * strength
+    return ridge
 
-    ends = np.cumsum([head.sums_size for head in heads])
-    return list(map(_Sums.from_flat, heads, np.split(sum_over_rows(examples, all_sums, (ends[-1],)), ends[:-1])))
+
+def _scan(
+    examples: DataFrame, numbers: int, joint: _JointBlock, heads: Sequence[Head], block: _Block | None
+) -> list[_Sums]:
+    """Every head's losses, and its derivatives for the block that steps next, if any does."""
+    weights = np.hstack([head.weights for head in heads])
+    score_ends = np.cumsum([head.weights.shape[1] for head in heads])
+
+    def all_sums(packed: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        design = block and block.design(*split_packed(packed, numbers))
+        all_scores = np.hsplit(sparse_product(packed, numbers, weights) + weights[-1], score_ends[:-1])
+        is_train, parts = labels[:, -1] == 1, []
+        for head, scores, own in zip(heads, all_scores, labels.T, strict=False):
+            losses, *derivatives = head.loss_terms(scores, np.nan_to_num(own))
+            train, val = is_train & ~np.isnan(own), ~is_train & ~np.isnan(own)
+            parts += [losses[train].sum(), losses[val].sum()]
+            parts += block.sums(design, *[each * train[:, None] for each in derivatives]) if block else []
+        return np.concatenate(parts, axis=None)
+
+    ends = np.cumsum([2 + (block.size(head) if block else 0) for head in heads])
+    totals = np.split(sum_over_rows(examples, all_sums, (ends[-1],)), ends[:-1])
+    return [
+        _Sums(head, _ridge(head, joint), block, *own[:2].tolist(), own[2:])
+        for head, own in zip(heads, totals, strict=True)
+    ]
 
 
 def _epoch_rows(epoch: int, scanned: Sequence[_Sums]) -> Iterator[tuple]:
@@ -166,6 +232,10 @@ def _epoch_rows(epoch: int, scanned: Sequence[_Sums]) -> Iterator[tuple]:
         yield epoch, target.name, target.rows("train"), target.rows("val"), *own, *totals
 
 
+def _all_outputs(heads: Sequence[Head], numbers: int, packed: np.ndarray) -> np.ndarray:
+    return np.hstack([head.outputs(sparse_product(packed, numbers, head.weights) + head.weights[-1]) for head in heads])
+
+
 @dataclass(frozen=True)
 class MultiTaskModel:
     space: FeatureSpace
@@ -178,17 +248,18 @@ class MultiTaskModel:
 
         A null label takes a row out of that task only.
         """
-        if space.width > MAX_WIDTH:
-            raise ValueError(f"A multi-task model takes at most {MAX_WIDTH} features, not {space.width}")
         labels = F.array(*[target.encoded() for target in targets], (F.col("subset") == "train").cast("double"))
         used = df.where(F.col("subset").isin("train", "val"))
-        packed = used.select(*map(column, space.columns), once(labels).alias("_labels"))
-        examples = materialize(spread(packed.select(space.packed().alias("packed"), "_labels"), space.row_count))
-        latest = best = _scan(examples, space, [Head.untrained(target, space) for target in targets], learn=True)
+        labelled = spread(used.select(*map(column, space.columns), once(labels).alias("_labels")), space.row_count)
+        packed = space.with_packed(labelled).select(PACKED, "_labels")
+        examples, blocks = concurrently(df.sparkSession, lambda: materialize(packed), lambda: _blocks(space))
+        scan, turns = partial(_scan, examples, len(space.numeric), blocks[0]), iter(blocks * epochs)
+        latest = best = scan([Head.untrained(target, space) for target in targets], next(turns, None))
         losses = []
         for epoch in range(1, epochs + 1):
-            latest = _scan(examples, space, list(map(_Sums.next_head, latest, best)), learn=epoch < epochs)
-            best = [new if new.objective <= old.objective else old for new, old in zip(latest, best, strict=True)]
+            for _ in blocks:
+                latest = scan(list(map(_Sums.next_head, latest, best)), next(turns, None))
+                best = [new if new.objective <= old.objective else old for new, old in zip(latest, best, strict=True)]
             losses += _epoch_rows(epoch, latest)
         return cls(space, [sums.head for sums in best], losses)
 
@@ -201,11 +272,6 @@ class MultiTaskModel:
         (head,) = [head for head in self.heads if head.target.name == name]
         return LinearModel(self.space, head.target, head.weights[:-1].T.tolist(), head.weights[-1].tolist())
 
-    def _outputs(self, packed: np.ndarray) -> np.ndarray:
-        return np.hstack(
-            [head.outputs(self.space.multiply(packed, head.weights[:-1]) + head.weights[-1]) for head in self.heads]
-        )
-
     def predict(self, df: DataFrame, key: str) -> DataFrame:
         """One row for each key and task: ``task_name``, ``task_type``, ``outputs`` and, if labelled, ``y_true``."""
         cells, start = [], 1
@@ -215,7 +281,8 @@ class MultiTaskModel:
             cells.append(F.struct(F.lit(task.name), F.lit(task.task_type), outputs, truth))
             start += head.output_size
         shape = "array<struct<task_name:string,task_type:string,outputs:array<double>,y_true:double>>"
-        scored = df.withColumn("_outputs", map_rows(self._outputs, self.space.packed()))
+        outputs = map_rows(partial(_all_outputs, self.heads, len(self.space.numeric)), F.col(PACKED))
+        scored = self.space.with_packed(df).withColumn("_outputs", outputs)
         return scored.select(key, F.inline(F.array(*cells).cast(shape)))
 
     def class_name(self, code: Column) -> Column:

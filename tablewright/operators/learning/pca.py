@@ -1,57 +1,68 @@
-"""Correlations and principal components of standardised features.
+"""Principal components of standardised features.
 
-One scan sums the Gram matrix. What follows from it is model-sized, so one fit serves every component
-count, the loadings and the correlations alike.
+One scan of the rows gives their correlations as a sparse table. The leading components then follow from products
+of that table with a few vectors, by the same method at every width.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.learning.features import FeatureSpace
-from tablewright.operators.learning.kernels import map_rows, sum_over_rows
+from tablewright.operators.learning.correlations import Correlations
+from tablewright.operators.learning.features import PACKED, FeatureSpace, sparse_product
+from tablewright.operators.learning.kernels import map_rows
 from tablewright.operators.relational.quantiles import exact_quantiles
-from tablewright.session import local_frame
+from tablewright.session import concurrently, local_frame
+from tablewright.sources.outputs import read_record, write_record
 
 MAX_COMPONENTS = 50
 
-# Variances, errors and correlations below these are rounding noise, and are given as 0.
+# Variances and errors below this are rounding noise, and are given as 0.
 _NEGLIGIBLE = 1e-9
-_NEGLIGIBLE_CORRELATION = 1e-12
+_NARROWEST_BLOCK = 128
+_MOST_PRODUCTS = 500
 
 
-def correlation_matrix(df: DataFrame, space: FeatureSpace) -> np.ndarray:
-    """Pearson correlations over the rows that ``space`` was fitted on; 0 for constant features."""
+def leading_eigenvectors(
+    times: Callable[[np.ndarray], np.ndarray], width: int, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest eigenvalues, with their vectors, of a symmetric matrix that is known only by its products.
 
-    def gram(packed: np.ndarray) -> np.ndarray:
-        dense = space.unpack(packed)
-        return dense.T @ dense
+    Block Lanczos with thick restarts: the best vectors of a subspace are kept, and their residuals extend it,
+    until those are negligible. It holds a few blocks of vectors at a time.
+    """
+    block = max(2 * count, _NARROWEST_BLOCK)
+    basis = image = np.empty((width, 0))
+    residuals = np.random.default_rng(0).standard_normal((width, block))
+    for _ in range(_MOST_PRODUCTS):
+        fresh = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        basis, image = np.hstack([basis, fresh]), np.hstack([image, times(fresh)])
+        values, vectors = (part[..., ::-1][..., : 3 * block] for part in np.linalg.eigh(basis.T @ image))
+        basis, image = basis @ vectors.copy(), image @ vectors.copy()
+        residuals = (image - basis * values)[:, :block]
+        if np.abs(residuals[:, :count]).max(initial=0) < _NEGLIGIBLE / 100:
+            return values[:count], basis[:, :count]
+    raise RuntimeError(f"The leading {count} components have not converged after {_MOST_PRODUCTS} products")
 
-    products = sum_over_rows(df.select(space.packed().alias("packed")), gram, (space.width, space.width))
-    centre, factor = space.standardizer()
-    return np.clip((products / max(space.row_count, 1) - np.outer(centre, centre)) * np.outer(factor, factor), -1, 1)
 
+def variance_shares(space: FeatureSpace, variances: np.ndarray) -> list[float | None]:
+    """Shares of the variance of all features, each of which has variance 1 unless it is constant."""
+    total = np.count_nonzero(space.deviations)
+    return np.minimum(variances / total, 1.0).tolist() if total else [None] * len(variances)
 
-def feature_pairs(df: DataFrame, space: FeatureSpace) -> DataFrame:
-    """Population covariance and correlation of each unordered pair of features, in their own units."""
-    names, deviations = space.names, space.deviations
-    correlations = correlation_matrix(df, space)
-    correlations[np.abs(correlations) < _NEGLIGIBLE_CORRELATION] = 0
-    np.fill_diagonal(correlations, 1)
-    scales = np.outer(deviations, deviations)
-    rows = [
-        (*sorted((names[a], names[b])), correlations[a, b] * scales[a, b], correlations[a, b] if scales[a, b] else None)
-        for a, b in zip(*np.triu_indices(space.width), strict=True)
-    ]
-    ddl = "feature_a string, feature_b string, covariance double, correlation double"
-    return local_frame(df.sparkSession, rows, ddl)
+
+def components_needed(space: FeatureSpace, variances: np.ndarray, share: float) -> int | None:
+    """The fewest of these leading components that explain a share of the variance; None if all of them don't."""
+    reached = variance_shares(space, variances.cumsum())
+    return next((number for number, part in enumerate(reached, 1) if part and part >= share - 1e-12), None)
 
 
 def _strongest_first(loadings: np.ndarray, names: Sequence[str]) -> list[int]:
-    return sorted(range(len(names)), key=lambda at: (-round(abs(loadings[at]), 9), names[at]))
+    sizes = np.abs(loadings).round(9).tolist()
+    return sorted(range(len(names)), key=lambda at: (-sizes[at], names[at]))
 
 
 @dataclass(frozen=True)
@@ -65,23 +76,20 @@ class PrincipalComponents:
     @classmethod
     def fit(cls, df: DataFrame, space: FeatureSpace, count: int = MAX_COMPONENTS) -> "PrincipalComponents":
         """The components of greatest variance, each signed so that its strongest loading is positive."""
-        variances, vectors = np.linalg.eigh(correlation_matrix(df, space))
-        variances, vectors, names = variances[::-1][:count], vectors[:, ::-1][:, :count], space.names
+        correlations, names = concurrently(df.sparkSession, lambda: Correlations.measure(df, space), lambda: space.names)
+        variances, vectors = leading_eigenvectors(correlations.times, space.width, count)
         signs = [np.sign(vector[_strongest_first(vector, names)[0]]) for vector in vectors.T]
         return cls(space, np.where(variances < _NEGLIGIBLE, 0.0, variances), vectors * signs)
 
     @classmethod
-    def from_record(cls, record: dict) -> "PrincipalComponents":
-        space = FeatureSpace.from_record(record["space"])
+    def load(cls, spark: SparkSession, folder: str) -> "PrincipalComponents":
+        record, space = read_record(spark, folder), FeatureSpace.load(spark, f"{folder}/space")
         return cls(space, np.array(record["variances"]), np.array(record["loadings"]))
 
-    def to_record(self) -> dict:
-        return {
-            "feature_names": self.space.names,
-            "space": self.space.to_record(),
-            "variances": self.variances.tolist(),
-            "loadings": self.loadings.tolist(),
-        }
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the components, with the features' names and scaling, to a new folder."""
+        self.space.save(f"{folder}/space")
+        write_record(spark, folder, {"variances": self.variances.tolist(), "loadings": self.loadings.tolist()})
 
     @property
     def count(self) -> int:
@@ -90,24 +98,14 @@ class PrincipalComponents:
     def leading(self, count: int) -> "PrincipalComponents":
         return PrincipalComponents(self.space, self.variances[:count], self.loadings[:, :count])
 
-    def _shares(self, variances: np.ndarray) -> list[float | None]:
-        """Shares of the variance of all features, each of which has variance 1 unless it is constant."""
-        total = np.count_nonzero(self.space.deviations)
-        return np.minimum(variances / total, 1.0).tolist() if total else [None] * len(variances)
-
-    def components_needed(self, share: float) -> int | None:
-        """The fewest leading components that explain this share of the variance; None if all of them don't."""
-        reached = self._shares(self.variances.cumsum())
-        return next((number for number, part in enumerate(reached, 1) if part and part >= share - 1e-12), None)
-
     def explained_variance(self, spark: SparkSession) -> DataFrame:
-        figures = self.variances, self._shares(self.variances), self._shares(self.variances.cumsum())
+        shares = [variance_shares(self.space, each) for each in (self.variances, self.variances.cumsum())]
         ddl = "component_no int, variance double, variance_ratio double, cumulative_ratio double"
-        return local_frame(spark, zip(range(1, self.count + 1), *figures, strict=True), ddl)
+        return local_frame(spark, zip(range(1, self.count + 1), self.variances, *shares, strict=True), ddl)
 
     def top_loadings(self, spark: SparkSession, count: int = 10) -> DataFrame:
         """Each component's features of greatest absolute loading."""
-        names, shares = self.space.names, self._shares(self.variances)
+        names, shares = self.space.names, variance_shares(self.space, self.variances)
         rows = [
             (number, rank, names[at], abs(vector[at]), shares[number - 1])
             for number, vector in enumerate(self.loadings.T, 1)
@@ -121,30 +119,32 @@ class PrincipalComponents:
         rows = zip(self.space.names, self.loadings.round(12).tolist(), strict=True)
         return local_frame(spark, rows, "feature_name string, loadings array<double>").coalesce(1)
 
-    def _project(self, packed: np.ndarray) -> np.ndarray:
+    def _projection(self) -> tuple[np.ndarray, np.ndarray]:
         centre, factor = self.space.standardizer()
         weights = self.loadings * factor[:, None]
-        return self.space.multiply(packed, weights) - (centre[:, None] * weights).sum(axis=0)
+        return weights, -(centre @ weights)
 
-    def _measure(self, packed: np.ndarray) -> np.ndarray:
-        centre, factor = self.space.standardizer()
-        squares = packed.copy()
-        squares[:, : len(self.space.numeric)] **= 2
-        # An indicator equals its own square, so the squared length is linear in the indicators.
-        growth = ((1 - 2 * centre) * factor**2)[:, None]
-        length = self.space.multiply(squares, growth)[:, 0] + np.square(centre * factor).sum()
-        distance = np.square(self._project(packed)).sum(axis=1)
-        return np.column_stack([distance, np.where(length - distance < _NEGLIGIBLE, 0.0, length - distance)])
-
-    def scores(self) -> Column:
-        """A row's coordinates along the components."""
-        return map_rows(self._project, self.space.packed())
+    def with_scores(self, df: DataFrame) -> DataFrame:
+        """Add ``scores``, a row's coordinates along the components."""
+        return self.space.with_linear_scores(df, "scores", *self._projection())
 
     def with_distances(self, df: DataFrame) -> DataFrame:
-        """Add the squared ``distance`` from the centre within the components, and the ``reconstruction_error``."""
-        measures = F.col("_measures")
-        measured = df.withColumn("_measures", map_rows(self._measure, self.space.packed()))
-        return measured.withColumns({"distance": measures[0], "reconstruction_error": measures[1]}).drop("_measures")
+        """Add ``scores``, the squared ``distance`` from the centre that they span, and the ``reconstruction_error``."""
+        (centre, factor), (weights, shifts) = self.space.standardizer(), self._projection()
+        # An indicator equals its own square, so the squared length is linear in the indicators.
+        growth, numbers = ((1 - 2 * centre) * factor**2)[:, None], len(self.space.numeric)
+
+        def measure(packed: np.ndarray) -> np.ndarray:
+            squares, scores = packed.copy(), sparse_product(packed, numbers, weights) + shifts
+            squares[:, :numbers] **= 2
+            distance = np.square(scores).sum(axis=1)
+            error = sparse_product(squares, numbers, growth)[:, 0] + np.square(centre * factor).sum() - distance
+            return np.column_stack([distance, np.where(error < _NEGLIGIBLE, 0.0, error), scores])
+
+        found = F.col("_measures")
+        measured = self.space.with_packed(df).withColumn("_measures", map_rows(measure, F.col(PACKED)))
+        figures = {"scores": F.slice(found, 3, self.count), "distance": found[0], "reconstruction_error": found[1]}
+        return measured.withColumns(figures).drop(PACKED, "_measures")
 
 
 def anomaly_thresholds(df: DataFrame, measures: Sequence[str], share: float = 0.95) -> list[Column]:

@@ -3,13 +3,15 @@
 A silhouette needs each point's mean distance to every class. A squared distance is a dot product,
 ``|x - y|^2 = (|x|^2, -2x, 1) . (1, y, |y|^2)``, so the mean second and fourth powers of the distance to
 any set of points follow exactly from that set's moments. The first scan sums the moments, and the
-second scores every row against them. No pair of rows ever meets.
+second scores every row against them.
 
 For squared distances this is exact. For Euclidean distances, each class is cut into compact cells, and
-the mean distance to a cell is estimated from the two exact powers as for a gamma distribution. That
-keeps the silhouette within a few thousandths of the true value.
+the mean distance to a cell is estimated from the two exact powers as for a gamma distribution. The
+estimate is checked: a fixed number of probe rows get their exact silhouettes against all rows, and the cells
+are made finer until the probes' mean error, plus four standard errors, is within the tolerance.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, pairwise
@@ -21,12 +23,16 @@ from pyspark.sql import functions as F
 from tablewright.operators.learning.kernels import sum_over_rows
 from tablewright.operators.learning.splits import sample_rows
 from tablewright.operators.learning.targets import Target
-from tablewright.session import local_frame
+from tablewright.session import concurrently, local_frame
 
-CELLS = 40
+logger = logging.getLogger(__name__)
 
-# Tables up to this size get a cell for each distinct point, which makes the result exact.
-_LANDMARK_ROWS = 512
+TOLERANCE = 0.005
+
+_FIRST_CELLS = 40
+_REFINEMENTS = 8
+_LANDMARKS_PER_CELL = 12
+_PROBE_ROWS = 128
 _SCORING_BLOCK_ROWS = 48
 _TINY = 1e-12
 
@@ -44,24 +50,16 @@ class _Cells:
     repeated: int = 0
 
     @classmethod
-    def around(cls, landmarks: np.ndarray) -> "_Cells":
+    def around(cls, landmarks: np.ndarray, count: int) -> "_Cells":
         """Centre on the landmarks that repeat, then again and again on the one farthest from all centres."""
         candidates, copies = np.unique(_weighted(landmarks), axis=0, return_counts=True)
-        if len(landmarks) <= _LANDMARK_ROWS:
-            return cls(candidates)
         repeated = np.flatnonzero(copies > 1).tolist()
-        gaps = np.square(candidates[:, None] - candidates).sum(axis=2)
-        chosen = repeated.copy() or [0]
-        while len(chosen) < min(len(repeated) + CELLS, len(candidates)):
-            chosen.append(gaps[chosen].min(axis=0).argmax())
+        chosen, gaps = [], np.full(len(candidates), np.inf)
+        while len(chosen) < min(len(repeated) + count, len(candidates)):
+            chosen.append(repeated[len(chosen)] if len(chosen) < len(repeated) else gaps.argmax())
+            gaps = np.minimum(gaps, np.square(candidates - candidates[chosen[-1]]).sum(axis=1))
         return cls(candidates[chosen], len(repeated))
 
-    @classmethod
-    def sampled(cls, points: DataFrame, key: str, coordinates: str) -> "_Cells":
-        """The sample only places the cells. Every row is then counted in one."""
-        landmarks = sample_rows(points, key, _LANDMARK_ROWS + 1).select(coordinates).collect()
-        return cls.around(np.array([row[0] for row in landmarks]))
-
     @property
     def count(self) -> int:
         return len(self.centres) + self.repeated
@@ -140,42 +138,96 @@ class _ClassCells:
         return totals
 
 
-def _silhouette_sum(totals: np.ndarray, sizes: np.ndarray, own: np.ndarray, floor: float) -> float:
-    """Lone members, targets of one class and points with no distance to anything add 0."""
+def _silhouettes_of(totals: np.ndarray, sizes: np.ndarray, own: np.ndarray, floor: float) -> np.ndarray:
+    """Lone members, targets of one class and points with no distance to anything get 0."""
     if len(sizes) < 2:
-        return 0.0
+        return np.zeros(len(own))
     rows = np.arange(len(own))
     inside = totals[rows, own] / np.maximum(sizes[own] - 1, 1)
     means = totals / sizes
     means[rows, own] = np.inf
     outside = means.min(axis=1)
     larger = np.maximum(inside, outside)
-    counted = (sizes[own] > 1) & (larger > floor)
-    return float(((outside - inside)[counted] / larger[counted]).sum())
-
+    return np.divide(outside - inside, larger, out=np.zeros(len(own)), where=(sizes[own] > 1) & (larger > floor))
 
-def _silhouette_sums(
-    rows: DataFrame, summary: _ClassCells, spans: Sequence[slice], counts: range, squared: bool
-) -> np.ndarray:
-    """The summed silhouettes of all rows, for each target and count of coordinates."""
-    sizes, floor = summary.class_sizes, _TINY if squared else _TINY**0.5
-    shape = (len(spans), len(counts))
 
-    def score(points: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        sums = np.zeros(shape)
-        for step, count in enumerate(counts):
-            totals = summary.total_distances(points[:, :count], squared)
-            for at, (labels, span) in enumerate(zip(classes.T, spans, strict=True)):
-                known = ~np.isnan(labels)
-                own = labels[known].astype(np.intp) - span.start
-                sums[at, step] = _silhouette_sum(totals[known, span], sizes[span], own, floor)
-        return sums
-
-    return sum_over_rows(rows, score, shape)
+@dataclass(frozen=True)
+class _Scoring:
+    """What is scored: the targets, whose classes are ``spans`` of one scale, over these ``counts`` of coordinates."""
+
+    spans: Sequence[slice]
+    counts: range
+    squared: bool
+
+    def from_totals(self, totals: Sequence[np.ndarray], sizes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Silhouettes by target, count and row, from summed distances by count, row and class; NaN without a class."""
+        found = np.full((len(self.spans), len(self.counts), len(classes)), np.nan)
+        floor = _TINY if self.squared else _TINY**0.5
+        for at, (labels, span) in enumerate(zip(classes.T, self.spans, strict=True)):
+            known = ~np.isnan(labels)
+            own = labels[known].astype(np.intp) - span.start
+            found[at][:, known] = [_silhouettes_of(each[known, span], sizes[span], own, floor) for each in totals]
+        return found
+
+    def estimate(self, summary: _ClassCells, points: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        totals = [summary.total_distances(points[:, :count], self.squared) for count in self.counts]
+        return self.from_totals(totals, summary.class_sizes, classes)
+
+    def exact_totals(self, rows: DataFrame, probes: np.ndarray) -> np.ndarray:
+        """The probes' summed Euclidean distances to all rows, by count, probe and class."""
+
+        def distances(points: np.ndarray, classes: np.ndarray) -> np.ndarray:
+            members = (classes[:, :, None] == np.arange(self.spans[-1].stop)).any(axis=1).astype(np.float32)
+            squares, totals = np.zeros((len(probes), len(points)), np.float32), []
+            for own, others in zip(probes.T.astype(np.float32), points.T.astype(np.float32, "C"), strict=True):
+                squares += np.square(own[:, None] - others)
+                totals.append(np.sqrt(squares) @ members)
+            return np.stack(totals[self.counts.start - 1 :])
+
+        return sum_over_rows(rows, distances, (len(self.counts), len(probes), self.spans[-1].stop))
+
+    def sums(self, rows: DataFrame, summary: _ClassCells) -> np.ndarray:
+        """The summed silhouettes of all rows, for each target and count of coordinates."""
+        shape = (len(self.spans), len(self.counts))
+        return sum_over_rows(rows, lambda *block: np.nansum(self.estimate(summary, *block), axis=2), shape)
+
+
+def _checked_summary(keyed: DataFrame, scoring: _Scoring, tolerance: float) -> _ClassCells:
+    """The coarsest cells that pass the check. Samples only place cells and probes; every row is counted."""
+
+    def landmarks(cells: int) -> list[np.ndarray]:
+        drawn = sample_rows(keyed, "key", cells * _LANDMARKS_PER_CELL).sort("draw_no").collect()
+        return [np.array([row[name] for row in drawn], float) for name in rows.columns]
+
+    def summarize(points: np.ndarray, cells: int) -> _ClassCells:
+        return _ClassCells.measure(rows, _Cells.around(points, cells), scoring.spans[-1].stop, scoring.counts[-1])
+
+    rows, cells = keyed.drop("key"), _FIRST_CELLS
+    points, classes = landmarks(cells)
+    probes, classes = points[:_PROBE_ROWS], classes[:_PROBE_ROWS]
+    summary, totals = concurrently(
+        rows.sparkSession, lambda: summarize(points, cells), lambda: scoring.exact_totals(rows, probes)
+    )
+    exact = scoring.from_totals(totals, summary.class_sizes, classes)
+    for _ in range(_REFINEMENTS):
+        errors = np.ma.masked_invalid(scoring.estimate(summary, probes, classes) - exact)
+        bound = (np.abs(errors.mean(axis=2)) + 4 * errors.std(axis=2) / np.sqrt(errors.count(axis=2))).filled(0).max()
+        logger.info("With %d cells, the silhouettes are within %.5f", cells, bound)
+        if bound <= tolerance:
+            return summary
+        cells *= 2
+        summary = summarize(landmarks(cells)[0], cells)
+    raise RuntimeError(f"The silhouettes are only within {bound:.2g} of the truth, not within {tolerance}")
 
 
 def silhouettes(
-    points: DataFrame, key: str, coordinates: str, dimensions: int, targets: Sequence[Target], squared: bool = False
+    points: DataFrame,
+    key: str,
+    coordinates: str,
+    dimensions: int,
+    targets: Sequence[Target],
+    squared: bool = False,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Each target's silhouette over the first 2 to ``dimensions`` coordinates, with the best count marked.
 
@@ -188,12 +240,14 @@ def silhouettes(
     spans = [slice(*ends) for ends in pairwise(accumulate([len(target.classes) for target in targets], initial=0))]
     sums = np.zeros((len(targets), len(counts)))
     if counts and spans[-1].stop:
-        points = points.withColumn(coordinates, F.slice(coordinates, 1, dimensions))
         classes = F.array(*[target.encoded() + span.start for target, span in zip(targets, spans, strict=True)])
-        rows = points.select(coordinates, classes.alias("classes"))
-        cells = _Cells(np.zeros((1, dimensions))) if squared else _Cells.sampled(points, key, coordinates)
-        summary = _ClassCells.measure(rows, cells, spans[-1].stop, dimensions)
-        sums = _silhouette_sums(rows, summary, spans, counts, squared)
+        keyed = points.select(key, F.slice(coordinates, 1, dimensions), classes).toDF("key", "point", "classes")
+        scoring, rows = _Scoring(spans, counts, squared), keyed.drop("key")
+        if squared:
+            summary = _ClassCells.measure(rows, _Cells(np.zeros((1, dimensions))), spans[-1].stop, dimensions)
+        else:
+            summary = _checked_summary(keyed, scoring, tolerance)
+        sums = scoring.sums(rows, summary)
 
     results = []
     for target, totals in zip(targets, sums, strict=True):

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.core import column, finite_or_null, stacked, strings
 from tablewright.operators.learning.splits import SUBSETS
-from tablewright.session import collect_at_most
 
 logger = logging.getLogger(__name__)
 
 TASK_TYPES = ("binary", "regression", "categorical")
-MAX_LABEL_COUNTS = 10_000
 
 # The log-probability that a model gives a class it never saw, which keeps the loss finite.
 UNSEEN_CLASS_SCORE = -35.0
@@ -103,7 +101,10 @@ class Target:
 
 
 def fit_targets(df: DataFrame, tasks: Sequence[Task]) -> list[Target]:
-    """Count all tasks' labels in one scan. Without a column ``subset``, all rows are training rows."""
+    """Count all tasks' labels in one scan. Without a column ``subset``, all rows are training rows.
+
+    A model gives every row a score for each class, so the classes are held as part of it.
+    """
     labels = {
         task.name: F.when(task.label().isNotNull(), "value") if task.task_type == "regression" else task.label()
         for task in tasks
@@ -112,6 +113,6 @@ def fit_targets(df: DataFrame, tasks: Sequence[Task]) -> list[Target]:
     subset = F.when(named.isin(*SUBSETS), named).otherwise("other").alias("subset")
     tally = df.select(stacked(labels, "task", "label"), subset).dropna().groupBy("task", "label", "subset").count()
     counts = {task.name: {} for task in tasks}
-    for name, label, part, rows in collect_at_most(tally, MAX_LABEL_COUNTS, "classes to learn"):
+    for name, label, part, rows in tally.collect():
         counts[name].setdefault(label, {})[part] = rows
     return [Target(task, counts[task.name]) for task in tasks]

@@ -16,7 +16,6 @@ EDUCATION_NUMBER = "n_feature_2"
 CAPITAL_GAIN = "n_feature_3"
 CAPITAL_LOSS = "n_feature_4"
 
-MODEL_CATEGORIES = 100
 SENIOR_AGE = 50
 DEGREE_EDUCATION_NUMBER = 13
 
@@ -79,11 +78,6 @@ def fit_space(people: DataFrame) -> FeatureSpace:
     return FeatureSpace.fit(people, CENSUS_NUMERIC, CENSUS_CATEGORICAL)
 
 
-def fit_model_space(people: DataFrame) -> FeatureSpace:
-    """Of bounded width, however many misspelt categories there are."""
-    return FeatureSpace.fit(people, CENSUS_NUMERIC, CENSUS_CATEGORICAL, MODEL_CATEGORIES)
-
-
 def has_income_label() -> Column:
     return F.col(CENSUS_TARGET).isin(0, 1)
 

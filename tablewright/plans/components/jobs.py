@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.core import ratio, stacked
 from tablewright.operators.learning.clustering import with_clusters
-from tablewright.operators.learning.pca import MAX_COMPONENTS, PrincipalComponents, anomaly_thresholds, feature_pairs
-from tablewright.operators.learning.separability import silhouettes
+from tablewright.operators.learning.correlations import Correlations
+from tablewright.operators.learning.pca import MAX_COMPONENTS, PrincipalComponents, anomaly_thresholds, components_needed
+from tablewright.operators.learning.separability import TOLERANCE, silhouettes
 from tablewright.operators.learning.targets import fit_targets
 from tablewright.plans import census
 from tablewright.session import concurrently, local_frame, materialize, spread
@@ -20,6 +21,8 @@ VARIANCE_PERCENTAGES = (80, 90, 95, 99)
 PLOTTED_TARGETS = [task.name for task in census.TASKS.values() if task.task_type != "categorical"]
 COMPONENTS_PER_TARGET = MappingProxyType({"is_senior": 2, "high_earner": 10, "work_sector": 5})
 
+_DISTANCES = ["distance", "reconstruction_error"]
+
 
 def _fit(people: DataFrame, count: int = MAX_COMPONENTS) -> PrincipalComponents:
     return PrincipalComponents.fit(people, census.fit_space(people), count)
@@ -33,27 +36,22 @@ def _feature_clusters(spark: SparkSession, components: PrincipalComponents, clus
     return with_clusters(components.leading(LEADING).feature_points(spark), "loadings", clusters).drop("loadings")
 
 
-def _separability(people: DataFrame, components: PrincipalComponents, squared: bool) -> DataFrame:
+def _silhouettes(points: DataFrame, components: PrincipalComponents, **accuracy) -> DataFrame:
     dimensions = min(LEADING, components.count, components.space.width - 1)
-    scores = components.leading(dimensions).scores().alias("scores")
-    points, targets = concurrently(
-        people.sparkSession,
-        lambda: materialize(
-            census.with_targets(spread(people)).select(census.KEY, scores, *[task.name for task in census.CLASS_TASKS])
-        ),
-        lambda: fit_targets(census.with_targets(people), census.CLASS_TASKS),
-    )
-    return silhouettes(points, census.KEY, "scores", dimensions, targets, squared)
+    return silhouettes(points, census.KEY, "scores", dimensions, fit_targets(points, census.CLASS_TASKS), **accuracy)
 
 
-def _distances(people: DataFrame, components: PrincipalComponents) -> DataFrame:
-    return materialize(components.with_distances(people).select(census.KEY, "distance", "reconstruction_error"))
+def _separability(people: DataFrame, **accuracy) -> DataFrame:
+    components = _fit(people, LEADING)
+    scored = components.with_scores(census.with_targets(spread(people)))
+    points = materialize(scored.select(census.KEY, "scores", *[task.name for task in census.CLASS_TASKS]))
+    return _silhouettes(points, components, **accuracy)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covariance and correlation between all pairs of numeric and one-hot features."""
     people = census.read_people(spark, data_dir)
-    return feature_pairs(people, census.fit_space(people))
+    return Correlations.measure(people, census.fit_space(people)).pairs()
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str, components: int = MAX_COMPONENTS) -> DataFrame:
@@ -67,15 +65,15 @@ def pca_components_needed(
     """The fewest leading components, out of all there are, that explain each percentage of the variance."""
     people = census.read_people(spark, data_dir)
     space = census.fit_space(people)
-    components = PrincipalComponents.fit(people, space, space.width)
-    needed = [(percent, components.components_needed(percent / 100), space.width) for percent in percentages]
+    variances = Correlations.measure(people, space).spectrum()
+    needed = [(percent, components_needed(space, variances, percent / 100), space.width) for percent in percentages]
     return local_frame(spark, needed, "variance_percent int, component_count int, feature_count int")
 
 
 def pca_scatter_density(spark: SparkSession, data_dir: str, cell_size: float = 0.25) -> DataFrame:
     """Everyone's place on the first two components as a grid to plot, with each cell's mean of six targets."""
     people = census.read_people(spark, data_dir)
-    scored = census.with_targets(people).withColumn("scores", _fit(people, 2).scores())
+    scored = _fit(people, 2).with_scores(census.with_targets(people))
     corners = [(F.floor(score / cell_size) * cell_size).alias(name) for name, score in _axes().items()]
     means = [F.avg(name).alias(f"mean_{name}") for name in PLOTTED_TARGETS]
     return scored.groupBy(*corners).agg(F.count("*").alias("people"), *means)
@@ -91,8 +89,8 @@ def pca_features_per_target(
 ) -> DataFrame:
     """Each person's scores on as many leading components as each target asks for, from a single fit."""
     people = census.read_people(spark, data_dir)
-    scored = people.withColumn("all_scores", _fit(people, max(components.values())).scores())
-    leading = {name: F.slice("all_scores", 1, count) for name, count in components.items()}
+    scored = _fit(people, max(components.values())).with_scores(people)
+    leading = {name: F.slice("scores", 1, count) for name, count in components.items()}
     return scored.select(census.KEY, stacked(leading, "target_name", "scores", "array<double>"))
 
 
@@ -105,28 +103,26 @@ def pca_row_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> D
     """Segment all people by k-means in the space of the first ten components."""
     people = census.read_people(spark, data_dir)
     components = _fit(people, LEADING)
-    scores = components.scores().alias("scores")
-    points = materialize(spread(people, components.space.row_count).select(census.KEY, scores))
+    scored = components.with_scores(spread(people, components.space.row_count))
+    points = materialize(scored.select(census.KEY, "scores"))
     return with_clusters(points, "scores", clusters, tolerance=0.01).drop("scores")
 
 
-def target_separability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each class target's Euclidean silhouette over 2 to 10 components, within 0.01, and the best count."""
-    people = census.read_people(spark, data_dir)
-    return _separability(people, _fit(people, LEADING), squared=False)
+def target_separability(spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE) -> DataFrame:
+    """Each class target's Euclidean silhouette over 2 to 10 components, to a checked tolerance, and the best count."""
+    return _separability(census.read_people(spark, data_dir), tolerance=tolerance)
 
 
 def target_separability_squared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class target's exact squared-distance silhouette over 2 to 10 components, and the best count."""
-    people = census.read_people(spark, data_dir)
-    return _separability(people, _fit(people, LEADING), squared=True)
+    return _separability(census.read_people(spark, data_dir), squared=True)
 
 
 def pca_anomalies(spark: SparkSession, data_dir: str, share: float = 0.95) -> DataFrame:
     """Flag the people farthest from the centre in component space, and those the components reconstruct worst."""
     people = census.read_people(spark, data_dir)
-    measured = _distances(people, _fit(people))
-    far, poorly_fitted = anomaly_thresholds(measured, ["distance", "reconstruction_error"], share)
+    measured = materialize(_fit(people).with_distances(people).select(census.KEY, *_DISTANCES))
+    far, poorly_fitted = anomaly_thresholds(measured, _DISTANCES, share)
     return measured.select(
         census.KEY,
         "distance",
@@ -141,7 +137,7 @@ def pca_anomalies(spark: SparkSession, data_dir: str, share: float = 0.95) -> Da
 def pca_analysis_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, anomaly_share: float = 0.95, clusters: int = 5
 ) -> DataFrame:
-    """Run the whole analysis from one fit, and return its headline figures.
+    """Run the whole analysis from one fit and one projection of the rows, and return its headline figures.
 
     Stores the fitted components, each person's scores, the top loadings, the targets' separability,
     scatter data, feature clusters and the anomalous people.
@@ -149,14 +145,17 @@ def pca_analysis_report(
     people = census.read_people(spark, data_dir)
     components = _fit(people)
     outputs = OutputFolder.for_job(spark, "pca_analysis_report", output_dir)
-    outputs.write_record("components", components.to_record())
-
-    def write_scores_and_scatter() -> None:
-        scored = census.with_targets(people).select(census.KEY, components.scores().alias("scores"), *PLOTTED_TARGETS)
-        outputs.write_table("scatter", outputs.write_table("scores", scored).withColumns(_axes()).drop("scores"))
+    projected = components.with_distances(census.with_targets(spread(people)))
+    scored, *_ = concurrently(
+        spark,
+        lambda: outputs.write_table("scores", projected.select(census.KEY, "scores", *_DISTANCES, *census.TASKS)),
+        lambda: components.save(spark, outputs.new_version("components")),
+        lambda: outputs.write_table("top_loadings", components.leading(LEADING).top_loadings(spark)),
+    )
+    scatter = scored.withColumns(_axes()).select(census.KEY, *PLOTTED_TARGETS, *_axes())
 
     def write_anomalies() -> DataFrame:
-        measured = _distances(people, components)
+        measured = scored.select(census.KEY, *_DISTANCES)
         (threshold,) = anomaly_thresholds(measured, ["distance"], anomaly_share)
         anomalies = outputs.write_table("anomalies", measured.where(F.col("distance") > threshold))
         return anomalies.agg(threshold.alias("anomaly_threshold"), F.count("*").alias("anomaly_count"))
@@ -164,9 +163,8 @@ def pca_analysis_report(
     anomaly_figures, *_ = concurrently(
         spark,
         write_anomalies,
-        write_scores_and_scatter,
-        lambda: outputs.write_table("separability", _separability(people, components, squared=False)),
-        lambda: outputs.write_table("top_loadings", components.leading(LEADING).top_loadings(spark)),
+        lambda: outputs.write_table("scatter", scatter),
+        lambda: outputs.write_table("separability", _silhouettes(scored, components)),
         lambda: outputs.write_table("feature_clusters", _feature_clusters(spark, components, clusters)),
     )
     space = components.space
@@ -175,7 +173,8 @@ def pca_analysis_report(
         "indicator_count": space.width - len(space.numeric),
         "component_count": components.count,
     }
-    counts |= {f"components_{percent}": components.components_needed(percent / 100) for percent in VARIANCE_PERCENTAGES}
+    for percent in VARIANCE_PERCENTAGES:
+        counts[f"components_{percent}"] = components_needed(space, components.variances, percent / 100)
     return anomaly_figures.select(
         F.lit(space.row_count).cast("bigint").alias("row_count"),
         *[F.lit(count).cast("int").alias(name) for name, count in counts.items()],

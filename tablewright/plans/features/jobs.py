@@ -106,11 +106,11 @@ def onehot_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str |
     people = census.read_people(spark, data_dir)
     space = census.fit_space(people)
     outputs = OutputFolder.for_job(spark, "onehot_feature_matrix", output_dir)
-    outputs.write_record("feature_names", space.names)
-    widths = {feature.name: len(feature.values) for feature in space.categorical}
+    outputs.write_table("feature_names", space.features().select("position", "feature_name").sort("position"))
+    widths = {feature.name: feature.width for feature in space.categorical}
     outputs.report("widths", {"categories": widths, "one_hot": sum(widths.values()), "combined": space.width})
     active = sum(flag(F.isnotnull(name)) for name in CENSUS_CATEGORICAL)
-    return people.select(census.KEY, space.one_hot().alias("features"), active.alias("active_count"))
+    return space.with_one_hot(people, "features").select(census.KEY, "features", active.alias("active_count"))
 
 
 def onehot_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,5 +124,5 @@ def standardized_features(spark: SparkSession, data_dir: str, output_dir: str |
     people = census.read_people(spark, data_dir)
     space = census.fit_space(people)
     outputs = OutputFolder.for_job(spark, "standardized_features", output_dir)
-    outputs.write_record("feature_space", space.to_record())
-    return people.select(census.KEY, space.standardized().alias("features"))
+    space.save(outputs.new_version("feature_space"))
+    return space.with_standardized(people, "features").select(census.KEY, "features")

@@ -1,25 +1,36 @@
-"""Whole training runs on the census: derive labels, split, encode, train, score and report.
+"""Whole training runs: derive labels, split, encode, train, score and report.
 
 ``family`` picks the kind of single-task model: ``linear``, ``forest`` or, for class tasks, ``neural``.
+An iterative fit stops at ``loss_tolerance`` or after ``max_iterations``, and its outputs tell which it was.
 """
 
 import time
-from dataclasses import replace
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.core import number_columns
+from tablewright.functions.core import column, number_columns
 from tablewright.functions.derive import bin_right_closed
 from tablewright.operators.catalog.entries import TableAnnotations, entries_without_column
 from tablewright.operators.learning import metrics
 from tablewright.operators.learning.dictionaries import fill_unknown
-from tablewright.operators.learning.fairness import fit_with_parity, parity_report
+from tablewright.operators.learning.fairness import MAX_FITS, fit_with_parity, parity_report
 from tablewright.operators.learning.features import FeatureSpace
-from tablewright.operators.learning.models import TaskModel, encode_examples, fit_model
+from tablewright.operators.learning.models import (
+    LOSS_TOLERANCE,
+    MAX_ITERATIONS,
+    TaskModel,
+    Trainer,
+    encode_examples,
+    fit_model,
+    load_model,
+)
 from tablewright.operators.learning.multitask import MultiTaskModel
 from tablewright.operators.learning.pca import PrincipalComponents
+from tablewright.operators.learning.semantic import SemanticEncoding
+from tablewright.operators.learning.splits import keyed_subset
 from tablewright.operators.learning.targets import Target, Task, fit_targets
 from tablewright.plans import census
 from tablewright.plans.components.jobs import pca_analysis_report
@@ -37,12 +48,15 @@ FOUR_TASKS = (
 )
 
 
-def _single_task_run(labelled: DataFrame, task: Task, family: str, outputs: OutputFolder) -> tuple[DataFrame, Target]:
-    """Train on the first four fifths of the rows, store everyone's prediction, and report on both subsets."""
-    rows, space, (target,) = split_and_fit(labelled.where(F.isnotnull("label")), [task], [0.8])
+def _single_task_run(
+    labelled: DataFrame, task: Task, trainer: Trainer, outputs: OutputFolder
+) -> tuple[DataFrame, Target]:
+    """Train on the first four fifths of the labelled rows, store their predictions, and report on both subsets."""
+    rows, space, (target,) = split_and_fit(labelled, [task], [0.8], used=F.isnotnull("label"))
     if task.task_type == "categorical" and len(target.train_classes) < 2:
         raise ValueError(f"{task.name} needs two classes in training, but has {target.train_classes}")
-    model = fit_model(subset(rows, "train"), space, target, family)
+    model = fit_model(subset(rows, "train"), space, target, trainer)
+    outputs.report("fit", model.convergence | {"table_rows": space.row_count, "features": space.width})
     scored = model.predict(rows)
     added = [name for name in scored.columns if name not in rows.columns]
     stored = outputs.write_table("predictions", scored.select(census.KEY, "subset", census.AGE, "label", *added))
@@ -51,35 +65,53 @@ def _single_task_run(labelled: DataFrame, task: Task, family: str, outputs: Outp
 
 
 def senior_classifier_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "linear"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    family: str = "linear",
+    max_iterations: int = MAX_ITERATIONS,
+    loss_tolerance: float = LOSS_TOLERANCE,
 ) -> DataFrame:
     """Learn whether a person is 50 or older, and score everyone of known age."""
     is_senior = (F.col(census.AGE) >= census.SENIOR_AGE).cast("int")
     labelled = census.read_people(spark, data_dir).withColumn("label", is_senior)
     outputs = OutputFolder.for_job(spark, "senior_classifier_run", output_dir)
-    scored, _ = _single_task_run(labelled, Task("is_senior", "binary", "label"), family, outputs)
+    trainer = Trainer(family, max_iterations, loss_tolerance)
+    scored, _ = _single_task_run(labelled, Task("is_senior", "binary", "label"), trainer, outputs)
     return scored.select(census.KEY, "subset", "label", "probability", "predicted")
 
 
 def noisy_age_regression_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "linear"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    family: str = "linear",
+    max_iterations: int = MAX_ITERATIONS,
+    loss_tolerance: float = LOSS_TOLERANCE,
 ) -> DataFrame:
     """Learn age blurred by noise of deviation 2, and score everyone of known age."""
     people = census.with_targets(census.read_people(spark, data_dir), age_noise=2.0)
     labelled = people.withColumnRenamed("predicted_age", "label")
     outputs = OutputFolder.for_job(spark, "noisy_age_regression_run", output_dir)
-    scored, _ = _single_task_run(labelled, Task("noisy_age", "regression", "label"), family, outputs)
+    trainer = Trainer(family, max_iterations, loss_tolerance)
+    scored, _ = _single_task_run(labelled, Task("noisy_age", "regression", "label"), trainer, outputs)
     return scored.select(census.KEY, "subset", F.col(census.AGE).alias("age"), "label", "predicted")
 
 
 def age_group_classifier_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "linear"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    family: str = "linear",
+    max_iterations: int = MAX_ITERATIONS,
+    loss_tolerance: float = LOSS_TOLERANCE,
 ) -> DataFrame:
     """Learn which of four age groups a person is in, and score everyone whose age falls in one."""
     age_group = bin_right_closed(F.col(census.AGE), *census.FOUR_AGE_GROUPS)
     labelled = census.read_people(spark, data_dir).withColumn("label", age_group)
     outputs = OutputFolder.for_job(spark, "age_group_classifier_run", output_dir)
-    scored, target = _single_task_run(labelled, Task("age_group", "categorical", "label"), family, outputs)
+    trainer = Trainer(family, max_iterations, loss_tolerance)
+    scored, target = _single_task_run(labelled, Task("age_group", "categorical", "label"), trainer, outputs)
     code = F.when(target.encoded() < len(target.train_classes), target.encoded()).cast("int")
     return scored.select(census.KEY, "subset", "label", code.alias("label_code"), "predicted")
 
@@ -153,11 +185,16 @@ def nine_target_experiment(
 
 
 def annotated_model_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "linear"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    family: str = "linear",
+    max_iterations: int = MAX_ITERATIONS,
+    loss_tolerance: float = LOSS_TOLERANCE,
 ) -> DataFrame:
     """Let the catalog choose features and target, train on the stored train split, and predict the test split.
 
-    Stores the annotated columns that the table lacks, the test accuracy and an explanation of the model.
+    Stores the annotated columns that the table lacks, the model, its test accuracy and an explanation of it.
     """
     catalog, people = read_table(spark, data_dir, "column_catalog"), read_as_stored(spark, data_dir, "census_people")
     outputs = OutputFolder.for_job(spark, "annotated_model_run", output_dir)
@@ -177,12 +214,13 @@ def annotated_model_run(
     rows = annotations.attach(people).withColumn("subset", F.col("split_name"))
     space, (target,) = concurrently(
         spark,
-        lambda: FeatureSpace.fit(subset(rows, "train"), numeric, categorical, census.MODEL_CATEGORIES),
+        lambda: FeatureSpace.fit(subset(rows, "train"), numeric, categorical),
         lambda: fit_targets(rows, [Task(target_columns[0], "categorical")]),
     )
     if not target.rows("train"):
         return no_rows
-    model = fit_model(subset(rows, "train"), space, target, family)
+    model = fit_model(subset(rows, "train"), space, target, Trainer(family, max_iterations, loss_tolerance))
+    model.save(spark, outputs.new_version("model"))
     scored = model.with_truth(model.predict(subset(rows, "test")))
     kept = [census.KEY, target.task.label().alias("label"), "predicted", "task_type", "y_true", "outputs"]
     stored = outputs.write_table("predictions", scored.select(*kept, "subset"))
@@ -190,20 +228,80 @@ def annotated_model_run(
     return stored.select(census.KEY, "label", "predicted", F.lit(len(space.columns)).alias("feature_count"))
 
 
+def catalog_model_training(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = "legacy_customers",
+    target: str = "debt",
+    family: str = "linear",
+    max_iterations: int = MAX_ITERATIONS,
+    loss_tolerance: float = LOSS_TOLERANCE,
+) -> DataFrame:
+    """Learn a column of any table from the features that the catalog lists, of any semantic type, and save the model.
+
+    A numerical target is a regression, and any other a choice among classes. A fifth of the rows, drawn by the first
+    identifier, is held out. Returns the metrics of both subsets.
+    """
+    rows = read_as_stored(spark, data_dir, table)
+    annotations = TableAnnotations.load(read_table(spark, data_dir, "column_catalog"), table, rows.columns)
+    key, *_ = *annotations.columns(purpose="identifier"), rows.columns[0]
+    stypes = {name: stype for name, stype in annotations.feature_stypes().items() if stype and name != target}
+    encoding = SemanticEncoding.fit(rows, stypes)
+    examples, numeric, categorical = encoding.expand(rows.withColumn("subset", keyed_subset(column(key))))
+    is_number = target in number_columns(rows) and target not in annotations.columns(stype="categorical")
+    space, (fitted,) = concurrently(
+        spark,
+        lambda: FeatureSpace.fit(subset(examples, "train"), numeric, categorical),
+        lambda: fit_targets(examples, [Task(target, "regression" if is_number else "categorical")]),
+    )
+    model = fit_model(subset(examples, "train"), space, fitted, Trainer(family, max_iterations, loss_tolerance))
+    outputs = OutputFolder.for_job(spark, "catalog_model_training", output_dir)
+    model.save(spark, outputs.new_version("model"), key=key, encoding=asdict(encoding))
+    scored = metrics.score_rows(model.with_truth(model.predict(examples)))
+    return outputs.write_table("metrics", metrics.loss_and_accuracy(scored, ["subset"]))
+
+
+def catalog_model_scoring(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, table: str = "legacy_customers"
+) -> DataFrame:
+    """Score every row of a table with the newest model that ``catalog_model_training`` saved in ``model_dir``.
+
+    The table needs the model's key and features, but no target. Without a folder, that job's default model is
+    trained first.
+    """
+    saved = OutputFolder.for_job(spark, "catalog_model_training", model_dir)
+    if model_dir is None:
+        catalog_model_training(spark, data_dir, saved.root)
+    record, model = saved.read_record("model"), load_model(spark, saved.latest("model"))
+    rows, *_ = SemanticEncoding(**record["encoding"]).expand(read_as_stored(spark, data_dir, table))
+    return model.predict(rows).select(column(record["key"]), "predicted")
+
+
 def validate_prepare_train(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "linear"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    family: str = "linear",
+    max_iterations: int = MAX_ITERATIONS,
+    loss_tolerance: float = LOSS_TOLERANCE,
 ) -> DataFrame:
     """Validate raw lines, prepare them and train an income model. A rerun skips the stages that are up to date."""
     outputs = OutputFolder.for_job(spark, "validate_prepare_train", output_dir)
     stages.validate(outputs, data_dir)
     stages.prepare(outputs)
-    stages.train(outputs, family)
+    stages.train(outputs, Trainer(family, max_iterations, loss_tolerance))
     predictions = outputs.read_table("predictions").withColumnRenamed(CENSUS_TARGET, "label")
     return predictions.select("line_id", "subset", "label", "probability", "predicted")
 
 
 def pca_versus_original_models(
-    spark: SparkSession, data_dir: str, components: int = 10, family: str = "linear"
+    spark: SparkSession,
+    data_dir: str,
+    components: int = 10,
+    family: str = "linear",
+    max_iterations: int = MAX_ITERATIONS,
+    loss_tolerance: float = LOSS_TOLERANCE,
 ) -> DataFrame:
     """Train a task of each type on the original columns and on principal components alone, and compare them.
 
@@ -222,7 +320,7 @@ def pca_versus_original_models(
 
     def trial(train: DataFrame, features: FeatureSpace, target: Target) -> tuple:
         started = time.perf_counter()
-        model = fit_model(train, features, target, family)
+        model = fit_model(train, features, target, Trainer(family, max_iterations, loss_tolerance))
         seconds = time.perf_counter() - started
         found = figures_by(model.with_truth(model.predict(subset(examples, "val"))), "subset").get("val", {})
         sizes = len(features.columns), target.rows("train"), target.rows("val")
@@ -246,12 +344,14 @@ def feature_importance_with_context(
     output_dir: str | None = None,
     family: str = "linear",
     schema_version: str = "1.0",
+    max_iterations: int = MAX_ITERATIONS,
+    loss_tolerance: float = LOSS_TOLERANCE,
 ) -> DataFrame:
     """Train an income model, and rank the original columns by importance beside their business meaning.
 
     Saves the model with the column metadata and schema version, and the importances as JSON.
     """
-    model = fit_income_model(census.read_people(spark, data_dir), family)
+    model = fit_income_model(census.read_people(spark, data_dir), Trainer(family, max_iterations, loss_tolerance))
     catalog = read_table(spark, data_dir, "column_catalog")
     annotations = TableAnnotations.load(catalog, "census_people", model.space.columns)
     ranked = sorted(model.column_importances().items(), key=lambda pair: (-pair[1], pair[0]))
@@ -268,17 +368,25 @@ def feature_importance_with_context(
 
 
 def fairness_constrained_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: float = 0.02
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tolerance: float = 0.02,
+    max_fits: int = MAX_FITS,
+    max_iterations: int = MAX_ITERATIONS,
+    loss_tolerance: float = LOSS_TOLERANCE,
 ) -> DataFrame:
     """Train the income model so that no ancestry or sex is predicted high income much more or less than the rest.
 
     Compares the constrained model with the unconstrained one, for each stored split and sensitive group,
-    and saves the constrained one.
+    and saves the constrained one. Fails, and saves nothing, if ``max_fits`` fits don't meet the constraints.
     """
     people = census.read_people(spark, data_dir).where(census.has_income_label())
-    fair = fit_with_parity(*income_examples(people), CENSUS_SENSITIVE, tolerance)
+    trainer = Trainer("linear", max_iterations, loss_tolerance)
+    fair = fit_with_parity(*income_examples(people), CENSUS_SENSITIVE, tolerance, max_fits, trainer)
     outputs = OutputFolder.for_job(spark, "fairness_constrained_training", output_dir)
-    fair.model.save(spark, outputs.new_version("model"), multipliers=fair.multipliers, excess=fair.excess)
+    fair.model.save(spark, outputs.new_version("model"), fits=fair.fits)
+    outputs.write_table("multipliers", fair.multipliers)
 
     def report(name: str, model: TaskModel) -> DataFrame:
         groups = parity_report(model, people, CENSUS_SENSITIVE, tolerance, ["split_name"])

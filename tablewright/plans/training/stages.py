@@ -6,6 +6,7 @@ stage is skipped while those are unchanged, and one that was stopped halfway has
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.catalog.entries import TableAnnotations, entries_of
 from tablewright.operators.learning.dictionaries import fill_unknown
 from tablewright.operators.learning.features import FeatureSpace
-from tablewright.operators.learning.models import MODEL_INPUT, fit_model
+from tablewright.operators.learning.models import MODEL_INPUT, Trainer, fit_model
 from tablewright.operators.learning.splits import with_ordered_subset
 from tablewright.operators.learning.targets import fit_targets
 from tablewright.plans import census
@@ -80,21 +81,21 @@ def prepare(outputs: OutputFolder) -> bool:
     def work() -> None:
         annotations = TableAnnotations.load(outputs.read_table("validated_metadata"), "census_people", FIELDS)
         lines = fill_unknown(annotations.attach(outputs.read_table("valid_lines")), CENSUS_CATEGORICAL)
-        space = census.fit_model_space(lines)
-        outputs.write_record("column_transformations", space.to_record())
+        space = census.fit_space(lines)
+        space.save(outputs.new_version("column_transformations"))
         outputs.write_table("processed_data", space.with_sparse_input(lines, MODEL_INPUT))
 
     return _run(outputs, "prepare", _outputs_of(outputs, "validate"), work)
 
 
-def train(outputs: OutputFolder, family: str = "linear", train_share: float = 0.8) -> bool:
+def train(outputs: OutputFolder, trainer: Trainer = Trainer(), train_share: float = 0.8) -> bool:
     """Train on the leading lines and score all of them. Returns whether the stage ran."""
 
     def work() -> None:
-        space = FeatureSpace.from_record(outputs.read_record("column_transformations"))
+        space = FeatureSpace.load(outputs.spark, outputs.latest("column_transformations"))
         lines = with_ordered_subset(outputs.read_table("processed_data"), "line_id", [train_share])
         (target,) = fit_targets(lines, [census.INCOME_TASK])
-        model = fit_model(subset(lines, "train"), space, target, family)
+        model = fit_model(subset(lines, "train"), space, target, trainer)
         outputs.write_record("feature_importances", model.column_importances())
         fields = lines.drop(MODEL_INPUT)
         model.save(outputs.spark, outputs.new_version("model"), columns=TableAnnotations.attached_to(fields).entries)
@@ -102,5 +103,5 @@ def train(outputs: OutputFolder, family: str = "linear", train_share: float = 0.
         stored = outputs.write_table("predictions", scored)
         outputs.report("metrics", figures_by(model.with_truth(stored), "subset"))
 
-    settings = {"family": family, "train_share": train_share}
+    settings = asdict(trainer) | {"train_share": train_share}
     return _run(outputs, "train", _outputs_of(outputs, "prepare") | settings, work)

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.learning import metrics
 from tablewright.operators.learning.features import FeatureSpace
-from tablewright.operators.learning.models import TaskModel, fit_model
+from tablewright.operators.learning.models import TaskModel, Trainer, fit_model
 from tablewright.operators.learning.splits import with_ordered_subset
 from tablewright.operators.learning.targets import Target, Task, fit_targets
 from tablewright.plans import census
@@ -15,15 +15,15 @@ from tablewright.session import concurrently
 
 
 def split_and_fit(
-    people: DataFrame, tasks: Sequence[Task], shares: Sequence[float], key: str = census.KEY
+    people: DataFrame, tasks: Sequence[Task], shares: Sequence[float], used: Column | None = None
 ) -> tuple[DataFrame, FeatureSpace, list[Target]]:
-    """Cut the rows into subsets along the key, and take feature statistics and classes once, from all of them."""
+    """Cut the ``used`` rows into subsets along the key, and take feature statistics once, from the whole table."""
 
     def split() -> tuple[DataFrame, list[Target]]:
-        rows = with_ordered_subset(people, key, shares)
+        rows = with_ordered_subset(people if used is None else people.where(used), census.KEY, shares)
         return rows, fit_targets(rows, tasks)
 
-    (rows, targets), space = concurrently(people.sparkSession, split, lambda: census.fit_model_space(people))
+    (rows, targets), space = concurrently(people.sparkSession, split, lambda: census.fit_space(people))
     return rows, space, targets
 
 
@@ -41,10 +41,10 @@ def income_examples(people: DataFrame) -> tuple[DataFrame, FeatureSpace, Target]
     """The stored train split's people who have an income label, with their feature statistics and classes."""
     train = people.where((F.col("split_name") == "train") & census.has_income_label())
     space, (target,) = concurrently(
-        people.sparkSession, lambda: census.fit_model_space(train), lambda: fit_targets(train, [census.INCOME_TASK])
+        people.sparkSession, lambda: census.fit_space(train), lambda: fit_targets(train, [census.INCOME_TASK])
     )
     return train, space, target
 
 
-def fit_income_model(people: DataFrame, family: str = "linear") -> TaskModel:
-    return fit_model(*income_examples(people), family)
+def fit_income_model(people: DataFrame, trainer: Trainer = Trainer()) -> TaskModel:
+    return fit_model(*income_examples(people), trainer)

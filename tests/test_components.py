@@ -73,6 +73,9 @@ def test_the_scatter_grid_counts_everyone(spark, awkward_dir, expected):
     found = jobs.pca_scatter_density(spark, awkward_dir, cell_size=1.0).collect()
     cells = Counter(map(tuple, np.floor(expected.scores[:, :2])))
     assert {(row.component_1, row.component_2): row.people for row in found} == cells
+    targets = by_person(census.with_targets(census.read_people(spark, awkward_dir)))[jobs.PLOTTED_TARGETS]
+    means = targets.groupby(list(np.floor(expected.scores[:, :2]).T)).mean()
+    assert np.allclose(np.array(sorted(found), float)[:, 3:], means, equal_nan=True)
 
 
 def test_top_loadings(spark, awkward_dir, expected):
@@ -163,6 +166,11 @@ def test_the_report_and_what_it_stores(spark, awkward_dir, expected, tmp_path):
     sizes = {"scatter": report.row_count, "anomalies": report.anomaly_count, "feature_clusters": report.feature_count}
     for name, rows in (sizes | {"top_loadings": 100, "separability": 54}).items():
         assert outputs.read_table(name).count() == rows
-    reloaded = PrincipalComponents.from_record(outputs.read_record("components"))
-    rescored = census.read_people(spark, awkward_dir).select("person_id", reloaded.scores().alias("scores"))
+    reloaded = PrincipalComponents.load(spark, outputs.latest("components"))
+    rescored = reloaded.with_scores(census.read_people(spark, awkward_dir)).select("person_id", "scores")
     assert_same_rows(outputs.read_table("scores"), records(rescored))
+
+
+def test_a_tighter_tolerance_gets_finer_cells(spark, small_dir):
+    result = jobs.target_separability(spark, small_dir, tolerance=5e-5)
+    assert_silhouettes(result, brute_force_silhouettes(small_dir, 1), 5e-5)

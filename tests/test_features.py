@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.catalog.entries import TableAnnotations
-from tablewright.operators.learning import dictionaries, features, metrics, splits
+from tablewright.operators.learning import dictionaries, metrics, splits
 from tablewright.operators.learning.features import FeatureSpace
 from tablewright.operators.learning.kernels import sum_over_rows
 from tablewright.operators.relational import joins
@@ -113,24 +113,16 @@ def test_an_annotated_split_has_no_null_categories(spark, small_dir):
     assert split.columns == people.columns and all(field.metadata["description"] for field in split.schema)
 
 
-def test_a_stored_feature_space_handles_constant_null_and_unseen_values(spark):
-    ddl = "v double, same double, nil double, kind string, only string"
-    table = local_frame(spark, [(1, 0.1, None, "a", "k"), (3, 0.1, None, "b", "k")], ddl)
-    space = FeatureSpace.from_record(FeatureSpace.fit(table, table.columns[:3], table.columns[3:]).to_record())
-    later = local_frame(spark, [(3, 9, 9, "b", "k"), (None, None, None, "new", None)], ddl)
-    assert space.names == ["v", "same", "nil", "kind_a", "kind_b", "only_k"]
-    vectors = [row[0] for row in later.select(space.standardized()).collect()]
-    assert vectors == [[1, 0, 0, -1, 1, 0], [0, 0, 0, -1, -1, 0]]
-    both = space.with_sparse_input(later, "sparse").select("sparse", space.model_input()).collect()
-    assert all(list(sparse.toArray()) == dense for sparse, dense in both)
-
-
-def test_too_many_categories_are_refused_or_pooled(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_INDICATORS", 3)
-    table = spark.range(20).selectExpr("string(least(id, 9)) AS kind")
-    with pytest.raises(ValueError, match="categories"):
-        FeatureSpace.fit(table, [], ["kind"])
-    assert FeatureSpace.fit(table, [], ["kind"], most_common=3).names == ["kind_0", "kind_1", "kind_9"]
+def test_a_stored_feature_space_handles_constant_null_and_unseen_values(spark, tmp_path):
+    ddl = "v double, same double, nil double, kind string, only string, tags array<string>"
+    table = local_frame(spark, [(1, 0.1, None, "a", "k", ["x"]), (3, 0.1, None, "b", "k", ["y", None, "y"])], ddl)
+    FeatureSpace.fit(table, table.columns[:3], table.columns[3:]).save(str(tmp_path / "space"))
+    space = FeatureSpace.load(spark, str(tmp_path / "space"))
+    later = local_frame(spark, [(3, 9, 9, "b", "k", ["z", "y", "x"]), (None, None, None, "new", None, None)], ddl)
+    assert space.names == ["v", "same", "nil", "kind_a", "kind_b", "only_k", "tags_x", "tags_y"]
+    rows = space.with_sparse_input(space.with_standardized(later, "dense"), "sparse").sort("kind").collect()
+    assert [row.dense for row in rows] == [[1, 0, 0, -1, 1, 0, 1, 1], [0, 0, 0, -1, -1, 0, -1, -1]]
+    assert [list(row.sparse.toArray()) for row in rows] == [[1, 0, 0, 0, 1, 1, 1, 1], [0] * 8]
 
 
 def test_partial_sums_of_many_tasks_are_merged_in_a_tree(spark):

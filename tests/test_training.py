@@ -3,13 +3,14 @@
 import logging
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tablewright.operators.learning.fairness import fit_with_parity, parity_report
+from tablewright.operators.learning.fairness import ParityNotMet, fit_with_parity, parity_report
 from tablewright.operators.learning.features import FeatureSpace
-from tablewright.operators.learning.models import fit_model, load_model
+from tablewright.operators.learning.models import Trainer, fit_model, load_model
 from tablewright.operators.learning.multitask import MultiTaskModel
 from tablewright.operators.learning.targets import Task, fit_targets
 from tablewright.plans import census
@@ -48,6 +49,14 @@ def test_senior_classifier(spark, medium_dir, tmp_path):
     accuracy = 100 * (val.predicted == val.label).mean()
     assert accuracy > 95
     assert OutputFolder(spark, tmp_path).read_record("metrics")["val"]["accuracy"] == pytest.approx(accuracy)
+    fit = OutputFolder(spark, tmp_path).read_record("fit")
+    assert fit["converged"] and fit["table_rows"] == len(read_rows(medium_dir, "census_people")) > 5 * len(val)
+
+
+def test_a_fit_that_is_cut_short_says_so(toy, caplog):
+    rows, space, targets = toy
+    model = fit_model(rows, space, targets[0], Trainer(max_iterations=2))
+    assert model.convergence == {"iterations": 2, "converged": False} and "has not converged" in caplog.text
 
 
 def test_noisy_age_regression(spark, medium_dir):
@@ -129,7 +138,7 @@ def test_hidden_columns_play_no_part(toy):
 @pytest.mark.parametrize(("family", "task"), [("linear", 1), ("forest", 0), ("forest", 2), ("neural", 1)])
 def test_each_family_learns_and_reloads(spark, toy, tmp_path, family, task):
     rows, space, targets = toy
-    model = fit_model(subset(rows, "train"), space, targets[task], family)
+    model = fit_model(subset(rows, "train"), space, targets[task], Trainer(family))
     figures = figures_by(model.with_truth(model.predict(rows)), "subset")["val"]
     assert figures["row_count"] == targets[task].rows("val")
     assert figures.get("accuracy", 100) > 95 and figures.get("rmse", 0) < 1
@@ -141,7 +150,43 @@ def test_each_family_learns_and_reloads(spark, toy, tmp_path, family, task):
 def test_a_forest_scores_in_a_session_that_has_made_observations(toy):
     rows, space, targets = toy
     rows.observe(Observation(), F.count("*")).count()
-    assert len(fit_model(rows, space, targets[0], "forest").predict(rows).collect()) == 1200
+    assert len(fit_model(rows, space, targets[0], Trainer("forest")).predict(rows).collect()) == 1200
+
+
+def test_the_signal_of_every_semantic_type_is_learned_saved_and_scored(spark, tmp_path):
+    columns = {
+        "numerical": "string(b0)",
+        "categorical": "if(b1 = 1, 'on', NULL)",
+        "timestamp": "make_date(2000 + int(id % 20), 1 + 5 * b2, 9)",
+        "multicategorical": "if(b3 = 1, array('a', NULL, 'b', 'b'), if(id % 2 = 0, array('a'), NULL))",
+        "sequence_numerical": "array(double('nan'), double(id % 3), double(b4), NULL)",
+        "text_embedded": "array(float(id % 5), float(b5))",
+        "text_tokenized": "concat('The ', if(b6 = 1, 'RED, ', ''), 'kite ', id % 4)",
+    }
+    bits = spark.range(1500).selectExpr("id", *[f"pmod(hash(id, {at}), 2) AS b{at}" for at in range(7)])
+    table = bits.selectExpr("id", *map(" AS ".join, zip(columns.values(), columns)), "b0+b1+b2+b3+b4+b5+b6 AS y")
+    add_file(tmp_path, "kites", table.toArrow())
+    add_file(tmp_path, "new_kites", table.drop("y").toArrow())
+    entry = {"dataset_name": "kites", "ordinal": 1, "purpose": "feature"}
+    catalog = pa.Table.from_pylist([entry | {"column_name": stype, "stype": stype} for stype in columns])
+    add_file(tmp_path, "column_catalog", catalog)
+    figures = jobs.catalog_model_training(spark, str(tmp_path), tmp_path / "out", "kites", "y").collect()
+    assert len(figures) == 2 and max(row.rmse for row in figures) < 0.01
+    scored = jobs.catalog_model_scoring(spark, str(tmp_path), tmp_path / "out", "new_kites")
+    assert_same_rows(scored, records(table.selectExpr("id", "double(y) AS predicted")), 0.01)
+
+
+def test_customers_are_scored_from_dates_tags_and_balances(spark, small_dir, tmp_path):
+    jobs.catalog_model_training(spark, small_dir, tmp_path)
+    space = load_model(spark, OutputFolder(spark, tmp_path).latest("model")).space
+    assert {name.split(":")[0] for name in space.columns} == {"f1", "var_2", "opn_dt", "tags", "bal_hist"}
+    scored = jobs.catalog_model_scoring(spark, small_dir, tmp_path).toPandas()
+    assert len(scored) == len(read_rows(small_dir, "legacy_customers")) and np.isfinite(scored.predicted).all()
+
+
+def test_the_experiment_can_start_with_the_component_report(spark, small_dir, tmp_path):
+    assert jobs.nine_target_experiment(spark, small_dir, tmp_path, epochs=1, analyse_components=True).count() == 9
+    assert OutputFolder(spark, tmp_path).read_table("component_report").first().row_count == 1000
 
 
 def test_annotated_model(spark, medium_dir, tmp_path):
@@ -187,8 +232,10 @@ def test_reweighting_closes_a_large_gap(spark):
     (target,) = fit_targets(train, [Task("y", "binary")])
     fair = fit_with_parity(train, FeatureSpace.fit(train, ["x"], ["side"]), target, ["side"])
     before, after = [parity_report(model, test, ["side"], 0.02).toPandas() for model in (fair.baseline, fair.model)]
-    assert fair.excess == 0 and before.rate_gap.max() > 0.2 and after.rate_gap.abs().max() < 0.06
+    assert fair.multipliers.count() == 2 and before.rate_gap.max() > 0.2 and after.rate_gap.abs().max() < 0.06
     assert after.accuracy.min() > 70
+    with pytest.raises(ParityNotMet, match="beyond its allowance"):
+        fit_with_parity(train, fair.model.space, target, ["side"], max_fits=1)
 
 
 def test_the_fair_income_model_keeps_its_constraints(spark, medium_dir):
