@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from tablewright.functions.core import column, columns_of_type, names_where, number_columns, ratio, strings
+from tablewright.functions.core import column, columns_of_type, names_where, number_columns, ratio, stacked, strings
 from tablewright.functions.text import labelled
-from tablewright.session import collect_at_most, union_all
+from tablewright.operators.relational.joins import as_lookup
+from tablewright.session import materialize, union_all
 from tablewright.sources.outputs import OutputFolder
 
 QUESTIONS_NAME = "answered_questions"
 
-_SET, _YEAR = "answer_set", "answer_year"
+_SET, _YEAR, _FOLDER = "answer_set", "answer_year", "answer_grain"
 _UNGROUPED, _BY_KEY, _ANY_YEAR = "rows", "by key", "any"
-_MAX_ANSWER_SETS = 100_000
 _SETS_PER_SCAN = 32
 
 
@@ -57,16 +57,16 @@ def plan_answers(translations: DataFrame, table: DataFrame, key: str) -> DataFra
     return translations.withColumn("status", status).withColumns(
         {
             _SET: F.when(F.col("status") == "answered", answer_set),
-            _YEAR: F.coalesce(F.col("year_offset").cast("string"), F.lit(_ANY_YEAR)),
+            _YEAR: F.coalesce(labelled("offset", F.col("year_offset").cast("string")), F.lit(_ANY_YEAR)),
             "answer_columns": F.when(F.size(selected) > 0, selected).otherwise(strings(table.columns)),
         }
     )
 
 
-def _by_year(table: DataFrame, year_column: str | None, asked_years: set[str]) -> DataFrame:
+def _by_year(table: DataFrame, year_column: str | None, asked_years: list[str]) -> DataFrame:
     """Each row once for each of the asked year filters that it passes, having no filter being one of them."""
     offset = F.lit(None) if year_column is None else F.year(column(year_column)) - F.year(F.current_date())
-    passed = F.explode(F.array(F.lit(_ANY_YEAR), offset.cast("string")))
+    passed = F.explode(F.array(F.lit(_ANY_YEAR), labelled("offset", offset.cast("string"))))
     return table.withColumn(_YEAR, passed).where(F.col(_YEAR).isin(asked_years))
 
 
@@ -77,16 +77,13 @@ def _rolled_up(rows: DataFrame, grain: Sequence[str], measures: Sequence[str]) -
     return rows.groupBy(_YEAR, *map(column, grain)).agg(F.count("*").alias("_rows"), *sums, *counts).drop("_rows")
 
 
-def _grouped(rows: DataFrame, groupings: Sequence[Sequence[str]], measures: Sequence[str]) -> DataFrame:
-    """Several groupings from one scan, by way of the finest grain that any of them needs."""
+def _grouped(rollup: DataFrame, groupings: Sequence[Sequence[str]], measures: Sequence[str]) -> DataFrame:
+    """Several groupings from one scan of a finer rollup."""
     grain = sorted(set().union(*groupings))
     name = _grouping_name(names_where({name: F.grouping(column(name)) == 0 for name in grain}))
     partials = [f"{kind}_{measure}" for kind in ("total", "count") for measure in measures]
-    return (
-        _rolled_up(rows, grain, measures)
-        .groupingSets([[_YEAR, *map(column, grouping)] for grouping in groupings], _YEAR, *map(column, grain))
-        .agg(name.alias(_SET), *[F.sum(column(partial)).alias(partial) for partial in partials])
-    )
+    sets = rollup.groupingSets([[_YEAR, *map(column, grouping)] for grouping in groupings], _YEAR, *map(column, grain))
+    return sets.agg(name.alias(_SET), *[F.sum(column(partial)).alias(partial) for partial in partials])
 
 
 def _means(measures: Sequence[str]) -> Mapping[str, Column]:
@@ -94,27 +91,49 @@ def _means(measures: Sequence[str]) -> Mapping[str, Column]:
 
 
 def answer_sets(planned: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows of every answer set that the planned statements about one table need."""
-    answerable = planned.where(F.isnotnull(_SET))
-    distinct_needs = answerable.select(_SET, _YEAR, "year_column", F.sort_array("group_by").alias("by")).distinct()
-    needs = collect_at_most(distinct_needs, _MAX_ANSWER_SETS, "ways to group one table")
-    distinct_measures = answerable.select(F.explode("measure_columns")).distinct()
-    measures = sorted(row[0] for row in collect_at_most(distinct_measures, len(table.columns), "measures"))
-    year_column = next((need.year_column for need in needs if need.year_column is not None), None)
-    rows = _by_year(table, year_column, {need[_YEAR] for need in needs})
-
-    groupings = sorted({tuple(need.by) for need in needs if need[_SET] not in (_UNGROUPED, _BY_KEY)})
-    grouped = [_grouped(rows, some, measures) for some in batched(groupings, _SETS_PER_SCAN)]
-    if beside_key := sorted({name for need in needs if need[_SET] == _BY_KEY for name in need.by}):
+    """The rows of every answer set that the planned statements about one table need. Copies of a row count once.
+
+    The table is read once, and only in the columns that some statement asks for.
+    """
+    answerable, kind = planned.where(F.isnotnull(_SET)), F.col(_SET)
+    is_coarse = ~kind.isin(_UNGROUPED, _BY_KEY)
+    uses = {
+        "listed": F.when(kind == _UNGROUPED, F.array_append("answer_columns", F.col("order_column"))),
+        "measured": F.col("measure_columns"),
+        "grouped": F.when(is_coarse, F.col("group_by")),
+        "beside_key": F.when(kind == _BY_KEY, F.col("group_by")),
+        "dated": F.array("year_column"),
+        "years": F.array(_YEAR),
+    }
+    named = answerable.select(stacked(uses, "use", "names", "array<string>")).select("use", F.explode("names"))
+    # At most one row for each use and each column of the table, or each of the three year filters.
+    found = sorted(named.dropna().distinct().collect())
+    listed, measures, grain, beside_key, dated, years = [[name for use, name in found if use == each] for each in uses]
+    needed = dict.fromkeys([key, *listed, *measures, *grain, *beside_key, *dated])
+    rows = _by_year(materialize(table.select(*map(column, needed)).distinct()), next(iter(dated), None), years)
+
+    rollup = materialize(_rolled_up(rows, grain, measures))
+    groupings = answerable.where(is_coarse).select(F.sort_array("group_by")).distinct().toLocalIterator()
+    grouped = [_grouped(rollup, [row[0] for row in some], measures) for some in batched(groupings, _SETS_PER_SCAN)]
+    if beside_key:
         grouped.append(_rolled_up(rows, beside_key, measures).withColumn(_SET, F.lit(_BY_KEY)))
-    ungrouped = rows.where(F.lit(any(need[_SET] == _UNGROUPED for need in needs))).withColumn(_SET, F.lit(_UNGROUPED))
+    ungrouped = rows.where(F.lit(bool(listed))).select(*map(column, listed), _YEAR, F.lit(_UNGROUPED).alias(_SET))
     return union_all([ungrouped, *[part.withColumns(_means(measures)) for part in grouped]])
 
 
+def _folder_of(answer_set: Column) -> Column:
+    return F.when(answer_set == _UNGROUPED, "rows").when(answer_set == _BY_KEY, "keys").otherwise("groups")
+
+
+def store_sets(outputs: OutputFolder, dataset_name: str, sets: DataFrame) -> DataFrame:
+    """Write the sets by year filter, with the two that are as long as the table in folders of their own."""
+    placed = sets.withColumn(_FOLDER, _folder_of(F.col(_SET))).sortWithinPartitions(_FOLDER, _YEAR, _SET)
+    return outputs.write_table(_sets_name(dataset_name), placed, partition_by=[_FOLDER, _YEAR])
+
+
 def with_answer_sizes(planned: DataFrame, sets: DataFrame) -> DataFrame:
     """Add ``answer_rows``, the number of rows that each answered statement returns."""
-    # At most three rows for each answer set, of which there are no more than _MAX_ANSWER_SETS.
-    sizes = F.broadcast(sets.groupBy(_SET, _YEAR).count())
+    sizes = as_lookup(sets.groupBy(_SET, _YEAR).count())
     is_grand_total = (F.size("group_by") == 0) & (F.size("measure_columns") > 0)
     size = F.when(is_grand_total, 1).otherwise(F.coalesce("count", F.lit(0)))
     sized = planned.join(sizes, [_SET, _YEAR], "left")
@@ -134,7 +153,7 @@ def answer_of(question: Row, sets: DataFrame) -> DataFrame:
     return rows.select(*map(column, question["answer_columns"]))
 
 
-def sets_name(dataset_name: str) -> str:
+def _sets_name(dataset_name: str) -> str:
     return f"answers_{dataset_name}"
 
 
@@ -143,4 +162,5 @@ def read_answer(outputs: OutputFolder, question_id: int) -> DataFrame:
     question = outputs.read_table(QUESTIONS_NAME).where(F.col("question_id") == question_id).first()
     if question is None:
         raise KeyError(f"Question {question_id} is not about a stored table")
-    return answer_of(question, outputs.read_table(sets_name(question["dataset_name"])))
+    sets = outputs.read_table(_sets_name(question["dataset_name"]))
+    return answer_of(question, sets.where(F.col(_FOLDER) == _folder_of(F.lit(question[_SET]))))

@@ -122,10 +122,10 @@ class CatalogIndex:
         return needle_index(
             clustered(self.catalog, *ENTRY_KEY)
             .withColumn("prose", once(prose))
-            .withColumns(needles | {"meaning_words": meaning_words()})
+            .withColumns(needles)
             .withColumn("needle", F.explode(F.array_distinct(F.concat(*needles))))
             .withColumns({kind: F.array_contains(kind, F.col("needle")).eqNullSafe(True) for kind in needles})
-            .select("dataset_name", "needle", *_ENTRY, *needles, "meaning_words")
+            .select("dataset_name", "needle", *_ENTRY, *needles)
         )
 
     @cached_property
@@ -143,6 +143,11 @@ class CatalogIndex:
         wanted = F.inline(F.array(*scores).cast("array<struct<intent:string,rule_score:double>>"))
         return as_lookup(self.catalog.select("dataset_name", *_ENTRY, wanted).where(F.isnotnull("rule_score")))
 
+    @cached_property
+    def own_words(self) -> DataFrame:
+        """The longer words of each entry's business meaning."""
+        return as_lookup(self.catalog.select(*ENTRY_KEY, F.explode(meaning_words()).alias("word")))
+
     @cached_property
     def meanings(self) -> DataFrame:
         """The entries whose business meaning contains each longer word of their dataset's meanings."""
@@ -154,7 +159,7 @@ def explicit_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     texts = wordings.fenced() if index.whole_words else wordings.distinct
     return (
         substring_join(texts, index.mentions, "dataset_name", "wording_id")
-        .groupBy(*WORDING_KEY, *_ENTRY, "meaning_words")
+        .groupBy(*WORDING_KEY, *_ENTRY)
         .agg(*[F.bool_or(kind).alias(kind) for kind in _MENTION_FLAGS])
     )
 
@@ -207,16 +212,17 @@ def relevant_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     its table. ``predicted_rank`` counts only the entries that aren't mentioned, and is 0 for the others.
     """
     intents = clustered(wordings.distinct.select(*WORDING_KEY, "intent"), *WORDING_KEY)
-    explicit, similar, ruled, meanings = concurrently(
+    explicit, similar, ruled, own_words, meanings = concurrently(
         intents.sparkSession,
         lambda: clustered(materialize(explicit_columns(wordings, index)), *WORDING_KEY),
         lambda: similar_columns(wordings, index),
         lambda: intents.join(index.rules, ["dataset_name", "intent"]).drop("intent"),
+        lambda: index.own_words,
         lambda: index.meanings,
     )
-    shared_words = explicit.select(*WORDING_KEY, F.explode("meaning_words").alias("word")).distinct()
+    shared_words = explicit.join(own_words, ENTRY_KEY).select(*WORDING_KEY, "word").distinct()
     related = shared_words.join(meanings, ["word", "dataset_name"]).drop("word")
-    evidence = union_all([explicit.drop("meaning_words"), similar, ruled, related])
+    evidence = union_all([explicit, similar, ruled, related])
     scores = {
         "explicit": F.when(F.col("is_entity").isNotNull(), 1.0),
         "semantic_similarity": F.col("similarity"),

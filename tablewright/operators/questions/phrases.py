@@ -1,6 +1,6 @@
 """What a question's wording alone tells: its intent, time phrases and compared groups.
 
-All expressions take lower-cased text and match by substring, also inside words.
+All expressions take lower-cased text. Unless they say otherwise, they match by substring, also inside words.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewright.functions.core import strings
-from tablewright.functions.text import SPACE, WORD_CHARACTER, contains_any, matches_of
+from tablewright.functions.text import SPACE, WORD_CHARACTER, contains_any, fenced, matches_of
 
 # The keywords of each intent. On a tie the earlier intent wins.
 INTENT_KEYWORDS = {
@@ -42,6 +42,10 @@ TIME_PHRASES = (
     "december", "q1", "q2", "q3", "q4", "quarter",
 )
 
+# Words that ask for the greatest, or the least, first.
+DESCENDING_WORDS = ("top", "highest", "best", "largest", "descending")
+ASCENDING_WORDS = ("bottom", "lowest", "worst", "smallest", "ascending")
+
 # Ways to set two groups against each other.
 COMPARISON_FORMS = ("{} vs {}", "{} versus {}", "compare {} and {}", "{} compared to {}")
 
@@ -79,3 +83,16 @@ def year_offset(text: Column) -> Column:
 
 def order_direction(text: Column) -> Column:
     return F.when(contains_any(text, ("highest", "top")), "DESC").when(contains_any(text, ("lowest", "bottom")), "ASC")
+
+
+def ranking_direction(text: Column) -> Column:
+    """The direction that the first whole word of rank in the text asks for; descending if there is none."""
+    first = F.regexp_extract(fenced(text), f" ({'|'.join(DESCENDING_WORDS + ASCENDING_WORDS)}) ", 1)
+    return F.when(first.isin(*ASCENDING_WORDS), "ASC").otherwise("DESC")
+
+
+def row_limit(text: Column) -> Column:
+    """The number in "top 10" or "the 3 worst"; null if there is none."""
+    rank, number = f"(?:{'|'.join(DESCENDING_WORDS + ASCENDING_WORDS)})", "([0-9]+)"
+    forms = (f" {rank} {number} ", f" the {number} {rank} ")
+    return F.coalesce(*[F.regexp_extract(fenced(text), form, 1).try_cast("int") for form in forms])

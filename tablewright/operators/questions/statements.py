@@ -14,6 +14,8 @@ _SHAPE_REWRITES = (
     (r"(?s)(?:`[^`]*+`)++|'(?:[^'\\]++|\\.)*+'", "c"),
     (r"(, AVG\(c\) AS c, SUM\(c\) AS c)++", "$1"),
     (r"(, c)++", "$1"),
+    (r" AS c", " AS a"),
+    (r"LIMIT [0-9]+", "LIMIT 1"),
     (r"( AND c IN \(c(?:, c)?\))++", "$1"),
 )
 
@@ -29,14 +31,20 @@ def is_among(name: Column | str, values: Column) -> Column:
     return F.format_string("%s IN (%s)", identifier(name), F.array_join(literals, ", "))
 
 
-def statement(*conditions: Column) -> Column:
-    """The statement of a row's clauses. Only quoted catalog text enters it, never the question's."""
+def statement(
+    conditions: Column | None = None, counts_rows: Column | bool = False, row_limit: Column | None = None
+) -> Column:
+    """The statement of a row's clauses. Only quoted catalog text and a number enter it, never the question's text."""
 
     def measure(name: Column) -> Column:
         own, mean, total = [identifier(labelled(prefix, name)) for prefix in ("", "avg_", "total_")]
         return F.concat(F.lit("AVG("), own, F.lit(") AS "), mean, F.lit(", SUM("), own, F.lit(") AS "), total)
 
-    selected = F.concat_ws(", ", F.transform("select_columns", identifier), F.transform("measure_columns", measure))
+    count, sort_key = F.when(F.lit(counts_rows), "COUNT(*) AS `row_count`"), identifier("order_column")
+    measures = F.transform("measure_columns", measure)
+    selected = F.concat_ws(", ", F.transform("select_columns", identifier), measures, count)
+    is_total = F.array_contains("measure_columns", F.col("order_column"))
+    sort_key = F.when(is_total, F.concat(F.lit("SUM("), sort_key, F.lit(")"))).otherwise(sort_key)
     year = F.concat(
         labelled("YEAR(", identifier("year_column")),
         F.when(F.col("year_offset") == 0, ") = YEAR(CURRENT_DATE)").otherwise(") = YEAR(CURRENT_DATE) - 1"),
@@ -45,9 +53,10 @@ def statement(*conditions: Column) -> Column:
         "\n",
         labelled("SELECT ", F.coalesce(non_empty(selected), F.lit("*"))),
         labelled("FROM ", identifier("dataset_name")),
-        labelled("WHERE ", non_empty(F.concat_ws(" AND ", year, *conditions))),
+        labelled("WHERE ", non_empty(F.concat_ws(" AND ", year, F.lit(conditions)))),
         labelled("GROUP BY ", non_empty(F.concat_ws(", ", F.transform("group_by", identifier)))),
-        F.concat(labelled("ORDER BY ", identifier("order_column")), F.lit(" "), "order_direction"),
+        F.concat(labelled("ORDER BY ", sort_key), F.lit(" "), "order_direction"),
+        labelled("LIMIT ", F.lit(row_limit).cast("string")),
     )
 
 

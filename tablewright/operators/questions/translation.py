@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.core import strings
+from tablewright.functions.text import non_null_elements
 from tablewright.operators.catalog.entries import CATALOG_ORDER, in_order
 from tablewright.operators.questions import phrases
 from tablewright.operators.questions.matching import (
@@ -74,14 +75,31 @@ def _with_clauses(df: DataFrame) -> DataFrame:
     )
 
 
-def _with_fallback_order(plans: DataFrame) -> DataFrame:
-    """Order trends by time, and rankings that name no metric by their first numerical column."""
-    is_trend, direction = F.col("intent") == "trend", phrases.order_direction(F.col("text"))
-    first_number = F.get(_names(lambda entry: entry["stype"] == "numerical"), 0)
-    by_rank = F.when((F.col("intent") == "ranking") & direction.isNotNull(), F.coalesce("order_column", first_number))
-    ordered = plans.withColumn("order_column", F.when(is_trend, F.col("time_column")).otherwise(by_rank))
-    direction = F.when(F.isnull("order_column"), None).when(is_trend, "ASC").otherwise(direction)
-    return ordered.withColumn("order_direction", direction)
+def _with_refined_clauses(plans: DataFrame) -> DataFrame:
+    """Group only by categories that the question names, measure what it names, and order trends and rankings."""
+    intent, text = F.col("intent"), F.col("text")
+    is_ranking, is_trend = intent == "ranking", intent == "trend"
+
+    def named(stype: str) -> Column:
+        return _names(lambda entry: _is_explicit(entry) & (entry["stype"] == stype))
+
+    numbers = F.coalesce(non_null_elements(named("numerical")), _names(lambda entry: entry["stype"] == "numerical"))
+    groups = intent.isin("aggregation", "comparison", "segmentation") | is_ranking & (F.size(numbers) > 0)
+    grouped = plans.withColumn("group_by", F.when(groups, named("categorical")).otherwise(strings()))
+    aggregates = (intent == "aggregation") | (F.size("group_by") > 0)
+    ranked_by = F.get(F.concat(numbers, F.col("chosen.column_name")), 0)
+    order_column = F.when(is_trend, F.col("time_column")).when(is_ranking, ranked_by)
+    direction = F.when(is_trend, "ASC").otherwise(phrases.ranking_direction(text))
+    return grouped.withColumns(
+        {
+            "select_columns": F.when(aggregates, F.col("group_by")).otherwise(F.col("chosen.column_name")),
+            "measure_columns": F.when(aggregates, numbers).otherwise(strings()),
+            "counts_rows": aggregates,
+            "order_column": order_column,
+            "order_direction": F.when(order_column.isNotNull(), direction),
+            "row_limit": F.when(is_ranking, phrases.row_limit(text)),
+        }
+    )
 
 
 def _category_conditions(wordings: Wordings, catalog: DataFrame) -> DataFrame:
@@ -132,12 +150,13 @@ def translate(
 
     All mentioned columns are used, and the best ``max_predicted`` others that score at least ``min_score``.
     Empty ``select_columns`` and ``measure_columns`` together stand for ``*``. With ``refine``, a statement
-    also keeps only the categories that the question names, and every trend and ranking is ordered.
+    keeps and groups by only the categories that the question names, counts the rows that it aggregates, and
+    orders every trend and ranking that has a column to go by. A ranking's length becomes its ``row_limit``.
     """
-    plans, conditions = _with_clauses(_chosen_columns(wordings, index, max_predicted, min_score or 0.0)), []
+    plans, refinements = _with_clauses(_chosen_columns(wordings, index, max_predicted, min_score or 0.0)), {}
     if refine:
-        plans = _with_fallback_order(plans).join(_category_conditions(wordings, index.catalog), WORDING_KEY, "left")
-        conditions.append(F.col("conditions"))
+        plans = _with_refined_clauses(plans).join(_category_conditions(wordings, index.catalog), WORDING_KEY, "left")
+        refinements = {name: F.col(name) for name in ("conditions", "counts_rows", "row_limit")}
     return wordings.for_each_question(
         plans.select(
             *WORDING_KEY,
@@ -147,7 +166,8 @@ def translate(
             "confidence",
             F.transform("chosen", _explanation).alias("explanations"),
             *CLAUSES,
-            statement(*conditions).alias("sql_text"),
+            *(["row_limit"] if refine else []),
+            statement(**refinements).alias("sql_text"),
         )
     )
 

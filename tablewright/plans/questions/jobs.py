@@ -121,8 +121,9 @@ def question_to_sql(
 def question_to_refined_sql(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Translate each question into stricter SQL, store that, and check the statements.
 
-    Only whole words mention a column, named categories become ``IN`` filters, trends are ordered by time,
-    and a ranking without a metric word is ordered by its first numerical column.
+    Only whole words mention a column, and named categories become ``IN`` filters. Totals, comparisons, breakdowns
+    and rankings are grouped by just the columns that they name. Trends are ordered by time, rankings by their
+    measure or else by their best column, and "top 10" sets a limit.
     """
     index = CatalogIndex(_catalog(spark, data_dir), _stop_words(spark, data_dir), whole_words=True)
     translations = translation.translate(_wordings(spark, data_dir), index, refine=True)
@@ -147,7 +148,7 @@ def answer_logged_questions(spark: SparkSession, data_dir: str, output_dir: str
     """Compute and keep the whole answer to every question about a stored table.
 
     The result tells each question's statement, whether the table could answer it, and how many rows the
-    answer has. ``answers.read_answer`` gives these rows.
+    answer has. ``answers.read_answer`` gives these rows. Copies of a table's row count once.
     """
     is_stored = F.col("dataset_name").isin(*STORED_DATASETS)
     index = CatalogIndex(_catalog(spark, data_dir).where(is_stored), _stop_words(spark, data_dir))
@@ -157,7 +158,7 @@ def answer_logged_questions(spark: SparkSession, data_dir: str, output_dir: str
     def answer(name: str, key: str) -> DataFrame:
         table = read_as_stored(spark, data_dir, name)
         planned = answers.plan_answers(translations.where(F.col("dataset_name") == name), table, key)
-        sets = outputs.write_table(answers.sets_name(name), answers.answer_sets(planned, table, key))
+        sets = answers.store_sets(outputs, name, answers.answer_sets(planned, table, key))
         return answers.with_answer_sizes(planned, sets)
 
     answered = union_all(concurrently(spark, *[partial(answer, *dataset) for dataset in STORED_DATASETS.items()]))

@@ -102,6 +102,9 @@ class OutputFolder:
         """Write a Parquet table and return its stored rows, so that later steps don't compute them again."""
         path = self.new_version(name)
         df.write.partitionBy(*partition_by).parquet(path)
+        if partition_by and not self.inside(path, "*=*"):
+            # Without rows there is no partition folder, and so no file that tells later readers the schema.
+            df.limit(0).write.mode("append").parquet(path)
         return self.spark.read.schema(df.schema).parquet(escape_glob(path)).select(*map(column, df.columns))
 
     def write_tables(self, **tables: DataFrame) -> list[DataFrame]:

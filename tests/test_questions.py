@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tablewright.session import local_frame, materialize, session_settings
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import STORED_DATASETS, read_table
 from tests.comparison import assert_same_rows, records, run_sql
+from tests.tables import add_file, read_rows
 
 # Name, semantic type, description, business meaning and categories of a made-up table's columns.
 ENTRIES = [
@@ -101,6 +103,33 @@ def test_refined_statements_filter_on_named_categories_and_order(spark, catalog)
     assert {row["shop.kind"] for row in spark.sql(filtered.sql_text).collect()} == {"Mall", "Jo's \\"}
 
 
+def test_refined_statements_answer_everyday_questions(spark, small_dir, tmp_path):
+    endings = {
+        "Show me the average income by customer segment": "GROUP BY `customer_segment`",
+        "Revenue analysis by product category": "GROUP BY `product_category`",
+        "mean age": "COUNT(*) AS `row_count`\nFROM `customer_transactions`",
+        "Top 10 customers by income": "ORDER BY `income_annual_usd` DESC\nLIMIT 10",
+        "Order By Income_Annual_Usd In March": "ORDER BY `income_annual_usd` DESC",
+        "The 3 worst by revenue, for each channel": "ORDER BY SUM(`transaction_amount_usd`) ASC\nLIMIT 3",
+        "rank by memo": "ORDER BY `memo` DESC",
+    }
+    asked = [{"question_id": -at, "question_text": text} for at, text in enumerate(endings, 1)]
+    log = read_rows(small_dir, "question_log")
+    asked = pa.Table.from_pylist([row | {"dataset_name": "customer_transactions"} for row in asked], log.schema)
+    add_file(tmp_path, "question_log", pa.concat_tables([log, asked]))
+    for name in ("column_catalog", "stop_words"):
+        add_file(tmp_path, name, read_rows(small_dir, name))
+    found = jobs.question_to_refined_sql(spark, str(tmp_path)).toPandas().set_index("question_id")
+    for at, ending in enumerate(endings.values(), 1):
+        assert found.sql_text[-at].endswith(ending)
+    has_column = found.explicit_columns.map(len) + found.predicted_columns.map(len) > 0
+    assert found.sql_text[has_column & (found.intent == "ranking")].str.contains("ORDER BY").all()
+    transactions = read_table(spark, small_dir, "customer_transactions")
+    transactions.createOrReplaceTempView("customer_transactions")
+    assert spark.sql(found.sql_text[-1]).count() == transactions.select("customer_segment").distinct().count()
+    assert spark.sql(found.sql_text[-6]).count() == 3
+
+
 def test_malformed_statements_are_caught(translations):
     assert check_statements(translations) > 5
     with pytest.raises(ValueError, match="Malformed"):
@@ -131,7 +160,7 @@ def test_shared_answer_sets_equal_running_each_statement(spark, translations):
     now, long_ago = [datetime(datetime.now(UTC).year - back, 6, 1, tzinfo=UTC) for back in (0, 5)]
     rows = [(1, "Mall", 5, now, "a")] * 2 + [(2, None, None, now, "b"), (3, "Mall", 2, long_ago, None)]
     table = local_frame(spark, rows, "serial int, `shop.kind` string, `net``; --` int, booked timestamp, clerk string")
-    table.createOrReplaceTempView("shops")
+    table.distinct().createOrReplaceTempView("shops")
     planned = answers.plan_answers(translations, table, "serial")
     sets = materialize(answers.answer_sets(planned, table, "serial"))
     for question in answers.with_answer_sizes(planned, sets).collect():
@@ -148,7 +177,7 @@ def test_logged_questions_get_their_whole_answers(spark, small_dir, tmp_path):
     asked = read_table(spark, small_dir, "question_log").where(F.col("dataset_name").isin(*STORED_DATASETS))
     assert sorted(log.question_id) == sorted({row.question_id for row in asked.collect()})
     for name in STORED_DATASETS:
-        read_table(spark, small_dir, name).createOrReplaceTempView(name)
+        read_table(spark, small_dir, name).distinct().createOrReplaceTempView(name)
     one_of_each_set = log[log.status == "answered"].drop_duplicates(["dataset_name", "answer_set"])
     for question in one_of_each_set.itertuples():
         direct = spark.sql(question.sql_text)
