@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,11 @@ from tablewright.functions.text import (
     or_empty,
     quoted_list,
 )
-from tablewright.operators.catalog.entries import CATALOG_ORDER, ENTRY_KEY, in_order, is_required, or_default
+from tablewright.operators.catalog.entries import CATALOG_ORDER, ENTRY_KEY, is_required, or_default
 from tablewright.operators.quality.rules import implied_rules
 from tablewright.operators.relational.joins import join_per_key
 from tablewright.operators.relational.ordering import with_position
 
-_DATASET_FIELDS = ["dataset_name", "dataset_description", "total_columns"]
-
 
 def _column_facts() -> dict[str, Column]:
     """What a column's section shows. Facts that are null are left out."""
@@ -62,12 +61,17 @@ def html_section(level: int, title: Column, facts: dict[str, Column]) -> Column:
     return F.concat_ws("\n", heading, *items, F.lit("</dl>"))
 
 
-def data_dictionary(catalog: DataFrame, datasets: DataFrame) -> DataFrame:
-    """The entries of listed datasets with their constraints, quality and governance fields."""
-    sizes = catalog.groupBy("dataset_name").agg(F.count("*").alias("total_columns"))
-    listed = datasets.withColumnRenamed("description", "dataset_description").join(sizes, "dataset_name")
+def dictionary_headings(catalog: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Each listed dataset with its description and its number of entries, which may be 0."""
+    return datasets.join(catalog.groupBy("dataset_name").count(), "dataset_name", "left").select(
+        "dataset_name", F.col("description").alias("dataset_description"), F.zeroifnull("count").alias("total_columns")
+    )
+
+
+def data_dictionary(catalog: DataFrame, headings: DataFrame) -> DataFrame:
+    """The entries of the datasets that have a heading, with their constraints, quality and governance fields."""
     numbered = with_position(catalog, ["dataset_name"], CATALOG_ORDER, start=1)
-    entries = join_per_key(numbered, listed, ["dataset_name"], "inner").select(
+    entries = join_per_key(numbered, headings, ["dataset_name"], "inner").select(
         *ENTRY_KEY,
         "dataset_description",
         "total_columns",
@@ -90,22 +94,17 @@ def data_dictionary(catalog: DataFrame, datasets: DataFrame) -> DataFrame:
 
 
 def dictionary_sections(
-    dictionary: DataFrame, exported_at: datetime, render: Callable[[int, Column, dict], Column] = markdown_section
+    headings: DataFrame, dictionary: DataFrame, exported_at: datetime, render: Callable[[int, Column, dict], Column]
 ) -> DataFrame:
     """Each dataset's dictionary as document sections: a heading, then one section for each column."""
     heading = render(1, labelled("Data dictionary: ", "dataset_name"), _dataset_facts(exported_at))
     section = render(3, F.col("column_name"), _column_facts())
     sections = dictionary.select("dataset_name", "position", section.alias("text"))
-    return sections.union(dictionary.where(F.col("position") == 1).select("dataset_name", F.lit(0), heading))
+    return sections.union(headings.select("dataset_name", F.lit(0), heading))
 
 
-def whole_documents(sections: DataFrame) -> DataFrame:
-    """Each dataset's sections as one ``document``."""
-    return sections.groupBy("dataset_name").agg(F.array_join(in_order("text", ["position"]), "\n").alias("document"))
-
-
-def nested_dictionaries(dictionary: DataFrame, exported_at: datetime) -> DataFrame:
-    """Each dataset's dictionary as one nested record."""
+def json_sections(headings: DataFrame, dictionary: DataFrame, exported_at: datetime) -> DataFrame:
+    """Each dataset's dictionary as the lines of one JSON document, a line for each column."""
     valid_range = F.array(finite_or_null(F.col("valid_min")), finite_or_null(F.col("valid_max")))
     entry = F.struct(
         F.col("column_name").alias("name"),
@@ -125,8 +124,14 @@ def nested_dictionaries(dictionary: DataFrame, exported_at: datetime) -> DataFra
         "total_columns",
         F.lit(exported_at.isoformat(timespec="seconds")).alias("last_updated"),
     )
-    grouped = dictionary.groupBy(*_DATASET_FIELDS).agg(in_order(entry, ["position"]).alias("columns"))
-    return grouped.select(heading.alias("dataset_info"), "columns")
+    as_json = partial(F.to_json, options={"ignoreNullFields": "false"})
+    line = F.concat(as_json(entry), F.when(F.col("position") < F.col("total_columns"), ",").otherwise(""))
+    opening = F.format_string('{"dataset_info": %s, "columns": [', as_json(heading))
+    return (
+        dictionary.select("dataset_name", "position", line.alias("text"))
+        .union(headings.select("dataset_name", F.lit(0), opening))
+        .union(headings.select("dataset_name", F.col("total_columns") + 1, F.lit("]}")))
+    )
 
 
 def team_documentation(catalog: DataFrame, datasets: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def in_order(value: Column | str, order: Sequence[str] = tuple(CATALOG_ORDER)) -
     return F.sort_array(F.collect_list(ranked))["_value"]
 
 
-def _storable(fields: Mapping[str, Any]) -> dict[str, Any]:
+def storable(fields: Mapping[str, Any]) -> dict[str, Any]:
     """Column metadata can hold no nulls and no numbers that JSON lacks."""
     return {
         name: [item for item in value if item is not None] if isinstance(value, list | tuple) else value
@@ -65,7 +65,7 @@ def attach_metadata(df: DataFrame, metadata: Mapping[str, Mapping[str, Any]]) ->
     """Add metadata to the named columns. It follows selects, joins and Parquet round trips."""
     return df.select(
         *[
-            column(field.name).alias(field.name, metadata=field.metadata | _storable(metadata[field.name]))
+            column(field.name).alias(field.name, metadata=field.metadata | storable(metadata[field.name]))
             if field.name in metadata
             else column(field.name)
             for field in df.schema
@@ -117,7 +117,7 @@ class TableAnnotations:
         return {name: self.entries[name].get("stype") for name in self.columns(purpose="feature")}
 
     def metadata(self, name: str) -> dict[str, Any]:
-        return _storable(self.entries[name])
+        return storable(self.entries[name])
 
     def explain(self, features: Sequence[str]) -> dict[str, Any]:
         """What a reader should know about a model of these features."""

@@ -1,6 +1,7 @@
 """Inferring column metadata for tables that have none."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions import naming
 from tablewright.functions.core import column, columns_of_type, ratio, strings
-from tablewright.operators.catalog.entries import attach_metadata
+from tablewright.operators.catalog.entries import storable
 from tablewright.operators.quality.profiles import as_text_values, basic_profile
 from tablewright.session import concurrently, local_frame, materialize
 
@@ -16,9 +17,6 @@ MAX_CATEGORICAL_SHARE = 0.1
 EXAMPLE_COUNT = 3
 _LEADING_ROWS = 200
 
-# Column metadata is copied into every Parquet footer, so longer category lists stay in the schema table.
-_MAX_ATTACHED_BYTES = 64 << 10
-
 
 def _stored_kind(data_type: T.DataType, detect_datetimes: bool) -> str:
     if isinstance(data_type, T.StringType):
@@ -51,7 +49,21 @@ def first_values(df: DataFrame, columns: list[str], order: str, count: int = EXA
     return found | dict(zip(sparse, rescanned, strict=True))
 
 
-def infer_schema(df: DataFrame, detect_datetimes: bool = False, whole_words: bool = False) -> DataFrame:
+class InferredSchema(NamedTuple):
+    """A row for each column, and a row (``column_name``, ``value``) for each category of the categorical ones."""
+
+    columns: DataFrame
+    categories: DataFrame
+
+    def with_lists(self) -> DataFrame:
+        """The columns' rows with their ``categories`` as one ascending list, in place of ``category_count``."""
+        lists = self.categories.groupBy("column_name").agg(F.sort_array(F.collect_list("value")).alias("listed"))
+        listed = F.when(F.isnotnull("category_count"), F.coalesce("listed", strings())).alias("categories")
+        shown = [listed if name == "category_count" else name for name in self.columns.columns]
+        return self.columns.join(lists, "column_name", "left").select(*shown)
+
+
+def infer_schema(df: DataFrame, detect_datetimes: bool = False, whole_words: bool = False) -> InferredSchema:
     """Guess every column's semantic type, purpose, range, categories, examples and description.
 
     Rows count in order of the first column. Text is categorical if it has fewer distinct values than a
@@ -78,11 +90,7 @@ def infer_schema(df: DataFrame, detect_datetimes: bool = False, whole_words: boo
         .withColumn("semantic_type", F.when(is_categorical, "categorical").otherwise(F.col("kind")))
     )
     # The broadcast side has at most one row for each column.
-    categories = (
-        texts.join(F.broadcast(typed.where(is_categorical).select("column_name")), "column_name")
-        .groupBy("column_name")
-        .agg(F.sort_array(F.collect_list("value")).alias("categories"))
-    )
+    categories = texts.join(F.broadcast(typed.where(is_categorical).select("column_name")), "column_name")
     name = F.col("column_name")
     purpose = naming.role(
         naming.name_mentions(name, ("target", "label"), whole_words), naming.name_mentions(name, ("id",), whole_words)
@@ -93,7 +101,7 @@ def infer_schema(df: DataFrame, detect_datetimes: bool = False, whole_words: boo
         F.when(is_categorical & (distinct > 0), F.format_string("with %d categories", distinct)),
         F.concat(F.lit("ranging from "), "min_text", F.lit(" to "), "max_text"),
     )
-    return typed.join(categories, "column_name", "left").select(
+    columns = typed.select(
         "column_name",
         "ordinal",
         "data_type",
@@ -102,14 +110,15 @@ def infer_schema(df: DataFrame, detect_datetimes: bool = False, whole_words: boo
         "null_count",
         "min_value",
         "max_value",
-        F.when(is_categorical, F.coalesce("categories", strings())).alias("categories"),
+        F.when(is_categorical, distinct).alias("category_count"),
         "examples",
         description.alias("description"),
     )
+    return InferredSchema(columns, categories)
 
 
-def with_inferred_metadata(df: DataFrame, inferred: DataFrame) -> DataFrame:
-    """Attach the rows of ``infer_schema``, one for each column, to the table they describe."""
-    fits = F.octet_length(F.array_join("categories", ",")) <= _MAX_ATTACHED_BYTES
-    entries = inferred.withColumn("categories", F.when(fits, F.col("categories"))).collect()
-    return attach_metadata(df, {entry["column_name"]: entry.asDict() for entry in entries})
+def describe_columns(inferred: InferredSchema, categories_path: str) -> dict[str, dict]:
+    """Each column's metadata. Categories can be any number, so it has their count and the path of their table."""
+    located = inferred.columns.withColumn("categories_path", F.when(F.isnotnull("category_count"), categories_path))
+    entries = sorted(located.collect(), key=lambda entry: entry["ordinal"])
+    return {entry["column_name"]: storable(entry.asDict()) for entry in entries}

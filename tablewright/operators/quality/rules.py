@@ -5,6 +5,7 @@ they apply unchanged to a stream.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -88,17 +89,20 @@ def violation_counts(df: DataFrame, rules: list[Rule], period: str) -> DataFrame
     return df.groupBy(period).agg(F.array(*counts).cast(shape).alias("counts")).select(period, F.inline("counts"))
 
 
-def _unlisted_values(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    offending = {
-        rule.column_name: F.when(rule.is_broken, column(rule.column_name)) for rule in rules if rule.name == "category"
-    }
-    return (
-        df.select(stacked(offending, "column_name", "value"))
-        .dropna()
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.sort_array(F.collect_list("value")).alias("invalid_values"))
-    )
+def unlisted_values(df: DataFrame, annotations: TableAnnotations) -> DataFrame:
+    """A row for each ``value`` that its column's list of categories lacks, with its ``row_count``."""
+    rules = [rule for rule in compile_rules(df, annotations) if rule.name == "category"]
+    offending = {rule.column_name: F.when(rule.is_broken, column(rule.column_name)) for rule in rules}
+    cells = df.select(stacked(offending, "column_name", "value")).dropna()
+    return cells.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+
+
+def with_invalid_values(report: DataFrame, unlisted: DataFrame, keys: Sequence[str] = ("column_name",)) -> DataFrame:
+    """The rows of ``check_table``, each with its ``unlisted_values`` as one ascending list."""
+    lists = unlisted.groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("listed"))
+    listed = F.when(F.isnotnull("invalid_rows"), F.coalesce("listed", strings())).alias("invalid_values")
+    place = report.columns.index("invalid_rows")
+    return report.join(lists, list(keys), "left").select(*report.columns[:place], listed, *report.columns[place:])
 
 
 def check_table(
@@ -120,11 +124,10 @@ def check_table(
         for name in annotations.columns(df.columns)
     ]
     counted = df.agg(F.array(*outcomes).cast(f"array<{_REPORT}>").alias("outcomes")).select(F.inline("outcomes"))
-    return counted.join(_unlisted_values(df, rules), "column_name", "left").select(
+    return counted.select(
         "column_name",
         "type_mismatch",
         "range_violations",
-        F.when(F.col("invalid_rows").isNotNull(), F.coalesce("invalid_values", strings())).alias("invalid_values"),
         "invalid_rows",
         "null_violations",
         "missing_share",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.core import column
 from tablewright.operators.catalog import annotations, dictionary, governance, relationships, requirements, summaries
 from tablewright.operators.catalog.entries import ENTRY_KEY, TableAnnotations
-from tablewright.operators.quality.rules import check_table, rule_table
+from tablewright.operators.quality.rules import check_table, rule_table, unlisted_values
 from tablewright.session import concurrently, materialize, spread
 from tablewright.sources import metadata_files, schema_documents
 from tablewright.sources.outputs import OutputFolder
@@ -96,7 +96,7 @@ def dataset_from_requirements(
         schema = TableAnnotations.load(accepted, table, rows.columns)
         if schema.entries:
             rows = outputs.write_table(table, schema.attach(rows.select(*map(column, schema.columns()))))
-        outputs.write_table("quality_report", check_table(rows, schema))
+        outputs.write_tables(quality_report=check_table(rows, schema), invalid_values=unlisted_values(rows, schema))
 
     concurrently(
         spark,
@@ -109,40 +109,27 @@ def dataset_from_requirements(
 
 
 def data_dictionary_export(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    formats: tuple[str, ...] = ("json", "markdown"),
-    separate_files: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, formats: tuple[str, ...] = ("json", "markdown")
 ) -> DataFrame:
     """Build every dataset's data dictionary, and export it in any of the formats json, markdown and html.
 
-    Each format has one document for each dataset: a line of JSON, or a table row with the text. With
-    ``separate_files`` each document is a file of its own, which suits a catalog of modest size.
+    Each format has one file for each listed dataset, also for one without columns.
     """
-    layouts = {"markdown": dictionary.markdown_section, "html": dictionary.html_section}
-    if unknown := set(formats) - {"json", *layouts}:
+    layouts = {
+        "json": dictionary.json_sections,
+        "markdown": partial(dictionary.dictionary_sections, render=dictionary.markdown_section),
+        "html": partial(dictionary.dictionary_sections, render=dictionary.html_section),
+    }
+    if unknown := set(formats) - set(layouts):
         raise ValueError(f"Unknown formats: {sorted(unknown)}")
     outputs, exported_at = OutputFolder.for_job(spark, "data_dictionary_export", output_dir), datetime.now(UTC)
-    entries = materialize(dictionary.data_dictionary(_entries(spark, data_dir), _datasets(spark, data_dir)))
-
-    def export_json() -> None:
-        nested = dictionary.nested_dictionaries(entries, exported_at)
-        if separate_files:
-            text = F.to_json(F.struct(*nested.columns), {"ignoreNullFields": "false", "pretty": "true"})
-            whole = nested.select("dataset_info.name", F.lit(0).alias("position"), text.alias("text"))
-            outputs.write_documents("json", whole, "name")
-        else:
-            outputs.write_json("json", nested)
-
-    def export_text(kind: str) -> None:
-        sections = dictionary.dictionary_sections(entries, exported_at, layouts[kind])
-        if separate_files:
-            outputs.write_documents(kind, sections, "dataset_name")
-        else:
-            outputs.write_table(kind, dictionary.whole_documents(sections))
-
-    concurrently(spark, *[export_json if kind == "json" else partial(export_text, kind) for kind in set(formats)])
+    headings = materialize(dictionary.dictionary_headings(_entries(spark, data_dir), _datasets(spark, data_dir)))
+    entries = materialize(dictionary.data_dictionary(_entries(spark, data_dir), headings))
+
+    def export(kind: str) -> None:
+        outputs.write_documents(kind, layouts[kind](headings, entries, exported_at), "dataset_name")
+
+    concurrently(spark, *[partial(export, kind) for kind in set(formats)])
     return entries
 
 

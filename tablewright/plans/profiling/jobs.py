@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import matches_of
 from tablewright.operators.catalog import summaries
-from tablewright.operators.catalog.entries import TableAnnotations
+from tablewright.operators.catalog.entries import TableAnnotations, attach_metadata
 from tablewright.operators.catalog.relationships import key_containment
 from tablewright.operators.quality import profiles
-from tablewright.operators.quality.discovery import infer_schema, with_inferred_metadata
+from tablewright.operators.quality.discovery import describe_columns, infer_schema
 from tablewright.session import concurrently, materialize, union_all
 from tablewright.sources.outputs import OutputFolder
-from tablewright.sources.schema_documents import to_documents
 from tablewright.sources.tables import CENSUS_NUMERIC, STORED_DATASETS, read_as_stored, read_table
 
 CANDIDATE_JOINS = (
@@ -48,19 +47,21 @@ def auto_schema_discovery(
 ) -> DataFrame:
     """Infer metadata for every column of any tables.
 
-    Writes each schema as JSON, and offers each table with its metadata as the view ``<table>_discovered``.
+    Writes each schema as JSON and its categories as a table, and offers each table with its metadata as the view
+    ``<table>_discovered``.
     """
+    outputs = OutputFolder.for_job(spark, "auto_schema_discovery", output_dir)
 
     def discover(name: str) -> DataFrame:
         table = read_as_stored(spark, data_dir, name)
-        inferred = materialize(infer_schema(table))
-        with_inferred_metadata(table, inferred).createOrReplaceTempView(f"`{name}_discovered`")
-        return inferred.select(F.lit(name).alias("dataset_name"), "*")
-
-    entries = union_all(concurrently(spark, *[partial(discover, name) for name in tables]))
-    outputs = OutputFolder.for_job(spark, "auto_schema_discovery", output_dir)
-    outputs.write_json("schemas", to_documents(entries))
-    return entries.withColumnRenamed("dataset_name", "table_name").drop("ordinal", "data_type")
+        inferred = infer_schema(table)
+        inferred = inferred._replace(categories=outputs.write_table(f"{name}_categories", inferred.categories))
+        metadata = describe_columns(inferred, outputs.latest(f"{name}_categories"))
+        outputs.write_record(f"{name}_schema", {"name": name, "columns": metadata})
+        attach_metadata(table, metadata).createOrReplaceTempView(f"`{name}_discovered`")
+        return inferred.with_lists().select(F.lit(name).alias("table_name"), "*").drop("ordinal", "data_type")
+
+    return union_all(concurrently(spark, *[partial(discover, name) for name in tables]))
 
 
 def annotated_table_description(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.derive import cap
-from tablewright.operators.catalog.entries import TableAnnotations
+from tablewright.operators.catalog.entries import ENTRY_KEY, TableAnnotations
 from tablewright.operators.quality import outliers, rules
 from tablewright.operators.quality.bias import rates_by_group
 from tablewright.plans.census import has_income_label
@@ -33,16 +33,21 @@ def census_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 def quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tables: tuple[str, ...] = tuple(STORED_DATASETS)
 ) -> DataFrame:
-    """Run every type, range, category and missing-value check that the catalog defines, and store the report."""
+    """Run every type, range, category and missing-value check that the catalog defines.
+
+    Stores the report, and beside it the invalid values with their row counts, one to a row.
+    """
     catalog = read_table(spark, data_dir, "column_catalog")
 
-    def check(name: str) -> DataFrame:
+    def check(name: str) -> list[DataFrame]:
         table = read_as_stored(spark, data_dir, name)
-        outcomes = rules.check_table(table, TableAnnotations.load(catalog, name, table.columns))
-        return outcomes.select(F.lit(name).alias("dataset_name"), "*")
+        annotations = TableAnnotations.load(catalog, name, table.columns)
+        parts = rules.check_table(table, annotations), rules.unlisted_values(table, annotations)
+        return [part.select(F.lit(name).alias("dataset_name"), "*") for part in parts]
 
-    report = union_all(concurrently(spark, *[partial(check, name) for name in tables]))
-    return OutputFolder.for_job(spark, "quality_report", output_dir).write_table("quality_report", report)
+    report, values = map(union_all, zip(*concurrently(spark, *[partial(check, name) for name in tables]), strict=True))
+    outputs = OutputFolder.for_job(spark, "quality_report", output_dir)
+    return rules.with_invalid_values(*outputs.write_tables(quality_report=report, invalid_values=values), ENTRY_KEY)
 
 
 def quality_row_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,18 +1,17 @@
 """Versioned metadata files that people edit by hand: saved annotations, and schemas in JSON or YAML.
 
-Bodies are parsed in Arrow batches by Python's parsers. Spark reads no YAML, and its JSON reader accepts
-trailing garbage and keeps both of two equal keys, so it cannot tell whether a whole file is sound.
+JSON is read by Spark. Spark reads no YAML, so Python rewrites that as JSON first.
 """
 
 import json
+import math
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
+from tablewright.functions.core import once
 from tablewright.operators.catalog.entries import has_known_stype
 from tablewright.operators.relational.ordering import latest_per_key
 
@@ -34,21 +33,15 @@ _TEXT_FIELDS = (
     "preprocessing_notes",
     "business_meaning",
 )
-_PARSED = f"""
-    problem string, dataset_name string, dataset_description string,
-    columns array<struct<
-        column_name string, {", ".join(f"{name} string" for name in _TEXT_FIELDS)}, valid_min double,
-        valid_max double, categories array<string>, missing_allowed boolean, examples array<string>>>"""
 
+# Every field is first read as text, so that one of an unexpected type doesn't spoil its file.
+_FIELDS = (*_TEXT_FIELDS, "valid_range", "categories", "missing_allowed", "examples")
+_COLUMNS = f"map<string, struct<{', '.join(f'{name}: string' for name in _FIELDS)}>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_DOCUMENT_DEPTH = 4
 
-def _load_json(body: str) -> Any:
-    def reject(constant: str):
-        raise ValueError(f"{constant} is not JSON")
 
-    return json.loads(body, parse_constant=reject)
-
-
-def _load_yaml(body: str) -> Any:
+def _yaml_loader() -> type:
     if yaml is None:
         raise ImportError("Reading YAML schema files needs PyYAML")
 
@@ -60,74 +53,62 @@ def _load_yaml(body: str) -> Any:
             return {self.construct_scalar(key): self.construct_object(value, deep) for key, value in node.value}
 
     TextKeyLoader.add_constructor("tag:yaml.org,2002:timestamp", TextKeyLoader.construct_scalar)
-    try:
-        return yaml.load(body, TextKeyLoader)
-    except (yaml.YAMLError, LookupError, TypeError, AttributeError) as error:
-        raise ValueError(str(error)) from error
-
-
-def _text(value: Any) -> str | None:
-    """A scalar as text. Half of a surrogate pair, which an escape can spell, becomes a question mark."""
-    if value is None or isinstance(value, dict | list):
-        return None
-    return (str(value).lower() if isinstance(value, bool) else str(value)).encode(errors="replace").decode()
-
-
-def _texts(value: Any) -> list[str | None] | None:
-    return [_text(item) for item in value] if isinstance(value, list) else None
-
-
-def _number(value: Any) -> float | None:
-    try:
-        return float(_text(value))
-    except (TypeError, ValueError):
-        return None
-
-
-def _entry(name: str, fields: dict) -> dict:
-    bounds = fields.get("valid_range")
-    low, high = bounds if isinstance(bounds, list) and len(bounds) == 2 else (None, None)
-    return {field: _text(fields.get(field)) for field in _TEXT_FIELDS} | {
-        "column_name": _text(name),
-        "valid_min": _number(low),
-        "valid_max": _number(high),
-        "categories": _texts(fields.get("categories")),
-        "missing_allowed": fields.get("missing_allowed") is not False,
-        "examples": _texts(fields.get("examples")),
-    }
-
-
-def _parse(kind: str, body: str | None) -> dict:
-    """The file's content, or the ``problem`` that makes it unreadable."""
-    try:
-        document = (_load_yaml if kind == "schema_yaml" else _load_json)(body or "")
-    except (ValueError, RecursionError) as error:
-        return {"problem": _text(f"malformed: {error}")}
-    if not isinstance(document, dict):
-        return {"problem": "the body is not a mapping"}
-    heading, columns = {}, document
-    if kind in SCHEMA_KINDS:
-        heading, columns = document.get("dataset") if kind == "schema_yaml" else document, document.get("columns")
-        if not isinstance(heading, dict) or not isinstance(heading.get("name"), str):
-            return {"problem": "the dataset has no name"}
-    if not isinstance(columns, dict) or not all(isinstance(fields, dict) for fields in columns.values()):
-        return {"problem": "the columns are not mappings"}
-    return {
-        "dataset_name": _text(heading.get("name")),
-        "dataset_description": _text(heading.get("description")),
-        "columns": [_entry(name, fields) for name, fields in columns.items()],
-    }
-
-
-def _parsed(kind: str, body: str) -> Column:
-    schema = StructType.fromDDL(_PARSED)
-    arrow_type = to_arrow_type(schema)
-
-    @F.arrow_udf(schema)
-    def parse_metadata_file(kinds: pa.Array, bodies: pa.Array) -> pa.Array:
-        return pa.array(list(map(_parse, kinds.to_pylist(), bodies.to_pylist())), arrow_type)
-
-    return parse_metadata_file(kind, body)
+    return TextKeyLoader
+
+
+def _plain(value: Any, depth: int) -> Any:
+    """The value as JSON can spell it, down to a depth, below which aliases could nest without end."""
+    if isinstance(value, dict):
+        return {key: _plain(item, depth - 1) for key, item in value.items()} if depth else None
+    if isinstance(value, list):
+        return [_plain(item, depth - 1) for item in value] if depth else None
+    if isinstance(value, float) and not math.isfinite(value):
+        return str(value)
+    return value if isinstance(value, str | int | float) else None
+
+
+def _yaml_as_json(body: Column) -> Column:
+    """The schema in the layout of its JSON kind; null if it is malformed."""
+
+    def rewrite(text: str | None, loader: type) -> str | None:
+        try:
+            document = yaml.load(text or "", loader)
+            if isinstance(document, dict):
+                heading = document["dataset"] if isinstance(document.get("dataset"), dict) else {}
+                document = heading | {"columns": document.get("columns")}
+            return json.dumps(_plain(document, _DOCUMENT_DEPTH))
+        except (yaml.YAMLError, ValueError, LookupError, TypeError, AttributeError, RecursionError):
+            return None
+
+    @F.arrow_udf("string")
+    def rewrite_yaml(bodies: pa.Array) -> pa.Array:
+        loader = _yaml_loader()
+        return pa.array([rewrite(text, loader) for text in bodies.to_pylist()], pa.string())
+
+    return rewrite_yaml(body)
+
+
+def _is_one_value(text: Column) -> Column:
+    """Spark's reader ignores what follows a value. Inside a list, before a marker that no text can hold, it can't."""
+    marker = F.md5(text)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')), "array<string>", _STRICT)
+    return F.coalesce(F.get(values, 1) == marker, F.lit(False))
+
+
+def _entry(member: Column) -> Column:
+    def listed(field: str) -> Column:
+        return F.from_json(member["value"][field], "array<string>").alias(field)
+
+    bounds = F.when(F.size(listed("valid_range")) == 2, listed("valid_range").try_cast("array<double>"))
+    return F.struct(
+        member["key"].alias("column_name"),
+        *[member["value"][field].alias(field) for field in _TEXT_FIELDS],
+        bounds[0].alias("valid_min"),
+        bounds[1].alias("valid_max"),
+        listed("categories"),
+        (~member["value"]["missing_allowed"].eqNullSafe("false")).alias("missing_allowed"),
+        listed("examples"),
+    )
 
 
 def read_files(spark: SparkSession, pattern: str, kind: str) -> DataFrame:
@@ -143,8 +124,31 @@ def read_files(spark: SparkSession, pattern: str, kind: str) -> DataFrame:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Each saved version with its content, or with the ``problem`` that makes it unreadable."""
-    versions = files.withColumn("parsed", _parsed("file_kind", "body")).drop("body")
-    return versions.select("*", "parsed.*").drop("parsed")
+    body, kind, document, members = map(F.col, ("body", "file_kind", "_document", "_members"))
+    is_yaml, is_schema = kind == "schema_yaml", kind.isin(*SCHEMA_KINDS)
+    whole = F.when(is_schema, body).otherwise(F.concat(F.lit('{"columns":'), body, F.lit("}")))
+    layout = f"name variant, description string, columns {_COLUMNS}"
+    problem = (
+        F.when(~_is_one_value(body), "malformed")
+        .when(~body.rlike(r"^\s*\{"), "the body is not a mapping")
+        .when(is_schema & ~F.schema_of_variant(document["name"]).eqNullSafe("STRING"), "the dataset has no name")
+        .when(members.isNull() | F.exists(members["value"], F.isnull), "the columns are not mappings")
+    )
+    last_of_name = F.filter(members, lambda member, at: F.array_position("_names", member["key"]) == at + 1)
+    return (
+        files.where(~is_yaml)
+        .union(files.where(is_yaml).withColumn("body", _yaml_as_json(body)))
+        .withColumn("_document", once(F.from_json(whole, layout, _STRICT)))
+        .withColumn("_members", once(F.reverse(F.map_entries(document["columns"]))))
+        .withColumn("_names", once(members["key"]))
+        .select(
+            *[name for name in files.columns if name != "body"],
+            problem.alias("problem"),
+            document["name"].try_cast("string").alias("dataset_name"),
+            document["description"].alias("dataset_description"),
+            F.transform(F.reverse(last_of_name), _entry).alias("columns"),
+        )
+    )
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:

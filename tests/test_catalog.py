@@ -83,27 +83,34 @@ def test_migration_rules_apply_in_order_and_skip_absent_columns(spark):
             migrate(table, [broken])
 
 
-def test_dictionaries_are_exported_in_column_order(spark, awkward_dir, tmp_path):
-    entries = records(jobs.data_dictionary_export(spark, awkward_dir, tmp_path))
+def exported(folder, kind):
+    return [path.read_bytes().decode() for path in folder.glob(f"{kind}/*/*/part-*")]
+
+
+def test_dictionaries_are_exported_in_column_order(spark, medium_dir, tmp_path):
+    entries = records(jobs.data_dictionary_export(spark, medium_dir, tmp_path))
     census = sorted((row for row in entries if row["dataset_name"] == "census_people"), key=lambda row: row["position"])
-    documents = {document["dataset_info"]["name"]: document for document in json_lines(tmp_path / "json")}
-    assert set(documents) == {row["dataset_name"] for row in entries}
+    documents = {each["dataset_info"]["name"]: each for each in map(json.loads, exported(tmp_path, "json"))}
+    pages = {text.partition("\n")[0].removeprefix("# Data dictionary: "): text for text in exported(tmp_path, "markdown")}
+    listed = set(read_rows(medium_dir, "dataset_catalog")["dataset_name"].to_pylist())
+    assert set(documents) == set(pages) == listed > {row["dataset_name"] for row in entries}
     columns = documents["census_people"]["columns"]
     assert [column["name"] for column in columns] == [row["column_name"] for row in census]
-    assert {"constraints", "quality", "governance"} < set(columns[0])
-    markdown = dict(OutputFolder(spark, tmp_path).read_table("markdown").collect())["census_people"]
-    assert markdown.startswith("# Data dictionary: census_people") and "**Exported**" in markdown
-    assert markdown.endswith("\n".join(row["markdown"] for row in census))
+    assert {"constraints", "quality", "governance"} < set(columns[0]) and "**Exported**" in pages["census_people"]
+    assert pages["census_people"].endswith("".join(row["markdown"] + "\n" for row in census))
 
 
-def test_dictionaries_can_be_files_of_their_own(spark, awkward_dir, tmp_path):
-    entries = jobs.data_dictionary_export(spark, awkward_dir, tmp_path, ("json", "html"), separate_files=True)
-    documents, pages = [[path.read_text() for path in tmp_path.glob(f"{kind}/*/*/part-*")] for kind in ("json", "html")]
-    names = {row["dataset_name"] for row in records(entries)}
-    assert sorted(json.loads(text)["dataset_info"]["name"] for text in documents) == sorted(names)
+def test_odd_names_and_texts_survive_in_json_and_html(spark, awkward_dir, tmp_path):
+    jobs.data_dictionary_export(spark, awkward_dir, tmp_path, ("json", "html"))
+    names, pages = read_rows(awkward_dir, "dataset_catalog")["dataset_name"].to_pylist(), exported(tmp_path, "html")
+    assert sorted(json.loads(text)["dataset_info"]["name"] for text in exported(tmp_path, "json")) == sorted(names)
     assert len(pages) == len(names) and any("100% &lt;odd&gt;" in page for page in pages)
 
 
+def test_the_standard_export_writes_the_records_that_it_returns(spark, small_dir, tmp_path):
+    assert_same_rows(jobs.catalog_standard_export(spark, small_dir, tmp_path), json_lines(tmp_path / "records"))
+
+
 def test_requirements_become_a_checked_dataset(spark, small_dir, tmp_path):
     planned = records(jobs.dataset_from_requirements(spark, small_dir, tmp_path))
     accepted = {(row["dataset_name"], row["column_name"]) for row in planned if row["status"] == "accepted"}
@@ -132,6 +139,7 @@ def parse(spark, kind, *versions):
 def test_the_newest_readable_annotation_file_wins(spark):
     # The broken bodies are made up for the test.
     broken = ['{"a": {}} extra', '{"a": {}', '{"a": null}', "{'a': {}}", '{"a": {"x": NaN}}', "[]", "", None]
+    broken += ['{"a": {}}, {}', '{"a": {}}]', '"{}"', '{"a": "{}"}', '{"b": {}, "a": [{}], "c": {}}', '{"a": 5}']
     current = """{
         "a.b": {"stype": "old"}, "a.b": {"stype": "nope", "categories": ["\\u00e9", null, "\\u00e9"]}, "A.b": {}
     }"""

@@ -11,8 +11,8 @@ from tablewright.plans.profiling import jobs as profiling
 from tablewright.plans.quality import jobs
 from tablewright.session import local_frame
 from tablewright.sources.outputs import OutputFolder
-from tests.comparison import json_lines, records
-from tests.tables import NAN, read_rows
+from tests.comparison import records
+from tests.tables import NAN, add_file, read_rows
 
 
 def test_ingesting_twice_stores_each_line_once(spark, awkward_dir, tmp_path):
@@ -55,7 +55,8 @@ def test_rules_on_odd_names_bounds_and_lists(spark):
     checked = rules.with_broken_rules(table, rules.compile_rules(table, annotations))
     expected = [["a.b:range", "it`s:category"], ["it`s:category", "it`s:not_null"], ["it`s:category"]]
     assert [row["broken_rules"] for row in records(checked)] == expected
-    empty = {row["column_name"]: row for row in records(rules.check_table(table.limit(0), annotations))}
+    parts = [check(table.limit(0), annotations) for check in (rules.check_table, rules.unlisted_values)]
+    empty = {row["column_name"]: row for row in records(rules.with_invalid_values(*parts))}
     assert empty["it`s"]["invalid_values"] == []
     assert empty["a.b"]["range_violations"] == empty["a.b"]["missing_share"] == 0
 
@@ -104,23 +105,35 @@ def test_inspection_is_saved_and_survives_an_absent_split(spark, small_dir, tmp_
     assert [(row["row_count"], row["distinct_count"], row["sample_values"]) for row in nothing] == [(0, 0, [])] * 17
 
 
-def test_discovered_metadata_is_attached_and_saved(spark, small_dir, tmp_path):
-    profiling.auto_schema_discovery(spark, small_dir, tmp_path, tables=("question_log",))
-    assert spark.table("question_log_discovered").schema["dataset_name"].metadata["semantic_type"] == "categorical"
-    (document,) = json_lines(tmp_path / "schemas")
-    assert list(document["columns"]) == read_rows(small_dir, "question_log").column_names
+def test_thousands_of_categories_can_be_recovered_from_the_attached_metadata(spark, tmp_path):
+    add_file(tmp_path, "visits", spark.range(90_000).selectExpr("id", "concat('page ', id % 8000) AS page").toArrow())
+    profiling.auto_schema_discovery(spark, str(tmp_path), tmp_path / "out", tables=("visits",))
+    metadata = spark.table("visits_discovered").schema["page"].metadata
+    values = spark.read.parquet(metadata["categories_path"]).where("column_name = 'page'").collect()
+    assert metadata["category_count"] == 8000 and {row.value for row in values} == {f"page {n}" for n in range(8000)}
+    saved = OutputFolder(spark, tmp_path / "out").read_record("visits_schema")["columns"]
+    assert list(saved) == ["id", "page"] and saved["page"] == metadata
+
+
+def test_invalid_values_are_stored_one_to_a_row(spark, small_dir, tmp_path):
+    report = records(jobs.quality_report(spark, small_dir, tmp_path, tables=("census_people",)))
+    listed = {("census_people", row["column_name"], value) for row in report for value in row["invalid_values"] or ()}
+    outputs = OutputFolder(spark, tmp_path)
+    assert listed and set(outputs.read_table("invalid_values").drop("row_count").collect()) == listed
+    assert "invalid_values" not in outputs.read_table("quality_report").columns
 
 
 def test_discovery_on_any_table(spark):
     table = spark.range(1000).selectExpr(
         "id AS `row.no`", "if(id > 996, string(id), NULL) AS late", "string(NULL) AS blank", "current_date() AS paid"
     )
-    found = {row["column_name"]: row for row in records(infer_schema(table, detect_datetimes=True, whole_words=True))}
+    inferred = infer_schema(table, detect_datetimes=True, whole_words=True)
+    found = {row["column_name"]: row for row in records(inferred.with_lists())}
     assert found["row.no"]["description"] == "Auto-detected numerical column ranging from 0 to 999"
     assert found["late"]["examples"] == found["late"]["categories"] == ["997", "998", "999"]
     assert (found["blank"]["categories"], found["blank"]["description"]) == ([], "Auto-detected categorical column")
     assert (found["paid"]["semantic_type"], found["paid"]["purpose"]) == ("datetime", "feature")
-    assert infer_schema(table.limit(0)).count() == 4
+    assert infer_schema(table.limit(0)).with_lists().count() == 4
 
 
 def test_table_descriptions_are_written_by_purpose(spark, small_dir, tmp_path):
