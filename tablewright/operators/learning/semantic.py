@@ -10,16 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, TimestampType
 from tablewright.functions.core import column, is_finite
 from tablewright.functions.dates import SECONDS_PER_DAY
 from tablewright.functions.text import WORD_CHARACTER, lowered, matches_of
-
-STYPES = (
-    "numerical",
-    "categorical",
-    "timestamp",
-    "multicategorical",
-    "sequence_numerical",
-    "text_embedded",
-    "text_tokenized",
-)
+from tablewright.operators.catalog.entries import SEMANTIC_TYPES
 
 Parts = dict[str, Column]
 
@@ -59,7 +50,7 @@ class SemanticEncoding:
 
     @classmethod
     def fit(cls, df: DataFrame, stypes: Mapping[str, str | None]) -> "SemanticEncoding":
-        if unknown := {name: stype for name, stype in stypes.items() if stype not in STYPES}:
+        if unknown := {name: stype for name, stype in stypes.items() if stype not in SEMANTIC_TYPES}:
             raise ValueError(f"Unknown semantic types: {unknown}")
         lists = [name for name in stypes if isinstance(df.schema[name].dataType, ArrayType)]
         embedded = [name for name in lists if stypes[name] == "text_embedded"]

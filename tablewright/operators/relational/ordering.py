@@ -18,6 +18,7 @@ from tablewright.operators.relational.joins import join_per_key
 from tablewright.session import cluster_width, materialize
 
 MIN_SLICE_ROWS = 2048
+USUAL_SLICE_ROWS = 4_000_000
 MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 16
 _SLICE = "_slice"
@@ -39,7 +40,8 @@ class _Cuts:
     def sampled(cls, df: DataFrame, group: Sequence[str], order: Sequence[str]) -> "_Cuts | None":
         """None for a table so small that it is a single slice."""
         row_count = df.count()
-        slices = min(row_count // MIN_SLICE_ROWS, 4 * cluster_width(df.sparkSession), MAX_SLICES)
+        wanted = max(4 * cluster_width(df.sparkSession), row_count // USUAL_SLICE_ROWS)
+        slices = min(row_count // MIN_SLICE_ROWS, wanted, MAX_SLICES)
         if slices < 2:
             return None
         # Leading with the group's hash keeps its rows together, and settles most comparisons at once.

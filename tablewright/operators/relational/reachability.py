@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.relational.joins import as_lookup
 from tablewright.session import materialize, union_all
 
 
@@ -17,16 +18,18 @@ def shortest_paths(links: DataFrame, graph: str) -> DataFrame:
 
     Only the longest paths known so far are extended. While they are few, they are extended by whole
     known paths, which doubles the reach, so a chain of n links takes log n steps. A wide frontier is
-    extended by single links, since doubling would find each pair many times over.
+    extended by single links, since doubling would find each pair many times over. A graph without a
+    frontier takes no further part.
     """
     pair = [graph, "source", "target"]
     distinct_links = links.select(*pair).where(F.col("source") != F.col("target")).distinct()
     single, link_count = _store(distinct_links.withColumn("hops", F.lit(1)), 1)
     found, reach, frontier_rows = [single], 1, link_count
     while frontier_rows:
-        known = union_all(found)
-        onward, stride = (known, reach) if frontier_rows <= 2 * link_count else (single, 1)
         frontier = found[-1].where(F.col("hops") == reach).select(graph, "source", F.col("target").alias("via"))
+        unfinished = as_lookup(frontier.select(graph).distinct())
+        known, direct = [paths.join(unfinished, graph, "left_semi") for paths in (union_all(found), single)]
+        onward, stride = (known, reach) if frontier_rows <= 2 * link_count else (direct, 1)
         longer = (
             frontier.join(onward.withColumnRenamed("source", "via").hint("merge"), [graph, "via"])
             .where(F.col("source") != F.col("target"))

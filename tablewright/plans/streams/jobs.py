@@ -24,7 +24,7 @@ from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import CENSUS_TARGET, read_table
 from tablewright.streaming.prediction_log import PredictionLog
 from tablewright.streaming.runner import catch_up, keep_current, read_stream, without_repeats
-from tablewright.streaming.sinks import AppendTable, UpsertTable
+from tablewright.streaming.sinks import AppendTable, UpsertTable, batch_name
 
 
 def stream_quality_monitor(
@@ -83,11 +83,11 @@ def stream_prediction_log(
     catalog = read_table(spark, data_dir, "column_catalog")
     index = CatalogIndex(catalog, load_stop_words(read_table(spark, data_dir, "stop_words")))
     outputs = OutputFolder.for_job(spark, "stream_prediction_log", output_dir)
-    log = PredictionLog(outputs)
+    log, staging = PredictionLog(outputs), OutputFolder(spark, f"{outputs.root}/staged_questions")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream's session has adaptive execution off. The stored rows are read by the caller's.
-        arrived = OutputFolder.for_job(spark, "question_batch").write_table("questions", batch)
+        arrived = staging.write_table(batch_name(batch_id), batch)
         log.append(translate(Wordings.of(arrived), index), batch_id)
 
     questions = without_repeats(read_stream(spark, data_dir, "question_log", files_per_batch), "question_id")

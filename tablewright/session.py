@@ -1,7 +1,6 @@
 """Session defaults and the small execution helpers that every job shares."""
 
 import math
-import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,7 +9,7 @@ from typing import Any
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -63,13 +62,16 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
+    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
+
+    A local session that names none uses a part of its own scratch space, which Spark removes when it ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tablewright-")
+        folder = f"{SparkFiles.getRootDirectory()}/shared"
     if urlparse(folder).path.rstrip("/") + "/" not in f"{context.getCheckpointDir()}/":
         context.setCheckpointDir(folder)
     return folder

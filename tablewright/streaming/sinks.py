@@ -13,6 +13,10 @@ from tablewright.operators.relational.ordering import latest_per_key
 from tablewright.sources.outputs import OutputFolder, escape_glob
 
 
+def batch_name(batch_id: int) -> str:
+    return f"batch-{batch_id:012d}"
+
+
 class AppendTable:
     """The rows of all batches, each batch laid out in folders by ``partition``, if one is given."""
 
@@ -22,7 +26,7 @@ class AppendTable:
         self.partition = partition
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(self.batches.new_version(f"batch-{batch_id:012d}"), partitionBy=self.partition)
+        rows.write.parquet(self.batches.new_version(batch_name(batch_id)), partitionBy=self.partition)
 
     def versions(self) -> dict[int, str]:
         return {int(name.removeprefix("batch-")): path for name, path in self.batches.finished("batch-*").items()}

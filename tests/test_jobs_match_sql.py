@@ -1,5 +1,6 @@
-"""Every batch job that SQL can state returns what that SQL does, by a plan that can scale."""
+"""Every batch job that SQL can state returns what that SQL does, by plans that can scale."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,15 +9,35 @@ from tablewright.plans import all_jobs, equivalent_sql
 from tests.comparison import assert_same_rows, run_sql
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(name) and not name.startswith("stream_")}
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, awkward_dir):
-    """The selected jobs' rows and plans. On tables this small a job keeps one core busy, so several run at once."""
+def plans(spark):
+    """By job: the plan of every frame that it checkpoints, writes or returns."""
+    found, frame = defaultdict(list), type(spark.range(0))
+
+    def recording(action):
+        def record(df):
+            found[spark.sparkContext.getLocalProperty("job")].append(df._jdf.queryExecution().executedPlan().toString())
+            return action(df)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+        patch.setattr(frame, "toArrow", recording(frame.toArrow))
+        patch.setattr(frame, "write", property(recording(frame.write.fget)))
+        yield found
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, awkward_dir, plans):
+    """The selected jobs' rows. On tables this small a job keeps one core busy, so several run at once."""
 
     def run(name):
-        result = STATED_JOBS[name](spark, awkward_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        spark.sparkContext.setLocalProperty("job", name)
+        return STATED_JOBS[name](spark, awkward_dir).toArrow()
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
@@ -25,7 +46,6 @@ def runs(request, spark, awkward_dir):
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql(runs, awkward_dir, name):
-    rows, plan = runs[name].result()
-    assert_same_rows(rows, run_sql(equivalent_sql(name), awkward_dir))
-    assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
+def test_job_matches_its_sql(runs, plans, awkward_dir, name):
+    assert_same_rows(runs[name].result(), run_sql(equivalent_sql(name), awkward_dir))
+    assert plans[name] and not [step for step in UNSCALABLE_STEPS for plan in plans[name] if step in plan]

@@ -50,6 +50,7 @@ def test_the_prediction_log_resumes_and_reads_by_date(spark, awkward_dir, tmp_pa
     first, last = date(2023, 12, 10), date(2024, 2, 20)
     assert_same_rows(log.read_days(first, last), [row for row in expected if first <= row["log_date"] <= last])
     assert log.read_days(date(1990, 1, 1), date(1990, 1, 1)).count() == 0
+    assert len(list(tmp_path.glob("out/staged_questions/batch-*"))) == len(log.table.versions())
 
 
 def test_scoring_resumes_with_the_same_model(spark, medium_dir, tmp_path):
