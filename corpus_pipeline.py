@@ -21,7 +21,7 @@ from tablewright.sources.tables import read_as_stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the languages learned from ``lang``."""
+    """Drop texts that are null, have no letter, or are not recognised as languages learned from ``lang``."""
     return keep_identified(docs, LanguageIdentifier.fit(docs))
 
 

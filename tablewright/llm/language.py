@@ -5,6 +5,7 @@ greatest response, and a softmax layer turns those into language probabilities.
 mean over all its windows, weighted by their letters.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -105,19 +106,33 @@ class LanguageIdentifier:
         pooled = np.maximum(peaks + self.weights["bias"], 0, dtype=float)
         return softmax(pooled @ self.weights["output"] + self.weights["intercept"])
 
-    def identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's likeliest language and its probability."""
-        if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+    def _means(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Over each text's windows: the mean probability of each language, and of each window's likeliest one."""
         block = TextBlock.lower_cased(texts)
         windows, votes = Windows.over(block.offsets, WINDOW_BYTES, stride=_PLACES), []
         for at in range(0, len(windows.starts), _SLAB_WINDOWS):
             slab = windows.read(block.data, slice(at, at + _SLAB_WINDOWS), WINDOW_BYTES, _PADDING)
             letters = ((slab - np.uint8(ord("a")) < 26) | (slab >= 0x80)).sum(axis=0, dtype=np.int16)
-            votes.append(self.window_probabilities(slab) * (letters[:, None] + 1e-9))
-        totals, known = run_sums(np.concatenate(votes), windows.offsets), _has_letter(texts)
-        best = np.array(self.languages)[totals.argmax(axis=1)]
-        return np.where(known, best, UNDETERMINED), known * (totals.max(axis=1) / totals.sum(axis=1)).round(9)
+            chances = self.window_probabilities(slab)
+            votes.append(np.column_stack([chances, chances.max(axis=1)]) * (letters[:, None] + 1e-9))
+        totals = run_sums(np.concatenate(votes), windows.offsets)
+        means = (totals / totals[:, :-1].sum(axis=1, keepdims=True)).round(9)
+        return means[:, :-1], means[:, -1]
+
+    def identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's likeliest language and its probability."""
+        if not self.languages:
+            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+        (chances, _), known = self._means(texts), _has_letter(texts)
+        best = np.array(self.languages)[chances.argmax(axis=1)]
+        return np.where(known, best, UNDETERMINED), known * chances.max(axis=1)
+
+    def accepts(self, texts: pa.Array, wanted: Sequence[str] | None, least_certainty: float) -> np.ndarray:
+        if not self.languages:
+            return _has_letter(texts)
+        chances, certainty = self._means(texts)
+        is_wanted = np.isin(self.languages, self.languages if wanted is None else wanted)
+        return _has_letter(texts) & is_wanted[chances.argmax(axis=1)] & (certainty >= least_certainty)
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
@@ -133,15 +148,20 @@ def with_language(docs: DataFrame, model: LanguageIdentifier, text: str = "text"
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageIdentifier, text: str = "text", least_score: float = 0.5
+    docs: DataFrame,
+    model: LanguageIdentifier,
+    text: str = "text",
+    wanted: Sequence[str] | None = None,
+    least_certainty: float = 0.5,
 ) -> DataFrame:
-    """The rows, unchanged, whose text has a letter and a language of at least this probability.
+    """The rows, unchanged, whose text has a letter and is mainly in a ``wanted`` language, by default any learned one.
 
+    The model must be that certain of the text's windows on average. They need not agree, so a bilingual text stays.
     A model that saw no labels has no ground to reject a language, and drops only the texts without a letter.
     """
 
-    def accepts(texts: pa.Array) -> list[np.ndarray]:
-        return [_has_letter(texts) & (model.identify(texts)[1] >= (least_score if model.languages else 0))]
+    def judge(texts: pa.Array) -> list[np.ndarray]:
+        return [model.accepts(texts, wanted, least_certainty)]
 
     accepted = free_name(docs, "_accepted")
-    return with_kernel_columns(docs, text_of(text), accepts, f"{accepted} boolean").where(accepted).drop(accepted)
+    return with_kernel_columns(docs, text_of(text), judge, f"{accepted} boolean").where(accepted).drop(accepted)

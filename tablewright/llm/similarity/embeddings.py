@@ -10,6 +10,7 @@ wanted for pairs right at the threshold. Closer pairs are found more surely.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -158,3 +159,22 @@ def with_vector_components(
         return {"n_links": F.coalesce(own["n_links"], F.lit(0)), "component_id": component}
 
     return with_content_facts(df, content, link_contents(rows, codes, block_members), derive)
+
+
+def measure_recall(linked: DataFrame, threshold: float, vector: str = "embedding", queries: int = 2048) -> float | None:
+    """The share of their true links that at most ``queries`` rows of ``with_vector_components`` got; None without any.
+
+    The queries are drawn by a hash of their vectors, and compared with all rows by brute force, block by block.
+    """
+    rows = linked.select(usable(column(vector)).alias("vector"), "n_links").dropna()
+    asked = rows.orderBy(F.xxhash64("vector")).limit(queries).toArrow()
+    probes = asked["vector"].combine_chunks()
+
+    def count_close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch[0][at : at + _SLAB_PAIRS] for batch in batches for at in range(0, len(batch), _SLAB_PAIRS)):
+            own, others = np.split(_unit_rows(pa.concat_arrays([probes, block.cast(probes.type)])), [len(probes)])
+            comparable = probes.value_lengths().to_numpy()[:, None] == block.value_lengths().to_numpy()
+            yield pa.record_batch({"close": [np.count_nonzero(comparable & (own @ others.T >= threshold))]})
+
+    (close,) = rows.select("vector").mapInArrow(count_close, "close long").agg(F.zeroifnull(F.sum("close"))).first()
+    return sum(asked["n_links"].to_pylist()) / (close - len(asked)) if close > len(asked) else None

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tablewright.llm.support.arrays import HashTable, mix, offsets_of, ranges
+from tablewright.llm.support.arrays import HashTable, mix, ranges
 from tablewright.llm.support.texts import TextBlock
 from tablewright.llm.tokens.pretokens import character_classes
 

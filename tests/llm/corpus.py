@@ -1,14 +1,13 @@
 """Small corpora for the tests. All texts are made up: nonsense words, and no real personal data."""
 
 import random
-from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-import tablewright.llm
+from tablewright.llm import equivalent_sql
 from tablewright.session import local_frame
+from tests.comparison import run_sql
 
 # Names that the operators use for working columns and results.
 CLASHING = ("row", "key", "tie", "id", "fingerprint", "_fingerprint", "_facts", "_class", "_clean", "_ids", "count")
@@ -44,7 +43,4 @@ def by_id(result: DataFrame, name: str, key: str = "doc_id") -> list:
 
 def stated_result(name: str, data_dir: str) -> pa.Table:
     """The result of the DuckDB query of this name that lies beside the corpus jobs."""
-    with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-        return connection.sql(tablewright.llm.equivalent_sql(name)).to_arrow_table()
+    return run_sql(equivalent_sql(name), data_dir)

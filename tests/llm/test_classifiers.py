@@ -39,8 +39,8 @@ def identifier(spark):
 @pytest.fixture(scope="module")
 def toxicity():
     # "Grumble" and its forms are made-up insults.
-    endings = ("", "s", "r", "d", "head", "face")
-    texts = [prose(seed, 30) + ["grumble" + endings[seed % 5]] * (seed % 3 == 0) + prose(-seed, 9) for seed in range(120)]
+    insults = ["grumble" + ending for ending in ("", "s", "r", "d", "head")]
+    texts = [prose(seed, 30) + [insults[seed % 5]] * (seed % 3 == 0) + prose(-seed, 9) for seed in range(120)]
     return ToxicityModel.train(pa.array(map(" ".join, texts)), (np.arange(120) % 3 == 0).astype(int), steps=50)
 
 
@@ -62,6 +62,12 @@ def test_the_whole_text_decides_its_language(identifier):
     assert names.tolist() == ["south", "east", "und"] and 0.8 < scores[0] < 0.95 < scores[1] and scores[2] == 0
 
 
+def test_mixed_texts_are_accepted_and_unknown_or_unwanted_ones_are_not(identifier):
+    texts = pa.array([" ".join(speech(name, 70, 200) for name in SYLLABLES), speech("north", 70, 20), "qqq" * 99, "7"])
+    assert identifier.accepts(texts, None, 0.9).tolist() == [True, True, False, False]
+    assert identifier.accepts(texts, ["north"], 0.9).tolist() == [False, True, False, False]
+
+
 def test_languages_of_odd_rows_with_and_without_labels(spark, identifier):
     docs = odd_frame(spark, speech("south", 50, 40_000)).selectExpr("*", "'old' AS score", "string(NULL) AS lang")
     assert odd_results(with_language(docs, identifier), "lang_pred") == ["south"] * 3 + ["und"] * 3 + ["south"]
@@ -91,7 +97,8 @@ def test_the_recurrent_network_has_the_right_gradients():
 
 def test_a_toxic_word_counts_anywhere_and_in_an_unseen_form(toxicity):
     words = prose(999, 5000)
-    texts = [words, *[[*words[:at], "Grumbles!", *words[at:]] for at in (0, 2500, 5000)], ["grumbleton"] * 2 + words[:9]]
+    texts = [words, *[[*words[:at], "Grumbles!", *words[at:]] for at in (0, 2500, 5000)]]
+    texts.append(["grumbleton"] * 2 + words[:9])
     assert (toxicity.score(pa.array(map(" ".join, texts))) >= 0.5).tolist() == [False, True, True, True, True]
 
 

@@ -16,7 +16,7 @@ ITEMS = "item_id long, text string"
 def brute_force_overlap(words: list[str], item: list[str]) -> tuple[int, int] | None:
     spans, needed = [], min(MATCHES, len(item))
     for shift in range(-len(item), len(words)):
-        equal = [shift + at for at, word in enumerate(item) if 0 <= shift + at < len(words) and words[shift + at] == word]
+        equal = [at for at, word in enumerate(item, shift) if 0 <= at < len(words) and words[at] == word]
         spans += [(first, last + 1) for first, last in zip(equal, equal[needed - 1 :]) if last - first < WINDOW]
     return (min(spans)[0], max(end for _, end in spans)) if spans and len(item) >= SHORTEST_ITEM else None
 

@@ -34,7 +34,12 @@ def plain_rule_spans(text: str) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([ -]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and passes_luhn(found)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, test) in rules.items() for m in re.finditer(pattern, text) if test(m[0])]
+    return [
+        (kind, *found.span())
+        for kind, (pattern, passes) in rules.items()
+        for found in re.finditer(pattern, text)
+        if passes(found[0])
+    ]
 
 
 @pytest.fixture(scope="module")

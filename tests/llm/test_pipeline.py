@@ -1,19 +1,16 @@
 """The pipeline from end to end, and every job on empty tables."""
 
-import inspect
-
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from tablewright.llm import jobs
+from tablewright.plans import jobs_in
 from tablewright.sources.outputs import OutputFolder
 from tests.llm.corpus import CLASHING, prose
 from tests.llm.test_tokens import library_ids
 from tests.tables import add_file
 
-JOBS = [job for name, job in vars(jobs).items() if inspect.getmodule(job) is jobs and not name.startswith("_")]
-
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     def text(seed: int, words: int = 100) -> str:
@@ -22,8 +19,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     # The address is made up for the test.
     texts = {key: text(key) for key in range(10)} | {10: None, 11: "", 12: "12 34 !!", 13: text(3), 14: text(4, 97)}
     texts |= {15: f"{text(15)} {text(99, 20)}", 16: f"{text(16)} jo@example.com", 17: text(17, 12_000), None: text(18)}
-    rows = [{"doc_id": key, "text": value, "lang": "xx", "source": None, "n_chars": 0} for key, value in texts.items()]
-    documents = pa.Table.from_pylist([row | dict.fromkeys(CLASHING, "mine") | {"source": "s"} for row in rows + rows[:2]])
+    rows = [{"doc_id": key, "text": value, "lang": "xx", "source": "s", "n_chars": 0} for key, value in texts.items()]
+    documents = pa.Table.from_pylist([row | dict.fromkeys(CLASHING, "mine") for row in rows + rows[:2]])
     add_file(tmp_path, "documents", documents)
     add_file(tmp_path, "benchmark", pa.table({"item_id": [1], "text": [text(99, 20)]}))
 
@@ -38,7 +35,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert all(row.round_trips for row in result)
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*jobs_in(jobs).values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, empty_corpus_dir, job):
     result = job(spark, empty_corpus_dir)
     assert result.collect() == [] and len(result.columns) >= 3

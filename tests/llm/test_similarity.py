@@ -9,7 +9,7 @@ import pytest
 
 from tablewright.llm import jobs
 from tablewright.llm.similarity.components import connected_components
-from tablewright.llm.similarity.embeddings import BinaryCodes, learn_rotation, with_vector_components
+from tablewright.llm.similarity.embeddings import BinaryCodes, learn_rotation, measure_recall, with_vector_components
 from tablewright.llm.similarity.jaccard import (
     ShingleSimilarity,
     drop_near_duplicates,
@@ -86,7 +86,8 @@ def test_odd_rows_are_classed_and_one_of_each_class_stays(spark):
     docs = odd_frame(spark, " ".join(prose(1, 50))).selectExpr("*", "'old' AS class_id")
     both = with_similarity_classes(docs).selectExpr("*", "array(class_id, n_links) AS pair")
     assert odd_results(both, "pair") == [[1, 3]] * 3 + [[2, 1], [2, 1], [4, 0], [1, 3]]
-    assert sorted(drop_near_duplicates(docs).collect()) == sorted(docs.where("doc_id IN (1, 2, 4)").distinct().collect())
+    leaders = docs.where("doc_id IN (1, 2, 4)").distinct()
+    assert sorted(drop_near_duplicates(docs).collect()) == sorted(leaders.collect())
 
 
 def test_the_text_job_matches_its_sql(spark, medium_dir):
@@ -114,7 +115,8 @@ def test_recall_against_brute_force_for_pairs_around_the_threshold(spark, offset
 
     rows = local_frame(spark, enumerate(vectors.tolist()), VECTORS).coalesce(2)
     found = with_vector_components(rows, BinaryCodes.fit(rows, sample_rows=600), block_members=40)
-    found = found.drop("embedding").toPandas().sort_values("vec_id")
+    recall, found = measure_recall(found, 0.9), found.drop("embedding").toPandas().sort_values("vec_id")
+    assert recall == found.n_links.sum() / links.sum()
     assert (found.n_links <= links).all() and found.n_links[:1400].sum() >= 0.97 * links[:1400].sum() > 800
     assert (found.n_links[1400:] == 99).all() and (found.component_id == components).mean() > 0.98
 

@@ -41,12 +41,13 @@ def test_windows_cover_each_run_to_its_end():
 def test_kernels_get_valid_text_and_replace_columns_of_their_names(spark):
     # The broken UTF-8 is made up for the test.
     rows = spark.sql("SELECT string(X'61FF') AS `the.text`, 1 AS Echo")
-    (row,) = with_kernel_columns(rows, text_of("the.text"), lambda texts: [texts], "echo string").drop("the.text").collect()
-    assert row.asDict() == {"echo": "a�"}
+    echoed = with_kernel_columns(rows, text_of("the.text"), lambda texts: [texts], "echo string")
+    assert echoed.drop("the.text").first().asDict() == {"echo": "a�"}
 
 
 def test_the_sample_is_bounded_balanced_and_free_of_layout(spark):
-    rows = spark.range(3000).selectExpr("repeat(if(id % 3 = 0, 7, id), 9) AS text", "nullif(least(id div 10, 2), 1) AS y")
+    columns = "repeat(if(id % 3 = 0, 7, id), 9) AS text", "nullif(least(id div 10, 2), 1) AS y"
+    rows = spark.range(3000).selectExpr(*columns)
     texts, labels = balanced_excerpts(rows, F.col("text"), F.col("y"), rows=200, chars=12)
     assert Counter(labels)[0] == 6 and 40 < Counter(labels)[2] <= 100 and max(map(len, texts.to_pylist())) == 12
     assert balanced_excerpts(rows.repartition(3), F.col("text"), F.col("y"), rows=200, chars=12) == (texts, labels)
