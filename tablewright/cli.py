@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import NoneType
 from typing import get_args, get_origin
@@ -32,8 +32,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(option, type=_PARSERS[kinds[0]], nargs=count, **common)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="tablewright", description="Run one job and show its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():

@@ -21,13 +21,13 @@ def meaning_words() -> Column:
     return F.array_distinct(longer)
 
 
-def _entry_words(catalog: DataFrame) -> DataFrame:
+def entry_words(catalog: DataFrame) -> DataFrame:
     return catalog.select(*ENTRY_KEY, F.explode(meaning_words()).alias("word"))
 
 
 def meanings_by_word(catalog: DataFrame) -> DataFrame:
     """Each longer ``word`` of a dataset's meanings, with every entry whose meaning contains it anywhere."""
-    needles = _entry_words(catalog).select("dataset_name", F.col("word").alias("needle")).distinct()
+    needles = entry_words(catalog).select("dataset_name", F.col("word").alias("needle")).distinct()
     meanings = catalog.select(*ENTRY_KEY, lowered("business_meaning").alias("text")).where(F.col("text") != "")
     found = substring_join(meanings, needle_index(needles), "dataset_name", "column_name")
     return found.withColumnRenamed("needle", "word")
@@ -37,7 +37,7 @@ def related_by_meaning(catalog: DataFrame) -> DataFrame:
     """Each entry with the others of its dataset whose meaning contains a longer word of its own."""
     holders = as_lookup(meanings_by_word(catalog).withColumnRenamed("column_name", "related_column"))
     return (
-        _entry_words(clustered(catalog, *ENTRY_KEY))
+        entry_words(clustered(catalog, *ENTRY_KEY))
         .join(holders, ["dataset_name", "word"])
         .where(F.col("column_name") != F.col("related_column"))
         .groupBy(*ENTRY_KEY, "related_column")

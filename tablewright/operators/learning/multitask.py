@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tablewright.functions.core import column, literal, once
 from tablewright.operators.learning.features import PACKED, FeatureSpace, sparse_product, split_packed
 from tablewright.operators.learning.kernels import map_rows, sum_over_rows
-from tablewright.operators.learning.models import LinearModel
+from tablewright.operators.learning.models import LinearModel, TaskModel, Trainer, encode_examples, fit_model
 from tablewright.operators.learning.targets import UNSEEN_CLASS_SCORE, Target
-from tablewright.session import concurrently, local_frame, materialize, spread
+from tablewright.session import concurrently, local_frame, materialize, spread, union_all
 
 logger = logging.getLogger(__name__)
 
@@ -285,8 +285,30 @@ class MultiTaskModel:
         scored = self.space.with_packed(df).withColumn("_outputs", outputs)
         return scored.select(key, F.inline(F.array(*cells).cast(shape)))
 
-    def class_name(self, code: Column) -> Column:
-        """On the rows of ``predict``: the class that a code stands for in the row's task; null for regression."""
-        targets = [head.target for head in self.heads if head.target.task_type != "regression"]
-        classes = literal({target.name: target.classes for target in targets}, "map<string,array<string>>")
-        return F.get(classes[F.col("task_name")], code.try_cast("int"))
+
+@dataclass(frozen=True)
+class SeparateModels:
+    """A model of any family for each task, fitted side by side on one stored encoding."""
+
+    models: list[TaskModel]
+
+    @classmethod
+    def fit(cls, df: DataFrame, space: FeatureSpace, targets: Sequence[Target], trainer: Trainer) -> "SeparateModels":
+        keep = dict.fromkeys([*space.columns, *[target.task.source for target in targets]])
+        examples = encode_examples(df.where(F.col("subset") == "train"), space, list(keep))
+        return cls(concurrently(df.sparkSession, *[partial(fit_model, examples, space, t, trainer) for t in targets]))
+
+    def predict(self, df: DataFrame, key: str) -> DataFrame:
+        """The rows of ``MultiTaskModel.predict``, for a frame with all label columns."""
+        return union_all(
+            model.with_truth(model.predict(df)).select(
+                key, F.lit(model.target.name).alias("task_name"), "task_type", "outputs", "y_true"
+            )
+            for model in self.models
+        )
+
+
+def class_name(targets: Sequence[Target], code: Column) -> Column:
+    """On the rows of ``predict``: the class that a code stands for in the row's task; null for regression."""
+    classes = {target.name: target.classes for target in targets if target.task_type != "regression"}
+    return F.get(literal(classes, "map<string,array<string>>")[F.col("task_name")], code.try_cast("int"))

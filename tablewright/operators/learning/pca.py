@@ -6,6 +6,7 @@ of that table with a few vectors, by the same method at every width.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,7 +77,8 @@ class PrincipalComponents:
     @classmethod
     def fit(cls, df: DataFrame, space: FeatureSpace, count: int = MAX_COMPONENTS) -> "PrincipalComponents":
         """The components of greatest variance, each signed so that its strongest loading is positive."""
-        correlations, names = concurrently(df.sparkSession, lambda: Correlations.measure(df, space), lambda: space.names)
+        measure = partial(Correlations.measure, df, space)
+        correlations, names = concurrently(df.sparkSession, measure, lambda: space.names)
         variances, vectors = leading_eigenvectors(correlations.times, space.width, count)
         signs = [np.sign(vector[_strongest_first(vector, names)[0]]) for vector in vectors.T]
         return cls(space, np.where(variances < _NEGLIGIBLE, 0.0, variances), vectors * signs)

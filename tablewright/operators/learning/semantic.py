@@ -80,6 +80,7 @@ class SemanticEncoding:
         """
         numeric, categorical = {}, {}
         for name in self.stypes:
-            for features, parts in zip((numeric, categorical), self._parts(name, df.schema[name].dataType), strict=True):
-                features.update({f"{name}:{part}": value for part, value in parts.items()})
+            numbers, categories = self._parts(name, df.schema[name].dataType)
+            numeric |= {f"{name}:{part}": value for part, value in numbers.items()}
+            categorical |= {f"{name}:{part}": value for part, value in categories.items()}
         return df.withColumns(numeric | categorical), list(numeric), list(categorical)

@@ -6,7 +6,7 @@ matches. Questions with the same wording are matched once.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from tablewright.functions.core import once, strings
 from tablewright.functions.text import contains_any, fenced, lowered, words
 from tablewright.operators.catalog.entries import ENTRY_KEY, in_order
-from tablewright.operators.catalog.relationships import meaning_words, meanings_by_word
+from tablewright.operators.catalog.relationships import entry_words, meanings_by_word
 from tablewright.operators.questions import phrases
 from tablewright.operators.questions.terms import term_counts, term_weights
-from tablewright.operators.relational.joins import as_lookup, join_per_key
-from tablewright.operators.relational.substrings import needle_index, substring_join
+from tablewright.operators.relational.joins import as_lookup, join_per_key, measured_for_join
+from tablewright.operators.relational.substrings import needle_index, substring_join, with_anchors
 from tablewright.session import clustered, concurrently, materialize, union_all
+from tablewright.sources.outputs import OutputFolder
 
 MIN_SIMILARITY = 0.1
 RELATED_SCORE = 0.5
@@ -92,6 +93,9 @@ class CatalogIndex:
 
     By default a question mentions a column if it contains any word of its description, even "in" within
     "income". With ``whole_words``, only whole words count, and stop words don't.
+
+    With a ``folder``, the indexes are kept there and later runs read them instead of building them. It must be
+    one for just this catalog and these settings.
     """
 
     catalog: DataFrame
@@ -99,6 +103,14 @@ class CatalogIndex:
     intent_rules: Sequence[IntentRule] = INTENT_RULES
     metric_keywords: Sequence[str] = phrases.METRIC_KEYWORDS
     whole_words: bool = False
+    folder: OutputFolder | None = None
+
+    def _kept(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if self.folder is None:
+            return as_lookup(build())
+        if not self.folder.finished(name):
+            self.folder.write_table(name, build())
+        return measured_for_join(self.folder.read_table(name))
 
     def _needles(self, texts: Column) -> Column:
         if not self.whole_words:
@@ -119,7 +131,7 @@ class CatalogIndex:
             "is_metric": self._needles(phrases.phrases_in(F.col("prose"), self.metric_keywords)),
             "is_dimension": F.when(is_categorical, self._needles(F.concat(names, categories))).otherwise(strings()),
         }
-        return needle_index(
+        flagged = (
             clustered(self.catalog, *ENTRY_KEY)
             .withColumn("prose", once(prose))
             .withColumns(needles)
@@ -127,11 +139,12 @@ class CatalogIndex:
             .withColumns({kind: F.array_contains(kind, F.col("needle")).eqNullSafe(True) for kind in needles})
             .select("dataset_name", "needle", *_ENTRY, *needles)
         )
+        return self._kept("mentions", lambda: with_anchors(flagged))
 
     @cached_property
     def terms(self) -> DataFrame:
         """Each entry's TF-IDF weights."""
-        return as_lookup(term_weights(self.catalog, self.stop_words).drop("term_count"))
+        return self._kept("terms", lambda: term_weights(self.catalog, self.stop_words).drop("term_count"))
 
     @cached_property
     def rules(self) -> DataFrame:
@@ -141,17 +154,19 @@ class CatalogIndex:
             by_intent[rule.intent].append(F.when(rule.applies(), rule.score))
         scores = [F.struct(F.lit(intent), F.coalesce(*own)) for intent, own in by_intent.items()]
         wanted = F.inline(F.array(*scores).cast("array<struct<intent:string,rule_score:double>>"))
-        return as_lookup(self.catalog.select("dataset_name", *_ENTRY, wanted).where(F.isnotnull("rule_score")))
+        scored = self.catalog.select("dataset_name", *_ENTRY, wanted)
+        return self._kept("rules", lambda: scored.where(F.isnotnull("rule_score")))
 
     @cached_property
     def own_words(self) -> DataFrame:
         """The longer words of each entry's business meaning."""
-        return as_lookup(self.catalog.select(*ENTRY_KEY, F.explode(meaning_words()).alias("word")))
+        return self._kept("own_words", lambda: entry_words(self.catalog))
 
     @cached_property
     def meanings(self) -> DataFrame:
         """The entries whose business meaning contains each longer word of their dataset's meanings."""
-        return as_lookup(meanings_by_word(self.catalog).join(self.catalog.select("dataset_name", *_ENTRY), ENTRY_KEY))
+        entries = self.catalog.select("dataset_name", *_ENTRY)
+        return self._kept("meanings", lambda: meanings_by_word(self.catalog).join(entries, ENTRY_KEY))
 
 
 def explicit_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:

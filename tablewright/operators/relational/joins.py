@@ -25,13 +25,16 @@ def row_bytes(df: DataFrame) -> Column:
     return sum(lengths, F.lit(8 * (len(df.columns) + 1)).cast("long"))
 
 
+def measured_for_join(stored: DataFrame) -> DataFrame:
+    return sized_for_join(stored, stored.agg(F.sum(row_bytes(stored))).first()[0] or 0)
+
+
 def as_lookup(df: DataFrame) -> DataFrame:
     """Materialize the right side of later joins, and choose their strategy by its measured size.
 
     Spark's own estimate ignores ``explode``, so it can take an index of any size for a small table.
     """
-    stored = materialize(df)
-    return sized_for_join(stored, stored.agg(F.sum(row_bytes(df))).first()[0] or 0)
+    return measured_for_join(materialize(df))
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -26,16 +26,20 @@ def _possible_anchors(word: Column) -> Column:
     return F.when(word == "", F.array(word)).otherwise(F.array_distinct(pieces))
 
 
-def needle_index(needles: DataFrame) -> DataFrame:
-    """Store rows with a column ``needle`` for ``substring_join``. Null and empty needles match nothing."""
+def with_anchors(needles: DataFrame) -> DataFrame:
+    """Prepare rows with a column ``needle`` for ``substring_join``. Null and empty needles match nothing."""
     by_length = F.transform(words("needle"), lambda word: F.struct(F.length(word), word.alias("word")))
-    return as_lookup(
+    return (
         needles.where(F.col("needle") != "")
         .withColumn("_anchor", F.array_max(by_length)["word"])
         .withColumn("_anchor", F.xxhash64(_anchor(F.col("_anchor"))))
     )
 
 
+def needle_index(needles: DataFrame) -> DataFrame:
+    return as_lookup(with_anchors(needles))
+
+
 def substring_join(texts: DataFrame, index: DataFrame, group: str, text_id: str) -> DataFrame:
     """One row for each text and needle of its group that it contains: ``text_id`` and the needle's columns.
 

@@ -11,15 +11,15 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every job by name, area by area."""
-    modules = [import_module(f"{__name__}.{area.name}.jobs") for area in pkgutil.iter_modules(__path__) if area.ispkg]
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that these modules define, by name."""
     return {
         name: member
         for module in modules
@@ -28,6 +28,12 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def all_jobs() -> dict[str, Job]:
+    """Every job by name, area by area."""
+    areas = [area.name for area in pkgutil.iter_modules(__path__) if area.ispkg]
+    return jobs_in(*[import_module(f"{__name__}.{area}.jobs") for area in areas])
+
+
 def equivalent_sql(name: str) -> str | None:
     """The DuckDB query of this name, with each ``{{other}}`` replaced by that query; None if there is none."""
     path = next(Path(__file__).parent.glob(f"*/{name}.sql"), None)

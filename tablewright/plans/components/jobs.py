@@ -1,4 +1,4 @@
-"""Principal components of the census's standardised numbers and indicators, fitted on all people."""
+"""Correlations, and principal components of the census's standardised numbers and indicators, fitted on all people."""
 
 from collections.abc import Mapping
 from types import MappingProxyType
@@ -6,15 +6,24 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.core import ratio, stacked
+from tablewright.functions.core import column, ratio, stacked
+from tablewright.operators.catalog.entries import TableAnnotations
 from tablewright.operators.learning.clustering import with_clusters
 from tablewright.operators.learning.correlations import Correlations
-from tablewright.operators.learning.pca import MAX_COMPONENTS, PrincipalComponents, anomaly_thresholds, components_needed
+from tablewright.operators.learning.features import FeatureSpace
+from tablewright.operators.learning.pca import (
+    MAX_COMPONENTS,
+    PrincipalComponents,
+    anomaly_thresholds,
+    components_needed,
+)
+from tablewright.operators.learning.semantic import SemanticEncoding
 from tablewright.operators.learning.separability import TOLERANCE, silhouettes
 from tablewright.operators.learning.targets import fit_targets
 from tablewright.plans import census
 from tablewright.session import concurrently, local_frame, materialize, spread
 from tablewright.sources.outputs import OutputFolder
+from tablewright.sources.tables import read_as_stored, read_table
 
 LEADING = 10
 VARIANCE_PERCENTAGES = (80, 90, 95, 99)
@@ -54,6 +63,20 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Correlations.measure(people, census.fit_space(people)).pairs()
 
 
+def catalog_feature_correlations(spark: SparkSession, data_dir: str, table: str = "customer_transactions") -> DataFrame:
+    """Covariance and correlation between all features and targets that the catalog lists for any table.
+
+    Columns of every semantic type take part, by the parts that models see of them. Copies of a row count once.
+    """
+    rows = read_as_stored(spark, data_dir, table)
+    annotations = TableAnnotations.load(read_table(spark, data_dir, "column_catalog"), table, rows.columns)
+    used = [*annotations.columns(purpose="feature"), *annotations.columns(purpose="target")]
+    stypes = {name: stype for name in used if (stype := annotations.entries[name]["stype"])}
+    distinct = materialize(rows.distinct().select(*map(column, stypes)))
+    expanded, numeric, categorical = SemanticEncoding.fit(distinct, stypes).expand(distinct)
+    return Correlations.measure(expanded, FeatureSpace.fit(expanded, numeric, categorical)).pairs()
+
+
 def pca_explained_variance(spark: SparkSession, data_dir: str, components: int = MAX_COMPONENTS) -> DataFrame:
     """The variance that each principal component explains, singly and cumulatively."""
     return _fit(census.read_people(spark, data_dir), components).explained_variance(spark)

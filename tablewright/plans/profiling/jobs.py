@@ -11,7 +11,7 @@ from tablewright.operators.catalog.entries import TableAnnotations, attach_metad
 from tablewright.operators.catalog.relationships import key_containment
 from tablewright.operators.quality import profiles
 from tablewright.operators.quality.discovery import describe_columns, infer_schema
-from tablewright.session import concurrently, materialize, union_all
+from tablewright.session import concurrently, union_all
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import CENSUS_NUMERIC, STORED_DATASETS, read_as_stored, read_table
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tablewright.functions.core import strings
 from tablewright.functions.text import lowered
 from tablewright.operators.catalog.entries import ENTRY_KEY
-from tablewright.operators.questions import answers, matching, phrases, terms, translation
+from tablewright.operators.questions import answers, matching, partners, phrases, terms, translation
 from tablewright.operators.questions.matching import CatalogIndex, Wordings
 from tablewright.operators.questions.statements import check_statements
 from tablewright.session import concurrently, materialize, union_all
 from tablewright.sources.outputs import OutputFolder
-from tablewright.sources.tables import STORED_DATASETS, read_as_stored, read_table
+from tablewright.sources.tables import STORED_DATASETS, fingerprint, read_as_stored, read_table
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +36,17 @@ def _wordings(spark: SparkSession, data_dir: str) -> Wordings:
     return Wordings.of(_questions(spark, data_dir))
 
 
-def _index(spark: SparkSession, data_dir: str) -> CatalogIndex:
-    return CatalogIndex(_catalog(spark, data_dir), _stop_words(spark, data_dir))
+def _index(spark: SparkSession, data_dir: str, index_dir: str | None = None, whole_words: bool = False) -> CatalogIndex:
+    """Indexes kept in ``index_dir`` serve later runs for as long as the catalog's and stop words' files stay."""
+    folder = None
+    if index_dir:
+        version = fingerprint(spark, data_dir, "column_catalog", "stop_words").replace(":", "_")
+        folder = OutputFolder(spark, f"{index_dir}/{'word' if whole_words else 'substring'}_index/{version}")
+    return CatalogIndex(_catalog(spark, data_dir), _stop_words(spark, data_dir), whole_words=whole_words, folder=folder)
 
 
-def _translations(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
-    return translation.translate(_wordings(spark, data_dir), _index(spark, data_dir), **limits)
+def _translations(spark: SparkSession, data_dir: str, index_dir: str | None = None, **limits) -> DataFrame:
+    return translation.translate(_wordings(spark, data_dir), _index(spark, data_dir, index_dir), **limits)
 
 
 def _store_checked(translations: DataFrame, outputs: OutputFolder) -> DataFrame:
@@ -106,6 +111,13 @@ def question_column_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("question_id", "column_name", "source", "score", "relevance_rank")
 
 
+def question_join_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each word of a question that its dataset's column names lack: a dataset that has it, and the key to join."""
+    wordings = _wordings(spark, data_dir)
+    found = partners.suggest_joins(wordings, _catalog(spark, data_dir), _stop_words(spark, data_dir))
+    return wordings.for_each_question(found).select("question_id", "word", "other_dataset", "column_name", "join_key")
+
+
 def question_to_sql(
     spark: SparkSession,
     data_dir: str,
@@ -113,8 +125,11 @@ def question_to_sql(
     max_predicted: int = 5,
     min_score: float | None = None,
 ) -> DataFrame:
-    """Translate each question into SQL with explanations and a confidence, store that, and check the statements."""
-    translations = _translations(spark, data_dir, max_predicted=max_predicted, min_score=min_score)
+    """Translate each question into SQL with explanations and a confidence, store that, and check the statements.
+
+    A later run with the same ``output_dir`` reuses the catalog's indexes, unless the catalog has changed.
+    """
+    translations = _translations(spark, data_dir, output_dir, max_predicted=max_predicted, min_score=min_score)
     return _store_checked(translations, OutputFolder.for_job(spark, "question_to_sql", output_dir))
 
 
@@ -125,7 +140,7 @@ def question_to_refined_sql(spark: SparkSession, data_dir: str, output_dir: str
     and rankings are grouped by just the columns that they name. Trends are ordered by time, rankings by their
     measure or else by their best column, and "top 10" sets a limit.
     """
-    index = CatalogIndex(_catalog(spark, data_dir), _stop_words(spark, data_dir), whole_words=True)
+    index = _index(spark, data_dir, output_dir, whole_words=True)
     translations = translation.translate(_wordings(spark, data_dir), index, refine=True)
     return _store_checked(translations, OutputFolder.for_job(spark, "question_to_refined_sql", output_dir))
 

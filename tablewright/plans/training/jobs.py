@@ -27,7 +27,7 @@ from tablewright.operators.learning.models import (
     fit_model,
     load_model,
 )
-from tablewright.operators.learning.multitask import MultiTaskModel
+from tablewright.operators.learning.multitask import MultiTaskModel, SeparateModels, class_name
 from tablewright.operators.learning.pca import PrincipalComponents
 from tablewright.operators.learning.semantic import SemanticEncoding
 from tablewright.operators.learning.splits import keyed_subset
@@ -116,17 +116,27 @@ def age_group_classifier_run(
     return scored.select(census.KEY, "subset", "label", code.alias("label_code"), "predicted")
 
 
+def _fit_tasks(
+    rows: DataFrame, space: FeatureSpace, targets: list[Target], family: str, epochs: int
+) -> MultiTaskModel | SeparateModels:
+    """Linear heads train together, epoch by epoch. Other families have no epochs."""
+    if family == "linear":
+        return MultiTaskModel.fit(rows, space, targets, epochs)
+    return SeparateModels.fit(rows, space, targets, Trainer(family))
+
+
 def multitask_four_target_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     tasks: tuple[Task, ...] = FOUR_TASKS,
     epochs: int = 3,
+    family: str = "linear",
 ) -> DataFrame:
     """Learn tasks of mixed type together, and predict them for the validation people of an 80/10/10 split."""
     people = census.with_targets(census.read_people(spark, data_dir), education_noise=1.0)
     rows, space, targets = split_and_fit(fill_unknown(people, CENSUS_CATEGORICAL), tasks, [0.8, 0.1])
-    model = MultiTaskModel.fit(rows, space, targets, epochs)
+    model = _fit_tasks(rows, space, targets, family, epochs)
     outputs = OutputFolder.for_job(spark, "multitask_four_target_run", output_dir)
     scored = outputs.write_table("outputs", model.predict(subset(rows, "val"), census.KEY).where(F.isnotnull("y_true")))
     outputs.report("metrics", figures_by(scored, "task_name"))
@@ -134,8 +144,8 @@ def multitask_four_target_run(
     return scored.select(
         census.KEY,
         "task_name",
-        model.class_name(F.col("y_true")).alias("label_class"),
-        model.class_name(metrics.predicted_class()).alias("predicted_class"),
+        class_name(targets, F.col("y_true")).alias("label_class"),
+        class_name(targets, metrics.predicted_class()).alias("predicted_class"),
         F.when(is_regression, F.col("y_true")).alias("label_value"),
         F.when(is_regression, F.col("outputs")[0]).alias("predicted_value"),
     )
@@ -156,6 +166,7 @@ def nine_target_experiment(
     epochs: int = 6,
     analyse_components: bool = False,
     hide_sources: bool = False,
+    family: str = "linear",
 ) -> DataFrame:
     """Learn all nine census targets together on a 70/15/15 split, and evaluate each on the validation people.
 
@@ -169,11 +180,19 @@ def nine_target_experiment(
     hidden = census.TARGET_SOURCES if hide_sources else {}
     tasks = [replace(task, hidden=hidden.get(name, ())) for name, task in census.TASKS.items()]
     rows, space, targets = split_and_fit(people, tasks, [0.7, 0.15])
-    model = MultiTaskModel.fit(rows, space, targets, epochs)
+    model = _fit_tasks(rows, space, targets, family, epochs)
+
+    def store_losses() -> None:
+        if isinstance(model, MultiTaskModel):
+            outputs.write_table("loss_history", model.history(spark))
+        else:
+            for name in ("train", "val"):
+                outputs.report(f"{name}_losses", figures_by(model.predict(subset(rows, name), census.KEY), "task_name"))
+
     scored, _ = concurrently(
         spark,
         lambda: materialize(metrics.score_rows(model.predict(subset(rows, "val"), census.KEY))),
-        lambda: outputs.write_table("loss_history", model.history(spark)),
+        store_losses,
     )
     sizes = local_frame(
         spark,

@@ -91,7 +91,7 @@ def test_dictionaries_are_exported_in_column_order(spark, medium_dir, tmp_path):
     entries = records(jobs.data_dictionary_export(spark, medium_dir, tmp_path))
     census = sorted((row for row in entries if row["dataset_name"] == "census_people"), key=lambda row: row["position"])
     documents = {each["dataset_info"]["name"]: each for each in map(json.loads, exported(tmp_path, "json"))}
-    pages = {text.partition("\n")[0].removeprefix("# Data dictionary: "): text for text in exported(tmp_path, "markdown")}
+    pages = {text.split("\n")[0].removeprefix("# Data dictionary: "): text for text in exported(tmp_path, "markdown")}
     listed = set(read_rows(medium_dir, "dataset_catalog")["dataset_name"].to_pylist())
     assert set(documents) == set(pages) == listed > {row["dataset_name"] for row in entries}
     columns = documents["census_people"]["columns"]

@@ -174,3 +174,13 @@ def test_the_report_and_what_it_stores(spark, awkward_dir, expected, tmp_path):
 def test_a_tighter_tolerance_gets_finer_cells(spark, small_dir):
     result = jobs.target_separability(spark, small_dir, tolerance=5e-5)
     assert_silhouettes(result, brute_force_silhouettes(small_dir, 1), 5e-5)
+
+
+def test_correlations_of_any_table_include_its_lists(spark, small_dir):
+    found = jobs.catalog_feature_correlations(spark, small_dir, "legacy_customers").toPandas()
+    customers = read_rows(small_dir, "legacy_customers").to_pandas()
+    tags = pd.get_dummies(customers.tags.explode(), prefix="tags:value").groupby(level=0).max()
+    wanted = customers[["debt", "var_2"]].astype(float).add_suffix(":value").join(tags.astype(float))
+    wanted = wanted.fillna(wanted.mean()).corr().stack()
+    both = found.join(wanted.rename("wanted"), on=["feature_a", "feature_b"], how="inner")
+    assert 2 * len(both) > len(wanted) > 100 and np.allclose(both.correlation, both.wanted)

@@ -192,3 +192,17 @@ def test_matching_needs_no_broadcast(spark, awkward_dir, monkeypatch):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = records(jobs.question_sql_clauses(spark, awkward_dir))
     assert_same_rows(found, run_sql(equivalent_sql("question_sql_clauses"), awkward_dir))
+
+
+def test_kept_indexes_serve_until_the_catalog_changes(spark, small_dir, tmp_path):
+    for name in ("column_catalog", "stop_words", "question_log"):
+        add_file(tmp_path, name, read_rows(small_dir, name)[:60])
+
+    def run():
+        return records(jobs.question_to_sql(spark, str(tmp_path), tmp_path / "out"))
+
+    assert_same_rows(run(), run())
+    assert len(list(tmp_path.glob("out/*_index/*/mentions/*"))) == 1
+    add_file(tmp_path, "column_catalog", read_rows(small_dir, "column_catalog")[60:])
+    run()
+    assert len(list(tmp_path.glob("out/*_index/*/mentions/*"))) == 2

@@ -82,8 +82,9 @@ def test_one_class_stops_the_multiclass_run_and_warns_in_the_binary(spark, small
     assert "should have 2 classes" in caplog.text
 
 
-def test_four_targets(spark, medium_dir):
-    found = jobs.multitask_four_target_run(spark, medium_dir).toPandas()
+@pytest.mark.parametrize("family", ["linear", "forest"])
+def test_four_targets(spark, medium_dir, family):
+    found = jobs.multitask_four_target_run(spark, medium_dir, family=family).toPandas()
     assert found.person_id.nunique() == 1000
     classes, values = found.dropna(subset="label_class"), found.dropna(subset="label_value")
     accuracies = (classes.label_class == classes.predicted_class).groupby(classes.task_name).mean()

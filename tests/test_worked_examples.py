@@ -88,7 +88,13 @@ EXPECTED = {
         ("Unknown", "Unknown", 1, 0, 0.0, 1.0, None),
     ],
     "income_age_relation": [("Premium", 3, 1.0, 20.0, -300.0, 1.0), ("Standard", 1, None, None, None, None)],
-    "transactions_last_30_days": [(1, 1, 1, 10.0), (2, 1, 2, 20.0), (3, 1, 2, 30.0), (4, 2, 1, 5000.0), (5, 3, 1, -40.0)],
+    "transactions_last_30_days": [
+        (1, 1, 1, 10.0),
+        (2, 1, 2, 20.0),
+        (3, 1, 2, 30.0),
+        (4, 2, 1, 5000.0),
+        (5, 3, 1, -40.0),
+    ],
     "income_volatility_12m": [
         (1, date(2024, 1, 1), 200.0, 1, None),
         (1, date(2024, 2, 1), 500.0, 2, 150 * sqrt(2)),
@@ -144,7 +150,7 @@ def example_dir(spark, tmp_path_factory):
             (key, None, income and Decimal(income), currency, Decimal(rate), None, opened, card)
             for key, income, currency, rate, opened, card in CUSTOMERS
         ],
-        "model_outputs": [(key, *RUN, batch, kind, kind, key, *rest) for key, (batch, kind, *rest) in enumerate(OUTPUTS)],
+        "model_outputs": [(n, *RUN, batch, kind, kind, n, *rest) for n, (batch, kind, *rest) in enumerate(OUTPUTS)],
     }
     folder = tmp_path_factory.mktemp("examples")
     for name, rows in tables.items():
