@@ -1,7 +1,8 @@
 """Candidate segments of a text, and the hashed features that describe each as a whole.
 
 A token is a run of letters and digits, or one other visible character. A candidate is a sequence of at most
-``LONGEST_SEGMENT`` tokens on one line that holds a cue: something that every entity has, but plain prose lacks.
+``LONGEST_SEGMENT`` tokens and ``MOST_GAPS`` gaps on one line that holds a cue: something that every entity has,
+but plain prose lacks.
 """
 
 import re
@@ -14,6 +15,7 @@ from tablewright.llm.support.arrays import GOLDEN, hash_slices, mix, offsets_of,
 from tablewright.llm.support.texts import is_alphanumeric, is_not_space
 
 LONGEST_SEGMENT = 16
+MOST_GAPS = 6
 FEATURE_BITS = 18
 
 # A cue is the last character of a match: a digit, an at sign in plain or in disguise, or a name's introduced capital.
@@ -90,6 +92,7 @@ class Tokens:
         first, end = np.broadcast_arrays(first_tokens[:, None], first_tokens[:, None] + 1 + np.arange(LONGEST_SEGMENT))
         first, end = first[end <= len(self.starts)], end[end <= len(self.starts)]
         allowed = (self._cues[end] > self._cues[first]) & (self._lines[end - 1] == self._lines[first])
+        allowed &= self._spaces[end] - self._spaces[first + 1] <= MOST_GAPS
         return first[allowed], end[allowed]
 
     def _sequence(self, shapes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -113,7 +116,7 @@ class Tokens:
         yield (self._sequence(self._fine, first, end),)
         yield digits, letters > 0
         yield (digits >= 13) & (digits <= 19), checks_out, letters > 0
-        yield np.minimum(spaces, 6), np.minimum(at_signs, 3)
+        yield spaces, np.minimum(at_signs, 3)
         yield np.minimum(letters, 4), at_signs > 0
         yield end - first, np.minimum(self.ends[last] - self.starts[first], 48) // 4
         yield (self._fine[first],)
