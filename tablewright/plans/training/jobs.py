@@ -334,7 +334,7 @@ def pca_versus_original_models(
     names = [f"component_{number + 1}" for number in range(fitted.count)]
     labels = [task.name for task in tasks]
     used = rows.where(F.col("subset") != "test").select("subset", *labels, *space.columns)
-    scored = spread(used, space.row_count).withColumn("scores", fitted.scores())
+    scored = fitted.with_scores(spread(used, space.row_count))
     examples = materialize(scored.select(*used.columns, *[F.col("scores")[at].alias(n) for at, n in enumerate(names)]))
 
     def trial(train: DataFrame, features: FeatureSpace, target: Target) -> tuple:
