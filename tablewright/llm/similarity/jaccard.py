@@ -65,7 +65,7 @@ class ShingleSimilarity:
     key_type = np.dtype(np.uint64)
     block_bytes = BLOCK_BYTES
 
-    def __init__(self, words: int = 5, threshold: float = 0.8, tolerance: float = 1e-6):
+    def __init__(self, words: int = 5, threshold: float = 0.8, tolerance: float = 1e-9):
         if words < 1 or not 0 < threshold <= 1 or not 0 < tolerance < 1:
             raise ValueError("Expected at least one word, a threshold in (0, 1] and a tolerance in (0, 1)")
         self.words, self.threshold = words, threshold
