@@ -2,8 +2,8 @@
 
 Each bit of a text is predicted in several hashed contexts: the bytes just before it, and the word so far. Those
 predictions come from counts over the whole training corpus. A mixer adds their logits with weights that are gated
-by the bit's place in its byte, and a last stage refines the result with a correction for the bits of the half-byte
-so far. Weights and corrections learn online, by a gradient step after each bit has been scored.
+by the bit's place in its byte, and an adaptive probability map refines the result by shifting it and bending it
+about even odds. Weights and maps learn online, by a gradient step after each bit has been scored.
 
 A-Z are lower-cased, and an end byte follows each text. The adaptive state starts afresh in every segment of a text,
 so a score depends on no other row, and thousands of segments advance in step as the lanes of one array.
@@ -19,23 +19,25 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from tablewright.llm.support.arrays import GOLDEN, mix, owners_of, ranges, slabs
+from tablewright.llm.support.arrays import mix, owners_of, ranges, slabs, sorted_counts
 from tablewright.llm.support.frames import bound_batches, text_of, with_kernel_columns
 from tablewright.llm.support.texts import TextBlock
 from tablewright.session import gather
 
-ORDERS = (2, 4)
 SEGMENT_BYTES = 1000
 
-_CONTEXTS = len(ORDERS) + 1
-_HISTORY_BYTES = 6
+# A context is a 32-bit state that is multiplied by its factor before each byte is added. So the first keeps two
+# bytes, the second four, and the third, which starts afresh with each word, up to seven.
+_FACTORS = np.array([[1 << 16], [1 << 8], [1 << 5]], np.uint32)
+_MULTIPLIERS = mix(np.arange(3)[:, None]).astype(np.uint32) | 1
+_HISTORY_BYTES = 7
 _END = 0xFF
 _PRIOR_COUNT = 0.2
 _LOGIT_STEPS = 12
 _MIXER_RATE = 0.006
-_REFINER_RATE = 0.03
-_TABLE_PARTS = 256
-_BLOCK_BYTES = 1 << 20
+_REFINER_RATE = 0.02
+_PART_CELLS = 1 << 15
+_BLOCK_BYTES = 1 << 21
 
 # For each half-byte: the nodes that it passes in a binary tree numbered from 1, and +1 or -1 for each of its bits.
 _NODES = np.arange(16, 32)[:, None] >> np.arange(4, 0, -1)
@@ -59,46 +61,50 @@ class _Lanes:
         self._bytes = sliding_window_view(padded, _HISTORY_BYTES + len(self._active))[starts[order]].T.copy()
 
     def steps(self, table_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Byte after byte, for the lanes that still run: its two halves, and their table cells in each context.
-
-        A cell is the half's value within a slot of 16. The context picks the slot, for the low half together with
-        the high one.
-        """
-        history, word = np.zeros((2, len(self.owners)), np.uint64)
-        masks = np.array([[256**order - 1] for order in (*ORDERS, _HISTORY_BYTES)], np.uint64)
-        salts, tables = mix(np.arange(16)), np.arange(_CONTEXTS)[:, None, None] << table_bits + 4
-        for step, row in enumerate(self._bytes, -_HISTORY_BYTES):
+        """Byte after byte, for the lanes that still run: the byte, and the table slot of each of its contexts."""
+        states = np.zeros((len(_FACTORS), len(self.owners)), np.uint32)
+        for step, narrow in enumerate(self._bytes, -_HISTORY_BYTES):
+            row = narrow.astype(np.uint32)
             if step >= 0:
                 lanes = self._active[step]
-                value = row[:lanes].astype(np.int64)
-                halves, hashes = np.array([value >> 4, value & 15]), np.empty((_CONTEXTS, 2, lanes), np.uint64)
-                hashes[:, 0] = (np.array([history[:lanes]] * len(ORDERS) + [word[:lanes]]) & masks) * GOLDEN
-                hashes[:, 1] = hashes[:, 0] + salts[halves[0]]
-                yield halves, (hashes >> 64 - table_bits << 4).view(np.int64) + tables + halves
-            history, word = history << 8 | row, word * (row > ord(" ")) << 8 | row
+                yield row[:lanes], states[:, :lanes] * _MULTIPLIERS >> 32 - table_bits
+            states *= _FACTORS
+            states[-1] *= narrow > ord(" ")
+            states += row
+
+
+def _cells(values: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The cells for both halves of a byte. A slot has one for each high half; the next 16 slots serve the low."""
+    return (slots << 4)[..., None, :] + np.array([values >> 4, values + 16])
+
+
+def _table_parts(table_bits: int) -> int:
+    return ((16 << table_bits) + 256) // _PART_CELLS + 1
 
 
 def _count_cells(table_bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's counts, as the non-zero cells of each part of the table."""
-    counts = np.zeros(_CONTEXTS * 16 << table_bits, np.int64)
+    counts = np.zeros((_table_parts(table_bits), _PART_CELLS), np.int64)
     for texts in (batch["text"] for batch in batches):
         for block in slabs(pc.binary_length(texts).to_numpy(), _BLOCK_BYTES):
-            for _, cells in _Lanes(texts[block]).steps(table_bits):
-                np.add.at(counts, cells.ravel(), 1)
-    for part, own in enumerate(counts.reshape(_TABLE_PARTS, -1)):
-        if len(cells := np.flatnonzero(own).astype(np.int32)):
+            steps = _Lanes(texts[block]).steps(table_bits)
+            events, uses = sorted_counts(np.concatenate([slots << 8 | values for values, slots in steps], axis=None))
+            for cells in _cells(events & 0xFF, events >> 8):
+                np.add.at(counts.ravel(), cells.astype(np.intp), uses)
+    for part, own in enumerate(counts):
+        if len(cells := np.flatnonzero(own).astype(np.uint16)):
             yield pa.record_batch({"part": [part], "cells": [cells.tobytes()], "counts": [own[cells].tobytes()]})
 
 
-def _merge_into_logits(part_cells: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_into_logits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up each part's counts, and turn each slot into the logits of a one at the nodes 1 to 15 of its tree."""
     totals: dict[int, np.ndarray] = {}
     for row in (row for batch in batches for row in batch.to_pylist()):
         if row["part"] not in totals:
-            totals[row["part"]] = np.zeros(part_cells, np.int64)
-        totals[row["part"]][np.frombuffer(row["cells"], np.int32)] += np.frombuffer(row["counts"], np.int64)
+            totals[row["part"]] = np.zeros(_PART_CELLS, np.int64)
+        totals[row["part"]][np.frombuffer(row["cells"], np.uint16)] += np.frombuffer(row["counts"], np.int64)
     for part, counts in totals.items():
-        logits = np.zeros((part_cells // 16, 16))
+        logits = np.zeros((_PART_CELLS // 16, 16))
         for nodes in (1, 2, 4, 8):
             turns = counts.reshape(len(logits), nodes, 2, -1).sum(axis=3) + _PRIOR_COUNT
             logits[:, nodes : 2 * nodes] = np.log(turns[..., 1] / turns[..., 0])
@@ -108,21 +114,23 @@ def _merge_into_logits(part_cells: int, batches: Iterable[pa.RecordBatch]) -> It
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """``logits`` holds the trained bit predictors: ``2 ** table_bits`` slots for each context, a byte for each node."""
+    """``logits`` holds the trained bit predictors: about ``2 ** table_bits`` slots, a byte for each node."""
 
     table_bits: int
     logits: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, text: str = "text", table_bits: int = 17) -> "ContextMixer":
-        """Count over every byte of every text. The model takes ``48 << table_bits`` bytes, whatever the corpus."""
+    def fit(cls, docs: DataFrame, text: str = "text", table_bits: int = 19) -> "ContextMixer":
+        """Count over every byte of every text. The model takes ``16 << table_bits`` bytes, whatever the corpus."""
+        if not 0 < table_bits <= 24:
+            raise ValueError(f"table_bits must be from 1 to 24, not {table_bits}")
         bound_batches(docs.sparkSession)
-        logits = np.zeros((_TABLE_PARTS, (_CONTEXTS * 16 << table_bits) // _TABLE_PARTS), np.int8)
+        logits = np.zeros((_table_parts(table_bits), _PART_CELLS), np.int8)
         parts = (
             gather(docs.select(text_of(text).alias("text")))
             .mapInArrow(partial(_count_cells, table_bits), "part long, cells binary, counts binary")
             .repartition("part")
-            .mapInArrow(partial(_merge_into_logits, logits.shape[1]), "part long, logits binary")
+            .mapInArrow(_merge_into_logits, "part long, logits binary")
         )
         for part, steps in parts.collect():
             logits[part] = np.frombuffer(steps, np.int8)
@@ -138,20 +146,22 @@ class ContextMixer:
     def _code_lengths(self, lanes: _Lanes) -> np.ndarray:
         """Each lane's nats. Arrays are by half, lane and bit, and all logits are in favour of the actual bit."""
         shape, signs = (2, len(lanes.owners), 4), _TURNS.astype(np.float32)
-        weights = np.full((_CONTEXTS, *shape), 1 / _CONTEXTS / _LOGIT_STEPS, np.float32)
-        corrections, nats = np.zeros(32 * len(lanes.owners), np.float32), np.zeros(shape, np.float32)
-        own_trees = np.repeat(np.arange(0, len(corrections), 16), 4).reshape(shape)
-        for halves, cells in lanes.steps(self.table_bits):
-            running = slice(halves.shape[1])
+        weights = np.full((len(_FACTORS), *shape), 1 / len(_FACTORS) / _LOGIT_STEPS, np.float32)
+        maps, nats = np.zeros((2, *shape), np.float32), np.zeros(shape, np.float32)
+        for values, slots in lanes.steps(self.table_bits):
+            running, (shifts, bends) = weights[:, :, : len(values)], maps[:, :, : len(values)]
+            cells = _cells(values, slots).astype(np.intp)
             inputs = self._evidence.take(cells)[..., None].view(np.int8).astype(np.float32)
-            nodes, turns = _NODES.take(halves, axis=0) + own_trees[:, running], signs.take(halves, axis=0)
-            mixed, correction = np.einsum("c...,c...", weights[:, :, running], inputs), corrections.take(nodes)
-            inverse_chance = 1 + np.exp(-np.maximum(mixed + correction * turns, -30))
-            nats[:, running] += np.log(inverse_chance)
+            mixed, turns = np.einsum("c...,c...", running, inputs), signs.take(cells[0] & 15, axis=0)
+            leaning = np.tanh(mixed)
+            inverse_chance = 1 + np.exp(-(mixed + shifts * turns + bends * leaning).clip(-30, 30))
+            nats[:, : len(values)] += np.log(inverse_chance)
             error = 1 - 1 / inverse_chance
             inputs *= error * (_MIXER_RATE / _LOGIT_STEPS**2)
-            weights[:, :, running] += inputs
-            corrections[nodes.ravel()] = (correction + _REFINER_RATE * error * turns).ravel()
+            running += inputs
+            error *= _REFINER_RATE
+            shifts += error * turns
+            bends += error * leaning
         return nats.sum(axis=(0, 2), dtype=float)
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

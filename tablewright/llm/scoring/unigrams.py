@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.core import column
-from tablewright.llm.support.arrays import GOLDEN, HashTable, offsets_of, run_sums, slabs
+from tablewright.llm.support.arrays import GOLDEN, HashTable, offsets_of, run_sums, slabs, sorted_counts
 from tablewright.llm.support.frames import BLOCK_BYTES, bound_batches, text_of, with_kernel_columns
 from tablewright.llm.support.texts import TextBlock
 from tablewright.session import materialize
@@ -41,11 +41,9 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted() -> pa.RecordBatch:
-        tokens = np.concatenate(buffered)
+        tokens, uses = sorted_counts(np.concatenate(buffered))
         buffered.clear()
-        tokens.sort()
-        firsts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
-        return pa.record_batch({"token": tokens[firsts].view(np.int64), "uses": np.diff(firsts, append=len(tokens))})
+        return pa.record_batch({"token": tokens.view(np.int64), "uses": uses})
 
     buffered = []
     for texts in (batch["text"] for batch in batches):

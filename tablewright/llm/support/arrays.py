@@ -47,6 +47,13 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def sorted_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a non-empty array and how often each occurs. Sorts the array in place."""
+    values.sort()
+    firsts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return values[firsts], np.diff(firsts, append=len(values))
+
+
 def slabs(costs: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices of the items, each costing at most ``budget`` plus its last item."""
     cuts = np.flatnonzero(np.diff(offsets_of(costs)[:-1] // budget, prepend=-1))

@@ -1,7 +1,7 @@
 """Context mixing against a bit-by-bit version in plain Python, and the unigram baseline against SQL."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,41 +11,40 @@ from tablewright.llm import jobs
 from tablewright.llm.scoring import context_mixing
 from tablewright.llm.scoring.context_mixing import SEGMENT_BYTES, ContextMixer, with_mixing_scores
 from tablewright.llm.scoring.unigrams import UnigramModel
-from tablewright.llm.support.arrays import GOLDEN, mix
 from tests.comparison import assert_same_rows, records
 from tests.llm.corpus import by_id, odd_frame, odd_results, prose, stated_result, texts_frame
 
-TABLE_BITS = 17
-
-
-def slot(context: bytes, high_half: str) -> int:
-    salt = int(mix(np.array([int(high_half, 2)]))[0]) if high_half else 0
-    return (int.from_bytes(context) * int(GOLDEN) + salt) % 2**64 >> 64 - TABLE_BITS
+TABLE_BITS = 19
 
 
 def bits_in_context(text: str):
-    """Each bit with its byte's place, the bits of that byte so far, and its node in each context's slot."""
-    history = word = b"\xff" * 6
+    """Each bit with its byte's place, its own place in that byte, and its node in each context's slot."""
+    history = word = b"\xff" * 7
     for place, value in enumerate(text.encode().lower() + b"\xff"):
-        bits, contexts = f"{value:08b}", (history[-2:], history[-4:], word[-6:])
-        for count, half in enumerate([0] * 4 + [4] * 4):
-            nodes = [(kind, slot(context, bits[:half]), bits[half:count]) for kind, context in enumerate(contexts)]
-            yield place, bits[:count], nodes, int(bits[count])
+        bits, slots = f"{value:08b}", []
+        for context, shift, (multiplier,) in zip((history, history, word), (16, 8, 5), context_mixing._MULTIPLIERS):
+            state = sum(byte << shift * age for age, byte in enumerate(context[:-8:-1]))
+            slots.append(state * int(multiplier) % 2**32 >> 32 - TABLE_BITS)
+        for gate in range(8):
+            nodes = [(slot, bits[:gate]) if gate < 4 else (slot + 1 + value // 16, bits[4:gate]) for slot in slots]
+            yield place, gate, nodes, int(bits[gate])
         history, word = history + bytes([value]), word * (value > 32) + bytes([value])
 
 
 def plain_score(training: list[str], text: str) -> float:
     counts = Counter((node, bit) for each in training for *_, nodes, bit in bits_in_context(each) for node in nodes)
     total, prior, steps = 0.0, context_mixing._PRIOR_COUNT, context_mixing._LOGIT_STEPS
-    for place, so_far, contexts, bit in bits_in_context(text):
-        if place % SEGMENT_BYTES == 0 and not so_far:
-            weights, corrections = np.full((8, 3), 1 / 3), defaultdict(float)
-        odds = [(counts[context, 1] + prior) / (counts[context, 0] + prior) for context in contexts]
-        inputs, node = np.round(np.log(odds) * steps) / steps, (len(so_far), so_far[len(so_far) // 4 * 4 :])
-        chance = 1 / (1 + math.exp(-weights[len(so_far)] @ inputs - corrections[node]))
+    for place, gate, nodes, bit in bits_in_context(text):
+        if place % SEGMENT_BYTES == gate == 0:
+            weights, shifts, bends = np.full((8, 3), 1 / 3), np.zeros(8), np.zeros(8)
+        odds = [(counts[node, 1] + prior) / (counts[node, 0] + prior) for node in nodes]
+        inputs = np.round(np.log(odds) * steps) / steps
+        mixed = weights[gate] @ inputs
+        chance = 1 / (1 + math.exp(-mixed - shifts[gate] - bends[gate] * math.tanh(mixed)))
         total += math.log10(chance if bit else 1 - chance)
-        weights[len(so_far)] += context_mixing._MIXER_RATE * (bit - chance) * inputs
-        corrections[node] += context_mixing._REFINER_RATE * (bit - chance)
+        weights[gate] += context_mixing._MIXER_RATE * (bit - chance) * inputs
+        shifts[gate] += context_mixing._REFINER_RATE * (bit - chance)
+        bends[gate] += context_mixing._REFINER_RATE * (bit - chance) * math.tanh(mixed)
     return total
 
 
