@@ -19,21 +19,36 @@ from tablewright.session import clustered, materialize
 
 # Smaller correlations are rounding noise, and are given as 0.
 _NEGLIGIBLE = 1e-12
+_DENSE_INDICATORS = 128
+
+
+def _block_products(packed: np.ndarray, count: int, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cells ``a * width + b`` with products to add to them. A cell may come more than once.
+
+    The numbers and the block's commonest indicators are multiplied as one dense matrix. Each other indicator is
+    paired with just the features of its own rows.
+    """
+    numbers, held = split_packed(packed, count)
+    rows, slots = np.nonzero(held >= 0)
+    present, which, uses = np.unique(held[rows, slots], return_inverse=True, return_counts=True)
+    common = np.sort(np.argsort(-uses, kind="stable")[:_DENSE_INDICATORS])
+    is_common, features = np.isin(which, common), np.append(np.arange(count), present[common])
+    dense = np.hstack([numbers, np.zeros((len(packed), len(common)))])
+    dense[rows[is_common], count + np.searchsorted(common, which[is_common])] = 1
+    gram = np.triu(dense.T @ dense)
+    yield np.add.outer(features * width, features)[gram != 0], gram[gram != 0]
+
+    rows, slots = rows[~is_common], slots[~is_common]
+    own = held[rows, slots, None]
+    others = np.hstack([np.tile(np.arange(count), (len(rows), 1)), held[rows]])
+    counted = (others >= 0) & ((others <= own) | np.isin(others, features))
+    values = np.hstack([numbers[rows], np.ones_like(held[rows])])
+    yield (np.minimum(own, others) * width + np.maximum(own, others))[counted], values[counted]
 
 
 def _partial_products(count: int, width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (packed,) in matrices(batches):
-        numbers, held = split_packed(packed, count)
-        positions = np.hstack([np.broadcast_to(np.arange(count), numbers.shape), held])
-        values = np.hstack([numbers, held >= 0])
-        first, second = np.triu_indices(count)
-        cells, totals = [first * width + second], [(numbers.T @ numbers)[first, second]]
-        for slot in range(count, packed.shape[1]):
-            rows = positions[:, slot] >= 0
-            cells.append((positions[rows, : slot + 1] * width + positions[rows, slot, None]).ravel())
-            totals.append(values[rows, : slot + 1].ravel())
-        products = pa.table({"cell": np.concatenate(cells), "product": np.concatenate(totals)})
-        yield from products.group_by("cell", use_threads=False).aggregate([("product", "sum")]).to_batches()
+        yield from (pa.record_batch(list(part), ["cell", "product"]) for part in _block_products(packed, count, width))
 
 
 @dataclass(frozen=True)
@@ -50,9 +65,9 @@ class Correlations:
         products = (
             space.with_packed(df)
             .select(PACKED)
-            .mapInArrow(kernel, "cell long, product_sum double")
+            .mapInArrow(kernel, "cell long, product double")
             .groupBy(F.floor(cell / space.width).alias("a"), (cell % space.width).alias("b"))
-            .agg((F.sum("product_sum") / max(space.row_count, 1)).alias("mean"))
+            .agg((F.sum("product") / max(space.row_count, 1)).alias("mean"))
         )
         return cls(space, materialize(products))
 

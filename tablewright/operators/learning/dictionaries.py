@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from tablewright.functions.core import column, columns_of_type, number_columns, or_unknown, stacked
+from tablewright.functions.core import column, columns_of_type, literal, number_columns, or_unknown, stacked
 from tablewright.functions.derive import flag
 from tablewright.operators.catalog.entries import TableAnnotations, carry_metadata
 from tablewright.operators.relational.joins import as_lookup, join_per_key, row_bytes, sized_for_join
@@ -17,6 +17,8 @@ from tablewright.session import materialize, union_all
 
 logger = logging.getLogger(__name__)
 
+_NARROW_WIDTH = 64
+
 
 def fill_unknown(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make null a category of its own in these columns, keeping their metadata."""
@@ -43,17 +45,24 @@ def fit_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class CodedColumn:
-    """A column with ``width`` categories, whose rows of the code table take ``mapping_bytes``."""
+    """A column with ``width`` categories, whose codes take ``mapping_bytes``. ``leading`` are the first few."""
 
     name: str
     is_list: bool
     width: int = 0
     mapping_bytes: int = 0
+    leading: Sequence[str] = ()
+
+    @property
+    def is_narrow(self) -> bool:
+        """Whether all its categories are at hand, and so few that searching them beats a join."""
+        return len(self.leading) == self.width and not self.is_list
 
 
 def coded_columns(df: DataFrame, columns: Sequence[str], codes: DataFrame) -> list[CodedColumn]:
     """Measure a stored result of ``fit_codes``."""
-    figures = codes.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(codes))).collect()
+    leading = F.sort_array(F.collect_list(F.when(F.col("code") < _NARROW_WIDTH, F.col("category"))))
+    figures = codes.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(codes)), leading).collect()
     sizes, lists = {name: size for name, *size in figures}, columns_of_type(df, ArrayType)
     return [CodedColumn(name, name in lists, *sizes.get(name, ())) for name in columns]
 
@@ -61,19 +70,22 @@ def coded_columns(df: DataFrame, columns: Sequence[str], codes: DataFrame) -> li
 def join_codes(df: DataFrame, columns: Sequence[CodedColumn], codes: DataFrame) -> tuple[DataFrame, list[str]]:
     """Add each column's code, or a list's ascending codes; null if there is none. Returns the new names too.
 
-    A column's mapping is broadcast if it is measured to be small.
+    A narrow column needs no join, and another's mapping is broadcast if it is measured to be small.
     """
-    joined, found = df, [f"_code_{index}" for index in range(len(columns))]
+    joined, searched, found = df, {}, [f"_code_{index}" for index in range(len(columns))]
     for each, code in zip(columns, found, strict=True):
+        value = _elements(each.name) if each.is_list else column(each.name).cast("string")
+        if each.is_narrow:
+            searched[code] = literal({text: at for at, text in enumerate(each.leading)}, "map<string,int>")[value]
+            continue
         own = codes.where(F.col("column_name") == each.name).select("category", "code").toDF("_value", code)
-        value, mapping = column(each.name).cast("string"), sized_for_join(own, each.mapping_bytes)
+        mapping = sized_for_join(own, each.mapping_bytes)
         if each.is_list:
-            value = _elements(each.name)
             elements = df.select(value.alias("_list")).distinct().withColumn("_value", F.explode("_list"))
             by_list = elements.join(mapping, "_value").groupBy("_list").agg(F.sort_array(F.collect_list(code)))
             mapping = as_lookup(by_list.toDF("_value", code))
         joined = joined.join(mapping, value == F.col("_value"), "left").drop("_value")
-    return joined, found
+    return joined.withColumns(searched), found
 
 
 def with_codes(df: DataFrame, columns: Sequence[str], codes: DataFrame) -> DataFrame:

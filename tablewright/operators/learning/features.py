@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.core import column, finite_or_null, is_finite, literal
+from tablewright.functions.core import column, finite_or_null, is_finite, literal, once
 from tablewright.operators.learning.dictionaries import CodedColumn, coded_columns, fit_codes, join_codes
 from tablewright.operators.learning.kernels import map_rows
 from tablewright.session import concurrently, local_frame, materialize, union_all
@@ -51,8 +51,12 @@ def _fit_numeric(df: DataFrame, names: Sequence[str]) -> tuple[int, list[Numeric
     ]
 
 
+def _shifted(codes: Column, start: int) -> Column:
+    return F.coalesce(F.transform(codes, lambda code: code + start), F.array())
+
+
 def split_packed(packed: np.ndarray, number_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """From rows of ``PACKED``: their numbers, and the positions of their indicators, filled up with -1."""
+    """From rows of ``PACKED``: their numbers, and the positions of their indicators, with -1 for none."""
     return packed[:, :number_count], np.nan_to_num(packed[:, number_count:], nan=-1).astype(np.intp)
 
 
@@ -63,7 +67,9 @@ def sparse_product(packed: np.ndarray, number_count: int, weights: np.ndarray) -
     for at, values in enumerate(numbers.T):
         product += values[:, None] * weights[at]
     for held in positions.T:
-        np.add(product, weights[held], out=product, where=held[:, None] >= 0)
+        terms = weights.take(held, axis=0)
+        terms[held < 0] = 0
+        product += terms
     return product
 
 
@@ -71,7 +77,7 @@ def sparse_product(packed: np.ndarray, number_count: int, weights: np.ndarray) -
 class FeatureSpace:
     """Numeric features first, then one indicator for each value of each categorical column, ascending.
 
-    A categorical column may hold lists, and then has an indicator for each element. A model's input is the
+    Columns of lists come last, with an indicator for each distinct element. A model's input is the
     standardised numbers and the 0/1 indicators. Null and unseen values set no indicator.
     """
 
@@ -86,7 +92,7 @@ class FeatureSpace:
 
         def fit_categorical() -> tuple[list[CodedColumn], DataFrame]:
             codes = materialize(fit_codes(df, categorical))
-            return coded_columns(df, categorical, codes), codes
+            return sorted(coded_columns(df, categorical, codes), key=lambda each: each.is_list), codes
 
         numbers, categories = concurrently(df.sparkSession, lambda: _fit_numeric(df, numeric), fit_categorical)
         return cls(*numbers, *categories)
@@ -171,7 +177,11 @@ class FeatureSpace:
         self, df: DataFrame, name: str, numbers: list[Column], off: np.ndarray, on: np.ndarray
     ) -> DataFrame:
         def run(feature: CodedColumn, code: Column) -> Column:
-            low, high = [literal(values[self.spans[feature.name]].tolist(), "array<double>") for values in (off, on)]
+            span = self.spans[feature.name]
+            if feature.is_narrow:
+                table = np.where(np.eye(feature.width + 1, feature.width), on[span], off[span])
+                return F.get(literal(table.tolist(), "array<array<double>>"), F.coalesce(code, F.lit(feature.width)))
+            low, high = [literal(values[span].tolist(), "array<double>") for values in (off, on)]
             if feature.is_list:
                 return F.transform(low, lambda value, at: F.when(F.array_contains(code, at), high[at]).otherwise(value))
             at = F.coalesce(code, F.lit(feature.width))
@@ -192,22 +202,22 @@ class FeatureSpace:
         return self._with_dense(df, name, numbers, 0 - centre * factor, (1 - centre) * factor)
 
     def with_packed(self, df: DataFrame) -> DataFrame:
-        """Add ``PACKED``, a model's input in short: the standardised numbers, then the set indicators' positions."""
-
-        def positions(feature: CodedColumn, code: Column) -> Column:
-            start = self.spans[feature.name].start
-            held = F.transform(code, lambda each: each + start) if feature.is_list else F.array(code + start)
-            return F.when(code.isNotNull(), held).otherwise(F.array())
-
+        """Add ``PACKED``, a model's input in short: the standardised numbers, then each value's position or null."""
         coded, codes = join_codes(df, self.categorical, self.codes)
-        numbers = F.array(*[each.standardized() for each in self.numeric]).cast("array<double>")
-        packed = F.concat(numbers, *map(positions, self.categorical, map(F.col, codes)))
+        scalars, lists, spans = [each.standardized() for each in self.numeric], [], self.spans
+        for feature, code in zip(self.categorical, map(F.col, codes), strict=True):
+            if feature.is_list:
+                lists.append(_shifted(code, spans[feature.name].start))
+            else:
+                scalars.append(code + spans[feature.name].start)
+        packed = F.concat(F.array(*scalars).cast("array<double>"), *lists)
         return coded.withColumn(PACKED, packed).drop(*codes)
 
     def with_sparse_input(self, df: DataFrame, name: str) -> DataFrame:
         """Add a model's input as a sparse MLlib vector. Only Spark's readers build one from plain columns."""
         count = len(self.numeric)
         held = F.slice(PACKED, count + 1, F.size(PACKED)).cast("array<int>")
+        compact = self.with_packed(df).withColumn(PACKED, once(F.array_compact(PACKED)))
         fields = {
             "type": F.lit(0),
             "size": F.lit(self.width),
@@ -216,14 +226,14 @@ class FeatureSpace:
         }
         text = F.to_json(F.struct(F.struct(*[value.alias(key) for key, value in fields.items()]).alias("vector")))
         vector = F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
-        return self.with_packed(df).withColumn(name, vector).drop(PACKED)
+        return compact.withColumn(name, vector).drop(PACKED)
 
     def with_linear_scores(self, df: DataFrame, name: str, weights: np.ndarray, intercepts: np.ndarray) -> DataFrame:
         """Add the list ``input @ weights + intercepts``.
 
         A single score is a plain expression. Several would generate too much code, so NumPy takes them.
         """
-        count = len(self.numeric)
+        count, weights = len(self.numeric), np.ascontiguousarray(weights)
         if len(intercepts) != 1:
             scores = map_rows(lambda packed: sparse_product(packed, count, weights) + intercepts, F.col(PACKED))
             return self.with_packed(df).withColumn(name, scores).drop(PACKED)

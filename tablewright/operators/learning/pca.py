@@ -123,7 +123,7 @@ class PrincipalComponents:
 
     def _projection(self) -> tuple[np.ndarray, np.ndarray]:
         centre, factor = self.space.standardizer()
-        weights = self.loadings * factor[:, None]
+        weights = np.multiply(self.loadings, factor[:, None], order="C")
         return weights, -(centre @ weights)
 
     def with_scores(self, df: DataFrame) -> DataFrame:

@@ -168,26 +168,28 @@ def pca_analysis_report(
     people = census.read_people(spark, data_dir)
     components = _fit(people)
     outputs = OutputFolder.for_job(spark, "pca_analysis_report", output_dir)
-    projected = components.with_distances(census.with_targets(spread(people)))
-    scored, *_ = concurrently(
-        spark,
-        lambda: outputs.write_table("scores", projected.select(census.KEY, "scores", *_DISTANCES, *census.TASKS)),
-        lambda: components.save(spark, outputs.new_version("components")),
-        lambda: outputs.write_table("top_loadings", components.leading(LEADING).top_loadings(spark)),
-    )
-    scatter = scored.withColumns(_axes()).select(census.KEY, *PLOTTED_TARGETS, *_axes())
 
-    def write_anomalies() -> DataFrame:
-        measured = scored.select(census.KEY, *_DISTANCES)
+    def write_anomalies(measured: DataFrame) -> DataFrame:
         (threshold,) = anomaly_thresholds(measured, ["distance"], anomaly_share)
         anomalies = outputs.write_table("anomalies", measured.where(F.col("distance") > threshold))
         return anomalies.agg(threshold.alias("anomaly_threshold"), F.count("*").alias("anomaly_count"))
 
+    def analyse_people() -> DataFrame:
+        projected = components.with_distances(census.with_targets(spread(people)))
+        scored = outputs.write_table("scores", projected.select(census.KEY, "scores", *_DISTANCES, *census.TASKS))
+        scatter = scored.withColumns(_axes()).select(census.KEY, *PLOTTED_TARGETS, *_axes())
+        return concurrently(
+            spark,
+            lambda: write_anomalies(scored.select(census.KEY, *_DISTANCES)),
+            lambda: outputs.write_table("scatter", scatter),
+            lambda: outputs.write_table("separability", _silhouettes(scored, components)),
+        )[0]
+
     anomaly_figures, *_ = concurrently(
         spark,
-        write_anomalies,
-        lambda: outputs.write_table("scatter", scatter),
-        lambda: outputs.write_table("separability", _silhouettes(scored, components)),
+        analyse_people,
+        lambda: components.save(spark, outputs.new_version("components")),
+        lambda: outputs.write_table("top_loadings", components.leading(LEADING).top_loadings(spark)),
         lambda: outputs.write_table("feature_clusters", _feature_clusters(spark, components, clusters)),
     )
     space = components.space

@@ -253,18 +253,19 @@ def catalog_model_training(
     output_dir: str | None = None,
     table: str = "legacy_customers",
     target: str = "debt",
+    key: str | None = None,
     family: str = "linear",
     max_iterations: int = MAX_ITERATIONS,
     loss_tolerance: float = LOSS_TOLERANCE,
 ) -> DataFrame:
     """Learn a column of any table from the features that the catalog lists, of any semantic type, and save the model.
 
-    A numerical target is a regression, and any other a choice among classes. A fifth of the rows, drawn by the first
-    identifier, is held out. Returns the metrics of both subsets.
+    A numerical target is a regression, and any other a choice among classes. A fifth of the rows, drawn by ``key`` or
+    else by the first column, is held out. Returns the metrics of both subsets.
     """
     rows = read_as_stored(spark, data_dir, table)
     annotations = TableAnnotations.load(read_table(spark, data_dir, "column_catalog"), table, rows.columns)
-    key, *_ = *annotations.columns(purpose="identifier"), rows.columns[0]
+    key = key or rows.columns[0]
     stypes = {name: stype for name, stype in annotations.feature_stypes().items() if stype and name != target}
     encoding = SemanticEncoding.fit(rows, stypes)
     examples, numeric, categorical = encoding.expand(rows.withColumn("subset", keyed_subset(column(key))))

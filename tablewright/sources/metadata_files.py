@@ -99,12 +99,12 @@ def _entry(member: Column) -> Column:
     def listed(field: str) -> Column:
         return F.from_json(member["value"][field], "array<string>").alias(field)
 
-    bounds = F.when(F.size(listed("valid_range")) == 2, listed("valid_range").try_cast("array<double>"))
+    bounds = listed("valid_range").try_cast("array<double>")
     return F.struct(
         member["key"].alias("column_name"),
         *[member["value"][field].alias(field) for field in _TEXT_FIELDS],
-        bounds[0].alias("valid_min"),
-        bounds[1].alias("valid_max"),
+        F.get(bounds, 0).alias("valid_min"),
+        F.get(bounds, 1).alias("valid_max"),
         listed("categories"),
         (~member["value"]["missing_allowed"].eqNullSafe("false")).alias("missing_allowed"),
         listed("examples"),
