@@ -13,7 +13,7 @@ from tablewright.llm.jobs import RANKS_FILE
 from tablewright.llm.language import LanguageIdentifier, keep_identified
 from tablewright.llm.pii.detection import fit_default_model, redact
 from tablewright.llm.similarity.jaccard import drop_near_duplicates
-from tablewright.llm.tokens.encoding import decode_ids, encode_texts
+from tablewright.llm.tokens.encoding import encode_texts
 from tablewright.llm.tokens.vocabulary import Vocabulary, tokenizer_file
 from tablewright.session import spread
 from tablewright.sources.outputs import OutputFolder
@@ -43,7 +43,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, none for null, and say whether decoding them ``round_trips``."""
     vocabulary = Vocabulary.from_ranks(tokenizer_file(RANKS_FILE))
-    decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
+    decoded = encode_texts(docs, vocabulary, decode=True)
     restored = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.withColumn("round_trips", restored).drop("text", "decoded")
 

@@ -13,7 +13,7 @@ from tablewright.llm.sharding import assign_shards, shard_of, with_slots
 from tablewright.llm.similarity.embeddings import BinaryCodes, with_vector_components
 from tablewright.llm.similarity.jaccard import ShingleSimilarity, with_similarity_classes
 from tablewright.llm.tokens.counting import count_tokens
-from tablewright.llm.tokens.encoding import decode_ids, encode_texts
+from tablewright.llm.tokens.encoding import encode_texts
 from tablewright.llm.tokens.vocabulary import Vocabulary, tokenizer_file
 from tablewright.llm.toxicity.model import ToxicityModel, with_toxicity
 from tablewright.operators.relational.joins import as_lookup
@@ -103,7 +103,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document and decode it again, with digests of its ids and of the decoded bytes."""
     vocabulary = Vocabulary.from_ranks(tokenizer_file(RANKS_FILE, tokenizer_dir))
-    return decode_ids(encode_texts(_documents(spark, data_dir), vocabulary), vocabulary).select(
+    return encode_texts(_documents(spark, data_dir), vocabulary, decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

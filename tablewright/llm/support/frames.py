@@ -84,6 +84,7 @@ def with_kernel_columns(
 
     @F.arrow_udf(schema)
     def apply_kernel(batch: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         if block_bytes is None:
             return run(batch)
         return pa.concat_arrays([run(batch[part]) for part in slabs(pc.binary_length(batch).to_numpy(), block_bytes)])

@@ -9,16 +9,17 @@ and is encoded where it is read.
 Ids are kept as training loaders read them: one binary value of little-endian unsigned 32-bit integers.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.core import column
 from tablewright.llm.support.arrays import offsets_of, ranges
-from tablewright.llm.support.frames import fingerprint, free_name, text_of, with_kernel_columns
+from tablewright.llm.support.frames import columns_except, fingerprint, text_of, with_kernel_columns
 from tablewright.llm.support.texts import TextBlock
 from tablewright.llm.tokens.pretokens import CONTEXT_CHARS, pretoken_bounds
 from tablewright.llm.tokens.vocabulary import Vocabulary
@@ -75,7 +76,7 @@ def _encode_chunks(vocabulary: Vocabulary, chunks: pa.StructArray) -> tuple:
     return heads, _packed(ids, offsets_of(counts)[offsets_of(inner)]), tails
 
 
-def _stitch(vocabulary: Vocabulary, texts: pa.ListArray) -> list[list]:
+def _stitch(vocabulary: Vocabulary, texts: pa.ListArray) -> list[pa.Array]:
     """Join each text's encoded chunks, with the ids of the pre-token across each seam between them."""
     stitched = []
     for chunks in texts.to_pylist():
@@ -89,11 +90,24 @@ def _stitch(vocabulary: Vocabulary, texts: pa.ListArray) -> list[list]:
         ids, counts = vocabulary.encode(pa.array(seams, pa.large_binary()))
         encoded = _packed(ids, offsets_of(counts)).to_pylist()
         stitched.append(b"".join(seam + body for seam, body in zip(encoded, bodies, strict=True)))
-    return [stitched]
+    return [pa.array(stitched, pa.large_binary())]
 
 
-def _encode_in_chunks(docs: DataFrame, vocabulary: Vocabulary, text: str, chunk_bytes: int) -> DataFrame:
-    ids = free_name(docs, "_ids")
+def _decode(vocabulary: Vocabulary, packed: pa.Array) -> list[pa.Array]:
+    block = TextBlock.of(packed)
+    return [vocabulary.decode(block.data.view(ID_TYPE), block.offsets // ID_TYPE.itemsize).to_arrow()]
+
+
+def _with_ids(df: DataFrame, source: Column, encode: Callable, vocabulary: Vocabulary, decode: bool) -> DataFrame:
+    def run(values: pa.Array) -> list[pa.Array]:
+        (ids,) = encode(vocabulary, values)
+        return [ids, *_decode(vocabulary, ids)] if decode else [ids]
+
+    ddl = "token_ids binary, decoded binary" if decode else "token_ids binary"
+    return with_kernel_columns(df, source, run, ddl, _BLOCK_BYTES if encode is _encode_whole else None)
+
+
+def _encode_in_chunks(docs: DataFrame, vocabulary: Vocabulary, text: str, chunk_bytes: int, decode: bool) -> DataFrame:
     texts = docs.select(fingerprint(text_of(text)).alias("fingerprint"), text_of(text).alias("text"))
     ddl = "chunks array<struct<place: int, data: binary, start: int, end: int>>"
     cut = with_kernel_columns(texts, F.col("text"), partial(_cut_into_chunks, chunk_bytes), ddl)
@@ -105,29 +119,26 @@ def _encode_in_chunks(docs: DataFrame, vocabulary: Vocabulary, text: str, chunk_
         .groupBy("fingerprint")
         .agg(F.sort_array(F.collect_list(F.struct("place", "head", "body", "tail"))).alias("parts"))
     )
-    encoded = with_kernel_columns(parts, F.col("parts"), partial(_stitch, vocabulary), "ids binary", None)
-    rows = docs.select(fingerprint(text_of(text)).alias("fingerprint"), F.struct("*").alias("row"))
-    joined = join_per_key(rows, encoded.select("fingerprint", F.col("ids").alias(ids)).hint("merge"), ["fingerprint"])
-    return joined.select("row.*", ids).drop("token_ids").withColumnRenamed(ids, "token_ids")
+    encoded = _with_ids(parts, F.col("parts"), _stitch, vocabulary, decode).drop("parts")
+    _, *added = encoded.columns
+    rows = docs.select(fingerprint(text_of(text)), F.struct(*columns_except(docs, added))).toDF("fingerprint", "row")
+    return join_per_key(rows, encoded.hint("merge"), ["fingerprint"]).select("row.*", *added)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", chunk_bytes: int = 1 << 16) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", chunk_bytes: int = 1 << 16, decode: bool = False
+) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``. A null or empty text has no ids, and special strings are ordinary text.
 
     The ids are the same for any ``chunk_bytes``. Only texts longer than that are shuffled, each distinct one once.
+    ``decode`` also adds what ``decode_ids`` would, without the second Python worker that this takes for each task.
     """
     is_long = F.coalesce(F.octet_length(column(text)), F.lit(0)) > chunk_bytes
-    whole = partial(_encode_whole, vocabulary)
-    short = with_kernel_columns(docs.where(~is_long), text_of(text), whole, "token_ids binary", _BLOCK_BYTES)
-    encoded = short.union(_encode_in_chunks(docs.where(is_long), vocabulary, text, chunk_bytes))
+    short = _with_ids(docs.where(~is_long), text_of(text), _encode_whole, vocabulary, decode)
+    encoded = short.union(_encode_in_chunks(docs.where(is_long), vocabulary, text, chunk_bytes, decode))
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / ID_TYPE.itemsize).cast("long"))
 
 
 def decode_ids(df: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``: the tokens' raw bytes, which need not be valid UTF-8. Null ids decode to no bytes."""
-
-    def decode(packed: pa.Array) -> list[pa.Array]:
-        block = TextBlock.of(packed)
-        return [vocabulary.decode(block.data.view(ID_TYPE), block.offsets // ID_TYPE.itemsize).to_arrow()]
-
-    return with_kernel_columns(df, F.coalesce(column(ids), F.lit(b"")), decode, "decoded binary")
+    return with_kernel_columns(df, F.coalesce(column(ids), F.lit(b"")), partial(_decode, vocabulary), "decoded binary")
