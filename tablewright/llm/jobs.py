@@ -7,7 +7,7 @@ from tablewright.llm.decontamination import with_overlaps
 from tablewright.llm.language import LanguageIdentifier, with_language
 from tablewright.llm.pii.detection import fit_default_model, with_personal_data
 from tablewright.llm.pii.rules import RULE_KINDS
-from tablewright.llm.scoring.context_mixing import ContextMixer, with_mixing_scores
+from tablewright.llm.scoring.context_mixing import ContextMixer
 from tablewright.llm.scoring.unigrams import UnigramModel
 from tablewright.llm.sharding import assign_shards, shard_of, with_slots
 from tablewright.llm.similarity.embeddings import BinaryCodes, with_vector_components
@@ -93,9 +93,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by context mixing and by a unigram baseline. A tenth is held out."""
     docs = _documents(spark, data_dir).withColumn("held_out", _in_fold(10, 0))
     training = docs.where(~F.col("held_out"))
-    baseline, mixed = UnigramModel.fit(training), with_mixing_scores(docs, ContextMixer.fit(training))
+    baseline, mixer = UnigramModel.fit(training), ContextMixer.fit(training)
     train_tokens = F.lit(baseline.total).cast("long").alias("train_tokens")
-    return baseline.score(mixed, keep=["doc_id", "held_out", "score", "bits_per_byte"]).select(
+    return baseline.score(docs, keep=["doc_id", "held_out"], rival=mixer).select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte"
     )
 

@@ -7,7 +7,6 @@ the hot words out of the join that serves all others.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.core import column
+from tablewright.llm.scoring.context_mixing import ContextMixer
 from tablewright.llm.support.arrays import GOLDEN, HashTable, offsets_of, run_sums, slabs, sorted_counts
 from tablewright.llm.support.frames import BLOCK_BYTES, bound_batches, text_of, with_kernel_columns
 from tablewright.llm.support.texts import TextBlock
@@ -85,15 +85,23 @@ class UnigramModel:
         tokens, common_uses = (values.to_numpy() for values in counts.where(is_common).toArrow().columns)
         return cls(sum(uses), sum(words), HashTable(tokens.view(np.uint64), common_uses), counts.where(~is_common))
 
-    def score(self, docs: DataFrame, keep: Sequence[str], text: str = "text") -> DataFrame:
+    def score(
+        self, docs: DataFrame, keep: Sequence[str], text: str = "text", rival: ContextMixer | None = None
+    ) -> DataFrame:
         """The columns ``keep`` of each row, with ``n_tokens``, ``n_known`` and the log10 probability ``base_score``.
 
-        A null or empty text has just the end token. Without training rows, every score is 0.
+        A null or empty text has just the end token. Without training rows, every score is 0. A ``rival`` adds its
+        ``score`` and ``bits_per_byte`` in the same pass and the same Python worker.
         """
-        row = F.struct(*[column(name) for name in keep if name.lower() not in _RESULTS])
+        common, compared = self.common, ("score", "bits_per_byte") if rival else ()
+
+        def score_block(texts: pa.Array) -> tuple:
+            return _score_common(common, texts) + (rival.score(texts) if rival else ())
+
+        row = F.struct(*[column(name) for name in keep if name.lower() not in _RESULTS + compared])
         rows = docs.select(row.alias("row"), text_of(text).alias("text"))
-        ddl = "n_tokens long, known long, gain double, others array<long>"
-        scored = with_kernel_columns(rows, F.col("text"), partial(_score_common, self.common), ddl).drop("text")
+        ddl = "n_tokens long, known long, gain double, others array<long>" + "".join(f", {n} double" for n in compared)
+        scored = with_kernel_columns(rows, F.col("text"), score_block, ddl, 4 * BLOCK_BYTES).drop("text")
         stored = materialize(scored.withColumn("number", F.monotonically_increasing_id()))
         rare = (
             stored.select("number", F.explode("others").alias("token"))
@@ -107,4 +115,5 @@ class UnigramModel:
             "n_tokens",
             (F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),
             (F.col("n_tokens") * unknown + F.col("gain") + F.zeroifnull("rare_gain")).alias("base_score"),
+            *compared,
         )
