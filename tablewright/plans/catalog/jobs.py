@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.core import column
 from tablewright.operators.catalog import annotations, dictionary, governance, relationships, requirements, summaries
 from tablewright.operators.catalog.entries import ENTRY_KEY, TableAnnotations
+from tablewright.operators.catalog.history import column_changes
 from tablewright.operators.quality.rules import check_table, rule_table, unlisted_values
 from tablewright.session import concurrently, materialize, spread
 from tablewright.sources import metadata_files, schema_documents
@@ -79,6 +80,15 @@ def schema_file_import(spark: SparkSession, data_dir: str, output_dir: str | Non
     return imported
 
 
+def schema_version_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the columns that each version of a schema file added, removed or changed, and list unreadable versions."""
+    parsed = _parsed_files(spark, data_dir, metadata_files.SCHEMA_KINDS)
+    history, _ = OutputFolder.for_job(spark, "schema_version_changes", output_dir).write_tables(
+        schema_history=column_changes(parsed), unreadable_files=metadata_files.unreadable_files(parsed)
+    )
+    return history
+
+
 def dataset_from_requirements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "customer_transactions"
 ) -> DataFrame:
