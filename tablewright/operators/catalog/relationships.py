@@ -68,6 +68,11 @@ def shared_keys(catalog: DataFrame) -> DataFrame:
     return join_per_key(keys, partners, ["join_key"])
 
 
+def key_sets(catalog: DataFrame) -> DataFrame:
+    """Each dataset that has identifiers, with them as the ascending list ``keys``."""
+    return dataset_keys(catalog).groupBy("dataset_name").agg(F.sort_array(F.collect_list("join_key")).alias("keys"))
+
+
 def join_partners(catalog: DataFrame) -> DataFrame:
     """Each dataset with those that share an identifier with it, ranked by how many they share."""
     partners = materialize(

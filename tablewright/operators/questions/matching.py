@@ -204,21 +204,30 @@ def named_categories(wordings: Wordings, catalog: DataFrame) -> DataFrame:
     return substring_join(wordings.fenced(), needle_index(needles), "dataset_name", "wording_id").drop("needle")
 
 
-def similar_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
-    """Each wording with the entries whose TF-IDF cosine ``similarity`` to it is above ``MIN_SIMILARITY``."""
-    asked = term_counts(clustered(wordings.distinct, *WORDING_KEY), WORDING_KEY, F.col("text"), index.stop_words)
+def asked_terms(wordings: Wordings, stop_words: Sequence[str]) -> DataFrame:
+    """Each wording's terms with their counts."""
+    return term_counts(clustered(wordings.distinct, *WORDING_KEY), WORDING_KEY, F.col("text"), stop_words)
+
+
+def cosine_matches(hits: DataFrame, search: Sequence[str]) -> DataFrame:
+    """From asked terms joined with all their holders: the entries similar to each ``search`` of one dataset."""
     own = F.col("term_count") * F.col("idf")
     # A term meets each of its holders once, so its share of the question's length is spread over them.
-    length = F.sqrt(F.sum(own * own / F.col("holders")).over(Window.partitionBy(*WORDING_KEY)))
+    length = F.sqrt(F.sum(own * own / F.col("holders")).over(Window.partitionBy(*search)))
     return (
-        asked.join(index.terms, ["term", "dataset_name"])
-        .withColumn("product", own / length * F.col("weight"))
-        .groupBy(*WORDING_KEY, *_ENTRY)
+        hits.withColumn("product", own / length * F.col("weight"))
+        .groupBy(*search, *_ENTRY)
         .agg(F.least(F.sum("product"), F.lit(1.0)).alias("similarity"))
         .where(F.col("similarity") > MIN_SIMILARITY)
     )
 
 
+def similar_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
+    """Each wording with the entries whose TF-IDF cosine ``similarity`` to it is above ``MIN_SIMILARITY``."""
+    hits = asked_terms(wordings, index.stop_words).join(index.terms, ["term", "dataset_name"])
+    return cosine_matches(hits, WORDING_KEY)
+
+
 def relevant_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     """Each wording with its relevant entries: ``source``, ``score``, ``relevance_rank`` and mention flags.
 

@@ -2,15 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.core import strings
+from tablewright.functions.core import literal, strings
 from tablewright.functions.text import matches_of
-from tablewright.operators.catalog.relationships import dataset_keys
-from tablewright.operators.questions.matching import WORDING_KEY, Wordings
+from tablewright.operators.catalog.entries import in_order
+from tablewright.operators.catalog.relationships import dataset_keys, key_sets
+from tablewright.operators.questions.matching import WORDING_KEY, CatalogIndex, Wordings, asked_terms, cosine_matches
 from tablewright.operators.relational.joins import as_lookup
 from tablewright.operators.relational.ordering import top_per_group
+from tablewright.session import clustered, concurrently, union_all
+
+# The semantic type without which a question of each intent can't be answered.
+NEEDED_STYPES = {"aggregation": "numerical", "comparison": "categorical", "trend": "timestamp"}
+
+_CANDIDATE = [*WORDING_KEY, "other_dataset"]
 
 
 def _words(text: Column, stop_words: Sequence[str]) -> Column:
@@ -34,3 +41,68 @@ def suggest_joins(wordings: Wordings, catalog: DataFrame, stop_words: Sequence[s
     )
     best = top_per_group(options, [*WORDING_KEY, "word"], [*preference, "join_key"], 1)
     return best.select(*WORDING_KEY, "word", "other_dataset", "column_name", "join_key")
+
+
+def _as_other(df: DataFrame) -> DataFrame:
+    return df.withColumnRenamed("dataset_name", "other_dataset")
+
+
+def _partners_holding(wanted: DataFrame, held: DataFrame, keys: DataFrame, thing: str) -> DataFrame:
+    """For each dataset and ``thing`` wanted for it, every ``other_dataset`` that holds it and shares an identifier.
+
+    The two meet on the identifier and the thing together, so partners that have nothing to offer are never paired.
+    """
+    asking, offering = [
+        side.select("dataset_name", thing).distinct().join(keys, "dataset_name") for side in (wanted, held)
+    ]
+    met = clustered(asking, "dataset_name", thing).join(as_lookup(_as_other(offering)), ["join_key", thing])
+    return met.where(F.col("dataset_name") != F.col("other_dataset")).drop("join_key").distinct()
+
+
+def _matching_partners(wordings: Wordings, index: CatalogIndex, keys: DataFrame) -> DataFrame:
+    """Each wording with the similar columns of its dataset's partners, except those named like one of its own."""
+    asked = asked_terms(wordings, index.stop_words)
+    holders = as_lookup(_partners_holding(asked, index.terms, keys, "term"))
+    hits = asked.join(holders, ["term", "dataset_name"]).join(_as_other(index.terms), ["term", "other_dataset"])
+    name = F.lower("column_name").alias("name")
+    own_names = as_lookup(index.catalog.select("dataset_name", name))
+    return cosine_matches(hits, _CANDIDATE).select("*", name).join(own_names, ["dataset_name", "name"], "left_anti")
+
+
+def _needed_partners(wordings: Wordings, catalog: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each wording whose dataset lacks the semantic type that its intent needs, with the partners that have it."""
+    needed = literal(NEEDED_STYPES, "map<string,string>")[F.col("intent")]
+    needs, held = wordings.distinct.select(*WORDING_KEY, needed.alias("stype")), catalog.select("dataset_name", "stype")
+    unmet = needs.select("dataset_name", "stype").dropna().distinct().subtract(held.distinct())
+    filling = as_lookup(_partners_holding(unmet, held, keys, "stype"))
+    return needs.join(filling, ["dataset_name", "stype"]).select(*_CANDIDATE, F.lit(True).alias("fills_need"))
+
+
+def rank_join_tables(wordings: Wordings, index: CatalogIndex) -> DataFrame:
+    """Each wording with the datasets that share an identifier with its own and are worth joining, by ``join_rank``.
+
+    A partner is worth it if it has ``matched_columns``, which resemble the wording by the partner's own TF-IDF weights,
+    or if it ``fills_need`` for a semantic type. Those that do come first, then those of greater similarity ``score``.
+    """
+    keys = as_lookup(dataset_keys(index.catalog))
+    matching, needed, sets = concurrently(
+        keys.sparkSession,
+        lambda: _matching_partners(wordings, index, keys),
+        lambda: _needed_partners(wordings, index.catalog, keys),
+        lambda: as_lookup(key_sets(index.catalog)),
+    )
+    order = [F.desc("fills_need"), F.round("score", 9).desc(), "other_dataset"]
+    return (
+        clustered(union_all([matching, needed]), *WORDING_KEY)
+        .groupBy(*_CANDIDATE)
+        .agg(
+            in_order("column_name").alias("matched_columns"),
+            F.zeroifnull(F.max("similarity")).alias("score"),
+            (F.count("fills_need") > 0).alias("fills_need"),
+        )
+        .withColumn("join_rank", F.row_number().over(Window.partitionBy(*WORDING_KEY).orderBy(*order)))
+        .join(sets, "dataset_name")
+        .join(sets.toDF("other_dataset", "other_keys"), "other_dataset")
+        .withColumn("shared_keys", F.sort_array(F.array_intersect("keys", "other_keys")))
+        .drop("keys", "other_keys")
+    )

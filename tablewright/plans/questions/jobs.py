@@ -118,6 +118,14 @@ def question_join_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return wordings.for_each_question(found).select("question_id", "word", "other_dataset", "column_name", "join_key")
 
 
+def question_join_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the datasets worth joining for each question, with the keys to join on and the columns to be gained."""
+    wordings = _wordings(spark, data_dir)
+    ranked = wordings.for_each_question(partners.rank_join_tables(wordings, _index(spark, data_dir)))
+    about_partner = ["other_dataset", "shared_keys", "matched_columns", "score", "fills_need", "join_rank"]
+    return ranked.select("question_id", "dataset_name", *about_partner)
+
+
 def question_to_sql(
     spark: SparkSession,
     data_dir: str,
