@@ -211,6 +211,10 @@ def fit_model(
     space = space.without(target.task.hidden)
     estimator = trainer.estimator(space, target)
     target.warn_of_class_problems()
+    if target.task_type != "regression" and len(target.train_classes) == 1:
+        is_never = target.task_type == "binary" and target.train_classes == ["0"]
+        certainty = UNSEEN_CLASS_SCORE if is_never else -UNSEEN_CLASS_SCORE
+        return LinearModel(space, target, [[0.0] * space.width], [certainty])
     if not target.rows("train") or not space.width:
         logger.warning("%s has no features or no labelled training rows, so all its outputs are 0", target.name)
         return LinearModel(space, target, [[0.0] * space.width], [0.0])

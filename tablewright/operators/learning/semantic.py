@@ -1,20 +1,36 @@
 """From columns of any semantic type to the numbers and categories that a feature space takes."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from tablewright.functions.core import column, is_finite
 from tablewright.functions.dates import SECONDS_PER_DAY
 from tablewright.functions.text import WORD_CHARACTER, lowered, matches_of
-from tablewright.operators.catalog.entries import SEMANTIC_TYPES
+from tablewright.operators.catalog.entries import SEMANTIC_TYPES, attach_metadata
 
 Parts = dict[str, Column]
 
 
+def _stype_of(stored: DataType) -> str:
+    if isinstance(stored, ArrayType):
+        return "sequence_numerical" if isinstance(stored.elementType, NumericType) else "multicategorical"
+    if isinstance(stored, DateType | TimestampType | TimestampNTZType):
+        return "timestamp"
+    return "numerical" if isinstance(stored, NumericType) else "categorical"
+
+
+def usable_stypes(df: DataFrame, stypes: Mapping[str, str | None]) -> dict[str, str]:
+    """The given semantic types, with an unset or unknown one replaced by what the column's stored type suggests."""
+    return {
+        name: stype if stype in SEMANTIC_TYPES else _stype_of(df.schema[name].dataType)
+        for name, stype in stypes.items()
+    }
+
+
 def _moment(value: Column, stored: DataType) -> tuple[Parts, Parts]:
     """Time as a number, and its place in the year, the week and the day; in UTC if it is an instant."""
     if isinstance(stored, TimestampType):
@@ -57,6 +73,9 @@ class SemanticEncoding:
         sizes = df.agg(*[F.max(F.array_size(column(name))) for name in embedded]).first() if embedded else []
         return cls(dict(stypes), {name: size or 0 for name, size in zip(embedded, sizes, strict=True)})
 
+    def without(self, columns: Sequence[str]) -> "SemanticEncoding":
+        return replace(self, stypes={name: stype for name, stype in self.stypes.items() if name not in columns})
+
     def _parts(self, name: str, stored: DataType) -> tuple[Parts, Parts]:
         value, stype, is_list = column(name), self.stypes[name], isinstance(stored, ArrayType)
         if stype == "numerical":
@@ -64,7 +83,7 @@ class SemanticEncoding:
         if stype == "timestamp":
             return _moment(value, stored)
         if stype == "sequence_numerical":
-            return _series(value), {}
+            return _series(value if is_list else F.array(value.cast("string"))), {}
         if name in self.dimensions:
             return {str(at): F.get(value, at) for at in range(self.dimensions[name])}, {}
         if is_list or stype == "categorical":
@@ -77,10 +96,13 @@ class SemanticEncoding:
         """The rows with their features added, and the names of the numeric and of the categorical ones.
 
         Text, also text that was meant to be embedded but is stored as it is, becomes the list of its words.
+        A feature has its column's metadata, along with the ``stype`` and the name of that ``source_column``.
         """
-        numeric, categorical = {}, {}
-        for name in self.stypes:
+        numeric, categorical, metadata = {}, {}, {}
+        for name, stype in self.stypes.items():
             numbers, categories = self._parts(name, df.schema[name].dataType)
             numeric |= {f"{name}:{part}": value for part, value in numbers.items()}
             categorical |= {f"{name}:{part}": value for part, value in categories.items()}
-        return df.withColumns(numeric | categorical), list(numeric), list(categorical)
+            described = df.schema[name].metadata | {"stype": stype, "source_column": name}
+            metadata |= {f"{name}:{part}": described for part in numbers | categories}
+        return attach_metadata(df.withColumns(numeric | categorical), metadata), list(numeric), list(categorical)

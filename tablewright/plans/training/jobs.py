@@ -5,7 +5,7 @@ An iterative fit stops at ``loss_tolerance`` or after ``max_iterations``, and it
 """
 
 import time
-from dataclasses import asdict, replace
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +25,11 @@ from tablewright.operators.learning.models import (
     Trainer,
     encode_examples,
     fit_model,
-    load_model,
 )
 from tablewright.operators.learning.multitask import MultiTaskModel, SeparateModels, class_name
 from tablewright.operators.learning.pca import PrincipalComponents
-from tablewright.operators.learning.semantic import SemanticEncoding
 from tablewright.operators.learning.splits import keyed_subset
+from tablewright.operators.learning.table_models import TableModel, fit_table_models
 from tablewright.operators.learning.targets import Target, Task, fit_targets
 from tablewright.plans import census
 from tablewright.plans.components.jobs import pca_analysis_report
@@ -267,35 +266,35 @@ def catalog_model_training(
     annotations = TableAnnotations.load(read_table(spark, data_dir, "column_catalog"), table, rows.columns)
     key = key or rows.columns[0]
     stypes = {name: stype for name, stype in annotations.feature_stypes().items() if stype and name != target}
-    encoding = SemanticEncoding.fit(rows, stypes)
-    examples, numeric, categorical = encoding.expand(rows.withColumn("subset", keyed_subset(column(key))))
+    examples = annotations.attach(rows).withColumn("subset", keyed_subset(column(key)))
     is_number = target in number_columns(rows) and target not in annotations.columns(stype="categorical")
-    space, (fitted,) = concurrently(
-        spark,
-        lambda: FeatureSpace.fit(subset(examples, "train"), numeric, categorical),
-        lambda: fit_targets(examples, [Task(target, "regression" if is_number else "categorical")]),
-    )
-    model = fit_model(subset(examples, "train"), space, fitted, Trainer(family, max_iterations, loss_tolerance))
+    task = Task(target, "regression" if is_number else "categorical")
+    (model,) = fit_table_models(examples, stypes, [task], Trainer(family, max_iterations, loss_tolerance))
     outputs = OutputFolder.for_job(spark, "catalog_model_training", output_dir)
-    model.save(spark, outputs.new_version("model"), key=key, encoding=asdict(encoding))
-    scored = metrics.score_rows(model.with_truth(model.predict(examples)))
+    model.save(spark, outputs.new_version("model"), key=key)
+    scored = metrics.score_rows(model.compare(examples, ["subset"]))
     return outputs.write_table("metrics", metrics.loss_and_accuracy(scored, ["subset"]))
 
 
 def catalog_model_scoring(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, table: str = "legacy_customers"
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    table: str = "legacy_customers",
+    model: str = "model",
+    key: str | None = None,
 ) -> DataFrame:
-    """Score every row of a table with the newest model that ``catalog_model_training`` saved in ``model_dir``.
+    """Score every row of a table with the newest version of a ``model`` that any job saved in ``model_dir``.
 
-    The table needs the model's key and features, but no target. Without a folder, that job's default model is
-    trained first.
+    The table needs the model's features, but no target. Rows are named by ``key``, else by the key saved with the
+    model, else by the first column. Without a folder, the default model of ``catalog_model_training`` is trained first.
     """
     saved = OutputFolder.for_job(spark, "catalog_model_training", model_dir)
     if model_dir is None:
         catalog_model_training(spark, data_dir, saved.root)
-    record, model = saved.read_record("model"), load_model(spark, saved.latest("model"))
-    rows, *_ = SemanticEncoding(**record["encoding"]).expand(read_as_stored(spark, data_dir, table))
-    return model.predict(rows).select(column(record["key"]), "predicted")
+    rows = read_as_stored(spark, data_dir, table)
+    key = key or saved.read_record(model).get("key", rows.columns[0])
+    return TableModel.load(spark, saved.latest(model)).predict(rows).select(column(key), "predicted")
 
 
 def validate_prepare_train(
