@@ -50,6 +50,11 @@ def exact_profile(df: DataFrame, distinct_for: Sequence[str]) -> DataFrame:
     return profile.withColumn("distinct_count", F.coalesce("distinct_count", no_values))
 
 
+def number_means(df: DataFrame) -> DataFrame:
+    """The ``mean_value`` of each number column."""
+    return _per_column(df, number_columns(df), "mean_value double", lambda name: [F.avg(column(name).cast("double"))])
+
+
 def approximate_profile(df: DataFrame) -> DataFrame:
     """Exact counts and extremes with sketched distinct counts and quartiles: one scan, no row shuffled."""
     numbers = number_columns(df)

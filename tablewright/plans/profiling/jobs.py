@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import matches_of
 from tablewright.operators.catalog import summaries
-from tablewright.operators.catalog.entries import TableAnnotations, attach_metadata
+from tablewright.operators.catalog.entries import TableAnnotations, attach_metadata, entries_of
 from tablewright.operators.catalog.relationships import key_containment
 from tablewright.operators.quality import profiles
+from tablewright.operators.quality.associations import annotated_associations
 from tablewright.operators.quality.discovery import describe_columns, infer_schema
-from tablewright.session import concurrently, union_all
+from tablewright.operators.quality.report import report_sections
+from tablewright.session import concurrently, materialize, union_all
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import CENSUS_NUMERIC, STORED_DATASETS, read_as_stored, read_table
 
@@ -97,6 +99,33 @@ def stored_table_summary(
     return summaries.with_table_facts(summaries.schema_summaries(catalog, datasets), measured)
 
 
+def table_profile_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tables: tuple[str, ...] = tuple(STORED_DATASETS)
+) -> DataFrame:
+    """Measure how each two numerical or categorical columns of annotated tables relate, and write a page for each.
+
+    The catalog chooses the columns. The HTML page also shows every column's counts, range, mean and business context.
+    Repeated rows and placeholder values count like any others.
+    """
+    catalog = read_table(spark, data_dir, "column_catalog")
+
+    def profile(name: str) -> tuple[DataFrame, DataFrame]:
+        table = read_as_stored(spark, data_dir, name)
+        pairs = materialize(annotated_associations(table, TableAnnotations.load(catalog, name, table.columns)))
+        columns = (
+            profiles.exact_profile(table, table.columns)
+            .join(profiles.number_means(table), "column_name", "left")
+            .join(entries_of(catalog, name), "column_name", "left")
+        )
+        dataset = F.lit(name).alias("dataset_name")
+        return pairs.select(dataset, "*"), report_sections(f"Profile of {name}", columns, pairs).select(dataset, "*")
+
+    measured, pages = zip(*concurrently(spark, *[partial(profile, name) for name in tables]), strict=True)
+    outputs = OutputFolder.for_job(spark, "table_profile_report", output_dir)
+    outputs.write_documents("html_reports", union_all(pages), "dataset_name")
+    return union_all(measured)
+
+
 def approximate_column_profile(spark: SparkSession, data_dir: str, table: str = "customer_transactions") -> DataFrame:
     """Profile every column of a large table in one scan, with sketched distinct counts and quartiles."""
     return profiles.approximate_profile(read_as_stored(spark, data_dir, table))
