@@ -1,174 +1,160 @@
 """A bitwise language model by online logistic context mixing (after Mahoney, 2005).
 
-Each bit of a text is predicted in several hashed contexts: the bytes just before it, and the word so far. Those
+Each bit of a text is predicted in several contexts: the bytes just before it, and the word so far. Those
 predictions come from counts over the whole training corpus. A mixer adds their logits with weights that are gated
 by the bit's place in its byte, and an adaptive probability map refines the result by shifting it and bending it
 about even odds. Weights and maps learn online, by a gradient step after each bit has been scored.
 
-A-Z are lower-cased, and an end byte follows each text. The adaptive state starts afresh in every segment of a text,
-so a score depends on no other row, and thousands of segments advance in step as the lanes of one array.
+The counts stay in a table of any size. Those of the commonest contexts are broadcast, and a join brings each text
+the others that it needs.
+
+The adaptive state starts afresh in every segment of a text, so a score depends on no other row, and thousands of
+segments advance in step as the lanes of one array.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-
-from tablewright.llm.support.arrays import mix, owners_of, ranges, slabs, sorted_counts
-from tablewright.llm.support.frames import bound_batches, text_of, with_kernel_columns
-from tablewright.llm.support.texts import TextBlock
-from tablewright.session import gather
+from pyspark.sql import functions as F
+
+from tablewright.llm.scoring.contexts import KINDS, LOGIT_STEPS, EventCounts, distinct_grams, partial_counts
+from tablewright.llm.support.arrays import offsets_of, owners_of, ranges
+from tablewright.llm.support.frames import (
+    Kernel,
+    bound_batches,
+    fingerprint,
+    free_name,
+    text_of,
+    with_content_facts,
+    with_kernel_columns,
+)
+from tablewright.session import gather, materialize
 
 SEGMENT_BYTES = 1000
+MIXING_BLOCK_BYTES = 1 << 22
 
-# A context is a 32-bit state that is multiplied by its factor before each byte is added. So the first keeps two
-# bytes, the second four, and the third, which starts afresh with each word, up to seven.
-_FACTORS = np.array([[1 << 16], [1 << 8], [1 << 5]], np.uint32)
-_MULTIPLIERS = mix(np.arange(3)[:, None]).astype(np.uint32) | 1
-_HISTORY_BYTES = 7
-_END = 0xFF
-_PRIOR_COUNT = 0.2
-_LOGIT_STEPS = 12
 _MIXER_RATE = 0.006
 _REFINER_RATE = 0.02
-_PART_CELLS = 1 << 15
-_BLOCK_BYTES = 1 << 21
-
-# For each half-byte: the nodes that it passes in a binary tree numbered from 1, and +1 or -1 for each of its bits.
-_NODES = np.arange(16, 32)[:, None] >> np.arange(4, 0, -1)
-_TURNS = (2 * (np.arange(16)[:, None] >> np.arange(3, -1, -1) & 1) - 1).astype(np.int8)
-
-
-class _Lanes:
-    """The segments of some texts side by side, longest first. ``owners`` tells the text of each."""
-
-    def __init__(self, texts: pa.Array):
-        block = TextBlock.of(pc.ascii_lower(texts))
-        self.text_lengths = block.lengths + 1
-        segments = -(-self.text_lengths // SEGMENT_BYTES)
-        owners, skipped = owners_of(segments), ranges(0, segments) * SEGMENT_BYTES
-        lengths = np.minimum(self.text_lengths[owners] - skipped, SEGMENT_BYTES)
-        order = np.argsort(-lengths, kind="stable")
-        self.owners, self._active = owners[order], np.searchsorted(-lengths[order], -np.arange(lengths.max()))
-        gaps = np.append(np.full(len(block), _HISTORY_BYTES), SEGMENT_BYTES)
-        padded = np.insert(block.data, np.repeat(block.offsets, gaps), _END)
-        starts = block.offsets[owners] + _HISTORY_BYTES * owners + skipped
-        self._bytes = sliding_window_view(padded, _HISTORY_BYTES + len(self._active))[starts[order]].T.copy()
-
-    def steps(self, table_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Byte after byte, for the lanes that still run: the byte, and the table slot of each of its contexts."""
-        states = np.zeros((len(_FACTORS), len(self.owners)), np.uint32)
-        for step, narrow in enumerate(self._bytes, -_HISTORY_BYTES):
-            row = narrow.astype(np.uint32)
-            if step >= 0:
-                lanes = self._active[step]
-                yield row[:lanes], states[:, :lanes] * _MULTIPLIERS >> 32 - table_bits
-            states *= _FACTORS
-            states[-1] *= narrow > ord(" ")
-            states += row
-
-
-def _cells(values: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """The cells for both halves of a byte. A slot has one for each high half; the next 16 slots serve the low."""
-    return (slots << 4)[..., None, :] + np.array([values >> 4, values + 16])
-
-
-def _table_parts(table_bits: int) -> int:
-    return ((16 << table_bits) + 256) // _PART_CELLS + 1
-
-
-def _count_cells(table_bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's counts, as the non-zero cells of each part of the table."""
-    counts = np.zeros((_table_parts(table_bits), _PART_CELLS), np.int64)
-    for texts in (batch["text"] for batch in batches):
-        for block in slabs(pc.binary_length(texts).to_numpy(), _BLOCK_BYTES):
-            steps = _Lanes(texts[block]).steps(table_bits)
-            events, uses = sorted_counts(np.concatenate([slots << 8 | values for values, slots in steps], axis=None))
-            for cells in _cells(events & 0xFF, events >> 8):
-                np.add.at(counts.ravel(), cells.astype(np.intp), uses)
-    for part, own in enumerate(counts):
-        if len(cells := np.flatnonzero(own).astype(np.uint16)):
-            yield pa.record_batch({"part": [part], "cells": [cells.tobytes()], "counts": [own[cells].tobytes()]})
-
-
-def _merge_into_logits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up each part's counts, and turn each slot into the logits of a one at the nodes 1 to 15 of its tree."""
-    totals: dict[int, np.ndarray] = {}
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        if row["part"] not in totals:
-            totals[row["part"]] = np.zeros(_PART_CELLS, np.int64)
-        totals[row["part"]][np.frombuffer(row["cells"], np.uint16)] += np.frombuffer(row["counts"], np.int64)
-    for part, counts in totals.items():
-        logits = np.zeros((_PART_CELLS // 16, 16))
-        for nodes in (1, 2, 4, 8):
-            turns = counts.reshape(len(logits), nodes, 2, -1).sum(axis=3) + _PRIOR_COUNT
-            logits[:, nodes : 2 * nodes] = np.log(turns[..., 1] / turns[..., 0])
-        steps = np.clip(np.round(logits * _LOGIT_STEPS), -127, 127).astype(np.int8)
-        yield pa.record_batch({"part": [part], "logits": [steps.tobytes()]})
+_SLAB_BYTES = 1 << 14
+
+# For each byte: +1 or -1 for each of its bits.
+_TURNS = (2 * (np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1) - 1).astype(np.float32)
+
+
+def _mix(weights: np.ndarray, maps: np.ndarray, evidence: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """The refined logits in favour of the actual bits, a row for each step. Adapts weights and maps in place."""
+    logits, (shifts, bends) = np.empty_like(signs), maps
+    one, most, mixer_rate, refiner_rate = np.float32([1, 30, _MIXER_RATE / LOGIT_STEPS**2, _REFINER_RATE])
+    for inputs, turns, refined in zip(evidence, signs, logits, strict=True):
+        np.add.reduce(weights * inputs, out=refined)
+        leaning = np.tanh(refined)
+        refined += shifts * turns
+        refined += bends * leaning
+        error = one / (one + np.exp(np.minimum(refined, most)))
+        inputs *= error * mixer_rate
+        weights += inputs
+        error *= refiner_rate
+        shifts += error * turns
+        bends += error * leaning
+    return logits
+
+
+def _code_lengths(grams: np.ndarray, evidence: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The nats of consecutive runs of bytes, given by the ``numbers`` of their grams. Each run is a lane."""
+    order, values = np.argsort(-lengths, kind="stable"), grams.astype(np.uint8)
+    starts, lengths = offsets_of(lengths)[order], lengths[order]
+    weights = np.full((KINDS, 8 * len(order)), 1 / KINDS / LOGIT_STEPS, np.float32)
+    maps, nats, done = np.zeros((2, 8 * len(order)), np.float32), np.zeros((len(order), 8)), 0
+    while lanes := np.count_nonzero(lengths > done):
+        steps = np.arange(done, min(done + _SLAB_BYTES // lanes + 1, lengths[0]))[:, None]
+        chosen = numbers.take(starts[:lanes] + steps, mode="clip")
+        inputs = evidence.take(chosen, axis=0).transpose(0, 2, 1).copy().view(np.int8).astype(np.float32)
+        signs = _TURNS.take(values.take(chosen), axis=0).reshape(len(steps), -1)
+        weights, maps = weights[:, : 8 * lanes].copy(), maps[:, : 8 * lanes]
+        logits = _mix(weights, maps, inputs, signs).reshape(len(steps), lanes, 8)
+        costs = np.log(1 + np.exp(-logits.clip(-30, 30))).astype(float)
+        costs[steps >= lengths[:lanes]] = 0
+        # Summing on from the total so far rounds alike wherever the slabs are cut.
+        costs[0] += nats[:lanes]
+        nats[:lanes], done = costs.sum(axis=0), done + len(steps)
+    return nats.sum(axis=1)[np.argsort(order)]
+
+
+def _score(common: EventCounts, texts: pa.Array, rare: EventCounts | None) -> tuple[np.ndarray, np.ndarray]:
+    (grams, numbers), lengths = distinct_grams(texts), pc.binary_length(texts).to_numpy() + 1
+    segments = -(-lengths // SEGMENT_BYTES)
+    owners, skipped = owners_of(segments), ranges(0, segments) * SEGMENT_BYTES
+    runs = np.minimum(lengths[owners] - skipped, SEGMENT_BYTES)
+    nats = np.bincount(owners, _code_lengths(grams, common.evidence(grams, rare), numbers, runs))
+    return -nats / np.log(10), nats / np.log(2) / lengths
+
+
+def _score_inputs(common: EventCounts, inputs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    return _score(common, inputs.field("text"), EventCounts.of(inputs.field("counts")))
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """``logits`` holds the trained bit predictors: about ``2 ** table_bits`` slots, a byte for each node."""
+    """The counts of each context are either in ``common`` or in ``rare``, which is None if all are common."""
 
-    table_bits: int
-    logits: np.ndarray
+    common: EventCounts
+    rare: DataFrame | None
 
     @classmethod
-    def fit(cls, docs: DataFrame, text: str = "text", table_bits: int = 19) -> "ContextMixer":
-        """Count over every byte of every text. The model takes ``16 << table_bits`` bytes, whatever the corpus."""
-        if not 0 < table_bits <= 24:
-            raise ValueError(f"table_bits must be from 1 to 24, not {table_bits}")
+    def fit(cls, docs: DataFrame, text: str = "text", broadcast_counts: int = 1 << 21) -> "ContextMixer":
+        """Count over every byte. At most ``broadcast_counts`` counts are broadcast; that number changes no score."""
         bound_batches(docs.sparkSession)
-        logits = np.zeros((_table_parts(table_bits), _PART_CELLS), np.int8)
-        parts = (
+        contexts = materialize(
             gather(docs.select(text_of(text).alias("text")))
-            .mapInArrow(partial(_count_cells, table_bits), "part long, cells binary, counts binary")
-            .repartition("part")
-            .mapInArrow(_merge_into_logits, "part long, logits binary")
+            .mapInArrow(partial_counts, "event long, uses long")
+            .withColumn("context", F.shiftrightunsigned("event", 8))
+            .repartition("context")
+            .groupBy("context", "event")
+            .agg(F.sum("uses").alias("uses"))
+            .groupBy("context")
+            .agg(F.sum("uses").alias("total"), F.collect_list(F.struct("event", "uses")).alias("counts"))
         )
-        for part, steps in parts.collect():
-            logits[part] = np.frombuffer(steps, np.int8)
-        return cls(table_bits, logits.reshape(-1, 16))
-
-    @cached_property
-    def _evidence(self) -> np.ndarray:
-        """For each cell, in one 32-bit word: the logits in favour of the four bits of its half-byte."""
-        along_paths = self.logits.take(_NODES.ravel(), axis=1)
-        along_paths *= _TURNS.ravel()
-        return along_paths.view(np.uint32).ravel()
-
-    def _code_lengths(self, lanes: _Lanes) -> np.ndarray:
-        """Each lane's nats. Arrays are by half, lane and bit, and all logits are in favour of the actual bit."""
-        shape, signs = (2, len(lanes.owners), 4), _TURNS.astype(np.float32)
-        weights = np.full((len(_FACTORS), *shape), 1 / len(_FACTORS) / _LOGIT_STEPS, np.float32)
-        maps, nats = np.zeros((2, *shape), np.float32), np.zeros(shape, np.float32)
-        for values, slots in lanes.steps(self.table_bits):
-            running, (shifts, bends) = weights[:, :, : len(values)], maps[:, :, : len(values)]
-            cells = _cells(values, slots).astype(np.intp)
-            inputs = self._evidence.take(cells)[..., None].view(np.int8).astype(np.float32)
-            mixed, turns = np.einsum("c...,c...", running, inputs), signs.take(cells[0] & 15, axis=0)
-            leaning = np.tanh(mixed)
-            inverse_chance = 1 + np.exp(-(mixed + shifts * turns + bends * leaning).clip(-30, 30))
-            nats[:, : len(values)] += np.log(inverse_chance)
-            error = 1 - 1 / inverse_chance
-            inputs *= error * (_MIXER_RATE / _LOGIT_STEPS**2)
-            running += inputs
-            error *= _REFINER_RATE
-            shifts += error * turns
-            bends += error * leaning
-        return nats.sum(axis=(0, 2), dtype=float)
+        by_level = contexts.groupBy(F.floor(4 * F.log2("total"))).agg(F.max("total"), F.sum(F.size("counts")))
+        _, most, sizes = zip(*sorted(by_level.collect(), reverse=True), (0, 0, 0), strict=True)
+        beyond = [top for top, so_far in zip(most, accumulate(sizes), strict=True) if so_far > broadcast_counts]
+        is_common = F.col("total") > max(beyond, default=0)
+        common = EventCounts.of(contexts.where(is_common).select("counts").toArrow()["counts"])
+        return cls(common, contexts.where(~is_common).drop("total") if beyond else None)
+
+    def with_inputs(self, docs: DataFrame, text: str, name: str) -> DataFrame:
+        """Add the struct that ``kernel`` takes: the ``text``, and the ``counts`` of its rare contexts."""
+        content, none = text_of(text).alias("text"), F.array().cast("array<struct<event: long, uses: long>>")
+        if self.rare is None:
+            counted = docs.withColumn(name, none)
+        else:
+            keyed = docs.select(fingerprint(text_of(text)).alias("fingerprint"), content)
+            facts = (
+                with_kernel_columns(keyed, F.col("text"), self.common.lacking, "wanted array<long>", MIXING_BLOCK_BYTES)
+                .select("fingerprint", F.explode("wanted").alias("context"))
+                .distinct()
+                .join(self.rare.hint("merge"), "context")
+                .groupBy("fingerprint")
+                .agg(F.flatten(F.collect_list("counts")).alias("counts"))
+            )
+            counted = with_content_facts(docs, text_of(text), facts, lambda own: {name: F.nvl(own["counts"], none)})
+        return counted.withColumn(name, F.struct(content, F.col(name).alias("counts")))
+
+    @property
+    def kernel(self) -> Kernel:
+        return partial(_score_inputs, self.common)
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's log10 probability and its bits per byte, the end byte included in both."""
-        lanes = _Lanes(texts)
-        nats = np.bincount(lanes.owners, self._code_lengths(lanes))
-        return -nats / np.log(10), nats / np.log(2) / lanes.text_lengths
+        if self.rare is None:
+            return _score(self.common, texts, None)
+        wanted = pa.table({"context": self.common.lacking(texts)[0].flatten().unique()})
+        found = self.rare.join(self.rare.sparkSession.createDataFrame(wanted), "context")
+        return _score(self.common, texts, EventCounts.of(found.toArrow()["counts"]))
 
 
 def with_mixing_scores(docs: DataFrame, model: ContextMixer, text: str = "text") -> DataFrame:
@@ -176,5 +162,6 @@ def with_mixing_scores(docs: DataFrame, model: ContextMixer, text: str = "text")
 
     A null or empty text is scored by its end byte alone. A model fitted on no rows still adapts within each text.
     """
-    ddl = "score double, bits_per_byte double"
-    return with_kernel_columns(docs, text_of(text), model.score, ddl, _BLOCK_BYTES)
+    ddl, inputs = "score double, bits_per_byte double", free_name(docs, "_inputs")
+    prepared = model.with_inputs(docs, text, inputs)
+    return with_kernel_columns(prepared, F.col(inputs), model.kernel, ddl, MIXING_BLOCK_BYTES).drop(inputs)

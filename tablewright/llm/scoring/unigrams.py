@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.core import column
-from tablewright.llm.scoring.context_mixing import ContextMixer
+from tablewright.llm.scoring.context_mixing import MIXING_BLOCK_BYTES, ContextMixer
 from tablewright.llm.support.arrays import GOLDEN, HashTable, offsets_of, run_sums, slabs, sorted_counts
 from tablewright.llm.support.frames import BLOCK_BYTES, bound_batches, text_of, with_kernel_columns
 from tablewright.llm.support.texts import TextBlock
@@ -94,14 +94,16 @@ class UnigramModel:
         ``score`` and ``bits_per_byte`` in the same pass and the same Python worker.
         """
         common, compared = self.common, ("score", "bits_per_byte") if rival else ()
+        mixing = rival.kernel if rival else None
 
-        def score_block(texts: pa.Array) -> tuple:
-            return _score_common(common, texts) + (rival.score(texts) if rival else ())
+        def score_block(inputs: pa.StructArray) -> tuple:
+            return _score_common(common, inputs.field("text")) + (mixing(inputs) if mixing else ())
 
         row = F.struct(*[column(name) for name in keep if name.lower() not in _RESULTS + compared])
         rows = docs.select(row.alias("row"), text_of(text).alias("text"))
+        rows = rival.with_inputs(rows, "text", "inputs") if rival else rows.withColumn("inputs", F.struct("text"))
         ddl = "n_tokens long, known long, gain double, others array<long>" + "".join(f", {n} double" for n in compared)
-        scored = with_kernel_columns(rows, F.col("text"), score_block, ddl, 4 * BLOCK_BYTES).drop("text")
+        scored = with_kernel_columns(rows, F.col("inputs"), score_block, ddl, MIXING_BLOCK_BYTES).drop("text", "inputs")
         stored = materialize(scored.withColumn("number", F.monotonically_increasing_id()))
         rare = (
             stored.select("number", F.explode("others").alias("token"))

@@ -73,6 +73,7 @@ def with_kernel_columns(
     """Add the columns of ``ddl``, computed from ``source`` without a shuffle.
 
     The kernel gets strings or binaries in blocks of about ``block_bytes``; with None, whole Arrow batches.
+    Structs are measured by their first field.
     """
     bound_batches(df.sparkSession)
     schema = StructType.fromDDL(ddl)
@@ -87,7 +88,8 @@ def with_kernel_columns(
         pa.default_memory_pool().release_unused()
         if block_bytes is None:
             return run(batch)
-        return pa.concat_arrays([run(batch[part]) for part in slabs(pc.binary_length(batch).to_numpy(), block_bytes)])
+        sizes = pc.binary_length(batch.field(0) if pa.types.is_struct(batch.type) else batch).to_numpy()
+        return pa.concat_arrays([run(batch[part]) for part in slabs(sizes, block_bytes)])
 
     # Catalyst copies nothing out of a generator, so filters on the results don't run the kernel again.
     return df.select(*columns_except(df, schema.names), F.inline(F.array(apply_kernel(source))))

@@ -8,32 +8,27 @@ import pyarrow as pa
 import pytest
 
 from tablewright.llm import jobs
-from tablewright.llm.scoring import context_mixing
+from tablewright.llm.scoring import context_mixing, contexts
 from tablewright.llm.scoring.context_mixing import SEGMENT_BYTES, ContextMixer, with_mixing_scores
 from tablewright.llm.scoring.unigrams import UnigramModel
+from tablewright.operators.relational import joins
 from tests.comparison import assert_same_rows, records
 from tests.llm.corpus import by_id, odd_frame, odd_results, prose, stated_result, texts_frame
 
-TABLE_BITS = 19
-
 
 def bits_in_context(text: str):
-    """Each bit with its byte's place, its own place in that byte, and its node in each context's slot."""
+    """Each bit with its byte's place, its own place in that byte, and its node in each context."""
     history = word = b"\xff" * 7
     for place, value in enumerate(text.encode().lower() + b"\xff"):
-        bits, slots = f"{value:08b}", []
-        for context, shift, (multiplier,) in zip((history, history, word), (16, 8, 5), context_mixing._MULTIPLIERS):
-            state = sum(byte << shift * age for age, byte in enumerate(context[:-8:-1]))
-            slots.append(state * int(multiplier) % 2**32 >> 32 - TABLE_BITS)
+        bits, seen = f"{value:08b}", (history[-2:], history[-4:], word[-7:])
         for gate in range(8):
-            nodes = [(slot, bits[:gate]) if gate < 4 else (slot + 1 + value // 16, bits[4:gate]) for slot in slots]
-            yield place, gate, nodes, int(bits[gate])
+            yield place, gate, [(kind, context, bits[:gate]) for kind, context in enumerate(seen)], int(bits[gate])
         history, word = history + bytes([value]), word * (value > 32) + bytes([value])
 
 
 def plain_score(training: list[str], text: str) -> float:
     counts = Counter((node, bit) for each in training for *_, nodes, bit in bits_in_context(each) for node in nodes)
-    total, prior, steps = 0.0, context_mixing._PRIOR_COUNT, context_mixing._LOGIT_STEPS
+    total, prior, steps = 0.0, contexts.PRIOR_COUNT, contexts.LOGIT_STEPS
     for place, gate, nodes, bit in bits_in_context(text):
         if place % SEGMENT_BYTES == gate == 0:
             weights, shifts, bends = np.full((8, 3), 1 / 3), np.zeros(8), np.zeros(8)
@@ -55,8 +50,42 @@ def test_scores_equal_those_of_sequential_mixing(spark):
     assert by_id(scored, "score") == pytest.approx([plain_score(training, text) for text in texts], rel=1e-4)
 
 
+def test_unrelated_training_texts_change_no_score(spark):
+    # The noise is made up for the test. It has no letter or space, and so no context of the scored text.
+    def score_after(size: int) -> float:
+        noise = np.random.default_rng(0).integers(ord("!"), ord("A"), size, np.uint8).tobytes().decode()
+        model = ContextMixer.fit(texts_frame(spark, ["kalo mika", f"z{noise}z"]))
+        return model.score(pa.array([" ".join(prose(1, 50))]))[0][0]
+
+    assert score_after(200_000) == score_after(0)
+
+
+def test_mixing_scores_are_the_same_whatever_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    training = [" ".join(prose(seed, 60)) for seed in range(5)]
+    texts = ["", "é\0ka", training[0], training[0], " ".join(prose(9, 40))]
+    expected = pytest.approx([plain_score(training, text) for text in texts], rel=1e-4)
+    for size in (0, 300):
+        model = ContextMixer.fit(texts_frame(spark, training), broadcast_counts=size)
+        assert len(model.common.events) <= size < model.rare.count()
+        scores = by_id(with_mixing_scores(texts_frame(spark, texts), model), "score")
+        assert model.score(pa.array(texts))[0].tolist() == scores == expected
+
+
+def test_counts_that_are_handed_on_early_add_up(monkeypatch):
+    def totals() -> Counter:
+        batches, found = [pa.record_batch({"text": [" ".join(prose(seed, 9))]}) for seed in range(30)], Counter()
+        for row in pa.Table.from_batches(contexts.partial_counts(batches)).to_pylist():
+            found[row["event"]] += row["uses"]
+        return found
+
+    at_once = totals()
+    monkeypatch.setattr(contexts, "_BUFFER_GRAMS", 100)
+    assert totals() == at_once
+
+
 def test_a_score_is_free_of_other_rows_and_an_untrained_model_adapts(spark):
-    model, texts = ContextMixer.fit(texts_frame(spark, []), table_bits=8), ["", "a" * 3000, "some other text"]
+    model, texts = ContextMixer.fit(texts_frame(spark, [])), ["", "a" * 3000, "some other text"]
     scores, bits_per_byte = model.score(pa.array(texts))
     assert scores.tolist() == [model.score(pa.array([text]))[0][0] for text in texts]
     assert bits_per_byte[0] == pytest.approx(8) and bits_per_byte[1] < 2
@@ -71,7 +100,7 @@ def test_odd_rows_are_scored_alike_whatever_is_broadcast(spark):
     assert odd_results(results[0], "n_known") == [4, 4, 4, 1, 1, 1, 4]
     for result in results[1:]:
         assert_same_rows(result, records(results[0]))
-    scores = odd_results(with_mixing_scores(docs, ContextMixer.fit(docs, table_bits=10)), "score")
+    scores = odd_results(with_mixing_scores(docs, ContextMixer.fit(docs, broadcast_counts=10)), "score")
     assert scores[0] == scores[1] == scores[2] and scores[3] == scores[4] and all(-1e6 < score < 0 for score in scores)
 
 
