@@ -8,8 +8,8 @@ about even odds. Weights and maps learn online, by a gradient step after each bi
 The counts stay in a table of any size. Those of the commonest contexts are broadcast, and a join brings each text
 the others that it needs.
 
-The adaptive state starts afresh in every segment of a text, so a score depends on no other row, and thousands of
-segments advance in step as the lanes of one array.
+The adaptive state starts afresh with each text and runs to its end, so a score depends on no other row. Many texts
+advance in step as the lanes of one array.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.scoring.contexts import KINDS, LOGIT_STEPS, EventCounts, distinct_grams, partial_counts
-from tablewright.llm.support.arrays import offsets_of, owners_of, ranges
+from tablewright.llm.support.arrays import offsets_of
 from tablewright.llm.support.frames import (
     Kernel,
     bound_batches,
@@ -35,7 +35,6 @@ from tablewright.llm.support.frames import (
 )
 from tablewright.session import gather, materialize
 
-SEGMENT_BYTES = 1000
 MIXING_BLOCK_BYTES = 1 << 22
 
 _MIXER_RATE = 0.006
@@ -65,7 +64,7 @@ def _mix(weights: np.ndarray, maps: np.ndarray, evidence: np.ndarray, signs: np.
 
 
 def _code_lengths(grams: np.ndarray, evidence: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The nats of consecutive runs of bytes, given by the ``numbers`` of their grams. Each run is a lane."""
+    """The nats of consecutive texts, given by the ``numbers`` of their bytes' grams. Each text is a lane."""
     order, values = np.argsort(-lengths, kind="stable"), grams.astype(np.uint8)
     starts, lengths = offsets_of(lengths)[order], lengths[order]
     weights = np.full((KINDS, 8 * len(order)), 1 / KINDS / LOGIT_STEPS, np.float32)
@@ -87,10 +86,7 @@ def _code_lengths(grams: np.ndarray, evidence: np.ndarray, numbers: np.ndarray,
 
 def _score(common: EventCounts, texts: pa.Array, rare: EventCounts | None) -> tuple[np.ndarray, np.ndarray]:
     (grams, numbers), lengths = distinct_grams(texts), pc.binary_length(texts).to_numpy() + 1
-    segments = -(-lengths // SEGMENT_BYTES)
-    owners, skipped = owners_of(segments), ranges(0, segments) * SEGMENT_BYTES
-    runs = np.minimum(lengths[owners] - skipped, SEGMENT_BYTES)
-    nats = np.bincount(owners, _code_lengths(grams, common.evidence(grams, rare), numbers, runs))
+    nats = _code_lengths(grams, common.evidence(grams, rare), numbers, lengths)
     return -nats / np.log(10), nats / np.log(2) / lengths
 
 
@@ -127,7 +123,10 @@ class ContextMixer:
         return cls(common, contexts.where(~is_common).drop("total") if beyond else None)
 
     def with_inputs(self, docs: DataFrame, text: str, name: str) -> DataFrame:
-        """Add the struct that ``kernel`` takes: the ``text``, and the ``counts`` of its rare contexts."""
+        """Add the struct that ``kernel`` takes: the ``text``, and the ``counts`` of its rare contexts.
+
+        A block takes as many steps as its longest text has bytes, so each partition is sorted by length.
+        """
         content, none = text_of(text).alias("text"), F.array().cast("array<struct<event: long, uses: long>>")
         if self.rare is None:
             counted = docs.withColumn(name, none)
@@ -142,7 +141,8 @@ class ContextMixer:
                 .agg(F.flatten(F.collect_list("counts")).alias("counts"))
             )
             counted = with_content_facts(docs, text_of(text), facts, lambda own: {name: F.nvl(own["counts"], none)})
-        return counted.withColumn(name, F.struct(content, F.col(name).alias("counts")))
+        ordered = counted.sortWithinPartitions(F.octet_length(text_of(text)))
+        return ordered.withColumn(name, F.struct(content, F.col(name).alias("counts")))
 
     @property
     def kernel(self) -> Kernel:

@@ -9,7 +9,7 @@ import pytest
 
 from tablewright.llm import jobs
 from tablewright.llm.scoring import context_mixing, contexts
-from tablewright.llm.scoring.context_mixing import SEGMENT_BYTES, ContextMixer, with_mixing_scores
+from tablewright.llm.scoring.context_mixing import ContextMixer, with_mixing_scores
 from tablewright.llm.scoring.unigrams import UnigramModel
 from tablewright.operators.relational import joins
 from tests.comparison import assert_same_rows, records
@@ -30,7 +30,7 @@ def plain_score(training: list[str], text: str) -> float:
     counts = Counter((node, bit) for each in training for *_, nodes, bit in bits_in_context(each) for node in nodes)
     total, prior, steps = 0.0, contexts.PRIOR_COUNT, contexts.LOGIT_STEPS
     for place, gate, nodes, bit in bits_in_context(text):
-        if place % SEGMENT_BYTES == gate == 0:
+        if place == gate == 0:
             weights, shifts, bends = np.full((8, 3), 1 / 3), np.zeros(8), np.zeros(8)
         odds = [(counts[node, 1] + prior) / (counts[node, 0] + prior) for node in nodes]
         inputs = np.round(np.log(odds) * steps) / steps
@@ -91,6 +91,11 @@ def test_a_score_is_free_of_other_rows_and_an_untrained_model_adapts(spark):
     assert bits_per_byte[0] == pytest.approx(8) and bits_per_byte[1] < 2
 
 
+def test_what_was_adapted_lasts_to_the_end_of_a_text(spark):
+    scores, _ = ContextMixer.fit(texts_frame(spark, [])).score(pa.array(["a" * 1000, "a" * 10_000]))
+    assert 2 * scores[0] < scores[1] < scores[0]
+
+
 def test_odd_rows_are_scored_alike_whatever_is_broadcast(spark):
     docs = odd_frame(spark, "A b\ta").selectExpr("*", "'old' AS n_known", "0 AS score")
     results = [UnigramModel.fit(docs.where("doc_id < 5"), "text", size).score(docs, docs.columns) for size in (0, 2, 9)]
