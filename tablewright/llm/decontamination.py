@@ -1,15 +1,17 @@
 """Benchmark decontamination by spaced-seed hashing (after Ma, Tromp and Li, 2002).
 
 A text overlaps a benchmark item if, word against word, ``MATCHES`` of ``WINDOW`` consecutive words are equal.
-So a plain copy of 13 words counts, and so does a passage with every fifth word replaced. A shorter item must
-occur whole. Words are runs of letters and digits; case, punctuation and spacing are ignored.
+So a plain copy of 13 words counts, and so does a passage with every fifth word replaced. A shorter item needs
+the same share of its words, rounded up. One of fewer than ``EXACT_BELOW`` words must occur whole, and have
+``LEAST_CHARACTERS`` letters and digits. Words are runs of letters and digits, but each Chinese or Japanese
+character is one; case, punctuation and spacing are ignored.
 
 A seed hashes the words under the ones of a mask and ignores the others. Training seeds that pass a fixed-size
 Bloom filter of the benchmark's seeds are joined with those seeds, and the words around each hit are compared.
 Only stretches of text that hold such a seed are ever shuffled, and the benchmark may be of any size.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,19 +20,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.core import column, once
-from tablewright.llm.support.arrays import GOLDEN, mix, offsets_of, owners_of, ranges
+from tablewright.llm.support.arrays import GOLDEN, hash_slices, mix, offsets_of, owners_of, ranges, run_sums
 from tablewright.llm.support.frames import fingerprint, free_name, text_of, with_content_facts, with_kernel_columns
-from tablewright.llm.support.texts import TextBlock, is_alphanumeric
+from tablewright.llm.support.texts import TextBlock, Words, is_alphanumeric
 from tablewright.operators.relational.joins import as_lookup
 from tablewright.session import materialize
 
 WINDOW = 16
 MATCHES = 13
-SHORTEST_ITEM = 8
+EXACT_BELOW = 8
+LEAST_CHARACTERS = 16
 
 # Wherever three substitutions fall in a window, one of these masks can be laid in it so as to miss them all.
 MASKS = ("1111111", "1110100111", "111001010011", "11010001000111")
 
+# Likewise for shorter items, by their substitutions: one in 8 words or more, and two in 11 or more.
+_SHORT_MASKS = {1: ("11111", "111011"), 2: ("111101", "110010011")}
+
+# The starts and ends of the code points of kana and ideographs, which are written without spaces.
+_UNSPACED = np.array([0x3040, 0x3100, 0x3400, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000])
+
 _STRETCH_WORDS = 64
 _STRETCHES = "stretches array<struct<first: int, words: array<long>, seeds: array<struct<at: int, seed: long>>>>"
 
@@ -68,13 +77,54 @@ def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     return mix(seeds).view(np.int64)
 
 
-def _seeded_stretches(select: Callable[[np.ndarray], np.ndarray], texts: pa.Array) -> list[pa.Array]:
-    """Each text's stretches that hold a selected seed, with a window's worth of words on either side."""
-    words = TextBlock.lower_cased(texts).words(is_alphanumeric)
-    owner, found = owners_of(words.counts), []
-    for mask in MASKS:
+def _needed(words: int) -> int:
+    """How many equal words make an overlap with an item of this length."""
+    return words if words < EXACT_BELOW else -(-min(words, WINDOW) * MATCHES // WINDOW)
+
+
+def masks_for(words: int) -> tuple[str, ...]:
+    """Masks of which one hits every overlap with an item of this length."""
+    if words < EXACT_BELOW:
+        return ("1" * words,)
+    return MASKS if words >= WINDOW else _SHORT_MASKS[words - _needed(words)]
+
+
+def _words(block: TextBlock) -> Words:
+    words, leads = block.words(is_alphanumeric), np.flatnonzero(block.data >= 0xE3)
+    if not len(leads):
+        return words
+    alone = block.classify(lambda points: is_alphanumeric(points) & (np.digitize(points, _UNSPACED) % 2 == 1))
+    leads = leads[alone[leads]]
+    cuts = np.union1d(leads, leads + 3 + (block.data[leads] >= 0xF0))
+    cuts = cuts[np.searchsorted(words.starts, cuts) > np.searchsorted(words.ends, cuts, "right")]
+    starts, ends = np.sort(np.append(words.starts, cuts)), np.sort(np.append(words.ends, cuts))
+    return Words(starts, ends, hash_slices(block.data, starts, ends), np.searchsorted(starts, block.offsets))
+
+
+def _item_stretches(texts: pa.Array) -> list[pa.Array]:
+    """Each item's stretches, with all seeds of the masks for its length."""
+    block = TextBlock.lower_cased(texts)
+    words, before = _words(block), offsets_of(block.data & 0xC0 != 0x80)
+    characters = run_sums(before[words.ends] - before[words.starts], words.offsets)
+    sizes = np.minimum(words.counts, WINDOW) * ((words.counts >= EXACT_BELOW) | (characters >= LEAST_CHARACTERS))
+    size_at = np.repeat(sizes, words.counts)
+
+    def select(mask: str, seeds: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.take([mask in masks_for(size) for size in range(WINDOW + 1)], size_at[: len(seeds)]))
+
+    return _seeded_stretches(words, np.unique(sizes[sizes > 0]).tolist(), select)
+
+
+def _text_stretches(sizes: Sequence[int], passing: _SeedFilter, texts: pa.Array) -> list[pa.Array]:
+    return _seeded_stretches(_words(TextBlock.lower_cased(texts)), sizes, lambda _, seeds: passing(seeds))
+
+
+def _seeded_stretches(words: Words, sizes: Sequence[int], select: Callable) -> list[pa.Array]:
+    """Each text's stretches that hold a selected seed for items of these sizes, with a window on either side."""
+    owner, found = owners_of(words.counts), [np.zeros((2, 0), np.int64)]
+    for mask in sorted({mask for size in sizes for mask in masks_for(size)}):
         seeds = _seeds(words.hashes, mask)
-        at = select(seeds)
+        at = select(mask, seeds)
         at = at[owner[at] == owner[at + len(mask) - 1]]
         found.append(np.stack([at, seeds[at]]))
     hits = np.concatenate(found, axis=1)
@@ -94,9 +144,9 @@ def _seeded_stretches(select: Callable[[np.ndarray], np.ndarray], texts: pa.Arra
     return [pa.ListArray.from_arrays(np.searchsorted(cores, words.offsets), stretches)]
 
 
-def _stretches(df: DataFrame, key: Column, text: str, select: Callable) -> DataFrame:
+def _stretches(df: DataFrame, key: Column, text: str, kernel: Callable) -> DataFrame:
     keyed = df.select(key.alias("key"), text_of(text).alias("text"))
-    found = with_kernel_columns(keyed, F.col("text"), partial(_seeded_stretches, select), _STRETCHES)
+    found = with_kernel_columns(keyed, F.col("text"), kernel, _STRETCHES)
     return materialize(found.select("key", F.inline("stretches")).distinct())
 
 
@@ -104,7 +154,7 @@ def _verified(aligned: DataFrame) -> DataFrame:
     """Compare two stretches along their diagonal, and keep the span of the windows that have enough equal words."""
     shift = F.col("first") - F.col("diagonal") - F.col("item_first")
     equal = F.transform("words", lambda word, at: F.when(word == F.get("item_words", at + shift), F.col("first") + at))
-    further = F.least(F.lit(MATCHES), F.size("item_words")) - 1
+    further = F.lit([_needed(size) - 1 for size in range(WINDOW + 1)])[F.least(F.lit(WINDOW), F.size("item_words"))]
     spans = F.transform("equal", lambda start, nth: F.array(start, F.get("equal", nth + further) + 1))
     return (
         aligned.withColumn("equal", once(F.array_compact(equal)))
@@ -115,13 +165,12 @@ def _verified(aligned: DataFrame) -> DataFrame:
 
 
 def _overlaps_by_text(docs: DataFrame, benchmark: DataFrame, text: str, item_id: str, item_text: str) -> DataFrame:
-    items = (
-        _stretches(benchmark, F.struct(column(item_id).alias("id")), item_text, lambda seeds: np.arange(len(seeds)))
-        .where(F.size("words") >= SHORTEST_ITEM)
-        .toDF("item_id", "item_first", "item_words", "seeds")
-    )
+    stored = _stretches(benchmark, F.struct(column(item_id).alias("id")), item_text, _item_stretches)
+    items = stored.toDF("item_id", "item_first", "item_words", "seeds")
+    sizes = [size for (size,) in items.select(F.least(F.lit(WINDOW), F.size("item_words"))).distinct().collect()]
     item_seeds = as_lookup(items.select("item_id", "item_first", F.inline("seeds").alias("item_at", "seed")))
-    stretches = _stretches(docs, fingerprint(text_of(text)), text, _SeedFilter(item_seeds))
+    kernel = partial(_text_stretches, sizes, _SeedFilter(item_seeds))
+    stretches = _stretches(docs, fingerprint(text_of(text)), text, kernel)
     aligned = (
         stretches.select("key", "first", F.inline("seeds"))
         .join(item_seeds, "seed")
@@ -140,7 +189,8 @@ def with_overlaps(
     """Add ``overlaps``: for each item that the text overlaps, its id and the word range from first to last overlap.
 
     The list is empty for a clean, empty or null text, and for any text if the benchmark is empty. Items of fewer
-    than ``SHORTEST_ITEM`` words can't be told from chance and match nothing. An item may have a null id.
+    than ``EXACT_BELOW`` words that also lack ``LEAST_CHARACTERS`` can't be told from chance and match nothing. An item
+    may have a null id.
     """
     facts = _overlaps_by_text(docs, benchmark, text, item_id, item_text)
     none = F.array().cast(facts.schema["overlaps"].dataType)

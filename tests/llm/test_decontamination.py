@@ -1,10 +1,11 @@
 """Spaced seeds, against comparing every document with every item at every offset."""
 
+import math
 import random
 from itertools import combinations
 
 from tablewright.llm import jobs
-from tablewright.llm.decontamination import MASKS, MATCHES, SHORTEST_ITEM, WINDOW, drop_contaminated, with_overlaps
+from tablewright.llm.decontamination import MASKS, MATCHES, WINDOW, drop_contaminated, masks_for, with_overlaps
 from tablewright.operators.relational import joins
 from tablewright.session import local_frame
 from tests.llm.corpus import by_id, odd_frame, odd_results, prose, texts_frame
@@ -14,11 +15,12 @@ ITEMS = "item_id long, text string"
 
 
 def brute_force_overlap(words: list[str], item: list[str]) -> tuple[int, int] | None:
-    spans, needed = [], min(MATCHES, len(item))
+    spans, needed = [], len(item) if len(item) < 8 else min(MATCHES, math.ceil(len(item) * MATCHES / WINDOW))
     for shift in range(-len(item), len(words)):
         equal = [at for at, word in enumerate(item, shift) if 0 <= at < len(words) and words[at] == word]
         spans += [(first, last + 1) for first, last in zip(equal, equal[needed - 1 :]) if last - first < WINDOW]
-    return (min(spans)[0], max(end for _, end in spans)) if spans and len(item) >= SHORTEST_ITEM else None
+    is_telling = len(item) >= 8 or len("".join(item)) >= 16
+    return (min(spans)[0], max(end for _, end in spans)) if spans and is_telling else None
 
 
 def test_the_masks_lose_no_window():
@@ -30,6 +32,23 @@ def test_the_masks_lose_no_window():
     assert all(any(seed.isdisjoint(bad) for seed in seeds) for bad in combinations(range(WINDOW), WINDOW - MATCHES))
 
 
+def test_the_masks_lose_no_item_shorter_than_a_window():
+    for words in range(8, WINDOW):
+        seeds = [int(mask, 2) << shift for mask in masks_for(words) for shift in range(words - len(mask) + 1)]
+        for bad in combinations(range(words), words - math.ceil(words * MATCHES / WINDOW)):
+            assert any(not seed & sum(1 << at for at in bad) for seed in seeds)
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    # The items are made up for the test.
+    eight = prose(1, 8)
+    items = ["Who painted Kalomi Bridge?", "卡洛米河上的第三座桥是谁建造的", " ".join(eight), "yes", "kalomirentushavoril"]
+    texts = ["So: who painted kalomi bridge, yes", "请问卡洛米河上的第三座桥是谁建造的呢", " ".join([*eight[:3], "x", *eight[4:]])]
+    texts += ["a kalomirentushavoril", "who painted that bridge", " ".join(["x", *eight[1:7], "x"])]
+    found = with_overlaps(texts_frame(spark, texts), local_frame(spark, enumerate(items), ITEMS))
+    assert by_id(found, "overlaps") == [[(0, 1, 5)], [(1, 2, 17)], [(2, 0, 8)], [(4, 1, 2)], [], []]
+
+
 def test_overlaps_equal_brute_force_without_any_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     draws, items, docs = random.Random(3), [prose(length, length) for length in (5, 8, 12, 13, 20, 40, 150)], []
