@@ -3,6 +3,9 @@
 Filters two, three and four bytes wide slide over a fixed-length window of the lower-cased text. Each keeps its
 greatest response, and a softmax layer turns those into language probabilities. A text's probabilities are the
 mean over all its windows, weighted by their letters.
+
+A softmax only chooses among the learned languages. So a window is rejected, as being in none of them, if far fewer
+of its spellings are familiar from training than is usual for held-out excerpts of its language.
 """
 
 from collections.abc import Sequence
@@ -15,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tablewright.functions.core import column
-from tablewright.llm.support.arrays import run_sums
+from tablewright.llm.support.arrays import HashTable, mix, owners_of, run_sums
 from tablewright.llm.support.frames import free_name, text_of, with_kernel_columns
 from tablewright.llm.support.texts import TextBlock, Windows
 from tablewright.llm.support.training import Adam, balanced_excerpts, softmax
@@ -30,6 +33,56 @@ _PADDING = ord(" ")
 _SLAB_WINDOWS = 512
 _BATCH_WINDOWS = 64
 _LEARNING_RATE = 0.03
+_SPELLING_BYTES = 4
+
+# A window may lie across two languages or hold names and code, so it needs only this part of the usual share.
+_FAMILIAR_PART = 0.75
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return (data - np.uint8(ord("a")) < 26) | (data >= 0x80)
+
+
+def _spellings(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """Where four bytes of one word end, the gap on either side counting as a byte, and a hash of each such four."""
+    letters = block.data * _is_letter(block.data)
+    padded = np.insert(letters, np.repeat(block.offsets, _SPELLING_BYTES - 1), 0)
+    fours = np.ndarray(len(padded) - _SPELLING_BYTES + 1, "<u4", padded, strides=(1,))
+    fours = fours[np.arange(len(letters)) + (_SPELLING_BYTES - 1) * owners_of(block.lengths)]
+    places = np.flatnonzero((fours & 0xFF00 != 0) & (fours & 0xFF0000 != 0))
+    return places, mix(fours[places])
+
+
+@dataclass(frozen=True)
+class _Spellings:
+    """The spellings found in two training excerpts at least, and their usual share in a text of each language."""
+
+    familiar: HashTable
+    usual: np.ndarray
+
+    @classmethod
+    def fit(cls, block: TextBlock, targets: np.ndarray, languages: int) -> "_Spellings":
+        """Each excerpt is held out in turn: a spelling is familiar to it if two others have it."""
+        places, hashes = _spellings(block)
+        owners, (distinct, which) = owners_of(block.lengths)[places], np.unique(hashes, return_inverse=True)
+        pairs = np.sort(which << 32 | owners)
+        excerpts = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] >> 32)
+        sizes = np.bincount(owners, minlength=len(block))
+        shares = np.bincount(owners, excerpts[which] > 2, len(block)) / np.maximum(sizes, 1)
+        by_language = [shares[(targets == each) & (sizes > 0)] for each in range(languages)]
+        usual, kept = [np.median(own) if len(own) else 0 for own in by_language], distinct[excerpts > 1]
+        return cls(HashTable(kept, np.ones(len(kept), np.uint8)), np.array(usual))
+
+    def marks(self, block: TextBlock) -> np.ndarray:
+        """For each byte: 2 if a familiar spelling ends there, 1 if another does, and else 0."""
+        (places, hashes), marks = _spellings(block), np.zeros(len(block.data), np.uint8)
+        marks[places] = 1 + self.familiar.get(hashes)
+        return marks
+
+    def recognises(self, marks: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """Whether each window has enough familiar spellings, allowing two standard errors for chance."""
+        count, least = (marks > 0).sum(axis=0), _FAMILIAR_PART * (chances @ self.usual)
+        return (marks == 2).sum(axis=0) >= np.floor(count * least - 2 * np.sqrt(count * least * (1 - least)))
 
 
 def _draw_windows(block: TextBlock, rows: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -60,6 +113,7 @@ class LanguageIdentifier:
 
     languages: list[str]
     weights: dict[str, np.ndarray]
+    spellings: _Spellings | None = None
 
     @classmethod
     def fit(
@@ -88,7 +142,7 @@ class LanguageIdentifier:
             found = gradients(weights, _draw_windows(block, rows, random), targets[rows])
             found["taps"] *= in_filter
             optimiser.step(found, _LEARNING_RATE * (1 - step / steps))
-        return cls(languages.tolist(), weights)
+        return cls(languages.tolist(), weights, _Spellings.fit(block, targets, len(languages)) if labels else None)
 
     @cached_property
     def _pair_tables(self) -> list[np.ndarray]:
@@ -106,15 +160,23 @@ class LanguageIdentifier:
         pooled = np.maximum(peaks + self.weights["bias"], 0, dtype=float)
         return softmax(pooled @ self.weights["output"] + self.weights["intercept"])
 
-    def _means(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Over each text's windows: the mean probability of each language, and of each window's likeliest one."""
+    def _means(self, texts: pa.Array, spellings: _Spellings | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Over each text's windows: the mean probability of each language, and of each window's likeliest one.
+
+        In the latter, a window counts as 0 if ``spellings`` reject it.
+        """
         block = TextBlock.lower_cased(texts)
         windows, votes = Windows.over(block.offsets, WINDOW_BYTES, stride=_PLACES), []
+        marks = spellings.marks(block) if spellings else None
         for at in range(0, len(windows.starts), _SLAB_WINDOWS):
             slab = windows.read(block.data, slice(at, at + _SLAB_WINDOWS), WINDOW_BYTES, _PADDING)
-            letters = ((slab - np.uint8(ord("a")) < 26) | (slab >= 0x80)).sum(axis=0, dtype=np.int16)
+            letters = _is_letter(slab).sum(axis=0, dtype=np.int16)
             chances = self.window_probabilities(slab)
-            votes.append(np.column_stack([chances, chances.max(axis=1)]) * (letters[:, None] + 1e-9))
+            certainty = chances.max(axis=1)
+            if spellings:
+                marked = windows.read(marks, slice(at, at + _SLAB_WINDOWS), WINDOW_BYTES, 0)
+                certainty *= spellings.recognises(marked, chances)
+            votes.append(np.column_stack([chances, certainty]) * (letters[:, None] + 1e-9))
         totals = run_sums(np.concatenate(votes), windows.offsets)
         means = (totals / totals[:, :-1].sum(axis=1, keepdims=True)).round(9)
         return means[:, :-1], means[:, -1]
@@ -130,7 +192,7 @@ class LanguageIdentifier:
     def accepts(self, texts: pa.Array, wanted: Sequence[str] | None, least_certainty: float) -> np.ndarray:
         if not self.languages:
             return _has_letter(texts)
-        chances, certainty = self._means(texts)
+        chances, certainty = self._means(texts, self.spellings)
         is_wanted = np.isin(self.languages, self.languages if wanted is None else wanted)
         return _has_letter(texts) & is_wanted[chances.argmax(axis=1)] & (certainty >= least_certainty)
 
@@ -157,6 +219,7 @@ def keep_identified(
     """The rows, unchanged, whose text has a letter and is mainly in a ``wanted`` language, by default any learned one.
 
     The model must be that certain of the text's windows on average. They need not agree, so a bilingual text stays.
+    Windows of gibberish or of an unlearned language count as wholly uncertain, however few languages were learned.
     A model that saw no labels has no ground to reject a language, and drops only the texts without a letter.
     """
 

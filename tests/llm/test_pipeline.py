@@ -1,11 +1,15 @@
 """The pipeline from end to end, and every job on empty tables."""
 
+import random
+import string
+
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from tablewright.llm import jobs
 from tablewright.plans import jobs_in
+from tablewright.session import local_frame
 from tablewright.sources.outputs import OutputFolder
 from tests.llm.corpus import CLASHING, prose
 from tests.llm.test_tokens import library_ids
@@ -35,6 +39,19 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert all(row.round_trips for row in result)
 
 
+@pytest.mark.parametrize("count", [1, 2, 4])
+def test_gibberish_and_unlearned_languages_go_while_clean_and_bilingual_texts_stay(spark, count):
+    # The languages and the gibberish are made up for the test.
+    learned = ["ka lo mi ren tu", "ak ol im ner ut", "да ни ко ра", "sha vor il be"][:count]
+    rows = [(" ".join(prose(seed, 60, each)), each) for each in learned for seed in range(20)]
+    rows += [(" ".join(prose(50, words, learned[0]) + prose(51, words, learned[-1])), None) for words in (2, 80)]
+    gibberish = "".join(random.Random(0).choices(string.ascii_lowercase + " " * 5, k=400))
+    strange = [(" ".join(prose(1, 80, each)), None) for each in ("ki la mo ran te", "λα μο πι")]
+    strange += [(gibberish, learned[0]), ("qqq" * 99, None)]
+    kept = corpus_pipeline.identify_language(spark, local_frame(spark, rows + strange, "text string, lang string"), "")
+    assert sorted(row.text for row in kept.collect()) == sorted(text for text, _ in rows)
+
+
 @pytest.mark.parametrize("job", [*jobs_in(jobs).values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, empty_corpus_dir, job):
     result = job(spark, empty_corpus_dir)
