@@ -7,20 +7,27 @@ and kinds together by dynamic programming.
 """
 
 import heapq
+import re
+import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
 
+from tablewright.llm.pii.cues import Cues
 from tablewright.llm.pii.rules import Span
-from tablewright.llm.pii.segments import FEATURE_BITS, LONGEST_SEGMENT, Tokens
+from tablewright.llm.pii.segments import FEATURE_BITS, Tokens
 
 Example = tuple[str, list[Span]]
 
 _BATCH_EXAMPLES = 32
 _LEARNING_RATE = 0.8
 _SLAB_TOKENS = 2048
+_TOKEN = re.compile(r"[^\W_]+|\S")
+
+# Segments of up to so many tokens are candidates even if all training spans are shorter.
+_USUAL_TOKENS = 16
 
 
 def marginals(potentials: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,14 +77,22 @@ class SegmentModel:
     kinds: tuple[str, ...]
     weights: np.ndarray
     touching: np.ndarray
+    cues: Cues
+    longest: int
 
     @classmethod
     def fit(cls, examples: Iterable[Example], kinds: Sequence[str]) -> "SegmentModel":
-        """One AdaGrad pass over short labelled texts. A labelled span that is no candidate segment is ignored."""
-        model = cls(tuple(kinds), np.zeros((1 << FEATURE_BITS, len(kinds)), np.float32), np.zeros([len(kinds)] * 2))
+        """One AdaGrad pass over short labelled texts, whose spans also decide which segments are candidates.
+
+        Warns of each span that can be no segment, such as one that crosses a line or cuts a token.
+        """
+        examples = list(examples)
+        lengths = [len(_TOKEN.findall(text[span.start : span.end])) for text, spans in examples for span in spans]
+        weights, touching = np.zeros((1 << FEATURE_BITS, len(kinds)), np.float32), np.zeros([len(kinds)] * 2)
+        model = cls(tuple(kinds), weights, touching, Cues.fit(examples), max([_USUAL_TOKENS, *lengths]))
         squares, touching_squares = np.full_like(model.weights, 0.1), np.ones_like(model.touching)
-        for batch in batched(examples, _BATCH_EXAMPLES):
-            rows, at_rows, at_touching = model._gradients(batch)
+        for nth, batch in enumerate(batched(examples, _BATCH_EXAMPLES)):
+            rows, at_rows, at_touching = model._gradients(batch, nth * _BATCH_EXAMPLES)
             squares[rows] += at_rows**2
             model.weights[rows] -= _LEARNING_RATE * at_rows / np.sqrt(squares[rows])
             touching_squares += at_touching**2
@@ -88,23 +103,26 @@ class SegmentModel:
         """Entities are rare among candidates, so all scores start from a low level."""
         return sum(self.weights.take(rows, axis=0) for rows in features) - 6.0
 
-    def _gradients(self, batch: Sequence[Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _gradients(self, batch: Sequence[Example], before: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The weight rows in use, the negative log likelihood's gradient at them, and that at ``touching``."""
-        tokens = Tokens([text for text, _ in batch])
+        tokens = Tokens([text for text, _ in batch], self.cues, self.longest)
         first, end = tokens.candidates(np.arange(len(tokens.starts)))
         features, example = tokens.features(first, end), tokens.text_of(first)
         at = first - np.searchsorted(tokens.starts, tokens.text_starts)[example]
         cells = at, end - first - 1, example, slice(-1)
-        potentials = np.zeros(((at + end - first).max(initial=1), LONGEST_SEGMENT, len(batch), len(self.kinds) + 1))
+        potentials = np.zeros(((at + end - first).max(initial=1), self.longest, len(batch), len(self.kinds) + 1))
         potentials[:, 0, :, -1], potentials[cells] = 1, np.exp(self._scores(features), dtype=float)
         chances, uses = marginals(potentials, np.exp(np.pad(self.touching, (0, 1))))
         errors, at_touching = chances[cells], uses[:-1, :-1]
 
         keys = tokens.starts[first] << 32 | tokens.ends[end - 1]
         ends_with = {}
-        for shift, (_, spans) in zip(tokens.text_starts, batch, strict=False):
+        for number, (shift, (_, spans)) in enumerate(zip(tokens.text_starts, batch, strict=False), before):
             for span in sorted(spans, key=lambda span: span.start):
-                for place in np.flatnonzero(keys == (shift + span.start << 32 | shift + span.end)):
+                places = np.flatnonzero(keys == (shift + span.start << 32 | shift + span.end))
+                if not len(places):
+                    warnings.warn(f"{span} of example {number} can be no segment and is not learned", stacklevel=3)
+                for place in places:
                     ends_with[end[place]] = kind = self.kinds.index(span.kind)
                     errors[place, kind] -= 1
                     if first[place] in ends_with:
@@ -116,7 +134,7 @@ class SegmentModel:
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """The best labelling of each text. Touching never pays, so only segments of positive score can be in it."""
-        tokens, segments = Tokens(texts), []
+        tokens, segments = Tokens(texts, self.cues, self.longest), []
         for at in range(0, len(tokens.starts), _SLAB_TOKENS):
             first, end = tokens.candidates(np.arange(at, min(at + _SLAB_TOKENS, len(tokens.starts))))
             scores = self._scores(tokens.features(first, end))

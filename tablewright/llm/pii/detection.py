@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.core import column
 from tablewright.llm.pii.crf import SegmentModel
 from tablewright.llm.pii.examples import KINDS, made_up_examples
-from tablewright.llm.pii.rules import RULE_KINDS, Span, rule_spans
-from tablewright.llm.pii.segments import CUE
+from tablewright.llm.pii.rules import RULE_CUE, RULE_KINDS, Span, rule_spans
 from tablewright.llm.support.frames import free_name, text_of, with_kernel_columns
 
 _BLOCK_BYTES = 1 << 20
@@ -30,7 +29,8 @@ def fit_default_model(examples: int = 4000) -> SegmentModel:
 
 def _findings(model: SegmentModel, texts: pa.Array) -> Iterator[tuple[int, str, list[Span], list[Span]]]:
     """For each text that has a cue, as every span has: its place, itself, the rules' spans and the added ones."""
-    places = pc.indices_nonzero(pc.match_substring_regex(texts, CUE))
+    any_cue = "|".join([RULE_CUE, *model.cues.inside, *model.cues.lead_ins])
+    places = pc.indices_nonzero(pc.match_substring_regex(texts, any_cue))
     cued = texts.take(places).to_pylist()
     for place, text, proposed in zip(places.to_pylist(), cued, model.find(cued), strict=True):
         ruled, is_new = rule_spans(text), np.ones(len(text), bool)

@@ -29,7 +29,10 @@ _FORMATS = {
         "(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0###/#######",
     ),
     "national_id": ("###-##-####",),
-    "iban": ("DE## #### #### #### #### ##", "GB## ^^^^ #### #### #### ##", "ES## #### #### #### #### ####"),
+    "iban": (
+        "DE## #### #### #### #### ##", "GB## ^^^^ #### #### #### ##", "ES## #### #### #### #### ####",
+        "FR## #### #### #### #### #### ###", "MT## ^^^^ #### #### #### #### #### ###",
+    ),
     "secret": ("%" * 32, "%" * 40, "%" * 64, "*" * 24 + "#" + "*" * 15, "^" * 12 + "#" + "^" * 7),
     "name": ("& &", "&", "& &-&", "& & &"),
 }
@@ -44,7 +47,10 @@ _LEAD_INS = {
     "national_id": ("", "SSN ", "SSN: ", "security number "),
     "iban": ("", "IBAN ", "IBAN: ", "account "),
     "secret": ('token = "', "token: ", 'api_key = "', "key=", 'secret = "', "secret: ", "password: ", "Bearer "),
-    "name": ("Mr. ", "Mr ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "Herr ", "Frau ", "Mme ", "Sr. ", "Sra. ", "name is "),
+    "name": (
+        "Mr. ", "Mr ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "Herr ", "Frau ", "Mme ", "Sr. ", "Sra. ",
+        "name is ", "Name: ",
+    ),
 }
 _CLOSERS = {'"': '"', "<": ">", "(": ")"}
 
@@ -97,6 +103,10 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[Example]:
                 text += _with_luhn_remainder(decoy, draws.randint(1, 9)) if decoy[:13].isdigit() else decoy
             else:
                 lead_in, entity = draws.choice(_LEAD_INS[kind]), _fill(draws.choice(_FORMATS[kind]), draws)
+                if kind == "email" and draws.random() < 0.25:
+                    entity = entity.upper()
+                if lead_in == "password: " and draws.random() < 0.5:
+                    entity = _fill(draws.choice(("~", "~~", "&~")), draws)
                 text += lead_in + (_with_luhn_remainder(entity, 0) if kind == "card" else entity)
                 spans.append(Span(kind, len(text) - len(entity), len(text)))
                 text += _CLOSERS.get(lead_in[-1:], "")

@@ -42,6 +42,10 @@ _RULES = {
     "phone": ("+", r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits_of(found)) <= 15),
 }
 RULE_KINDS = tuple(_RULES)
+
+# Every match of a rule holds one of these characters.
+RULE_CUE = "[0-9@]"
+
 _PATTERNS = {kind: regex.compile(pattern) for kind, (_, pattern, _) in _RULES.items()}
 
 

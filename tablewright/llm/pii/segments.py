@@ -1,27 +1,20 @@
 """Candidate segments of a text, and the hashed features that describe each as a whole.
 
-A token is a run of letters and digits, or one other visible character. A candidate is a sequence of at most
-``LONGEST_SEGMENT`` tokens and ``MOST_GAPS`` gaps on one line that holds a cue: something that every entity has,
-but plain prose lacks.
+A token is a run of letters and digits, or one other visible character. A candidate is a sequence of tokens on one line
+that holds a cue or follows a lead-in. The cues and the greatest length come from the model's training spans.
 """
 
-import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+from tablewright.llm.pii.cues import Cues
 from tablewright.llm.pii.rules import LUHN_DOUBLED
 from tablewright.llm.support.arrays import GOLDEN, hash_slices, mix, offsets_of, ranges
 from tablewright.llm.support.texts import is_alphanumeric, is_not_space
 
-LONGEST_SEGMENT = 16
-MOST_GAPS = 6
 FEATURE_BITS = 18
 
-# A cue is the last character of a match: a digit, an at sign in plain or in disguise, or a name's introduced capital.
-CUE = r"[0-9@]+|[\[(]at[\])]|(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra|name is|Name:)\.? [A-ZÀ-ÖØ-Þ]"
-
-_CUE_PATTERN = re.compile(CUE)
 _REACH = 4
 _MARK, _LETTERS, _DIGITS, _MIXED = range(4)
 _GLUED, _SPACED, _NEW_LINE = range(3)
@@ -45,22 +38,25 @@ def _word_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 class Tokens:
     """The tokens of some texts that are near a cue, and those before and after them that features look at."""
 
-    def __init__(self, texts: Sequence[str]):
+    def __init__(self, texts: Sequence[str], cues: Cues, longest: int):
+        self._longest = longest
         joined = _FENCE.join(["", *texts, ""])
         self.text_starts = offsets_of([len(text) + len(_FENCE) for text in texts]) + len(_FENCE)
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         in_run, visible = is_alphanumeric(points), is_not_space(points)
         continues = np.concatenate([[False], in_run[1:] & in_run[:-1], [False]])
         starts, ends = np.flatnonzero(visible & ~continues[:-1]), np.flatnonzero(visible & ~continues[1:]) + 1
-        is_cue = np.zeros(len(starts), bool)
-        is_cue[np.searchsorted(ends, [found.end() for found in _CUE_PATTERN.finditer(joined)])] = True
+        is_inside, is_led = np.zeros((2, len(starts)), bool)
+        for flags, places in zip((is_inside, is_led), cues.ends(joined), strict=True):
+            flags[np.searchsorted(ends, places)] = True
+        is_cue = is_inside | is_led
         lines = np.searchsorted(np.flatnonzero(points == ord("\n")), starts)
         gaps = np.where(np.diff(lines, prepend=-1) > 0, _NEW_LINE, starts != np.append(0, ends[:-1]))
 
-        cues_before, places, reach = offsets_of(is_cue), np.arange(len(starts)), LONGEST_SEGMENT + _REACH
+        cues_before, places, reach = offsets_of(is_cue), np.arange(len(starts)), longest + _REACH
         near = cues_before.take(places + reach, mode="clip") > cues_before.take(places - reach, mode="clip")
         self.starts, self.ends, self._gaps, self._lines = starts[near], ends[near], gaps[near], lines[near]
-        self._cues = offsets_of(is_cue[near])
+        self._cues, self._is_led = offsets_of(is_inside[near]), is_led[near]
         self._describe(points[ranges(self.starts, self.ends - self.starts)], offsets_of(self.ends - self.starts))
 
     def _describe(self, points: np.ndarray, offsets: np.ndarray) -> None:
@@ -89,16 +85,16 @@ class Tokens:
 
     def candidates(self, first_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first token and the end of every candidate that starts at one of these tokens, in that order."""
-        first, end = np.broadcast_arrays(first_tokens[:, None], first_tokens[:, None] + 1 + np.arange(LONGEST_SEGMENT))
+        first, end = np.broadcast_arrays(first_tokens[:, None], first_tokens[:, None] + 1 + np.arange(self._longest))
         first, end = first[end <= len(self.starts)], end[end <= len(self.starts)]
-        allowed = (self._cues[end] > self._cues[first]) & (self._lines[end - 1] == self._lines[first])
-        allowed &= self._spaces[end] - self._spaces[first + 1] <= MOST_GAPS
+        allowed = (self._cues[end] > self._cues[first]) | self._is_led[first]
+        allowed &= self._lines[end - 1] == self._lines[first]
         return first[allowed], end[allowed]
 
     def _sequence(self, shapes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A hash of a segment's shapes and of the gaps between them."""
         total = shapes[first]
-        for distance in range(1, LONGEST_SEGMENT):
+        for distance in range(1, self._longest):
             longer = np.flatnonzero(first + distance < end)
             at = first[longer] + distance
             total[longer] = total[longer] * GOLDEN + shapes[at] + self._gaps[at].astype(np.uint64)

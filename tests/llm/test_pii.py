@@ -12,12 +12,12 @@ import numpy as np
 import pytest
 
 from tablewright.llm import jobs
-from tablewright.llm.pii.crf import best_segments, marginals
+from tablewright.llm.pii.crf import SegmentModel, best_segments, marginals
 from tablewright.llm.pii.detection import fit_default_model, redact, with_personal_data
 from tablewright.llm.pii.examples import made_up_examples
-from tablewright.llm.pii.rules import rule_spans
+from tablewright.llm.pii.rules import Span, rule_spans
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import by_id, odd_frame, odd_results, texts_frame
+from tests.llm.corpus import by_id, odd_frame, odd_results, prose, texts_frame
 from tests.tables import read_rows
 
 
@@ -112,6 +112,36 @@ def test_the_model_adds_what_the_rules_miss_and_leaves_decoys(spark, model):
     assert by_id(redact(texts_frame(spark, [*cases, *decoys]), model), "text") == [*cases.values(), *decoys]
 
 
+def test_entities_without_a_digit_or_with_many_gaps_are_redacted(spark, model):
+    cases = {
+        "Use password: correcthorse today": "Use password: [SECRET] today",
+        "Write to JO [AT] EXAMPLE [DOT] ORG today": "Write to [EMAIL] today",
+        "Pay to MT00 TEST 0110 0001 2345 6789 0123 456 today": "Pay to [IBAN] today",
+        "Ask Dr Erika Muster today": "Ask Dr [NAME] today",
+        "A password reset for all items. This is Paris": "A password reset for all items. This is Paris",
+    }
+    assert by_id(redact(texts_frame(spark, list(cases)), model), "text") == list(cases.values())
+
+
+def test_an_own_model_learns_names_without_a_title(spark):
+    def example(seed: int) -> tuple[str, list[Span]]:
+        before, given, family, after = prose(seed, 4)
+        name = f"{given} {family}".title()
+        return f"{before} {name} {after}", [Span("name", len(before) + 1, len(before) + 1 + len(name))]
+
+    own = SegmentModel.fit(map(example, range(300)), ["name"])
+    docs = texts_frame(spark, ["we met Erika Muster there", "mail jo@example.com"])
+    assert by_id(redact(docs, own), "text") == ["we met [NAME] there", "mail [EMAIL]"]
+
+
+def test_long_spans_are_learned_and_impossible_ones_are_reported():
+    code = " ".join(["12"] * 25)
+    spans = [Span("code", 4, 4 + len(code))]
+    assert SegmentModel.fit([(f"key {code} end", spans)] * 100, ["code"]).find([f"key {code} end"]) == [spans]
+    with pytest.warns(UserWarning, match="example 1 can be no segment"):
+        SegmentModel.fit([("a 12", [Span("code", 2, 4)]), ("a 12\n34", [Span("code", 2, 7)])], ["code"])
+
+
 def test_odd_rows(spark, model):
     docs = odd_frame(spark, "é a@example.com").selectExpr("*", "0 AS spans", "0 AS _redacted")
     expected = [[("email", 2, 15, True)]] * 3 + [[]] * 3 + [[("email", 200_003, 200_016, True)]]
