@@ -1,4 +1,4 @@
-"""Single-task models: fitted by MLlib, and kept together with the encoding that they were trained on."""
+"""Single-task models: fitted on Spark, and kept together with the encoding that they were trained on."""
 
 import logging
 import math
@@ -12,17 +12,19 @@ from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import scoring
 from tablewright.functions.core import column
 from tablewright.functions.derive import flag
 from tablewright.functions.draws import DEFAULT_SEED
-from tablewright.operators.learning.features import FeatureSpace
+from tablewright.operators.learning.features import PACKED, FeatureSpace
+from tablewright.operators.learning.forests import FEATURE_SHARE, MAX_BINS, MAX_DEPTH, TREES, Binning, Forest
+from tablewright.operators.learning.kernels import map_rows
 from tablewright.operators.learning.targets import UNSEEN_CLASS_SCORE, Target, Task
-from tablewright.session import materialize, spread
-from tablewright.sources.outputs import read_record, write_record
+from tablewright.session import local_frame, materialize, spread
+from tablewright.sources.outputs import escape_glob, read_record, write_record
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +35,15 @@ LOSS_TOLERANCE = 1e-3
 # Up to this width the normal equations are the cheaper way to the same least-squares fit.
 _DIRECT_WIDTH = 512
 
+# For each row, MLlib's forests cache a number for every feature and tree. More than this many are not worth caching.
+MAX_CACHED_CELLS = 1 << 25
+
+
+def _scores_of_chances(chances: Column, target: Target) -> Column:
+    logs = [F.log(F.get(chances, code)) for code in range(len(target.classes))]
+    scores = [F.greatest(log, F.lit(UNSEEN_CLASS_SCORE)) for log in logs]
+    return F.array(scores[1] - scores[0]) if target.task_type == "binary" else F.array(*scores)
+
 
 @dataclass(frozen=True)
 class TaskModel(ABC):
@@ -136,14 +147,11 @@ class NonlinearModel(TaskModel):
 
     def _with_outputs(self, df: DataFrame) -> DataFrame:
         predicted = self.fitted.transform(self.space.with_sparse_input(df.drop(MODEL_INPUT), MODEL_INPUT))
-        scores = [F.col("_prediction")]
+        outputs = F.array("_prediction")
         if self.target.task_type != "regression":
             predicted = predicted.withColumn("_prediction", vector_to_array("_prediction"))
-            logs = [F.log(F.get("_prediction", code)) for code in range(len(self.target.classes))]
-            scores = [F.greatest(log, F.lit(UNSEEN_CLASS_SCORE)) for log in logs]
-        if self.target.task_type == "binary":
-            scores = [scores[1] - scores[0]]
-        return predicted.withColumn("outputs", F.array(*scores)).drop(MODEL_INPUT, "_prediction")
+            outputs = _scores_of_chances(F.col("_prediction"), self.target)
+        return predicted.withColumn("outputs", outputs).drop(MODEL_INPUT, "_prediction")
 
     def _strengths(self) -> dict[str, float]:
         """The impurity that a forest's splits on the column remove, or the size of a network's weights on it."""
@@ -161,6 +169,31 @@ class NonlinearModel(TaskModel):
         return {}
 
 
+@dataclass(frozen=True)
+class ForestModel(TaskModel):
+    """A forest that was grown from packed rows, and scores them."""
+
+    forest: Forest
+
+    def _with_outputs(self, df: DataFrame) -> DataFrame:
+        means = map_rows(self.forest.predict, F.col(PACKED))
+        scored = self.space.with_packed(df).withColumn("outputs", means).drop(PACKED)
+        if self.target.task_type == "regression":
+            return scored
+        return scored.withColumn("outputs", _scores_of_chances(F.col("outputs"), self.target))
+
+    def _strengths(self) -> dict[str, float]:
+        gains = self.forest.importances()
+        return {name: gains[span].sum() for name, span in self.space.spans.items()}
+
+    def _save_parameters(self, folder: str) -> dict:
+        parts = [values.tolist() for values in (self.forest.splits, self.forest.gains, self.forest.leaves)]
+        trees = [(number, *tree) for number, tree in enumerate(zip(*parts, strict=True))]
+        ddl = "tree int, splits array<long>, gains array<double>, leaves array<array<double>>"
+        local_frame(self.space.codes.sparkSession, trees, ddl).coalesce(1).write.parquet(f"{folder}/trees")
+        return {"binning": asdict(self.forest.binning)}
+
+
 @dataclass(frozen=True)
 class Trainer:
     """A ``family`` of models: ``linear``, ``forest`` or, for class tasks, ``neural``.
@@ -172,6 +205,10 @@ class Trainer:
     max_iterations: int = MAX_ITERATIONS
     loss_tolerance: float = LOSS_TOLERANCE
 
+    def takes_packed_rows(self, space: FeatureSpace) -> bool:
+        """Whether this is a forest too large for MLlib's cache. One of the same shape is then grown without vectors."""
+        return self.family == "forest" and space.row_count * (space.width + TREES) > MAX_CACHED_CELLS
+
     def estimator(self, space: FeatureSpace, target: Target) -> Estimator:
         is_regression = target.task_type == "regression"
         stopping = {"maxIter": self.max_iterations, "tol": self.loss_tolerance}
@@ -183,7 +220,8 @@ class Trainer:
             return LogisticRegression(family=kind, regParam=1e-3, **stopping)
         if self.family == "forest":
             forest = RandomForestRegressor if is_regression else RandomForestClassifier
-            return forest(maxDepth=8, featureSubsetStrategy="0.5", seed=DEFAULT_SEED)
+            shape = {"numTrees": TREES, "maxDepth": MAX_DEPTH, "maxBins": MAX_BINS}
+            return forest(featureSubsetStrategy=str(FEATURE_SHARE), seed=DEFAULT_SEED, **shape)
         if self.family == "neural" and not is_regression:
             layers = [space.width, 64, max(len(target.train_classes), 2)]
             return MultilayerPerceptronClassifier(layers=layers, seed=DEFAULT_SEED, **stopping)
@@ -222,6 +260,10 @@ def fit_model(
         estimator.setWeightCol(weight)
     examples = train.where(target.task.label().isNotNull()).withColumn("_label", target.encoded())
     if MODEL_INPUT not in train.columns or target.task.hidden:
+        if trainer.takes_packed_rows(replace(space, row_count=target.rows("train"))):
+            classes = 0 if target.task_type == "regression" else len(target.train_classes)
+            forest = Forest.fit(examples, space, "_label", classes, weight)
+            return ForestModel(space, target, forest, convergence={"iterations": 0, "converged": True})
         examples = encode_examples(examples, space, ["_label", weight] if weight else ["_label"])
     fitted = estimator.setFeaturesCol(MODEL_INPUT).setLabelCol("_label").fit(examples)
     convergence = trainer.convergence(fitted)
@@ -237,5 +279,9 @@ def load_model(spark: SparkSession, folder: str) -> TaskModel:
     target = Target(Task(**record["target"]["task"]), record["target"]["counts"])
     if "weights" in record:
         return LinearModel(space, target, record["weights"], record["intercepts"], convergence=record["convergence"])
+    if "binning" in record:
+        _, *parts = zip(*sorted(spark.read.parquet(escape_glob(f"{folder}/trees")).collect()), strict=True)
+        forest = Forest(Binning(**record["binning"]), *map(np.array, parts))
+        return ForestModel(space, target, forest, convergence=record["convergence"])
     (fitted,) = PipelineModel.load(f"{folder}/estimator").stages
     return NonlinearModel(space, target, fitted, convergence=record["convergence"])

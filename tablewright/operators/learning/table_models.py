@@ -101,7 +101,8 @@ def fit_table_models(
         spark, lambda: FeatureSpace.fit(train, numeric, categorical), lambda: fit_targets(rows, tasks)
     )
     unrestricted = list(dict.fromkeys(task.source for task in tasks if not task.hidden))
-    encoded = encode_examples(train, space, unrestricted) if unrestricted and space.width else train
+    shares_vectors = unrestricted and space.width and not trainer.takes_packed_rows(space)
+    encoded = encode_examples(train, space, unrestricted) if shares_vectors else train
 
     def fit(target: Target) -> TableModel:
         own = encoding.without(target.task.hidden)
