@@ -10,6 +10,7 @@ from tablewright.operators.relational.joins import as_lookup, join_per_key, part
 from tablewright.operators.relational.ordering import with_position
 from tablewright.operators.relational.reachability import shortest_paths
 from tablewright.operators.relational.substrings import needle_index, substring_join
+from tablewright.operators.relational.tiles import Tiling
 from tablewright.session import clustered, materialize
 
 MIN_MEANINGFUL_WORD = 5
@@ -25,11 +26,11 @@ def entry_words(catalog: DataFrame) -> DataFrame:
     return catalog.select(*ENTRY_KEY, F.explode(meaning_words()).alias("word"))
 
 
-def meanings_by_word(catalog: DataFrame) -> DataFrame:
+def meanings_by_word(catalog: DataFrame, tiling: Tiling | None = None) -> DataFrame:
     """Each longer ``word`` of a dataset's meanings, with every entry whose meaning contains it anywhere."""
     needles = entry_words(catalog).select("dataset_name", F.col("word").alias("needle")).distinct()
     meanings = catalog.select(*ENTRY_KEY, lowered("business_meaning").alias("text")).where(F.col("text") != "")
-    found = substring_join(meanings, needle_index(needles), "dataset_name", "column_name")
+    found = substring_join(meanings, needle_index(needles), "dataset_name", "column_name", tiling)
     return found.withColumnRenamed("needle", "word")
 
 

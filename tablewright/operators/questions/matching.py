@@ -2,7 +2,8 @@
 
 Questions are never paired with all columns of their dataset. The catalog is turned into inverted
 indexes, and each kind of evidence is an equi-join with one of them, so the work follows the number of
-matches. Questions with the same wording are matched once.
+matches. Questions with the same wording are matched once. Wordings and indexes meet in the tiles of
+their dataset, so a wording's many terms and candidates are never shuffled.
 """
 
 from collections import defaultdict
@@ -19,15 +20,16 @@ from tablewright.operators.catalog.entries import ENTRY_KEY, in_order
 from tablewright.operators.catalog.relationships import entry_words, meanings_by_word
 from tablewright.operators.questions import phrases
 from tablewright.operators.questions.terms import term_counts, term_weights
-from tablewright.operators.relational.joins import as_lookup, join_per_key, measured_for_join
+from tablewright.operators.relational.joins import join_per_key
 from tablewright.operators.relational.substrings import needle_index, substring_join, with_anchors
+from tablewright.operators.relational.tiles import TILE, Tiling
 from tablewright.session import clustered, concurrently, materialize, union_all
 from tablewright.sources.outputs import OutputFolder
 
 MIN_SIMILARITY = 0.1
 RELATED_SCORE = 0.5
 
-WORDING_KEY = ["wording_id", "dataset_name"]
+WORDING_KEY = ["wording_id", TILE, "dataset_name"]
 
 # What every index tells about a column.
 _ENTRY = ["column_name", "ordinal", "stype"]
@@ -67,13 +69,19 @@ class Wordings:
 
     questions: DataFrame
     distinct: DataFrame
+    tiling: Tiling
 
     @classmethod
     def of(cls, questions: DataFrame, keywords: Mapping[str, Sequence[str]] = phrases.INTENT_KEYWORDS) -> "Wordings":
         texts = questions.groupBy("dataset_name", lowered("question_text").alias("text"))
-        distinct = clustered(texts.agg(F.min("question_id").alias("wording_id")), *WORDING_KEY)
+        tiling = Tiling.of(questions, "dataset_name", "wording_id")
+        distinct = tiling.place(texts.agg(F.min("question_id").alias("wording_id")))
         intent = phrases.classify_intent(F.col("text"), keywords)["intent"]
-        return cls(questions, materialize(distinct.withColumn("intent", intent)))
+        return cls(questions, materialize(distinct.withColumn("intent", intent)), tiling)
+
+    def placed(self) -> DataFrame:
+        """The distinct wordings, each in the task of its tile."""
+        return self.tiling.place(self.distinct)
 
     def fenced(self) -> DataFrame:
         """The distinct wordings, ready to be matched by whole words."""
@@ -82,9 +90,9 @@ class Wordings:
     def for_each_question(self, by_wording: DataFrame) -> DataFrame:
         """Hand each wording's rows to all questions that use it, copies of a question counting once."""
         asked = self.questions.distinct().withColumn("text", lowered("question_text"))
-        ids = self.distinct.select("dataset_name", "text", "wording_id")
+        ids = self.distinct.select(*WORDING_KEY, "text")
         identified = join_per_key(asked, ids, ["dataset_name", "text"], "inner").drop("text")
-        return join_per_key(identified, by_wording, WORDING_KEY, "inner").drop("wording_id")
+        return join_per_key(identified, by_wording, WORDING_KEY, "inner").drop("wording_id", TILE)
 
 
 @dataclass(frozen=True)
@@ -107,10 +115,10 @@ class CatalogIndex:
 
     def _kept(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if self.folder is None:
-            return as_lookup(build())
+            return materialize(build())
         if not self.folder.finished(name):
             self.folder.write_table(name, build())
-        return measured_for_join(self.folder.read_table(name))
+        return self.folder.read_table(name)
 
     def _needles(self, texts: Column) -> Column:
         if not self.whole_words:
@@ -165,15 +173,21 @@ class CatalogIndex:
     @cached_property
     def meanings(self) -> DataFrame:
         """The entries whose business meaning contains each longer word of their dataset's meanings."""
-        entries = self.catalog.select("dataset_name", *_ENTRY)
-        return self._kept("meanings", lambda: meanings_by_word(self.catalog).join(entries, ENTRY_KEY))
+
+        def build() -> DataFrame:
+            tiling = Tiling.of(self.catalog, "dataset_name", "column_name")
+            entries = tiling.place(self.catalog.select("dataset_name", *_ENTRY)).hint("merge")
+            found = meanings_by_word(self.catalog, tiling)
+            return found.join(entries, ["column_name", TILE, "dataset_name"]).drop(TILE)
+
+        return self._kept("meanings", build)
 
 
 def explicit_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     """Each wording with the entries that it mentions, and how."""
     texts = wordings.fenced() if index.whole_words else wordings.distinct
     return (
-        substring_join(texts, index.mentions, "dataset_name", "wording_id")
+        substring_join(texts, index.mentions, "dataset_name", "wording_id", wordings.tiling)
         .groupBy(*WORDING_KEY, *_ENTRY)
         .agg(*[F.bool_or(kind).alias(kind) for kind in _MENTION_FLAGS])
     )
@@ -201,12 +215,13 @@ def named_categories(wordings: Wordings, catalog: DataFrame) -> DataFrame:
         .withColumn("needle", fenced(F.lower("category")))
         .where(F.col("needle") != " ")
     )
-    return substring_join(wordings.fenced(), needle_index(needles), "dataset_name", "wording_id").drop("needle")
+    found = substring_join(wordings.fenced(), needle_index(needles), "dataset_name", "wording_id", wordings.tiling)
+    return found.drop("needle")
 
 
 def asked_terms(wordings: Wordings, stop_words: Sequence[str]) -> DataFrame:
     """Each wording's terms with their counts."""
-    return term_counts(clustered(wordings.distinct, *WORDING_KEY), WORDING_KEY, F.col("text"), stop_words)
+    return term_counts(wordings.placed(), WORDING_KEY, F.col("text"), stop_words)
 
 
 def cosine_matches(hits: DataFrame, search: Sequence[str]) -> DataFrame:
@@ -224,7 +239,7 @@ def cosine_matches(hits: DataFrame, search: Sequence[str]) -> DataFrame:
 
 def similar_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     """Each wording with the entries whose TF-IDF cosine ``similarity`` to it is above ``MIN_SIMILARITY``."""
-    hits = asked_terms(wordings, index.stop_words).join(index.terms, ["term", "dataset_name"])
+    hits = wordings.tiling.join(asked_terms(wordings, index.stop_words), index.terms, ["term"])
     return cosine_matches(hits, WORDING_KEY)
 
 
@@ -235,18 +250,18 @@ def relevant_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     a business meaning shared with a mentioned column. A wording has at most one row for each column of
     its table. ``predicted_rank`` counts only the entries that aren't mentioned, and is 0 for the others.
     """
-    intents = clustered(wordings.distinct.select(*WORDING_KEY, "intent"), *WORDING_KEY)
+    tiling, intents = wordings.tiling, wordings.placed().select(*WORDING_KEY, "intent")
     explicit, similar, ruled, own_words, meanings = concurrently(
         intents.sparkSession,
-        lambda: clustered(materialize(explicit_columns(wordings, index)), *WORDING_KEY),
+        lambda: materialize(explicit_columns(wordings, index)),
         lambda: similar_columns(wordings, index),
-        lambda: intents.join(index.rules, ["dataset_name", "intent"]).drop("intent"),
+        lambda: tiling.join(intents, index.rules, ["intent"]).drop("intent"),
         lambda: index.own_words,
         lambda: index.meanings,
     )
-    shared_words = explicit.join(own_words, ENTRY_KEY).select(*WORDING_KEY, "word").distinct()
-    related = shared_words.join(meanings, ["word", "dataset_name"]).drop("word")
-    evidence = union_all([explicit, similar, ruled, related])
+    shared_words = tiling.join(tiling.place(explicit), own_words, ["column_name"]).select(*WORDING_KEY, "word")
+    related = tiling.join(shared_words.distinct(), meanings, ["word"]).drop("word").distinct()
+    evidence = tiling.place(union_all([explicit, similar, ruled, related]))
     scores = {
         "explicit": F.when(F.col("is_entity").isNotNull(), 1.0),
         "semantic_similarity": F.col("similarity"),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import WORD_CHARACTER, matches_of
 from tablewright.operators.catalog.entries import ENTRY_KEY
-from tablewright.operators.relational.joins import as_lookup, join_per_key
-from tablewright.session import clustered, collect_at_most, materialize
+from tablewright.operators.relational.joins import join_per_key
+from tablewright.operators.relational.tiles import TILE, Tiling
+from tablewright.session import collect_at_most
 
 MAX_STOP_WORDS = 100_000
 
@@ -43,15 +44,22 @@ def term_weights(catalog: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Each entry's terms with the number of ``holders`` in its dataset, smoothed ``idf`` and unit-length ``weight``."""
     text = F.lower(F.concat_ws(" ", "column_name", "description", "business_meaning", "stype", "categories"))
     sizes = catalog.groupBy("dataset_name").agg(F.count("*").alias("entries"))
-    entries = clustered(join_per_key(catalog, sizes, ["dataset_name"]), *ENTRY_KEY)
-    counts = materialize(term_counts(entries, [*ENTRY_KEY, "ordinal", "stype", "entries"], text, stop_words))
-    # Most terms are in a single entry. Leaving those out keeps this side small.
-    shared = as_lookup(counts.groupBy("dataset_name", "term").agg(F.count("*").alias("holders")).where("holders > 1"))
-    raw = F.col("term_count") * F.col("idf")
+    tiling, term = Tiling.of(catalog, "dataset_name", "column_name"), ["term", TILE, "dataset_name"]
+
+    def counted(entries: DataFrame, *keep: str) -> DataFrame:
+        return term_counts(tiling.place(entries), [TILE, *ENTRY_KEY, *keep], text, stop_words)
+
+    counts = counted(join_per_key(catalog, sizes, ["dataset_name"]), "ordinal", "stype", "entries")
+    # Entries without a dataset share their terms with no other.
+    held = counts.withColumn("holders", F.greatest(F.count("dataset_name").over(Window.partitionBy(*term)), F.lit(1)))
+    if tiling.cut is not None:
+        by_tile = counted(catalog.join(tiling.cut, "dataset_name", "left_semi")).groupBy(*term).count()
+        totals = by_tile.select(*term, F.sum("count").over(Window.partitionBy("term", "dataset_name")).alias("_all"))
+        held = held.join(tiling.place(totals).hint("merge"), term, "left")
+        held = held.withColumn("holders", F.coalesce("_all", "holders")).drop("_all")
+    raw, entry = F.col("term_count") * F.col("idf"), Window.partitionBy(TILE, "column_name", "dataset_name")
     return (
-        counts.join(shared, ["term", "dataset_name"], "left")
-        .fillna({"holders": 1})
-        .withColumn("idf", F.log((1 + F.col("entries")) / (1 + F.col("holders"))) + 1)
-        .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy("column_name", "dataset_name"))))
-        .drop("entries")
+        held.withColumn("idf", F.log((1 + F.col("entries")) / (1 + F.col("holders"))) + 1)
+        .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(entry)))
+        .drop("entries", TILE)
     )

@@ -133,8 +133,8 @@ def _chosen_columns(wordings: Wordings, index: CatalogIndex, max_predicted: int,
         )
     )
     return (
-        join_per_key(wordings.distinct, _time_columns(index.catalog), ["dataset_name"])
-        .join(choices, WORDING_KEY, "left")
+        wordings.tiling.place(join_per_key(wordings.distinct, _time_columns(index.catalog), ["dataset_name"]))
+        .join(choices.hint("merge"), WORDING_KEY, "left")
         .withColumns({"chosen": F.coalesce("chosen", F.array()), "confidence": F.coalesce("confidence", F.lit(0.0))})
     )
 
@@ -155,7 +155,8 @@ def translate(
     """
     plans, refinements = _with_clauses(_chosen_columns(wordings, index, max_predicted, min_score or 0.0)), {}
     if refine:
-        plans = _with_refined_clauses(plans).join(_category_conditions(wordings, index.catalog), WORDING_KEY, "left")
+        conditions = _category_conditions(wordings, index.catalog).hint("merge")
+        plans = _with_refined_clauses(plans).join(conditions, WORDING_KEY, "left")
         refinements = {name: F.col(name) for name in ("conditions", "counts_rows", "row_limit")}
     return wordings.for_each_question(
         plans.select(

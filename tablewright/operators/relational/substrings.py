@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import matches_of, words
 from tablewright.operators.relational.joins import as_lookup
-from tablewright.session import clustered
+from tablewright.operators.relational.tiles import TILE, Tiling
+from tablewright.session import materialize
 
 _ANCHOR_LENGTHS = (32, 16, 8, 4, 3, 2, 1)
 
@@ -37,16 +38,21 @@ def with_anchors(needles: DataFrame) -> DataFrame:
 
 
 def needle_index(needles: DataFrame) -> DataFrame:
-    return as_lookup(with_anchors(needles))
+    return materialize(with_anchors(needles))
 
 
-def substring_join(texts: DataFrame, index: DataFrame, group: str, text_id: str) -> DataFrame:
+def substring_join(
+    texts: DataFrame, index: DataFrame, group: str, text_id: str, tiling: Tiling | None = None
+) -> DataFrame:
     """One row for each text and needle of its group that it contains: ``text_id`` and the needle's columns.
 
-    ``texts`` has a column ``text`` and one row for each ``group`` and ``text_id``.
+    ``texts`` has a column ``text`` and one row for each ``group`` and ``text_id``. Given their ``tiling``, the
+    result keeps its ``TILE`` and stays placed by it.
     """
+    if tiling is None:
+        return substring_join(texts, index, group, text_id, Tiling.of(texts, group, text_id)).drop(TILE)
     each_word = F.explode(F.array_union(words("text"), F.array(F.lit("")))).alias("_word")
-    by_text = clustered(texts.select(group, text_id, "text"), text_id, group)
+    by_text = tiling.place(texts.select(group, text_id, "text"))
     anchors_in_word = as_lookup(
         texts.select(each_word)
         .distinct()
@@ -54,14 +60,16 @@ def substring_join(texts: DataFrame, index: DataFrame, group: str, text_id: str)
         .select("_word", F.explode(F.transform("_pieces", lambda piece: F.xxhash64(piece))).alias("_anchor"))
         .join(index.select("_anchor").distinct(), "_anchor", "left_semi")
     )
-    return (
-        by_text.select(group, text_id, each_word)
+    anchors = (
+        by_text.select(TILE, group, text_id, each_word)
         .withColumn("_word", F.xxhash64("_word"))
         .join(anchors_in_word, "_word")
-        .select(group, text_id, "_anchor")
+        .select(TILE, group, text_id, "_anchor")
         .distinct()
-        .join(index, ["_anchor", group])
-        .join(by_text, [text_id, group])
+    )
+    return (
+        tiling.join(anchors, index, ["_anchor"])
+        .join(by_text.hint("merge"), [text_id, TILE, group])
         .where(F.col("text").contains(F.col("needle")))
         .drop("_anchor", "text")
     )

@@ -91,6 +91,11 @@ def cluster_width(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def task_count(spark: SparkSession, row_count: int, rows_per_task: int) -> int:
+    """Enough tasks for the whole cluster, and for none to get more than about ``rows_per_task`` rows."""
+    return max(cluster_width(spark), math.ceil(row_count / rows_per_task))
+
+
 def spread(scan: DataFrame, row_count: int | None = None) -> DataFrame:
     """Share a scan that has few splits among the cores, as far as its rows, if known, are worth it.
 
