@@ -11,13 +11,16 @@ from pyspark.sql.types import ArrayType, StringType
 from tablewright.functions.core import column, columns_of_type, literal, number_columns, or_unknown, stacked
 from tablewright.functions.derive import flag
 from tablewright.operators.catalog.entries import TableAnnotations, carry_metadata
+from tablewright.operators.relational import joins
 from tablewright.operators.relational.joins import as_lookup, join_per_key, row_bytes, sized_for_join
 from tablewright.operators.relational.ordering import with_position, with_running_totals
-from tablewright.session import materialize, union_all
+from tablewright.session import materialize, task_count, union_all
 
 logger = logging.getLogger(__name__)
 
 _NARROW_WIDTH = 64
+_FREQUENT_FEATURES = 1 << 16
+_ROWS_PER_TASK = 500_000
 
 
 def fill_unknown(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -139,15 +142,31 @@ def warn_unless_binary(counts: DataFrame, target: str) -> None:
 
 
 def one_hot_long(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The non-zero cells of the one-hot matrix, copies of a row once. Features are numbered by ascending name."""
+    """The non-zero cells of the one-hot matrix, copies of a row once. Features are numbered by ascending name.
+
+    If the features are too many to broadcast, just the frequent ones are. The others' cells are shuffled to meet
+    theirs, and none of those has enough cells to crowd a task.
+    """
     features = {name: F.concat(F.lit(f"{name}_"), column(name).cast("string")) for name in columns}
 
     def cells(rows: DataFrame) -> DataFrame:
         return rows.select(key, stacked(features, "source_column", "feature_name")).where(F.isnotnull("feature_name"))
 
-    names = materialize(cells(df).select("feature_name").distinct())
-    index = as_lookup(with_position(names, [], ["feature_name"], "feature_index"))
-    numbered = cells(df.select(key, *map(column, columns)).distinct()).join(index, "feature_name")
+    def portioned(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+        return rows.repartition(task_count(df.sparkSession, row_count, _ROWS_PER_TASK), *map(column, keys))
+
+    names = materialize(cells(df).groupBy("feature_name").agg(F.count("*").alias("_cells")))
+    index = materialize(with_position(names, [], ["feature_name"], "feature_index"))
+    cell_count, index_bytes = index.agg(F.sum("_cells"), F.sum(row_bytes(index))).first()
+    each_once = cells(portioned(df.select(key, *map(column, columns)), df.count(), key, *columns).distinct())
+    if not cell_count or index_bytes <= joins.BROADCAST_BYTES:
+        numbered = each_once.join(F.broadcast(index), "feature_name")
+    else:
+        is_frequent = F.col("_cells") > cell_count / _FREQUENT_FEATURES
+        frequent, rare = F.broadcast(index.where(is_frequent)), index.where(~is_frequent)
+        others = each_once.join(frequent, "feature_name", "left_anti")
+        others = portioned(others, rare.agg(F.sum("_cells")).first()[0] or 0, "feature_name")
+        numbered = each_once.join(frequent, "feature_name").unionByName(others.join(rare.hint("merge"), "feature_name"))
     return numbered.select(key, "source_column", "feature_name", "feature_index", F.lit(1).alias("indicator"))
 
 

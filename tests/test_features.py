@@ -11,7 +11,7 @@ from tablewright.operators.learning.kernels import sum_over_rows
 from tablewright.operators.relational import joins
 from tablewright.plans import census
 from tablewright.plans.features import jobs
-from tablewright.session import local_frame, session_settings
+from tablewright.session import local_frame, materialize, session_settings
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import read_table
 from tests.comparison import assert_same_rows, records
@@ -141,3 +141,16 @@ def test_the_approximate_auc_keeps_its_error_for_any_logits(spark):
     estimated = {row.task: row.auc_estimate for row in metrics.approximate_auc(scored, ["task"]).collect()}
     assert estimated == pytest.approx(exact, abs=0.005)
     assert metrics.approximate_auc(scored.where("y_true = 1"), []).first().auc_estimate == 0.5
+
+
+def test_a_frequent_value_crowds_no_task_when_the_features_are_too_many_to_broadcast(spark, monkeypatch):
+    values = ("id % 4000 AS key", "'web' AS channel", "nullif(id % 2000, 7) AS buyer")
+    rows, columns = materialize(spark.range(4100).selectExpr(*values)), ["channel", "buyer"]
+    expected = records(dictionaries.one_hot_long(rows, "key", columns))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(dictionaries, "_FREQUENT_FEATURES", 100)
+    monkeypatch.setattr(dictionaries, "_ROWS_PER_TASK", 200)
+    cells = dictionaries.one_hot_long(rows, "key", columns)
+    assert_same_rows(cells, expected)
+    assert len(expected) == 7998
+    assert cells.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts().max() < 400
