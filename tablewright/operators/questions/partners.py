@@ -12,7 +12,8 @@ from tablewright.operators.catalog.relationships import dataset_keys, key_sets
 from tablewright.operators.questions.matching import WORDING_KEY, CatalogIndex, Wordings, asked_terms, cosine_matches
 from tablewright.operators.relational.joins import as_lookup
 from tablewright.operators.relational.ordering import top_per_group
-from tablewright.session import clustered, concurrently, union_all
+from tablewright.operators.relational.tiles import TILE, join_in_tiles
+from tablewright.session import concurrently, union_all
 
 # The semantic type without which a question of each intent can't be answered.
 NEEDED_STYPES = {"aggregation": "numerical", "comparison": "categorical", "trend": "timestamp"}
@@ -52,21 +53,19 @@ def _partners_holding(wanted: DataFrame, held: DataFrame, keys: DataFrame, thing
 
     The two meet on the identifier and the thing together, so partners that have nothing to offer are never paired.
     """
-    asking, offering = [
-        side.select("dataset_name", thing).distinct().join(keys, "dataset_name") for side in (wanted, held)
-    ]
-    met = clustered(asking, "dataset_name", thing).join(as_lookup(_as_other(offering)), ["join_key", thing])
+    asking, offering = [side.select("dataset_name", thing).join(keys, "dataset_name") for side in (wanted, held)]
+    met = join_in_tiles(asking, _as_other(offering), "join_key", thing, distinct=True)
     return met.where(F.col("dataset_name") != F.col("other_dataset")).drop("join_key").distinct()
 
 
 def _matching_partners(wordings: Wordings, index: CatalogIndex, keys: DataFrame) -> DataFrame:
     """Each wording with the similar columns of its dataset's partners, except those named like one of its own."""
-    asked = asked_terms(wordings, index.stop_words)
-    holders = as_lookup(_partners_holding(asked, index.terms, keys, "term"))
-    hits = asked.join(holders, ["term", "dataset_name"]).join(_as_other(index.terms), ["term", "other_dataset"])
+    tiling, asked = wordings.tiling, asked_terms(wordings, index.stop_words)
+    holders = _partners_holding(asked.select(TILE, "dataset_name", "term").distinct(), index.terms, keys, "term")
+    hits = tiling.join(asked, join_in_tiles(holders, _as_other(index.terms), "other_dataset", "term"), ["term"])
     name = F.lower("column_name").alias("name")
-    own_names = as_lookup(index.catalog.select("dataset_name", name))
-    return cosine_matches(hits, _CANDIDATE).select("*", name).join(own_names, ["dataset_name", "name"], "left_anti")
+    own_names = index.catalog.select("dataset_name", name)
+    return tiling.join(cosine_matches(hits, _CANDIDATE).select("*", name), own_names, ["name"], "left_anti")
 
 
 def _needed_partners(wordings: Wordings, catalog: DataFrame, keys: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def _needed_partners(wordings: Wordings, catalog: DataFrame, keys: DataFrame) ->
     needed = literal(NEEDED_STYPES, "map<string,string>")[F.col("intent")]
     needs, held = wordings.distinct.select(*WORDING_KEY, needed.alias("stype")), catalog.select("dataset_name", "stype")
     unmet = needs.select("dataset_name", "stype").dropna().distinct().subtract(held.distinct())
-    filling = as_lookup(_partners_holding(unmet, held, keys, "stype"))
+    filling = as_lookup(_partners_holding(unmet, held.distinct(), keys, "stype"))
     return needs.join(filling, ["dataset_name", "stype"]).select(*_CANDIDATE, F.lit(True).alias("fills_need"))
 
 
@@ -93,7 +92,7 @@ def rank_join_tables(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     )
     order = [F.desc("fills_need"), F.round("score", 9).desc(), "other_dataset"]
     return (
-        clustered(union_all([matching, needed]), *WORDING_KEY)
+        wordings.tiling.place(union_all([matching, needed]))
         .groupBy(*_CANDIDATE)
         .agg(
             in_order("column_name").alias("matched_columns"),

@@ -17,6 +17,7 @@ from tablewright.session import materialize, task_count
 TILE = "_tile"
 TILE_ROWS = 512
 _TILES_PER_TASK = 32
+_JOIN_TILE_ROWS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -55,3 +56,13 @@ class Tiling:
         every = F.explode(F.sequence(F.col(TILE), F.col(TILE) + F.nvl("_tiles", F.lit(1)) - 1))
         beside = self.place(self._with_range(index).withColumn(TILE, every).drop("_tiles"))
         return placed.join(beside.hint("merge"), [TILE, *keys, self.group], how)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, group: str, key: str, distinct: bool = False) -> DataFrame:
+    """An inner join on ``group`` and ``key``, sized by ``right``. With ``distinct``, a side's equal rows count once.
+
+    A group's rows travel together and so compress well, whereas a shuffle by both keys would scatter them.
+    """
+    tiling = Tiling.of(right, group, key, _JOIN_TILE_ROWS)
+    left, right = [tiling.place(side).distinct() if distinct else tiling.place(side) for side in (left, right)]
+    return left.join(right.hint("merge"), [TILE, key, group]).drop(TILE)

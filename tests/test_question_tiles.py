@@ -29,6 +29,7 @@ DATASETS = {"sales": list(COLUMNS), "shops": ["shop_id", "region"], "wages": ["s
 TEXTS = ["total revenue by region", "compare north vs south", "bonus plans over time", "top 3 takings last year", None]
 JOBS = [
     "question_log_summary",
+    "question_join_tables",
 ]
 SCATTERING = re.compile(r"Exchange hashpartitioning\((?:_anchor|word|wording_id)#\d+L?, \D")
 
@@ -90,6 +91,7 @@ def test_small_tiles_change_no_row_and_scatter_no_candidates(spark, log_dir, mon
     monkeypatch.setattr(frame, "toArrow", recording(frame.toArrow))
     monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
     monkeypatch.setattr(tiles, "TILE_ROWS", 2)
+    monkeypatch.setattr(tiles, "_JOIN_TILE_ROWS", 8)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_rows(job(spark, log_dir).toArrow(), expected)
     assert len(expected) and not SCATTERING.findall("\n".join(plans))
