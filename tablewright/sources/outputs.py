@@ -9,10 +9,14 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +27,10 @@ logger = logging.getLogger(__name__)
 
 _MARKER = "_SUCCESS"
 _RECORD_FILE = "record.json"
+_DOCUMENT_FILE = "part-00000.txt"
+
+# The folder name that Spark reads as a null partition value.
+_UNTITLED = "__HIVE_DEFAULT_PARTITION__"
 
 
 def escape_glob(path: str) -> str:
@@ -48,6 +56,19 @@ def _create_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def _write_mounted(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each run of ``document`` and ``text`` as a file, hidden until it is whole so that a retry is harmless."""
+    sections = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    draft_name = f".{uuid.uuid4().hex}"
+    for document, own in groupby(sections, itemgetter(0)):
+        draft = Path(folder, f"document={document or _UNTITLED}", draft_name)
+        draft.parent.mkdir(exist_ok=True)
+        with draft.open("wb") as file:
+            file.writelines((text or b"") + b"\n" for _, text in own)
+        draft.replace(draft.with_name(_DOCUMENT_FILE))
+    yield from ()
+
+
 def write_record(spark: SparkSession, folder: str, record: Any) -> None:
     """Save a small JSON value, such as a report or a fitted encoding, and mark its folder finished."""
     _create_file(spark, f"{folder}/{_RECORD_FILE}", json.dumps(record, indent=2, default=str))
@@ -127,18 +148,28 @@ class OutputFolder:
 
         Sections stream through a sort that can spill, so a document never has to fit in memory. A
         title that is no safe folder name is cleaned and told apart from others by its hash.
+
+        On a mounted file system the tasks create the files themselves. Spark's writer, which serves all others,
+        would start several processes there for each file, and have the driver move every one into place.
         """
         cleaned = F.regexp_replace(F.lower(title), "[^a-z0-9_]", "_").substr(1, 100)
         is_safe = (cleaned == F.col(title)) & (cleaned != "")
         document = F.when(is_safe, cleaned).otherwise(F.concat_ws("-", cleaned, F.md5(title)))
-        (
+        ordered = (
             sections.select(document.alias("document"), "position", "text")
             .repartition(cluster_width(self.spark), "document")
             .sortWithinPartitions("document", "position")
             .select("document", "text")
-            .write.partitionBy("document")
-            .text(self.new_version(name))
         )
+        path = self.new_version(name)
+        files, location = _locate(self.spark, path)
+        if files.getUri().getScheme() != "file":
+            ordered.write.partitionBy("document").text(path)
+            return
+        files.mkdirs(location)
+        write = partial(_write_mounted, files.makeQualified(location).toUri().getPath())
+        ordered.withColumn("text", F.col("text").cast("binary")).mapInArrow(write, "document string").collect()
+        _create_file(self.spark, f"{path}/{_MARKER}", "")
 
     def write_record(self, name: str, record: Any) -> None:
         write_record(self.spark, self.new_version(name), record)

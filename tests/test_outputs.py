@@ -66,3 +66,14 @@ def test_the_command_line_lists_every_job(capsys):
         cli.main(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in all_jobs())
+
+
+def test_documents_on_a_mounted_disk_are_one_plain_file_each(spark, tmp_path):
+    sections = [("a", 2, None), ("a", 1, "Île\r\n\U0001f600"), ("b", 1, "b"), (None, 1, "untitled")]
+    frame = local_frame(spark, sections, "title string, position int, text string")
+    outputs = OutputFolder(spark, tmp_path / "odd [name] 100%")
+    outputs.write_documents("docs", frame, "title")
+    outputs.write_documents("none", frame.limit(0), "title")
+    files = sorted(Path(outputs.root).glob("docs/*/document=*/*"))
+    assert [path.read_bytes().decode() for path in files] == ["untitled\n", "Île\r\n\U0001f600\n\n", "b\n"]
+    assert list(outputs.finished("*")) == ["docs", "none"]
