@@ -5,13 +5,15 @@ predictions come from counts over the whole training corpus. A mixer adds their
 by the bit's place in its byte, and an adaptive probability map refines the result by shifting it and bending it
 about even odds. Weights and maps learn online, by a gradient step after each bit has been scored.
 
-The counts stay in a table of any size. Those of the commonest contexts are broadcast, and a join brings each text
-the others that it needs.
+The counts stay in a table of any size. Those of the commonest contexts are broadcast, and each block of texts
+asks the table for the predictions that it needs of the others.
 
 The adaptive state starts afresh with each text and runs to its end, so a score depends on no other row. Many texts
 advance in step as the lanes of one array.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -19,27 +21,31 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.scoring.contexts import KINDS, LOGIT_STEPS, EventCounts, distinct_grams, partial_counts
-from tablewright.llm.support.arrays import offsets_of
+from tablewright.llm.scoring import buckets
+from tablewright.llm.scoring.contexts import KINDS, LOGIT_STEPS, EventCounts, distinct_grams
+from tablewright.llm.support.arrays import offsets_of, slabs
 from tablewright.llm.support.frames import (
-    Kernel,
     bound_batches,
     fingerprint,
-    free_name,
+    share,
     text_of,
     with_content_facts,
     with_kernel_columns,
 )
-from tablewright.session import gather, materialize
+from tablewright.session import gather, materialize, union_all
 
 MIXING_BLOCK_BYTES = 1 << 22
+MIXING_RESULTS = ("score", "bits_per_byte")
 
+_SCORES = ", ".join(f"{name} double" for name in MIXING_RESULTS)
 _MIXER_RATE = 0.006
 _REFINER_RATE = 0.02
-_SLAB_BYTES = 1 << 14
+_SLAB_BYTES = 1 << 15
+_LONG_TEXT_BYTES = 1 << 14
 
 # For each byte: +1 or -1 for each of its bits.
 _TURNS = (2 * (np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1) - 1).astype(np.float32)
@@ -48,21 +54,34 @@ _TURNS = (2 * (np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1) - 1).astype(
 def _mix(weights: np.ndarray, maps: np.ndarray, evidence: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """The refined logits in favour of the actual bits, a row for each step. Adapts weights and maps in place."""
     logits, (shifts, bends) = np.empty_like(signs), maps
-    one, most, mixer_rate, refiner_rate = np.float32([1, 30, _MIXER_RATE / LOGIT_STEPS**2, _REFINER_RATE])
+    rates = np.float32([1, 30, _MIXER_RATE / LOGIT_STEPS**2, _REFINER_RATE])
+    one, most, mixer_rate, refiner_rate = map(np.array, rates)
+    # Once the three products are added up, their rows serve as working space.
+    leaning, error, part = products = np.empty_like(weights)
     for inputs, turns, refined in zip(evidence, signs, logits, strict=True):
-        np.add.reduce(weights * inputs, out=refined)
-        leaning = np.tanh(refined)
-        refined += shifts * turns
-        refined += bends * leaning
-        error = one / (one + np.exp(np.minimum(refined, most)))
-        inputs *= error * mixer_rate
+        np.multiply(weights, inputs, products)
+        np.add(leaning, error, refined)
+        refined += part
+        np.tanh(refined, leaning)
+        refined += np.multiply(shifts, turns, part)
+        refined += np.multiply(bends, leaning, part)
+        np.exp(np.minimum(refined, most, out=part), error)
+        np.divide(one, np.add(one, error, part), error)
+        inputs *= np.multiply(error, mixer_rate, part)
         weights += inputs
         error *= refiner_rate
-        shifts += error * turns
-        bends += error * leaning
+        shifts += np.multiply(error, turns, part)
+        bends += np.multiply(error, leaning, part)
     return logits
 
 
+def _costs(logits: np.ndarray) -> np.ndarray:
+    """The nats of each bit, worked out in the place of its logit."""
+    np.exp(np.negative(logits.clip(-30, 30, logits), logits), logits)
+    logits += 1
+    return np.log(logits, logits).astype(float)
+
+
 def _code_lengths(grams: np.ndarray, evidence: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The nats of consecutive texts, given by the ``numbers`` of their bytes' grams. Each text is a lane."""
     order, values = np.argsort(-lengths, kind="stable"), grams.astype(np.uint8)
@@ -75,8 +94,8 @@ def _code_lengths(grams: np.ndarray, evidence: np.ndarray, numbers: np.ndarray,
         inputs = evidence.take(chosen, axis=0).transpose(0, 2, 1).copy().view(np.int8).astype(np.float32)
         signs = _TURNS.take(values.take(chosen), axis=0).reshape(len(steps), -1)
         weights, maps = weights[:, : 8 * lanes].copy(), maps[:, : 8 * lanes]
-        logits = _mix(weights, maps, inputs, signs).reshape(len(steps), lanes, 8)
-        costs = np.log(1 + np.exp(-logits.clip(-30, 30))).astype(float)
+        costs = _costs(_mix(weights, maps, inputs, signs)).reshape(len(steps), lanes, 8)
+        del inputs, signs
         costs[steps >= lengths[:lanes]] = 0
         # Summing on from the total so far rounds alike wherever the slabs are cut.
         costs[0] += nats[:lanes]
@@ -84,14 +103,53 @@ def _code_lengths(grams: np.ndarray, evidence: np.ndarray, numbers: np.ndarray,
     return nats.sum(axis=1)[np.argsort(order)]
 
 
-def _score(common: EventCounts, texts: pa.Array, rare: EventCounts | None) -> tuple[np.ndarray, np.ndarray]:
-    (grams, numbers), lengths = distinct_grams(texts), pc.binary_length(texts).to_numpy() + 1
-    nats = _code_lengths(grams, common.evidence(grams, rare), numbers, lengths)
+def _score(common: EventCounts, texts: pa.Array, answers: Sequence[pa.RecordBatch] = ()) -> tuple:
+    events, evidence = (
+        pa.chunked_array([each[name].flatten() for each in answers], pa.int64()).to_numpy().view(np.uint64)
+        for name in ("events", "evidence")
+    )
+    (grams, numbers), lengths, order = distinct_grams(texts), pc.binary_length(texts).to_numpy() + 1, np.argsort(events)
+    nats = _code_lengths(grams, common.evidence(grams, events[order], evidence[order]), numbers, lengths)
     return -nats / np.log(10), nats / np.log(2) / lengths
 
 
-def _score_inputs(common: EventCounts, inputs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    return _score(common, inputs.field("text"), EventCounts.of(inputs.field("counts")))
+def _of_like_length(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of rows. One takes a step for each byte of its longest text, so texts wait for others of their length."""
+    waiting, sizes, full = defaultdict(list), defaultdict(int), 2 * MIXING_BLOCK_BYTES
+    for batch in batches:
+        levels = np.log2(pc.binary_length(batch["text"]).to_numpy() + 1).astype(int)
+        for level in set(levels.tolist()):
+            waiting[level].append(batch.filter(levels == level))
+            sizes[level] += waiting[level][-1].nbytes
+            if sizes[level] >= full * (2 if 1 << level >= _LONG_TEXT_BYTES else 1):
+                del sizes[level]
+                yield pa.concat_batches(waiting.pop(level))
+    if waiting:
+        rest = pa.concat_batches([part for level in sorted(waiting, reverse=True) for part in waiting.pop(level)])
+        yield from (rest[part] for part in slabs(pc.binary_length(rest["text"]).to_numpy(), full))
+
+
+def _stored_blocks(common: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each ``block``: its distinct ``rows``, and the ``wanted`` events that the common counts lack."""
+    for block, rows in enumerate(_of_like_length(batches), TaskContext.get().partitionId() << 32):
+        prints = np.column_stack([half.to_numpy() for half in rows["fingerprint"].flatten()])
+        rows = rows.take(np.unique(prints, axis=0, return_index=True)[1])
+        stream, wanted = pa.BufferOutputStream(), common.value.lacking(rows["text"]).view(np.int64)
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(stream, rows.schema, options=options) as writer:
+            writer.write_batch(rows)
+        yield pa.record_batch({"block": [block], "rows": [stream.getvalue().to_pybytes()], "wanted": [wanted]})
+        pa.default_memory_pool().release_unused()
+
+
+def _scored_blocks(common: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From each block's answers followed by its stored rows: their fingerprints and scores."""
+    for _, own in buckets.runs(batches, "block"):
+        pa.default_memory_pool().release_unused()
+        pieces, options = list(own), pa.ipc.IpcReadOptions(use_threads=False)
+        rows = pa.ipc.open_stream(pieces[-1]["rows"][-1].as_py(), options=options).read_next_batch()
+        scores = _score(common.value, rows["text"], pieces)
+        yield pa.record_batch([rows["fingerprint"], *scores], ["fingerprint", *MIXING_RESULTS])
 
 
 @dataclass(frozen=True)
@@ -100,61 +158,64 @@ class ContextMixer:
 
     common: EventCounts
     rare: DataFrame | None
+    bucket_count: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, text: str = "text", broadcast_counts: int = 1 << 21) -> "ContextMixer":
-        """Count over every byte. At most ``broadcast_counts`` counts are broadcast; that number changes no score."""
+    def fit(
+        cls, docs: DataFrame, text: str = "text", broadcast_counts: int = 1 << 21, bucket_count: int = 1 << 10
+    ) -> "ContextMixer":
+        """Count over every byte. At most ``broadcast_counts`` counts are broadcast; that number changes no score.
+
+        Nor does ``bucket_count``. A task holds one bucket at a time, so raise it for billions of distinct counts.
+        """
         bound_batches(docs.sparkSession)
-        contexts = materialize(
+        counts = materialize(
             gather(docs.select(text_of(text).alias("text")))
-            .mapInArrow(partial_counts, "event long, uses long")
-            .withColumn("context", F.shiftrightunsigned("event", 8))
-            .repartition("context")
-            .groupBy("context", "event")
-            .agg(F.sum("uses").alias("uses"))
-            .groupBy("context")
-            .agg(F.sum("uses").alias("total"), F.collect_list(F.struct("event", "uses")).alias("counts"))
+            .mapInArrow(partial(buckets.bucketed_counts, bucket_count), buckets.COUNTS)
+            .repartition("bucket")
+            .sortWithinPartitions("bucket")
+            .mapInArrow(buckets.total_counts, f"level long, {buckets.COUNTS}")
+        )
+        levels, sizes = zip(*sorted(counts.groupBy("level").sum("size").collect(), reverse=True), (0, 0), strict=True)
+        beyond = [level for level, so_far in zip(levels, accumulate(sizes), strict=True) if so_far > broadcast_counts]
+        is_common = F.col("level") > max(beyond, default=-1)
+        common = buckets.event_counts(counts.where(is_common).toArrow().to_batches())
+        return cls(common, counts.where(~is_common).drop("level") if beyond else None, bucket_count)
+
+    def _answers(self, blocks: DataFrame) -> DataFrame:
+        """The evidence that the rare counts give on each ``block``'s ``wanted`` events."""
+        ask = partial(buckets.requests, self.bucket_count)
+        return (
+            union_all([self.rare, blocks.select("block", "wanted").mapInArrow(ask, buckets.REQUESTS)])
+            .repartition("bucket")
+            .sortWithinPartitions("bucket", F.isnotnull("block"))
+            .mapInArrow(buckets.answers, buckets.ANSWERS)
         )
-        by_level = contexts.groupBy(F.floor(4 * F.log2("total"))).agg(F.max("total"), F.sum(F.size("counts")))
-        _, most, sizes = zip(*sorted(by_level.collect(), reverse=True), (0, 0, 0), strict=True)
-        beyond = [top for top, so_far in zip(most, accumulate(sizes), strict=True) if so_far > broadcast_counts]
-        is_common = F.col("total") > max(beyond, default=0)
-        common = EventCounts.of(contexts.where(is_common).select("counts").toArrow()["counts"])
-        return cls(common, contexts.where(~is_common).drop("total") if beyond else None)
-
-    def with_inputs(self, docs: DataFrame, text: str, name: str) -> DataFrame:
-        """Add the struct that ``kernel`` takes: the ``text``, and the ``counts`` of its rare contexts.
 
-        A block takes as many steps as its longest text has bytes, so each partition is sorted by length.
-        """
-        content, none = text_of(text).alias("text"), F.array().cast("array<struct<event: long, uses: long>>")
+    def by_content(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """The ``fingerprint`` of each distinct text with its ``MIXING_RESULTS``."""
+        spark, content = docs.sparkSession, text_of(text)
+        keyed = docs.select(fingerprint(content).alias("fingerprint"), content.alias("text"))
         if self.rare is None:
-            counted = docs.withColumn(name, none)
-        else:
-            keyed = docs.select(fingerprint(text_of(text)).alias("fingerprint"), content)
-            facts = (
-                with_kernel_columns(keyed, F.col("text"), self.common.lacking, "wanted array<long>", MIXING_BLOCK_BYTES)
-                .select("fingerprint", F.explode("wanted").alias("context"))
-                .distinct()
-                .join(self.rare.hint("merge"), "context")
-                .groupBy("fingerprint")
-                .agg(F.flatten(F.collect_list("counts")).alias("counts"))
-            )
-            counted = with_content_facts(docs, text_of(text), facts, lambda own: {name: F.nvl(own["counts"], none)})
-        ordered = counted.sortWithinPartitions(F.octet_length(text_of(text)))
-        return ordered.withColumn(name, F.struct(content, F.col(name).alias("counts")))
-
-    @property
-    def kernel(self) -> Kernel:
-        return partial(_score_inputs, self.common)
+            return with_mixing_scores(keyed, self).drop("text").dropDuplicates(["fingerprint"])
+        common, texts = share(spark, self.common), keyed.coalesce(spark.sparkContext.defaultParallelism)
+        store, score = partial(_stored_blocks, common), partial(_scored_blocks, common)
+        blocks = materialize(texts.mapInArrow(store, "block long, rows binary, wanted array<long>"))
+        return (
+            union_all([self._answers(blocks), blocks.drop("wanted")])
+            .repartition("block")
+            .sortWithinPartitions("block", F.isnotnull("rows"))
+            .mapInArrow(score, f"fingerprint {keyed.schema['fingerprint'].dataType.simpleString()}, {_SCORES}")
+            .dropDuplicates(["fingerprint"])
+        )
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's log10 probability and its bits per byte, the end byte included in both."""
         if self.rare is None:
-            return _score(self.common, texts, None)
-        wanted = pa.table({"context": self.common.lacking(texts)[0].flatten().unique()})
-        found = self.rare.join(self.rare.sparkSession.createDataFrame(wanted), "context")
-        return _score(self.common, texts, EventCounts.of(found.toArrow()["counts"]))
+            return _score(self.common, texts)
+        block = pa.table({"block": [0], "wanted": [self.common.lacking(texts).view(np.int64)]})
+        answers = self._answers(self.rare.sparkSession.createDataFrame(block))
+        return _score(self.common, texts, answers.toArrow().to_batches())
 
 
 def with_mixing_scores(docs: DataFrame, model: ContextMixer, text: str = "text") -> DataFrame:
@@ -162,6 +223,9 @@ def with_mixing_scores(docs: DataFrame, model: ContextMixer, text: str = "text")
 
     A null or empty text is scored by its end byte alone. A model fitted on no rows still adapts within each text.
     """
-    ddl, inputs = "score double, bits_per_byte double", free_name(docs, "_inputs")
-    prepared = model.with_inputs(docs, text, inputs)
-    return with_kernel_columns(prepared, F.col(inputs), model.kernel, ddl, MIXING_BLOCK_BYTES).drop(inputs)
+    content = text_of(text)
+    if model.rare is None:
+        ordered = docs.sortWithinPartitions(F.octet_length(content))
+        return with_kernel_columns(ordered, content, partial(_score, model.common), _SCORES, MIXING_BLOCK_BYTES)
+    scores = model.by_content(docs, text)
+    return with_content_facts(docs, content, scores, lambda own: {name: own[name] for name in MIXING_RESULTS})

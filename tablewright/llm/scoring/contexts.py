@@ -8,13 +8,13 @@ context followed by its byte, in 64 bits. A-Z are lower-cased, and an end byte f
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tablewright.llm.support.arrays import offsets_of, ranges, slabs, sorted_counts
-from tablewright.llm.support.frames import BLOCK_BYTES
+from tablewright.llm.support.arrays import GOLDEN, offsets_of, slabs, sorted_counts
 from tablewright.llm.support.texts import TextBlock
 
 KINDS = 3
@@ -24,47 +24,75 @@ LOGIT_STEPS = 12
 _HISTORY_BYTES = 7
 _END = 0xFF
 _BUFFER_GRAMS = 1 << 20
+_BLOCKS_PER_SORT = 16
 _SLAB_EVENTS = 1 << 16
+_SLOT_BITS = 20
+_NO_CONTEXT = np.uint64(1 << 56)
 
 # The bits of an event with a context of 0 to 7 bytes.
 _EVENT_BITS = np.array([(1 << 8 * count) - 1 for count in range(1, 9)], np.uint64)
 
 # Contexts of a fixed length are marked by a first byte that UTF-8 never uses.
 _MARKS = {2: np.uint64(0xFD << 56), 4: np.uint64(0xFE << 56)}
+_NO_GRAM = np.uint64(0xFC << 56)
 
+# The bits of a word's event, by which of the last eight bytes are no white space.
+_WORD_BITS = _EVENT_BITS[
+    [next((age for age in range(1, _HISTORY_BYTES) if not flags >> age & 1), _HISTORY_BYTES) for flags in range(256)]
+]
 
-def _word_lengths(grams: np.ndarray) -> np.ndarray:
-    in_word = (grams.view(np.uint8) > ord(" ")).reshape(-1, 8)
-    unbroken, lengths = np.ones(len(grams), bool), np.ones(len(grams), np.uint8)
-    for age in range(1, _HISTORY_BYTES):
-        unbroken &= in_word[:, age]
-        lengths += unbroken
-    return lengths
+
+def _word_bits(grams: np.ndarray) -> np.ndarray:
+    return _WORD_BITS.take(np.packbits(grams.view(np.uint8) > ord(" "), bitorder="little"))
 
 
 def _grams(texts: pa.Array) -> Iterator[np.ndarray]:
     """Block after block: each byte with its longest context, from which the other two follow."""
-    for part in slabs(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
-        block = TextBlock.of(pc.ascii_lower(texts[part]))
-        padded = np.insert(block.data, np.repeat(block.offsets, _HISTORY_BYTES), _END)
-        eights = np.ndarray(len(padded) - _HISTORY_BYTES, ">u8", padded, strides=(1,)).astype(np.uint64)
-        grams = eights[ranges(block.offsets[:-1] + _HISTORY_BYTES * np.arange(len(block)), block.lengths + 1)]
-        yield grams & _EVENT_BITS.take(np.maximum(_word_lengths(grams), max(_MARKS)))
+    padding, nothing = pa.scalar(bytes([_END] * _HISTORY_BYTES), pa.large_binary()), pa.scalar(b"", pa.large_binary())
+    for part in slabs(pc.binary_length(texts).to_numpy(), _SLAB_EVENTS):
+        ended = pc.binary_join_element_wise(texts[part].cast(pa.large_binary()), padding, nothing)
+        block = TextBlock.ascii_lower_cased(ended)
+        padded = np.concatenate([block.data[-_HISTORY_BYTES:], block.data])
+        eights = np.ndarray(len(block.data), ">u8", padded, strides=(1,)).astype(np.uint64)
+        eights &= _word_bits(eights) | _EVENT_BITS[max(_MARKS)]
+        yield np.delete(eights, (block.offsets[1:, None] - np.arange(1, _HISTORY_BYTES)).ravel())
 
 
 def _events(grams: np.ndarray) -> Iterator[np.ndarray]:
     for length, mark in _MARKS.items():
         yield grams & _EVENT_BITS[length] | mark
-    yield grams & _EVENT_BITS.take(_word_lengths(grams))
+    yield grams & _word_bits(grams)
 
 
-def distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a byte and its longest context, and the number of that pair for each byte of the texts."""
-    encoded = pa.chunked_array(list(_grams(texts))).dictionary_encode().chunks
-    return encoded[-1].dictionary.to_numpy(), np.concatenate([chunk.indices.to_numpy() for chunk in encoded])
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys * GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
 
 
-def _summed(keys: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a byte and its longest context, and the number of that pair for each byte of the texts."""
+    numbers = np.empty(pc.sum(pc.binary_length(texts)).as_py() + len(texts), np.int32)
+    table, blocks, displaced, done = np.full(1 << _SLOT_BITS, _NO_GRAM), [], [], 0
+    # Most grams get the slot of their hash, so only the displaced ones are held for each of their bytes.
+    for grams in _grams(texts):
+        slots, own = _slots(grams), numbers[done : done + len(grams)]
+        new = np.flatnonzero(table.take(slots) != grams)
+        free = new[table[slots[new]] == _NO_GRAM]
+        table[slots[free]] = grams[free]
+        lost = new[table[slots[new]] != grams[new]]
+        own[:], done = slots, done + len(grams)
+        blocks.append((own, lost))
+        displaced.append(grams[lost])
+    settled, by_slot = np.sort(table[table != _NO_GRAM]), table.view(np.int32)
+    by_slot[_slots(settled)] = np.arange(len(settled))
+    rest, which = np.unique(np.concatenate(displaced), return_inverse=True)
+    others = np.split(which + len(settled), offsets_of([len(each) for each in displaced])[1:-1])
+    for (own, lost), theirs in zip(blocks, others, strict=True):
+        own[:] = by_slot.take(own)
+        own[lost] = theirs
+    return np.concatenate([settled, rest]), numbers
+
+
+def summed(keys: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
@@ -75,23 +103,33 @@ def partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """One task's events and their uses. Counts are handed on whenever too many distinct ones are held."""
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
-        return _summed(*map(np.concatenate, zip(*buffered, strict=True)))
+        grams, uses = map(np.concatenate, zip(*buffered, strict=True))
+        buffered.clear()
+        return summed(grams, uses)
 
     def rows(grams: np.ndarray, uses: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for events, totals in (_summed(each, uses) for each in _events(grams)):
+        for events, totals in (summed(each, uses) for each in _events(grams)):
             yield from pa.table({"event": events.view(np.int64), "uses": totals}).to_batches(_SLAB_EVENTS)
 
     buffered = []
-    for grams in (grams for batch in batches for grams in _grams(batch["text"])):
-        buffered.append(sorted_counts(grams))
+    for blocks in batched((grams for batch in batches for grams in _grams(batch["text"])), _BLOCKS_PER_SORT):
+        buffered.append(sorted_counts(np.concatenate(blocks)))
         if sum(len(uses) for _, uses in buffered) >= 2 * _BUFFER_GRAMS:
-            buffered = [merged()]
+            buffered.append(merged())
             if len(buffered[0][0]) >= _BUFFER_GRAMS:
                 yield from rows(*buffered.pop())
     if buffered:
         yield from rows(*merged())
 
 
+def _find(events: np.ndarray, least: np.ndarray, greatest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each range starts among the ascending events, and whether it holds any."""
+    places = np.searchsorted(events, least)
+    found = places < len(events)
+    found[found] = events[places[found]] <= greatest[found]
+    return places, found
+
+
 @dataclass(frozen=True)
 class EventCounts:
     """All ``events`` of some contexts in ascending order, and the running total of their uses."""
@@ -99,15 +137,7 @@ class EventCounts:
     events: np.ndarray
     totals: np.ndarray
 
-    @classmethod
-    def of(cls, lists: pa.Array | pa.ChunkedArray) -> "EventCounts":
-        """From lists of ``event`` and ``uses``. An event that is listed several times counts once."""
-        events, uses = (values.to_numpy() for values in pc.list_flatten(lists).flatten())
-        events, firsts = np.unique(events.view(np.uint64), return_index=True)
-        return cls(events, offsets_of(uses[firsts]))
-
     def _derive(self, events: np.ndarray) -> np.ndarray:
-        """For each event, in one 64-bit word: the logits in favour of its eight bits; 0 in an unknown context."""
         logits = np.empty((len(events), 8), np.int8)
         low = self.totals[np.searchsorted(self.events, events >> 8 << 8)]
         high = self.totals[np.searchsorted(self.events, events | 0xFF, "right")]
@@ -118,36 +148,45 @@ class EventCounts:
             low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
         return logits.view(np.uint64).ravel()
 
+    def derive(self, events: np.ndarray) -> np.ndarray:
+        """For each event, in one 64-bit word: the logits in favour of its eight bits; 0 in an unknown context."""
+        return np.concatenate([self._derive(part) for part in np.array_split(events, len(events) // _SLAB_EVENTS + 1)])
+
     @cached_property
     def _own_evidence(self) -> np.ndarray:
-        parts = np.array_split(self.events, len(self.events) // _SLAB_EVENTS + 1)
-        return np.concatenate([self._derive(part) for part in parts])
-
-    def _find(self, least: np.ndarray, greatest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each range of events starts, and whether it holds any."""
-        places = np.searchsorted(self.events, least)
-        found = places < len(self.events)
-        found[found] = self.events[places[found]] <= greatest[found]
-        return places, found
-
-    def evidence(self, grams: np.ndarray, others: "EventCounts | None") -> np.ndarray:
-        """Packed logits by gram and kind of context. ``others`` has the contexts that are not held here."""
-        columns = []
-        for events, which in (np.unique(each, return_inverse=True) for each in _events(grams)):
-            (places, found), packed = self._find(events, events), np.empty(len(events), np.uint64)
-            packed[found], rest = self._own_evidence[places[found]], events[~found]
-            packed[~found] = self._derive(rest) | (others._derive(rest) if others else 0)
-            columns.append(packed[which])
-        return np.column_stack(columns)
-
-    def lacking(self, texts: pa.Array) -> list[pa.Array]:
-        """For each text, the list of its contexts that are not held here."""
-        (grams, numbers), contexts, is_lacking = distinct_grams(texts), [], []
-        for events in _events(grams):
-            distinct, which = np.unique(events >> 8 << 8, return_inverse=True)
-            contexts.append((events >> 8).view(np.int64))
-            is_lacking.append(~self._find(distinct, distinct | 0xFF)[1][which])
-        places = np.flatnonzero(np.any(is_lacking, axis=0)[numbers])
-        nth, kinds = np.nonzero(np.column_stack(is_lacking)[numbers[places]])
-        offsets = np.searchsorted(places[nth], offsets_of(pc.binary_length(texts).to_numpy() + 1))
-        return [pa.ListArray.from_arrays(offsets, np.stack(contexts)[kinds, numbers[places[nth]]])]
+        return self.derive(self.events)
+
+    def evidence(self, grams: np.ndarray, rare: np.ndarray, rare_evidence: np.ndarray) -> np.ndarray:
+        """Packed logits by gram and kind of context, given those of the ascending ``rare`` events that this lacks."""
+        evidence = np.empty((len(grams), KINDS), np.uint64)
+        for kind, (events, which) in enumerate(np.unique(each, return_inverse=True) for each in _events(grams)):
+            (places, found), packed = _find(self.events, events, events), np.empty(len(events), np.uint64)
+            packed[found], rest = self._own_evidence[places[found]], np.flatnonzero(~found)
+            places, found = _find(rare, events[rest], events[rest])
+            packed[rest[found]], packed[rest[~found]] = rare_evidence[places[found]], self.derive(events[rest[~found]])
+            evidence[:, kind] = packed[which]
+        return evidence
+
+    @cached_property
+    def _sieve(self) -> np.ndarray:
+        """Most of the held contexts, each in the slot of its hash. The most used one gets a contested slot."""
+        is_first = np.ones(len(self.events), bool)
+        is_first[1:] = self.events[1:] ^ self.events[:-1] > 0xFF
+        order = np.argsort(np.diff(self.totals[:-1][is_first], append=self.totals[-1]))
+        contexts = self.events[is_first][order] >> 8
+        sieve = np.full(1 << _SLOT_BITS, _NO_CONTEXT)
+        sieve[_slots(contexts)] = contexts
+        return sieve
+
+    def lacking(self, texts: pa.Array) -> np.ndarray:
+        """The texts' events in contexts that are not held here, ascending, where just the most used ones are held.
+
+        A byte's shorter contexts are used at least as often as its longest, so finding that one settles all three.
+        """
+        doubtful, fixed = [], max(_MARKS)
+        for grams in _grams(texts):
+            longest = (grams | (grams <= _EVENT_BITS[fixed]) * _MARKS[fixed]) >> 8
+            doubtful.append(grams[self._sieve.take(_slots(longest)) != longest])
+        events = np.concatenate(list(_events(np.concatenate(doubtful))))
+        events = sorted_counts(events)[0] if len(events) else events
+        return events[~_find(self.events, events >> 8 << 8, events | 0xFF)[1]]

@@ -7,6 +7,7 @@ the hot words out of the join that serves all others.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.core import column
-from tablewright.llm.scoring.context_mixing import MIXING_BLOCK_BYTES, ContextMixer
+from tablewright.llm.scoring.context_mixing import MIXING_RESULTS, ContextMixer
 from tablewright.llm.support.arrays import GOLDEN, HashTable, offsets_of, run_sums, slabs, sorted_counts
-from tablewright.llm.support.frames import BLOCK_BYTES, bound_batches, text_of, with_kernel_columns
+from tablewright.llm.support.frames import BLOCK_BYTES, bound_batches, fingerprint, text_of, with_kernel_columns
 from tablewright.llm.support.texts import TextBlock
+from tablewright.operators.relational.joins import join_per_key
 from tablewright.session import materialize
 
 SMOOTHING = 0.1
@@ -35,7 +37,7 @@ def _in_word(points: np.ndarray) -> np.ndarray:
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts, and where each text's tokens start."""
-    words = TextBlock.of(pc.ascii_lower(texts)).words(_in_word)
+    words = TextBlock.ascii_lower_cased(texts).words(_in_word)
     return np.insert(words.hashes, words.offsets[1:], _END_TOKEN), offsets_of(words.counts + 1)
 
 
@@ -91,19 +93,13 @@ class UnigramModel:
         """The columns ``keep`` of each row, with ``n_tokens``, ``n_known`` and the log10 probability ``base_score``.
 
         A null or empty text has just the end token. Without training rows, every score is 0. A ``rival`` adds its
-        ``score`` and ``bits_per_byte`` in the same pass and the same Python worker.
+        ``score`` and ``bits_per_byte``, which are joined once the texts are dropped.
         """
-        common, compared = self.common, ("score", "bits_per_byte") if rival else ()
-        mixing = rival.kernel if rival else None
-
-        def score_block(inputs: pa.StructArray) -> tuple:
-            return _score_common(common, inputs.field("text")) + (mixing(inputs) if mixing else ())
-
+        compared, keys = (MIXING_RESULTS, {"fingerprint": fingerprint(F.col("text"))}) if rival else ((), {})
         row = F.struct(*[column(name) for name in keep if name.lower() not in _RESULTS + compared])
-        rows = docs.select(row.alias("row"), text_of(text).alias("text"))
-        rows = rival.with_inputs(rows, "text", "inputs") if rival else rows.withColumn("inputs", F.struct("text"))
-        ddl = "n_tokens long, known long, gain double, others array<long>" + "".join(f", {n} double" for n in compared)
-        scored = with_kernel_columns(rows, F.col("inputs"), score_block, ddl, MIXING_BLOCK_BYTES).drop("text", "inputs")
+        rows = docs.select(row.alias("row"), text_of(text).alias("text")).withColumns(keys)
+        ddl = "n_tokens long, known long, gain double, others array<long>"
+        scored = with_kernel_columns(rows, F.col("text"), partial(_score_common, self.common), ddl).drop("text")
         stored = materialize(scored.withColumn("number", F.monotonically_increasing_id()))
         rare = (
             stored.select("number", F.explode("others").alias("token"))
@@ -112,7 +108,10 @@ class UnigramModel:
             .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("uses") / SMOOTHING + 1)).alias("rare_gain"))
         )
         unknown = np.log10(SMOOTHING / (self.total + SMOOTHING * (self.distinct + 1))).item()
-        return stored.join(rare.hint("merge"), "number", "left").select(
+        joined = stored.join(rare.hint("merge"), "number", "left")
+        if rival:
+            joined = join_per_key(joined, rival.by_content(docs, text).hint("merge"), ["fingerprint"])
+        return joined.select(
             "row.*",
             "n_tokens",
             (F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),

@@ -54,6 +54,11 @@ class TextBlock:
     def lower_cased(cls, texts: pa.Array) -> "TextBlock":
         return cls.of(pc.utf8_lower(texts))
 
+    @classmethod
+    def ascii_lower_cased(cls, texts: pa.Array) -> "TextBlock":
+        block = cls.of(texts)
+        return cls(block.data | (block.data - ord("A") < 26) * np.uint8(0x20), block.offsets)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -1,6 +1,7 @@
 """Context mixing against a bit-by-bit version in plain Python, and the unigram baseline against SQL."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -84,6 +85,38 @@ def test_counts_that_are_handed_on_early_add_up(monkeypatch):
     assert totals() == at_once
 
 
+def test_a_full_block_is_looked_up_and_scored_in_little_memory(spark):
+    texts = [" ".join(prose(seed, 100)) for seed in range(20)]
+    copies = context_mixing.MIXING_BLOCK_BYTES // len("".join(texts))
+    model, block = ContextMixer.fit(texts_frame(spark, texts)), pa.array(texts * copies)
+    tracemalloc.start()
+    try:
+        lacking, (scores, _) = model.common.lacking(block), model.score(block)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert not len(lacking) and scores.tolist() == model.score(pa.array(texts))[0].tolist() * copies
+    assert peak < 9 * context_mixing.MIXING_BLOCK_BYTES
+
+
+def test_contested_slots_change_no_score(spark, monkeypatch):
+    training, texts = [" ".join(prose(seed, 60)) for seed in range(5)], ["", "é\0kalo \0\0", " ".join(prose(9, 40))]
+    model = ContextMixer.fit(texts_frame(spark, training), broadcast_counts=300)
+    monkeypatch.setattr(contexts, "_SLOT_BITS", 3)
+    monkeypatch.setattr(contexts, "_SLAB_EVENTS", 4)
+    assert model.score(pa.array(texts))[0] == pytest.approx([plain_score(training, text) for text in texts], rel=1e-4)
+
+
+def test_rare_counts_travel_in_few_rows_and_serve_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "MIXING_BLOCK_BYTES", 500)
+    docs = texts_frame(spark, [" ".join(prose(seed % 30, 3 * (seed % 30))) for seed in range(40)])
+    training = docs.where("doc_id < 20")
+    split, baseline = ContextMixer.fit(training, broadcast_counts=300, bucket_count=4), UnigramModel.fit(training)
+    assert split.rare.count() < 200
+    expected = by_id(with_mixing_scores(docs, ContextMixer.fit(training)), "score")
+    assert by_id(baseline.score(docs, ["doc_id"], rival=split), "score") == expected
+
+
 def test_a_score_is_free_of_other_rows_and_an_untrained_model_adapts(spark):
     model, texts = ContextMixer.fit(texts_frame(spark, [])), ["", "a" * 3000, "some other text"]
     scores, bits_per_byte = model.score(pa.array(texts))
