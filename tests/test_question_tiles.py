@@ -29,6 +29,7 @@ DATASETS = {"sales": list(COLUMNS), "shops": ["shop_id", "region"], "wages": ["s
 TEXTS = ["total revenue by region", "compare north vs south", "bonus plans over time", "top 3 takings last year", None]
 JOBS = [
     "question_log_summary",
+    "question_sql_clauses",
     "question_join_tables",
 ]
 SCATTERING = re.compile(r"Exchange hashpartitioning\((?:_anchor|word|wording_id)#\d+L?, \D")
