@@ -30,6 +30,7 @@ TEXTS = ["total revenue by region", "compare north vs south", "bonus plans over
 JOBS = [
     "question_log_summary",
     "question_sql_clauses",
+    "question_to_sql",
     "question_join_tables",
 ]
 SCATTERING = re.compile(r"Exchange hashpartitioning\((?:_anchor|word|wording_id)#\d+L?, \D")
