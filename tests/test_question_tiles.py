@@ -32,6 +32,7 @@ JOBS = [
     "question_sql_clauses",
     "question_to_sql",
     "stream_prediction_log",
+    "question_column_relevance",
     "question_join_tables",
 ]
 SCATTERING = re.compile(r"Exchange hashpartitioning\((?:_anchor|word|wording_id)#\d+L?, \D")
