@@ -33,6 +33,7 @@ JOBS = [
     "question_to_sql",
     "stream_prediction_log",
     "question_column_relevance",
+    "question_to_refined_sql",
     "question_join_tables",
 ]
 SCATTERING = re.compile(r"Exchange hashpartitioning\((?:_anchor|word|wording_id)#\d+L?, \D")
