@@ -19,7 +19,7 @@ from tablewright.functions.text import contains_any, fenced, lowered, words
 from tablewright.operators.catalog.entries import ENTRY_KEY, in_order
 from tablewright.operators.catalog.relationships import entry_words, meanings_by_word
 from tablewright.operators.questions import phrases
-from tablewright.operators.questions.terms import term_counts, term_weights
+from tablewright.operators.questions.terms import term_counts, term_weights, term_weights_in_tiles
 from tablewright.operators.relational.joins import join_per_key
 from tablewright.operators.relational.substrings import needle_index, substring_join, with_anchors
 from tablewright.operators.relational.tiles import TILE, Tiling
@@ -31,9 +31,13 @@ RELATED_SCORE = 0.5
 
 WORDING_KEY = ["wording_id", TILE, "dataset_name"]
 
+# The same key in an order that keeps a dataset's wordings together, so that their lists of entries compress well.
+_BY_TILE = [TILE, "wording_id", "dataset_name"]
+
 # What every index tells about a column.
 _ENTRY = ["column_name", "ordinal", "stype"]
 _MENTION_FLAGS = ["is_entity", "is_metric", "is_dimension"]
+_EVIDENCE = dict.fromkeys(_MENTION_FLAGS, "boolean") | {"similarity": "double", "rule_score": "double"}
 
 
 @dataclass(frozen=True)
@@ -154,6 +158,17 @@ class CatalogIndex:
         """Each entry's TF-IDF weights."""
         return self._kept("terms", lambda: term_weights(self.catalog, self.stop_words).drop("term_count"))
 
+    def terms_for(self, wordings: Wordings) -> DataFrame:
+        """The ``terms`` to join with these wordings.
+
+        Unless kept in a folder, they are weighed in the wordings' tiles: an entry is far smaller than its terms.
+        """
+        if self.folder is not None:
+            return self.terms
+        asked_about = wordings.placed().select(TILE, "dataset_name").distinct().hint("merge")
+        entries = wordings.tiling.share(self.catalog).join(asked_about, [TILE, "dataset_name"])
+        return term_weights_in_tiles(entries, self.stop_words).drop("term_count")
+
     @cached_property
     def rules(self) -> DataFrame:
         """The entries that each intent wants, with their ``rule_score``."""
@@ -239,29 +254,68 @@ def cosine_matches(hits: DataFrame, search: Sequence[str]) -> DataFrame:
 
 def similar_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     """Each wording with the entries whose TF-IDF cosine ``similarity`` to it is above ``MIN_SIMILARITY``."""
-    hits = wordings.tiling.join(asked_terms(wordings, index.stop_words), index.terms, ["term"])
+    hits = wordings.tiling.join(asked_terms(wordings, index.stop_words), index.terms_for(wordings), ["term"])
     return cosine_matches(hits, WORDING_KEY)
 
 
-def relevant_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
-    """Each wording with its relevant entries: ``source``, ``score``, ``relevance_rank`` and mention flags.
+def _evidence(*known: str) -> Column:
+    """An entry with the ``known`` fields of ``_EVIDENCE``, and null for the others."""
+    fields = [name if name in known else F.lit(None).cast(ddl).alias(name) for name, ddl in _EVIDENCE.items()]
+    return F.struct(*_ENTRY, *fields)
 
-    The first evidence that applies decides: a mention, then similarity, then a rule of the intent, then
-    a business meaning shared with a mentioned column. A wording has at most one row for each column of
-    its table. ``predicted_rank`` counts only the entries that aren't mentioned, and is 0 for the others.
+
+def _with_related(explicit: DataFrame, index: CatalogIndex, tiling: Tiling) -> DataFrame:
+    """Each wording's list of ``mentioned`` entries, and of those ``related`` to any of them by meaning."""
+    # The mentions ride on the first of their words, so that they are neither stored nor found a second time.
+    shared_words = (
+        tiling.join(explicit, index.own_words, ["column_name"], "left")
+        .groupBy(*WORDING_KEY)
+        .agg(F.collect_set(_evidence(*_MENTION_FLAGS)).alias("mentioned"), F.collect_set("word").alias("words"))
+        .select(*WORDING_KEY, "mentioned", F.posexplode_outer("words").alias("at", "word"))
+        .select(*WORDING_KEY, "word", F.when(F.nvl("at", F.lit(0)) == 0, F.col("mentioned")).alias("mentioned"))
+    )
+    related = F.collect_set(F.when(F.isnotnull("column_name"), _evidence()))
+    return (
+        tiling.join(shared_words, index.meanings, ["word"], "left")
+        .groupBy(*_BY_TILE)
+        .agg(F.first("mentioned", ignorenulls=True).alias("mentioned"), related.alias("related"))
+    )
+
+
+def _all_evidence(wordings: Wordings, index: CatalogIndex) -> DataFrame:
+    """A row for each wording, entry and kind of evidence, in the wording's tile.
+
+    The kinds meet by joins, as one list for each wording. After a union, Spark would shuffle a row for each candidate.
     """
     tiling, intents = wordings.tiling, wordings.placed().select(*WORDING_KEY, "intent")
-    explicit, similar, ruled, own_words, meanings = concurrently(
+    explicit, similar, ruled, *_ = concurrently(
         intents.sparkSession,
-        lambda: materialize(explicit_columns(wordings, index)),
+        lambda: explicit_columns(wordings, index),
         lambda: similar_columns(wordings, index),
-        lambda: tiling.join(intents, index.rules, ["intent"]).drop("intent"),
+        lambda: tiling.join(intents, index.rules, ["intent"], "left"),
         lambda: index.own_words,
         lambda: index.meanings,
     )
-    shared_words = tiling.join(tiling.place(explicit), own_words, ["column_name"]).select(*WORDING_KEY, "word")
-    related = tiling.join(shared_words.distinct(), meanings, ["word"]).drop("word").distinct()
-    evidence = tiling.place(union_all([explicit, similar, ruled, related]))
+
+    def listed(found: DataFrame, score: str) -> DataFrame:
+        entries = F.collect_list(F.when(F.isnotnull(score), _evidence(score)))
+        return found.groupBy(*_BY_TILE).agg(entries.alias(score))
+
+    lists = listed(ruled, "rule_score")
+    for found in (listed(similar, "similarity"), _with_related(explicit, index, tiling)):
+        # Placing the lists anew ends the stage, so that no task holds the sorts of all searches at once.
+        lists = tiling.attach(lists, tiling.place(found))
+    kinds = F.array_compact(F.array("mentioned", "similarity", "rule_score", "related"))
+    return lists.select(*WORDING_KEY, F.inline(F.flatten(kinds)))
+
+
+def relevant_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
+    """Each wording with its relevant entries: ``source``, ``score``, ``relevance_rank`` and mention flags.
+
+    The first evidence that applies decides: a mention, then similarity, then a rule of the intent, then
+    a business meaning shared with a mentioned column. A wording has at most one row for each column of
+    its table. ``predicted_rank`` counts only the entries that aren't mentioned, and is 0 for the others.
+    """
     scores = {
         "explicit": F.when(F.col("is_entity").isNotNull(), 1.0),
         "semantic_similarity": F.col("similarity"),
@@ -274,7 +328,8 @@ def relevant_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     ranking = Window.partitionBy(*WORDING_KEY).orderBy(F.desc_nulls_first("strength"), "ordinal", "column_name")
     predicted_so_far = F.count("strength").over(ranking.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        evidence.groupBy(*WORDING_KEY, *_ENTRY)
+        _all_evidence(wordings, index)
+        .groupBy(*WORDING_KEY, *_ENTRY)
         .agg(*[F.max(name).alias(name) for name in (*_MENTION_FLAGS, "similarity", "rule_score")])
         .withColumn("score", F.coalesce(*scores.values()))
         .withColumn("strength", strength)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import WORD_CHARACTER, matches_of
 from tablewright.operators.catalog.entries import ENTRY_KEY
 from tablewright.operators.relational.joins import join_per_key
-from tablewright.operators.relational.tiles import TILE, Tiling
+from tablewright.operators.relational.tiles import TILE, Tiling, tile_window
 from tablewright.session import collect_at_most
 
 MAX_STOP_WORDS = 100_000
@@ -40,14 +40,27 @@ def term_counts(df: DataFrame, keep: Sequence[str], text: Column, stop_words: Se
     )
 
 
+def _entry_text() -> Column:
+    return F.lower(F.concat_ws(" ", "column_name", "description", "business_meaning", "stype", "categories"))
+
+
+def _weighed(held: DataFrame) -> DataFrame:
+    """Add ``idf`` and ``weight`` to placed terms that have their ``holders`` and their dataset's ``entries``."""
+    raw, entry = F.col("term_count") * F.col("idf"), tile_window("column_name", "dataset_name")
+    return (
+        held.withColumn("idf", F.log((1 + F.col("entries")) / (1 + F.col("holders"))) + 1)
+        .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(entry)))
+        .drop("entries")
+    )
+
+
 def term_weights(catalog: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Each entry's terms with the number of ``holders`` in its dataset, smoothed ``idf`` and unit-length ``weight``."""
-    text = F.lower(F.concat_ws(" ", "column_name", "description", "business_meaning", "stype", "categories"))
     sizes = catalog.groupBy("dataset_name").agg(F.count("*").alias("entries"))
     tiling, term = Tiling.of(catalog, "dataset_name", "column_name"), ["term", TILE, "dataset_name"]
 
     def counted(entries: DataFrame, *keep: str) -> DataFrame:
-        return term_counts(tiling.place(entries), [TILE, *ENTRY_KEY, *keep], text, stop_words)
+        return term_counts(tiling.place(entries), [TILE, *ENTRY_KEY, *keep], _entry_text(), stop_words)
 
     counts = counted(join_per_key(catalog, sizes, ["dataset_name"]), "ordinal", "stype", "entries")
     # Entries without a dataset share their terms with no other.
@@ -57,9 +70,12 @@ def term_weights(catalog: DataFrame, stop_words: Sequence[str]) -> DataFrame:
         totals = by_tile.select(*term, F.sum("count").over(Window.partitionBy("term", "dataset_name")).alias("_all"))
         held = held.join(tiling.place(totals).hint("merge"), term, "left")
         held = held.withColumn("holders", F.coalesce("_all", "holders")).drop("_all")
-    raw, entry = F.col("term_count") * F.col("idf"), Window.partitionBy(TILE, "column_name", "dataset_name")
-    return (
-        held.withColumn("idf", F.log((1 + F.col("entries")) / (1 + F.col("holders"))) + 1)
-        .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(entry)))
-        .drop("entries", TILE)
-    )
+    return _weighed(held).drop(TILE)
+
+
+def term_weights_in_tiles(entries: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """``term_weights`` where each ``TILE`` holds all entries of its datasets. No term leaves its tile."""
+    dataset, term = Window.partitionBy(TILE, "dataset_name"), tile_window("term", "dataset_name")
+    sized = entries.withColumn("entries", F.count("*").over(dataset))
+    counts = term_counts(sized, [TILE, *ENTRY_KEY, "ordinal", "stype", "entries"], _entry_text(), stop_words)
+    return _weighed(counts.withColumn("holders", F.count("*").over(term)))

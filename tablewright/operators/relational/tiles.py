@@ -8,7 +8,7 @@ tasks follows the number of rows, so a task's share does not grow with the input
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.operators.relational.joins import join_per_key, row_bytes, sized_for_join
@@ -20,6 +20,11 @@ _TILES_PER_TASK = 32
 _JOIN_TILE_ROWS = 1 << 14
 
 
+def tile_window(*keys: str) -> WindowSpec:
+    """The rows of a tile that share ``keys``. A leading hash settles most comparisons of the sort."""
+    return Window.partitionBy(F.xxhash64(TILE, *keys), TILE, *keys)
+
+
 @dataclass(frozen=True)
 class Tiling:
     """A row's tile follows from its ``group`` and ``member``. ``cut`` lists the groups of several tiles, if any."""
@@ -51,11 +56,26 @@ class Tiling:
             rows = self._with_range(rows).withColumn(TILE, own).drop("_tiles")
         return rows.repartitionById(self.tasks, TILE)
 
-    def join(self, placed: DataFrame, index: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join on the group and ``keys``, moving only the index: each tile gets the rows of its group."""
+    def share(self, rows: DataFrame) -> DataFrame:
+        """Give each tile all the rows of its group."""
         every = F.explode(F.sequence(F.col(TILE), F.col(TILE) + F.nvl("_tiles", F.lit(1)) - 1))
-        beside = self.place(self._with_range(index).withColumn(TILE, every).drop("_tiles"))
-        return placed.join(beside.hint("merge"), [TILE, *keys, self.group], how)
+        return self.place(self._with_range(rows).withColumn(TILE, every).drop("_tiles"))
+
+    def join(self, placed: DataFrame, index: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join on the group and ``keys``. Only the index moves, and not even that if it already has its ``TILE``."""
+        beside = index if TILE in index.columns else self.share(index)
+        on, placed_types, types = [TILE, *keys, self.group], dict(placed.dtypes), dict(beside.dtypes)
+        # A leading hash settles most comparisons of both sorts. Equal keys hash alike only if they are of one type.
+        digest = F.xxhash64(*[key for key in on if placed_types[key] == types[key]])
+        left, right = [side.withColumn("_digest", digest) for side in (placed, beside)]
+        return left.join(right.hint("merge"), ["_digest", *on], how).drop("_digest")
+
+    def attach(self, placed: DataFrame, per_member: DataFrame, how: str = "left") -> DataFrame:
+        """Join two placed sides on group and member, moving neither. Null is a key like any other."""
+        aliases = {key: f"_own_{key}" for key in (self.member, self.group, TILE)}
+        matching = [F.col(key).eqNullSafe(F.col(aliases[key])) for key in (self.member, self.group)]
+        renamed = per_member.withColumnsRenamed(aliases).hint("merge")
+        return placed.join(renamed, [*matching, F.col(TILE) == F.col(aliases[TILE])], how).drop(*aliases.values())
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, group: str, key: str, distinct: bool = False) -> DataFrame:

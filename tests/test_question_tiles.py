@@ -37,6 +37,7 @@ JOBS = [
     "question_join_tables",
 ]
 SCATTERING = re.compile(r"Exchange hashpartitioning\((?:_anchor|word|wording_id)#\d+L?, \D")
+EXCHANGE_INPUT = re.compile(r"\) Exchange\nInput \[\d+\]: (.*)")
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +101,35 @@ def test_small_tiles_change_no_row_and_scatter_no_candidates(spark, log_dir, mon
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_rows(job(spark, log_dir).toArrow(), expected)
     assert len(expected) and not SCATTERING.findall("\n".join(plans))
+
+
+@pytest.fixture
+def moved_columns(spark, log_dir, monkeypatch):
+    """Run a job, and tell the column names of each of its shuffles and checkpoints."""
+    frame, moved = type(spark.range(0)), []
+
+    def recording(action, stores=False):
+        def record(df):
+            plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+            moved.extend(set(re.findall(r"(\w+)#", columns)) for columns in EXCHANGE_INPUT.findall(plan))
+            if stores:
+                moved.append(set(df.columns))
+            return action(df)
+
+        return record
+
+    def run(name: str) -> list[set[str]]:
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            assert len(all_jobs()[name](spark, log_dir).toArrow())
+        assert any("question_id" in names for names in moved)
+        return moved
+
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint, stores=True))
+    monkeypatch.setattr(frame, "toArrow", recording(frame.toArrow))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return run
+
+
+def test_clauses_are_decided_without_moving_terms_or_candidates(moved_columns):
+    moved = moved_columns("question_sql_clauses")
+    assert not [names for names in moved if "term" in names or {"wording_id", "column_name"} <= names]
