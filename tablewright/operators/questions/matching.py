@@ -28,6 +28,7 @@ from tablewright.sources.outputs import OutputFolder
 
 MIN_SIMILARITY = 0.1
 RELATED_SCORE = 0.5
+MAX_ASKERS_IN_TILE = 1 << 18
 
 WORDING_KEY = ["wording_id", TILE, "dataset_name"]
 
@@ -69,19 +70,24 @@ INTENT_RULES = (
 
 @dataclass(frozen=True)
 class Wordings:
-    """Questions, and their ``distinct`` wordings: ``WORDING_KEY``, lower-cased ``text`` and ``intent``."""
+    """Questions, and their ``distinct`` wordings: ``WORDING_KEY``, lower-cased ``text`` and ``intent``.
+
+    ``askers`` has each wording's number of questions.
+    """
 
     questions: DataFrame
     distinct: DataFrame
     tiling: Tiling
+    askers: DataFrame
 
     @classmethod
     def of(cls, questions: DataFrame, keywords: Mapping[str, Sequence[str]] = phrases.INTENT_KEYWORDS) -> "Wordings":
         texts = questions.groupBy("dataset_name", lowered("question_text").alias("text"))
         tiling = Tiling.of(questions, "dataset_name", "wording_id")
-        distinct = tiling.place(texts.agg(F.min("question_id").alias("wording_id")))
+        distinct = tiling.place(texts.agg(F.min("question_id").alias("wording_id"), F.count("*").alias("askers")))
         intent = phrases.classify_intent(F.col("text"), keywords)["intent"]
-        return cls(questions, materialize(distinct.withColumn("intent", intent)), tiling)
+        stored = materialize(distinct.withColumn("intent", intent))
+        return cls(questions, stored.drop("askers"), tiling, stored.select("askers"))
 
     def placed(self) -> DataFrame:
         """The distinct wordings, each in the task of its tile."""
@@ -91,11 +97,17 @@ class Wordings:
         """The distinct wordings, ready to be matched by whole words."""
         return self.distinct.withColumn("text", fenced(F.col("text")))
 
-    def for_each_question(self, by_wording: DataFrame) -> DataFrame:
-        """Hand each wording's rows to all questions that use it, copies of a question counting once."""
+    def for_each_question(self, by_wording: DataFrame, placed: bool = False) -> DataFrame:
+        """Hand each wording's rows to all questions that use it, copies of a question counting once.
+
+        Rows that are ``placed`` in their tiles stay there, and the questions come to them. If one wording has too many
+        questions for a single task, the rows are shuffled after all, so that Spark can split that wording.
+        """
         asked = self.questions.distinct().withColumn("text", lowered("question_text"))
         ids = self.distinct.select(*WORDING_KEY, "text")
         identified = join_per_key(asked, ids, ["dataset_name", "text"], "inner").drop("text")
+        if placed and self.askers.where(F.col("askers") > MAX_ASKERS_IN_TILE).count() == 0:
+            return self.tiling.attach(self.tiling.place(identified), by_wording, "inner").drop("wording_id", TILE)
         return join_per_key(identified, by_wording, WORDING_KEY, "inner").drop("wording_id", TILE)
 
 

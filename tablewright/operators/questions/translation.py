@@ -169,7 +169,8 @@ def translate(
             *CLAUSES,
             *(["row_limit"] if refine else []),
             statement(**refinements).alias("sql_text"),
-        )
+        ),
+        placed=True,
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.operators.questions import matching
 from tablewright.operators.questions.terms import term_weights
 from tablewright.operators.relational import tiles
 from tablewright.plans import all_jobs, equivalent_sql
@@ -133,3 +134,15 @@ def moved_columns(spark, log_dir, monkeypatch):
 def test_clauses_are_decided_without_moving_terms_or_candidates(moved_columns):
     moved = moved_columns("question_sql_clauses")
     assert not [names for names in moved if "term" in names or {"wording_id", "column_name"} <= names]
+
+
+def test_statements_are_written_where_they_are_made(moved_columns):
+    assert not [names for names in moved_columns("question_to_sql") if names & {"term", "explanations", "sql_text"}]
+
+
+def test_the_statement_of_a_very_common_question_is_shuffled_to_its_askers(spark, log_dir, monkeypatch, moved_columns):
+    job = all_jobs()["question_to_sql"]
+    expected = records(job(spark, log_dir))
+    monkeypatch.setattr(matching, "MAX_ASKERS_IN_TILE", 1)
+    assert any("sql_text" in names for names in moved_columns("question_to_sql"))
+    assert_same_rows(job(spark, log_dir), expected)
