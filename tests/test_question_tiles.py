@@ -146,3 +146,10 @@ def test_the_statement_of_a_very_common_question_is_shuffled_to_its_askers(spark
     monkeypatch.setattr(matching, "MAX_ASKERS_IN_TILE", 1)
     assert any("sql_text" in names for names in moved_columns("question_to_sql"))
     assert_same_rows(job(spark, log_dir), expected)
+
+
+def test_a_batch_moves_no_terms_and_shuffles_its_predictions_only_by_month(moved_columns):
+    moved = moved_columns("stream_prediction_log")
+    predictions = [names for names in moved if "predicted_columns" in names]
+    assert predictions and all("log_month" in names for names in predictions)
+    assert not [names for names in moved if "term" in names]
