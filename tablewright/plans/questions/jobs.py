@@ -107,7 +107,7 @@ def question_semantic_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_column_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and rank the columns useful to each question, from mentions, similarity, rules and relations."""
     wordings, index = _wordings(spark, data_dir), _index(spark, data_dir)
-    ranked = wordings.for_each_question(matching.relevant_columns(wordings, index))
+    ranked = wordings.for_each_question(matching.relevant_columns(wordings, index), placed=True)
     return ranked.select("question_id", "column_name", "source", "score", "relevance_rank")
 
 

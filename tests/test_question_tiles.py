@@ -153,3 +153,7 @@ def test_a_batch_moves_no_terms_and_shuffles_its_predictions_only_by_month(moved
     predictions = [names for names in moved if "predicted_columns" in names]
     assert predictions and all("log_month" in names for names in predictions)
     assert not [names for names in moved if "term" in names]
+
+
+def test_ranked_columns_reach_their_questions_without_moving(moved_columns):
+    assert not [names for names in moved_columns("question_column_relevance") if names & {"term", "relevance_rank"}]
