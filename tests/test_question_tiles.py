@@ -157,3 +157,9 @@ def test_a_batch_moves_no_terms_and_shuffles_its_predictions_only_by_month(moved
 
 def test_ranked_columns_reach_their_questions_without_moving(moved_columns):
     assert not [names for names in moved_columns("question_column_relevance") if names & {"term", "relevance_rank"}]
+
+
+def test_refining_moves_neither_conditions_nor_statements(moved_columns):
+    moved = moved_columns("question_to_refined_sql")
+    assert not [names for names in moved if names & {"term", "conditions", "sql_text"}]
+    assert not [names for names in moved if {"wording_id", "column_name"} <= names]
