@@ -9,8 +9,14 @@ from tablewright.operators.catalog.entries import ENTRY_KEY
 from tablewright.operators.relational.joins import as_lookup, join_per_key, partners_by_key
 from tablewright.operators.relational.ordering import with_position
 from tablewright.operators.relational.reachability import shortest_paths
-from tablewright.operators.relational.substrings import needle_index, substring_join
-from tablewright.operators.relational.tiles import Tiling
+from tablewright.operators.relational.substrings import (
+    common_word_anchors,
+    needle_index,
+    substring_join,
+    used_anchors,
+    with_anchors,
+)
+from tablewright.operators.relational.tiles import Tiling, tile_key
 from tablewright.session import clustered, materialize
 
 MIN_MEANINGFUL_WORD = 5
@@ -23,14 +29,28 @@ def meaning_words() -> Column:
 
 
 def entry_words(catalog: DataFrame) -> DataFrame:
-    return catalog.select(*ENTRY_KEY, F.explode(meaning_words()).alias("word"))
+    return catalog.select(*tile_key(catalog), *ENTRY_KEY, F.explode(meaning_words()).alias("word"))
 
 
-def meanings_by_word(catalog: DataFrame, tiling: Tiling | None = None) -> DataFrame:
-    """Each longer ``word`` of a dataset's meanings, with every entry whose meaning contains it anywhere."""
-    needles = entry_words(catalog).select("dataset_name", F.col("word").alias("needle")).distinct()
-    meanings = catalog.select(*ENTRY_KEY, lowered("business_meaning").alias("text")).where(F.col("text") != "")
-    found = substring_join(meanings, needle_index(needles), "dataset_name", "column_name", tiling)
+def _meanings(catalog: DataFrame) -> DataFrame:
+    text = lowered("business_meaning").alias("text")
+    return catalog.select(*tile_key(catalog), *ENTRY_KEY, text).where(F.col("text") != "")
+
+
+def meaning_word_anchors(catalog: DataFrame) -> DataFrame:
+    """The ``common_word_anchors`` with which ``meanings_by_word`` can search any part of this catalog."""
+    needles = entry_words(catalog).select(F.col("word").alias("needle")).distinct()
+    return common_word_anchors(_meanings(catalog), used_anchors(with_anchors(needles)))
+
+
+def meanings_by_word(catalog: DataFrame, tiling: Tiling | None = None, common: DataFrame | None = None) -> DataFrame:
+    """Each longer ``word`` of a dataset's meanings, with every entry whose meaning contains it anywhere.
+
+    Given ``meaning_word_anchors`` as ``common``, entries that ``tiling`` has shared are searched where they lie.
+    """
+    needles = entry_words(catalog).select(*tile_key(catalog), "dataset_name", F.col("word").alias("needle")).distinct()
+    index = needle_index(needles) if common is None else with_anchors(needles)
+    found = substring_join(_meanings(catalog), index, "dataset_name", "column_name", tiling, common)
     return found.withColumnRenamed("needle", "word")
 
 

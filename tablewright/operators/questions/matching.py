@@ -17,13 +17,19 @@ from pyspark.sql import functions as F
 from tablewright.functions.core import once, strings
 from tablewright.functions.text import contains_any, fenced, lowered, words
 from tablewright.operators.catalog.entries import ENTRY_KEY, in_order
-from tablewright.operators.catalog.relationships import entry_words, meanings_by_word
+from tablewright.operators.catalog.relationships import entry_words, meaning_word_anchors, meanings_by_word
 from tablewright.operators.questions import phrases
 from tablewright.operators.questions.terms import term_counts, term_weights, term_weights_in_tiles
 from tablewright.operators.relational.joins import join_per_key
-from tablewright.operators.relational.substrings import needle_index, substring_join, with_anchors
-from tablewright.operators.relational.tiles import TILE, Tiling
-from tablewright.session import clustered, concurrently, materialize, union_all
+from tablewright.operators.relational.substrings import (
+    common_word_anchors,
+    needle_index,
+    substring_join,
+    used_anchors,
+    with_anchors,
+)
+from tablewright.operators.relational.tiles import TILE, Tiling, tile_key
+from tablewright.session import clustered, concurrently, materialize, spread
 from tablewright.sources.outputs import OutputFolder
 
 MIN_SIMILARITY = 0.1
@@ -37,6 +43,7 @@ _BY_TILE = [TILE, "wording_id", "dataset_name"]
 
 # What every index tells about a column.
 _ENTRY = ["column_name", "ordinal", "stype"]
+_INDEXED = ["dataset_name", *_ENTRY, "description", "business_meaning", "categories"]
 _MENTION_FLAGS = ["is_entity", "is_metric", "is_dimension"]
 _EVIDENCE = dict.fromkeys(_MENTION_FLAGS, "boolean") | {"similarity": "double", "rule_score": "double"}
 
@@ -72,7 +79,8 @@ INTENT_RULES = (
 class Wordings:
     """Questions, and their ``distinct`` wordings: ``WORDING_KEY``, lower-cased ``text`` and ``intent``.
 
-    ``askers`` has each wording's number of questions.
+    ``askers`` has each wording's number of questions. The text decides the tile, so a question finds the tile of its
+    wording without a join.
     """
 
     questions: DataFrame
@@ -83,19 +91,19 @@ class Wordings:
     @classmethod
     def of(cls, questions: DataFrame, keywords: Mapping[str, Sequence[str]] = phrases.INTENT_KEYWORDS) -> "Wordings":
         texts = questions.groupBy("dataset_name", lowered("question_text").alias("text"))
-        tiling = Tiling.of(questions, "dataset_name", "wording_id")
-        distinct = tiling.place(texts.agg(F.min("question_id").alias("wording_id"), F.count("*").alias("askers")))
+        tiling = Tiling.of(questions, "dataset_name", "text")
+        distinct = tiling.with_tile(texts.agg(F.min("question_id").alias("wording_id"), F.count("*").alias("askers")))
         intent = phrases.classify_intent(F.col("text"), keywords)["intent"]
         stored = materialize(distinct.withColumn("intent", intent))
         return cls(questions, stored.drop("askers"), tiling, stored.select("askers"))
 
     def placed(self) -> DataFrame:
         """The distinct wordings, each in the task of its tile."""
-        return self.tiling.place(self.distinct)
+        return self.tiling.place_once(self.distinct)
 
     def fenced(self) -> DataFrame:
-        """The distinct wordings, ready to be matched by whole words."""
-        return self.distinct.withColumn("text", fenced(F.col("text")))
+        """The placed wordings, ready to be matched by whole words."""
+        return self.placed().withColumn("text", fenced(F.col("text")))
 
     def for_each_question(self, by_wording: DataFrame, placed: bool = False) -> DataFrame:
         """Hand each wording's rows to all questions that use it, copies of a question counting once.
@@ -103,22 +111,28 @@ class Wordings:
         Rows that are ``placed`` in their tiles stay there, and the questions come to them. If one wording has too many
         questions for a single task, the rows are shuffled after all, so that Spark can split that wording.
         """
-        asked = self.questions.distinct().withColumn("text", lowered("question_text"))
-        ids = self.distinct.select(*WORDING_KEY, "text")
-        identified = join_per_key(asked, ids, ["dataset_name", "text"], "inner").drop("text")
+        tiling, text = self.tiling, lowered("question_text")
         if placed and self.askers.where(F.col("askers") > MAX_ASKERS_IN_TILE).count() == 0:
-            return self.tiling.attach(self.tiling.place(identified), by_wording, "inner").drop("wording_id", TILE)
+            asked = tiling.place(self.questions.withColumn("text", text)).drop("text").distinct()
+            ids = self.placed().select(*WORDING_KEY, "text")
+            identified = tiling.attach(asked.withColumn("text", text), ids, ["text"], "inner").drop("text")
+            return tiling.attach(identified, by_wording, ["wording_id"], "inner").drop("wording_id", TILE)
+        asked, ids = self.questions.distinct().withColumn("text", text), self.distinct.select(*WORDING_KEY, "text")
+        identified = join_per_key(asked, ids, ["dataset_name", "text"], "inner").drop("text")
         return join_per_key(identified, by_wording, WORDING_KEY, "inner").drop("wording_id", TILE)
 
 
 @dataclass(frozen=True)
 class CatalogIndex:
-    """The catalog's inverted indexes. Each is built when first needed, and then serves any number of batches.
+    """The catalog's inverted indexes.
+
+    An entry is far smaller than its rows in the indexes. So the entries that are asked about move to the wordings'
+    tiles, once, and the indexes for these wordings are built there.
 
     By default a question mentions a column if it contains any word of its description, even "in" within
     "income". With ``whole_words``, only whole words count, and stop words don't.
 
-    With a ``folder``, the indexes are kept there and later runs read them instead of building them. It must be
+    With a ``folder``, whole indexes are kept there and later runs read them instead of building them. It must be
     one for just this catalog and these settings.
     """
 
@@ -141,9 +155,11 @@ class CatalogIndex:
             return texts
         return F.array_except(F.transform(texts, fenced), strings([" ", *[f" {word} " for word in self.stop_words]]))
 
-    @cached_property
-    def mentions(self) -> DataFrame:
-        """The texts by which a question can mention each entry, as an entity, a metric or a dimension."""
+    def entries_for(self, wordings: Wordings) -> DataFrame:
+        """In each tile of these wordings, all entries of its dataset."""
+        return wordings.tiling.share_once(self.catalog.select(*_INDEXED))
+
+    def _mentions_of(self, entries: DataFrame) -> DataFrame:
         name = F.lower("column_name")
         names = F.array(name, F.translate(name, "_", " ")) if self.whole_words else F.array(name)
         categories = F.transform(F.coalesce("categories", strings()), lambda value: F.lower(value))
@@ -155,15 +171,27 @@ class CatalogIndex:
             "is_metric": self._needles(phrases.phrases_in(F.col("prose"), self.metric_keywords)),
             "is_dimension": F.when(is_categorical, self._needles(F.concat(names, categories))).otherwise(strings()),
         }
-        flagged = (
-            clustered(self.catalog, *ENTRY_KEY)
-            .withColumn("prose", once(prose))
+        return with_anchors(
+            entries.withColumn("prose", once(prose))
             .withColumns(needles)
             .withColumn("needle", F.explode(F.array_distinct(F.concat(*needles))))
             .withColumns({kind: F.array_contains(kind, F.col("needle")).eqNullSafe(True) for kind in needles})
-            .select("dataset_name", "needle", *_ENTRY, *needles)
+            .select(*tile_key(entries), "dataset_name", "needle", *_ENTRY, *needles)
         )
-        return self._kept("mentions", lambda: with_anchors(flagged))
+
+    @cached_property
+    def mentions(self) -> DataFrame:
+        """The texts by which a question can mention each entry, as an entity, a metric or a dimension."""
+        return self._kept("mentions", lambda: self._mentions_of(clustered(self.catalog, *ENTRY_KEY)))
+
+    def mentions_for(self, wordings: Wordings) -> DataFrame:
+        """The ``mentions`` to join with these wordings."""
+        return self.mentions if self.folder else self._mentions_of(self.entries_for(wordings))
+
+    @cached_property
+    def mention_anchors(self) -> DataFrame:
+        """The anchors under which any of the ``mentions`` is filed."""
+        return used_anchors(self.mentions if self.folder else self._mentions_of(spread(self.catalog.select(*_INDEXED))))
 
     @cached_property
     def terms(self) -> DataFrame:
@@ -171,50 +199,71 @@ class CatalogIndex:
         return self._kept("terms", lambda: term_weights(self.catalog, self.stop_words).drop("term_count"))
 
     def terms_for(self, wordings: Wordings) -> DataFrame:
-        """The ``terms`` to join with these wordings.
-
-        Unless kept in a folder, they are weighed in the wordings' tiles: an entry is far smaller than its terms.
-        """
-        if self.folder is not None:
+        """The ``terms`` to join with these wordings."""
+        if self.folder:
             return self.terms
-        asked_about = wordings.placed().select(TILE, "dataset_name").distinct().hint("merge")
-        entries = wordings.tiling.share(self.catalog).join(asked_about, [TILE, "dataset_name"])
-        return term_weights_in_tiles(entries, self.stop_words).drop("term_count")
+        return term_weights_in_tiles(self.entries_for(wordings), self.stop_words).drop("term_count")
 
-    @cached_property
-    def rules(self) -> DataFrame:
-        """The entries that each intent wants, with their ``rule_score``."""
+    def _rules_of(self, entries: DataFrame) -> DataFrame:
         by_intent = defaultdict(list)
         for rule in self.intent_rules:
             by_intent[rule.intent].append(F.when(rule.applies(), rule.score))
         scores = [F.struct(F.lit(intent), F.coalesce(*own)) for intent, own in by_intent.items()]
         wanted = F.inline(F.array(*scores).cast("array<struct<intent:string,rule_score:double>>"))
-        scored = self.catalog.select("dataset_name", *_ENTRY, wanted)
-        return self._kept("rules", lambda: scored.where(F.isnotnull("rule_score")))
+        return entries.select(*tile_key(entries), "dataset_name", *_ENTRY, wanted).where(F.isnotnull("rule_score"))
+
+    @cached_property
+    def rules(self) -> DataFrame:
+        """The entries that each intent wants, with their ``rule_score``."""
+        return self._kept("rules", lambda: self._rules_of(self.catalog))
+
+    def rules_for(self, wordings: Wordings) -> DataFrame:
+        """The ``rules`` to join with these wordings."""
+        return self.rules if self.folder else self._rules_of(self.entries_for(wordings))
 
     @cached_property
     def own_words(self) -> DataFrame:
         """The longer words of each entry's business meaning."""
         return self._kept("own_words", lambda: entry_words(self.catalog))
 
+    def own_words_for(self, wordings: Wordings) -> DataFrame:
+        """The ``own_words`` to join with these wordings."""
+        return self.own_words if self.folder else entry_words(self.entries_for(wordings))
+
     @cached_property
     def meanings(self) -> DataFrame:
         """The entries whose business meaning contains each longer word of their dataset's meanings."""
 
         def build() -> DataFrame:
             tiling = Tiling.of(self.catalog, "dataset_name", "column_name")
-            entries = tiling.place(self.catalog.select("dataset_name", *_ENTRY)).hint("merge")
-            found = meanings_by_word(self.catalog, tiling)
-            return found.join(entries, ["column_name", TILE, "dataset_name"]).drop(TILE)
+            return _with_entries(meanings_by_word(self.catalog, tiling), tiling.place(self.catalog)).drop(TILE)
 
         return self._kept("meanings", build)
 
+    @cached_property
+    def _meaning_word_anchors(self) -> DataFrame:
+        return meaning_word_anchors(self.catalog)
+
+    def meanings_for(self, wordings: Wordings) -> DataFrame:
+        """The ``meanings`` to join with these wordings."""
+        if self.folder:
+            return self.meanings
+        entries = self.entries_for(wordings)
+        return _with_entries(meanings_by_word(entries, wordings.tiling, self._meaning_word_anchors), entries)
+
+
+def _with_entries(found: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the fields of ``_ENTRY`` to rows that name a column. Both sides are placed."""
+    described = entries.select(TILE, "dataset_name", *_ENTRY).hint("merge")
+    return found.join(described, ["column_name", TILE, "dataset_name"])
+
 
 def explicit_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     """Each wording with the entries that it mentions, and how."""
-    texts = wordings.fenced() if index.whole_words else wordings.distinct
+    texts = wordings.fenced() if index.whole_words else wordings.placed()
+    common = common_word_anchors(wordings.distinct, index.mention_anchors)
     return (
-        substring_join(texts, index.mentions, "dataset_name", "wording_id", wordings.tiling)
+        substring_join(texts, index.mentions_for(wordings), "dataset_name", "wording_id", wordings.tiling, common)
         .groupBy(*WORDING_KEY, *_ENTRY)
         .agg(*[F.bool_or(kind).alias(kind) for kind in _MENTION_FLAGS])
     )
@@ -276,11 +325,17 @@ def _evidence(*known: str) -> Column:
     return F.struct(*_ENTRY, *fields)
 
 
-def _with_related(explicit: DataFrame, index: CatalogIndex, tiling: Tiling) -> DataFrame:
-    """Each wording's list of ``mentioned`` entries, and of those ``related`` to any of them by meaning."""
+def _with_related(explicit: DataFrame, own_words: DataFrame, meanings: DataFrame, tiling: Tiling) -> DataFrame:
+    """Each wording's list of ``linked`` entries: those it mentions, and others related to any of them by meaning."""
+
+    def adds_evidence(entry: Column, at: Column) -> Column:
+        # Sorting puts a related entry right before its own mention, which outranks it.
+        own, following = [F.struct(*[each[name] for name in _ENTRY]) for each in (entry, F.get("linked", at + 1))]
+        return entry["is_entity"].isNotNull() | ~own.eqNullSafe(following)
+
     # The mentions ride on the first of their words, so that they are neither stored nor found a second time.
     shared_words = (
-        tiling.join(explicit, index.own_words, ["column_name"], "left")
+        tiling.join(explicit, own_words, ["column_name"], "left")
         .groupBy(*WORDING_KEY)
         .agg(F.collect_set(_evidence(*_MENTION_FLAGS)).alias("mentioned"), F.collect_set("word").alias("words"))
         .select(*WORDING_KEY, "mentioned", F.posexplode_outer("words").alias("at", "word"))
@@ -288,9 +343,10 @@ def _with_related(explicit: DataFrame, index: CatalogIndex, tiling: Tiling) -> D
     )
     related = F.collect_set(F.when(F.isnotnull("column_name"), _evidence()))
     return (
-        tiling.join(shared_words, index.meanings, ["word"], "left")
+        tiling.join(shared_words, meanings, ["word"], "left")
         .groupBy(*_BY_TILE)
-        .agg(F.first("mentioned", ignorenulls=True).alias("mentioned"), related.alias("related"))
+        .agg(F.sort_array(F.concat(F.first("mentioned", ignorenulls=True), related)).alias("linked"))
+        .withColumn("linked", F.filter("linked", adds_evidence))
     )
 
 
@@ -300,13 +356,13 @@ def _all_evidence(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     The kinds meet by joins, as one list for each wording. After a union, Spark would shuffle a row for each candidate.
     """
     tiling, intents = wordings.tiling, wordings.placed().select(*WORDING_KEY, "intent")
-    explicit, similar, ruled, *_ = concurrently(
+    explicit, similar, ruled, own_words, meanings = concurrently(
         intents.sparkSession,
         lambda: explicit_columns(wordings, index),
         lambda: similar_columns(wordings, index),
-        lambda: tiling.join(intents, index.rules, ["intent"], "left"),
-        lambda: index.own_words,
-        lambda: index.meanings,
+        lambda: tiling.join(intents, index.rules_for(wordings), ["intent"], "left"),
+        lambda: index.own_words_for(wordings),
+        lambda: index.meanings_for(wordings),
     )
 
     def listed(found: DataFrame, score: str) -> DataFrame:
@@ -314,10 +370,10 @@ def _all_evidence(wordings: Wordings, index: CatalogIndex) -> DataFrame:
         return found.groupBy(*_BY_TILE).agg(entries.alias(score))
 
     lists = listed(ruled, "rule_score")
-    for found in (listed(similar, "similarity"), _with_related(explicit, index, tiling)):
+    for found in (listed(similar, "similarity"), _with_related(explicit, own_words, meanings, tiling)):
         # Placing the lists anew ends the stage, so that no task holds the sorts of all searches at once.
-        lists = tiling.attach(lists, tiling.place(found))
-    kinds = F.array_compact(F.array("mentioned", "similarity", "rule_score", "related"))
+        lists = tiling.attach(lists, tiling.place(found), ["wording_id"])
+    kinds = F.array_compact(F.array("linked", "similarity", "rule_score"))
     return lists.select(*WORDING_KEY, F.inline(F.flatten(kinds)))
 
 

@@ -17,7 +17,6 @@ from tablewright.operators.questions.matching import (
     relevant_columns,
 )
 from tablewright.operators.questions.statements import is_among, statement
-from tablewright.operators.relational.joins import join_per_key
 from tablewright.operators.relational.ordering import top_per_group
 
 EXPLICIT_WEIGHT = 0.8
@@ -133,7 +132,7 @@ def _chosen_columns(wordings: Wordings, index: CatalogIndex, max_predicted: int,
         )
     )
     return (
-        wordings.tiling.place(join_per_key(wordings.distinct, _time_columns(index.catalog), ["dataset_name"]))
+        wordings.tiling.attach(wordings.placed(), wordings.tiling.share(_time_columns(index.catalog)), [])
         .join(choices.hint("merge"), WORDING_KEY, "left")
         .withColumns({"chosen": F.coalesce("chosen", F.array()), "confidence": F.coalesce("confidence", F.lit(0.0))})
     )

@@ -1,8 +1,8 @@
 """A join on "the text contains the needle", done with equi-joins rather than by trying every pair.
 
 A needle is filed under an anchor, a piece of its longest word. A text can only hold the needle if one
-of its words holds the anchor, which is worked out once for each distinct word. The candidates found
-that way are then checked against the whole text, so the result is exact.
+of its words holds the anchor, which is worked out once for a common word, and on the spot for a rare one.
+The candidates found that way are then checked against the whole text, so the result is exact.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import matches_of, words
 from tablewright.operators.relational.joins import as_lookup
 from tablewright.operators.relational.tiles import TILE, Tiling
-from tablewright.session import materialize
+from tablewright.session import clustered, materialize
 
+COMMON_WORDS = 1 << 15
+_COMMON_WORD_LENGTH = 64
 _ANCHOR_LENGTHS = (32, 16, 8, 4, 3, 2, 1)
 
 
@@ -41,30 +43,54 @@ def needle_index(needles: DataFrame) -> DataFrame:
     return materialize(with_anchors(needles))
 
 
+def _each_word() -> Column:
+    return F.explode(F.array_union(words("text"), F.array(F.lit("")))).alias("_word")
+
+
+def used_anchors(index: DataFrame) -> DataFrame:
+    return as_lookup(index.select("_anchor").distinct())
+
+
+def common_word_anchors(texts: DataFrame, used: DataFrame) -> DataFrame:
+    """The commonest words of the texts, each with those of its pieces that are ``used_anchors``.
+
+    This only saves work and changes no match, so it stays small enough to broadcast however many words there are.
+    """
+    counted = texts.select(_each_word()).where(F.length("_word") <= _COMMON_WORD_LENGTH).groupBy("_word").count()
+    return as_lookup(
+        clustered(counted.orderBy(F.desc("count"), "_word").limit(COMMON_WORDS), "_word")
+        .select("_word", F.explode(_possible_anchors(F.col("_word"))).alias("_piece"))
+        .join(used, F.xxhash64("_piece") == F.col("_anchor"), "left")
+        .groupBy("_word")
+        .agg(F.collect_list(F.when(F.isnotnull("_anchor"), F.col("_piece"))).alias("_pieces"))
+    )
+
+
 def substring_join(
-    texts: DataFrame, index: DataFrame, group: str, text_id: str, tiling: Tiling | None = None
+    texts: DataFrame,
+    index: DataFrame,
+    group: str,
+    text_id: str,
+    tiling: Tiling | None = None,
+    common: DataFrame | None = None,
 ) -> DataFrame:
     """One row for each text and needle of its group that it contains: ``text_id`` and the needle's columns.
 
     ``texts`` has a column ``text`` and one row for each ``group`` and ``text_id``. Given their ``tiling``, the
-    result keeps its ``TILE`` and stays placed by it.
+    result keeps its ``TILE`` and stays placed by it. A side that has its ``TILE`` is taken as placed. ``common``
+    stands for the ``common_word_anchors`` of the two sides, which would otherwise be computed one more time for them.
     """
     if tiling is None:
-        return substring_join(texts, index, group, text_id, Tiling.of(texts, group, text_id)).drop(TILE)
-    each_word = F.explode(F.array_union(words("text"), F.array(F.lit("")))).alias("_word")
-    by_text = tiling.place(texts.select(group, text_id, "text"))
-    anchors_in_word = as_lookup(
-        texts.select(each_word)
-        .distinct()
-        .select(F.xxhash64("_word").alias("_word"), _possible_anchors(F.col("_word")).alias("_pieces"))
-        .select("_word", F.explode(F.transform("_pieces", lambda piece: F.xxhash64(piece))).alias("_anchor"))
-        .join(index.select("_anchor").distinct(), "_anchor", "left_semi")
-    )
+        return substring_join(texts, index, group, text_id, Tiling.of(texts, group, text_id), common).drop(TILE)
+    if common is None:
+        common = common_word_anchors(texts, used_anchors(index))
+    by_text = (texts if TILE in texts.columns else tiling.place(texts)).select(TILE, group, text_id, "text")
+    pieces = F.coalesce("_pieces", _possible_anchors(F.col("_word")))
     anchors = (
-        by_text.select(TILE, group, text_id, each_word)
-        .withColumn("_word", F.xxhash64("_word"))
-        .join(anchors_in_word, "_word")
-        .select(TILE, group, text_id, "_anchor")
+        by_text.select(TILE, group, text_id, _each_word())
+        .join(common, "_word", "left")
+        .select(TILE, group, text_id, F.explode(pieces).alias("_anchor"))
+        .withColumn("_anchor", F.xxhash64("_anchor"))
         .distinct()
     )
     return (

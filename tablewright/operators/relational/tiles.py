@@ -18,6 +18,7 @@ TILE = "_tile"
 TILE_ROWS = 512
 _TILES_PER_TASK = 32
 _JOIN_TILE_ROWS = 1 << 14
+_HASH_ROW_BYTES = 16
 
 
 def tile_window(*keys: str) -> WindowSpec:
@@ -25,41 +26,74 @@ def tile_window(*keys: str) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(TILE, *keys), TILE, *keys)
 
 
+def tile_key(rows: DataFrame) -> list[str]:
+    """``TILE``, to be kept by steps that serve both placed rows and others."""
+    return [TILE] if TILE in rows.columns else []
+
+
 @dataclass(frozen=True)
 class Tiling:
-    """A row's tile follows from its ``group`` and ``member``. ``cut`` lists the groups of several tiles, if any."""
+    """A row's tile follows from its ``group`` and ``member``.
+
+    ``cut`` lists the groups of several tiles, if any, and ``present`` has a hash of every group.
+    """
 
     group: str
     member: str
     cut: DataFrame | None
     tasks: int
+    present: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, group: str, member: str, tile_rows: int | None = None) -> "Tiling":
         """Tiles of about ``tile_rows`` of these rows. The default suits rows that each turn into dozens."""
         tile_rows = tile_rows or TILE_ROWS
         sizes, is_cut = materialize(rows.groupBy(group).agg(F.count("*").alias("_rows"))), F.col("_rows") > tile_rows
-        row_count, cut_bytes = sizes.agg(F.sum("_rows"), F.sum(F.when(is_cut, row_bytes(sizes)))).first()
+        totals = sizes.agg(F.count("*"), F.sum("_rows"), F.sum(F.when(is_cut, row_bytes(sizes))))
+        group_count, row_count, cut_bytes = totals.first()
         cut = sizes.where(is_cut).select(group, F.ceil(F.col("_rows") / tile_rows).cast("int").alias("_tiles"))
         tasks = task_count(rows.sparkSession, row_count or 0, tile_rows * _TILES_PER_TASK)
-        return cls(group, member, sized_for_join(cut, cut_bytes) if cut_bytes else None, tasks)
+        present = sized_for_join(sizes.select(F.hash(group).alias("_present")), group_count * _HASH_ROW_BYTES)
+        return cls(group, member, sized_for_join(cut, cut_bytes) if cut_bytes else None, tasks, present)
 
     def _with_range(self, rows: DataFrame) -> DataFrame:
         """Add the group's first tile and its number of ``_tiles``."""
         first = rows.withColumn(TILE, F.shiftrightunsigned(F.hash(self.group), 2))
         return first.withColumn("_tiles", F.lit(1)) if self.cut is None else join_per_key(first, self.cut, [self.group])
 
+    def with_tile(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``TILE``, unless the rows have it."""
+        if TILE in rows.columns:
+            return rows
+        own = F.col(TILE) + F.pmod(F.hash(self.member), F.nvl("_tiles", F.lit(1)))
+        return self._with_range(rows).withColumn(TILE, own).drop("_tiles")
+
+    def _with_every_tile(self, rows: DataFrame) -> DataFrame:
+        every = F.explode(F.sequence(F.col(TILE), F.col(TILE) + F.nvl("_tiles", F.lit(1)) - 1))
+        return self._with_range(rows).withColumn(TILE, every).drop("_tiles")
+
     def place(self, rows: DataFrame) -> DataFrame:
         """Move each row to the task of its ``TILE``, which is added unless the rows have it."""
-        if TILE not in rows.columns:
-            own = F.col(TILE) + F.pmod(F.hash(self.member), F.nvl("_tiles", F.lit(1)))
-            rows = self._with_range(rows).withColumn(TILE, own).drop("_tiles")
-        return rows.repartitionById(self.tasks, TILE)
+        return self.with_tile(rows).repartitionById(self.tasks, TILE)
 
     def share(self, rows: DataFrame) -> DataFrame:
         """Give each tile all the rows of its group."""
-        every = F.explode(F.sequence(F.col(TILE), F.col(TILE) + F.nvl("_tiles", F.lit(1)) - 1))
-        return self.place(self._with_range(rows).withColumn(TILE, every).drop("_tiles"))
+        return self.place(self._with_every_tile(rows))
+
+    def place_once(self, rows: DataFrame) -> DataFrame:
+        """``place`` for rows that a query uses several times.
+
+        Catalyst would give each use a shuffle of its own columns and filters. It pushes neither through a generator,
+        so packed rows are shuffled once, and all uses read that shuffle.
+        """
+        whole = F.struct(*[name for name in rows.columns if name != TILE])
+        packed = self.with_tile(rows).select(F.coalesce(TILE, F.lit(0)).alias(TILE), whole.alias("_row"))
+        return self.place(packed).select(TILE, F.inline(F.array("_row")))
+
+    def share_once(self, rows: DataFrame) -> DataFrame:
+        """``share`` for rows that a query uses several times. Groups that were not tiled need not come along."""
+        needed = rows.join(self.present, F.hash(self.group) == F.col("_present"), "left_semi")
+        return self.place_once(self._with_every_tile(needed))
 
     def join(self, placed: DataFrame, index: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join on the group and ``keys``. Only the index moves, and not even that if it already has its ``TILE``."""
@@ -70,11 +104,11 @@ class Tiling:
         left, right = [side.withColumn("_digest", digest) for side in (placed, beside)]
         return left.join(right.hint("merge"), ["_digest", *on], how).drop("_digest")
 
-    def attach(self, placed: DataFrame, per_member: DataFrame, how: str = "left") -> DataFrame:
-        """Join two placed sides on group and member, moving neither. Null is a key like any other."""
-        aliases = {key: f"_own_{key}" for key in (self.member, self.group, TILE)}
-        matching = [F.col(key).eqNullSafe(F.col(aliases[key])) for key in (self.member, self.group)]
-        renamed = per_member.withColumnsRenamed(aliases).hint("merge")
+    def attach(self, placed: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Join two placed sides on the group and ``keys``, moving neither. Null is a key like any other."""
+        aliases = {key: f"_own_{key}" for key in (*keys, self.group, TILE)}
+        matching = [F.col(key).eqNullSafe(F.col(aliases[key])) for key in (*keys, self.group)]
+        renamed = per_key.withColumnsRenamed(aliases).hint("merge")
         return placed.join(renamed, [*matching, F.col(TILE) == F.col(aliases[TILE])], how).drop(*aliases.values())
 
 

@@ -90,7 +90,8 @@ def stream_prediction_log(
         arrived = staging.write_table(batch_name(batch_id), batch)
         log.append(translate(Wordings.of(arrived), index), batch_id)
 
-    questions = without_repeats(read_stream(spark, data_dir, "question_log", files_per_batch), "question_id")
+    arrivals = read_stream(spark, data_dir, "question_log", files_per_batch)
+    questions = without_repeats(arrivals.drop("received_at"), "question_id")
     catch_up(questions.writeStream.foreachBatch(append), outputs)
     return log.read()
 

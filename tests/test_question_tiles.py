@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.operators.questions import matching
 from tablewright.operators.questions.terms import term_weights
+from tablewright.operators.questions.translation import translate
 from tablewright.operators.relational import tiles
 from tablewright.plans import all_jobs, equivalent_sql
 from tablewright.session import session_settings
@@ -155,6 +156,22 @@ def test_a_batch_moves_no_terms_and_shuffles_its_predictions_only_by_month(moved
     assert not [names for names in moved if "term" in names]
 
 
+def test_a_batch_moves_no_index_and_sends_questions_straight_to_their_tiles(moved_columns):
+    moved = moved_columns("stream_prediction_log")
+    assert not [names for names in moved if "column_name" in names and names & {"needle", "word", "rule_score"}]
+    questions = [names for names in moved if "question_id" in names and "log_month" not in names]
+    assert len(questions) == 1 and tiles.TILE in questions[0] and "received_at" not in questions[0]
+
+
+def test_all_searches_share_one_shuffle_of_the_wordings_and_one_of_the_entries(spark, log_dir):
+    wordings = matching.Wordings.of(read_table(spark, log_dir, "question_log"))
+    translations = translate(wordings, matching.CatalogIndex(read_table(spark, log_dir, "column_catalog")))
+    assert len(translations.collect()) == wordings.questions.count()
+    plan = translations._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    moved = ["questions", "wordings", "entries", "time columns", "similar entries", "linked entries"]
+    assert plan.count("- Exchange shufflepartitionidpassthrough") == len(moved)
+
+
 def test_ranked_columns_reach_their_questions_without_moving(moved_columns):
     assert not [names for names in moved_columns("question_column_relevance") if names & {"term", "relevance_rank"}]
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.relational import joins, ordering, quantiles
+from tablewright.operators.relational import joins, ordering, quantiles, substrings
 from tablewright.operators.relational.reachability import shortest_paths
 from tablewright.operators.relational.substrings import needle_index, substring_join
 from tablewright.session import local_frame, session_settings
@@ -115,6 +115,18 @@ def test_substring_join_equals_trying_every_pair(spark):
     assert sorted(map(tuple, found.select("id", "needle").collect())) == sorted(expected)
 
 
+def test_a_large_vocabulary_is_searched_in_full_without_shuffling_texts_by_word(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 4096)
+    monkeypatch.setattr(substrings, "COMMON_WORDS", 8)
+    texts = [(0, number, f"part {number} of w{number * 7}x") for number in range(400)]
+    needles = [*map(str, range(100)), "art 1", "7x", " ", "of w14"]
+    index = needle_index(local_frame(spark, [(0, needle) for needle in needles], "shelf int, needle string"))
+    found = substring_join(local_frame(spark, texts, "shelf int, id int, text string"), index, "shelf", "id")
+    assert "hashpartitioning(_word" not in final_plan(found)
+    expected = [(number, needle) for _, number, text in texts for needle in needles if needle in text]
+    assert sorted(map(tuple, found.select("id", "needle").collect())) == sorted(expected)
+
+
 def breadth_first(links, start):
     hops, queue = {start: 0}, deque([start])
     while queue:
