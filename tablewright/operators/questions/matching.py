@@ -21,13 +21,7 @@ from tablewright.operators.catalog.relationships import entry_words, meaning_wor
 from tablewright.operators.questions import phrases
 from tablewright.operators.questions.terms import term_counts, term_weights, term_weights_in_tiles
 from tablewright.operators.relational.joins import join_per_key
-from tablewright.operators.relational.substrings import (
-    common_word_anchors,
-    needle_index,
-    substring_join,
-    used_anchors,
-    with_anchors,
-)
+from tablewright.operators.relational.substrings import common_word_anchors, substring_join, used_anchors, with_anchors
 from tablewright.operators.relational.tiles import TILE, Tiling, tile_key
 from tablewright.session import clustered, concurrently, materialize, spread
 from tablewright.sources.outputs import OutputFolder
@@ -258,15 +252,20 @@ def _with_entries(found: DataFrame, entries: DataFrame) -> DataFrame:
     return found.join(described, ["column_name", TILE, "dataset_name"])
 
 
+def _named(wordings: Wordings, needles: DataFrame) -> DataFrame:
+    """Each wording with the fenced needles that it holds as whole words."""
+    return substring_join(wordings.fenced(), needles, "dataset_name", "wording_id", wordings.tiling, whole_words=True)
+
+
 def explicit_columns(wordings: Wordings, index: CatalogIndex) -> DataFrame:
     """Each wording with the entries that it mentions, and how."""
-    texts = wordings.fenced() if index.whole_words else wordings.placed()
-    common = common_word_anchors(wordings.distinct, index.mention_anchors)
-    return (
-        substring_join(texts, index.mentions_for(wordings), "dataset_name", "wording_id", wordings.tiling, common)
-        .groupBy(*WORDING_KEY, *_ENTRY)
-        .agg(*[F.bool_or(kind).alias(kind) for kind in _MENTION_FLAGS])
-    )
+    mentions = index.mentions_for(wordings)
+    if index.whole_words:
+        found = _named(wordings, mentions)
+    else:
+        common = common_word_anchors(wordings.distinct, index.mention_anchors)
+        found = substring_join(wordings.placed(), mentions, "dataset_name", "wording_id", wordings.tiling, common)
+    return found.groupBy(*WORDING_KEY, *_ENTRY).agg(*[F.bool_or(kind).alias(kind) for kind in _MENTION_FLAGS])
 
 
 def question_contexts(wordings: Wordings, index: CatalogIndex) -> DataFrame:
@@ -284,15 +283,18 @@ def question_contexts(wordings: Wordings, index: CatalogIndex) -> DataFrame:
 
 
 def named_categories(wordings: Wordings, catalog: DataFrame) -> DataFrame:
-    """Each wording with the listed categories that it names as whole words: the values of an ``IN`` filter."""
-    listed = catalog.where(F.col("stype") == "categorical")
+    """Each wording with the listed categories that it names as whole words: the values of an ``IN`` filter.
+
+    Categories are indexed in the wordings' tiles, to which the entries move unless they have their ``TILE``.
+    """
+    entries = catalog if TILE in catalog.columns else wordings.tiling.share(catalog)
     needles = (
-        listed.select(*ENTRY_KEY, "ordinal", F.explode(F.array_distinct("categories")).alias("category"))
+        entries.where(F.col("stype") == "categorical")
+        .select(TILE, *ENTRY_KEY, "ordinal", F.explode(F.array_distinct("categories")).alias("category"))
         .withColumn("needle", fenced(F.lower("category")))
         .where(F.col("needle") != " ")
     )
-    found = substring_join(wordings.fenced(), needle_index(needles), "dataset_name", "wording_id", wordings.tiling)
-    return found.drop("needle")
+    return _named(wordings, with_anchors(needles)).drop("needle")
 
 
 def asked_terms(wordings: Wordings, stop_words: Sequence[str]) -> DataFrame:

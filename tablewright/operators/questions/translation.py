@@ -152,9 +152,11 @@ def translate(
     keeps and groups by only the categories that the question names, counts the rows that it aggregates, and
     orders every trend and ranking that has a column to go by. A ranking's length becomes its ``row_limit``.
     """
-    plans, refinements = _with_clauses(_chosen_columns(wordings, index, max_predicted, min_score or 0.0)), {}
+    chosen = _chosen_columns(wordings, index, max_predicted, min_score or 0.0)
+    # Placing the choices anew ends the stage, so that no task both ranks columns and searches for categories.
+    plans, refinements = _with_clauses(wordings.tiling.place(chosen) if refine else chosen), {}
     if refine:
-        conditions = _category_conditions(wordings, index.catalog).hint("merge")
+        conditions = _category_conditions(wordings, index.entries_for(wordings)).hint("merge")
         plans = _with_refined_clauses(plans).join(conditions, WORDING_KEY, "left")
         refinements = {name: F.col(name) for name in ("conditions", "counts_rows", "row_limit")}
     return wordings.for_each_question(

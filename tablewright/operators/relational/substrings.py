@@ -73,26 +73,30 @@ def substring_join(
     text_id: str,
     tiling: Tiling | None = None,
     common: DataFrame | None = None,
+    whole_words: bool = False,
 ) -> DataFrame:
     """One row for each text and needle of its group that it contains: ``text_id`` and the needle's columns.
 
     ``texts`` has a column ``text`` and one row for each ``group`` and ``text_id``. Given their ``tiling``, the
     result keeps its ``TILE`` and stays placed by it. A side that has its ``TILE`` is taken as placed. ``common``
     stands for the ``common_word_anchors`` of the two sides, which would otherwise be computed one more time for them.
+
+    ``whole_words`` tells that every needle begins and ends with white space. Its anchor can then only be that of a
+    whole word of the text, so no word is taken apart and none is looked up.
     """
     if tiling is None:
-        return substring_join(texts, index, group, text_id, Tiling.of(texts, group, text_id), common).drop(TILE)
-    if common is None:
-        common = common_word_anchors(texts, used_anchors(index))
+        tiling = Tiling.of(texts, group, text_id)
+        return substring_join(texts, index, group, text_id, tiling, common, whole_words).drop(TILE)
     by_text = (texts if TILE in texts.columns else tiling.place(texts)).select(TILE, group, text_id, "text")
-    pieces = F.coalesce("_pieces", _possible_anchors(F.col("_word")))
-    anchors = (
-        by_text.select(TILE, group, text_id, _each_word())
-        .join(common, "_word", "left")
-        .select(TILE, group, text_id, F.explode(pieces).alias("_anchor"))
-        .withColumn("_anchor", F.xxhash64("_anchor"))
-        .distinct()
-    )
+    by_word = by_text.select(TILE, group, text_id, _each_word())
+    if whole_words:
+        pieces = by_word.withColumn("_piece", _anchor(F.col("_word")))
+    else:
+        if common is None:
+            common = common_word_anchors(texts, used_anchors(index))
+        known = by_word.join(common, "_word", "left")
+        pieces = known.withColumn("_piece", F.explode(F.coalesce("_pieces", _possible_anchors(F.col("_word")))))
+    anchors = pieces.select(TILE, group, text_id, F.xxhash64("_piece").alias("_anchor")).distinct()
     return (
         tiling.join(anchors, index, ["_anchor"])
         .join(by_text.hint("merge"), [text_id, TILE, group])

@@ -180,3 +180,10 @@ def test_refining_moves_neither_conditions_nor_statements(moved_columns):
     moved = moved_columns("question_to_refined_sql")
     assert not [names for names in moved if names & {"term", "conditions", "sql_text"}]
     assert not [names for names in moved if {"wording_id", "column_name"} <= names]
+
+
+def test_refining_moves_no_categories_and_looks_up_no_words(moved_columns):
+    moved = moved_columns("question_to_refined_sql")
+    assert not [names for names in moved if names & {"category", "categories"}]
+    # The one lookup is that of the business meanings, which are also searched inside words.
+    assert moved.count({"_word", "_pieces"}) == 1

@@ -115,6 +115,20 @@ def test_substring_join_equals_trying_every_pair(spark):
     assert sorted(map(tuple, found.select("id", "needle").collect())) == sorted(expected)
 
 
+def test_a_search_for_whole_words_equals_trying_every_pair(spark):
+    chance, vocabulary = random.Random(3), ["a", "ab", "abcde", "abcdf", "é\U0001f600", "c" * 33, "c" * 34]
+
+    def phrase(most: int) -> str:
+        return f" {' '.join(chance.choices(vocabulary, k=chance.randrange(most + 1)))} "
+
+    texts, needles = [(0, number, phrase(6)) for number in range(80)], {phrase(3) for _ in range(60)}
+    index = needle_index(local_frame(spark, [(0, needle) for needle in needles], "shelf int, needle string"))
+    stored = local_frame(spark, texts, "shelf int, id int, text string")
+    found = substring_join(stored, index, "shelf", "id", whole_words=True)
+    expected = [(number, needle) for _, number, text in texts for needle in needles if needle in text]
+    assert sorted(map(tuple, found.select("id", "needle").collect())) == sorted(expected)
+
+
 def test_a_large_vocabulary_is_searched_in_full_without_shuffling_texts_by_word(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 4096)
     monkeypatch.setattr(substrings, "COMMON_WORDS", 8)
