pca_analysis_report: decode the stored scores once

Symptom: One report read fifteen times as many rows as the census has.
Evidence: Ten scans were of the stored scores. The scatter data and the silhouettes took seven of them, and five decoded all 50 scores to use ten at most.
Fix: Both now work from one copy of the leading scores. Silhouettes no longer count the rows before sampling, sum their moments and probes in one pass, and draw landmarks once for three levels of refinement.
Effect: at 1 GB of input CPU 1456 -> 1488 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 21.16 -> 4.90 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 7282 -> 7236 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 127.47 -> 29.90 GB, longest task 49 -> 49 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1432 -> 1424 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 21.16 -> 4.90 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -12,7 +12,8 @@ are made finer until the probes' mean error, plus four standard errors, is withi
 """
 
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, pairwise
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.learning.kernels import sum_over_rows
 from tablewright.operators.learning.splits import sample_rows
 from tablewright.operators.learning.targets import Target
-from tablewright.session import concurrently, local_frame
+from tablewright.session import local_frame
 
 logger = logging.getLogger(__name__)
 
@@ -32,10 +33,22 @@ TOLERANCE = 0.005
 _FIRST_CELLS = 40
 _REFINEMENTS = 8
 _LANDMARKS_PER_CELL = 12
+# One draw of landmarks also serves the next two refinements.
+_DRAWN_AHEAD = 4
 _PROBE_ROWS = 128
 _SCORING_BLOCK_ROWS = 48
 _TINY = 1e-12
 
+# A kernel for ``sum_over_rows``, and the shape of its sum.
+_Summand = tuple[Callable[..., np.ndarray], tuple[int, ...]]
+
+
+def _sums_in_one_scan(rows: DataFrame, *summands: _Summand) -> list[np.ndarray]:
+    kernels, shapes = zip(*summands, strict=True)
+    *cuts, length = accumulate(map(math.prod, shapes))
+    sums = sum_over_rows(rows, lambda *block: np.concatenate([each(*block).ravel() for each in kernels]), (length,))
+    return [part.reshape(shape) for part, shape in zip(np.split(sums, cuts), shapes, strict=True)]
+
 
 def _weighted(points: np.ndarray) -> np.ndarray:
     """Leading coordinates enter more of the silhouettes, so cells are made narrower along them."""
@@ -89,7 +102,10 @@ class _ClassCells:
         return np.hstack([np.ones((len(points), 1)), points, np.square(points).cumsum(axis=1)])
 
     @classmethod
-    def measure(cls, rows: DataFrame, cells: _Cells, class_count: int, dimensions: int) -> "_ClassCells":
+    def measure(
+        cls, rows: DataFrame, cells: _Cells, class_count: int, dimensions: int, *others: _Summand
+    ) -> tuple["_ClassCells", list[np.ndarray]]:
+        """The cells of these rows, and the sums of ``others`` from the same scan."""
         left, right = np.triu_indices(1 + 2 * dimensions)
         shape = (class_count * cells.count, len(left))
 
@@ -103,11 +119,11 @@ class _ClassCells:
                 sums[filled] = np.add.reduceat(products[order], starts)
             return sums
 
-        sums = sum_over_rows(rows, moments, shape)
+        sums, *other_sums = _sums_in_one_scan(rows, (moments, shape), *others)
         filled = np.flatnonzero(sums[:, 0])
         products = np.zeros((len(filled), 1 + 2 * dimensions, 1 + 2 * dimensions))
         products[:, left, right] = products[:, right, left] = sums[filled] / sums[filled, :1]
-        return cls(np.searchsorted(filled // cells.count, range(class_count)), sums[filled, 0], products)
+        return cls(np.searchsorted(filled // cells.count, range(class_count)), sums[filled, 0], products), other_sums
 
     @property
     def class_sizes(self) -> np.ndarray:
@@ -173,8 +189,8 @@ class _Scoring:
         totals = [summary.total_distances(points[:, :count], self.squared) for count in self.counts]
         return self.from_totals(totals, summary.class_sizes, classes)
 
-    def exact_totals(self, rows: DataFrame, probes: np.ndarray) -> np.ndarray:
-        """The probes' summed Euclidean distances to all rows, by count, probe and class."""
+    def exact_totals(self, probes: np.ndarray) -> _Summand:
+        """What sums the probes' Euclidean distances to all rows, by count, probe and class."""
 
         def distances(points: np.ndarray, classes: np.ndarray) -> np.ndarray:
             members = (classes[:, :, None] == np.arange(self.spans[-1].stop)).any(axis=1).astype(np.float32)
@@ -184,7 +200,7 @@ class _Scoring:
                 totals.append(np.sqrt(squares) @ members)
             return np.stack(totals[self.counts.start - 1 :])
 
-        return sum_over_rows(rows, distances, (len(self.counts), len(probes), self.spans[-1].stop))
+        return distances, (len(self.counts), len(probes), self.spans[-1].stop)
 
     def sums(self, rows: DataFrame, summary: _ClassCells) -> np.ndarray:
         """The summed silhouettes of all rows, for each target and count of coordinates."""
@@ -192,22 +208,26 @@ class _Scoring:
         return sum_over_rows(rows, lambda *block: np.nansum(self.estimate(summary, *block), axis=2), shape)
 
 
-def _checked_summary(keyed: DataFrame, scoring: _Scoring, tolerance: float) -> _ClassCells:
+def _checked_summary(keyed: DataFrame, least_rows: int, scoring: _Scoring, tolerance: float) -> _ClassCells:
     """The coarsest cells that pass the check. Samples only place cells and probes; every row is counted."""
 
     def landmarks(cells: int) -> list[np.ndarray]:
-        drawn = sample_rows(keyed, "key", cells * _LANDMARKS_PER_CELL).sort("draw_no").collect()
-        return [np.array([row[name] for row in drawn], float) for name in rows.columns]
-
-    def summarize(points: np.ndarray, cells: int) -> _ClassCells:
-        return _ClassCells.measure(rows, _Cells.around(points, cells), scoring.spans[-1].stop, scoring.counts[-1])
-
-    rows, cells = keyed.drop("key"), _FIRST_CELLS
+        # A smaller sample is the beginning of a larger one.
+        nonlocal drawn, drawn_size
+        size = cells * _LANDMARKS_PER_CELL
+        if size > drawn_size:
+            drawn_size = size * _DRAWN_AHEAD
+            drawn = sample_rows(keyed, "key", drawn_size, least_rows=least_rows).sort("draw_no").collect()
+        return [np.array([row[name] for row in drawn[:size]], float) for name in rows.columns]
+
+    def summarize(points: np.ndarray, cells: int, *others: _Summand) -> tuple[_ClassCells, list[np.ndarray]]:
+        class_count, dimensions = scoring.spans[-1].stop, scoring.counts[-1]
+        return _ClassCells.measure(rows, _Cells.around(points, cells), class_count, dimensions, *others)
+
+    rows, cells, drawn, drawn_size = keyed.drop("key"), _FIRST_CELLS, [], 0
     points, classes = landmarks(cells)
     probes, classes = points[:_PROBE_ROWS], classes[:_PROBE_ROWS]
-    summary, totals = concurrently(
-        rows.sparkSession, lambda: summarize(points, cells), lambda: scoring.exact_totals(rows, probes)
-    )
+    summary, (totals,) = summarize(points, cells, scoring.exact_totals(probes))
     exact = scoring.from_totals(totals, summary.class_sizes, classes)
     for _ in range(_REFINEMENTS):
         errors = np.ma.masked_invalid(scoring.estimate(summary, probes, classes) - exact)
@@ -216,7 +236,7 @@ def _checked_summary(keyed: DataFrame, scoring: _Scoring, tolerance: float) -> _
         if bound <= tolerance:
             return summary
         cells *= 2
-        summary = summarize(landmarks(cells)[0], cells)
+        summary, _ = summarize(landmarks(cells)[0], cells)
     raise RuntimeError(f"The silhouettes are only within {bound:.2g} of the truth, not within {tolerance}")
 
 
@@ -244,9 +264,9 @@ def silhouettes(
         keyed = points.select(key, F.slice(coordinates, 1, dimensions), classes).toDF("key", "point", "classes")
         scoring, rows = _Scoring(spans, counts, squared), keyed.drop("key")
         if squared:
-            summary = _ClassCells.measure(rows, _Cells(np.zeros((1, dimensions))), spans[-1].stop, dimensions)
+            summary, _ = _ClassCells.measure(rows, _Cells(np.zeros((1, dimensions))), spans[-1].stop, dimensions)
         else:
-            summary = _checked_summary(keyed, scoring, tolerance)
+            summary = _checked_summary(keyed, max(target.rows() for target in targets), scoring, tolerance)
         sums = scoring.sums(rows, summary)
 
     results = []

@@ -16,13 +16,14 @@ from tablewright.operators.relational.quantiles import order_statistics
 SUBSETS = ("train", "val", "test")
 
 
-def sample_rows(df: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_rows(df: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED, least_rows: int = 0) -> DataFrame:
     """The ``size`` rows with the smallest draws, numbered by ``draw_no``; all rows if there are fewer.
 
     Draws far too large to be among them are dropped before the sort. The cut lies ten standard
-    deviations out, so the chance of falling short is below 1e-20.
+    deviations out, so the chance of falling short is below 1e-20. If ``df`` is known to have
+    ``least_rows`` or more, it is not counted first.
     """
-    cut = (size + 10 * math.sqrt(size) + 50) / max(df.count(), 1)
+    cut = (size + 10 * math.sqrt(size) + 50) / max(least_rows or df.count(), 1)
     order = ["_draw", column(key)]
     drawn = df.withColumn("_draw", uniform(column(key), "sample", seed)).where(F.col("_draw") < cut)
     chosen = drawn.orderBy(*order).limit(size)

@@ -174,15 +174,24 @@ def pca_analysis_report(
         anomalies = outputs.write_table("anomalies", measured.where(F.col("distance") > threshold))
         return anomalies.agg(threshold.alias("anomaly_threshold"), F.count("*").alias("anomaly_count"))
 
+    def write_target_views(scored: DataFrame) -> None:
+        # Parquet can't read just the start of a list, so each scan of the stored scores would decode them all.
+        leading = F.slice("scores", 1, LEADING).alias("scores")
+        points = materialize(scored.select(census.KEY, leading, *census.TASKS))
+        scatter = points.withColumns(_axes()).select(census.KEY, *PLOTTED_TARGETS, *_axes())
+        concurrently(
+            spark,
+            lambda: outputs.write_table("scatter", scatter),
+            lambda: outputs.write_table("separability", _silhouettes(points, components)),
+        )
+
     def analyse_people() -> DataFrame:
         projected = components.with_distances(census.with_targets(spread(people)))
         scored = outputs.write_table("scores", projected.select(census.KEY, "scores", *_DISTANCES, *census.TASKS))
-        scatter = scored.withColumns(_axes()).select(census.KEY, *PLOTTED_TARGETS, *_axes())
         return concurrently(
             spark,
             lambda: write_anomalies(scored.select(census.KEY, *_DISTANCES)),
-            lambda: outputs.write_table("scatter", scatter),
-            lambda: outputs.write_table("separability", _silhouettes(scored, components)),
+            lambda: write_target_views(scored),
         )[0]
 
     anomaly_figures, *_ = concurrently(

@@ -1,5 +1,6 @@
 """Principal components, clusters, silhouettes and anomalies, against NumPy on the whole table."""
 
+import re
 from collections import Counter
 from types import SimpleNamespace
 
@@ -8,8 +9,10 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from tablewright.operators.learning import separability
 from tablewright.operators.learning.clustering import with_clusters
 from tablewright.operators.learning.pca import PrincipalComponents
+from tablewright.operators.learning.targets import Task, fit_targets
 from tablewright.plans import census, equivalent_sql
 from tablewright.plans.components import jobs
 from tablewright.sources.outputs import OutputFolder
@@ -184,3 +187,54 @@ def test_correlations_of_any_table_include_its_lists(spark, small_dir):
     wanted = wanted.fillna(wanted.mean()).corr().stack()
     both = found.join(wanted.rename("wanted"), on=["feature_a", "feature_b"], how="inner")
     assert 2 * len(both) > len(wanted) > 100 and np.allclose(both.correlation, both.wanted)
+
+
+def test_the_report_decodes_its_stored_scores_once(spark, small_dir, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+
+    def recording(action):
+        def record(df):
+            plans.append(spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted"))
+            return action(df)
+
+        return record
+
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+    monkeypatch.setattr(frame, "collect", recording(frame.collect))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    jobs.pca_analysis_report(spark, small_dir)
+    assert len(re.findall(r"ReadSchema: .*scores:array", "\n".join(plans))) == 1
+
+
+@pytest.fixture
+def odd_points(spark):
+    """Points that each come twice, some without a key or a class, and their targets."""
+    points = spark.range(0, 3000, 1, 2).selectExpr("id div 2 AS n").selectExpr(
+        "nullif(n, 7) AS key",
+        "array(n % 3 + sin(n), cos(3 * n), sin(7 * n)) AS place",
+        "if(n % 5 = 0, NULL, n % 3) AS kind",
+        "cast(NULL AS string) AS unknown",
+    )
+    return points, fit_targets(points, [Task("kind", "categorical"), Task("unknown", "categorical")])
+
+
+def test_checked_silhouettes_take_three_scans(spark, odd_points):
+    (points, targets), read = odd_points, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    found = separability.silhouettes(points.mapInArrow(counted, points.schema), "key", "place", 3, targets)
+    assert read.value == 3 * 3000
+    assert {(row.target_name, row.row_count) for row in found.collect()} == {("kind", 2400), ("unknown", 0)}
+
+
+def test_drawing_landmarks_ahead_changes_no_silhouette(odd_points, monkeypatch, caplog):
+    points, targets = odd_points
+    with caplog.at_level("INFO", separability.logger.name):
+        ahead = records(separability.silhouettes(points, "key", "place", 3, targets, tolerance=5e-5))
+    assert caplog.text.count("the silhouettes are within") > 1
+    monkeypatch.setattr(separability, "_DRAWN_AHEAD", 1)
+    assert ahead == records(separability.silhouettes(points, "key", "place", 3, targets, tolerance=5e-5))
